@@ -1,14 +1,11 @@
 """Keyword rules for owners, their roles and their transactions."""
 
 import re
-from functools import reduce
-from itertools import chain
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stakesignal.functions.text import contains_any, present, strip
+from stakesignal.functions.text import contains_any, present, sql_text, strip
 from stakesignal.rules import (
     DEFAULT_RULES,
     ENTITY,
@@ -43,15 +40,15 @@ def role_text(*fields: str) -> Column:
     return F.lower(F.concat_ws(" ", *(F.coalesce(present(field), filler) for field in fields)))
 
 
-def role_flags(text: Column | str, rules: ScoringRules = DEFAULT_RULES) -> dict[str, Column]:
-    """One boolean column per role: whether the role text mentions it."""
+def role_flags(text: str, rules: ScoringRules = DEFAULT_RULES) -> dict[str, Column]:
+    """One boolean column per role: whether the named text column mentions it."""
     return {role.flag: contains_any(text, role.keywords) for role in rules.roles}
 
 
 def role_score(rules: ScoringRules = DEFAULT_RULES) -> Column:
     """The capped sum of the points of the roles whose flag columns are true."""
-    points = (F.expr(f"IF(`{role.flag}`, {role.points}L, 0L)") for role in rules.roles)
-    return F.least(reduce(add, points), F.lit(rules.max_role_score))
+    points = " + ".join(f"IF(`{role.flag}`, {role.points}L, 0L)" for role in rules.roles)
+    return F.expr(f"least({points}, {rules.max_role_score})")
 
 
 def clean_code(code: Column | str) -> Column:
@@ -61,8 +58,8 @@ def clean_code(code: Column | str) -> Column:
 
 def transaction_type(code: Column | str) -> Column:
     """The label of a transaction code, whatever its case or padding."""
-    labels = F.create_map(*map(F.lit, chain.from_iterable(TRANSACTION_TYPES.items())))
-    return F.coalesce(F.try_element_at(labels, clean_code(code)), F.lit(OTHER_TYPE))
+    labels = ", ".join(f"'{known}', {sql_text(label)}" for known, label in TRANSACTION_TYPES.items())
+    return F.coalesce(F.try_element_at(F.expr(f"map({labels})"), clean_code(code)), F.lit(OTHER_TYPE))
 
 
 def fills_bucket(*buckets: str) -> str:

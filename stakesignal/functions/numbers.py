@@ -5,15 +5,16 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stakesignal.functions.text import sql_text
+
 # Plain decimal notation. A cast alone would also accept Java's ``1d``, ``2f`` and ``0x1p3``.
 NUMBER_PATTERN = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
 
 
 def parse_number(column: str) -> Column:
     """The text as a finite double, or null if it is anything else."""
-    text = F.col(column)
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
+    value = f"IF(`{column}` RLIKE {sql_text(NUMBER_PATTERN)}, try_cast(`{column}` AS DOUBLE), NULL)"
+    return F.expr(f"nullif(nullif({value}, double('inf')), double('-inf'))")
 
 
 def is_finite(value: Column) -> Column:

@@ -1,11 +1,9 @@
 """From a record's percentiles and measures to its score, tier and explanation."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stakesignal.functions.text import sql_text
 from stakesignal.rules import DEFAULT_RULES, ENTITY, NO_REASON, ScoringRules, Weights
 from stakesignal.schemas import RECORD_KEY, SCORE
 
@@ -17,8 +15,8 @@ def entity_adjustment(rules: ScoringRules = DEFAULT_RULES) -> Column:
 
 def weighted_score(weights: Weights) -> Column:
     """The weighted percentiles plus the adjustment, added from left to right."""
-    terms = [F.expr(f"{weight!r}D * {name}") for name, weight in weights._asdict().items()]
-    return reduce(add, [*terms, F.col("owner_type_adjustment")])
+    terms = " + ".join(f"{weight!r}D * {name}" for name, weight in weights._asdict().items())
+    return F.expr(f"{terms} + owner_type_adjustment")
 
 
 def clip_and_round(score: Column | str) -> Column:
@@ -32,15 +30,15 @@ def clip_and_round(score: Column | str) -> Column:
 def capacity_tier(score: str = SCORE, rules: ScoringRules = DEFAULT_RULES) -> Column:
     """The label of the best tier that the score reaches."""
     *upper, lowest = rules.tiers
-    reached = (F.when(F.expr(f"`{score}` >= {tier.min_score!r}D"), tier.label) for tier in upper)
-    return F.coalesce(*reached, F.lit(lowest.label))
+    reached = " ".join(f"WHEN `{score}` >= {tier.min_score!r}D THEN {sql_text(tier.label)}" for tier in upper)
+    return F.expr(f"CASE {reached} ELSE {sql_text(lowest.label)} END")
 
 
 def why_surfaced(rules: ScoringRules = DEFAULT_RULES) -> Column:
     """One sentence that lists the reasons that apply to a record."""
-    phrases = F.concat_ws(", ", *(F.when(F.expr(when), phrase) for when, phrase in rules.reasons))
-    listed = F.coalesce(F.nullif(phrases, F.lit("")), F.lit(NO_REASON))
-    return F.concat(F.lit("Surfaced because of "), listed, F.lit("."))
+    phrases = ", ".join(f"IF({condition}, {sql_text(phrase)}, NULL)" for condition, phrase in rules.reasons)
+    listed = f"coalesce(nullif(concat_ws(', ', {phrases}), ''), {sql_text(NO_REASON)})"
+    return F.expr(f"'Surfaced because of ' || {listed} || '.'")
 
 
 def score_order() -> list[Column]:

@@ -1,8 +1,6 @@
 """Reading raw text: missing values, white space, letter case and names."""
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +17,15 @@ _UNCASED_EXCEPT_SPACE = r"[^ \p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 _WORD_BREAK = "\x01 "
 
 
+def sql_text(text: str) -> str:
+    """The text as a SQL literal.
+
+    Rules with many terms are written as one SQL expression, because every operation on a Column is a
+    call into the JVM and hundreds of them would dominate a short job.
+    """
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def present(column: str) -> Column:
     """The named column as written, or null where it is missing."""
     return F.expr(f"IF(`{column}` IN {MISSING_TOKENS}, NULL, `{column}`)")
@@ -70,6 +77,6 @@ def name_key(column: str) -> Column:
     return F.regexp_substr(key, F.lit(r"\A(?!(?:nan|none)\z).+"))
 
 
-def contains_any(text: Column | str, pieces: Iterable[str]) -> Column:
-    """Whether any of the literal pieces occurs in the text."""
-    return reduce(or_, (F.contains(text, F.lit(piece)) for piece in pieces), F.lit(False))
+def contains_any(column: str, pieces: Iterable[str]) -> Column:
+    """Whether any of the literal pieces occurs in the named column."""
+    return F.expr(" OR ".join(f"contains(`{column}`, {sql_text(piece)})" for piece in pieces) or "false")

@@ -107,11 +107,10 @@ def _slot_edges(rows: DataFrame, columns: list[str], stretches: int) -> list[lis
 
     No stretch between two cut points holds more than ``1.5 / stretches`` of the rows.
     """
-    fractions = [step / stretches for step in range(1, stretches)]
-    return [
-        [edge for cut in sorted(set(cuts)) for edge in (cut, math.nextafter(cut, math.inf)) if edge < math.inf]
-        for cuts in rows.approxQuantile(columns, fractions, 0.25 / stretches)
-    ]
+    fractions = _literal([step / stretches for step in range(1, stretches)])
+    (quantiles,) = rows.agg(*(F.percentile_approx(name, fractions, 4 * stretches) for name in columns)).collect()
+    cuts = [sorted(set(map(float, found or []))) for found in quantiles]
+    return [[edge for cut in own for edge in (cut, math.nextafter(cut, math.inf)) if edge < math.inf] for own in cuts]
 
 
 def _literal(values: list, kind: str = "array<double>") -> Column:

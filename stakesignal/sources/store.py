@@ -184,7 +184,7 @@ class Store:
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         options = {**table.options, "basePath": f"{self.folder.path}/{table.name}"}
-        return self.spark.read.load(paths, table.file_format, schema, **options).select(schema.names)
+        return self.spark.read.load(paths, table.file_format, schema, **options).selectExpr(schema.names)
 
     def _unmerged(self, table: Table, matching: DataFrame | None) -> DataFrame:
         if table not in self:

@@ -37,7 +37,8 @@ class Filings(NamedTuple):
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
     """Rename columns such as `` Trans Code `` to ``trans_code``."""
-    return rows.toDF(*map(normalize_header, rows.columns))
+    names = [normalize_header(name) for name in rows.columns]
+    return rows if names == rows.columns else rows.toDF(*names)
 
 
 def conform(rows: DataFrame, table: InputTable, keep: Iterable[str] = ()) -> DataFrame:
