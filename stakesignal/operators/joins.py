@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from stakesignal.session import shuffle_partitions
 
+# A key is hot if a sample of this share of the rows holds it this often. Only the hottest are salted.
+HOT_SAMPLE_SHARE = 0.001
+HOT_SAMPLE_ROWS = 10
+MAX_HOT_KEYS = 100
+
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
@@ -29,6 +34,29 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, ["_digest", *keys], how).drop("_digest")
 
 
+def hot_values(rows: DataFrame, column: str) -> list:
+    """The column's most frequent values, judged by a sample: those with some 10,000 rows or more."""
+    counts = rows.select(column).sample(HOT_SAMPLE_SHARE, seed=0).dropna().groupBy(column).count()
+    hottest = counts.where(f"count >= {HOT_SAMPLE_ROWS}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return [row[column] for row in hottest]
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: Sequence, salt_by: str
+) -> DataFrame:
+    """A ``skew_join`` that doesn't wait for a known hot key to pass Spark's size threshold.
+
+    Left rows whose first key is one of the ``hot`` values are spread by their ``salt_by`` column,
+    and the few right rows of those keys are copied to every salt. No other row is copied.
+    """
+    if not hot:
+        return skew_join(left, right, keys, how)
+    salts = F.when(F.col(keys[0]).isin(list(hot)), 4 * shuffle_partitions(left.sparkSession)).otherwise(1)
+    left = left.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return skew_join(left, right, [*keys, "_salt"], how).drop("_salt")
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
     """An inner join for keys whose *output* is large although their input is small.
 
@@ -38,7 +66,10 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by
     """
     partitions = shuffle_partitions(left.sparkSession)
     right = right.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(4 * partitions)))
-    pieces = [*keys, "_salt"]
-    left = skew_join(left, right.select(pieces).distinct(), keys)
-    left, right = left.repartition(partitions, *pieces), right.repartition(partitions, *pieces)
-    return left.join(right, pieces).drop("_salt")
+    left = skew_join(left, right.select(*keys, "_salt").distinct(), keys)
+    # Without a new column, Spark would take the repartition for redundant and coalesce the pieces again.
+    pieces = ["_piece", *keys, "_salt"]
+    left, right = (
+        side.withColumn("_piece", F.xxhash64(*keys, "_salt")).repartition(partitions, *pieces) for side in (left, right)
+    )
+    return left.join(right, pieces).drop("_piece", "_salt")

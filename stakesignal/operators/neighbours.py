@@ -34,7 +34,7 @@ def nearest_neighbours(
     column. The i-th one is at most ``slack`` times as far as the truly i-th nearest, by Euclidean
     distance over ``axes``, which run from 0 to ``extent``.
     """
-    points = number_rows(candidates, [_z_order(axes, extent), *candidates.columns], "_number")
+    points = number_rows(candidates.withColumn("_z", _z_order(axes, extent)), ["_z", *candidates.columns], "_number")
     points = points.withColumns({"_node": F.expr("_number - 1"), "_tag": F.xxhash64(unlike)})
     queries = materialize(queries.withColumn("_query", F.monotonically_increasing_id()))
     size, widths = points.count(), [1]

@@ -18,6 +18,8 @@ from stakesignal.operators.joins import skew_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.session import shuffle_partitions
 
+FILES_FOR_CUT_POINTS = 16
+
 
 def with_percentiles(rows: DataFrame, measures: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """Add exact percentile ranks in (0, 100], ties averaged, within each ``by`` population.
@@ -27,7 +29,7 @@ def with_percentiles(rows: DataFrame, measures: Mapping[str, str], by: Sequence[
     """
     rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
     partitions = shuffle_partitions(rows.sparkSession)
-    edges = _slot_edges(rows, list(measures.values()), 2 * partitions)
+    edges = _slot_edges(_thinned(rows), list(measures.values()), 2 * partitions)
     cells = _cells(rows, ["_row", *by], list(measures.values()), edges)
     population = [*by, "_measure"]
     slot = [*population, "_slot"]
@@ -82,7 +84,7 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     values nor the ``by`` columns may be null.
     """
     counts = materialize(rows.groupBy(*by, value).agg(F.expr("count(*) AS _size")))
-    (edges,) = _slot_edges(counts, [value], 2 * shuffle_partitions(rows.sparkSession))
+    (edges,) = _slot_edges(_thinned(counts), [value], 2 * shuffle_partitions(rows.sparkSession))
     counts = counts.withColumn("_slot", _slot(F.col(value), _literal(edges), len(edges)))
     slot = [*by, "_slot"]
     holds_middle = "2 * _below <= _population AND _population <= 2 * (_below + _size)"
@@ -102,6 +104,12 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def _thinned(stored: DataFrame) -> DataFrame:
+    """A few files' worth of rows from all over a stored table: enough to place cut points evenly."""
+    files = len(stored.inputFiles())
+    return stored.sample(FILES_FOR_CUT_POINTS / files, seed=0) if files > FILES_FOR_CUT_POINTS else stored
+
+
 def _slot_edges(rows: DataFrame, columns: list[str], stretches: int) -> list[list[float]]:
     """For each column, the ascending values at which a new slot begins.
 

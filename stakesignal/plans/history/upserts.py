@@ -11,18 +11,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakesignal.operators.joins import hot_values
 from stakesignal.plans.history.versions import (
     HEADER_VERSIONS,
     LINE_VERSIONS,
     OWNER_VERSIONS,
     Versioning,
     type_filings,
+    type_lines,
     type_owners,
     type_trades,
 )
 from stakesignal.session import concurrently
 from stakesignal.sources.store import Store, Table
-from stakesignal.sources.tables import landed_quarters, read_tables
+from stakesignal.sources.tables import landed_quarters, read_table, read_tables
 
 FILING_HISTORY = Table("filing_history")
 OWNER_HISTORY = Table("owner_history")
@@ -97,6 +99,7 @@ def trade_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     """Keep one current, valued row per transaction line, applying corrections."""
 
     def build(lines: DataFrame, headers: DataFrame) -> DataFrame:
-        return type_trades(lines, type_filings(headers))
+        hot_filings = hot_values(read_table(spark, data_dir, LINE_VERSIONS.table), "accession_number")
+        return type_trades(type_lines(lines), type_filings(headers), hot_filings)
 
     return _update_history(Store(spark, output_dir), data_dir, TRADE_HISTORY, [LINE_VERSIONS, HEADER_VERSIONS], build)

@@ -5,8 +5,9 @@ can be combined in any order and any number of times: within a task before the s
 quarter in a store, or batch by batch in a stream.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from stakesignal.functions.dates import parse_date
 from stakesignal.functions.numbers import parse_number
 from stakesignal.functions.text import present, upper_code, zip5
-from stakesignal.operators.joins import skew_join
+from stakesignal.operators.joins import hot_values, salted_join, skew_join
 from stakesignal.plans.scoring.cleaning import classify_owners, name_issuers, value_transactions
 from stakesignal.schemas import LANDING_COLUMNS, OWNERS, SUBMISSIONS, TRANSACTIONS, InputTable
 from stakesignal.sources.tables import read_table
@@ -75,7 +76,8 @@ def type_owners(owner_rows: DataFrame, filings: DataFrame) -> DataFrame:
         upper_code("rptowner_state").alias("owner_state"),
         zip5("rptowner_zipcode").alias("zip5"),
     )
-    return _with_filing(owners, filings, "issuercik", "filed_on").select(
+    headers = filings.select("accession_number", "issuercik", "filed_on")
+    return skew_join(owners, headers, ["accession_number"], "left").select(
         *OWNER_VERSIONS.keys, "issuercik", "filed_on", *details, "owner_state", "zip5"
     )
 
@@ -94,23 +96,18 @@ def type_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def type_trades(lines: DataFrame, filings: DataFrame) -> DataFrame:
+def type_trades(lines: DataFrame, filings: DataFrame, hot_filings: Sequence[str] = ()) -> DataFrame:
     """The trade history: typed lines with the issuer of their filing."""
-    trades = type_lines(lines)
-    line_id, filing, *details = trades.columns
-    return _with_filing(trades, filings, "issuercik").select(line_id, filing, "issuercik", *details)
-
-
-def _with_filing(rows: DataFrame, filings: DataFrame, *columns: str) -> DataFrame:
-    return skew_join(rows, filings.select("accession_number", *columns), ["accession_number"], "left")
+    line_id, filing, *details = lines.columns
+    trades = salted_join(lines, filings.select(filing, "issuercik"), [filing], "left", hot_filings, salt_by=line_id)
+    return trades.select(line_id, filing, "issuercik", *details)
 
 
 class History:
     """The three current tables of a data folder. Each input is only opened if a job asks for it."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark = spark
-        self._data_dir = data_dir
+        self._read = cache(partial(read_table, spark, data_dir))
 
     @cached_property
     def filings(self) -> DataFrame:
@@ -120,9 +117,14 @@ class History:
     def owners(self) -> DataFrame:
         return type_owners(self._winners(OWNER_VERSIONS), self.filings)
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The trades without their issuer, for jobs that sum them up per filing first."""
+        return type_lines(self._winners(LINE_VERSIONS))
+
     @cached_property
     def trades(self) -> DataFrame:
-        return type_trades(self._winners(LINE_VERSIONS), self.filings)
+        return type_trades(self.lines, self.filings, hot_values(self._read(TRANSACTIONS), "accession_number"))
 
     def _winners(self, versioning: Versioning) -> DataFrame:
-        return versioning.winners(read_table(self._spark, self._data_dir, versioning.table))
+        return versioning.winners(self._read(versioning.table))

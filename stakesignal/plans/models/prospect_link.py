@@ -5,10 +5,10 @@ the model sees how close the names are, whether initials and addresses agree, an
 """
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakesignal.functions.text import name_words, present, strip, upper_code, zip5
+from stakesignal.functions.text import name_key, name_words, present, strip, upper_code, zip5
 from stakesignal.operators.joins import skew_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.plans.models import classifier
@@ -19,50 +19,57 @@ from stakesignal.sources.tables import read_tables
 PAIR = ["prospect_id", "rptownercik"]
 IS_HELD_OUT = "prospect_id % 5 = 0"
 
-# The edits that turn each word of the prospect's name into its closest word of the owner's.
+# The edits that turn each word of the prospect's name into its closest word of the owner's usual name.
 _NAME_EDITS = """
-    IF(size(listed.words) > 0,
-       aggregate(listed.words, 0,
-                 (edits, word) -> edits + array_min(transform(filed.words, other -> levenshtein(word, other)))),
+    IF(size(listed_words) > 0,
+       aggregate(listed_words, 0,
+                 (edits, word) -> edits + array_min(transform(filed_words, other -> levenshtein(word, other)))),
        NULL)
 """
 
+_DETAILS = ("name", "initial", "city", "state", "zip")
 _SAME_PLACE = "(same_zip OR same_city)"
 FEATURES = (
     "name_edits IS NULL",
-    "name_edits = 0",
-    "name_edits <= 1",
-    "name_edits <= 2",
-    "name_edits <= 4",
-    "same_initial",
-    "NOT same_initial",
-    "only_listed_has_initial",
-    "same_zip",
-    "NOT same_zip",
-    "same_city",
-    "NOT same_city",
-    "same_state",
-    "NOT same_state",
+    *(f"name_edits <= {edits}" for edits in (0, 1, 2, 4)),
+    *(f"{outcome} same_{detail}" for detail in _DETAILS for outcome in ("", "NOT")),
     f"name_edits <= 2 AND {_SAME_PLACE}",
     f"name_edits IS NULL AND {_SAME_PLACE}",
 )
 
 
 def compare_pairs(pairs: DataFrame, prospects: DataFrame, owners: DataFrame) -> DataFrame:
-    """Each distinct pair with ``features`` from the best agreement over the owner's names and addresses."""
-    listed = prospects.select(
-        "prospect_id", _person("full_name", "home_city", "home_state", "home_zipcode").alias("listed")
-    )
-    fields = ("rptownername", "rptowner_city", "rptowner_state", "rptowner_zipcode")
-    filed = owners.select("rptownercik", *fields).distinct().select("rptownercik", _person(*fields).alias("filed"))
+    """Each distinct pair with ``features`` that say how well the two sides agree.
+
+    A prospect's details are looked up among everything the owner ever filed, so the work for a pair
+    doesn't grow with the number of the owner's names and addresses.
+    """
     pairs = pairs.select(PAIR).distinct()
-    compared = skew_join(skew_join(pairs, listed, ["prospect_id"]), filed, ["rptownercik"])
-    agreement = compared.groupBy(PAIR).agg(
-        F.expr(f"min({_NAME_EDITS}) AS name_edits"),
-        F.expr("bool_and(listed.initial IS NOT NULL AND filed.initial IS NULL) AS only_listed_has_initial"),
-        *(F.expr(f"bool_or(listed.{part} = filed.{part}) AS same_{part}") for part in ("initial", "zip", "city", "state")),
+    listed = _details(prospects, "prospect_id", "full_name", "home_city", "home_state", "home_zipcode")
+    fields = ("rptownercik", "rptownername", "rptowner_city", "rptowner_state", "rptowner_zipcode")
+    variants = materialize(owners.groupBy(*fields).count())
+    filed = _details(variants, *fields).distinct()
+    comparable = skew_join(
+        skew_join(pairs, listed, ["prospect_id"]), filed.drop("value").distinct(), ["rptownercik", "detail"]
+    )
+    agreement = (
+        skew_join(comparable, filed.withColumn("found", F.lit(True)), filed.columns, "left")
+        .groupBy(PAIR)
+        .agg(*(F.expr(f"bool_or(found <=> true) FILTER (WHERE detail = '{name}') AS same_{name}") for name in _DETAILS))
     )
-    return classifier.with_features(pairs.join(agreement, PAIR, "left"), FEATURES).select(*PAIR, "features")
+    usual_names = (
+        variants.groupBy("rptownercik", name_words("rptownername").alias("words"))
+        .agg(F.expr("sum(count) AS uses"))
+        .groupBy("rptownercik")
+        .agg(F.expr("(max(struct(uses, words)) FILTER (WHERE size(words) > 0)).words AS filed_words"))
+    )
+    compared = (
+        pairs.join(agreement, PAIR, "left")
+        .transform(skew_join, prospects.withColumn("listed_words", name_words("full_name")), ["prospect_id"], "left")
+        .transform(skew_join, usual_names, ["rptownercik"], "left")
+        .withColumn("name_edits", F.expr(_NAME_EDITS))
+    )
+    return classifier.with_features(compared, FEATURES).select(*PAIR, "features")
 
 
 def fit_link_model(compared: DataFrame, reviews: DataFrame) -> LogisticRegressionModel:
@@ -76,15 +83,11 @@ def link_probabilities(compared: DataFrame, model: LogisticRegressionModel) -> D
     return classifier.with_probability(compared, model, "match_probability")
 
 
-def _person(name: str, city: str, state: str, zipcode: str) -> Column:
+def _details(rows: DataFrame, key: str, name: str, city: str, state: str, zipcode: str) -> DataFrame:
+    """One row per known ``detail`` of each row, with its cleaned ``value``."""
     initial = F.regexp_substr(F.lower(present(name)), F.lit(r"(?<![\p{L}\p{M}'])\p{L}(?![\p{L}\p{M}'])"))
-    return F.struct(
-        name_words(name).alias("words"),
-        initial.alias("initial"),
-        strip(upper_code(city)).alias("city"),
-        strip(upper_code(state)).alias("state"),
-        zip5(zipcode).alias("zip"),
-    )
+    cleaned = rows.select(key, name_key(name), initial, strip(upper_code(city)), strip(upper_code(state)), zip5(zipcode))
+    return cleaned.toDF(key, *_DETAILS).unpivot(key, _DETAILS, "detail", "value").dropna()
 
 
 def prospect_link_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

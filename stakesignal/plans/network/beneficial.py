@@ -127,4 +127,4 @@ def _summed() -> list:
 def beneficial_owner_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of people, credited with the activity of the trusts and funds that they stand behind."""
     history = History(spark, data_dir)
-    return score_beneficial_owners(history.trades, history.owners)
+    return score_beneficial_owners(history.lines, history.owners)

@@ -6,7 +6,7 @@ This is the grain at which the measures are defined. Scoring itself never builds
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakesignal.operators.joins import skew_join
+from stakesignal.operators.joins import hot_values, salted_join, skew_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.plans.scoring.cleaning import (
     classify_owners,
@@ -45,7 +45,7 @@ def owners_with_issuers(
     owners = classify_owners(owners, rules).select(
         filing_key(), "accession_number", "rptownercik", "person_name", "owner_type", "role_score"
     )
-    return _left_join(owners, issuers).fillna(UNKNOWN_ISSUER)
+    return _left_join(owners, issuers, "issuercik").fillna(UNKNOWN_ISSUER)
 
 
 def build_facts(filings: Filings, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
@@ -53,14 +53,15 @@ def build_facts(filings: Filings, rules: ScoringRules = DEFAULT_RULES) -> DataFr
     parties = owners_with_issuers(filings.submissions, filings.owners, rules)
     line_columns = ["trans_code", "transaction_type", "transaction_value"]
     lines = value_transactions(filings.transactions).select(filing_key(), "nonderiv_trans_sk", *line_columns)
-    facts = _left_join(parties, lines).fillna({"transaction_type": OTHER_TYPE, "transaction_value": 0.0})
+    no_line = {"transaction_type": OTHER_TYPE, "transaction_value": 0.0}
+    facts = _left_join(parties, lines, "nonderiv_trans_sk").fillna(no_line)
     return with_value_buckets(facts).select(
         "accession_number", "rptownercik", "issuercik", "nonderiv_trans_sk",
         *RECORD_KEY, "role_score", *line_columns, *VALUE_BUCKETS,
     )
 
 
-def _left_join(left: DataFrame, right: DataFrame) -> DataFrame:
+def _left_join(left: DataFrame, right: DataFrame, salt_by: str) -> DataFrame:
     """A left join on ``filing`` in which a huge filing can be split on either side.
 
     Spark can't split the right side of an outer join, so matches come from an inner join and the
@@ -68,7 +69,8 @@ def _left_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """
     left = materialize(left)
     unmatched = skew_join(left, right.select("filing").distinct(), ["filing"], "left_anti")
-    return skew_join(left, right, ["filing"]).unionByName(unmatched, allowMissingColumns=True)
+    matches = salted_join(right, left, ["filing"], "inner", hot_values(right, "filing"), salt_by)
+    return matches.unionByName(unmatched, allowMissingColumns=True)
 
 
 def filing_facts(spark: SparkSession, data_dir: str) -> DataFrame:

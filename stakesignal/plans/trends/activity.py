@@ -94,7 +94,7 @@ def mix_of_types(filings: Filings) -> DataFrame:
 def company_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insider buying and selling per company and quarter, counting each trade once."""
     history = History(spark, data_dir)
-    return follow_companies(history.filings, history.trades)
+    return follow_companies(history.filings, history.lines)
 
 
 def transaction_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:

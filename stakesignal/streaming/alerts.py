@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stakesignal.functions import classify, money
 from stakesignal.functions.dates import MICROS_PER_MINUTE
 from stakesignal.functions.text import name_key, present, upper_code
-from stakesignal.operators.joins import fan_out_join, skew_join
+from stakesignal.operators.joins import fan_out_join, hot_values, salted_join, skew_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.operators.ordering import running
 from stakesignal.plans.scoring.cleaning import value_transactions
@@ -63,7 +63,8 @@ def update_threshold_alerts(store: Store, lines: DataFrame, parties: DataFrame)
         .groupBy(filing_key(), F.unix_micros("received_at").alias("instant"))
         .agg(money.total("amount").alias("amount"))
     )
-    credited = skew_join(per_instant, parties, ["filing"]).groupBy(*RECORD_KEY, "instant")
+    credited = salted_join(per_instant, parties, ["filing"], "inner", hot_values(lines, "accession_number"), "instant")
+    credited = credited.groupBy(*RECORD_KEY, "instant")
     increments = store.append(VALUE_INCREMENTS, credited.agg(money.total("amount", times="copies").alias("amount")))
     records = increments.select(*RECORD_KEY).distinct()
     if THRESHOLD_ALERTS in store:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stakesignal.functions.dates import MICROS_PER_DAY, MICROS_PER_MINUTE
 from stakesignal.functions.text import present
-from stakesignal.operators.joins import skew_join
+from stakesignal.operators.joins import hot_values, salted_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.operators.ordering import running
 from stakesignal.schemas import SUBMISSIONS, TRANSACTIONS
@@ -39,7 +39,8 @@ def pair_with_headers(lines: DataFrame, headers: DataFrame, reach: int = MICROS_
         .selectExpr(*delivery, "header.received_at AS header_received_at", "header.issuercik")
     )
     status = "nvl2(header_received_at, 'matched', 'unmatched') AS status"
-    return skew_join(lines, found, delivery, "left").selectExpr(*LINE_KEY, status, "header_received_at", "issuercik")
+    paired = salted_join(lines, found, delivery, "left", hot_values(lines, "accession_number"), "nonderiv_trans_sk")
+    return paired.selectExpr(*LINE_KEY, status, "header_received_at", "issuercik")
 
 
 def assemble_filings(store: Store, headers: DataFrame, lines: DataFrame) -> None:

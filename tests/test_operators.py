@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakesignal.operators import graph, lineage
-from stakesignal.operators.joins import fan_out_join, skew_join
+from stakesignal.operators.joins import fan_out_join, hot_values, salted_join, skew_join
 from stakesignal.operators.neighbours import nearest_neighbours
 from stakesignal.operators.ordering import number_rows, running, top_k
 from stakesignal.operators.quantiles import exact_median, with_percentiles
@@ -76,6 +76,7 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configu
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
@@ -91,6 +92,16 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configu
     assert "skew=true" in regrouped(skew_join(rows, sizes, ["key"], "left"))
 
 
+def test_a_known_hot_key_is_salted_whatever_its_size(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, 0, nullif(id, 1)) AS key", "id")
+    labels = spark.range(0, 1000, 2).selectExpr("id AS key", "string(id) AS label")
+    assert hot_values(rows, "key") == [0]
+    joined = salted_join(rows, labels, ["key"], "left", [0], "id")
+    assert_same_rows(joined, rows.join(labels, "key", "left"))
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 30_000
+
+
 def test_join_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="id"):
         skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
