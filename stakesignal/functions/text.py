@@ -1,5 +1,6 @@
 """Reading raw text: missing values, white space, letter case and names."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -23,7 +24,7 @@ def sql_text(text: str) -> str:
     Rules with many terms are written as one SQL expression, because every operation on a Column is a
     call into the JVM and hundreds of them would dominate a short job.
     """
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def present(column: str) -> Column:

@@ -12,7 +12,7 @@ from stakesignal.functions.dates import quarter_of_label
 from stakesignal.operators.joins import skew_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.plans.models import classifier
-from stakesignal.plans.scoring.cleaning import classify_owners, name_issuers, value_transactions
+from stakesignal.plans.scoring.cleaning import classify_owners, value_transactions
 from stakesignal.plans.scoring.facts import filing_key
 from stakesignal.rules import ENTITY, PURCHASE, SALE
 from stakesignal.schemas import ID_PAIR
@@ -63,7 +63,7 @@ def quarterly_activity(filings: Filings) -> DataFrame:
     owners = classify_owners(filings.owners).groupBy(filing_key(), "rptownercik", landed.alias("owner_in")).agg(
         F.expr("max(role_score) AS role_score"), F.expr(f"bool_or(owner_type = '{ENTITY}') AS is_entity")
     )
-    headers = name_issuers(filings.submissions).select(filing_key(), "issuercik", landed.alias("header_in")).distinct()
+    headers = filings.submissions.select(filing_key(), "issuercik", landed.alias("header_in")).distinct()
     lines = value_transactions(filings.transactions).groupBy(filing_key(), landed.alias("line_in")).agg(
         F.expr(f"bool_or(transaction_type = '{SALE}') AS sells"),
         F.expr(f"bool_or(transaction_type = '{PURCHASE}') AS buys"),

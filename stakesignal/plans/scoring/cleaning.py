@@ -1,6 +1,5 @@
 """Row rules for the three filing tables.
 
-They run before any join, so each raw row is classified once however often it is later repeated.
 Every function keeps the columns it was given; Spark drops whatever a job doesn't use.
 """
 

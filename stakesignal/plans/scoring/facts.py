@@ -6,51 +6,37 @@ This is the grain at which the measures are defined. Scoring itself never builds
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakesignal.functions.text import present
 from stakesignal.operators.joins import hot_values, salted_join, skew_join
 from stakesignal.operators.lineage import materialize
-from stakesignal.plans.scoring.cleaning import (
-    classify_owners,
-    name_issuers,
-    value_transactions,
-    with_value_buckets,
-)
-from stakesignal.rules import (
-    DEFAULT_RULES,
-    OTHER_TYPE,
-    UNKNOWN_NAME,
-    UNKNOWN_TICKER,
-    VALUE_BUCKETS,
-    ScoringRules,
-)
-from stakesignal.schemas import RECORD_KEY
+from stakesignal.plans.scoring.cleaning import classify_owners, name_issuers, value_transactions, with_value_buckets
+from stakesignal.rules import DEFAULT_RULES, OTHER_TYPE, VALUE_BUCKETS, ScoringRules
+from stakesignal.schemas import ID_PAIR, RECORD_KEY
 from stakesignal.sources.tables import Filings, read_filings
 
-UNKNOWN_ISSUER = {"company_name": UNKNOWN_NAME, "ticker": UNKNOWN_TICKER}
-
 
 def filing_key() -> Column:
-    """The column ``filing``, on which cleaned rows join.
+    """The column ``filing``, on which the three tables join.
 
     Rows without an accession number match each other, so they share the empty key, which no real
     number can have.
     """
-    return F.expr("coalesce(accession_number, '') AS filing")
+    return F.coalesce(present("accession_number"), F.lit("")).alias("filing")
 
 
 def owners_with_issuers(
     submissions: DataFrame, owners: DataFrame, rules: ScoringRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each owner row with each header row of its filing, or with an unknown issuer."""
-    issuers = name_issuers(submissions).select(filing_key(), "issuercik", "company_name", "ticker")
-    owners = classify_owners(owners, rules).select(
-        filing_key(), "accession_number", "rptownercik", "person_name", "owner_type", "role_score"
-    )
-    return _left_join(owners, issuers, "issuercik").fillna(UNKNOWN_ISSUER)
+    headers = submissions.select(filing_key(), "issuercik", "issuername", "issuertradingsymbol")
+    joined = _left_join(owners.select(filing_key(), "*"), headers, "issuercik")
+    parties = name_issuers(classify_owners(joined, rules))
+    return parties.select("filing", "accession_number", *ID_PAIR, *RECORD_KEY, "role_score")
 
 
 def build_facts(filings: Filings, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """One row per owner row, header row and transaction row that share a filing."""
-    parties = owners_with_issuers(filings.submissions, filings.owners, rules)
+    parties = materialize(owners_with_issuers(filings.submissions, filings.owners, rules))
     line_columns = ["trans_code", "transaction_type", "transaction_value"]
     lines = value_transactions(filings.transactions).select(filing_key(), "nonderiv_trans_sk", *line_columns)
     no_line = {"transaction_type": OTHER_TYPE, "transaction_value": 0.0}
@@ -67,7 +53,6 @@ def _left_join(left: DataFrame, right: DataFrame, salt_by: str) -> DataFrame:
     Spark can't split the right side of an outer join, so matches come from an inner join and the
     unmatched left rows are added separately.
     """
-    left = materialize(left)
     unmatched = skew_join(left, right.select("filing").distinct(), ["filing"], "left_anti")
     matches = salted_join(right, left, ["filing"], "inner", hot_values(right, "filing"), salt_by)
     return matches.unionByName(unmatched, allowMissingColumns=True)

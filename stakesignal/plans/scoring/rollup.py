@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from stakesignal.functions import classify, money
 from stakesignal.operators.joins import skew_join
 from stakesignal.plans.scoring.cleaning import classify_owners, name_issuers, value_transactions
-from stakesignal.plans.scoring.facts import UNKNOWN_ISSUER, filing_key
-from stakesignal.rules import DEFAULT_RULES, ScoringRules
-from stakesignal.schemas import MEASURES, RECORD_KEY
+from stakesignal.plans.scoring.facts import filing_key
+from stakesignal.rules import DEFAULT_RULES, UNKNOWN_NAME, UNKNOWN_TICKER, ScoringRules
+from stakesignal.schemas import MEASURES, RECORD_KEY, RECORD_NAMES
 from stakesignal.sources.tables import Filings, read_filings
 
+UNKNOWN_ISSUER = {"company_name": UNKNOWN_NAME, "ticker": UNKNOWN_TICKER}
+
 # Each summed measure, and the SQL condition on the lines that it adds up.
 SUMS = {
     "total_reported_transaction_value": None,
@@ -106,7 +108,7 @@ def measure_records(
     links: DataFrame, within: Sequence[str] = (), rules: ScoringRules = DEFAULT_RULES
 ) -> DataFrame:
     """One record per owner name, company name and ticker, from links without further columns."""
-    records = measure(links, [*within, "person_name", "company_name", "ticker"], one_link_per_filing=True)
+    records = measure(links, [*within, *RECORD_NAMES], one_link_per_filing=True)
     typed = records.withColumn("owner_type", classify.owner_type("person_name", rules))
     return typed.select(*within, *RECORD_KEY, *MEASURES)
 

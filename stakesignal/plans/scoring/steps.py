@@ -86,8 +86,7 @@ def types_of_owner_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def owner_issuer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first join: every owner row with each header of its filing, or with an unknown issuer."""
-    parties = owners_with_issuers(*read_tables(spark, data_dir, SUBMISSIONS, OWNERS))
-    return parties.select("accession_number", "rptownercik", "issuercik", *RECORD_KEY, "role_score")
+    return owners_with_issuers(*read_tables(spark, data_dir, SUBMISSIONS, OWNERS)).drop("filing")
 
 
 def filing_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from stakesignal.functions.classify import fills_bucket
 from stakesignal.functions.dates import quarter_label, quarter_of_date
 from stakesignal.operators.joins import skew_join
 from stakesignal.plans.history.versions import History
-from stakesignal.plans.scoring.cleaning import classify_owners, name_issuers, value_transactions
+from stakesignal.plans.scoring.cleaning import classify_owners, value_transactions
 from stakesignal.plans.scoring.facts import filing_key
 from stakesignal.rules import PURCHASE, SALE, VALUE_BUCKETS
 from stakesignal.sources.tables import Filings, read_filings
@@ -70,7 +70,7 @@ def mix_of_types(filings: Filings) -> DataFrame:
         )
     )
     owners = classify_owners(filings.owners).groupBy(filing_key(), "owner_type").agg(F.expr("count(*) AS owner_rows"))
-    headers = name_issuers(filings.submissions).groupBy(filing_key()).agg(F.expr("count(*) AS header_rows"))
+    headers = filings.submissions.groupBy(filing_key()).agg(F.expr("count(*) AS header_rows"))
     copies = "owner_rows * coalesce(header_rows, 1)"
     # A filing has a bounded number of rows here: one per quarter and type, and one per owner type.
     mix = (

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from stakesignal.functions import classify
 from stakesignal.functions.dates import quarter_label, quarter_of_label
-from stakesignal.plans.scoring.rollup import link_filings, measure
+from stakesignal.plans.scoring import rollup
 from stakesignal.plans.scoring.scores import score_filings, score_records
-from stakesignal.schemas import RECORD_KEY, SCORE, TIER, TOTAL
+from stakesignal.schemas import RECORD_KEY, RECORD_NAMES, SCORE, TIER, TOTAL
 from stakesignal.sources.store import Store, Table
 from stakesignal.sources.tables import Filings, landed_quarters, read_filings
 
@@ -36,15 +36,20 @@ def score_trailing_windows(filings: Filings, length: int = 4) -> DataFrame:
     """Scores over each ``end_quarter`` that has owner rows and the quarters just before it."""
     is_wanted = F.col("end_quarter").isin(landed_quarters([filings.owners]))
 
-    def in_every_window(rows: DataFrame) -> DataFrame:
-        own = quarter_of_label("archive_quarter")
-        windows = rows.withColumn("end_quarter", F.explode(F.sequence(own, own + (length - 1))))
-        return windows.withColumn("end_quarter", quarter_label("end_quarter")).where(is_wanted)
-
-    links = link_filings(filings.map(in_every_window), ["end_quarter"], owner_columns=["archive_quarter"])
-    links = links.withColumn("age", quarter_of_label("end_quarter") - quarter_of_label("archive_quarter"))
+    def in_every_window(summaries: DataFrame) -> DataFrame:
+        aged = summaries.withColumn("age", F.expr(f"explode(sequence(0, {length - 1}))"))
+        ends = aged.withColumn("end_quarter", quarter_of_label("archive_quarter") + F.col("age"))
+        return ends.withColumn("end_quarter", quarter_label("end_quarter")).where(is_wanted).drop("archive_quarter")
+
+    # Rows are cleaned and summed up once. Only the summaries are repeated for each window.
+    summaries = Filings(
+        in_every_window(rollup.summarize_issuers(filings.submissions, ["archive_quarter"])).drop("age"),
+        in_every_window(rollup.summarize_owners(filings.owners, ["archive_quarter"])),
+        in_every_window(rollup.summarize_lines(filings.transactions, ["archive_quarter"])).drop("age"),
+    )
+    links = rollup.join_summaries(summaries, ["end_quarter"])
     active = "bigint(bit_count(bit_or(shiftleft(1L, age)))) AS active_quarters"
-    records = measure(links, ["end_quarter", "person_name", "company_name", "ticker"], active)
+    records = rollup.measure(links, ["end_quarter", *RECORD_NAMES], active)
     scores = score_records(records.withColumn("owner_type", classify.owner_type("person_name")), ["end_quarter"])
     return scores.select("end_quarter", *RECORD_KEY, TOTAL, "filing_count", "active_quarters", SCORE, TIER)
 

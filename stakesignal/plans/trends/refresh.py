@@ -1,85 +1,74 @@
-"""Keeping the records' measures current as raw rows arrive, without reading old raw rows again.
+"""The scores as they stood after each quarter, on everything landed up to then."""
 
-The store keeps the per-filing summaries of the three tables, which new rows simply add to. A late
-header can move an owner's value to another company and a maximum can't be taken back, so the records
-of every owner on a touched filing are measured afresh from those summaries. Percentiles depend on
-everybody, so scoring always covers the whole population.
-"""
+from functools import partial
 
-from functools import partial, reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stakesignal.functions import money
 from stakesignal.operators.lineage import materialize, scratch_scope
-from stakesignal.plans.scoring import rollup
-from stakesignal.plans.scoring.scores import score_filings, score_records
-from stakesignal.schemas import RECORD_KEY, SCORE, TIER, TOTAL
+from stakesignal.plans.scoring import ledger
+from stakesignal.plans.scoring.scores import score_records
+from stakesignal.schemas import MEASURES, RECORD_KEY, SCORE, TIER, TOTAL
 from stakesignal.session import concurrently
 from stakesignal.sources.store import Store, Table
 from stakesignal.sources.tables import Filings, landed_quarters, read_filings
 
-
-def _merge_issuers(summaries: DataFrame) -> DataFrame:
-    return summaries.groupBy("filing", "company_name", "ticker").agg(F.expr("sum(header_rows) AS header_rows"))
-
-
-def _merge_owners(summaries: DataFrame) -> DataFrame:
-    return summaries.groupBy("filing", "person_name").agg(
-        F.expr("sum(owner_rows) AS owner_rows"), F.expr("max(role_score) AS role_score")
-    )
-
-
-def _merge_lines(summaries: DataFrame) -> DataFrame:
-    return summaries.groupBy("filing").agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in ("line_count", "coded_count", "valued_count")),
-        F.expr("max(largest_value) AS largest_value"),
-        *(money.total(name).alias(name) for name in rollup.SUMS),
-    )
-
-
-ISSUER_SUMMARIES = Table("issuer_summaries", merge=_merge_issuers)
-OWNER_SUMMARIES = Table("owner_summaries", merge=_merge_owners)
-LINE_SUMMARIES = Table("line_summaries", merge=_merge_lines)
-RECORD_MEASURES = Table("record_measures", keys=RECORD_KEY)
 SCORE_SNAPSHOTS = Table("score_snapshots", partition_by="as_of_quarter")
 
 
-def refresh_measures(store: Store, arrivals: Filings) -> DataFrame:
-    """Add raw rows, upsert the records they touch and delete those that vanish; return all records."""
-    added = concurrently(
-        store.spark,
-        lambda: store.append(ISSUER_SUMMARIES, rollup.summarize_issuers(arrivals.submissions)),
-        lambda: store.append(OWNER_SUMMARIES, rollup.summarize_owners(arrivals.owners)),
-        lambda: store.append(LINE_SUMMARIES, rollup.summarize_lines(arrivals.transactions)),
+def post_new_quarters(store: Store, filings: Filings) -> None:
+    """Post the quarters after the last posted one to the ledger, all in one pass over their rows."""
+    posted = store.progress.get("posted_quarters", [])
+    is_new = F.col("archive_quarter") > max(posted, default="")
+    arrivals = filings.map(lambda rows: rows.where(is_new).selectExpr("*", "archive_quarter AS step"))
+    quarters = landed_quarters(arrivals)
+    if quarters or ledger.LEDGER not in store:
+        store.append(ledger.LEDGER, ledger.take_in(store, arrivals))
+        store.commit(posted_quarters=[*posted, *quarters])
+
+
+def snapshot_posted_quarters(store: Store) -> None:
+    """For each posted quarter that isn't finished, update the stored measures and keep the scores.
+
+    Percentiles depend on everybody, so a snapshot covers the untouched records too. The outstanding
+    quarters are scored together and then committed one by one.
+    """
+    finished = store.progress.get("as_of_quarter", "")
+    quarters = [quarter for quarter in store.progress["posted_quarters"] if quarter > finished]
+    if not quarters and SCORE_SNAPSHOTS in store:
+        return
+    entries = store.read(ledger.LEDGER).where(F.col("step") > finished)
+    revised = materialize(ledger.revised_records(store, entries).sortWithinPartitions("step"))
+    scores = score_records(_populations(store, revised, quarters), ["as_of_quarter"])
+    scores = materialize(scores.sortWithinPartitions("as_of_quarter"))
+    for quarter in quarters or [finished]:
+        concurrently(
+            store.spark,
+            partial(ledger.apply_revisions, store, revised.where(F.col("step") == quarter)),
+            partial(store.replace, SCORE_SNAPSHOTS, scores.where(F.col("as_of_quarter") == quarter), [quarter]),
+        )
+        store.commit(as_of_quarter=quarter)
+
+
+def _populations(store: Store, revised: DataFrame, quarters: list[str]) -> DataFrame:
+    """All records as of each quarter: a stored or revised version holds until the next revision."""
+    if ledger.RECORD_MEASURES in store:
+        revised = revised.unionByName(
+            store.read(ledger.RECORD_MEASURES).selectExpr("*", "'' AS step", "false AS vanished")
+        )
+    return (
+        revised.withColumn("until", F.lead("step").over(Window.partitionBy(*RECORD_KEY).orderBy("step")))
+        .withColumn("as_of_quarter", F.explode(F.lit(quarters).cast("array<string>")))
+        .where("NOT vanished AND step <= as_of_quarter AND (until IS NULL OR as_of_quarter < until)")
+        .select("as_of_quarter", *RECORD_KEY, *MEASURES)
     )
-    summaries, names = Filings(*added), None
-    if RECORD_MEASURES in store:
-        touched = reduce(DataFrame.union, (rows.select("filing") for rows in added)).distinct()
-        names = materialize(store.values(OWNER_SUMMARIES, "person_name", matching=touched))
-        owners = materialize(store.read(OWNER_SUMMARIES, matching=names))
-        their_filings = partial(store.read, matching=owners.select("filing").distinct())
-        summaries = Filings(their_filings(ISSUER_SUMMARIES), owners, their_filings(LINE_SUMMARIES))
-    store.upsert(RECORD_MEASURES, rollup.measure_records(rollup.join_summaries(summaries)), replacing=names)
-    return store.read(RECORD_MEASURES)
-
-
-def snapshot_quarters(store: Store, filings: Filings) -> None:
-    """Take in each quarter after the last finished one, and keep the scores as they then stand."""
-    for quarter in landed_quarters(filings):
-        if quarter > store.progress.get("as_of_quarter", ""):
-            with scratch_scope(store.spark):
-                scores = score_records(refresh_measures(store, filings.landed_in([quarter])))
-                store.replace(SCORE_SNAPSHOTS, scores.withColumn("as_of_quarter", F.lit(quarter)), [quarter])
-                store.commit(as_of_quarter=quarter)
 
 
 def incremental_score_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update stored measures as each quarter lands and rescore everyone, keeping every snapshot."""
-    store, filings = Store(spark, output_dir), read_filings(spark, data_dir)
-    snapshot_quarters(store, filings)
-    if SCORE_SNAPSHOTS not in store:
-        store.replace(SCORE_SNAPSHOTS, score_filings(filings).withColumn("as_of_quarter", F.lit("")))
+    store = Store(spark, output_dir)
+    with scratch_scope(spark):
+        post_new_quarters(store, read_filings(spark, data_dir))
+        snapshot_posted_quarters(store)
     snapshots = store.read(SCORE_SNAPSHOTS)
     return snapshots.select("as_of_quarter", *RECORD_KEY, TOTAL, "transaction_count", "filing_count", SCORE, TIER)

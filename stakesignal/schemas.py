@@ -142,7 +142,8 @@ LINK_REVIEWS = InputTable(
     required=("prospect_id", "rptownercik", "same_person"),
 )
 
-# A record is one owner at one company; these four columns identify it.
+# A record is one owner at one company. Three names identify it, and the owner's name decides the type.
+RECORD_NAMES = ("person_name", "company_name", "ticker")
 RECORD_KEY = ("person_name", "owner_type", "company_name", "ticker")
 
 # The same pair by the ids that the filings give to owner and company.

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 # These settings only affect speed: every job gives the same result on a default session.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Estimates from compressed files run low, so larger sides are only broadcast once they are measured.

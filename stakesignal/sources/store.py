@@ -93,10 +93,6 @@ class Store:
         view._tables = dict(self._tables)
         return view
 
-    def values(self, table: Table, key: str, matching: DataFrame | None = None) -> DataFrame:
-        """The distinct values that were ever written to a key column, which needs no merging."""
-        return self._unmerged(table, matching).select(key).distinct()
-
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """Overwrite the table, or only the named partitions of it, and return it as stored."""
         kept = []
@@ -115,20 +111,24 @@ class Store:
         self._set(table, rows.schema, [*layers, added])
         return self._scan(table, [added])
 
-    def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+    def upsert(
+        self, table: Table, rows: DataFrame, replacing: DataFrame | None = None, delete_flag: str | None = None
+    ) -> None:
         """Insert or update rows by key, once per commit.
 
-        ``replacing`` holds distinct values of some key columns. Stored rows that match it and are
-        not among ``rows`` are deleted.
+        ``replacing`` holds distinct values of some key columns: stored rows that match it and are
+        not among ``rows`` are deleted. So are the keys of rows whose ``delete_flag`` column is true.
         """
-        changes = rows.withColumn("_live", F.lit(True))
+        if delete_flag:
+            changes = rows.withColumn("_live", ~F.col(delete_flag)).drop(delete_flag)
+        else:
+            changes = rows.withColumn("_live", F.lit(True))
         stamp = F.lit(self.version + 1)
-        if replacing is None or table not in self:
-            self.append(table, changes.withColumn("_version", stamp))
-            return
-        gone = self.read(table, replacing).select(*table.keys, F.lit(False).alias("_live"))
-        changes = changes.unionByName(gone, allowMissingColumns=True).withColumn("_version", stamp)
-        self.append(table, _merged(table, changes))
+        changes = changes.withColumn("_version", stamp)
+        if replacing is not None and table in self:
+            gone = self.read(table, replacing).select(*table.keys, F.lit(False).alias("_live"), stamp.alias("_version"))
+            changes = _merged(table, changes.unionByName(gone, allowMissingColumns=True))
+        self.append(table, changes)
 
     def save(self, table: Table, write: Callable[[str], None]) -> None:
         """Replace something that has its own writer, such as a fitted model."""

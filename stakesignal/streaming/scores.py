@@ -1,10 +1,11 @@
 """Keeping the published scores current while the three filing tables arrive separately."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stakesignal.plans.archives.inspection import SCORING_COLUMNS
+from stakesignal.plans.scoring import ledger
 from stakesignal.plans.scoring.scores import SCORES, score_records
-from stakesignal.plans.trends.refresh import refresh_measures
 from stakesignal.schemas import FILING_TABLES
 from stakesignal.sources.scores_csv import in_score_order
 from stakesignal.sources.store import Store
@@ -14,7 +15,12 @@ from stakesignal.streaming.runner import Pace, run_streams
 
 def republish_scores(store: Store, *arrivals: DataFrame) -> None:
     """Revise the measures that a batch touches, then replace the scores of the whole population."""
-    store.replace(SCORES, in_score_order(score_records(refresh_measures(store, Filings(*arrivals)))))
+    step = F.lit(f"{store.version:010d}")
+    entries = ledger.take_in(store, Filings(*arrivals).map(lambda rows: rows.withColumn("step", step)))
+    # No earlier state is ever asked for, so all batches share one step and their entries add up.
+    entries = store.append(ledger.LEDGER, entries.withColumn("step", F.lit("")))
+    ledger.apply_revisions(store, ledger.revised_records(store, entries))
+    store.replace(SCORES, in_score_order(score_records(store.read(ledger.RECORD_MEASURES))))
 
 
 def stream_score_refresh(

@@ -46,7 +46,7 @@ def test_title_case_agrees_with_python(check, names):
 
 
 def test_sql_text_survives_quotes_and_backslashes(spark):
-    awkward = "it's \\d+ \\' \"%_\n"
+    awkward = "it's \\d+ \\' \"%_\n${spark.app.name}"
     assert spark.range(1).selectExpr(text.sql_text(awkward)).first()[0] == awkward
 
 
