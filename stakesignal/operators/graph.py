@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from stakesignal.operators.joins import skew_join
 from stakesignal.operators.lineage import materialize
 
-ITERATIONS_PER_CHECKPOINT = 4
+ITERATIONS_PER_CHECKPOINT = 5
+MEMBER, GROUP, _LEAVES = range(3)
 
 
 def connected_components(memberships: DataFrame, node: str, group: list[str]) -> DataFrame:
@@ -120,23 +121,31 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, node: str, group
 
 
 def bipartite_page_rank(ties: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """PageRank over distinct undirected ties, given as two id columns, one for each side.
+    """PageRank over distinct undirected ties, given as two id columns: members and the groups they are in.
 
-    Returns ``side`` (0 or 1, the column that the node comes from), ``id``, ``degree`` and ``rank``.
+    Returns ``side`` (``MEMBER`` or ``GROUP``), ``id``, ``degree`` and ``rank``. Most members are in
+    a single group, and those of one group always have the same rank. They take part as one weighted
+    node, which leaves far fewer arcs to join in each iteration, above all at the largest groups.
     """
-    ties = materialize(ties.toDF("a", "b"))
-    arcs = ties.selectExpr("stack(2, 0, a, b, 1, b, a) AS (side, id, neighbour)")
-    degree = F.expr("count(*) AS degree")
-    degrees = materialize(arcs.groupBy("side", "id").agg(degree))
-    share = 1 / max(degrees.count(), 1)
-    ranks = degrees.withColumn("rank", F.lit(share))
+    ties = materialize(ties.toDF("member", "group"))
+    ends = ties.selectExpr(f"stack(2, {MEMBER}, member, group, {GROUP}, group, member) AS (side, id, neighbour)")
+    is_leaf = f"side = {MEMBER} AND degree = 1"
+    nodes = materialize(
+        ends.groupBy("side", "id")
+        .agg(F.expr("count(*) AS degree"), F.expr("min(neighbour) AS neighbour"))
+        .selectExpr("*", f"IF({is_leaf}, {_LEAVES}, side) AS kind", f"IF({is_leaf}, neighbour, id) AS node")
+    )
+    stand_ins = nodes.where(f"side = {MEMBER}").selectExpr("id AS member", "kind", "node")
+    bundles = skew_join(ties, stand_ins, ["member"]).groupBy("kind", "node", "group").count()
+    both_ways = f"stack(2, kind, node, {GROUP}, group, count, {GROUP}, group, kind, node, 1L)"
+    arcs = materialize(bundles).selectExpr(f"{both_ways} AS (kind, node, to_kind, to_node, weight)")
+
+    share = 1 / max(nodes.count(), 1)
+    received = f"{(1 - damping) * share!r}D + {damping!r}D * sum(weight * rank / degree)"
+    ranks = nodes.select("kind", "node", "degree").distinct().withColumn("rank", F.lit(share))
     for done in range(1, iterations + 1):
-        sent = skew_join(arcs, ranks.selectExpr("side", "id", "rank / degree AS portion"), ["side", "id"])
-        ranks = (
-            sent.selectExpr("1 - side AS side", "neighbour AS id", "portion")
-            .groupBy("side", "id")
-            .agg(degree, F.expr(f"{(1 - damping) * share!r}D + {damping!r}D * sum(portion) AS rank"))
-        )
-        if done % ITERATIONS_PER_CHECKPOINT == 0 and done < iterations:
+        sent = skew_join(arcs, ranks, ["kind", "node"]).groupBy("to_kind", "to_node")
+        ranks = sent.agg(F.sum("weight"), F.expr(received)).toDF(*ranks.columns)
+        if done % ITERATIONS_PER_CHECKPOINT == 0:
             ranks = materialize(ranks)
-    return ranks
+    return skew_join(nodes, ranks.drop("degree"), ["kind", "node"]).select("side", "id", "degree", "rank")

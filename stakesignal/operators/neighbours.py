@@ -6,7 +6,7 @@ queries descend the tree together, one join per level, and leave a box behind on
 to improve on the neighbours already seen. The tree is balanced however the points cluster.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,11 +93,14 @@ def _boxes(points: DataFrame, axes: Sequence[str], width: int) -> DataFrame:
 def _distances(axes: Sequence[str]) -> list[str]:
     """SQL for the distance from a query to a box's nearer eligible point, and to the box itself."""
 
-    def norm(gap: str) -> str:
-        return f"sqrt({' + '.join(f'pow({gap.format(axis)}, 2)' for axis in axes)})"
+    def to_point(point: str) -> str:
+        distance = _length(f"{point}.{axis} - _own_{axis}" for axis in axes)
+        return f"IF({point}._tag <> _own_tag, {distance}, NULL)"
 
-    to_points = (f"IF({point}._tag <> _own_tag, {norm(point + '.{0} - _own_{0}')}, NULL)" for point in ("_first", "_last"))
-    return [
-        f"least({', '.join(to_points)}) AS distance",
-        f"{norm('greatest(_min_{0} - _own_{0}, _own_{0} - _max_{0}, 0D)')} AS _least_distance",
-    ]
+    to_box = _length(f"greatest(_min_{axis} - _own_{axis}, _own_{axis} - _max_{axis}, 0D)" for axis in axes)
+    return [f"least({to_point('_first')}, {to_point('_last')}) AS distance", f"{to_box} AS _least_distance"]
+
+
+def _length(components: Iterable[str]) -> str:
+    squares = " + ".join(f"pow({component}, 2)" for component in components)
+    return f"sqrt({squares})"

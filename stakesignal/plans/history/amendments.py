@@ -65,7 +65,10 @@ def trace_families(filings: DataFrame, links: DataFrame) -> DataFrame:
     """Each filing with the first filing of its family, and whether it is the version in force."""
     roots = follow_to_roots(links, "accession_number", "amended_accession")
     members = filings.join(roots, "accession_number", "left").selectExpr(
-        "accession_number", "filed_on", "coalesce(root, accession_number) AS root_accession", "coalesce(depth, 0) AS depth"
+        "accession_number",
+        "filed_on",
+        "coalesce(root, accession_number) AS root_accession",
+        "coalesce(depth, 0) AS depth",
     )
     # An amendment always follows what it restates, so a root is current only if it stands alone.
     families = members.where("depth > 0").groupBy("root_accession").agg(

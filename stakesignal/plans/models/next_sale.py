@@ -103,7 +103,8 @@ def predict_sales(filings: Filings, store: Store) -> DataFrame:
     is_target = F.col("outlook") == target
     model = classifier.fit_classifier(outlooks.where(~is_target), len(FEATURES), regParam=0.005, maxIter=30, tol=1e-4)
     predicted = classifier.with_probability(outlooks.where(is_target), model, "sale_probability")
-    predicted = store.replace(classifier.PREDICTIONS, predicted.selectExpr(*ID_PAIR, "label AS sold", "sale_probability"))
+    predicted = predicted.selectExpr(*ID_PAIR, "label AS sold", "sale_probability")
+    predicted = store.replace(classifier.PREDICTIONS, predicted)
     classifier.publish_model(store, model, classifier.judge_ranking(predicted, "sold", "sale_probability"))
     return predicted
 

@@ -1,7 +1,8 @@
 """Telling entities from people by name, where the keyword rule can't.
 
 The rule takes ``Banks Jo`` for a bank and misses ``Smith 2021 GRAT``. The model learns from manual
-verdicts which words, word endings and last words matter.
+verdicts which words, word endings and last words matter. It also sees the rule's own answer, so that
+with few verdicts it falls back on the rule instead of on guessing.
 """
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -9,6 +10,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakesignal.functions import classify
 from stakesignal.functions.text import display_name, present
 from stakesignal.operators.joins import skew_join
 from stakesignal.plans.models.classifier import PREDICTIONS, fit_classifier, publish_model, with_probability
@@ -26,7 +28,7 @@ _TERMS = """concat(
     transform(words, word -> 'ending ' || right(word, 3)),
     transform(words, word -> 'ending ' || right(word, 4)),
     transform(slice(words, 2, size(words)), word -> 'beginning ' || left(word, 4)),
-    array('last ' || coalesce(try_element_at(words, -1), ''), 'words ' || least(size(words), 5))
+    array('last ' || coalesce(try_element_at(words, -1), ''), 'words ' || least(size(words), 5), 'rule ' || rule)
 )"""
 
 
@@ -59,9 +61,10 @@ def compare_with_rule(classified: DataFrame, verdicts: DataFrame) -> DataFrame:
 def _with_name_features(names: DataFrame) -> DataFrame:
     plain = F.translate(F.lower("person_name"), "123456789.", "000000000")
     words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}]+|0+|&"), 0)
-    terms = names.withColumn("words", words).withColumn("terms", F.expr(_TERMS))
+    terms = names.withColumns({"words": words, "rule": classify.owner_type("person_name")})
+    terms = terms.withColumn("terms", F.expr(_TERMS))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-    return hashing.transform(terms).drop("words", "terms")
+    return hashing.transform(terms).drop("words", "rule", "terms")
 
 
 def owner_type_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -86,8 +86,9 @@ def link_probabilities(compared: DataFrame, model: LogisticRegressionModel) -> D
 def _details(rows: DataFrame, key: str, name: str, city: str, state: str, zipcode: str) -> DataFrame:
     """One row per known ``detail`` of each row, with its cleaned ``value``."""
     initial = F.regexp_substr(F.lower(present(name)), F.lit(r"(?<![\p{L}\p{M}'])\p{L}(?![\p{L}\p{M}'])"))
-    cleaned = rows.select(key, name_key(name), initial, strip(upper_code(city)), strip(upper_code(state)), zip5(zipcode))
-    return cleaned.toDF(key, *_DETAILS).unpivot(key, _DETAILS, "detail", "value").dropna()
+    address = strip(upper_code(city)), strip(upper_code(state)), zip5(zipcode)
+    cleaned = rows.select(key, name_key(name), initial, *address).toDF(key, *_DETAILS)
+    return cleaned.unpivot(key, _DETAILS, "detail", "value").dropna()
 
 
 def prospect_link_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,31 +1,40 @@
-"""Segments of records with a similar signal profile, by k-means over the five percentiles."""
+"""Segments of records with a similar signal profile, by k-means over the five percentiles.
+
+The centres are learned from the means of a grid's cells, weighted by their records. The grid has a
+fixed size, so the many passes and several starts of k-means cost the same for any number of records.
+"""
+
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stakesignal.operators.joins import skew_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.plans.scoring.scores import percentile_ranks
 from stakesignal.schemas import PERCENTILES, RECORD_KEY
+from stakesignal.session import concurrently
 from stakesignal.sources.store import Table, publish
 
 SEGMENT_PROFILES = Table("segment_profiles")
+CELL_WIDTH = 10
+STARTS = 4
 
 _AXES = list(PERCENTILES)
 _DISTANCE = f"sqrt({' + '.join(f'pow({axis} - mean_{axis}, 2)' for axis in _AXES)}) AS distance"
 
 
-def segment_records(ranked: DataFrame, count: int = 6, seed: int = 7) -> tuple[DataFrame, DataFrame]:
+def segment_records(ranked: DataFrame, count: int = 6) -> tuple[DataFrame, DataFrame]:
     """Each record with its segment and its distance from the segment's mean, and those means.
 
-    Equal points are clustered once, weighted by their number. Segments are numbered by size.
+    Equal points share a segment, and segments are numbered from the largest down.
     """
     ranked = materialize(ranked.select(*RECORD_KEY, *_AXES))
     points = materialize(ranked.groupBy(_AXES).agg(F.expr("count(*) AS weight")))
     different = points.count()
-    points = _cluster(points, count, seed) if different > count else points.withColumn("cluster", F.lit(0))
+    points = _cluster(points, count) if different > count else points.withColumn("cluster", F.lit(0))
     while True:
         profiles = materialize(_profiles(points))
         used = profiles.count()
@@ -41,19 +50,26 @@ def segment_records(ranked: DataFrame, count: int = 6, seed: int = 7) -> tuple[D
     return segments, profiles.drop("cluster")
 
 
-def _cluster(points: DataFrame, count: int, seed: int) -> DataFrame:
-    vectors = points.withColumn("features", array_to_vector(F.array(_AXES)))
-    means = KMeans(k=count, seed=seed, weightCol="weight", predictionCol="cluster", maxIter=40, tol=0.1)
-    return means.fit(vectors).transform(vectors).drop("features")
+def _cluster(points: DataFrame, count: int) -> DataFrame:
+    """Add ``cluster``: the nearest centre of the best of several k-means runs."""
+    cells = materialize(_means(points, *(F.expr(f"floor({axis} / {CELL_WIDTH}) AS {axis}_cell") for axis in _AXES)))
+    cells = cells.withColumn("features", array_to_vector(F.array([f"mean_{axis}" for axis in _AXES])))
+    settings = {"k": count, "weightCol": "segment_size", "predictionCol": "cluster", "maxIter": 30, "tol": 0.2}
+    starts = (partial(KMeans(seed=seed, **settings).fit, cells) for seed in range(STARTS))
+    best = min(concurrently(points.sparkSession, *starts), key=lambda model: model.summary.trainingCost)
+    return best.transform(points.withColumn("features", array_to_vector(F.array(_AXES)))).drop("features")
 
 
-def _profiles(points: DataFrame) -> DataFrame:
-    clusters = points.groupBy("cluster").agg(
+def _means(points: DataFrame, *groups: Column | str) -> DataFrame:
+    return points.groupBy(*groups).agg(
         F.expr("sum(weight) AS segment_size"),
         *(F.expr(f"sum({axis} * weight) / sum(weight) AS mean_{axis}") for axis in _AXES),
     )
+
+
+def _profiles(points: DataFrame) -> DataFrame:
     by_size = Window.orderBy(F.desc("segment_size"), "cluster")
-    return clusters.select(F.row_number().over(by_size).cast("long").alias("segment"), "*")
+    return _means(points, "cluster").select(F.row_number().over(by_size).cast("long").alias("segment"), "*")
 
 
 def record_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

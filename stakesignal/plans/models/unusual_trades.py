@@ -7,12 +7,14 @@ the spread that groups of its kind have on average, so two similar trades don't
 wild. A trade's ``unusual_score`` is the length of its vector of departures, in standard deviations.
 """
 
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakesignal.operators.joins import skew_join
+from stakesignal.operators.joins import hot_values, salted_join, skew_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.operators.ordering import number_rows
 from stakesignal.plans.history.versions import History
@@ -22,46 +24,60 @@ from stakesignal.schemas import ID_PAIR
 from stakesignal.session import concurrently
 from stakesignal.sources.store import Store, Table
 
-OWNER_SIZES = Table("owner_size_baselines")
-COMPANY_SIZES = Table("company_size_baselines")
-COMPANY_PRICES = Table("company_price_baselines")
+
+class Comparison(NamedTuple):
+    """One way in which a trade can stand out: its ``value`` against a baseline looked up by ``keys``."""
+
+    departure: str
+    value: str
+    keys: tuple[str, ...]
+    baselines: Table
+    reason: str
+
+
+PRICE = Comparison(
+    "price_departure",
+    "log_price",
+    ("issuercik", "pricing", "season"),
+    Table("company_price_baselines"),
+    "price unusual for the company",
+)
+OWNER_SIZE = Comparison(
+    "owner_size_departure",
+    "log_value",
+    ("accession_number",),
+    Table("owner_size_baselines"),
+    "size unusual for the owner",
+)
+COMPANY_SIZE = Comparison(
+    "company_size_departure",
+    "log_value",
+    ("issuercik", "transaction_type"),
+    Table("company_size_baselines"),
+    "size unusual for the company",
+)
+COMPARISONS = (PRICE, OWNER_SIZE, COMPANY_SIZE)
 
 # The average spread counts as this many trades of a group, and no spread is less than about 5%.
 PRIOR_TRADES = 4
 MIN_VARIANCE = 0.05**2
 
 _MOMENTS = ("n", "total", "squares")
-_SIZE_PEERS = ["issuercik", "transaction_type"]
-_PRICE_PEERS = ["issuercik", "pricing", "season"]
-_REASONS = {
-    "price_departure": "price unusual for the company",
-    "owner_size_departure": "size unusual for the owner",
-    "company_size_departure": "size unusual for the company",
-}
-
-
-def learn_baselines(trades: DataFrame, signers: DataFrame, store: Store) -> None:
-    """Store the usual trade size per owner and per company, and the usual price per company."""
-    per_filing = _moments(trades, ["accession_number", "issuercik"], "log_value")
-    baselines = {
-        OWNER_SIZES: _added(credit_owners(per_filing, signers), list(ID_PAIR), F.sum),
-        COMPANY_SIZES: _moments(trades, _SIZE_PEERS, "log_value"),
-        COMPANY_PRICES: _moments(trades, _PRICE_PEERS, "log_price"),
-    }
-    concurrently(store.spark, *(partial(store.replace, *baseline) for baseline in baselines.items()))
-    store.commit()
+_TRADE_COLUMNS = (
+    "nonderiv_trans_sk", "accession_number", "issuercik", "trade_date",
+    "transaction_type", "shares", "price", "transaction_value",
+)
 
 
 def rank_unusual_trades(trades: DataFrame, owners: DataFrame, store: Store) -> DataFrame:
     """Every trade with a positive value, the most unusual first, with the main ``reason``.
 
-    A departure is null where the trade has no peers. Trades without value can't drive a score.
+    The baselines are stored. A departure is null where the trade has no peers. Trades without value
+    are left out because they can't drive a score.
     """
-    shown = ["nonderiv_trans_sk", "accession_number", "issuercik", "trade_date", "transaction_type"]
-    shown += ["shares", "price", "transaction_value"]
     trades, signers = concurrently(
         store.spark,
-        partial(materialize, trades.select(shown)),
+        partial(materialize, trades.select(*_TRADE_COLUMNS)),
         partial(materialize, owners.select("accession_number", *ID_PAIR)),
     )
     trades = trades.where("transaction_value > 0").selectExpr(
@@ -71,38 +87,52 @@ def rank_unusual_trades(trades: DataFrame, owners: DataFrame, store: Store) -> D
         f"IF(transaction_type IN {(PURCHASE, SALE)}, 'Market', transaction_type) AS pricing",
         "trunc(trade_date, 'quarter') AS season",
     )
-    learn_baselines(trades, signers, store)
-    by_owner, by_company, by_price = map(store.read, (OWNER_SIZES, COMPANY_SIZES, COMPANY_PRICES))
-    variances = concurrently(store.spark, *(partial(_pooled_variance, rows) for rows in (by_price, by_owner, by_company)))
-
-    # Joint filers are judged together, so lines are never repeated for each of their owners.
-    by_filing = _added(skew_join(signers, by_owner, ID_PAIR), ["accession_number"], F.avg)
-    comparisons = ((by_price, "log_price"), (by_filing, "log_value"), (by_company, "log_value"))
-    for name, (baseline, value), variance in zip(_REASONS, comparisons, variances):
-        peers = [column for column in baseline.columns if column not in _MOMENTS]
-        trades = skew_join(trades, baseline, peers, "left").withColumn(name, _departure(value, variance)).drop(*_MOMENTS)
-
-    strengths = ", ".join(f"(abs({name}), '{reason}')" for name, reason in _REASONS.items())
+    judges = concurrently(store.spark, *(partial(_learn, way, trades, signers, store) for way in COMPARISONS))
+    store.commit()
+    for add_departure in judges:
+        trades = add_departure(trades)
+
+    squares = " + ".join(f"coalesce(pow({way.departure}, 2), 0)" for way in COMPARISONS)
+    reasons = ", ".join(f"(abs({way.departure}), '{way.reason}')" for way in COMPARISONS)
     scored = trades.selectExpr(
-        *shown,
-        *_REASONS,
-        f"sqrt({' + '.join(f'coalesce(pow({name}, 2), 0)' for name in _REASONS)}) AS unusual_score",
-        f"greatest((0D, 'no peers to compare with'), {strengths}).col2 AS reason",
+        *_TRADE_COLUMNS,
+        *(way.departure for way in COMPARISONS),
+        f"sqrt({squares}) AS unusual_score",
+        f"greatest((0D, 'no peers to compare with'), {reasons}).col2 AS reason",
     )
     return number_rows(scored, [F.desc("unusual_score"), "nonderiv_trans_sk"])
 
 
-def _moments(trades: DataFrame, peers: list[str], value: str) -> DataFrame:
+def _learn(way: Comparison, trades: DataFrame, signers: DataFrame, store: Store) -> Callable[[DataFrame], DataFrame]:
+    """Store the baselines of one comparison, and return the step that adds its departure to trades."""
+    moments = _moments(trades, way.keys, way.value)
+    if way is OWNER_SIZE:
+        baselines = store.replace(way.baselines, _combined(credit_owners(moments, signers), ID_PAIR, F.sum))
+        # Joint filers are judged together, so lines are never repeated for each of their owners.
+        lookup = _combined(skew_join(signers, baselines, ID_PAIR), way.keys, F.avg)
+    else:
+        lookup = baselines = store.replace(way.baselines, moments)
+    departure = _departure(way.value, _pooled_variance(baselines))
+    hot = hot_values(trades, way.keys[0])
+
+    def add_departure(rows: DataFrame) -> DataFrame:
+        compared = salted_join(rows, lookup, way.keys, "left", hot, "nonderiv_trans_sk")
+        return compared.withColumn(way.departure, departure).drop(*_MOMENTS)
+
+    return add_departure
+
+
+def _moments(trades: DataFrame, peers: Sequence[str], value: str) -> DataFrame:
     """Decimals add up the same in any order, which keeps the ranking repeatable."""
-    return trades.dropna(subset=peers).groupBy(peers).agg(
+    return trades.dropna(subset=peers).groupBy(*peers).agg(
         F.expr("count(*) AS n"),
         F.expr(f"sum(CAST({value} AS DECIMAL(18, 9))) AS total"),
         F.expr(f"sum(CAST({value} * {value} AS DECIMAL(18, 9))) AS squares"),
     )
 
 
-def _added(baselines: DataFrame, peers: list[str], combine) -> DataFrame:
-    return baselines.groupBy(peers).agg(*(combine(moment).alias(moment) for moment in _MOMENTS))
+def _combined(baselines: DataFrame, peers: Sequence[str], combine: Callable[[str], Column]) -> DataFrame:
+    return baselines.dropna(subset=peers).groupBy(*peers).agg(*(combine(name).alias(name) for name in _MOMENTS))
 
 
 def _pooled_variance(baselines: DataFrame) -> float:

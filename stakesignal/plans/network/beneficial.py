@@ -13,9 +13,10 @@ passed on once and never multiplied, and entities are never paired with people.
 stays uncredited.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakesignal.functions import money
@@ -113,15 +114,15 @@ def _credit_people(signers: DataFrame) -> DataFrame:
     return _share_out(skew_join(people, per_head, _CLUE), "1", ["rptownercik"])
 
 
-def _share_out(rows: DataFrame, parts: str, receivers: list[str] | tuple[str, ...]) -> DataFrame:
+def _share_out(rows: DataFrame, parts: str, receivers: Sequence[str]) -> DataFrame:
     """Give each row's receiver one of ``parts`` equal parts of its values, and add up what they get."""
     shares = {name: money.amount(f"{name} / ({parts})") for name in ("value", "market")}
     portions = rows.withColumns({**shares, "largest": F.expr(f"largest / ({parts})")})
     return portions.groupBy(*receivers).agg(*_summed()).withColumns(money.as_doubles("value", "market"))
 
 
-def _summed() -> list:
-    return [money.total("value").alias("value"), money.total("market").alias("market"), F.max("largest").alias("largest")]
+def _summed() -> list[Column]:
+    return [*(money.total(name).alias(name) for name in ("value", "market")), F.max("largest").alias("largest")]
 
 
 def beneficial_owner_scores(spark: SparkSession, data_dir: str) -> DataFrame:

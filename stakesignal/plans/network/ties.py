@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakesignal.functions.text import name_key
-from stakesignal.operators.graph import bipartite_page_rank, nearest_sources
+from stakesignal.operators.graph import MEMBER, bipartite_page_rank, nearest_sources
 from stakesignal.operators.joins import fan_out_join, skew_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.plans.history.versions import History
@@ -50,7 +50,8 @@ def trace_introductions(owners: DataFrame, prospects: DataFrame) -> DataFrame:
 def rank_network(owners: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of every owner and issuer; the values add up to 1."""
     ranks = bipartite_page_rank(owners.select(*ID_PAIR).dropna().distinct(), iterations, damping)
-    return ranks.selectExpr("IF(side = 0, 'owner', 'issuer') AS node_type", "id AS node_id", "degree", "rank AS centrality")
+    node_type = f"IF(side = {MEMBER}, 'owner', 'issuer') AS node_type"
+    return ranks.selectExpr(node_type, "id AS node_id", "degree", "rank AS centrality")
 
 
 def board_interlocks(spark: SparkSession, data_dir: str) -> DataFrame:

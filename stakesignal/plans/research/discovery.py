@@ -41,8 +41,8 @@ def suggest_lookalikes(scores: DataFrame, count: int = 5, slack: float = 1.09) -
     names = ["person_name", "company_name", "ticker"]
     people = materialize(scores.where(F.col("owner_type") == INDIVIDUAL).select(*names, *PERCENTILES, TIER))
     is_top = F.col(TIER) == TOP_TIER.label
-    found = nearest_neighbours(people.where(is_top), people.where(~is_top), list(PERCENTILES), "person_name", count, slack)
-    return found.selectExpr(
+    top, others = people.where(is_top), people.where(~is_top)
+    return nearest_neighbours(top, others, list(PERCENTILES), "person_name", count, slack).selectExpr(
         *names,
         "list_position",
         "neighbour.person_name AS similar_person",

@@ -31,7 +31,8 @@ def match_prospects(prospects: DataFrame, scores: DataFrame) -> DataFrame:
 
 def match_despite_typos(prospects: DataFrame, owners: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Each prospect's nearest owner id in their state, among those within ``max_edits`` of their name key."""
-    listed = prospects.select("prospect_id", upper_code("home_state").alias("state"), name_key("full_name").alias("key"))
+    state = upper_code("home_state").alias("state")
+    listed = prospects.select("prospect_id", state, name_key("full_name").alias("key"))
     filers = owners.selectExpr("rptownercik", "owner_state AS state", "person_name").distinct()
     filers = filers.select("rptownercik", "state", name_key("person_name").alias("key"))
     listed, filers = materialize(listed), materialize(filers)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from stakesignal.functions import money
 from stakesignal.functions.classify import fills_bucket
 from stakesignal.functions.dates import quarter_label, quarter_of_date
-from stakesignal.operators.joins import skew_join
 from stakesignal.plans.history.versions import History
 from stakesignal.plans.scoring.cleaning import classify_owners, value_transactions
 from stakesignal.plans.scoring.facts import filing_key
@@ -84,8 +83,9 @@ def mix_of_types(filings: Filings) -> DataFrame:
             money.total("unbucketed", times=copies).alias("unbucketed_value"),
         )
     )
+    all_types = money.total_over("total_value", Window.partitionBy("archive_quarter", "owner_type"))
     return (
-        mix.withColumn("all_types", money.total_over("total_value", Window.partitionBy("archive_quarter", "owner_type")))
+        mix.withColumn("all_types", all_types)
         .withColumns(money.as_doubles("total_value", "unbucketed_value", "all_types"))
         .selectExpr(*mix.columns, "try_divide(total_value, all_types) AS value_share")
     )

@@ -109,7 +109,10 @@ def stream_watchlist_alerts(
     """Tell a researcher, once per filing, when a name on their list appears as an owner."""
     store = Store(spark, output_dir)
     watched = read_table(spark, data_dir, PROSPECTS).select(
-        "prospect_id", "list_name", name_key("full_name").alias("name_key"), upper_code("home_state").alias("home_state")
+        "prospect_id",
+        "list_name",
+        name_key("full_name").alias("name_key"),
+        upper_code("home_state").alias("home_state"),
     )
     owners = pace.read(spark, data_dir, OWNERS).select(*OWNERS.required, "rptowner_state", "received_at")
     run_stream(owners, store, partial(update_watchlist_alerts, watched=materialize(watched)), pace)
