@@ -2,8 +2,9 @@
 
 import argparse
 import inspect
+import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from stakesignal.plans.archives.inspection import QUARANTINED_ARCHIVES
 from stakesignal.plans.screening import dashboard
 from stakesignal.plans.screening.reports import best_records
 from stakesignal.plans.screening.screen import BadPatternError, Screen, apply_screen
+from stakesignal.rules import ENTITY, INDIVIDUAL, TIERS
 from stakesignal.session import build_session
 from stakesignal.sources.archives import OK, read_archives
 from stakesignal.sources.scores_csv import EXPORT_CSV, SCORES_CSV, read_scores_csv
@@ -66,11 +68,16 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {name: value for name, value in options.items() if value}
     if unknown := set(options) - set(parameters(job)):
         raise UsageError(f"{args.job} takes no {' or '.join(sorted(unknown))} options")
-    if "output_dir" in parameters(job):
+    stores_its_own_tables = "output_dir" in parameters(job)
+    if stores_its_own_tables:
         options["output_dir"] = args.output
-    result = Table(f"{args.job}_result", file_format=args.format)
-    _show(args.job, publish(job(spark, args.data, **options), result, args.output))
-    _show_location(Store(spark, args.output), result)
+    result = job(spark, args.data, **options)
+    if args.format or not stores_its_own_tables:
+        result = publish(result, Table(f"{args.job}_result", file_format=args.format or "parquet"), args.output)
+    _show(args.job, result)
+    store = Store(spark, args.output)
+    for name in store.table_names():
+        _show_location(store, Table(name))
 
 
 def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,15 +102,22 @@ def _show_location(store: Store, table: Table) -> None:
     print(f"{table.name}: {', '.join(store.locations(table))}")
 
 
-def _summary(function) -> str:
+def _tier(number: str) -> str:
+    labels = {str(place): tier.label for place, tier in enumerate(TIERS, 1)}
+    if number not in labels:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(labels)}")
+    return labels[number]
+
+
+def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
 def _parser() -> argparse.ArgumentParser:
     filters = argparse.ArgumentParser(add_help=False)
     group = filters.add_argument_group("screen")
-    group.add_argument("--owner-types", nargs="*", metavar="TYPE", help="default: Individual")
-    group.add_argument("--tiers", nargs="*", metavar="LABEL", help="default: all")
+    group.add_argument("--owner-types", nargs="*", choices=[INDIVIDUAL, ENTITY], help=f"default: {INDIVIDUAL}")
+    group.add_argument("--tiers", nargs="*", type=_tier, metavar="NUMBER", help="1 to 4; default: all")
     group.add_argument("--min-score", type=float, help="default: 50")
     for subject in ("name", "company", "ticker"):
         group.add_argument(f"--search-{subject}", metavar="PATTERN")
@@ -112,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stakesignal", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(action, *required: str, **settings) -> argparse.ArgumentParser:
+    def command(action: Callable, *required: str, **settings) -> argparse.ArgumentParser:
         about = _summary(action)
         added = commands.add_parser(action.__name__.replace("_", "-"), help=about, description=about, **settings)
         for name in required:
@@ -131,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     layout = argparse.RawDescriptionHelpFormatter
     runner = command(run, "data", "output", parents=[filters], epilog=listing, formatter_class=layout)
     runner.add_argument("job", choices=jobs, metavar="JOB")
-    runner.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    runner.add_argument("--format", choices=["parquet", "csv"], help="store the returned rows in this format")
     runner.add_argument("--rerun", nargs="+", metavar="QUARTER", help="quarters of the score history to replace")
     group = runner.add_argument_group("pace of a stream")
     group.add_argument("--interval", help="keep running, looking for files this often, such as '5 minutes'")
@@ -141,6 +155,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("stakesignal").setLevel(logging.INFO)
     try:
         args.action(SparkSession.getActiveSession() or build_session(), args)
     except (BadPatternError, MissingColumnError, UsageError) as error:

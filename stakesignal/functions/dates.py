@@ -3,8 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_MINUTE = 60_000_000
-MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
+MICROS_PER_DAY = 86_400_000_000
 
 # Dates are written like 07-OCT-2024, with a year from 1900 on.
 DATE_PATTERN = r"\A\d\d-[A-Za-z]{3}-(?:19|[2-9]\d)\d\d\z"

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from stakesignal.operators.lineage import materialize
 
+# For running over microseconds: ten seconds hold at most ten million instants, and a year three million such blocks.
+MICROS_PER_BLOCK = 10_000_000
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "list_position") -> DataFrame:
     """Number all rows from 1 in the given order.

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from stakesignal.operators.joins import hot_values
 from stakesignal.plans.history.versions import (
+    FILING_HISTORY,
     HEADER_VERSIONS,
     LINE_VERSIONS,
+    OWNER_HISTORY,
     OWNER_VERSIONS,
+    TRADE_HISTORY,
     Versioning,
     type_filings,
     type_lines,
@@ -26,10 +29,6 @@ from stakesignal.session import concurrently
 from stakesignal.sources.store import Store, Table
 from stakesignal.sources.tables import landed_quarters, read_table, read_tables
 
-FILING_HISTORY = Table("filing_history")
-OWNER_HISTORY = Table("owner_history")
-TRADE_HISTORY = Table("trade_history")
-
 
 def versions_table(versioning: Versioning) -> Table:
     """The winning raw rows so far, which later deliveries are compared with."""

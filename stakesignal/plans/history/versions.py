@@ -18,7 +18,12 @@ from stakesignal.functions.text import present, upper_code, zip5
 from stakesignal.operators.joins import hot_values, salted_join, skew_join
 from stakesignal.plans.scoring.cleaning import classify_owners, name_issuers, value_transactions
 from stakesignal.schemas import LANDING_COLUMNS, OWNERS, SUBMISSIONS, TRANSACTIONS, InputTable
-from stakesignal.sources.tables import read_table
+from stakesignal.sources.store import Store, Table
+from stakesignal.sources.tables import landed_table, read_table
+
+FILING_HISTORY = Table("filing_history")
+OWNER_HISTORY = Table("owner_history")
+TRADE_HISTORY = Table("trade_history")
 
 
 @dataclass(frozen=True)
@@ -104,27 +109,44 @@ def type_trades(lines: DataFrame, filings: DataFrame, hot_filings: Sequence[str]
 
 
 class History:
-    """The three current tables of a data folder. Each input is only opened if a job asks for it."""
+    """The three current tables of a data folder. Each is only prepared if a job asks for it.
+
+    They are worked out from the raw tables, unless the folder is the output of the history jobs,
+    where they lie ready.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        self._store = Store(spark, data_dir)
         self._read = cache(partial(read_table, spark, data_dir))
 
     @cached_property
     def filings(self) -> DataFrame:
+        if self._lies_ready(FILING_HISTORY):
+            return self._store.read(FILING_HISTORY)
         return type_filings(self._winners(HEADER_VERSIONS))
 
     @cached_property
     def owners(self) -> DataFrame:
+        if self._lies_ready(OWNER_HISTORY):
+            return self._store.read(OWNER_HISTORY)
         return type_owners(self._winners(OWNER_VERSIONS), self.filings)
 
+    @cached_property
+    def trades(self) -> DataFrame:
+        if self._lies_ready(TRADE_HISTORY):
+            return self._store.read(TRADE_HISTORY)
+        return type_trades(self.lines, self.filings, hot_values(self._read(TRANSACTIONS), "accession_number"))
+
     @cached_property
     def lines(self) -> DataFrame:
         """The trades without their issuer, for jobs that sum them up per filing first."""
+        if self._lies_ready(TRADE_HISTORY):
+            return self.trades.drop("issuercik")
         return type_lines(self._winners(LINE_VERSIONS))
 
-    @cached_property
-    def trades(self) -> DataFrame:
-        return type_trades(self.lines, self.filings, hot_values(self._read(TRANSACTIONS), "accession_number"))
+    def _lies_ready(self, history: Table) -> bool:
+        """Raw tables in the same store may be newer than the history, so they take precedence."""
+        return history in self._store and landed_table(SUBMISSIONS) not in self._store
 
     def _winners(self, versioning: Versioning) -> DataFrame:
         return versioning.winners(self._read(versioning.table))

@@ -19,10 +19,13 @@ WITH named AS (
 )
 SELECT * EXCLUDE (role_text),
        CASE WHEN person_name IN (FROM entities) THEN 'Entity' ELSE 'Individual' END AS owner_type,
-       regexp_matches(role_text, 'ceo|cfo|chair|chief (accounting|financial|legal|operating)|coo|executive|'
-                              || 'general counsel|officer|president|principal (accounting|financial)') AS is_officer,
+       -- The keywords of each role.
+       regexp_matches(role_text, concat_ws('|',
+           'ceo', 'cfo', 'chair', 'chief accounting', 'chief financial', 'chief legal',
+           'chief operating', 'coo', 'executive', 'general counsel', 'officer', 'president',
+           'principal accounting', 'principal financial')) AS is_officer,
        contains(role_text, 'director') AS is_director,
-       regexp_matches(role_text, '10%|ten[ -]?percent') AS is_large_holder,
+       regexp_matches(role_text, '10%|ten percent|ten-percent|tenpercent') AS is_large_holder,
        contains(role_text, 'other') AS is_other,
        least(40, 30 * is_officer::INT + 25 * is_director::INT + 25 * is_large_holder::INT + 10 * is_other::INT)::BIGINT
            AS role_score

@@ -133,7 +133,9 @@ def entity_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that each percentile gives each record, and their sum before clamping and rounding."""
     weights = DEFAULT_RULES.weights
-    points = ((F.col(name) * weight).alias(name.replace("_pct", "_points")) for name, weight in weights._asdict().items())
+    points = (
+        (F.col(name) * weight).alias(name.replace("_pct", "_points")) for name, weight in weights._asdict().items()
+    )
     unrounded = score.weighted_score(weights).alias("unrounded_score")
     return landed_scores(spark, data_dir).select(*RECORD_KEY, *points, "owner_type_adjustment", unrounded)
 

@@ -17,7 +17,10 @@ SCORE_SNAPSHOTS = Table("score_snapshots", partition_by="as_of_quarter")
 
 
 def post_new_quarters(store: Store, filings: Filings) -> None:
-    """Post the quarters after the last posted one to the ledger, all in one pass over their rows."""
+    """Post the quarters after the last posted one to the ledger, all in one pass over their rows.
+
+    A quarter is posted once, so it should be complete. ``stream_score_refresh`` follows an open one.
+    """
     posted = store.progress.get("posted_quarters", [])
     is_new = F.col("archive_quarter") > max(posted, default="")
     arrivals = filings.map(lambda rows: rows.where(is_new).selectExpr("*", "archive_quarter AS step"))

@@ -8,6 +8,7 @@ clear. One job writes to a store at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection
 from copy import copy
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from stakesignal.operators.joins import skew_join
 from stakesignal.operators.lineage import scratch_path
 from stakesignal.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 # CSV that spreadsheets read and that keeps any text intact: doubled quotes, nothing trimmed.
 CSV_DIALECT = {
     "header": "true",
@@ -84,7 +87,14 @@ class Store:
         ``matching`` holds distinct values of some key columns. It narrows the rows before they are
         merged, so the shuffle is as small as the part that is asked for.
         """
-        rows = _merged(table, self._unmerged(table, matching))
+        if table not in self:
+            raise LookupError(f"{self.folder.path} holds no table named {table.name}")
+        layers = self._layers(table)
+        rows = self._scan(table, layers)
+        if matching is not None:
+            rows = skew_join(rows, matching, matching.columns, "left_semi").select(rows.columns)
+        if len(layers) > 1:
+            rows = _merged(table, rows)
         return rows.where("_live").drop("_version", "_live") if table.keys else rows
 
     def snapshot(self) -> "Store":
@@ -105,7 +115,10 @@ class Store:
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows without reading what is there, and return just those rows as stored."""
+        """Add rows without reading what is there, and return just those rows as stored.
+
+        If the table has a ``merge``, the rows must already be merged among themselves.
+        """
         layers = self._folded_layers(table)
         added = self._write(table, rows)
         self._set(table, rows.schema, [*layers, added])
@@ -142,6 +155,10 @@ class Store:
         self.progress.update(progress)
         state = {"version": self.version, "progress": self.progress, "tables": self._tables}
         self._commits.create_text(f"{self.version:010d}.json", json.dumps(state))
+        log.info("committed version %d of %s %s", self.version, self.folder.path, progress or "")
+
+    def table_names(self) -> list[str]:
+        return sorted(self._tables)
 
     def locations(self, table: Table) -> list[str]:
         """The folders that hold the table's files now, for readers outside this library."""
@@ -186,14 +203,6 @@ class Store:
         options = {**table.options, "basePath": f"{self.folder.path}/{table.name}"}
         return self.spark.read.load(paths, table.file_format, schema, **options).selectExpr(schema.names)
 
-    def _unmerged(self, table: Table, matching: DataFrame | None) -> DataFrame:
-        if table not in self:
-            raise LookupError(f"{self.folder.path} holds no table named {table.name}")
-        rows = self._scan(table, self._layers(table))
-        if matching is None:
-            return rows
-        return skew_join(rows, matching, matching.columns, "left_semi").select(rows.columns)
-
     def _folded_layers(self, table: Table) -> list[dict]:
         layers = self._layers(table)
         while len(layers) >= LAYERS_PER_FOLD and layers[-LAYERS_PER_FOLD]["steps"] <= layers[-1]["steps"]:

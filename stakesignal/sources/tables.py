@@ -6,15 +6,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from stakesignal.schemas import FILING_TABLES, InputTable
 from stakesignal.session import concurrently
 from stakesignal.sources.store import Store, Table
 from stakesignal.sources.zip_members import normalize_header
 
-# Spark skips files that are a week older than the newest it has seen. No delivery is too late here.
-_MAX_FILE_AGE = "36500d"
-
 
 class MissingColumnError(ValueError):
     """An input table lacks a column that the jobs can't do without."""
@@ -80,15 +78,10 @@ def read_filings(spark: SparkSession, data_dir: str) -> Filings:
     return Filings(*read_tables(spark, data_dir, *FILING_TABLES))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: InputTable, files_per_batch: int | None = None
-) -> DataFrame:
-    """The table as a stream of the files that it holds now and receives later."""
-    reader = spark.readStream.schema(table.schema).option("maxFileAge", _MAX_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(reader: DataStreamReader, data_dir: str, table: InputTable) -> DataFrame:
+    """The table, in its declared schema, as a stream of the files that it holds now and receives later."""
     # As a glob, the path may name a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
+    return reader.schema(table.schema).parquet(f"{data_dir}/{{{table.name}.parquet}}")
 
 
 def landed_quarters(tables: Iterable[DataFrame]) -> list[str]:

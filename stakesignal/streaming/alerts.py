@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakesignal.functions import classify, money
-from stakesignal.functions.dates import MICROS_PER_MINUTE
 from stakesignal.functions.text import name_key, present, upper_code
 from stakesignal.operators.joins import fan_out_join, hot_values, salted_join, skew_join
 from stakesignal.operators.lineage import materialize
-from stakesignal.operators.ordering import running
+from stakesignal.operators.ordering import MICROS_PER_BLOCK, running
 from stakesignal.plans.scoring.cleaning import value_transactions
 from stakesignal.plans.scoring.facts import filing_key
 from stakesignal.plans.scoring.rollup import join_parties, summarize_issuers, summarize_owners
@@ -41,7 +40,7 @@ WATCHLIST_ALERTS = Table("watchlist_alerts", merge=_merge_hits)
 def first_crossings(increments: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
     """The first instant at which each record's running total reaches each threshold."""
     steps = increments.select(*RECORD_KEY, "instant", "amount.*")
-    totals = running(steps, RECORD_KEY, "instant", MICROS_PER_MINUTE, dict.fromkeys(money.PARTS, F.sum))
+    totals = running(steps, RECORD_KEY, "instant", MICROS_PER_BLOCK, dict.fromkeys(money.PARTS, F.sum))
     return (
         totals.withColumn("so_far", F.struct(*money.PARTS))
         .withColumns(money.as_doubles("so_far"))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakesignal.functions.dates import MICROS_PER_DAY, MICROS_PER_MINUTE
+from stakesignal.functions.dates import MICROS_PER_DAY
 from stakesignal.functions.text import present
 from stakesignal.operators.joins import hot_values, salted_join
 from stakesignal.operators.lineage import materialize
-from stakesignal.operators.ordering import running
+from stakesignal.operators.ordering import MICROS_PER_BLOCK, running
 from stakesignal.schemas import SUBMISSIONS, TRANSACTIONS
 from stakesignal.session import concurrently
 from stakesignal.sources.store import Store, Table
@@ -34,7 +34,7 @@ def pair_with_headers(lines: DataFrame, headers: DataFrame, reach: int = MICROS_
     needs = lines.select(delivery).distinct().selectExpr("*", f"{reach} - unix_micros(received_at) AS moment")
     timeline = materialize(needs.unionByName(offers, allowMissingColumns=True))
     found = (
-        running(timeline, ["accession_number"], "moment", MICROS_PER_MINUTE, {"header": F.min})
+        running(timeline, ["accession_number"], "moment", MICROS_PER_BLOCK, {"header": F.min})
         .where(f"unix_micros(header.received_at) - unix_micros(received_at) <= {reach}")
         .selectExpr(*delivery, "header.received_at AS header_received_at", "header.issuercik")
     )

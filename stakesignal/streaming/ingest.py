@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stakesignal.operators.joins import skew_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.plans.archives.inspection import QUARANTINED_ARCHIVES
-from stakesignal.schemas import ARCHIVES, FILING_TABLES, InputTable
+from stakesignal.schemas import FILING_TABLES, InputTable
 from stakesignal.session import concurrently
 from stakesignal.sources import archives as source
 from stakesignal.sources.store import Store, Table
@@ -71,5 +71,5 @@ def stream_archive_ingest(
 ) -> DataFrame:
     """Land fetched archives in the three filing tables as they arrive, each path once."""
     store = Store(spark, output_dir)
-    run_stream(pace.read(spark, data_dir, ARCHIVES), store, land_archives, pace)
+    run_stream(source.stream_archives(pace.reader(spark), spark, data_dir), store, land_archives, pace)
     return count_landed_rows(store)

@@ -51,8 +51,9 @@ def _read_members(found: dict) -> str:
     archive = zipfile.ZipFile(io.BytesIO(found["zip_bytes"]))
     if not set(SCORING_COLUMNS) <= set(archive.namelist()):
         return "missing_member"
+    as_text = {"sep": "\t", "header": None, "dtype": str, "na_filter": False}
     try:
-        grids = [pd.read_csv(archive.open(name), sep="\t", header=None, dtype=str, na_filter=False) for name in SCORING_COLUMNS]
+        grids = [pd.read_csv(archive.open(name), **as_text) for name in SCORING_COLUMNS]
     except ValueError:
         return "malformed"
     status = "ok"

@@ -10,8 +10,8 @@ NEVER_NULL = {"archive_quarter", "received_at", "nonderiv_trans_sk", "prospect_i
 
 
 def _filing(accession: str, filed: str, form: str = "4", original: str | None = None, **fields) -> dict:
-    dates = {"filing_date": filed, "date_of_orig_sub": original}
-    return header(accession, "ODD, \"QUOTED\"\\ INC.", "odd.b", **{"issuercik": 7, "document_type": form, **dates, **fields})
+    usual = {"issuercik": 7, "document_type": form, "filing_date": filed, "date_of_orig_sub": original}
+    return header(accession, "ODD, \"QUOTED\"\\ INC.", "odd.b", **(usual | fields))
 
 
 def _sale(accession: str, key: int, day: str, shares: str, price: str, code: str = "S", **fields) -> dict:
@@ -56,7 +56,7 @@ EXTRA_ROWS = {
         _sale("F2", 2, "31-JAN-2025", "50000", "10", received_at=at(hours=24)),
         _sale("F2", 3, "03-MAR-2025", "99999.9999", "10", received_at=at(hours=24, microseconds=1)),
         _sale("F3", 4, "01-JUN-2025", "5", "0", "G", received_at=QUARTER_END),
-        _sale("F3", 5, "02-JUN-2025", "5", "N/A", "g ", received_at=at(hours=-24)),
+        _sale("F3", 5, "02-JUN-2025", "5", "N/A", "g\u00a0", received_at=at(hours=-24)),
         _sale("TIE", 6, "29-FEB-2023", "-2", "1.25"),
         _sale("GAP", 7, "01-JAN-1899", "1e308", "10", received_at=at(days=820)),
         _sale("F5", 8, "02-JAN-2025", "1", "3"),

@@ -55,7 +55,7 @@ def test_each_fault_gets_the_first_status_that_applies(spark, tmp_path):
         ("missing_member", fetch(6, {name.lower(): text for name, text in BARE.items()})),
         ("malformed", fetch(7, bytes(flipped))),
         ("malformed", fetch(8, _with_submissions(HEADER_LINE.encode() + b"1\t\xe9\tX\n"))),
-        ("malformed", fetch(9, _with_submissions("﻿\r\n"))),
+        ("malformed", fetch(9, _with_submissions("\ufeff\r\n"))),
         ("malformed", fetch(10, _with_submissions(HEADER_LINE + '1\t"open\tX\n'))),
         ("malformed", fetch(11, _with_submissions("accession_number\n1\t\n"))),
         ("missing_column", fetch(12, _with_submissions("accession_number\tissuername\n"))),
@@ -77,7 +77,7 @@ def test_each_fault_gets_the_first_status_that_applies(spark, tmp_path):
 def test_the_dialect_of_members(spark, tmp_path):
     long_name = "x" * 200_000
     text = (
-        "﻿ IssuerName \tEXTRA\tAccession Number\tissuername\tISSUERTRADINGSYMBOL\r\n"
+        "\ufeff IssuerName \tEXTRA\tAccession Number\tissuername\tISSUERTRADINGSYMBOL\r\n"
         '"tab\there, ""quote"",\r\nbreak"\t\t001\tsecond\tN/A\r\n'
         "\r\n"
         'back\\slash "mid"\t\t 002 \t\tNONE\n'
@@ -160,8 +160,8 @@ def test_scores_from_archives_equal_scores_of_their_pooled_rows(spark, sample, t
         if (found["quarter"], found["status"]) == ("2026q1", "ok"):
             for table in FILING_TABLES:
                 columns = inspection.SCORING_COLUMNS[table.member]
-                rows = found["rows"][table.member]
-                pooled[table.name] += [{"archive_quarter": "2026q1", **{c: row.get(c) for c in columns}} for row in rows]
+                for row in found["rows"][table.member]:
+                    pooled[table.name].append({name: row.get(name) for name in columns} | {"archive_quarter": "2026q1"})
     scores = build_scores_from_archives(spark, data_dir)
     assert_matches_definition(scores, "capacity_scores", write_tables(tmp_path, **pooled))
 

@@ -25,7 +25,7 @@ def test_score_then_screen_then_profile(call):
     report = call("score-archives --archives {0}/raw --quarter 2025q1 --output {0}/scores")
     assert "North Capital L.P." in report and "trans_pricepershare" in report
 
-    matches = call("screen --scores {0}/scores --output {0}/export --owner-types Entity --min-score 0 --search-name kim")
+    matches = call("screen --scores {0}/scores --output {0}/export --owner-types Entity --min-score 0 --tiers 4")
     assert "Agnew Kim" in matches and "North Capital" not in matches
     assert "$1,050,000" in call("profile --scores {0}/scores --label", "O'Hara Jo — Acme Corp")
     assert "not a valid" in call("screen --scores {0}/scores --output {0}/export --search-name (", status=2)

@@ -40,7 +40,7 @@ def test_names_and_tickers_are_never_null_or_trimmed(check):
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text("aBßǆÉéİıñЖж胺ªﬁ𐐨1 \t\n\x01\xa0́-'.$\\", max_size=12), min_size=100, max_size=150))
+@given(st.lists(st.text("aBßǆÉéİıñЖж胺ªﬁ𐐨1 \t\n\x01\xa0\u0301-'.$\\", max_size=12), min_size=100, max_size=150))
 def test_title_case_agrees_with_python(check, names):
     check(text.title_case("x"), {name: name.title() for name in names})
 
@@ -56,12 +56,13 @@ def test_name_keys_ignore_order_case_and_initials(check):
 
 
 def test_zip_codes(check):
-    check(text.zip5("x"), {"01234-5678": "01234", "012345": "01234", **dict.fromkeys(["00000-1", "1234", " 12345", None])})
+    bad = ["00000-1", "1234", " 12345", None]
+    check(text.zip5("x"), {"01234-5678": "01234", "012345": "01234", **dict.fromkeys(bad)})
 
 
 def test_numbers(check):
     good = {" 12.5 ": 12.5, "1e3": 1000.0, ".5": 0.5, "+3": 3.0, "5.": 5.0, "\t-40\n": -40.0}
-    bad = ["1,000", "$5", "1d", "2f", "0x1p3", "1_000", "inf", "NaN", "1e999", "-1e999", "١٢", "1 ", ".", None]
+    bad = ["1,000", "$5", "1d", "2f", "0x1p3", "1_000", "inf", "NaN", "1e999", "-1e999", "١٢", "1\u2028", ".", None]
     check(numbers.parse_number("x"), {**good, **dict.fromkeys(bad)})
 
 

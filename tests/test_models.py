@@ -67,7 +67,8 @@ def test_the_link_model_ranks_held_out_pairs_and_scores_unknown_ones(spark, data
 
     saved = classifier.load_model(spark, str(tmp_path))
     verdicts, prospects, owners = read_tables(spark, data_dir, LINK_REVIEWS, PROSPECTS, OWNERS)
-    strangers = prospect_link.compare_pairs(frame(spark, [(1, 2)], "prospect_id long, rptownercik long"), prospects, owners)
+    unknown_ids = frame(spark, [(1, 2)], "prospect_id long, rptownercik long")
+    strangers = prospect_link.compare_pairs(unknown_ids, prospects, owners)
     assert 0 < prospect_link.link_probabilities(strangers, saved).first().match_probability < 1
 
     flipped = _flipped(verdicts, "same_person", prospect_link.IS_HELD_OUT)
@@ -94,7 +95,8 @@ def test_the_target_quarter_decides_outcomes_but_no_probability(spark, data_root
         return found.dropna(subset=["rptownercik", "issuercik"]).set_index(["rptownercik", "issuercik"])
 
     known = set(facts("history", lambda quarter: quarter < target).index)
-    sellers = set(facts("target", lambda quarter: quarter == target).query("transaction_type == 'Open Market Sale'").index)
+    latest = facts("target", lambda quarter: quarter == target)
+    sellers = set(latest.query("transaction_type == 'Open Market Sale'").index)
     predicted = tuples(next_sale.next_quarter_sale_model(spark, sample))
     assert {row[:2]: row[2] for row in predicted} == {pair: pair in sellers for pair in known}
 
@@ -127,7 +129,8 @@ def test_segments_are_tight_and_numbered_by_size(spark, data_root, tmp_path):
 
 def test_a_few_different_points_each_get_their_own_segment(spark):
     schema = ", ".join([*(f"{name} string" for name in RECORD_KEY), *(f"{name} double" for name in PERCENTILES)])
-    rows = [(str(number), "", "", "", *[value] * 5) for number, value in enumerate([10.0, 10.0, 10.0, 20.0, 20.0, 90.0])]
+    values = [10.0, 10.0, 10.0, 20.0, 20.0, 90.0]
+    rows = [(str(number), "", "", "", *[value] * 5) for number, value in enumerate(values)]
     found, _ = segments.segment_records(frame(spark, rows, schema))
     assert tuples(found.select("segment", "segment_size", "distance").distinct()) == [(1, 3, 0), (2, 2, 0), (3, 1, 0)]
 
@@ -135,17 +138,21 @@ def test_a_few_different_points_each_get_their_own_segment(spark):
 def test_planted_trades_rank_as_the_most_unusual(spark, tmp_path):
     chance = random.Random(2)
     usual_shares = {1: 100, 2: 1_000, 3: 100_000}
-    trades = [(key % 3 + 1, usual_shares[key % 3 + 1] * chance.uniform(0.7, 1.4), chance.uniform(19, 21)) for key in range(90)]
+    trades = [
+        (seller, shares * chance.uniform(0.7, 1.4), chance.uniform(19, 21))
+        for seller, shares in list(usual_shares.items()) * 30
+    ]
     # A slipped decimal point with a usual value, and a small trader's sale of a size that is usual for others.
     trades += [(2, 10, 2000), (1, 100_000, 20), (1, 100, 0)]
+    sales = [
+        line(f"A{key}", key, "S", str(shares), str(price), trans_date="06-JAN-2025")
+        for key, (_, shares, price) in enumerate(trades)
+    ]
     data_dir = write_tables(
         tmp_path,
         submissions=[header(f"A{key}", issuercik=1) for key in range(len(trades))],
         reporting_owners=[owner(f"A{key}", "JO", rptownercik=trade[0]) for key, trade in enumerate(trades)],
-        nonderiv_trans=[
-            *(line(f"A{key}", key, "S", str(n), str(p), trans_date="06-JAN-2025") for key, (_, n, p) in enumerate(trades)),
-            line("ORPHAN", 99, "S", "5", "5"),
-        ],
+        nonderiv_trans=[*sales, line("ORPHAN", 99, "S", "5", "5")],
     )
     ranked = sorted(unusual_trades.unusual_trade_model(spark, data_dir).collect())
     assert [row.list_position for row in ranked] == list(range(1, 94))

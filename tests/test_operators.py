@@ -13,7 +13,7 @@ from stakesignal.operators import graph, lineage
 from stakesignal.operators.joins import fan_out_join, hot_values, salted_join, skew_join
 from stakesignal.operators.neighbours import nearest_neighbours
 from stakesignal.operators.ordering import number_rows, running, top_k
-from stakesignal.operators.quantiles import exact_median, with_percentiles
+from stakesignal.operators.quantiles import FILES_FOR_CUT_POINTS, exact_median, with_percentiles
 from stakesignal.operators.similarity import edit_distance_join
 from stakesignal.sources.files import Folder
 from tests.support import assert_same_rows, final_plan, frame, tuples
@@ -25,7 +25,8 @@ def chance():
 
 
 def test_percentiles_average_ties_within_each_population(spark, chance):
-    rows = [("big", chance.choice([0.0, 1e6 + chance.random(), chance.gauss(0, 9)]), chance.randrange(3)) for _ in range(900)]
+    tied_packed_or_spread = [chance.choice([0.0, 1e6 + chance.random(), chance.gauss(0, 9)]) for _ in range(900)]
+    rows = [("big", value, chance.randrange(3)) for value in tied_packed_or_spread]
     rows += [("five", value, 1) for value in (0.0, 0.0, 0.0, 5.0, 9.0)]
     rows += [("lone", 3.0, 7), ("ends", math.inf, 1), ("ends", -math.inf, 1)]
 
@@ -33,7 +34,8 @@ def test_percentiles_average_ties_within_each_population(spark, chance):
         values = sorted(other[place] for other in rows if other[0] == row[0])
         return (bisect_left(values, row[place]) + 1 + bisect_right(values, row[place])) / 2 / len(values) * 100
 
-    ranked = with_percentiles(frame(spark, rows, "part string, x double, n long"), {"px": "x", "pn": "n"}, ["part"])
+    in_many_files = frame(spark, rows, "part string, x double, n long").repartition(2 * FILES_FOR_CUT_POINTS)
+    ranked = with_percentiles(in_many_files, {"px": "x", "pn": "n"}, ["part"])
     assert tuples(ranked) == tuples((*row, percentile(row, 1), percentile(row, 2)) for row in rows)
 
 
@@ -82,7 +84,8 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configu
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
         }
     )
-    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, -1, id) AS key", "md5(string(id)) AS payload")
+    ids = spark.range(60_000, numPartitions=8)
+    rows = ids.selectExpr("IF(id % 3 = 0, -1, id) AS key", "md5(string(id)) AS payload")
     sizes = rows.groupBy("key").count()
 
     def regrouped(joined):
@@ -109,7 +112,8 @@ def test_join_keys_of_different_types_are_refused(spark):
 
 def test_a_large_output_of_one_key_is_spread_over_tasks(spark):
     left = spark.range(60).selectExpr("IF(id < 50, 0, id) AS key", "id AS a")
-    joined = fan_out_join(left, left.toDF("key", "b"), ["key"], "b").withColumn("task", F.spark_partition_id()).collect()
+    right = left.toDF("key", "b")
+    joined = fan_out_join(left, right, ["key"], "b").withColumn("task", F.spark_partition_id()).collect()
     expected = [(a, b) for a in range(60) for b in range(60) if a == b or max(a, b) < 50]
     assert sorted((row.a, row.b) for row in joined) == expected
     assert max(Counter(row.task for row in joined).values()) < len(joined) / 3
@@ -169,7 +173,8 @@ def test_neighbours_are_within_their_slack(spark, chance, slack):
     candidates = [(number, chance.choice(["hot", f"person {number}"]), *point(0, 80)) for number in range(1500)]
     queries = [(number, chance.choice(["hot", "other"]), *point(60, 100)) for number in range(60)]
     schema = "number long, person string, x double, y double, z double"
-    found = nearest_neighbours(frame(spark, queries, schema), frame(spark, candidates, schema), "xyz", "person", 5, slack)
+    sides = frame(spark, queries, schema), frame(spark, candidates, schema)
+    found = nearest_neighbours(*sides, ["x", "y", "z"], "person", 5, slack)
     lists = defaultdict(list)
     for row in sorted(found.collect(), key=lambda row: row.list_position):
         lists[row.number].append(row)

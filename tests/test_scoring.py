@@ -35,7 +35,8 @@ def test_worked_example_is_stored_in_score_order_and_overwritten(spark, example_
 
 
 def test_role_columns_are_optional_and_headers_are_normalised(spark, tmp_path):
-    pq.write_table(pa.table({" Accession Number ": ["1"], "RPTOWNERNAME": ["x"]}), tmp_path / "reporting_owners.parquet")
+    owners = pa.table({" Accession Number ": ["1"], "RPTOWNERNAME": ["x"]})
+    pq.write_table(owners, tmp_path / "reporting_owners.parquet")
     row = read_table(spark, str(tmp_path), OWNERS).first()
     assert (row.accession_number, row.rptownername, row.rptowner_title) == ("1", "x", None)
 

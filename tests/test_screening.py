@@ -17,7 +17,7 @@ from tests.support import frame, tuples, write_tables
 # Made-up names with everything that a CSV dialect can get wrong.
 AWKWARD_NAMES = [
     "None", "Nan", "null", " padded\t", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "two\nlines",
-    "windows\r\nline", "lone\rreturn", "ends\n", "#hash", "Éla 胺 𐐨", "﻿mark", " ",
+    "windows\r\nline", "lone\rreturn", "ends\n", "#hash", "Éla 胺 𐐨", "\ufeffmark", " ",
 ]
 
 

@@ -3,12 +3,14 @@
 import pytest
 
 from stakesignal.plans.history import upserts
+from stakesignal.plans.history.changes import issuer_name_history
 from stakesignal.plans.history.versions import HEADER_VERSIONS, LINE_VERSIONS, type_filings
 from stakesignal.plans.quality import deliveries
+from stakesignal.plans.scoring.ledger import RECORD_MEASURES
 from stakesignal.plans.trends import periods, refresh
 from stakesignal.schemas import SUBMISSIONS, TRANSACTIONS
 from stakesignal.sources.store import Store
-from stakesignal.sources.tables import read_table
+from stakesignal.sources.tables import read_filings, read_table
 from tests.support import add_file, assert_matches_definition, at, header, line, owner, tuples, write_tables
 
 SPRING, SUMMER = at(days=100), at(days=200)
@@ -59,10 +61,16 @@ def test_a_history_resumes_after_a_stop_and_takes_in_later_rows(spark, data_dir,
     assert Store(spark, output).read(upserts.rejects_table(LINE_VERSIONS)).count() == 1
 
 
+def test_a_stored_history_serves_as_the_data_of_later_jobs(spark, data_root, output):
+    sample = str(data_root / "sf0.001")
+    upserts.filing_history_upsert(spark, sample, output)
+    assert_matches_definition(issuer_name_history(spark, output), "issuer_name_history", sample)
+
+
 def test_score_history_finishes_after_a_stop_and_reruns_one_quarter(spark, data_dir, output, stop_at_commit):
     stop_at_commit(2)
     with pytest.raises(RuntimeError, match="stopped"):
-        periods.backfill_scores(Store(spark, output), periods.read_filings(spark, data_dir), quarters_per_commit=1)
+        periods.backfill_scores(Store(spark, output), read_filings(spark, data_dir), quarters_per_commit=1)
     (winter,) = Store(spark, output).locations(periods.SCORE_HISTORY)
     periods.quarterly_scores(spark, data_dir, output)
     kept, summer = Store(spark, output).locations(periods.SCORE_HISTORY)
@@ -75,13 +83,15 @@ def test_score_history_finishes_after_a_stop_and_reruns_one_quarter(spark, data_
 
 
 def test_refresh_resumes_and_deletes_the_record_that_a_late_header_moves(spark, data_dir, output, stop_at_commit):
-    stop_at_commit(2)
+    stop_at_commit(3)
     with pytest.raises(RuntimeError, match="stopped"):
         refresh.incremental_score_refresh(spark, data_dir, output)
+    assert Store(spark, output).progress["as_of_quarter"] == "2025q1"
     snapshots = refresh.incremental_score_refresh(spark, data_dir, output)
     assert_matches_definition(snapshots, "incremental_score_refresh", data_dir)
     companies = snapshots.where("person_name = 'Sam'").select("as_of_quarter", "company_name")
     assert tuples(companies) == [("2025q1", "Nan"), ("2025q2", "Acme Corp"), ("2025q3", "Acme Corp")]
+    assert_matches_definition(Store(spark, output).read(RECORD_MEASURES), "owner_company_rollup", data_dir)
 
 
 def test_quarantined_and_accepted_lines_make_up_the_input(spark, data_dir, output):
