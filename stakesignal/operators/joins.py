@@ -65,11 +65,8 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by
     key has, so an ordinary key is never copied more often than it has partners.
     """
     partitions = shuffle_partitions(left.sparkSession)
-    right = right.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(4 * partitions)))
+    right = right.withColumn("_salt", F.pmod(F.hash(*keys, salt_by), F.lit(partitions)))
     left = skew_join(left, right.select(*keys, "_salt").distinct(), keys)
-    # Without a new column, Spark would take the repartition for redundant and coalesce the pieces again.
-    pieces = ["_piece", *keys, "_salt"]
-    left, right = (
-        side.withColumn("_piece", F.xxhash64(*keys, "_salt")).repartition(partitions, *pieces) for side in (left, right)
-    )
-    return left.join(right, pieces).drop("_piece", "_salt")
+    # A salt is a partition's number. Hashing it again would let several salts collide in one task.
+    left, right = (side.repartitionById(partitions, "_salt") for side in (left, right))
+    return left.join(right, ["_salt", *keys]).drop("_salt")

@@ -38,9 +38,9 @@ def with_percentiles(rows: DataFrame, measures: Mapping[str, str], by: Sequence[
         # One population has fewer than 4 * partitions slots per measure, however many rows it has.
         slots = F.broadcast(slots)
 
-    # The rows of a tied slot all get its middle rank, so they are free to go to any task.
-    spread = F.expr(f"_slot % 2 * pmod(hash(_row), {4 * partitions})")
-    in_slot = Window.partitionBy(*slot, spread).orderBy("_value")
+    # The cells of a tied slot all get its middle rank, so they are spread by row instead of by slot.
+    piece = F.expr(f"IF(_slot % 2 = 1, -1 - pmod(hash(_row), {8 * partitions}), _slot * {len(measures)} + _measure)")
+    in_slot = Window.partitionBy(piece, *by).orderBy("_value")
     ranked = (
         cells.withColumns({"_first": F.rank().over(in_slot), "_last": F.count("_value").over(in_slot)})
         .transform(skew_join, slots, slot)
@@ -134,7 +134,8 @@ def _slot(value: Column, edges: Column, most_edges: int) -> Column:
         further = reached + step
         return F.when(F.try_element_at(edges, further) <= value, further).otherwise(reached)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    # Unless the result is known not to be null, a later join would run the search again to check.
+    return F.coalesce(F.aggregate(steps, F.lit(0), advance), F.lit(0))
 
 
 def _cells(rows: DataFrame, keep: list[str], columns: list[str], edges: list[list[float]]) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the archives hold, and whether they can be loaded."""
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,14 @@ SCORING_COLUMNS = {
 def scan_archives(archives: DataFrame) -> DataFrame:
     """The rows of all three members of the usable archives, as one table of text."""
     usable = source.keep_fetches(archives, source.usable_fetches(source.inspect_archives(archives)))
+    columns = list(dict.fromkeys(chain.from_iterable(SCORING_COLUMNS.values())))
     members = (
         source.scan_member(usable, member, columns).select(
             "archive_id", F.lit(member).alias("member"), "row_position", *columns
         )
-        for member, columns in SCORING_COLUMNS.items()
+        for member in SCORING_COLUMNS
     )
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), members)
+    return reduce(DataFrame.union, members)
 
 
 def list_columns(verdicts: DataFrame) -> DataFrame:

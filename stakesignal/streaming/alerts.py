@@ -52,7 +52,7 @@ def first_crossings(increments: DataFrame, thresholds: Sequence[int] = THRESHOLD
 
 
 def update_threshold_alerts(store: Store, lines: DataFrame, parties: DataFrame) -> None:
-    """Add a batch of lines to their records, and work out those records' alerts afresh.
+    """Add a batch of lines to their records, and work out afresh the alerts that it may change.
 
     An earlier line that arrives late can move an alert forward or, if it is negative, withdraw it.
     """
@@ -65,12 +65,25 @@ def update_threshold_alerts(store: Store, lines: DataFrame, parties: DataFrame)
     credited = salted_join(per_instant, parties, ["filing"], "inner", hot_values(lines, "accession_number"), "instant")
     credited = credited.groupBy(*RECORD_KEY, "instant")
     increments = store.append(VALUE_INCREMENTS, credited.agg(money.total("amount", times="copies").alias("amount")))
-    records = increments.select(*RECORD_KEY).distinct()
+    records = None
     if THRESHOLD_ALERTS in store:
+        records = materialize(_records_in_doubt(store, increments))
         increments = materialize(store.read(VALUE_INCREMENTS, matching=records))
     store.upsert(THRESHOLD_ALERTS, first_crossings(increments), replacing=records)
 
 
+def _records_in_doubt(store: Store, increments: DataFrame) -> DataFrame:
+    """The records of new increments, except those that had reached every threshold before them.
+
+    The exception covers the busiest records, whose long past would otherwise be added up in every batch.
+    """
+    touched = increments.groupBy(*RECORD_KEY).agg(F.expr("timestamp_micros(min(instant)) AS changed_from"))
+    alerts = store.read(THRESHOLD_ALERTS, matching=touched.select(*RECORD_KEY))
+    highest = alerts.where(F.col("threshold") == max(THRESHOLDS))
+    in_doubt = touched.join(highest, list(RECORD_KEY), "left").where("reached_at IS NULL OR changed_from <= reached_at")
+    return in_doubt.select(*RECORD_KEY)
+
+
 def update_watchlist_alerts(store: Store, owners: DataFrame, watched: DataFrame) -> None:
     """Merge a batch's hits into the alerts, which stay at one row per prospect and filing."""
     sightings = owners.groupBy(

@@ -110,7 +110,9 @@ def test_join_keys_of_different_types_are_refused(spark):
         skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
 
 
-def test_a_large_output_of_one_key_is_spread_over_tasks(spark):
+@pytest.mark.parametrize("broadcast_limit", ["1MB", "-1"])
+def test_a_large_output_of_one_key_is_spread_over_tasks(spark, configure, broadcast_limit):
+    configure({f"spark.sql.{when}autoBroadcastJoinThreshold": broadcast_limit for when in ("", "adaptive.")})
     left = spark.range(60).selectExpr("IF(id < 50, 0, id) AS key", "id AS a")
     right = left.toDF("key", "b")
     joined = fan_out_join(left, right, ["key"], "b").withColumn("task", F.spark_partition_id()).collect()
