@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stakesignal.catalog import all_jobs, parameters
@@ -19,7 +20,7 @@ from stakesignal.plans.screening.screen import BadPatternError, Screen, apply_sc
 from stakesignal.rules import ENTITY, INDIVIDUAL, TIERS
 from stakesignal.session import build_session
 from stakesignal.sources.archives import OK, read_archives
-from stakesignal.sources.scores_csv import EXPORT_CSV, SCORES_CSV, read_scores_csv
+from stakesignal.sources.scores_csv import read_scores_csv
 from stakesignal.sources.store import Store, Table, publish
 from stakesignal.sources.tables import MissingColumnError
 from stakesignal.streaming.runner import Pace
@@ -35,9 +36,11 @@ def score_archives(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score one quarter's ZIP archives and publish the ranked CSV."""
     scoring.build_scores_from_archives(spark, args.archives, args.output, args.quarter)
     store = Store(spark, args.output)
-    for report in (QUARANTINED_ARCHIVES, scoring.INPUT_COLUMNS, scoring.TOP_RECORDS, scoring.DISTRIBUTIONS):
-        _show(report.name, store.read(report))
-    _show_location(store, SCORES_CSV)
+    _show("archives left out", store.read(QUARANTINED_ARCHIVES).orderBy("archive_path"))
+    _show("input columns", store.read(scoring.INPUT_COLUMNS).orderBy("member", "column_name"))
+    _show("top records", store.read(scoring.TOP_RECORDS).orderBy("list_position").select(*dashboard.DISPLAY_COLUMNS))
+    _show("distributions", store.read(scoring.DISTRIBUTIONS).orderBy("dimension", "list_position"))
+    _show_locations(store)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -52,7 +55,7 @@ def screen(spark: SparkSession, args: argparse.Namespace) -> None:
     matches = dashboard.export_screen(spark, args.scores, _given(Screen, args) or Screen(), args.output)
     _show("summary", dashboard.summarize_screen(matches))
     _show("best matches", best_records(matches).select(*dashboard.DISPLAY_COLUMNS))
-    _show_location(Store(spark, args.output), EXPORT_CSV)
+    _show_locations(Store(spark, args.output))
 
 
 def profile(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,9 +78,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.format or not stores_its_own_tables:
         result = publish(result, Table(f"{args.job}_result", file_format=args.format or "parquet"), args.output)
     _show(args.job, result)
-    store = Store(spark, args.output)
-    for name in store.table_names():
-        _show_location(store, Table(name))
+    _show_locations(Store(spark, args.output))
 
 
 def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,7 +87,7 @@ def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
         print(path)
 
 
-def _given(settings: type, args: argparse.Namespace):
+def _given[Settings](settings: type[Settings], args: argparse.Namespace) -> Settings | None:
     """The dataclass filled from the options named like its fields, or None if none was given."""
     values = {field.name: getattr(args, field.name) for field in fields(settings)}
     values = {name: value for name, value in values.items() if value is not None}
@@ -98,8 +99,9 @@ def _show(title: str, rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=False)
 
 
-def _show_location(store: Store, table: Table) -> None:
-    print(f"{table.name}: {', '.join(store.locations(table))}")
+def _show_locations(store: Store) -> None:
+    for name in store.table_names():
+        print(f"{name}: {', '.join(store.locations(Table(name)))}")
 
 
 def _tier(number: str) -> str:
@@ -159,7 +161,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("stakesignal").setLevel(logging.INFO)
     try:
         args.action(SparkSession.getActiveSession() or build_session(), args)
-    except (BadPatternError, MissingColumnError, UsageError) as error:
+    except (AnalysisException, BadPatternError, MissingColumnError, UsageError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 2
     return 0

@@ -27,6 +27,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "lis
     return placed.select(position.alias(name), *rows.columns)
 
 
+def first_rows(rows: DataFrame, order: Sequence[Column | str], k: int, name: str = "list_position") -> DataFrame:
+    """The first ``k`` of all rows, numbered from 1. Each task passes on only its own first ``k``."""
+    first = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return first.select((F.monotonically_increasing_id() + 1).alias(name), "*")
+
+
 def top_k(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, name: str = "list_position"
 ) -> DataFrame:

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakesignal.operators.lineage import materialize
@@ -16,9 +17,6 @@ MODEL = Table("model")
 PREDICTIONS = Table("predictions")
 QUALITY = Table("quality")
 
-# Probabilities are rounded to this many decimals to judge a ranking, which bounds the ROC curve's size.
-ROC_DECIMALS = 4
-
 
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the ``features`` vector from SQL expressions. Unknown (null) values count as zero."""
@@ -49,16 +47,12 @@ def judge_ranking(predictions: DataFrame, label: str, probability: str) -> DataF
 
     The area is null unless both outcomes occur.
     """
-    steps = predictions.groupBy(F.round(probability, ROC_DECIMALS).alias("step")).agg(
-        F.expr(f"double(count_if({label})) AS positives"),
-        F.expr(f"double(count_if(NOT {label})) AS negatives"),
-        F.expr(f"count_if({label} = ({probability} >= 0.5)) AS right"),
-    )
-    beaten = F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2
-    return steps.withColumn("beaten", beaten).selectExpr(
-        "bigint(coalesce(sum(positives + negatives), 0)) AS outcome_count",
-        "try_divide(sum(right), sum(positives + negatives)) AS accuracy",
-        "try_divide(sum(positives * beaten), sum(positives) * sum(negatives)) AS area_under_roc",
+    outcomes = predictions.selectExpr(f"double({label}) AS label", f"{probability} AS probability").dropna()
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(outcomes)
+    return outcomes.agg(
+        F.expr("count(*) AS outcome_count"),
+        F.expr("avg(int(label = double(probability >= 0.5))) AS accuracy"),
+        F.when(F.expr("min(label) < max(label)"), area).alias("area_under_roc"),
     )
 
 

@@ -8,11 +8,12 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakesignal.operators.joins import skew_join
 from stakesignal.operators.lineage import materialize
+from stakesignal.operators.ordering import first_rows
 from stakesignal.plans.scoring.scores import percentile_ranks
 from stakesignal.schemas import PERCENTILES, RECORD_KEY
 from stakesignal.session import concurrently
@@ -35,8 +36,9 @@ def segment_records(ranked: DataFrame, count: int = 6) -> tuple[DataFrame, DataF
     points = materialize(ranked.groupBy(_AXES).agg(F.expr("count(*) AS weight")))
     different = points.count()
     points = _cluster(points, count) if different > count else points.withColumn("cluster", F.lit(0))
+    by_size = [F.desc("segment_size"), "cluster"]
     while True:
-        profiles = materialize(_profiles(points))
+        profiles = materialize(first_rows(_means(points, "cluster"), by_size, count, "segment"))
         used = profiles.count()
         # There are at most ``count`` profiles.
         placed = points.join(F.broadcast(profiles), "cluster").selectExpr("*", _DISTANCE)
@@ -67,11 +69,6 @@ def _means(points: DataFrame, *groups: Column | str) -> DataFrame:
     )
 
 
-def _profiles(points: DataFrame) -> DataFrame:
-    by_size = Window.orderBy(F.desc("segment_size"), "cluster")
-    return _means(points, "cluster").select(F.row_number().over(by_size).cast("long").alias("segment"), "*")
-
-
 def record_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Divide the records into six segments, as a complement to the tiers, and store their profiles."""
     segments, profiles = segment_records(percentile_ranks(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stakesignal.functions.score import mean_score, score_order
 from stakesignal.operators.lineage import materialize
-from stakesignal.operators.ordering import top_k
+from stakesignal.operators.ordering import first_rows, top_k
 from stakesignal.operators.quantiles import exact_median
 from stakesignal.plans.scoring.scores import landed_scores
 from stakesignal.rules import ALL, INDIVIDUAL, UNKNOWN_NAME
@@ -13,10 +13,8 @@ from stakesignal.schemas import RECORD_KEY, SCORE, SCORED_COLUMNS, TIER, TOTAL
 
 
 def best_records(scores: DataFrame, count: int = 20) -> DataFrame:
-    """The first ``count`` records in score order. Each task keeps only that many."""
-    position = F.row_number().over(Window.orderBy(*score_order())).cast("long")
-    best = scores.orderBy(*score_order()).limit(count)
-    return best.select(position.alias("list_position"), *SCORED_COLUMNS)
+    """The first ``count`` records in score order."""
+    return first_rows(scores.select(*SCORED_COLUMNS), score_order(), count)
 
 
 def count_labels(scores: DataFrame) -> DataFrame:

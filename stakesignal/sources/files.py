@@ -18,8 +18,8 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def exists(self) -> bool:
-        return self._system.exists(self._handle)
+    def holds(self, name: str) -> bool:
+        return self._system.exists(self._new_path(self._handle, name))
 
     def names(self) -> list[str]:
         """The sorted names of what the folder holds, without hidden and marker files."""

@@ -12,7 +12,7 @@ import logging
 from collections.abc import Callable, Collection
 from copy import copy
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, TypedDict
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +62,13 @@ class Table:
         return CSV_DIALECT if self.file_format == "csv" else {}
 
 
+class Layer(TypedDict):
+    """The folders of one write that are still in use, and how many appends were folded into it."""
+
+    paths: list[str]
+    steps: int
+
+
 class Store:
     """The tables under ``root``. Changes show through this object at once, to others on ``commit``.
 
@@ -72,9 +79,8 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, root or scratch_path(spark))
         self._commits = self.folder / "_commits"
-        history = self._commits.names()
-        state = json.loads(self._commits.read_text(history[-1])) if history else {}
-        self.version: int = state.get("version", 0)
+        self.version = self._latest_version()
+        state = json.loads(self._commits.read_text(_commit_file(self.version))) if self.version else {}
         self.progress: dict[str, Any] = state.get("progress", {})
         self._tables: dict[str, dict] = state.get("tables", {})
 
@@ -153,8 +159,8 @@ class Store:
         """Put all changes so far in force at once, together with a note of the job's progress."""
         self.version += 1
         self.progress.update(progress)
-        state = {"version": self.version, "progress": self.progress, "tables": self._tables}
-        self._commits.create_text(f"{self.version:010d}.json", json.dumps(state))
+        state = {"progress": self.progress, "tables": self._tables}
+        self._commits.create_text(_commit_file(self.version), json.dumps(state))
         log.info("committed version %d of %s %s", self.version, self.folder.path, progress or "")
 
     def table_names(self) -> list[str]:
@@ -175,19 +181,29 @@ class Store:
             unused += [f"{folder.path}/{write}" for write in written if write not in used]
         return unused
 
-    def _layers(self, table: Table) -> list[dict]:
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last of however many there are."""
+        version, stride = 0, 1
+        while stride:
+            if self._commits.holds(_commit_file(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        return version
+
+    def _layers(self, table: Table) -> list[Layer]:
         return self._tables.get(table.name, {}).get("layers", [])
 
-    def _paths(self, layers: list[dict]) -> list[str]:
+    def _paths(self, layers: list[Layer]) -> list[str]:
         return [f"{self.folder.path}/{path}" for layer in layers for path in layer["paths"]]
 
-    def _set(self, table: Table, schema: StructType, layers: list[dict]) -> None:
+    def _set(self, table: Table, schema: StructType, layers: list[Layer]) -> None:
         self._tables[table.name] = {"schema": schema.jsonValue(), "layers": layers}
 
     def _new_layer_path(self, table: Table) -> str:
         return f"{table.name}/write={self.version + 1:010d}-{uuid4().hex}"
 
-    def _write(self, table: Table, rows: DataFrame, steps: int = 1) -> dict:
+    def _write(self, table: Table, rows: DataFrame, steps: int = 1) -> Layer:
         path = self._new_layer_path(table)
         writer = rows.write.format(table.file_format).options(**table.options)
         writer.save(f"{self.folder.path}/{path}", partitionBy=table.partition_by)
@@ -195,7 +211,7 @@ class Store:
             return {"paths": [f"{path}/{part}" for part in (self.folder / path).names()], "steps": steps}
         return {"paths": [path], "steps": steps}
 
-    def _scan(self, table: Table, layers: list[dict]) -> DataFrame:
+    def _scan(self, table: Table, layers: list[Layer]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table.name]["schema"])
         paths = self._paths(layers)
         if not paths:
@@ -203,7 +219,7 @@ class Store:
         options = {**table.options, "basePath": f"{self.folder.path}/{table.name}"}
         return self.spark.read.load(paths, table.file_format, schema, **options).selectExpr(schema.names)
 
-    def _folded_layers(self, table: Table) -> list[dict]:
+    def _folded_layers(self, table: Table) -> list[Layer]:
         layers = self._layers(table)
         while len(layers) >= LAYERS_PER_FOLD and layers[-LAYERS_PER_FOLD]["steps"] <= layers[-1]["steps"]:
             layers, newest = layers[:-LAYERS_PER_FOLD], layers[-LAYERS_PER_FOLD:]
@@ -212,6 +228,10 @@ class Store:
         return layers
 
 
+def _commit_file(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _merged(table: Table, rows: DataFrame) -> DataFrame:
     """Combine what different layers say about the same key."""
     if table.keys:

@@ -111,7 +111,7 @@ def stream_threshold_alerts(
     parties = parties.withColumn("owner_type", classify.owner_type("person_name"))
     update = partial(update_threshold_alerts, parties=materialize(parties.select("filing", *RECORD_KEY, "copies")))
     lines = pace.read(spark, data_dir, TRANSACTIONS).select(*TRANSACTIONS.required, "received_at")
-    run_stream(lines, store, update, pace)
+    run_stream("threshold alerts", lines, store, update, pace)
     return store.read(THRESHOLD_ALERTS)
 
 
@@ -127,5 +127,6 @@ def stream_watchlist_alerts(
         upper_code("home_state").alias("home_state"),
     )
     owners = pace.read(spark, data_dir, OWNERS).select(*OWNERS.required, "rptowner_state", "received_at")
-    run_stream(owners, store, partial(update_watchlist_alerts, watched=materialize(watched)), pace)
+    update = partial(update_watchlist_alerts, watched=materialize(watched))
+    run_stream("watchlist alerts", owners, store, update, pace)
     return store.read(WATCHLIST_ALERTS)

@@ -71,5 +71,5 @@ def stream_filing_assembly(
     has_filing = F.isnotnull(present("accession_number"))
     headers = pace.read(spark, data_dir, SUBMISSIONS).select("accession_number", "received_at", "issuercik")
     lines = pace.read(spark, data_dir, TRANSACTIONS).select(*LINE_KEY)
-    run_streams([headers.where(has_filing), lines.where(has_filing)], store, assemble_filings, pace)
+    run_streams("filing assembly", [headers.where(has_filing), lines.where(has_filing)], store, assemble_filings, pace)
     return store.read(MATCHED_LINES).union(store.read(UNMATCHED_LINES))

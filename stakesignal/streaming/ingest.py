@@ -71,5 +71,6 @@ def stream_archive_ingest(
 ) -> DataFrame:
     """Land fetched archives in the three filing tables as they arrive, each path once."""
     store = Store(spark, output_dir)
-    run_stream(source.stream_archives(pace.reader(spark), spark, data_dir), store, land_archives, pace)
+    archives = source.stream_archives(pace.reader(spark), spark, data_dir)
+    run_stream("archive ingest", archives, store, land_archives, pace)
     return count_landed_rows(store)

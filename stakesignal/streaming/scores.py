@@ -29,5 +29,5 @@ def stream_score_refresh(
     """Keep the scored table equal to a full run on everything that has arrived so far."""
     store = Store(spark, output_dir)
     streams = [pace.read(spark, data_dir, table).select(*SCORING_COLUMNS[table.member]) for table in FILING_TABLES]
-    run_streams(streams, store, republish_scores, pace)
+    run_streams("score refresh", streams, store, republish_scores, pace)
     return store.read(SCORES)

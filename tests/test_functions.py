@@ -16,6 +16,8 @@ from stakesignal.plans.scoring.cleaning import ROLE_FIELDS
 from stakesignal.rules import DEFAULT_RULES, NO_REASON, REASONS, TIERS
 from tests.support import frame
 
+AWKWARD_CHARACTERS = "aBßǆÉéİıñЖж胺ªﬁ𐐨1 \t\n\x01\xa0\u0301-'.$\\"
+
 
 @pytest.fixture(scope="module")
 def check(spark):
@@ -40,7 +42,7 @@ def test_names_and_tickers_are_never_null_or_trimmed(check):
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text("aBßǆÉéİıñЖж胺ªﬁ𐐨1 \t\n\x01\xa0\u0301-'.$\\", max_size=12), min_size=100, max_size=150))
+@given(st.lists(st.text(AWKWARD_CHARACTERS, max_size=12), min_size=100, max_size=150))
 def test_title_case_agrees_with_python(check, names):
     check(text.title_case("x"), {name: name.title() for name in names})
 

@@ -194,5 +194,6 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     with lineage.scratch_scope(spark):
         passing = lineage.materialize(spark.range(3)).inputFiles()[0]
         assert lineage.shared_folder(spark).removeprefix("file:") in passing
-    assert not Folder(spark, passing).exists()
+    folder, _, name = passing.rpartition("/")
+    assert not Folder(spark, folder).holds(name)
     assert lasting.count() == 3
