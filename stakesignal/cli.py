@@ -67,7 +67,12 @@ def profile(spark: SparkSession, args: argparse.Namespace) -> None:
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any job on a data folder and store its result."""
     job = all_jobs()[args.job]
-    options = {"screen": _given(Screen, args), "pace": _given(Pace, args), "rerun": args.rerun}
+    options = {
+        "screen": _given(Screen, args),
+        "pace": _given(Pace, args),
+        "rerun": args.rerun,
+        "model_dir": args.model_dir,
+    }
     options = {name: value for name, value in options.items() if value}
     if unknown := set(options) - set(parameters(job)):
         raise UsageError(f"{args.job} takes no {' or '.join(sorted(unknown))} options")
@@ -149,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     runner.add_argument("job", choices=jobs, metavar="JOB")
     runner.add_argument("--format", choices=["parquet", "csv"], help="store the returned rows in this format")
     runner.add_argument("--rerun", nargs="+", metavar="QUARTER", help="quarters of the score history to replace")
+    runner.add_argument("--model-dir", help="use the model in this earlier output folder instead of learning one")
     group = runner.add_argument_group("pace of a stream")
     group.add_argument("--interval", help="keep running, looking for files this often, such as '5 minutes'")
     group.add_argument("--files-per-batch", type=int)
@@ -161,7 +167,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("stakesignal").setLevel(logging.INFO)
     try:
         args.action(SparkSession.getActiveSession() or build_session(), args)
-    except (AnalysisException, BadPatternError, MissingColumnError, UsageError) as error:
+    except (AnalysisException, BadPatternError, FileNotFoundError, MissingColumnError, UsageError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 2
     return 0

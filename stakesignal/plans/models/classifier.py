@@ -33,7 +33,7 @@ def fit_classifier(examples: DataFrame, width: int, **settings) -> LogisticRegre
     blank = array_to_vector(F.array_repeat(F.lit(0.0), width))
     blanks = examples.sparkSession.range(2, numPartitions=1).select(F.expr("double(id)"), blank)
     training = examples.selectExpr("double(label) AS label", "features").union(blanks)
-    return LogisticRegression(family="binomial", **settings).fit(materialize(training))
+    return LogisticRegression(family="binomial", maxIter=30, tol=1e-4, **settings).fit(materialize(training))
 
 
 def with_probability(rows: DataFrame, model: LogisticRegressionModel, name: str) -> DataFrame:
@@ -64,5 +64,7 @@ def publish_model(store: Store, model: LogisticRegressionModel, quality: DataFra
 
 def load_model(spark: SparkSession, output_dir: str) -> LogisticRegressionModel:
     """The model that a job last stored in its output folder."""
-    (path,) = Store(spark, output_dir).locations(MODEL)
-    return LogisticRegressionModel.load(path)
+    locations = Store(spark, output_dir).locations(MODEL)
+    if not locations:
+        raise FileNotFoundError(f"{output_dir} holds no model")
+    return LogisticRegressionModel.load(locations[0])

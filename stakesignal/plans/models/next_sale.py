@@ -101,7 +101,7 @@ def predict_sales(filings: Filings, store: Store) -> DataFrame:
     target = filings.submissions.agg(F.max(quarter_of_label("archive_quarter"))).first()[0] or 0
     outlooks = materialize(build_outlooks(quarterly_activity(filings), target - TRAINING_QUARTERS, target))
     is_target = F.col("outlook") == target
-    model = classifier.fit_classifier(outlooks.where(~is_target), len(FEATURES), regParam=0.005, maxIter=30, tol=1e-4)
+    model = classifier.fit_classifier(outlooks.where(~is_target), len(FEATURES), regParam=0.005)
     predicted = classifier.with_probability(outlooks.where(is_target), model, "sale_probability")
     predicted = predicted.selectExpr(*ID_PAIR, "label AS sold", "sale_probability")
     predicted = store.replace(classifier.PREDICTIONS, predicted)

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from stakesignal.functions import classify
 from stakesignal.functions.text import display_name, present
 from stakesignal.operators.joins import skew_join
-from stakesignal.plans.models.classifier import PREDICTIONS, fit_classifier, publish_model, with_probability
+from stakesignal.plans.models import classifier
 from stakesignal.plans.scoring.cleaning import distinct_owner_names
 from stakesignal.rules import ENTITY, INDIVIDUAL
 from stakesignal.schemas import OWNER_REVIEWS, OWNERS
-from stakesignal.sources.store import Store
-from stakesignal.sources.tables import read_tables
+from stakesignal.sources.store import Store, publish
+from stakesignal.sources.tables import read_table, read_tables
 
 HASHED_FEATURES = 2**15
 IS_HELD_OUT = "rptownercik % 5 = 0"
@@ -41,13 +41,13 @@ def usable_verdicts(reviews: DataFrame) -> DataFrame:
 
 def fit_name_model(verdicts: DataFrame) -> LogisticRegressionModel:
     examples = _with_name_features(verdicts.where("NOT held_out"))
-    return fit_classifier(examples, HASHED_FEATURES, regParam=0.001, standardization=False, maxIter=30, tol=1e-4)
+    return classifier.fit_classifier(examples, HASHED_FEATURES, regParam=0.001, standardization=False)
 
 
 def classify_names(owners: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Each owner name with the type that the rule and the model give it."""
     names = distinct_owner_names(owners).selectExpr("person_name", "owner_type AS rule_type")
-    judged = with_probability(_with_name_features(names), model, "entity_probability")
+    judged = classifier.with_probability(_with_name_features(names), model, "entity_probability")
     return judged.withColumn("model_type", F.expr(f"IF(entity_probability >= 0.5, '{ENTITY}', '{INDIVIDUAL}')"))
 
 
@@ -67,11 +67,19 @@ def _with_name_features(names: DataFrame) -> DataFrame:
     return hashing.transform(terms).drop("words", "rule", "terms")
 
 
-def owner_type_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn owner types from manual verdicts, classify every name, and store model and accuracy."""
+def owner_type_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Learn owner types from manual verdicts, classify every name, and store model and accuracy.
+
+    With ``model_dir``, the output folder of an earlier run, that model is used and nothing is learned.
+    """
+    if model_dir:
+        classified = classify_names(read_table(spark, data_dir, OWNERS), classifier.load_model(spark, model_dir))
+        return publish(classified, classifier.PREDICTIONS, output_dir)
     owners, reviews = read_tables(spark, data_dir, OWNERS, OWNER_REVIEWS)
     store, verdicts = Store(spark, output_dir), usable_verdicts(reviews)
     model = fit_name_model(verdicts)
-    classified = store.replace(PREDICTIONS, classify_names(owners, model))
-    publish_model(store, model, compare_with_rule(classified, verdicts))
+    classified = store.replace(classifier.PREDICTIONS, classify_names(owners, model))
+    classifier.publish_model(store, model, compare_with_rule(classified, verdicts))
     return classified

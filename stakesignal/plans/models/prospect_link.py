@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from stakesignal.functions.text import name_key, name_words, present, strip, upper_code, zip5
 from stakesignal.operators.joins import skew_join
 from stakesignal.operators.lineage import materialize
+from stakesignal.operators.ordering import top_k
 from stakesignal.plans.models import classifier
+from stakesignal.plans.research.matching import nearest_in_area
 from stakesignal.schemas import LINK_REVIEWS, OWNERS, PROSPECTS
 from stakesignal.sources.store import Store
-from stakesignal.sources.tables import read_tables
+from stakesignal.sources.tables import read_table, read_tables
 
 PAIR = ["prospect_id", "rptownercik"]
 IS_HELD_OUT = "prospect_id % 5 = 0"
@@ -75,7 +77,7 @@ def compare_pairs(pairs: DataFrame, prospects: DataFrame, owners: DataFrame) ->
 def fit_link_model(compared: DataFrame, reviews: DataFrame) -> LogisticRegressionModel:
     verdicts = reviews.where(f"same_person IS NOT NULL AND NOT ({IS_HELD_OUT})")
     examples = skew_join(verdicts.withColumnRenamed("same_person", "label"), compared, PAIR)
-    return classifier.fit_classifier(examples, len(FEATURES), regParam=0.005, maxIter=30, tol=1e-4)
+    return classifier.fit_classifier(examples, len(FEATURES), regParam=0.005)
 
 
 def link_probabilities(compared: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -83,6 +85,22 @@ def link_probabilities(compared: DataFrame, model: LogisticRegressionModel) -> D
     return classifier.with_probability(compared, model, "match_probability")
 
 
+def best_matches(prospects: DataFrame, owners: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Each prospect's likeliest owner: the nearest name in their ZIP code, in their state or anywhere.
+
+    Looking everywhere finds people who have moved, and the model tells those from namesakes.
+    """
+
+    def in_areas(rows: DataFrame, zipcode: str, state: str) -> DataFrame:
+        return rows.withColumn("area", F.explode(F.array(zip5(zipcode), upper_code(state), F.lit("anywhere"))))
+
+    listed = in_areas(prospects, "home_zipcode", "home_state")
+    filers = in_areas(owners, "rptowner_zipcode", "rptowner_state").withColumnRenamed("rptownername", "person_name")
+    candidates = materialize(nearest_in_area(listed, filers))
+    rated = link_probabilities(compare_pairs(candidates, prospects, owners), model)
+    return top_k(rated, ["prospect_id"], [F.desc("match_probability"), "rptownercik"], 1).select(rated.columns)
+
+
 def _details(rows: DataFrame, key: str, name: str, city: str, state: str, zipcode: str) -> DataFrame:
     """One row per known ``detail`` of each row, with its cleaned ``value``."""
     initial = F.regexp_substr(F.lower(present(name)), F.lit(r"(?<![\p{L}\p{M}'])\p{L}(?![\p{L}\p{M}'])"))
@@ -102,3 +120,17 @@ def prospect_link_model(spark: SparkSession, data_dir: str, output_dir: str | No
     held_out = skew_join(reviews, predicted.where("held_out"), PAIR)
     classifier.publish_model(store, model, classifier.judge_ranking(held_out, "same_person", "match_probability"))
     return predicted
+
+
+def rated_prospect_matches(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each prospect's likeliest owner, wherever they live, with the chance that they really are the same person.
+
+    ``model_dir`` is the output folder of ``prospect_link_model``; without it, a model is learned first.
+    """
+    owners, prospects = read_tables(spark, data_dir, OWNERS, PROSPECTS)
+    if model_dir:
+        model = classifier.load_model(spark, model_dir)
+    else:
+        reviews = read_table(spark, data_dir, LINK_REVIEWS)
+        model = fit_link_model(compare_pairs(reviews, prospects, owners), reviews)
+    return best_matches(prospects, owners, model)

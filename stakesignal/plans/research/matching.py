@@ -29,20 +29,19 @@ def match_prospects(prospects: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def match_despite_typos(prospects: DataFrame, owners: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Each prospect's nearest owner id in their state, among those within ``max_edits`` of their name key."""
-    state = upper_code("home_state").alias("state")
-    listed = prospects.select("prospect_id", state, name_key("full_name").alias("key"))
-    filers = owners.selectExpr("rptownercik", "owner_state AS state", "person_name").distinct()
-    filers = filers.select("rptownercik", "state", name_key("person_name").alias("key"))
+def nearest_in_area(prospects: DataFrame, owners: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """For each prospect row, the nearest owner id with the same ``area`` and a name key within ``max_edits``."""
+    listed = prospects.select("prospect_id", "area", name_key("full_name").alias("key"))
+    filers = owners.select("rptownercik", "area", "person_name").distinct()
+    filers = filers.select("rptownercik", "area", name_key("person_name").alias("key"))
     listed, filers = materialize(listed), materialize(filers)
-    similar = edit_distance_join(listed, filers, ["state"], "key", max_edits)
-    candidates = skew_join(similar.withColumnRenamed("right_text", "key"), filers, ["state", "key"])
-    per_key = candidates.groupBy("state", F.col("left_text").alias("key")).agg(
+    similar = edit_distance_join(listed, filers, ["area"], "key", max_edits)
+    candidates = skew_join(similar.withColumnRenamed("right_text", "key"), filers, ["area", "key"])
+    per_key = candidates.groupBy("area", F.col("left_text").alias("key")).agg(
         F.expr("min(struct(edit_distance, rptownercik)) AS nearest"),
         F.expr("count(DISTINCT rptownercik) AS candidate_count"),
     )
-    return skew_join(listed, per_key, ["state", "key"]).select(
+    return skew_join(listed, per_key, ["area", "key"]).select(
         "prospect_id", "nearest.rptownercik", "nearest.edit_distance", "candidate_count"
     )
 
@@ -67,7 +66,8 @@ def prospect_list_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prospect_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filing owner behind each listed person despite typos, within the same state."""
-    return match_despite_typos(read_table(spark, data_dir, PROSPECTS), History(spark, data_dir).owners)
+    prospects = read_table(spark, data_dir, PROSPECTS).withColumn("area", upper_code("home_state"))
+    return nearest_in_area(prospects, History(spark, data_dir).owners.withColumnRenamed("owner_state", "area"))
 
 
 def name_variant_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

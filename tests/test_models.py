@@ -45,12 +45,13 @@ def test_the_name_model_beats_the_keywords_and_can_be_reused(spark, data_dir, tm
     quality = Store(spark, output).read(classifier.QUALITY).first()
     assert tuple(quality) == pytest.approx((len(judged), 1 - errors["model"], 1 - errors["rule"]))
 
-    saved = classifier.load_model(spark, output)
-    later = frame(spark, [("NEWCOMER ENDOWMENT",), ("Newcomer Jo",)], "rptownername string")
-    types = owner_type.classify_names(later, saved).select("person_name", "model_type")
+    newcomers = [owner("A", "NEWCOMER ENDOWMENT"), owner("A", "Newcomer Jo")]
+    later_dir = write_tables(tmp_path / "later", reporting_owners=newcomers)
+    types = owner_type.owner_type_model(spark, later_dir, model_dir=output).select("person_name", "model_type")
     assert tuples(types) == [("Newcomer Endowment", "Entity"), ("Newcomer Jo", "Individual")]
 
     flipped = _flipped(read_table(spark, data_dir, OWNER_REVIEWS), "is_entity", owner_type.IS_HELD_OUT)
+    saved = classifier.load_model(spark, output)
     refitted = owner_type.fit_name_model(owner_type.usable_verdicts(flipped))
     assert refitted.coefficients.toArray() == pytest.approx(saved.coefficients.toArray(), abs=1e-6)
 
@@ -76,6 +77,14 @@ def test_the_link_model_ranks_held_out_pairs_and_scores_unknown_ones(spark, data
     assert refitted.coefficients.toArray() == pytest.approx(saved.coefficients.toArray(), abs=1e-6)
 
 
+def test_name_matches_are_rated_so_that_namesakes_come_last(spark, data_dir):
+    matches = prospect_link.rated_prospect_matches(spark, data_dir).toArrow().to_pandas()
+    assert matches.prospect_id.is_unique and matches.match_probability.between(0, 1).all()
+    judged = _table(data_dir, "link_reviews").dropna().query("prospect_id % 5 == 0").merge(matches)
+    assert len(judged) < len(matches)
+    assert _area_under_roc(judged.same_person, judged.match_probability) >= 0.75
+
+
 def test_the_sale_model_predicts_the_latest_quarter(spark, data_dir, tmp_path):
     pairs = next_sale.next_quarter_sale_model(spark, data_dir, str(tmp_path)).toArrow().to_pandas()
     area = _area_under_roc(pairs.sold, pairs.sale_probability)
