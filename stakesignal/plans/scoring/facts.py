@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakesignal.functions.text import present
-from stakesignal.operators.joins import hot_values, salted_join, skew_join
+from stakesignal.operators.joins import fan_out_join, hot_values, salted_join, skew_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.plans.scoring.cleaning import classify_owners, name_issuers, value_transactions, with_value_buckets
 from stakesignal.rules import DEFAULT_RULES, OTHER_TYPE, VALUE_BUCKETS, ScoringRules
@@ -51,10 +51,14 @@ def _left_join(left: DataFrame, right: DataFrame, salt_by: str) -> DataFrame:
     """A left join on ``filing`` in which a huge filing can be split on either side.
 
     Spark can't split the right side of an outer join, so matches come from an inner join and the
-    unmatched left rows are added separately.
+    unmatched left rows are added separately. A filing with very many left rows multiplies each of
+    its right rows, so then it is the output that has to be spread.
     """
     unmatched = skew_join(left, right.select("filing").distinct(), ["filing"], "left_anti")
-    matches = salted_join(right, left, ["filing"], "inner", hot_values(right, "filing"), salt_by)
+    if hot_values(left, "filing"):
+        matches = fan_out_join(left, right, ["filing"], salt_by)
+    else:
+        matches = salted_join(right, left, ["filing"], "inner", hot_values(right, "filing"), salt_by)
     return matches.unionByName(unmatched, allowMissingColumns=True)
 
 

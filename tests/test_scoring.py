@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from stakesignal.plans.scoring.facts import filing_facts
 from stakesignal.plans.scoring.rollup import owner_company_rollup
 from stakesignal.plans.scoring.scores import SCORES, approx_capacity_scores, capacity_scores, landed_scores
 from stakesignal.rules import DEFAULT_RULES, Weights
@@ -14,7 +15,7 @@ from stakesignal.schemas import OWNERS, PERCENTILES, RECORD_KEY, SCORE, SCORES_S
 from stakesignal.sources.store import Store
 from stakesignal.sources.tables import MissingColumnError, read_table
 from tests import worked_example
-from tests.support import by_definition, final_plan, write_tables
+from tests.support import assert_matches_definition, by_definition, final_plan, write_tables
 
 
 @pytest.fixture
@@ -54,6 +55,17 @@ def test_scoring_reads_only_its_columns_and_never_funnels_rows_through_one_task(
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", rollup + ranking)
 
 
+def test_filings_with_very_many_copies_of_a_row_keep_every_fact(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        submissions=worked_example.SUBMISSIONS,
+        reporting_owners=[*worked_example.OWNERS, *[worked_example.OWNERS[0]] * 30_000],
+        nonderiv_trans=[*worked_example.LINES, *[worked_example.LINES[4]] * 30_000],
+    )
+    for job in (filing_facts, owner_company_rollup):
+        assert_matches_definition(job(spark, data_dir), job.__name__, data_dir)
+
+
 def test_approximate_percentiles_keep_order_and_stay_within_half_a_point(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     exact = by_definition("capacity_scores", data_dir).to_pandas().set_index(list(RECORD_KEY)).sort_index()
