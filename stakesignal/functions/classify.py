@@ -1,6 +1,7 @@
 """Keyword rules for owners, their roles and their transactions."""
 
 import re
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,8 +28,12 @@ def owner_type(name: Column | str, rules: ScoringRules = DEFAULT_RULES) -> Colum
     """``Entity`` if the name holds any entity fragment, otherwise ``Individual``."""
     if not rules.entity_fragments:
         return F.lit(INDIVIDUAL)
-    any_fragment = "|".join(map(re.escape, rules.entity_fragments))
-    return F.when(padded_name(name).rlike(any_fragment), ENTITY).otherwise(INDIVIDUAL)
+    # Fragments with the same first character share a branch, so most positions fail after a few tests.
+    branches = (
+        f"{re.escape(first)}(?:{'|'.join(re.escape(fragment[1:]) for fragment in fragments)})"
+        for first, fragments in groupby(sorted(rules.entity_fragments), key=lambda fragment: fragment[:1])
+    )
+    return F.when(padded_name(name).rlike("|".join(branches)), ENTITY).otherwise(INDIVIDUAL)
 
 
 def role_text(*fields: str) -> Column:
