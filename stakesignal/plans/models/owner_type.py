@@ -41,7 +41,7 @@ def usable_verdicts(reviews: DataFrame) -> DataFrame:
 
 def fit_name_model(verdicts: DataFrame) -> LogisticRegressionModel:
     examples = _with_name_features(verdicts.where("NOT held_out"))
-    return classifier.fit_classifier(examples, HASHED_FEATURES, regParam=0.001, standardization=False)
+    return classifier.fit_classifier(examples, HASHED_FEATURES, regParam=3e-5, standardization=False)
 
 
 def classify_names(owners: DataFrame, model: LogisticRegressionModel) -> DataFrame:
