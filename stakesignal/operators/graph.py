@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakesignal.operators.joins import skew_join
-from stakesignal.operators.lineage import materialize
+from stakesignal.operators.lineage import materialize, release
 
 ITERATIONS_PER_CHECKPOINT = 5
 MEMBER, GROUP, _LEAVES = range(3)
@@ -27,11 +27,16 @@ def connected_components(memberships: DataFrame, node: str, group: list[str]) ->
     hubs = memberships.dropna().groupBy(group).agg(F.min(node).alias("b"), F.count(node).alias("members"))
     stars = skew_join(memberships, hubs.where("members > 1"), group).selectExpr(f"{node} AS a", "b")
     nodes = memberships.selectExpr(f"{node} AS a").distinct()
-    labelled = materialize(_relabelled(nodes.selectExpr("a", "a AS label"), _contract(stars)))
+    labelled = materialize(label_components(nodes, "a", stars))
     components = labelled.groupBy("label").agg(F.expr("min(a) AS component"), F.expr("count(*) AS component_size"))
     return skew_join(labelled, components, ["label"]).selectExpr(f"a AS {node}", "component", "component_size")
 
 
+def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add a ``label`` that rows share exactly if edges (``a``, ``b``) connect their nodes."""
+    return _relabelled(rows.withColumn("label", F.col(node)), _contract(edges))
+
+
 def _contract(edges: DataFrame) -> DataFrame | None:
     """Label the ends ``a`` of edges (a, b) so that connected nodes, and only they, share a label.
 
@@ -39,10 +44,12 @@ def _contract(edges: DataFrame) -> DataFrame | None:
     edges are renamed to match. The graph shrinks by a constant factor each time whatever its shape,
     so even a long chain needs only a logarithmic number of ever cheaper passes.
     """
-    renamings = []
+    renamings, previous = [], []
     for seed in count():
         edges = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         edges = materialize(edges)
+        release(*previous)
+        previous = [edges]
         if edges.isEmpty():
             break
         ends = edges.selectExpr(
@@ -66,7 +73,7 @@ def _relabelled(labels: DataFrame, later: DataFrame | None) -> DataFrame:
     if later is None:
         return labels
     joined = skew_join(labels, later.toDF("label", "newer"), ["label"], "left")
-    return joined.selectExpr("a", "coalesce(newer, label) AS label")
+    return joined.withColumn("label", F.coalesce("newer", "label")).select(labels.columns)
 
 
 def follow_to_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
@@ -75,6 +82,7 @@ def follow_to_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
     Every pass replaces a node's ancestor by that ancestor's ancestor, doubling the distance covered.
     """
     paths = materialize(links.where(F.isnotnull(parent)).selectExpr(node, f"{parent} AS root", "1L AS depth"))
+    previous = paths
     while True:
         onward = paths.toDF("root", "next_root", "next_depth")
         jumped = skew_join(paths, onward, ["root"], "left").selectExpr(
@@ -84,7 +92,8 @@ def follow_to_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
             "next_root IS NOT NULL AS moved",
         )
         jumped = materialize(jumped)
-        paths = jumped.drop("moved")
+        release(previous)
+        previous, paths = jumped, jumped.drop("moved")
         if jumped.where("moved").isEmpty():
             return paths
 
@@ -143,9 +152,12 @@ def bipartite_page_rank(ties: DataFrame, iterations: int, damping: float) -> Dat
     share = 1 / max(nodes.count(), 1)
     received = f"{(1 - damping) * share!r}D + {damping!r}D * sum(weight * rank / degree)"
     ranks = nodes.select("kind", "node", "degree").distinct().withColumn("rank", F.lit(share))
+    previous = ranks
     for done in range(1, iterations + 1):
         sent = skew_join(arcs, ranks, ["kind", "node"]).groupBy("to_kind", "to_node")
         ranks = sent.agg(F.sum("weight"), F.expr(received)).toDF(*ranks.columns)
         if done % ITERATIONS_PER_CHECKPOINT == 0:
             ranks = materialize(ranks)
+            release(previous)
+            previous = ranks
     return skew_join(nodes, ranks.drop("degree"), ["kind", "node"]).select("side", "id", "degree", "rank")

@@ -12,6 +12,9 @@ HOT_SAMPLE_SHARE = 0.001
 HOT_SAMPLE_ROWS = 10
 MAX_HOT_KEYS = 100
 
+# The most that is broadcast on purpose, measured as uncompressed text.
+BROADCAST_BYTES = 32 << 20
+
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
@@ -34,6 +37,24 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, ["_digest", *keys], how).drop("_digest")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a written table is within ``BROADCAST_BYTES``. It is only read if its files are small."""
+    if int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes())) > BROADCAST_BYTES:
+        return False
+    size = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a written table: without moving them if it is measured as small, else by ``skew_join``.
+
+    Left to adaptive execution, the rows would be shuffled before the table turns out to be small.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return skew_join(rows, table, keys, how)
+
+
 def hot_values(rows: DataFrame, column: str) -> list:
     """The column's most frequent values, judged by a sample: those with some 10,000 rows or more."""
     counts = rows.select(column).sample(HOT_SAMPLE_SHARE, seed=0).dropna().groupBy(column).count()

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from stakesignal.sources.files import TemporaryFolder
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, TemporaryFolder] = {}
+_written: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -33,8 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that lasts until the current ``scratch_scope`` or the application ends."""
-    folder = _scope.get() or _application_folder(spark)
-    return f"{folder.path}/{uuid4().hex}"
+    return f"{_scratch_folder(spark).path}/{uuid4().hex}"
 
 
 @contextmanager
@@ -52,9 +53,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them as a table that is cheap to read again."""
     spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder, name = _scratch_folder(spark), uuid4().hex
+    rows.write.parquet(f"{folder.path}/{name}")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
+    with _lock:
+        _written[table] = folder, name
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned and nothing reads any more. Others are ignored."""
+    with _lock:
+        places = [_written.pop(table) for table in tables if table in _written]
+    for folder, name in places:
+        folder.remove_entry(name)
+
+
+def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scope.get() or _application_folder(spark)
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:

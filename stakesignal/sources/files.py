@@ -35,13 +35,13 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Make a new file that appears whole or not at all."""
         draft = self._new_path(self._handle, f"_draft-{uuid4().hex}")
         target = self._new_path(self._handle, name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
@@ -59,6 +59,9 @@ class TemporaryFolder(Folder):
         self._system.mkdirs(self._handle)
         self._system.deleteOnExit(self._handle)
 
+    def remove_entry(self, name: str) -> None:
+        self._system.delete(self._new_path(self._handle, name), True)
+
     def remove(self) -> None:
         self._system.delete(self._handle, True)
         self._system.cancelDeleteOnExit(self._handle)

@@ -160,7 +160,7 @@ class Store:
         self.version += 1
         self.progress.update(progress)
         state = {"progress": self.progress, "tables": self._tables}
-        self._commits.create_text(_commit_file(self.version), json.dumps(state))
+        self._commits.create(_commit_file(self.version), json.dumps(state).encode())
         log.info("committed version %d of %s %s", self.version, self.folder.path, progress or "")
 
     def table_names(self) -> list[str]:
