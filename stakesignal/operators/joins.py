@@ -1,6 +1,7 @@
 """Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ MAX_HOT_KEYS = 100
 # The most that is broadcast on purpose, measured as uncompressed text.
 BROADCAST_BYTES = 32 << 20
 
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
@@ -38,11 +41,13 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a written table is within ``BROADCAST_BYTES``. It is only read if its files are small."""
-    if int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes())) > BROADCAST_BYTES:
-        return False
-    size = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+    """Whether a written table is within ``BROADCAST_BYTES``. It is read at most once, and only if its files are small."""
+    if table not in _measured:
+        size = int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+        if size <= BROADCAST_BYTES:
+            size = table.coalesce(1).agg(F.sum(F.octet_length(F.struct("*").cast("string")))).collect()[0][0] or 0
+        _measured[table] = size
+    return _measured[table] <= BROADCAST_BYTES
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
