@@ -3,7 +3,8 @@
 No repeat can cross a line that occurs only once, so the sequences that are sorted are the
 *stretches* of repeated lines between such lines. In suffix order, the copies of a run are
 neighbours: an *interval* in which the longest common prefix never falls below the run's length.
-The earliest copy in each interval stays. The others overlap to form the maximal repeated runs.
+The earliest copy in each interval stays. Intervals nest, and it is enough to visit those of the
+shortest qualifying runs that start or end at each line: these overlap to form the maximal runs.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,11 +59,9 @@ def repeated_lines(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame
     suffixes = materialize(_stretches(_repeated_only(lines), min_chars, min_lines))
     release(lines)
     order = sort_suffixes(suffixes)
-    starts = suffixes.where("run_lines IS NOT NULL").selectExpr(
-        "position", "symbol", "run_lines", "struct(row_key, line) AS place"
-    )
-    starts = materialize(lookup_join(starts, order.ranks().drop("length"), ["position"]))
-    copies = skew_join(starts, _earliest_copies(starts, order), ["rank"])
+    starts = suffixes.where("shortest IS NOT NULL").withColumn("place", F.struct("row_key", "line"))
+    starts = materialize(lookup_join(starts.drop("row_key", "line"), order.ranks(), ["position", "length"]))
+    copies = skew_join(starts.select("rank", "place"), _earliest_copies(starts, order), ["rank"])
     later = copies.where("place.row_key <> earliest.row_key OR place.line >= earliest.line + run_lines")
     covered = later.selectExpr("place.row_key", "explode(sequence(place.line, place.line + run_lines - 1)) AS line")
     removals = materialize(covered.groupBy("row_key").agg(F.sort_array(F.collect_set("line")).alias("removed")))
@@ -95,7 +94,11 @@ def _repeated_only(lines: DataFrame) -> DataFrame:
 
 
 def _stretches(lines: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
-    """The suffixes of the stretches that can hold a run. ``run_lines`` is the shortest run that starts at each."""
+    """The suffixes of the stretches that can hold a run.
+
+    The runs to look for at a suffix have ``shortest`` to ``longest`` lines. Any longer one is
+    covered by these together with the runs of the next suffix.
+    """
     lines = lines.withColumn("top", F.expr("position - line"))
     in_document = Window.partitionBy("top").orderBy("position")
     lines = lines.withColumns(
@@ -114,23 +117,29 @@ def _stretches(lines: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
             "needed": F.greatest(F.count("*").over(stretch.rangeBetween(0, min_chars - 1)), F.lit(min_lines)),
         }
     )
-    run_lines = f"IF(chars_left >= {min_chars} AND length >= needed, int(needed), NULL) AS run_lines"
-    return measured.where("usable").selectExpr("position", "symbol", "length", "row_key", "line", run_lines)
+    return (
+        measured.withColumn("shortest", F.expr(f"IF(chars_left >= {min_chars} AND length >= needed, int(needed), NULL)"))
+        .withColumn("longest", F.greatest("shortest", F.coalesce(F.lead("shortest").over(stretch), "length")))
+        .where("usable")
+        .select("position", "symbol", "length", "row_key", "line", "shortest", "longest")
+    )
 
 
 def _earliest_copies(starts: DataFrame, order: SuffixArray) -> DataFrame:
-    """For each ``rank`` at which a run starts, the ``earliest`` place in its interval."""
+    """For each ``rank`` and each number of ``run_lines`` to look for there, the ``earliest`` place in that interval."""
     classes = materialize(
-        starts.groupBy("rank", "symbol", "run_lines").agg(
+        starts.groupBy("rank", "symbol", "shortest", "longest").agg(
             F.count("*").alias("size"), F.min("position").alias("position"), F.min("place").alias("place")
         )
     )
     before = classes.selectExpr("rank + size AS rank", "symbol", "position AS a")
     neighbours = lookup_join(classes.selectExpr("rank", "symbol", "position AS b"), before, ["rank", "symbol"])
     prefixes = materialize(order.common_prefixes(neighbours.drop("symbol")).select("rank", "lcp"))
-    opening = lookup_join(classes, prefixes, ["rank"], "left").selectExpr(
-        "rank", "symbol", "place", "IF(lcp >= run_lines, NULL, rank) AS opened"
+    opening = (
+        lookup_join(classes, prefixes, ["rank"], "left")
+        .withColumn("run_lines", F.explode(F.sequence("shortest", "longest")))
+        .selectExpr("rank", "symbol", "run_lines", "place", "IF(lcp >= run_lines, NULL, rank) AS opened")
     )
-    intervals = materialize(running(opening, ["symbol"], "rank", order.block_width, {"opened": F.max}))
-    earliest = intervals.groupBy("opened").agg(F.min("place").alias("earliest"))
-    return skew_join(intervals.select("rank", "opened"), earliest, ["opened"]).select("rank", "earliest")
+    intervals = materialize(running(opening, ["symbol", "run_lines"], "rank", order.block_width, {"opened": F.max}))
+    earliest = intervals.groupBy("opened", "run_lines").agg(F.min("place").alias("earliest"))
+    return skew_join(intervals, earliest, ["opened", "run_lines"]).select("rank", "run_lines", "earliest")

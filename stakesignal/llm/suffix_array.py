@@ -10,13 +10,15 @@ from dataclasses import dataclass
 from functools import reduce
 from math import isqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakesignal.operators.joins import lookup_join, skew_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.operators.ordering import running
 
+_SUFFIX = ("position", "length", "digest")
+
 
 @dataclass(frozen=True)
 class SuffixArray:
@@ -33,15 +35,15 @@ class SuffixArray:
         """Add ``lcp`` to pairs of positions ``a`` and ``b`` whose suffixes differ.
 
         From the top level down, a pair advances by ``2 ** k`` symbols if both sides have the same
-        rank at level k. A suffix that a level lacks has no equal among the others there.
+        rank at level k. Suffixes that differ can only share a rank while they are tied.
         """
         columns = [*pairs.columns, "lcp"]
         pairs = pairs.withColumn("lcp", F.lit(0))
-        for level, ranked in reversed(list(enumerate(self.levels))):
-            shared = ranked.where(f"tied AND length >= {2**level}")
+        for level, ranked in reversed(list(enumerate(self.levels[:-1]))):
+            shared = ranked.where("tied").selectExpr("position AS ahead", "rank AS found")
             for side in "ab":
-                ranks = shared.selectExpr("position AS ahead", f"rank AS rank_{side}")
-                pairs = lookup_join(pairs.withColumn("ahead", F.expr(f"{side} + lcp")), ranks, ["ahead"], "left")
+                pairs = lookup_join(pairs.withColumn("ahead", F.expr(f"{side} + lcp")), shared, ["ahead"], "left")
+                pairs = pairs.withColumnRenamed("found", f"rank_{side}")
             pairs = pairs.withColumn("lcp", F.expr(f"lcp + IF(rank_a = rank_b, {2**level}, 0)")).select(columns)
         return pairs
 
@@ -50,31 +52,30 @@ def sort_suffixes(suffixes: DataFrame) -> SuffixArray:
     """Rank the suffixes of a written table by prefix doubling. Symbols are whole numbers from 0 up.
 
     Each pass orders the suffixes of one rank by the rank that lies as many symbols further on as are
-    sorted so far. Suffixes drop out once they are alone in their rank or known to be equal, so the
-    passes shrink, and their number is the logarithm of the longest repeat.
+    sorted so far. A rank drops out once a digest shows all its suffixes to be equal. So the passes
+    shrink, copies cost no extra ones, and their number is the logarithm of the longest common prefix.
     """
     # Blocks of this width are about as many as they are large, which bounds every window.
     block_width = isqrt(suffixes.count()) + 1
-    levels = [_refine(suffixes.selectExpr("position", "length", "0L AS rank", "symbol AS next"), 1, block_width)]
+    from_the_end = Window.partitionBy(F.col("position") + F.col("length")).orderBy("length")
+    suffixes = suffixes.withColumn("digest", F.bit_xor(F.xxhash64("symbol", "length")).over(from_the_end))
+    levels = [_refine(suffixes.selectExpr(*_SUFFIX, "0L AS rank", "symbol AS next"), block_width)]
     while not levels[-1].where("tied").isEmpty():
         known = 2 ** (len(levels) - 1)
         current = _settled(levels).union(levels[-1].where("tied"))
         onward = current.selectExpr(f"position - {known} AS position", f"length + {known} AS length", "rank AS next")
-        tied = levels[-1].where("tied").select("position", "length", "rank")
+        tied = levels[-1].where("tied").select(*_SUFFIX, "rank")
         paired = lookup_join(tied, onward, ["position", "length"], "left").fillna(-1, ["next"])
-        levels.append(_refine(paired, 2 * known, block_width))
+        levels.append(_refine(paired, block_width))
     return SuffixArray(levels, block_width)
 
 
-def _refine(suffixes: DataFrame, known: int, block_width: int) -> DataFrame:
-    """Split each ``rank`` by ``next``, after which the first ``known`` symbols are sorted."""
-    groups = suffixes.groupBy("rank", "next").agg(F.count("*").alias("size"), F.max("length").alias("longest"))
+def _refine(suffixes: DataFrame, block_width: int) -> DataFrame:
+    """Split each ``rank`` by ``next``. Suffixes are counted first, so a frequent one is sorted as a single row."""
+    groups = suffixes.groupBy("rank", "next").agg(F.expr("count(*) AS size"), F.expr("min(digest) < max(digest) AS tied"))
     groups = running(groups.withColumn("through", F.col("size")), ["rank"], "next", block_width, {"through": F.sum})
-    return materialize(
-        skew_join(suffixes, groups, ["rank", "next"]).selectExpr(
-            "position", "length", "rank + through - size AS rank", f"size > 1 AND longest > {known} AS tied"
-        )
-    )
+    placed = skew_join(suffixes, groups, ["rank", "next"])
+    return materialize(placed.selectExpr(*_SUFFIX, "rank + through - size AS rank", "tied"))
 
 
 def _settled(levels: list[DataFrame]) -> DataFrame:
