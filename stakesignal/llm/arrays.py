@@ -35,6 +35,15 @@ def pack_bits(bits: np.ndarray) -> np.ndarray:
     return np.packbits(bits.ravel(), bitorder="little").view(np.uint64)
 
 
+def simhash(hashes: np.ndarray) -> np.uint64:
+    """The bits that are set in over half of the hashes.
+
+    One addition advances eight byte-wide counters, which are emptied before they could overflow.
+    """
+    counters = np.add.reduceat(bit_matrix(hashes).view(np.uint64), np.arange(0, len(hashes), 255))
+    return pack_bits(2 * counters.view(np.uint8).sum(axis=0) > len(hashes))[0]
+
+
 @cache
 def flip_masks(width: int, flips: int) -> np.ndarray:
     """Every number of ``width`` bits with at most ``flips`` of them set."""

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stakesignal.llm.arrays import run_hashes, sorted_positions
+from stakesignal.llm.arrays import run_hashes, simhash, sorted_positions
 from stakesignal.llm.corpus import row_key, without_rows
 from stakesignal.llm.window_index import MultiIndex, window_fingerprints
 from stakesignal.llm.words import Words, fold_letter_or_digit
@@ -143,8 +143,7 @@ class _Matcher:
             features = run_hashes(item.words, FEATURE_WORDS)
             size = search.window_size(len(features))
             for offset in np.unique(np.linspace(0, len(features) - size, WINDOWS_PER_ITEM, dtype=int)):
-                _, _, (fingerprint,) = next(window_fingerprints(features[offset : offset + size], [size]))
-                entries[size].append((fingerprint, number, offset))
+                entries[size].append((simhash(features[offset : offset + size]), number, offset))
         self.indexes, self.origins = {}, {}
         for size, sized in entries.items():
             self.indexes[size] = MultiIndex(np.array([entry[0] for entry in sized]), search.radius)
@@ -170,14 +169,21 @@ class _Matcher:
 
     def _candidates(self, words: Words) -> np.ndarray:
         """Sorted rows of an item, a text, and the word at which a window within the radius puts the item's start."""
-        found = [np.empty((3, 0), np.int64)]
-        for size, first, fingerprints in window_fingerprints(run_hashes(words.hashes, FEATURE_WORDS), self.indexes):
+        found, features = [np.empty((3, 0), np.int64)], run_hashes(words.hashes, FEATURE_WORDS)
+        for size, first, fingerprints in window_fingerprints(features, self.indexes):
             windows, entries = self.indexes[size].search(fingerprints)
             if len(windows):
                 starts, (items, offsets) = first + windows, self.origins[size][:, entries]
                 texts = np.searchsorted(words.offsets, starts, "right") - 1
                 within_text = starts + size + FEATURE_WORDS - 1 <= words.offsets[texts + 1]
                 found.append(np.array([items, texts, starts - offsets])[:, within_text])
+        # A text that is a little shorter than a window can still be most of an item, and is its own window.
+        lengths = np.diff(words.offsets) - FEATURE_WORDS + 1
+        for size, index in self.indexes.items():
+            texts = np.flatnonzero((self.search.min_similarity * size <= lengths) & (lengths < size))
+            wholes = [simhash(features[words.offsets[text] :][: lengths[text]]) for text in texts]
+            hits, entries = index.search(np.array(wholes, np.uint64))
+            found.append(np.array([self.origins[size][0, entries], texts[hits], words.offsets[texts[hits]]]))
         return np.unique(np.hstack(found).T, axis=0)
 
     def _verified(self, words: Words) -> Iterator[tuple[int, _Item, int, int, float]]:

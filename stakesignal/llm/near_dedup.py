@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from stakesignal.llm.arrays import bit_matrix, pack_bits
+from stakesignal.llm.arrays import simhash
 from stakesignal.llm.corpus import kept_rows, row_key
 from stakesignal.llm.hamming import hamming_links
 from stakesignal.llm.workers import per_text
@@ -21,8 +21,6 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 
-_BYTE_MAX = 255
-
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint``, ``component_id``, ``component_size``, ``kept``, ``row_key``.
@@ -64,17 +62,10 @@ def simhashes(texts: list[bytes], shingle_words: int) -> pa.Array:
 
     Words are split at ASCII white space, with A to Z in lower case. A text shorter than a shingle is one shingle.
     """
-    majorities = np.zeros((len(texts), 64), bool)
+    fingerprints = np.zeros(len(texts), np.uint64)
     for row, text in enumerate(texts):
-        words = text.lower().split()
-        if words:
+        if words := text.lower().split():
             shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
-            hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), np.uint64)
-            majorities[row] = 2 * _bit_counts(hashes) > len(hashes)
-    return pa.array(pack_bits(majorities).view(np.int64))
-
-
-def _bit_counts(hashes: np.ndarray) -> np.ndarray:
-    """How often each bit is set. One addition advances eight byte-wide counters, until they could overflow."""
-    counters = np.add.reduceat(bit_matrix(hashes).view(np.uint64), np.arange(0, len(hashes), _BYTE_MAX))
-    return counters.view(np.uint8).sum(axis=0)
+            hashes = map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED))
+            fingerprints[row] = simhash(np.fromiter(hashes, np.uint64))
+    return pa.array(fingerprints.view(np.int64))
