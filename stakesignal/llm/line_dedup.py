@@ -117,8 +117,9 @@ def _stretches(lines: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
             "needed": F.greatest(F.count("*").over(stretch.rangeBetween(0, min_chars - 1)), F.lit(min_lines)),
         }
     )
+    shortest = F.expr(f"IF(chars_left >= {min_chars} AND length >= needed, int(needed), NULL)")
     return (
-        measured.withColumn("shortest", F.expr(f"IF(chars_left >= {min_chars} AND length >= needed, int(needed), NULL)"))
+        measured.withColumn("shortest", shortest)
         .withColumn("longest", F.greatest("shortest", F.coalesce(F.lead("shortest").over(stretch), "length")))
         .where("usable")
         .select("position", "symbol", "length", "row_key", "line", "shortest", "longest")
@@ -128,12 +129,13 @@ def _stretches(lines: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
 def _earliest_copies(starts: DataFrame, order: SuffixArray) -> DataFrame:
     """For each ``rank`` and each number of ``run_lines`` to look for there, the ``earliest`` place in that interval."""
     classes = materialize(
-        starts.groupBy("rank", "symbol", "shortest", "longest").agg(
+        starts.groupBy("rank", "symbol", "length", "shortest", "longest").agg(
             F.count("*").alias("size"), F.min("position").alias("position"), F.min("place").alias("place")
         )
     )
-    before = classes.selectExpr("rank + size AS rank", "symbol", "position AS a")
-    neighbours = lookup_join(classes.selectExpr("rank", "symbol", "position AS b"), before, ["rank", "symbol"])
+    before = classes.selectExpr("rank + size AS rank", "symbol", "struct(position, length) AS a")
+    after = classes.selectExpr("rank", "symbol", "struct(position, length) AS b")
+    neighbours = lookup_join(after, before, ["rank", "symbol"])
     prefixes = materialize(order.common_prefixes(neighbours.drop("symbol")).select("rank", "lcp"))
     opening = (
         lookup_join(classes, prefixes, ["rank"], "left")

@@ -32,7 +32,7 @@ class SuffixArray:
         return _settled(self.levels).select("position", "length", "rank")
 
     def common_prefixes(self, pairs: DataFrame) -> DataFrame:
-        """Add ``lcp`` to pairs of positions ``a`` and ``b`` whose suffixes differ.
+        """Add ``lcp`` to pairs of different suffixes, ``a`` and ``b``, each a struct of position and length.
 
         From the top level down, a pair advances by ``2 ** k`` symbols if both sides have the same
         rank at level k. Suffixes that differ can only share a rank while they are tied.
@@ -40,9 +40,10 @@ class SuffixArray:
         columns = [*pairs.columns, "lcp"]
         pairs = pairs.withColumn("lcp", F.lit(0))
         for level, ranked in reversed(list(enumerate(self.levels[:-1]))):
-            shared = ranked.where("tied").selectExpr("position AS ahead", "rank AS found")
+            shared = ranked.where("tied").selectExpr("position AS ahead", "length AS left", "rank AS found")
             for side in "ab":
-                pairs = lookup_join(pairs.withColumn("ahead", F.expr(f"{side} + lcp")), shared, ["ahead"], "left")
+                place = {"ahead": F.expr(f"{side}.position + lcp"), "left": F.expr(f"{side}.length - lcp")}
+                pairs = lookup_join(pairs.withColumns(place), shared, list(place), "left")
                 pairs = pairs.withColumnRenamed("found", f"rank_{side}")
             pairs = pairs.withColumn("lcp", F.expr(f"lcp + IF(rank_a = rank_b, {2**level}, 0)")).select(columns)
         return pairs
@@ -72,7 +73,8 @@ def sort_suffixes(suffixes: DataFrame) -> SuffixArray:
 
 def _refine(suffixes: DataFrame, block_width: int) -> DataFrame:
     """Split each ``rank`` by ``next``. Suffixes are counted first, so a frequent one is sorted as a single row."""
-    groups = suffixes.groupBy("rank", "next").agg(F.expr("count(*) AS size"), F.expr("min(digest) < max(digest) AS tied"))
+    tied = F.expr("min(digest) < max(digest) AS tied")
+    groups = suffixes.groupBy("rank", "next").agg(F.count("*").alias("size"), tied)
     groups = running(groups.withColumn("through", F.col("size")), ["rank"], "next", block_width, {"through": F.sum})
     placed = skew_join(suffixes, groups, ["rank", "next"])
     return materialize(placed.selectExpr(*_SUFFIX, "rank + through - size AS rank", "tied"))

@@ -29,7 +29,7 @@ def without_later_runs(texts: list[str], min_chars: int, min_lines: int) -> list
 def test_ranks_and_common_prefixes_match_a_plain_sort(spark):
     picker = random.Random(3)
     sequences = [[5] * 11, [1, 2] * 5, [1, 2] * 5, *(picker.choices([1, 2, 900], k=size) for size in range(1, 12))]
-    suffixes = {100 * number + skip: row[skip:] for number, row in enumerate(sequences) for skip in range(len(row))}
+    suffixes = dict(enumerate(row[skip:] for row in sequences for skip in range(len(row))))
     rows = [(position, suffix[0], len(suffix)) for position, suffix in suffixes.items()]
     order = sort_suffixes(materialize(frame(spark, rows, "position bigint, symbol bigint, length int")))
     ranks = [(place, len(own), sum(other < own for other in suffixes.values())) for place, own in suffixes.items()]
@@ -37,14 +37,16 @@ def test_ranks_and_common_prefixes_match_a_plain_sort(spark):
 
     pairs = [(a, b) for a, b in pairwise(sorted(suffixes, key=suffixes.get)) if suffixes[a] != suffixes[b]]
     expected = [(a, b, len(commonprefix([suffixes[a], suffixes[b]]))) for a, b in pairs]
-    assert_same_rows(order.common_prefixes(frame(spark, pairs, "a bigint, b bigint")), expected)
+    sides = [[(place, len(suffixes[place])) for place in pair] for pair in pairs]
+    neighbours = frame(spark, sides, "a struct<position: bigint, length: int>, b struct<position: bigint, length: int>")
+    assert_same_rows(order.common_prefixes(neighbours).select("a.position", "b.position", "lcp").collect(), expected)
 
 
 @pytest.mark.parametrize(("min_chars", "min_lines"), [(12, 1), (2, 3)])
 def test_deletions_match_brute_force(spark, min_chars, min_lines):
     picker = random.Random(min_chars)
     pool = ["", "a", " a\r", "bb", "cccc", "a long line of text"]
-    texts = ["\n".join(picker.choice([*pool, prose(picker.random(), 3)]) for _ in range(doc % 9 + 1)) for doc in range(90)]
+    texts = ["\n".join(picker.choices([*pool, prose(doc, 3)], k=doc % 9 + 1)) for doc in range(90)]
     texts += [texts[8], "\n".join(["bb"] * 14)]
     result = drop_repeated_lines(documents(spark, list(enumerate(texts))[::-1]), min_chars, min_lines)
     expected = without_later_runs(texts, min_chars, min_lines)
@@ -54,7 +56,8 @@ def test_deletions_match_brute_force(spark, min_chars, min_lines):
 
 def test_maximal_runs_go_and_odd_rows_stay_whole(spark):
     passage, notice = f"Hi.\n{prose(1, 20)}\n{prose(2, 20)}\nBye.", prose(7, 20)
-    rows = [(1, f"{passage}\nYes.\n{notice}"), (2, f"own start\n{passage}\nown end\nYes.\nmore\n{notice}"), (None, notice)]
+    quoting = f"own start\n{passage}\nown end\nYes.\nmore\n{notice}"
+    rows = [(1, f"{passage}\nYes.\n{notice}"), (2, quoting), (None, notice)]
     result = drop_repeated_lines(documents(spark, [*rows, *ODD_ROWS])).collect()
     changed = {row.doc_id: (row.text, row.n_lines, row.n_removed, row.removed_runs) for row in result if row.n_removed}
     assert changed == {2: ("own start\nown end\nYes.\nmore", 9, 5, [(1, 5), (8, 9)]), None: ("", 1, 1, [(0, 1)])}
