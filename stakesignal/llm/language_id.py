@@ -167,13 +167,13 @@ def _gradients(model: LanguageModel, labels: tuple[int], spans: tuple[bytes]) ->
 def _sample_passages(docs: DataFrame, max_passages: int, passage_chars: int, seed: int) -> list[tuple[str, bytes]]:
     labelled = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     sizes = materialize(labelled.groupBy("lang").count())
-    # A uniform draw times the language's size lets every language fill the sample at the same pace.
-    turn = f"shiftrightunsigned(xxhash64({seed}, text), 11) * double(count) AS turn"
+    # A uniform draw times the language's size is about a text's turn among those of its language.
+    turn = F.expr(f"shiftrightunsigned(xxhash64({seed}, text), 11) / {2**53} * count")
+    drawn = lookup_join(labelled, sizes, ["lang"]).withColumn("turn", turn)
+    drawn = drawn.where(F.col("turn") <= max_passages / max(sizes.count(), 1))
     start = f"int(pmod(xxhash64(text, {seed}), greatest(length(text) - {passage_chars}, 0) + 1)) + 1"
-    first = lookup_join(labelled, sizes, ["lang"]).selectExpr(
-        turn, "lang", f"binary(substring(text, {start}, {passage_chars})) AS passage"
-    )
-    return [(row.lang, bytes(row.passage)) for row in first.orderBy("turn", "lang").take(max_passages)]
+    passages = drawn.selectExpr("turn", "lang", f"binary(substring(text, {start}, {passage_chars})) AS passage")
+    return [(row.lang, bytes(row.passage)) for row in passages.distinct().orderBy("turn", "lang").take(max_passages)]
 
 
 def _cut(text: bytes, shuffler: random.Random) -> Iterator[bytes]:
