@@ -104,13 +104,10 @@ def _routed(rows: DataFrame, directory: DataFrame, overflowing: DataFrame, owner
     """Send each row to the ``owner`` of its bucket, or for an overflow page to one of the owners after it."""
     slotted = rows.withColumn("slot", F.shiftright("key", KEY_BITS - directory.first().global_depth))
     placed = slotted.join(F.broadcast(directory.select("slot", "bucket")), "slot", "left")
-    # Rows that are equal in every way must be spread too. Any page gives the same result.
-    page = F.coalesce(F.pmod(F.xxhash64(F.monotonically_increasing_id()), "pages"), F.lit(0))
+    page = F.coalesce(F.pmod(F.xxhash64("row_key"), "pages"), F.lit(0))
     owner = ((F.col("bucket") + page) % owners).cast("int").alias("owner")
-    paged = lookup_join(placed, overflowing, ["key"], "left")
-    return paged.select(owner, "key", "text", "row_key", F.isnotnull("pages").alias("overflows")).repartitionById(
-        owners, "owner"
-    )
+    paged = lookup_join(placed, overflowing, ["key"], "left").withColumn("overflows", F.isnotnull("pages"))
+    return paged.select(owner, "key", "text", "row_key", "overflows").repartitionById(owners, "owner")
 
 
 def _chained(routed: DataFrame) -> DataFrame:
