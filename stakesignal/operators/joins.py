@@ -6,6 +6,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakesignal.operators.lineage import materialize
 from stakesignal.session import shuffle_partitions
 
 # A key is hot if a sample of this share of the rows holds it this often. Only the hottest are salted.
@@ -15,6 +16,10 @@ MAX_HOT_KEYS = 100
 
 # The most that is broadcast on purpose, measured as uncompressed text.
 BROADCAST_BYTES = 32 << 20
+# The size of the bitmap that stands in for a larger table's keys: 8 MB, good for some ten million of them.
+FILTER_WORDS = 1 << 20
+# A key that gives more pairs of rows than this is spread over several tasks.
+PAIRS_PER_TILE = 10_000
 
 _measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
@@ -41,7 +46,7 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a written table is within ``BROADCAST_BYTES``. It is read at most once, and only if its files are small."""
+    """Whether a written table is within ``BROADCAST_BYTES``. It is only read if its files are small, and once."""
     if table not in _measured:
         size = int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
         if size <= BROADCAST_BYTES:
@@ -60,6 +65,56 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return skew_join(rows, table, keys, how)
 
 
+def sparse_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or semi ``lookup_join`` that few of the rows survive. Those that don't are not shuffled.
+
+    If the table is too large to broadcast, a Bloom filter of fixed size thins the rows out first.
+    """
+    if not fits_broadcast(table):
+        digest = F.xxhash64(*keys)
+        word = F.pmod(F.shiftright(digest, 6), F.lit(FILTER_WORDS))
+        bit = F.call_function("shiftleft", F.expr("1L"), F.pmod(digest, F.lit(64)).cast("int"))
+        words = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        may_match = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        rows = rows.join(F.broadcast(words), may_match, "left_semi")
+    return lookup_join(rows, table, keys, how)
+
+
+def tiled_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left join that spreads each key by the size of its *output*, the product of its two sides.
+
+    Both sides of a large key are cut into blocks, and each pair of blocks is a tile for another
+    task. Even equal rows are spread, by their place in the input. So both sides must come straight
+    from files, where a repeated task finds them in the same order.
+    """
+    partitions = shuffle_partitions(left.sparkSession)
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false")).dropna()
+    grids = materialize(
+        sides.groupBy(key)
+        .agg(F.expr("double(count_if(is_left)) AS lefts"), F.expr("double(count_if(NOT is_left)) AS rights"))
+        .withColumn("tiles", F.expr(f"least(lefts * rights / {PAIRS_PER_TILE}, {2 * partitions})"))
+        .where("tiles > 1")
+        .withColumn("_rows", F.expr("int(ceil(least(sqrt(tiles * lefts / rights), tiles)))"))
+        .selectExpr(key, "_rows", "int(ceil(tiles / _rows)) AS _columns")
+    )
+
+    def dealt(rows: DataFrame, own: str, other: str, tile: str) -> DataFrame:
+        return (
+            lookup_join(rows.withColumn("_own", F.hash(F.monotonically_increasing_id())), grids, [key], "left")
+            .fillna(1, [own, other])
+            .withColumn("_other", F.expr(f"explode(sequence(0, {other} - 1))"))
+            .selectExpr(*rows.columns, f"{tile} AS _tile", "_rows * _columns > 1 AS _tiled")
+            .withColumn("_task", F.expr(f"int(pmod(bigint(hash({key})) + _tile, {partitions}))"))
+            .repartitionById(partitions, "_task")
+        )
+
+    lefts = dealt(left, "_rows", "_columns", "pmod(_own, _rows) * _columns + _other")
+    rights = dealt(right, "_columns", "_rows", "_other * _columns + pmod(_own, _columns)")
+    joined = lefts.join(rights.withColumnRenamed("_tiled", "_matched"), ["_task", "_tile", key], "left")
+    # A tiled key has matches, even if a block of its right side happens to be empty.
+    return joined.where("_matched OR NOT _tiled").drop("_task", "_tile", "_tiled", "_matched")
+
+
 def hot_values(rows: DataFrame, column: str) -> list:
     """The column's most frequent values, judged by a sample: those with some 10,000 rows or more."""
     counts = rows.select(column).sample(HOT_SAMPLE_SHARE, seed=0).dropna().groupBy(column).count()

@@ -50,12 +50,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, now, and return them as a table that is cheap to read again."""
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute the rows once, now, and return them as a table that is cheap to read again.
+
+    With ``partition_by``, each value of that column can be read without the others. A table that
+    this function wrote is not written again.
+    """
+    if rows in _written and not partition_by:
+        return rows
     spark = rows.sparkSession
     folder, name = _scratch_folder(spark), uuid4().hex
-    rows.write.parquet(f"{folder.path}/{name}")
+    rows.write.parquet(f"{folder.path}/{name}", partitionBy=partition_by)
     table = spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
+    if partition_by:
+        table = table.select(rows.columns)
     with _lock:
         _written[table] = folder, name
     return table

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakesignal.functions.text import present
-from stakesignal.operators.joins import fan_out_join, hot_values, salted_join, skew_join
+from stakesignal.operators.joins import tiled_left_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.plans.scoring.cleaning import classify_owners, name_issuers, value_transactions, with_value_buckets
 from stakesignal.rules import DEFAULT_RULES, OTHER_TYPE, VALUE_BUCKETS, ScoringRules
@@ -29,7 +29,7 @@ def owners_with_issuers(
 ) -> DataFrame:
     """Each owner row with each header row of its filing, or with an unknown issuer."""
     headers = submissions.select(filing_key(), "issuercik", "issuername", "issuertradingsymbol")
-    joined = _left_join(owners.select(filing_key(), "*"), headers, "issuercik")
+    joined = tiled_left_join(owners.select(filing_key(), "*"), headers, "filing")
     parties = name_issuers(classify_owners(joined, rules))
     return parties.select("filing", "accession_number", *ID_PAIR, *RECORD_KEY, "role_score")
 
@@ -40,28 +40,13 @@ def build_facts(filings: Filings, rules: ScoringRules = DEFAULT_RULES) -> DataFr
     line_columns = ["trans_code", "transaction_type", "transaction_value"]
     lines = value_transactions(filings.transactions).select(filing_key(), "nonderiv_trans_sk", *line_columns)
     no_line = {"transaction_type": OTHER_TYPE, "transaction_value": 0.0}
-    facts = _left_join(parties, lines, "nonderiv_trans_sk").fillna(no_line)
+    facts = tiled_left_join(parties, lines, "filing").fillna(no_line)
     return with_value_buckets(facts).select(
         "accession_number", "rptownercik", "issuercik", "nonderiv_trans_sk",
         *RECORD_KEY, "role_score", *line_columns, *VALUE_BUCKETS,
     )
 
 
-def _left_join(left: DataFrame, right: DataFrame, salt_by: str) -> DataFrame:
-    """A left join on ``filing`` in which a huge filing can be split on either side.
-
-    Spark can't split the right side of an outer join, so matches come from an inner join and the
-    unmatched left rows are added separately. A filing with very many left rows multiplies each of
-    its right rows, so then it is the output that has to be spread.
-    """
-    unmatched = skew_join(left, right.select("filing").distinct(), ["filing"], "left_anti")
-    if hot_values(left, "filing"):
-        matches = fan_out_join(left, right, ["filing"], salt_by)
-    else:
-        matches = salted_join(right, left, ["filing"], "inner", hot_values(right, "filing"), salt_by)
-    return matches.unionByName(unmatched, allowMissingColumns=True)
-
-
 def filing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of the landed filings; nothing is de-duplicated or split among joint filers."""
     return build_facts(read_filings(spark, data_dir))

@@ -197,3 +197,12 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     folder, _, name = passing.rpartition("/")
     assert not Folder(spark, folder).holds(name)
     assert lasting.count() == 3
+
+
+def test_only_tables_that_were_materialised_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    copied = lineage.materialize(given)
+    folder = Folder(spark, copied.inputFiles()[0].rpartition("/")[0])
+    lineage.release(given, copied)
+    assert folder.names() == [] and given.count() == 3
