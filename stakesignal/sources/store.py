@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stakesignal.operators.joins import skew_join
-from stakesignal.operators.lineage import scratch_path
+from stakesignal.operators.joins import sparse_join
+from stakesignal.operators.lineage import materialize, scratch_path
 from stakesignal.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,7 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "false",
+    "mode": "FAILFAST",
 }
 
 # This many layers of like age are rewritten as one, so a table that grew in n steps has about
@@ -90,15 +91,20 @@ class Store:
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The table's current rows.
 
-        ``matching`` holds distinct values of some key columns. It narrows the rows before they are
-        merged, so the shuffle is as small as the part that is asked for.
+        ``matching`` holds distinct values of some key columns. It narrows the rows as they are
+        scanned, so only the part that is asked for is shuffled. If it has the table's partition
+        column, the other partitions aren't read at all.
         """
         if table not in self:
             raise LookupError(f"{self.folder.path} holds no table named {table.name}")
         layers = self._layers(table)
         rows = self._scan(table, layers)
         if matching is not None:
-            rows = skew_join(rows, matching, matching.columns, "left_semi").select(rows.columns)
+            matching = materialize(matching)
+            if table.partition_by in matching.columns:
+                wanted = [value for (value,) in matching.select(table.partition_by).distinct().collect()]
+                rows = rows.where(F.col(table.partition_by).isin(wanted))
+            rows = sparse_join(rows, matching, matching.columns, "left_semi").select(rows.columns)
         if len(layers) > 1:
             rows = _merged(table, rows)
         return rows.where("_live").drop("_version", "_live") if table.keys else rows

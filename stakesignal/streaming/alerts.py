@@ -91,7 +91,7 @@ def update_watchlist_alerts(store: Store, owners: DataFrame, watched: DataFrame)
         present("accession_number").alias("accession_number"),
         upper_code("rptowner_state").alias("state"),
     ).agg(F.expr("min(received_at) AS first_received_at"))
-    sightings = materialize(sightings).where("accession_number IS NOT NULL")
+    sightings = materialize(sightings.where("accession_number IS NOT NULL"))
     sightings = skew_join(sightings, watched.select("name_key").distinct(), ["name_key"], "left_semi")
     hits = fan_out_join(watched, sightings, ["name_key"], "accession_number")
     same_state = F.expr("coalesce(state = home_state, false)")

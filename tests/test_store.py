@@ -1,11 +1,14 @@
 """A store changes only on commit, and folding its layers never changes what is read."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from stakesignal.operators import joins
 from stakesignal.sources import store as store_module
 from stakesignal.sources.store import Store, Table
-from tests.support import frame, tuples
+from tests.support import final_plan, frame, tuples
 
 PLAIN = Table("plain")
 PARTS = Table("parts", partition_by="key")
@@ -75,3 +78,18 @@ def test_upserts_deletes_and_merges_survive_folding(rows, reopen, monkeypatch):
     assert tuples(store.read(KEYED)) == [("a", 1), ("c", 5), ("e", None)]
     assert tuples(store.read(SUMS, matching=rows(("a", 0), ("c", 0)).select("key"))) == [("a", 10), ("c", 14)]
     assert len(store.locations(SUMS)) == 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["keys", "bloom filter"])
+def test_a_lookup_prunes_partitions_and_shuffles_no_unfiltered_row(
+    spark, reopen, no_broadcasts, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    state = spark.range(900_000).selectExpr("concat('part', id % 3) AS key", "xxhash64(id) AS value")
+    store = reopen()
+    store.append(PARTS, state)
+    found = store.read(PARTS, matching=state.where("id % 6 = 0")).groupBy("key").count()
+    above_scan, scan = re.search(r"(?s)(.*?)(FileScan[^\n]*)", final_plan(found)).groups()
+    assert re.findall(r"Exchange|\w+Join", above_scan)[-1] == "BroadcastHashJoin"
+    assert re.search(r"PartitionFilters: \[[^]]*part0", scan)
+    assert tuples(found) == [("part0", 150_000)]
