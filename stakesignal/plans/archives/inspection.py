@@ -25,14 +25,9 @@ SCORING_COLUMNS = {
 
 def scan_archives(archives: DataFrame) -> DataFrame:
     """The rows of all three members of the usable archives, as one table of text."""
-    usable = source.keep_fetches(archives, source.usable_fetches(source.inspect_archives(archives)))
     columns = list(dict.fromkeys(chain.from_iterable(SCORING_COLUMNS.values())))
-    members = (
-        source.scan_member(usable, member, columns).select(
-            "archive_id", F.lit(member).alias("member"), "row_position", *columns
-        )
-        for member in SCORING_COLUMNS
-    )
+    unpacked = source.Unpacked(archives, dict.fromkeys(SCORING_COLUMNS, columns))
+    members = (unpacked.text_rows(member).drop("fetched_at", "archive_quarter") for member in SCORING_COLUMNS)
     return reduce(DataFrame.union, members)
 
 

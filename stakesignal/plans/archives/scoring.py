@@ -35,9 +35,8 @@ def build_scores_from_archives(
     # A misnamed archive may belong to this quarter, so it is kept in order to be reported.
     archives = source.read_archives(spark, data_dir)
     archives = archives.where(F.coalesce(source.archive_quarter(), F.lit(quarter)) == quarter)
-    verdicts = source.inspect_archives(archives)
-    usable = source.keep_fetches(archives, source.usable_fetches(verdicts))
-    filings = Filings(*(source.scan_member(usable, *wanted) for wanted in SCORING_COLUMNS.items()))
+    unpacked = source.Unpacked(archives, SCORING_COLUMNS)
+    verdicts, filings = unpacked.verdicts, Filings(*map(unpacked.text_rows, SCORING_COLUMNS))
 
     store = Store(spark, output_dir)
     scores = store.replace(SCORES_CSV, in_score_order(score_filings(filings, rules=rules)))

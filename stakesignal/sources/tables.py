@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from stakesignal.schemas import FILING_TABLES, InputTable
 from stakesignal.session import concurrently
@@ -14,7 +15,11 @@ from stakesignal.sources.store import Store, Table
 from stakesignal.sources.zip_members import normalize_header
 
 
-class MissingColumnError(ValueError):
+class UnusableInputError(ValueError):
+    """A job can't work on the input that it was given."""
+
+
+class MissingColumnError(UnusableInputError):
     """An input table lacks a column that the jobs can't do without."""
 
 
@@ -62,6 +67,11 @@ def landed_table(table: InputTable) -> Table:
     return Table(table.name, partition_by="archive_quarter")
 
 
+def holds_table(store: Store, table: InputTable) -> bool:
+    """Whether ``read_table`` finds the table in the store's folder."""
+    return landed_table(table) in store or store.folder.holds(f"{table.name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: InputTable) -> DataFrame:
     """One table of a data folder, or of a store that an ingest job fills, in its declared schema."""
     store, stored = Store(spark, data_dir), landed_table(table)
@@ -78,10 +88,24 @@ def read_filings(spark: SparkSession, data_dir: str) -> Filings:
     return Filings(*read_tables(spark, data_dir, *FILING_TABLES))
 
 
-def stream_table(reader: DataStreamReader, data_dir: str, table: InputTable) -> DataFrame:
-    """The table, in its declared schema, as a stream of the files that it holds now and receives later."""
+def stream_table(reader: DataStreamReader, spark: SparkSession, data_dir: str, table: InputTable) -> DataFrame:
+    """The table, in its declared schema, as a stream of the files that it holds now and receives later.
+
+    The table must exist, if only as an empty folder, and the files already there must have the required columns.
+    """
+    store, name = Store(spark, data_dir), f"{table.name}.parquet"
+    if landed_table(table) in store:
+        raise UnusableInputError(f"{data_dir} is a store, whose files get rewritten; run a batch job on it instead")
+    if not store.folder.holds(name):
+        raise FileNotFoundError(f"{data_dir} holds no table {name}")
+    spellings = {}
+    if spark.read.schema(table.schema).parquet(f"{data_dir}/{name}").inputFiles():
+        found = spark.read.parquet(f"{data_dir}/{name}")
+        conform(found, table)
+        spellings = {normalize_header(column): column for column in found.columns}
+    schema = StructType([StructField(spellings.get(field.name, field.name), field.dataType) for field in table.schema])
     # As a glob, the path may name a single file as well as a folder.
-    return reader.schema(table.schema).parquet(f"{data_dir}/{{{table.name}.parquet}}")
+    return normalize_headers(reader.schema(schema).parquet(f"{data_dir}/{{{name}}}"))
 
 
 def landed_quarters(tables: Iterable[DataFrame]) -> list[str]:

@@ -1,4 +1,4 @@
-"""What a task does with the bytes of one ZIP file: list it, check it, or read one member.
+"""What a task does with the bytes of one ZIP file: list it, or check it while reading its members.
 
 Members are unpacked as streams and rows leave in bounded batches, so a task's memory doesn't
 depend on the size of a member. The module imports nothing from the rest of the package and travels
@@ -11,7 +11,7 @@ import lzma
 import struct
 import sys
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
@@ -43,36 +43,34 @@ def list_entries(content: bytes) -> list[tuple]:
     return listed or [(0, None, None)]
 
 
-def inspect(content: bytes, required: Mapping[str, Sequence[str]]) -> list[tuple]:
-    """One row with the archive's fault, if any, and the header fields of the required members."""
-    archive = _open(content)
+def unpack(
+    content: bytes, required: Mapping[str, Sequence[str]], wanted: Mapping[str, Sequence[str]]
+) -> Iterator[tuple]:
+    """Read an archive once, as rows of (member, position, fields, fault, header fields).
+
+    First come the ``wanted`` columns of each data row. The last row has no member and is the verdict:
+    the archive's fault, if any, and the headers of the ``required`` members. A fault voids the data rows.
+    """
+    archive, headers, fault = _open(content), {}, None
     if archive is None:
-        return [("unreadable", None)]
-    if not set(required) <= set(archive.namelist()):
-        return [("missing_member", None)]
-    try:
-        headers = {member: _checked_header(archive, member) for member in required}
-    except _DAMAGE:
-        return [("malformed", None)]
+        fault = "unreadable"
+    elif not set(required) <= set(archive.namelist()):
+        fault = "missing_member"
+    else:
+        try:
+            for member in required:
+                headers[member] = yield from _read_member(archive, member, wanted.get(member))
+        except _DAMAGE:
+            headers, fault = {}, "malformed"
     fields = [
         (member, place, name, normalize_header(name))
         for member, header in headers.items()
         for place, name in enumerate(header, 1)
     ]
     found = {(member, name) for member, _, _, name in fields}
-    complete = all((member, name) in found for member, names in required.items() for name in names)
-    return [(None if complete else "missing_column", fields)]
-
-
-def read_member(content: bytes, member: str, columns: Sequence[str]) -> Iterator[list]:
-    """Each data row's position and its fields under the normalised column names."""
-    records = _records(ZipFile(io.BytesIO(content)), member)
-    header = [normalize_header(name) for name in next(records)]
-    places = [header.index(name) if name in header else len(header) for name in columns]
-    padding = [None] * (len(header) + 1)
-    for position, fields in enumerate(records, 1):
-        fields += padding[len(fields):]
-        yield [position, *[fields[place] for place in places]]
+    if not fault and any((member, name) not in found for member, names in required.items() for name in names):
+        fault = "missing_column"
+    yield None, None, None, fault, fields or None
 
 
 def expand_batches(
@@ -106,12 +104,21 @@ def _open(content: bytes) -> ZipFile | None:
         return None
 
 
-def _checked_header(archive: ZipFile, member: str) -> list[str]:
-    """Read a member to its end, and return its header if every row fits under it."""
+def _read_member(archive: ZipFile, member: str, columns: Sequence[str] | None) -> Generator[tuple, None, list[str]]:
+    """Check that every row fits under the header, yield its ``columns`` if there are any, and return the header."""
     records = _records(archive, member)
     header = next(records, None)
-    if header is None or max(map(len, records), default=0) > len(header):
-        raise csv.Error(f"{member} has no header, or a row longer than its header")
+    if header is None:
+        raise csv.Error(f"{member} has no header")
+    names = [normalize_header(name) for name in header]
+    places = [names.index(name) if name in names else len(names) for name in columns or ()]
+    padding = [None] * (len(names) + 1)
+    for position, fields in enumerate(records, 1):
+        if len(fields) > len(names):
+            raise csv.Error(f"{member} has a row longer than its header")
+        if places:
+            fields += padding[len(fields):]
+            yield member, position, [fields[place] for place in places], None, None
     return header
 
 

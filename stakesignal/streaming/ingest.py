@@ -1,12 +1,13 @@
 """Landing archives as they arrive, each path once."""
 
 from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakesignal.operators.joins import skew_join
-from stakesignal.operators.lineage import materialize
+from stakesignal.operators.lineage import materialize, scratch_scope
 from stakesignal.plans.archives.inspection import QUARANTINED_ARCHIVES
 from stakesignal.schemas import FILING_TABLES, InputTable
 from stakesignal.session import concurrently
@@ -17,22 +18,28 @@ from stakesignal.streaming.runner import Pace, run_stream
 
 LANDED_FETCHES = Table("landed_fetches", merge=source.first_fetches)
 ROW_COUNTS = ("submission_rows", "owner_rows", "trans_rows")
+OVERLOOKED_PER_COMMIT = 1000
 
 
 def land_archives(store: Store, archives: DataFrame) -> None:
     """Land the fetches that are the earliest sound one of their path so far; quarantine the others.
 
     A fetch that arrives after a later one of its path displaces it, which rewrites that quarter.
+    A fetch that was judged before is ignored.
     """
-    verdicts = source.inspect_archives(archives)
+    unpacked = source.Unpacked(archives, source.LANDED_COLUMNS)
     fetch = ["archive_path", "fetched_at", "archive_id", "archive_quarter"]
-    contenders = verdicts.select(*fetch, "fault", F.lit(True).alias("is_new"))
+    contenders = unpacked.verdicts.select(*fetch, "fault", F.lit(True).alias("is_new"))
     if LANDED_FETCHES in store:
-        landed = store.read(LANDED_FETCHES, matching=verdicts.select("archive_path").distinct())
+        paths = materialize(contenders.select("archive_path").distinct())
+        landed = store.read(LANDED_FETCHES, matching=paths)
+        judged = landed.select(fetch).union(store.read(QUARANTINED_ARCHIVES, matching=paths).select(fetch))
+        contenders = contenders.join(judged, "archive_id", "left_anti").select(contenders.columns)
         contenders = contenders.union(landed.selectExpr(*fetch, "NULL", "false"))
     statuses = source.archive_statuses(contenders).select("archive_id", "status")
     outcomes = materialize(contenders.join(statuses, "archive_id"))
     winners = outcomes.where(f"is_new AND status = '{source.OK}'").select(fetch)
+    winning_ids = winners.select("archive_id")
     losers = outcomes.where(F.col("status") != source.OK)
     displaced = losers.where("NOT is_new")
     quarters_to_rewrite = landed_quarters([displaced])
@@ -43,7 +50,7 @@ def land_archives(store: Store, archives: DataFrame) -> None:
             rows = store.read(stored).where(F.col("archive_quarter").isin(quarters_to_rewrite))
             kept = skew_join(rows, displaced, ["archive_id"], "left_anti").select(rows.columns)
             store.replace(stored, kept, quarters_to_rewrite)
-        store.append(stored, source.landed_rows(source.keep_fetches(archives, winners), table))
+        store.append(stored, unpacked.landed_rows(table, winning_ids))
 
     concurrently(
         store.spark,
@@ -53,6 +60,20 @@ def land_archives(store: Store, archives: DataFrame) -> None:
     )
 
 
+def land_overlooked(store: Store, archives: DataFrame) -> None:
+    """Take in the ZIP files that a stream passes over: empty ones, and broken ones that were since replaced."""
+    unseen = (
+        archives.select("archive_id", "archive_path")
+        .join(store.read(LANDED_FETCHES), "archive_path", "left_anti")
+        .join(store.read(QUARANTINED_ARCHIVES), "archive_id", "left_anti")
+    )
+    with scratch_scope(store.spark):
+        # Only a filter on listed paths keeps Spark from opening all the other files.
+        for some in batched(unseen.toLocalIterator(), OVERLOOKED_PER_COMMIT):
+            land_archives(store, archives.where(F.col("archive_path").isin([row.archive_path for row in some])))
+            store.commit()
+
+
 def count_landed_rows(store: Store) -> DataFrame:
     """Each landed path with its fetch and the number of its rows in each stored table."""
     rows = (
@@ -72,5 +93,10 @@ def stream_archive_ingest(
     """Land fetched archives in the three filing tables as they arrive, each path once."""
     store = Store(spark, output_dir)
     archives = source.stream_archives(pace.reader(spark), spark, data_dir)
-    run_stream("archive ingest", archives, store, land_archives, pace)
+    if source.has_archive_table(spark, data_dir):
+        run_stream("archive ingest", archives, store, land_archives, pace)
+    else:
+        for _ in pace.ticks(spark):
+            run_stream("archive ingest", archives, store, land_archives, Pace())
+            land_overlooked(store, source.read_archive_folder(spark, data_dir))
     return count_landed_rows(store)

@@ -1,10 +1,12 @@
 """Reading, validating, scoring and landing ZIP archives."""
 
 import io
+import re
 import zipfile
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stakesignal.plans.archives import ingest, inspection
 from stakesignal.plans.archives.scoring import TOP_RECORDS, build_scores_from_archives
@@ -14,6 +16,7 @@ from stakesignal.sources.scores_csv import SCORES_CSV
 from stakesignal.sources.store import Store
 from stakesignal.sources.tables import landed_table, read_table
 from stakesignal.sources.zip_members import ROWS_PER_BATCH
+from stakesignal.streaming.ingest import land_archives
 from tests import worked_example
 from tests.archive_samples import fetch, members_of, read_with_pandas
 from tests.support import (
@@ -253,3 +256,25 @@ def test_republished_filings_replace_their_lines_as_a_whole(spark, tmp_path, sto
     for again in (data_dir, write_tables(tmp_path / "older", quarter_archives=archives[1:])):
         ingest.apply_republished(store, read_archives(spark, again))
     assert store.version == version
+
+
+def test_archives_are_unpacked_once_and_their_bytes_never_shuffled(spark, tmp_path, no_broadcasts, monkeypatch):
+    data_dir = write_tables(tmp_path, quarter_archives=[fetch(1, members_of([header("A")]))])
+    plans, writer = [], DataFrameWriter.__init__
+
+    def recording(self, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        writer(self, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    for job in (
+        lambda: inspection.archive_tsv_scan(spark, data_dir).write,
+        lambda: build_scores_from_archives(spark, data_dir),
+        lambda: ingest.load_new_quarters(Store(spark), read_archives(spark, data_dir)),
+        lambda: ingest.republished_filings_merge(spark, data_dir),
+        lambda: land_archives(Store(spark), read_archives(spark, data_dir)),
+    ):
+        plans.clear()
+        job()
+        (unpacking,) = (plan for plan in plans if "zip_bytes" in plan)
+        assert re.findall("MapInArrow|Exchange|Sort", unpacking) == ["MapInArrow"]
