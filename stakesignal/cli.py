@@ -20,9 +20,9 @@ from stakesignal.plans.screening.screen import BadPatternError, Screen, apply_sc
 from stakesignal.rules import ENTITY, INDIVIDUAL, TIERS
 from stakesignal.session import build_session
 from stakesignal.sources.archives import OK, read_archives
-from stakesignal.sources.scores_csv import read_scores_csv
+from stakesignal.sources.scores_csv import SCORES_CSV, read_scores_csv
 from stakesignal.sources.store import Store, Table, publish
-from stakesignal.sources.tables import MissingColumnError
+from stakesignal.sources.tables import UnusableInputError
 from stakesignal.streaming.runner import Pace
 
 ROWS_SHOWN = 50
@@ -86,6 +86,15 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_locations(Store(spark, args.output))
 
 
+def locate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders that hold a table's current files, one per line; by default those of the scored CSV."""
+    store, table = Store(spark, args.output), Table(args.table)
+    if table not in store:
+        raise FileNotFoundError(f"{args.output} holds no table {table.name}, only: {', '.join(store.table_names())}")
+    for path in store.locations(table):
+        print(path)
+
+
 def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders of an output folder that no table uses any more."""
     for path in Store(spark, args.output).superseded():
@@ -145,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     command(ingest, "archives", "store")
     command(screen, "scores", "output", parents=[filters])
     command(profile, "scores", "label", parents=[filters])
+    command(locate, "output").add_argument("--table", default=SCORES_CSV.name)
     command(superseded, "output")
 
     jobs = all_jobs()
@@ -167,7 +177,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("stakesignal").setLevel(logging.INFO)
     try:
         args.action(SparkSession.getActiveSession() or build_session(), args)
-    except (AnalysisException, BadPatternError, FileNotFoundError, MissingColumnError, UsageError) as error:
+    except (AnalysisException, BadPatternError, FileNotFoundError, UnusableInputError, UsageError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 2
     return 0

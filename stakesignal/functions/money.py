@@ -14,6 +14,9 @@ DECIMALS = 6
 # Leaves room in a decimal(38, 6) for a trillion values of the largest exact size.
 EXACT_BELOW = 1e20
 
+# Below this, amounts that differ in their sixth decimal are still different doubles.
+DISTINCT_BELOW = 2.0**33
+
 PARTS = ("exact", "excess")
 
 
@@ -53,6 +56,16 @@ def as_doubles(*columns: str) -> dict[str, Column]:
     return {column: as_double(column) for column in columns}
 
 
+def rest(column: str) -> Column:
+    """What an amount loses by becoming a double. It orders amounts that become the same one."""
+    rounded, exact, excess = as_double(column), F.expr(f"coalesce(`{column}`.exact, 0)"), F.col(f"{column}.excess")
+    return (
+        F.when(excess != 0, excess - rounded + exact.cast("double"))
+        .when(F.abs(rounded) < DISTINCT_BELOW, 0.0)
+        .otherwise((exact - rounded.cast(f"decimal(38, {DECIMALS})")).cast("double"))
+    )
+
+
 def descending(column: str) -> Column:
     """A sort key under which the greatest amount comes first, compared exactly."""
     return F.expr(f"struct(-coalesce(`{column}`.excess, 0), -coalesce(`{column}`.exact, 0))")

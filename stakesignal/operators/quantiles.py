@@ -21,16 +21,24 @@ from stakesignal.session import shuffle_partitions
 FILES_FOR_CUT_POINTS = 16
 
 
-def with_percentiles(rows: DataFrame, measures: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+def with_percentiles(
+    rows: DataFrame, measures: Mapping[str, str], by: Sequence[str] = (), rests: Mapping[str, str] | None = None
+) -> DataFrame:
     """Add exact percentile ranks in (0, 100], ties averaged, within each ``by`` population.
 
-    ``measures`` maps each new column to the non-null numeric column that it ranks. Only narrow
-    (row, measure, value) cells are sorted; the full rows are joined once at the end.
+    ``measures`` maps each new column to the non-null numeric column that it ranks. ``rests`` maps a
+    rounded column to one that holds what it lost, mostly zero; those break ties and are then dropped.
+    Only narrow (row, measure, value) cells are sorted; the full rows are joined once at the end.
     """
+    rests, columns = rests or {}, list(measures.values())
     rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    partitions = shuffle_partitions(rows.sparkSession)
-    edges = _slot_edges(_thinned(rows), list(measures.values()), 2 * partitions)
-    cells = _cells(rows, ["_row", *by], list(measures.values()), edges)
+    edges = _slot_edges(_thinned(rows), columns, 2 * shuffle_partitions(rows.sparkSession))
+    cells = (
+        _cells(rows, ["_row", *by, *rests.values()], columns, edges)
+        .withColumn("_rest", F.expr(f"array({', '.join(rests.get(column, '0D') for column in columns)})[_measure]"))
+        # A value that only rounds to a cut point belongs to the stretch on either side of it.
+        .withColumn("_slot", F.expr("_slot + _slot % 2 * int(coalesce(sign(_rest), 0))"))
+    )
     population = [*by, "_measure"]
     slot = [*population, "_slot"]
     slots = _with_offsets(cells.groupBy(slot).agg(F.expr("count(*) AS _size")), population)
@@ -38,13 +46,15 @@ def with_percentiles(rows: DataFrame, measures: Mapping[str, str], by: Sequence[
         # One population has fewer than 4 * partitions slots per measure, however many rows it has.
         slots = F.broadcast(slots)
 
-    # The cells of a tied slot all get its middle rank, so they are spread by row instead of by slot.
-    piece = F.expr(f"IF(_slot % 2 = 1, -1 - pmod(hash(_row), {8 * partitions}), _slot * {len(measures)} + _measure)")
-    in_slot = Window.partitionBy(piece, *by).orderBy("_value")
+    # The cells of a tied slot all get its middle rank, so only the others are shuffled and sorted.
+    in_slot = Window.partitionBy(*slot).orderBy("_value", "_rest")
+    places = F.rank().over(in_slot) + F.count("_value").over(in_slot)
     ranked = (
-        cells.withColumns({"_first": F.rank().over(in_slot), "_last": F.count("_value").over(in_slot)})
+        cells.where("_slot % 2 = 0")
+        .withColumn("_first_plus_last", places)
+        .unionByName(cells.where("_slot % 2 = 1"), allowMissingColumns=True)
         .transform(skew_join, slots, slot)
-        .withColumn("_rank", F.expr("_below + IF(_slot % 2 = 1, 1 + _size, _first + _last) / 2"))
+        .withColumn("_rank", F.expr("_below + coalesce(_first_plus_last, 1 + _size) / 2"))
     )
     percentiles = ranked.groupBy("_row").agg(
         *(
@@ -52,7 +62,7 @@ def with_percentiles(rows: DataFrame, measures: Mapping[str, str], by: Sequence[
             for number, name in enumerate(measures)
         )
     )
-    return rows.join(percentiles, "_row", "left").drop("_row")
+    return rows.join(percentiles, "_row", "left").drop("_row", *rests.values())
 
 
 def with_approximate_percentiles(rows: DataFrame, measures: Mapping[str, str], max_error: float) -> DataFrame:

@@ -9,6 +9,8 @@ SELECT population, record,
        sum(if(trans_code = 'G', amount, 0))::VARCHAR::DOUBLE AS gift_value,
        count(trans_code) AS transaction_count,
        count(DISTINCT accession_number) AS filing_count,
-       max(role_score) AS role_score
+       max(role_score) AS role_score,
+       sum(amount) AS exact_total,
+       sum(if(trans_code IN ('P', 'S'), amount, 0)) AS exact_market
 FROM grouped_facts
 GROUP BY population, record

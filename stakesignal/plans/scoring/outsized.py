@@ -1,0 +1,64 @@
+"""Exact sums of the rare values that no decimal holds, such as 1e300.
+
+A value's digits are cut into *bands* of nine. Each band is summed as a whole number, which gives
+the same in any order, and a record's bands are then combined from the highest down.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stakesignal.functions.money import EXACT_BELOW
+from stakesignal.operators.joins import skew_join
+from stakesignal.plans.scoring.cleaning import value_transactions
+from stakesignal.plans.scoring.facts import filing_key
+from stakesignal.schemas import RECORD_NAMES
+
+# Together they cover the 309 digits of the largest double.
+BANDS, BAND_DIGITS = 35, 9
+
+
+def outsized_lines(transactions: DataFrame) -> DataFrame:
+    """The valued lines from ``EXACT_BELOW`` up. Only long spellings and exponents need to be parsed."""
+    spelled = F.concat("trans_shares", "trans_pricepershare")
+    suspects = transactions.where((F.length(spelled) > 20) | spelled.contains("e") | spelled.contains("E"))
+    return value_transactions(suspects).where(F.abs("transaction_value") >= EXACT_BELOW)
+
+
+def sum_outsized(
+    lines: DataFrame, parties: DataFrame, within: Sequence[str], sums: Mapping[str, str | None]
+) -> DataFrame:
+    """For each record with such lines, a struct ``outsized`` of the ``sums``, each under its SQL condition."""
+    spelling = "string(abs(transaction_value))"
+    mantissa, exponent = f"replace(split_part({spelling}, 'E', 1), '.')", f"int(split_part({spelling}, 'E', 2))"
+    digits = f"lpad(rpad({mantissa}, {exponent} + 1, '0'), {BANDS * BAND_DIGITS}, '0')"
+    per_filing = (
+        lines.selectExpr("*", f"posexplode(regexp_extract_all({digits}, '.{{{BAND_DIGITS}}}', 0)) AS (band, digits)")
+        .withColumn("part", F.expr("CAST(int(sign(transaction_value)) * int(digits) AS DECIMAL(10, 0))"))
+        .groupBy(filing_key(), *within, "band")
+        .agg(*(F.expr(f"sum(IF({where or True}, part, 0)) AS {name}") for name, where in sums.items()))
+    )
+    record = [*within, *RECORD_NAMES]
+    return (
+        skew_join(parties, per_filing, ["filing", *within])
+        .groupBy(*record, "band")
+        .agg(*(F.expr(f"sum({name} * copies) AS {name}") for name in sums))
+        .groupBy(record)
+        .agg(F.sort_array(F.collect_list(F.struct("band", *sums))).alias("bands"))
+        .select(*record, F.struct(*(_combined(f"bands.{name}").alias(name) for name in sums)).alias("outsized"))
+    )
+
+
+def _combined(bands: str) -> Column:
+    """The double that band sums stand for. Lower bands are taken in until 28 digits are known."""
+    return F.expr(
+        f"""aggregate(
+            {bands},
+            named_struct('head', CAST(0 AS DECIMAL(38, 0)), 'zeros', 0),
+            (so_far, part) -> IF(
+                abs(so_far.head) < 1e28BD,
+                named_struct('head', so_far.head * {10**BAND_DIGITS} + part, 'zeros', 0),
+                named_struct('head', so_far.head, 'zeros', so_far.zeros + {BAND_DIGITS})),
+            so_far -> double(concat(so_far.head, 'e', so_far.zeros)))"""
+    )

@@ -1,2 +1,2 @@
 -- uses: measures
-SELECT record.*, * EXCLUDE (population, record) FROM measures
+SELECT record.*, * EXCLUDE (population, record, exact_total, exact_market) FROM measures

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakesignal.functions import classify, money
-from stakesignal.operators.joins import skew_join
 from stakesignal.plans.scoring.cleaning import classify_owners, name_issuers, value_transactions
 from stakesignal.plans.scoring.facts import filing_key
+from stakesignal.plans.scoring.outsized import outsized_lines, sum_outsized
 from stakesignal.rules import DEFAULT_RULES, UNKNOWN_NAME, UNKNOWN_TICKER, ScoringRules
 from stakesignal.schemas import MEASURES, RECORD_KEY, RECORD_NAMES
 from stakesignal.sources.tables import Filings, read_filings
@@ -30,6 +30,9 @@ SUMS = {
     "gift_value": classify.fills_bucket("gift_value"),
 }
 
+# The ranked sums, and for each the column that keeps its ``money.rest`` until it is ranked.
+RESTS = {"total_reported_transaction_value": "total_rest", "open_market_transaction_value": "open_market_rest"}
+
 
 def summarize_issuers(submissions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of header rows per filing, company name, ticker and further ``by`` columns."""
@@ -59,14 +62,17 @@ def summarize_lines(transactions: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 def join_parties(owners: DataFrame, issuers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Join owner and issuer summaries. Rows only meet if they agree on the ``within`` columns."""
-    parties = skew_join(owners, issuers, ["filing", *within], "left").fillna(UNKNOWN_ISSUER)
+    parties = owners.join(issuers, ["filing", *within], "left").fillna(UNKNOWN_ISSUER)
     return parties.withColumn("copies", F.expr("owner_rows * coalesce(header_rows, 1)"))
 
 
 def join_summaries(summaries: Filings, within: Sequence[str] = ()) -> DataFrame:
-    """Join the three summaries into links. A filing without lines counts as one line worth nothing."""
+    """Join the three summaries into links. A filing without lines counts as one line worth nothing.
+
+    Both joins use the partitioning in which the lines were summed up.
+    """
     parties = join_parties(summaries.owners, summaries.submissions, within)
-    links = skew_join(parties, summaries.transactions, ["filing", *within], "left")
+    links = parties.join(summaries.transactions, ["filing", *within], "left")
     return links.fillna(0, ["line_count", "coded_count", "valued_count", "largest_value"])
 
 
@@ -86,38 +92,42 @@ def link_filings(
     return join_summaries(summaries, within)
 
 
-def measure(links: DataFrame, keys: Sequence[str], *more: str, one_link_per_filing: bool = False) -> DataFrame:
-    """The nine measures, and ``more`` SQL aggregates, for each group of links.
+def measure(links: DataFrame, keys: Sequence[str], *more: str) -> DataFrame:
+    """The nine measures with their ``RESTS``, and ``more`` SQL aggregates, for each group of links."""
+    return with_rounded_sums(_sum_up(links, keys, "count(DISTINCT nullif(filing, '')) AS filing_count", *more))
 
-    ``one_link_per_filing`` promises that no group has two links of a filing, which saves the
-    shuffle of a distinct count.
-    """
-    distinct = "" if one_link_per_filing else "DISTINCT"
-    groups = links.groupBy(*keys).agg(
+
+def with_rounded_sums(groups: DataFrame) -> DataFrame:
+    """Turn the summed amounts into doubles, and add the ``RESTS``."""
+    rests = {column: money.rest(name) for name, column in RESTS.items()}
+    return groups.withColumns({**money.as_doubles(*SUMS), **rests})
+
+
+def roll_up(filings: Filings, within: Sequence[str] = (), rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """The records of raw filings, with their nine measures and the ``RESTS``."""
+    keys = [*within, *RECORD_NAMES]
+    # A record has one link per filing, which saves the shuffle of a distinct count.
+    records = _sum_up(link_filings(filings, within, rules=rules), keys, "count(nullif(filing, '')) AS filing_count")
+    outsized = outsized_lines(filings.transactions)
+    if not outsized.isEmpty():
+        owners, issuers = summarize_owners(filings.owners, within), summarize_issuers(filings.submissions, within)
+        exact = {name: F.col(name).withField("excess", F.col(f"outsized.{name}")) for name in SUMS}
+        sums = sum_outsized(outsized, join_parties(owners, issuers, within), within, SUMS)
+        records = records.join(sums, keys, "left").withColumns(exact)
+    typed = with_rounded_sums(records).withColumn("owner_type", classify.owner_type("person_name", rules))
+    return typed.select(*within, *RECORD_KEY, *MEASURES, *RESTS.values())
+
+
+def _sum_up(links: DataFrame, keys: Sequence[str], *more: str) -> DataFrame:
+    return links.groupBy(*keys).agg(
         *(money.total(name, times="copies").alias(name) for name in SUMS),
         F.expr(f"round(max(largest_value), {money.DECIMALS}) AS max_transaction_value"),
         F.expr("sum(coded_count * copies) AS transaction_count"),
-        F.expr(f"count({distinct} nullif(filing, '')) AS filing_count"),
         F.expr("max(role_score) AS role_score"),
         *map(F.expr, more),
     )
-    return groups.withColumns(money.as_doubles(*SUMS))
-
-
-def measure_records(
-    links: DataFrame, within: Sequence[str] = (), rules: ScoringRules = DEFAULT_RULES
-) -> DataFrame:
-    """One record per owner name, company name and ticker, from links without further columns."""
-    records = measure(links, [*within, *RECORD_NAMES], one_link_per_filing=True)
-    typed = records.withColumn("owner_type", classify.owner_type("person_name", rules))
-    return typed.select(*within, *RECORD_KEY, *MEASURES)
-
-
-def roll_up(filings: Filings, within: Sequence[str] = (), rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
-    """The records of raw filings, with their nine measures."""
-    return measure_records(link_filings(filings, within, rules=rules), within, rules)
 
 
 def owner_company_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each owner's reported activity at each company. Joint filers each get the full value."""
-    return roll_up(read_filings(spark, data_dir))
+    return roll_up(read_filings(spark, data_dir)).select(*RECORD_KEY, *MEASURES)

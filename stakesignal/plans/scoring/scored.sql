@@ -1,7 +1,7 @@
 -- The scored table of each population.
 -- uses: measures
 WITH ranked AS (
-    SELECT population, record.*, * EXCLUDE (population, record),
+    SELECT population, record.*, * EXCLUDE (population, record, exact_total, exact_market),
            (rank() OVER total + count(*) OVER total) / 2 / count(*) OVER everyone * 100 AS reported_value_pct,
            (rank() OVER market + count(*) OVER market) / 2 / count(*) OVER everyone * 100 AS open_market_value_pct,
            (rank() OVER largest + count(*) OVER largest) / 2 / count(*) OVER everyone * 100 AS max_transaction_pct,
@@ -10,8 +10,8 @@ WITH ranked AS (
            if(record.owner_type = 'Entity', -5, 0)::BIGINT AS owner_type_adjustment
     FROM measures
     WINDOW everyone AS (PARTITION BY population),
-           total AS (PARTITION BY population ORDER BY total_reported_transaction_value),
-           market AS (PARTITION BY population ORDER BY open_market_transaction_value),
+           total AS (PARTITION BY population ORDER BY exact_total),
+           market AS (PARTITION BY population ORDER BY exact_market),
            largest AS (PARTITION BY population ORDER BY max_transaction_value),
            filings AS (PARTITION BY population ORDER BY filing_count),
            roles AS (PARTITION BY population ORDER BY role_score)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakesignal.functions import score
 from stakesignal.operators.quantiles import with_approximate_percentiles, with_percentiles
-from stakesignal.plans.scoring.rollup import roll_up
+from stakesignal.plans.scoring.rollup import RESTS, roll_up
 from stakesignal.rules import DEFAULT_RULES, ScoringRules
-from stakesignal.schemas import PERCENTILES, RECORD_KEY, SCORE, TIER, TOTAL
-from stakesignal.sources.scores_csv import in_score_order
-from stakesignal.sources.store import Table, publish
-from stakesignal.sources.tables import Filings, read_filings
+from stakesignal.schemas import PERCENTILES, RECORD_KEY, SCORE, SUBMISSIONS, TIER, TOTAL
+from stakesignal.sources.scores_csv import SCORES_CSV, in_score_order
+from stakesignal.sources.store import Store, Table, publish
+from stakesignal.sources.tables import Filings, holds_table, read_filings
 
 SCORES = Table("scores")
 
@@ -30,9 +30,11 @@ def score_records(
 ) -> DataFrame:
     """Score rows that have an ``owner_type`` and the nine measures.
 
-    Each value of the ``within`` columns is a population of its own.
+    Each value of the ``within`` columns is a population of its own. Sums that come with their
+    ``RESTS`` are ranked by their exact amounts.
     """
-    return with_score(with_percentiles(records, PERCENTILES, within), rules)
+    rests = {name: rest for name, rest in RESTS.items() if rest in records.columns}
+    return with_score(with_percentiles(records, PERCENTILES, within, rests), rules)
 
 
 def score_filings(
@@ -43,7 +45,15 @@ def score_filings(
 
 
 def landed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored table of a data folder, for jobs that go on working with it."""
+    """The scored table of a data folder, for jobs that go on working with it.
+
+    The output folder of a scoring job gives its published scores as they are. Raw tables in the
+    same folder may be newer than those, so they take precedence.
+    """
+    store = Store(spark, data_dir)
+    published = [table for table in (SCORES, SCORES_CSV) if table in store]
+    if published and not holds_table(store, SUBMISSIONS):
+        return store.read(published[0])
     return score_filings(read_filings(spark, data_dir))
 
 
@@ -58,7 +68,7 @@ def capacity_scores(
 def percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each record stands in the whole population on each of the five ranked measures."""
     records = roll_up(read_filings(spark, data_dir))
-    return with_percentiles(records, PERCENTILES).select(*RECORD_KEY, *PERCENTILES)
+    return with_percentiles(records, PERCENTILES, rests=RESTS).select(*RECORD_KEY, *PERCENTILES)
 
 
 def why_surfaced(spark: SparkSession, data_dir: str) -> DataFrame:

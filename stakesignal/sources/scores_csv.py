@@ -18,9 +18,12 @@ def in_score_order(scores: DataFrame) -> DataFrame:
 def read_scores_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load a scored CSV file, a folder of parts, or the output folder of a scoring job.
 
-    The schema is declared, so an owner called ``None`` or ``Nan`` stays text.
+    The schema is declared, so an owner called ``None`` or ``Nan`` stays text, and a damaged row is
+    an error. Lines may end in LF or CRLF, as the header does; line ends inside quotes stay as they are.
     """
     store = Store(spark, path)
     if SCORES_CSV in store:
         return store.read(SCORES_CSV)
-    return spark.read.load(path, "csv", SCORES_SCHEMA, **CSV_DIALECT)
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
+    return spark.read.load(path, "csv", SCORES_SCHEMA, **CSV_DIALECT | {"lineSep": line_end})

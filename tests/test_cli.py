@@ -1,5 +1,7 @@
 """The command line, from a folder of archives to a profile."""
 
+from pathlib import Path
+
 import pytest
 
 from stakesignal.cli import main
@@ -24,6 +26,8 @@ def call(spark, capsys, tmp_path):
 def test_score_then_screen_then_profile(call):
     report = call("score-archives --archives {0}/raw --quarter 2025q1 --output {0}/scores")
     assert "North Capital L.P." in report and "trans_pricepershare" in report
+    assert list(Path(call("locate --output {0}/scores").strip()).glob("*.csv"))
+    assert "only: input_columns" in call("locate --output {0}/scores --table absent", status=2)
 
     matches = call("screen --scores {0}/scores --output {0}/export --owner-types Entity --min-score 0 --tiers 4")
     assert "Agnew Kim" in matches and "North Capital" not in matches

@@ -152,6 +152,7 @@ def test_explanations_list_every_threshold_that_is_reached(spark):
 
 def test_money_and_score_text(check):
     check(display.money_text("x"), {2.5: "$2", 3.5: "$4", 1234566.5: "$1,234,566", -1234.6: "$-1,235"}, "double")
+    check(display.money_text("x"), {-0.3: "$-0", -0.5: "$-0", 0.0: "$0"}, "double")
     check(display.score_text("x"), {97.0: "97.0", None: "N/A"}, "double")
 
 

@@ -2,20 +2,37 @@
 
 import re
 from dataclasses import replace
+from itertools import permutations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stakesignal.plans.scoring.facts import filing_facts
 from stakesignal.plans.scoring.rollup import owner_company_rollup
-from stakesignal.plans.scoring.scores import SCORES, approx_capacity_scores, capacity_scores, landed_scores
+from stakesignal.plans.scoring.scores import (
+    SCORES,
+    approx_capacity_scores,
+    capacity_scores,
+    landed_scores,
+    percentile_ranks,
+)
 from stakesignal.rules import DEFAULT_RULES, Weights
 from stakesignal.schemas import OWNERS, PERCENTILES, RECORD_KEY, SCORE, SCORES_SCHEMA, TOTAL
 from stakesignal.sources.store import Store
 from stakesignal.sources.tables import MissingColumnError, read_table
 from tests import worked_example
-from tests.support import assert_matches_definition, by_definition, final_plan, write_tables
+from tests.support import (
+    assert_matches_definition,
+    by_definition,
+    final_plan,
+    header,
+    line,
+    owner,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -76,3 +93,37 @@ def test_approximate_percentiles_keep_order_and_stay_within_half_a_point(spark,
         assert (rough[name] - exact[name]).abs().max() <= 0.5
         per_value = rough[name].groupby(exact[measure])
         assert per_value.nunique().max() == 1 and per_value.first().is_monotonic_increasing
+
+
+def test_totals_that_round_to_one_double_are_still_ranked_apart(spark, tmp_path):
+    extras = {"A": "-0.000001", "B": "0", "C": "0", "D": "0.000001"}
+    lines = [line(name, 0, "S", "1", price) for name, extra in extras.items() for price in ("20000000000", extra)]
+    data_dir = write_tables(tmp_path, reporting_owners=[owner(name, name) for name in extras], nonderiv_trans=lines)
+    for job in (percentile_ranks, capacity_scores):
+        ranks = job(spark, data_dir).select("person_name", "reported_value_pct", "open_market_value_pct")
+        assert tuples(ranks) == [("A", 25, 25), ("B", 62.5, 62.5), ("C", 62.5, 62.5), ("D", 100, 100)]
+
+
+def test_values_beyond_any_decimal_add_up_exactly_in_any_order(spark, tmp_path):
+    prices = {str(number): order for number, order in enumerate(permutations(["1e25", "1e300", "-1e300"]))}
+    prices |= {"Cancels": ["1e20", "1e300", "7", "-1e300", "-1e20"], "Borrows": ["1e27", "-1e20"], "Plain": ["3"]}
+    lines = [line(name, 0, "G", "1", price) for name, own in prices.items() for price in own]
+    data_dir = write_tables(tmp_path, reporting_owners=[owner(name, name) for name in prices] * 2, nonderiv_trans=lines)
+    totals = owner_company_rollup(spark, data_dir).select("person_name", TOTAL, "gift_value", "grant_award_value")
+    expected = dict.fromkeys(prices, 2e25) | {"Cancels": 14.0, "Borrows": 1.9999998e27, "Plain": 6.0}
+    assert tuples(totals) == tuples((name, total, total, 0.0) for name, total in expected.items())
+
+
+def test_a_filing_that_is_only_large_as_a_product_is_spread_over_tasks(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        submissions=[header("A")],
+        reporting_owners=[owner("A", "JO")] * 2000,
+        nonderiv_trans=[line("A", 1, "S", "1", "1")] * 2000,
+    )
+    sizes = [row["count"] for row in filing_facts(spark, data_dir).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 * 2000 and max(sizes) <= sum(sizes) / 4
+
+
+def test_the_rollup_keeps_one_partitioning_for_both_joins(spark, example_dir, no_broadcasts):
+    assert final_plan(owner_company_rollup(spark, example_dir)).count("Exchange hashpartitioning") == 6

@@ -1,10 +1,12 @@
 """Screens on a stored scored table, and the CSV files that carry it."""
 
 import csv
+import re
 from pathlib import Path
 
 import pytest
 
+from stakesignal.plans.scoring.scores import SCORES
 from stakesignal.plans.screening import dashboard, saved
 from stakesignal.plans.screening.screen import BadPatternError, Screen, apply_screen
 from stakesignal.rules import TIERS
@@ -12,7 +14,7 @@ from stakesignal.schemas import SAVED_SCREENS, SCORED_COLUMNS, SCORES_SCHEMA
 from stakesignal.sources.scores_csv import EXPORT_CSV, SCORES_CSV, read_scores_csv
 from stakesignal.sources.store import Store, publish
 from tests import worked_example
-from tests.support import frame, tuples, write_tables
+from tests.support import final_plan, frame, tuples, write_tables
 
 # Made-up names with everything that a CSV dialect can get wrong.
 AWKWARD_NAMES = [
@@ -115,3 +117,25 @@ def test_each_saved_screen_gets_its_own_export(spark, tmp_path):
         "screen_id=1": ["O'Hara Jo", "Lee Sam"],
         "screen_id=2": ["North Capital L.P.", "Agnew Kim"],
     }
+
+
+def test_a_csv_with_crlf_line_ends_is_read_and_a_damaged_one_refused(spark, tmp_path):
+    best, path = worked_example.SCORES[0], tmp_path / "scores.csv"
+    rows = [(name, *best[1:]) for name in ("windows\r\nline", "two\nlines", "plain")]
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator="\r\n").writerows([SCORED_COLUMNS, *rows])
+    assert tuples(read_scores_csv(spark, str(path))) == tuples(rows)
+
+    # The score is deliberately damaged.
+    path.write_bytes(path.read_bytes().replace(f",{best[19]},Tier".encode(), b",9x,Tier"))
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+        apply_screen(read_scores_csv(spark, str(path))).collect()
+
+
+@pytest.mark.parametrize("table", [SCORES, SCORES_CSV], ids=lambda table: table.name)
+def test_published_scores_are_screened_without_scoring_again(spark, scores, tmp_path, configure, table):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    publish(scores, table, str(tmp_path))
+    assert tuples(dashboard.ranked_view(spark, str(tmp_path))) == tuples(dashboard.ranked_list(apply_screen(scores)))
+    (scan,) = re.findall("FileScan.*", final_plan(dashboard.signal_profiles(spark, str(tmp_path))))
+    assert "GreaterThanOrEqual(capacity_signal_score,50.0)" in scan
