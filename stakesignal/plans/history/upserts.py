@@ -1,8 +1,9 @@
 """Stored histories that take in one quarter of deliveries at a time.
 
 A quarter's winning versions are merged into the stored ones without reading those, so the cost of
-a merge follows the size of the quarter. The typed history is then published for readers. The three
-jobs can share one output folder, and then share the merged headers too.
+a merge follows the size of the quarter. A quarter is merged again whenever its input changes. The
+keys that it touches are then upserted into the typed history, and a run without new input writes
+nothing. The three jobs can share one output folder, and then share the merged headers too.
 """
 
 from collections.abc import Callable
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakesignal.operators.joins import hot_values
+from stakesignal.operators.lineage import materialize, scratch_scope
 from stakesignal.plans.history.versions import (
     FILING_HISTORY,
     HEADER_VERSIONS,
@@ -26,8 +28,9 @@ from stakesignal.plans.history.versions import (
     type_trades,
 )
 from stakesignal.session import concurrently
+from stakesignal.sources.quarters import changed_quarters, quarter_marks
 from stakesignal.sources.store import Store, Table
-from stakesignal.sources.tables import landed_quarters, read_table, read_tables
+from stakesignal.sources.tables import read_table, read_tables
 
 
 def versions_table(versioning: Versioning) -> Table:
@@ -41,43 +44,74 @@ def rejects_table(versioning: Versioning) -> Table:
 
 
 def merge_quarter(store: Store, quarter: str, deliveries: dict[Versioning, DataFrame]) -> None:
-    """Merge the rows landed under one quarter, in one commit. Doing it again changes nothing."""
-    steps, progress = [], {}
+    """Merge the rows landed under one quarter. Doing it again changes nothing."""
+    steps = []
     for versioning, rows in deliveries.items():
-        rows = rows.where(F.col("archive_quarter") == quarter)
-        table = versions_table(versioning)
-        steps.append(partial(store.append, table, versioning.winners(rows)))
+        rows = _landed_in(rows, [quarter])
+        steps.append(partial(store.append, versions_table(versioning), versioning.winners(rows)))
         rejected = rows.where(~versioning.is_identified())
         steps.append(partial(store.replace, rejects_table(versioning), rejected, [quarter]))
-        progress[table.name] = sorted({*_merged_quarters(store, versioning), quarter})
     concurrently(store.spark, *steps)
-    store.commit(**progress)
 
 
-def _merged_quarters(store: Store, versioning: Versioning) -> list[str]:
-    return store.progress.get(versions_table(versioning).name, [])
+def _landed_in(rows: DataFrame, quarters: list[str]) -> DataFrame:
+    return rows.where(F.col("archive_quarter").isin(quarters))
+
+
+def _merge_changed(store: Store, deliveries: dict[Versioning, DataFrame]) -> None:
+    """Merge each quarter whose input is new or has changed, with one commit per quarter."""
+    marks, pending, split = {}, {}, {}
+    for source, rows in deliveries.items():
+        marks[source] = quarter_marks([rows])
+        pending[source] = changed_quarters(marks[source], _merged_input(store, source))
+        several = len(pending[source]) > 1
+        split[source] = materialize(_landed_in(rows, pending[source]), "archive_quarter") if several else rows
+    for quarter in sorted(set().union(*pending.values())):
+        due = [source for source in deliveries if quarter in pending[source]]
+        merge_quarter(store, quarter, {source: split[source] for source in due})
+        for source in due:
+            _merged_input(store, source)[quarter] = marks[source][quarter]
+        store.commit()
+
+
+def _merged_input(store: Store, versioning: Versioning) -> dict[str, int]:
+    return store.progress.setdefault(f"{versioning.table.name}_merged", {})
+
+
+def _touched_winners(store: Store, keys: dict[Versioning, DataFrame]) -> list[DataFrame]:
+    """The winners with the delivered keys. Owners and lines are also touched by their headers, which come with them."""
+    (source, touched), *_ = keys.items()
+    table = versions_table(source)
+    if source is HEADER_VERSIONS:
+        return [store.read(table, matching=touched)]
+    with_new_header = store.read(table, matching=keys[HEADER_VERSIONS]).select(*source.keys)
+    winners = materialize(store.read(table, matching=touched.union(with_new_header).distinct()))
+    filings = winners.select("accession_number").distinct()
+    return [winners, store.read(versions_table(HEADER_VERSIONS), matching=filings)]
 
 
 def _update_history(
     store: Store, data_dir: str, history: Table, sources: list[Versioning], build: Callable[..., DataFrame]
 ) -> DataFrame:
-    """Merge what is outstanding, then publish what ``build`` makes of the sources' winners.
-
-    The newest merged quarter is merged again, because rows may have been landed under it since.
-    """
+    """Merge what is outstanding, then upsert what ``build`` makes of the winners that the history hasn't seen."""
     deliveries = dict(zip(sources, read_tables(store.spark, data_dir, *(source.table for source in sources))))
-    closed = {source: _merged_quarters(store, source)[:-1] for source in sources}
-    for quarter in landed_quarters(deliveries.values()):
-        outstanding = {source: rows for source, rows in deliveries.items() if quarter not in closed[source]}
-        if outstanding:
-            merge_quarter(store, quarter, outstanding)
-    winners = (
-        store.read(versions_table(source)) if versions_table(source) in store else source.winners(rows)
-        for source, rows in deliveries.items()
-    )
-    published = store.replace(history, build(*winners))
-    store.commit()
-    return published
+    seen = {source: f"{source.table.name}_in_{history.name}" for source in sources}
+    with scratch_scope(store.spark):
+        _merge_changed(store, deliveries)
+        for source, rows in deliveries.items():
+            if versions_table(source) not in store:
+                store.append(versions_table(source), source.winners(rows))
+        unseen = {s: changed_quarters(_merged_input(store, s), store.progress.get(seen[s], {})) for s in sources}
+        if history not in store:
+            winners = [store.read(versions_table(source)) for source in sources]
+        elif any(unseen.values()):
+            keys = {s: _landed_in(rows, unseen[s]).select(*s.keys).distinct() for s, rows in deliveries.items()}
+            winners = _touched_winners(store, keys)
+        else:
+            return store.read(history)
+        store.upsert(history, build(*winners))
+        store.commit(**{seen[source]: dict(_merged_input(store, source)) for source in sources})
+    return store.read(history)
 
 
 def filing_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

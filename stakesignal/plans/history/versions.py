@@ -21,10 +21,6 @@ from stakesignal.schemas import LANDING_COLUMNS, OWNERS, SUBMISSIONS, TRANSACTIO
 from stakesignal.sources.store import Store, Table
 from stakesignal.sources.tables import landed_table, read_table
 
-FILING_HISTORY = Table("filing_history")
-OWNER_HISTORY = Table("owner_history")
-TRADE_HISTORY = Table("trade_history")
-
 
 @dataclass(frozen=True)
 class Versioning:
@@ -59,6 +55,10 @@ HEADER_VERSIONS = Versioning(SUBMISSIONS, ("accession_number",))
 OWNER_VERSIONS = Versioning(OWNERS, ("accession_number", "rptownercik"))
 LINE_VERSIONS = Versioning(TRANSACTIONS, ("nonderiv_trans_sk",))
 
+FILING_HISTORY = Table("filing_history", keys=HEADER_VERSIONS.keys)
+OWNER_HISTORY = Table("owner_history", keys=OWNER_VERSIONS.keys)
+TRADE_HISTORY = Table("trade_history", keys=LINE_VERSIONS.keys)
+
 
 def type_filings(headers: DataFrame) -> DataFrame:
     """The filing history: winning header rows with typed dates and display names."""

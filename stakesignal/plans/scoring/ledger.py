@@ -11,17 +11,18 @@ score, and per largest value for as long as a filing lacks its header or its lin
 there, the link stays in its record and its largest value can only grow.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stakesignal.functions import classify, money
-from stakesignal.operators.joins import skew_join
+from stakesignal.operators.joins import sparse_join
+from stakesignal.operators.lineage import materialize
 from stakesignal.plans.scoring import rollup
 from stakesignal.schemas import MEASURES, RECORD_KEY, RECORD_NAMES
-from stakesignal.session import concurrently
 from stakesignal.sources.store import Store, Table
 from stakesignal.sources.tables import Filings
 
@@ -37,31 +38,46 @@ def _balance(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*_ACCOUNT).agg(*sums, F.expr("max(settled_largest) AS settled_largest"))
 
 
-ISSUER_SUMMARIES = Table("issuer_summaries")
-OWNER_SUMMARIES = Table("owner_summaries")
-LINE_SUMMARIES = Table("line_summaries")
-LEDGER = Table("record_ledger", merge=_balance)
+class Books(NamedTuple):
+    """The stored summaries of the three filing tables, and the ledger."""
+
+    summaries: tuple[Table, ...]
+    ledger: Table
+
+
+def _books(partition_by: str | None) -> Books:
+    summaries = tuple(Table(f"{kind}_summaries", partition_by) for kind in ("issuer", "owner", "line"))
+    return Books(summaries, Table("record_ledger", partition_by, merge=_balance))
+
+
+# A micro-batch is only ever added, whereas a quarter is replaced when more of its rows arrive.
+BATCH_BOOKS, QUARTER_BOOKS = _books(None), _books("step")
 RECORD_MEASURES = Table("record_measures", keys=RECORD_KEY)
 
 
-def take_in(store: Store, arrivals: Filings) -> DataFrame:
-    """Store the summaries of raw rows that have a ``step``, and return the ledger entries they cause."""
-    added = concurrently(
-        store.spark,
-        lambda: store.append(ISSUER_SUMMARIES, rollup.summarize_issuers(arrivals.submissions, ["step"])),
-        lambda: store.append(OWNER_SUMMARIES, rollup.summarize_owners(arrivals.owners, ["step"])),
-        lambda: store.append(LINE_SUMMARIES, rollup.summarize_lines(arrivals.transactions, ["step"])),
+def summarize(arrivals: Filings) -> Filings:
+    """The per-filing summaries of raw rows that have a ``step``."""
+    return Filings(
+        rollup.summarize_issuers(arrivals.submissions, ["step"]),
+        rollup.summarize_owners(arrivals.owners, ["step"]),
+        rollup.summarize_lines(arrivals.transactions, ["step"]),
     )
-    touched = reduce(DataFrame.union, (rows.select("filing", "step") for rows in added)).distinct()
 
-    def before_and_after(table: Table) -> DataFrame:
+
+def entries_for(store: Store, books: Books, added: Iterable[DataFrame]) -> DataFrame:
+    """The ledger entries that some steps cause, given their summaries as stored."""
+    touched = materialize(reduce(DataFrame.union, (rows.select("filing", "step") for rows in added)).distinct())
+
+    def before_and_after(table: Table, *details: str) -> GroupedData:
         known = _up_to_each_step(store.read(table), touched)
-        return known.withColumn("sign", F.expr("explode(IF(arrived < step, array(-1L, 1L), array(1L)))"))
+        signed = known.withColumn("sign", F.expr("explode(IF(arrived < step, array(-1L, 1L), array(1L)))"))
+        return signed.groupBy(*state, "filing", *details)
 
     state = ["step", "sign"]
-    issuers = before_and_after(ISSUER_SUMMARIES).groupBy(*state, "filing", "company_name", "ticker")
-    owners = before_and_after(OWNER_SUMMARIES).groupBy(*state, "filing", "person_name")
-    lines = before_and_after(LINE_SUMMARIES).groupBy(*state, "filing")
+    issuer_table, owner_table, line_table = books.summaries
+    issuers = before_and_after(issuer_table, "company_name", "ticker")
+    owners = before_and_after(owner_table, "person_name")
+    lines = before_and_after(line_table)
     line_sums = _sums("line_count", "coded_count", "valued_count", amounts=list(rollup.SUMS))
     summaries = Filings(
         issuers.agg(*_sums("header_rows")),
@@ -83,13 +99,13 @@ def take_in(store: Store, arrivals: Filings) -> DataFrame:
     )
 
 
-def revised_records(store: Store, entries: DataFrame) -> DataFrame:
+def revised_records(store: Store, books: Books, entries: DataFrame) -> DataFrame:
     """The measures, after each ``step``, of the records that these entries of the stored ledger touch.
 
     ``vanished`` marks a record that has no link left.
     """
-    touched = entries.select(*RECORD_NAMES, "step").distinct()
-    ledger = store.read(LEDGER, matching=touched.drop("step").distinct())
+    touched = materialize(entries.select(*RECORD_NAMES, "step").distinct())
+    ledger = store.read(books.ledger, matching=touched.drop("step").distinct())
     largest = "greatest(settled_largest, IF(links > 0, provisional_largest, NULL))"
     return (
         _balance(_up_to_each_step(ledger, touched))
@@ -100,8 +116,9 @@ def revised_records(store: Store, entries: DataFrame) -> DataFrame:
             F.expr("max(IF(links > 0, role_score, NULL)) AS role_score"),
             F.expr("sum(links) = 0 AS vanished"),
         )
-        .withColumns({**money.as_doubles(*rollup.SUMS), "owner_type": classify.owner_type("person_name")})
-        .select("step", *RECORD_KEY, *MEASURES, "vanished")
+        .transform(rollup.with_rounded_sums)
+        .withColumn("owner_type", classify.owner_type("person_name"))
+        .select("step", *RECORD_KEY, *MEASURES, *rollup.RESTS.values(), "vanished")
     )
 
 
@@ -113,4 +130,4 @@ def apply_revisions(store: Store, revised: DataFrame) -> None:
 def _up_to_each_step(rows: DataFrame, touched: DataFrame) -> DataFrame:
     """For each touched key and ``step``, the key's rows that ``arrived`` in that step or before."""
     keys = [name for name in touched.columns if name != "step"]
-    return skew_join(rows.withColumnRenamed("step", "arrived"), touched, keys).where("arrived <= step")
+    return sparse_join(rows.withColumnRenamed("step", "arrived"), touched, keys).where("arrived <= step")

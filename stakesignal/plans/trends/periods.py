@@ -10,6 +10,7 @@ from stakesignal.functions.dates import quarter_label, quarter_of_label
 from stakesignal.plans.scoring import rollup
 from stakesignal.plans.scoring.scores import score_filings, score_records
 from stakesignal.schemas import RECORD_KEY, RECORD_NAMES, SCORE, TIER, TOTAL
+from stakesignal.sources.quarters import changed_quarters, quarter_marks
 from stakesignal.sources.store import Store, Table
 from stakesignal.sources.tables import Filings, landed_quarters, read_filings
 
@@ -22,14 +23,14 @@ def score_each_quarter(filings: Filings) -> DataFrame:
 
 
 def backfill_scores(store: Store, filings: Filings, rerun: Collection[str] = (), quarters_per_commit: int = 8) -> None:
-    """Add the quarters that the score history lacks, and replace those named in ``rerun``."""
-    done = set(store.progress.get("scored_quarters", []))
-    pending = sorted(set(landed_quarters([filings.owners])) - done | set(rerun))
+    """Score the quarters whose input is new or has changed, and those named in ``rerun``. Others stay untouched."""
+    marks, scored = quarter_marks(filings), store.progress.get("scored_input", {})
+    pending = sorted({*changed_quarters(marks, scored), *rerun})
     while pending or SCORE_HISTORY not in store:
         quarters, pending = pending[:quarters_per_commit], pending[quarters_per_commit:]
         store.replace(SCORE_HISTORY, score_each_quarter(filings.landed_in(quarters)), quarters)
-        done.update(quarters)
-        store.commit(scored_quarters=sorted(done))
+        scored = scored | {quarter: marks[quarter] for quarter in quarters if quarter in marks}
+        store.commit(scored_input=scored)
 
 
 def score_trailing_windows(filings: Filings, length: int = 4) -> DataFrame:

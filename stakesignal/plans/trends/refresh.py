@@ -7,27 +7,46 @@ from pyspark.sql import functions as F
 
 from stakesignal.operators.lineage import materialize, scratch_scope
 from stakesignal.plans.scoring import ledger
+from stakesignal.plans.scoring.ledger import QUARTER_BOOKS
 from stakesignal.plans.scoring.scores import score_records
-from stakesignal.schemas import MEASURES, RECORD_KEY, SCORE, TIER, TOTAL
+from stakesignal.schemas import RECORD_KEY, SCORE, TIER, TOTAL
 from stakesignal.session import concurrently
+from stakesignal.sources.quarters import changed_quarters, quarter_marks
 from stakesignal.sources.store import Store, Table
-from stakesignal.sources.tables import Filings, landed_quarters, read_filings
+from stakesignal.sources.tables import Filings, read_filings
 
 SCORE_SNAPSHOTS = Table("score_snapshots", partition_by="as_of_quarter")
 
 
-def post_new_quarters(store: Store, filings: Filings) -> None:
-    """Post the quarters after the last posted one to the ledger, all in one pass over their rows.
+def post_changed_quarters(store: Store, filings: Filings) -> None:
+    """Sum up the quarters whose input is new or has changed, and post the ledger from the first of them on.
 
-    A quarter is posted once, so it should be complete. ``stream_score_refresh`` follows an open one.
+    Later quarters are posted again from their stored summaries, and earlier ones stay untouched.
     """
-    posted = store.progress.get("posted_quarters", [])
-    is_new = F.col("archive_quarter") > max(posted, default="")
-    arrivals = filings.map(lambda rows: rows.where(is_new).selectExpr("*", "archive_quarter AS step"))
-    quarters = landed_quarters(arrivals)
-    if quarters or ledger.LEDGER not in store:
-        store.append(ledger.LEDGER, ledger.take_in(store, arrivals))
-        store.commit(posted_quarters=[*posted, *quarters])
+    marks, posted = quarter_marks(filings), store.progress.get("posted_input", {})
+    changed = changed_quarters(marks, posted)
+    if not changed and QUARTER_BOOKS.ledger in store:
+        return
+    arrivals = filings.landed_in(changed).map(lambda rows: rows.selectExpr("*", "archive_quarter AS step"))
+    writes = zip(QUARTER_BOOKS.summaries, ledger.summarize(arrivals))
+    summaries = concurrently(store.spark, *(partial(store.replace, *write, changed) for write in writes))
+
+    posted, since = posted | marks, min(changed, default="")
+    affected = [quarter for quarter in posted if quarter >= since]
+    entries = ledger.entries_for(store, QUARTER_BOOKS, (rows.where(F.col("step") >= since) for rows in summaries))
+    store.replace(QUARTER_BOOKS.ledger, entries, affected)
+    if changed and since <= store.progress.get("as_of_quarter", ""):
+        _rewind(store, max(posted.keys() - affected, default=""))
+    store.commit(posted_input=posted)
+
+
+def _rewind(store: Store, quarter: str) -> None:
+    """Put the stored measures back to where they stood after a quarter, so that the later ones are done again."""
+    earlier = store.read(QUARTER_BOOKS.ledger).where(F.col("step") <= quarter).withColumn("step", F.lit(quarter))
+    then = ledger.revised_records(store, QUARTER_BOOKS, earlier).drop("step")
+    now = store.read(ledger.RECORD_MEASURES).select(*RECORD_KEY)
+    store.upsert(ledger.RECORD_MEASURES, then, replacing=now, delete_flag="vanished")
+    store.progress["as_of_quarter"] = quarter
 
 
 def snapshot_posted_quarters(store: Store) -> None:
@@ -37,11 +56,11 @@ def snapshot_posted_quarters(store: Store) -> None:
     quarters are scored together and then committed one by one.
     """
     finished = store.progress.get("as_of_quarter", "")
-    quarters = [quarter for quarter in store.progress["posted_quarters"] if quarter > finished]
+    quarters = sorted(quarter for quarter in store.progress["posted_input"] if quarter > finished)
     if not quarters and SCORE_SNAPSHOTS in store:
         return
-    entries = store.read(ledger.LEDGER).where(F.col("step") > finished)
-    revised = materialize(ledger.revised_records(store, entries).sortWithinPartitions("step"))
+    entries = store.read(QUARTER_BOOKS.ledger).where(F.col("step") > finished)
+    revised = materialize(ledger.revised_records(store, QUARTER_BOOKS, entries).sortWithinPartitions("step"))
     scores = score_records(_populations(store, revised, quarters), ["as_of_quarter"])
     scores = materialize(scores.sortWithinPartitions("as_of_quarter"))
     for quarter in quarters or [finished]:
@@ -63,7 +82,7 @@ def _populations(store: Store, revised: DataFrame, quarters: list[str]) -> DataF
         revised.withColumn("until", F.lead("step").over(Window.partitionBy(*RECORD_KEY).orderBy("step")))
         .withColumn("as_of_quarter", F.explode(F.lit(quarters).cast("array<string>")))
         .where("NOT vanished AND step <= as_of_quarter AND (until IS NULL OR as_of_quarter < until)")
-        .select("as_of_quarter", *RECORD_KEY, *MEASURES)
+        .drop("step", "until", "vanished")
     )
 
 
@@ -71,7 +90,7 @@ def incremental_score_refresh(spark: SparkSession, data_dir: str, output_dir: st
     """Update stored measures as each quarter lands and rescore everyone, keeping every snapshot."""
     store = Store(spark, output_dir)
     with scratch_scope(spark):
-        post_new_quarters(store, read_filings(spark, data_dir))
+        post_changed_quarters(store, read_filings(spark, data_dir))
         snapshot_posted_quarters(store)
     snapshots = store.read(SCORE_SNAPSHOTS)
     return snapshots.select("as_of_quarter", *RECORD_KEY, TOTAL, "transaction_count", "filing_count", SCORE, TIER)

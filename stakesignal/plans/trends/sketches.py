@@ -9,8 +9,9 @@ from stakesignal.functions.text import upper_code
 from stakesignal.plans.scoring.cleaning import value_transactions
 from stakesignal.rules import ALL, UNKNOWN_STATE
 from stakesignal.schemas import OWNERS, TRANSACTIONS
+from stakesignal.sources.quarters import changed_quarters, quarter_marks
 from stakesignal.sources.store import Store, Table
-from stakesignal.sources.tables import landed_quarters, read_table
+from stakesignal.sources.tables import read_table
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
@@ -51,13 +52,13 @@ def sketch_owners(owners: DataFrame) -> DataFrame:
 
 
 def update_sketches(store: Store, owners: DataFrame) -> DataFrame:
-    """Sketch the new quarters, and again the newest stored one, which may have grown; return all."""
-    closed = store.progress.get("sketched_quarters", [])[:-1]
-    recent = owners.where(~F.col("archive_quarter").isin(closed))
-    quarters = landed_quarters([recent])
-    sketches = store.replace(OWNER_SKETCHES, sketch_owners(recent), quarters)
-    store.commit(sketched_quarters=sorted([*closed, *quarters]))
-    return sketches
+    """Sketch the quarters whose input is new or has changed, and return all sketches."""
+    marks, sketched = quarter_marks([owners]), store.progress.get("sketched_input", {})
+    quarters = changed_quarters(marks, sketched)
+    if quarters or OWNER_SKETCHES not in store:
+        store.replace(OWNER_SKETCHES, sketch_owners(owners.where(F.col("archive_quarter").isin(quarters))), quarters)
+        store.commit(sketched_input=sketched | marks)
+    return store.read(OWNER_SKETCHES)
 
 
 def owners_between(sketches: DataFrame, first_quarter: str, last_quarter: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Keeping the published scores current while the three filing tables arrive separately."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakesignal.plans.archives.inspection import SCORING_COLUMNS
 from stakesignal.plans.scoring import ledger
+from stakesignal.plans.scoring.ledger import BATCH_BOOKS
 from stakesignal.plans.scoring.scores import SCORES, score_records
 from stakesignal.schemas import FILING_TABLES
+from stakesignal.session import concurrently
 from stakesignal.sources.scores_csv import in_score_order
 from stakesignal.sources.store import Store
 from stakesignal.sources.tables import Filings
@@ -16,10 +20,11 @@ from stakesignal.streaming.runner import Pace, run_streams
 def republish_scores(store: Store, *arrivals: DataFrame) -> None:
     """Revise the measures that a batch touches, then replace the scores of the whole population."""
     step = F.lit(f"{store.version:010d}")
-    entries = ledger.take_in(store, Filings(*arrivals).map(lambda rows: rows.withColumn("step", step)))
+    summaries = ledger.summarize(Filings(*arrivals).map(lambda rows: rows.withColumn("step", step)))
+    added = concurrently(store.spark, *(partial(store.append, *pair) for pair in zip(BATCH_BOOKS.summaries, summaries)))
     # No earlier state is ever asked for, so all batches share one step and their entries add up.
-    entries = store.append(ledger.LEDGER, entries.withColumn("step", F.lit("")))
-    ledger.apply_revisions(store, ledger.revised_records(store, entries))
+    entries = ledger.entries_for(store, BATCH_BOOKS, added).withColumn("step", F.lit(""))
+    ledger.apply_revisions(store, ledger.revised_records(store, BATCH_BOOKS, store.append(BATCH_BOOKS.ledger, entries)))
     store.replace(SCORES, in_score_order(score_records(store.read(ledger.RECORD_MEASURES))))
 
 

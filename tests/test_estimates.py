@@ -54,7 +54,7 @@ def test_distinct_owners_are_within_five_percent_for_any_range(spark, data_dir,
         assert figures == [len(owners[state][quarter]), about(state, quarter, quarter), about(state, "", quarter)]
 
     store = Store(spark, str(tmp_path))
-    assert store.locations(sketches.OWNER_SKETCHES)[:-1] == first_run[:-1]
+    assert store.locations(sketches.OWNER_SKETCHES) == first_run
     for state, count in sketches.owners_between(store.read(sketches.OWNER_SKETCHES), "2024q3", "2025q2").collect():
         assert count == about(state, "2024q3", "2025q2")
 

@@ -1,13 +1,16 @@
 """Jobs that keep state between runs: replays, stops and quarters that arrive out of order."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stakesignal.plans.history import upserts
 from stakesignal.plans.history.changes import issuer_name_history
 from stakesignal.plans.history.versions import HEADER_VERSIONS, LINE_VERSIONS, type_filings
 from stakesignal.plans.quality import deliveries
-from stakesignal.plans.scoring.ledger import RECORD_MEASURES
-from stakesignal.plans.trends import periods, refresh
+from stakesignal.plans.scoring.ledger import QUARTER_BOOKS, RECORD_MEASURES
+from stakesignal.plans.scoring.rollup import RESTS
+from stakesignal.plans.trends import periods, refresh, sketches
 from stakesignal.schemas import SUBMISSIONS, TRANSACTIONS
 from stakesignal.sources.store import Store
 from stakesignal.sources.tables import read_filings, read_table
@@ -91,7 +94,44 @@ def test_refresh_resumes_and_deletes_the_record_that_a_late_header_moves(spark,
     assert_matches_definition(snapshots, "incremental_score_refresh", data_dir)
     companies = snapshots.where("person_name = 'Sam'").select("as_of_quarter", "company_name")
     assert tuples(companies) == [("2025q1", "Nan"), ("2025q2", "Acme Corp"), ("2025q3", "Acme Corp")]
-    assert_matches_definition(Store(spark, output).read(RECORD_MEASURES), "owner_company_rollup", data_dir)
+    measures = Store(spark, output).read(RECORD_MEASURES).drop(*RESTS.values())
+    assert_matches_definition(measures, "owner_company_rollup", data_dir)
+
+
+def test_resumed_jobs_equal_fresh_runs_whichever_quarter_grows(spark, data_dir, tmp_path):
+    by_quarter = {
+        refresh.incremental_score_refresh: [refresh.SCORE_SNAPSHOTS, QUARTER_BOOKS.ledger, *QUARTER_BOOKS.summaries],
+        periods.quarterly_scores: [periods.SCORE_HISTORY],
+        sketches.approx_distinct_owners: [sketches.OWNER_SKETCHES],
+        upserts.filing_history_upsert: [],
+        upserts.owner_history_upsert: [],
+        upserts.trade_history_upsert: [upserts.rejects_table(LINE_VERSIONS)],
+    }
+
+    def resume(job) -> tuple[int, list[str]]:
+        """Check the result, and return the store's version and its folders of the first quarter of 2025."""
+        output = str(tmp_path / job.__name__)
+        result = job(spark, data_dir, output)
+        if job is sketches.approx_distinct_owners:
+            assert tuples(result) == tuples(job(spark, data_dir))
+        else:
+            assert_matches_definition(result, job.__name__, data_dir)
+        store = Store(spark, output)
+        return store.version, [path for table in by_quarter[job] for path in store.locations(table) if "2025q1" in path]
+
+    def deliver(*arrivals: tuple) -> list[tuple]:
+        for number, key, when in arrivals:
+            add_file(tmp_path / "data", "submissions", [header(number, issuercik=key, received_at=when)])
+            add_file(tmp_path / "data", "reporting_owners", [owner("B", "LEE", rptownercik=key, received_at=when)])
+            add_file(tmp_path / "data", "nonderiv_trans", [line("B", key, "S", "1", "500", received_at=when)])
+        with ThreadPoolExecutor(len(by_quarter)) as pool:
+            return list(zip(*pool.map(resume, by_quarter)))
+
+    _, first_quarter = deliver(("A", 10, at()))
+    newest_and_older = deliver(("B", 11, SUMMER), ("LATE", 2, SPRING))
+    assert newest_and_older[1] == first_quarter
+    assert deliver() == newest_and_older
+    deliver(("B", 12, at(days=-100)))
 
 
 def test_quarantined_and_accepted_lines_make_up_the_input(spark, data_dir, output):
