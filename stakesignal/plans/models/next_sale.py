@@ -96,10 +96,13 @@ def build_outlooks(activity: DataFrame, first: int, last: int) -> DataFrame:
     return known.select(*ID_PAIR, "outlook", "label", "features")
 
 
-def predict_sales(filings: Filings, store: Store) -> DataFrame:
-    """Predict the latest quarter from those before it, and store predictions, model and quality."""
+def predict_sales(filings: Filings, store: Store, training_quarters: int = TRAINING_QUARTERS) -> DataFrame:
+    """Predict the latest quarter from those before it, and store predictions, model and quality.
+
+    The model learns from the outcomes of the last ``training_quarters``. Features use the whole past.
+    """
     target = filings.submissions.agg(F.max(quarter_of_label("archive_quarter"))).first()[0] or 0
-    outlooks = materialize(build_outlooks(quarterly_activity(filings), target - TRAINING_QUARTERS, target))
+    outlooks = materialize(build_outlooks(quarterly_activity(filings), target - training_quarters, target))
     is_target = F.col("outlook") == target
     model = classifier.fit_classifier(outlooks.where(~is_target), len(FEATURES), regParam=0.005)
     predicted = classifier.with_probability(outlooks.where(is_target), model, "sale_probability")
@@ -109,6 +112,8 @@ def predict_sales(filings: Filings, store: Store) -> DataFrame:
     return predicted
 
 
-def next_quarter_sale_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def next_quarter_sale_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, training_quarters: int = TRAINING_QUARTERS
+) -> DataFrame:
     """The chance that each known owner sells at each company next quarter, tested on the latest one."""
-    return predict_sales(read_filings(spark, data_dir), Store(spark, output_dir))
+    return predict_sales(read_filings(spark, data_dir), Store(spark, output_dir), training_quarters)

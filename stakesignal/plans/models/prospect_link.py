@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakesignal.functions.text import name_key, name_words, present, strip, upper_code, zip5
-from stakesignal.operators.joins import skew_join
+from stakesignal.operators.joins import skew_join, tiled_left_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.operators.ordering import top_k
+from stakesignal.operators.similarity import edit_distance_join
 from stakesignal.plans.models import classifier
-from stakesignal.plans.research.matching import nearest_in_area
+from stakesignal.plans.research.matching import MAX_EDITS
 from stakesignal.schemas import LINK_REVIEWS, OWNERS, PROSPECTS
 from stakesignal.sources.store import Store
 from stakesignal.sources.tables import read_table, read_tables
@@ -86,17 +87,17 @@ def link_probabilities(compared: DataFrame, model: LogisticRegressionModel) -> D
 
 
 def best_matches(prospects: DataFrame, owners: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Each prospect's likeliest owner: the nearest name in their ZIP code, in their state or anywhere.
+    """Each prospect's likeliest owner, among all who ever filed under a name within two edits of theirs.
 
-    Looking everywhere finds people who have moved, and the model tells those from namesakes.
+    Every such owner is rated, wherever they live. That finds people who have moved, and the model
+    tells those from namesakes. A common name gives many pairs, which are spread over the tasks.
     """
-
-    def in_areas(rows: DataFrame, zipcode: str, state: str) -> DataFrame:
-        return rows.withColumn("area", F.explode(F.array(zip5(zipcode), upper_code(state), F.lit("anywhere"))))
-
-    listed = in_areas(prospects, "home_zipcode", "home_state")
-    filers = in_areas(owners, "rptowner_zipcode", "rptowner_state").withColumnRenamed("rptownername", "person_name")
-    candidates = materialize(nearest_in_area(listed, filers))
+    listed = materialize(prospects.select("prospect_id", name_key("full_name").alias("key")))
+    filers = owners.select("rptownercik", "rptownername").dropna().distinct()
+    filers = materialize(filers.select("rptownercik", name_key("rptownername").alias("key")))
+    similar = edit_distance_join(listed, filers, [], "key", MAX_EDITS).withColumnRenamed("right_text", "key")
+    near = materialize(skew_join(similar, filers, ["key"]).selectExpr("left_text AS key", "rptownercik").distinct())
+    candidates = materialize(tiled_left_join(near, listed, "key").select(PAIR))
     rated = link_probabilities(compare_pairs(candidates, prospects, owners), model)
     return top_k(rated, ["prospect_id"], [F.desc("match_probability"), "rptownercik"], 1).select(rated.columns)
 

@@ -62,6 +62,9 @@ COMPARISONS = (PRICE, OWNER_SIZE, COMPANY_SIZE)
 PRIOR_TRADES = 4
 MIN_VARIANCE = 0.05**2
 
+# No sound trade has a negative value, so the sign alone counts as this many standard deviations.
+NEGATIVE_DEPARTURE = -6.0
+
 _MOMENTS = ("n", "total", "squares")
 _TRADE_COLUMNS = (
     "nonderiv_trans_sk", "accession_number", "issuercik", "trade_date",
@@ -70,19 +73,20 @@ _TRADE_COLUMNS = (
 
 
 def rank_unusual_trades(trades: DataFrame, owners: DataFrame, store: Store) -> DataFrame:
-    """Every trade with a positive value, the most unusual first, with the main ``reason``.
+    """Every trade with a value, negative ones included, most unusual first, with the main ``reason``.
 
     The baselines are stored. A departure is null where the trade has no peers. Trades without value
     are left out because they can't drive a score.
     """
     trades, signers = concurrently(
         store.spark,
-        partial(materialize, trades.select(*_TRADE_COLUMNS)),
+        partial(materialize, trades.where("transaction_value <> 0").select(*_TRADE_COLUMNS)),
         partial(materialize, owners.select("accession_number", *ID_PAIR)),
     )
-    trades = trades.where("transaction_value > 0").selectExpr(
+    trades = trades.selectExpr(
         "*",
-        "ln(transaction_value) AS log_value",
+        f"IF(transaction_value < 0, {NEGATIVE_DEPARTURE}D, 0D) AS sign_departure",
+        "ln(abs(transaction_value)) AS log_value",
         "ln(abs(price)) AS log_price",
         f"IF(transaction_type IN {(PURCHASE, SALE)}, 'Market', transaction_type) AS pricing",
         "trunc(trade_date, 'quarter') AS season",
@@ -92,11 +96,12 @@ def rank_unusual_trades(trades: DataFrame, owners: DataFrame, store: Store) -> D
     for add_departure in judges:
         trades = add_departure(trades)
 
-    squares = " + ".join(f"coalesce(pow({way.departure}, 2), 0)" for way in COMPARISONS)
-    reasons = ", ".join(f"(abs({way.departure}), '{way.reason}')" for way in COMPARISONS)
+    departures = {way.departure: way.reason for way in COMPARISONS} | {"sign_departure": "negative value"}
+    squares = " + ".join(f"coalesce(pow({departure}, 2), 0)" for departure in departures)
+    reasons = ", ".join(f"(abs({departure}), '{reason}')" for departure, reason in departures.items())
     scored = trades.selectExpr(
         *_TRADE_COLUMNS,
-        *(way.departure for way in COMPARISONS),
+        *departures,
         f"sqrt({squares}) AS unusual_score",
         f"greatest((0D, 'no peers to compare with'), {reasons}).col2 AS reason",
     )

@@ -72,6 +72,17 @@ def test_the_link_model_ranks_held_out_pairs_and_scores_unknown_ones(spark, data
     strangers = prospect_link.compare_pairs(unknown_ids, prospects, owners)
     assert 0 < prospect_link.link_probabilities(strangers, saved).first().match_probability < 1
 
+    # Made-up namesakes: the one with the least id has another initial and lives in another city.
+    namesakes = write_tables(
+        tmp_path / "namesakes",
+        prospects=[{"prospect_id": 1, "full_name": "John A. Smith", "home_city": "Albany", "home_state": "NY"}],
+        reporting_owners=[
+            owner("A", f"SMITH JOHN {initial}", rptownercik=key, rptowner_city=city, rptowner_state="NY")
+            for key, (initial, city) in enumerate([("B", "BUFFALO"), ("C", "UTICA"), ("A", "ALBANY")])
+        ],
+    )
+    assert prospect_link.rated_prospect_matches(spark, namesakes, str(tmp_path)).first().rptownercik == 2
+
     flipped = _flipped(verdicts, "same_person", prospect_link.IS_HELD_OUT)
     refitted = prospect_link.fit_link_model(prospect_link.compare_pairs(verdicts, prospects, owners), flipped)
     assert refitted.coefficients.toArray() == pytest.approx(saved.coefficients.toArray(), abs=1e-6)
@@ -152,7 +163,9 @@ def test_planted_trades_rank_as_the_most_unusual(spark, tmp_path):
         for seller, shares in list(usual_shares.items()) * 30
     ]
     # A slipped decimal point with a usual value, and a small trader's sale of a size that is usual for others.
-    trades += [(2, 10, 2000), (1, 100_000, 20), (1, 100, 0)]
+    trades += [(2, 10, 2000), (1, 100_000, 20)]
+    # A trade without value, and a usual one but for its sign.
+    trades += [(1, 100, 0), (1, -100, 20)]
     sales = [
         line(f"A{key}", key, "S", str(shares), str(price), trans_date="06-JAN-2025")
         for key, (_, shares, price) in enumerate(trades)
@@ -164,12 +177,13 @@ def test_planted_trades_rank_as_the_most_unusual(spark, tmp_path):
         nonderiv_trans=[*sales, line("ORPHAN", 99, "S", "5", "5")],
     )
     ranked = sorted(unusual_trades.unusual_trade_model(spark, data_dir).collect())
-    assert [row.list_position for row in ranked] == list(range(1, 94))
-    assert {row.nonderiv_trans_sk: row.reason for row in ranked[:2]} == {
+    assert [row.list_position for row in ranked] == list(range(1, 95))
+    assert {row.nonderiv_trans_sk: row.reason for row in ranked[:3]} == {
         90: "price unusual for the company",
         91: "size unusual for the owner",
+        93: "negative value",
     }
-    assert ranked[1].unusual_score > 3 * ranked[2].unusual_score
+    assert ranked[1].unusual_score > 3 * ranked[3].unusual_score
     assert (ranked[-1].nonderiv_trans_sk, ranked[-1].reason) == (99, "no peers to compare with")
 
 
