@@ -11,7 +11,7 @@ from stakesignal.rules import GIFT, GRANT, PURCHASE, SALE
 
 ISSUER_DAY = ["issuercik", "trade_date"]
 
-_IS_MARKET_TRADE = f"""
+IS_MARKET_TRADE = f"""
     transaction_type IN {(PURCHASE, SALE)} AND price > 0 AND issuercik IS NOT NULL AND trade_date IS NOT NULL
 """
 _IS_UNPRICED = f"transaction_type IN {(GIFT, GRANT)} AND shares > 0 AND coalesce(price, 0) = 0"
@@ -19,14 +19,14 @@ _IS_UNPRICED = f"transaction_type IN {(GIFT, GRANT)} AND shares > 0 AND coalesce
 
 def day_prices(trades: DataFrame) -> DataFrame:
     """Each issuer's ``market_price`` per day: the median price of its open-market trades."""
-    medians = exact_median(trades.where(_IS_MARKET_TRADE), ISSUER_DAY, "price")
+    medians = exact_median(trades.where(IS_MARKET_TRADE), ISSUER_DAY, "price")
     return medians.selectExpr(*ISSUER_DAY, "median AS market_price")
 
 
 def find_price_outliers(trades: DataFrame, factor: float = 10.0, min_peers: int = 5) -> DataFrame:
     """Market trades priced more than ``factor`` times off their issuer's median of the month."""
     own = ["nonderiv_trans_sk", *ISSUER_DAY, "price", "transaction_value"]
-    market = materialize(trades.select(*own, "transaction_type")).where(_IS_MARKET_TRADE)
+    market = materialize(trades.where(IS_MARKET_TRADE).select(own))
     market = market.withColumn("month", F.trunc("trade_date", "month"))
     peers = ["issuercik", "month"]
     usual = exact_median(market, peers, "price").where(F.col("row_count") >= min_peers)
@@ -39,7 +39,7 @@ def find_price_outliers(trades: DataFrame, factor: float = 10.0, min_peers: int
 def estimate_unpriced(trades: DataFrame, max_age_days: int = 90) -> DataFrame:
     """Gifts and grants without a price, valued at the issuer's latest day price if that is recent."""
     own = ["nonderiv_trans_sk", "issuercik", "transaction_type", "trade_date", "shares"]
-    trades = materialize(trades.select(*own, "price"))
+    trades = materialize(trades.where(f"({IS_MARKET_TRADE}) OR ({_IS_UNPRICED})").select(*own, "price"))
     unpriced = trades.where(_IS_UNPRICED)
 
     # The as-of lookup runs on distinct days, so an issuer has at most two rows per calendar day.
