@@ -60,11 +60,12 @@ class LeakSearch:
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """One row per document: ``doc_id``, ``contaminated`` and ``leaks`` (``start``, ``end``, ``item_id``, ``similarity``).
+    """One row per document: ``doc_id``, ``contaminated`` and its ``leaks``.
 
+    A leak is (``start``, ``end``, ``item_id``, ``similarity``), in code points with the end excluded.
     A copy of a whole item is always found, and an edited one whenever a window of it is within the
-    radius. Positions count code points, the end excluded. An item shorter than a shingle only
-    matches a document with exactly its words; one without words matches nothing.
+    radius. An item shorter than a shingle only matches a document with exactly its words; one
+    without words matches nothing.
 
     Null and empty texts are clean, and long ones are searched in full. Only the text decides, so
     null ids and repeated rows are judged like any others. Equal items under different ids are all
@@ -109,7 +110,8 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     uses = items.select("item", F.explode("shingles").alias("shingle"))
     weights = uses.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
     shingles = F.collect_list(F.struct("shingle", "weight")).alias("shingles")
-    return materialize(items.drop("shingles").join(skew_join(uses, weights, ["shingle"]).groupBy("item").agg(shingles), "item"))
+    weighted = skew_join(uses, weights, ["shingle"]).groupBy("item").agg(shingles)
+    return materialize(items.drop("shingles").join(weighted, "item"))
 
 
 def _hash_items(shingle_words: int, texts: list[bytes]) -> pa.Array:

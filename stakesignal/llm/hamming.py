@@ -68,7 +68,7 @@ class SearchPlan:
         least[0] = 0
         choices = []
         for part in range(len(self.partitions)):
-            costs = self._costs(fingerprints, part)
+            costs = self.costs(fingerprints, part)
             options = [least[total::-1] + costs[: total + 1] for total in range(units + 1)]
             choices.append(np.array([option.argmin(axis=0) for option in options]))
             least = np.array([option.min(axis=0) for option in options])
@@ -78,7 +78,7 @@ class SearchPlan:
             left = left - spent[-1]
         return np.array(spent[::-1]) - 1
 
-    def _costs(self, fingerprints: np.ndarray, part: int) -> np.ndarray:
+    def costs(self, fingerprints: np.ndarray, part: int) -> np.ndarray:
         """Probes plus expected candidates for each threshold from -1 up, taking slices as independent."""
         bits = self.partitions[part]
         shares = np.zeros((self.radius + 1, len(fingerprints)))
@@ -92,6 +92,7 @@ class SearchPlan:
 
 def plan_search(fingerprints: DataFrame, radius: int) -> SearchPlan:
     """Partition the bits and gather histograms, from all fingerprints. Only sums of fixed size are collected."""
+    prepare_workers(fingerprints.sparkSession)
     moments = _summed(fingerprints, _bit_moments).reshape(65, 65)
     population = int(moments[64, 64])
     partitions = _group_bits(moments / max(population, 1), _partition_count(population, radius))
@@ -110,7 +111,6 @@ def hamming_links(fingerprints: DataFrame, radius: int, tile_rows: int = TILE_RO
     """
     if not 0 <= radius < 64:
         raise ValueError("the radius must be from 0 to 63")
-    prepare_workers(fingerprints.sparkSession)
     fingerprints = fingerprints.select("fingerprint")
     plan = plan_search(fingerprints, radius)
     routed = fingerprints.mapInArrow(partial(_route, plan), "cell bigint, fingerprint bigint, flips tinyint")
@@ -126,8 +126,8 @@ def _summed(fingerprints: DataFrame, tally: Callable[[np.ndarray], np.ndarray])
         counts = sum((tally(batch["fingerprint"].to_numpy()) for batch in batches), zeros)
         yield pa.record_batch({"slot": np.flatnonzero(counts), "tally": counts[counts != 0]})
 
-    total = zeros.copy()
-    for slot, count in fingerprints.mapInArrow(task_sums, "slot long, tally long").groupBy("slot").sum("tally").collect():
+    total, sums = zeros.copy(), fingerprints.mapInArrow(task_sums, "slot long, tally long")
+    for slot, count in sums.groupBy("slot").sum("tally").collect():
         total[slot] = count
     return total
 

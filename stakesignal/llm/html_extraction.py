@@ -38,7 +38,8 @@ def extract_articles(pages: DataFrame, winners: DataFrame | None = None) -> Data
     """
     prepare_workers(pages.sparkSession)
     winners = consensus_paths(pages) if winners is None else winners
-    rows = lookup_join(pages.select("page_id", "url", url_host().alias("host"), utf8("html")), winners, ["host"], "left")
+    hosted = pages.select("page_id", "url", url_host().alias("host"), utf8("html"))
+    rows = lookup_join(hosted, winners, ["host"], "left")
     extract = F.arrow_udf(_extract, "text string, path string, by_consensus boolean").asNondeterministic()
     return rows.select("page_id", "url", extract("html", "paths").alias("found")).select("page_id", "url", "found.*")
 

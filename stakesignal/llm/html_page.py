@@ -29,7 +29,9 @@ IMPLIED_ENDS = {
 }
 
 # Tags, and words of a class, id or role, that tell page furniture from content.
-FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
+)
 FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
     "commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot "
@@ -130,7 +132,8 @@ class Page:
         blocks = [block for part in parts for block in self.blocks[part.first : part.last]]
         if not parts[0].has_title and container.parent not in (None, self.root):
             above = self.blocks[container.parent.first : parts[0].first]
-            blocks = [(element, text) for element, text in above if element.tag == "h1" and not element.role][-1:] + blocks
+            titles = [(element, text) for element, text in above if element.tag == "h1" and element.role == CONTENT]
+            blocks = titles[-1:] + blocks
         # An article's own header holds its title, whereas that of the page holds the site's name.
         title_role = HEADER if container.traits.bonus > 1 else CONTENT
         return "\n".join(text for e, text in blocks if e.role <= (title_role if e.tag in HEADINGS else CONTENT))
@@ -249,7 +252,9 @@ def _traits(tag: str, attributes: str) -> Traits:
     classes = values.get("class", "").split()
     names = [*classes, values.get("id", ""), values.get("role", ""), values.get("itemprop", "")]
     words = {word.lower() for name in names if not _QUALIFYING_NAME.match(name) for word in _NAME_WORD.findall(name)}
-    if tag in FURNITURE_TAGS or (words & FURNITURE_WORDS and tag not in HEADINGS):
+    # Names say little about a heading, or about an article that is marked as in "post comments-open".
+    is_vouched_for = tag in HEADINGS or (tag in ("article", "main") and not CONTENT_WORDS.isdisjoint(names))
+    if tag in FURNITURE_TAGS or (words & FURNITURE_WORDS and not is_vouched_for):
         role = FURNITURE
     else:
         role = HEADER if tag == "header" or ("header" in words and tag in CONTAINERS) else CONTENT

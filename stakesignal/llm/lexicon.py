@@ -74,20 +74,22 @@ def learn_lexicons(examples: DataFrame, folds: int, base_rate: float) -> list[Le
     counts = examples.mapInArrow(partial(_count_terms, cells), schema).groupBy("term").sum(*cells).toDF("term", *cells)
     negative, positive = (F.expr(" + ".join(half)) for half in (cells[:folds], cells[folds:]))
     leaning = counts.where((positive >= MIN_DOCUMENTS) & (positive >= negative))
-    table = np.array(leaning.orderBy(F.desc(positive), "term").take(MAX_CANDIDATES), np.int64).reshape(-1, len(cells) + 1)
+    candidates = leaning.orderBy(F.desc(positive), "term").take(MAX_CANDIDATES)
+    table = np.array(candidates, np.int64).reshape(-1, len(cells) + 1)
     table = table[np.argsort(table[:, 0].astype(np.uint64))]
     terms, by_fold = table[:, 0].astype(np.uint64), table[:, 1:].T.reshape(2, folds, -1)
 
     totals = by_fold.sum(axis=1, keepdims=True)
     negatives, positives = np.concatenate([totals - by_fold, totals], axis=1)
     evidence = _evidence(positives, negatives, base_rate)
-    ballots = examples.where("label = 1").mapInArrow(partial(_vote, terms, evidence), "view long, term long, choice long")
+    voters = examples.where("label = 1")
+    ballots = voters.mapInArrow(partial(_vote, terms, evidence), "view long, term long, choice long")
     choices = np.full(evidence.shape, VOTES_PER_DOCUMENT)
     for view, term, choice in ballots.groupBy("view", "term").min("choice").collect():
         choices[view, term] = choice
     precision = positives / (positives + negatives + 2)
-    voted = choices < VOTES_PER_DOCUMENT
-    return [Lexicon(terms[own], weights[own], ranks[own] == 0) for own, weights, ranks in zip(voted, precision, choices)]
+    views = zip(choices < VOTES_PER_DOCUMENT, precision, choices)
+    return [Lexicon(terms[voted], weights[voted], ranks[voted] == 0) for voted, weights, ranks in views]
 
 
 def _evidence(positives: np.ndarray, negatives: np.ndarray, base_rate: float) -> np.ndarray:
@@ -121,7 +123,10 @@ def _count_terms(cells: list[str], batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _vote(terms: np.ndarray, evidence: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's first choices under each row of evidence. A word offers only its best term, on a tie the longest."""
+    """Each document's first choices in each *view*, a row of evidence.
+
+    A word offers only its best term, and of equally good ones the longest.
+    """
     orders = [np.lexsort((~terms & _WHOLE_WORD, -row))[: np.count_nonzero(row)] for row in evidence]
     for texts in chunks(text for batch in batches for text in batch["text"].to_pylist()):
         words = Words(texts, fold_disguised)
@@ -133,5 +138,5 @@ def _vote(terms: np.ndarray, evidence: np.ndarray, batches: Iterator[pa.RecordBa
             offers = standing[places].min(axis=0)[kinds]
             text, rank = _distinct_pairs(words.text_of[offers < len(order)], offers[offers < len(order)])
             choice = np.arange(len(text)) - np.searchsorted(text, text)
-            cast = choice < VOTES_PER_DOCUMENT
-            yield pa.record_batch({"view": np.full(cast.sum(), view), "term": order[rank[cast]], "choice": choice[cast]})
+            ballots = pa.record_batch({"view": np.full(len(rank), view), "term": order[rank], "choice": choice})
+            yield ballots.filter(choice < VOTES_PER_DOCUMENT)

@@ -91,8 +91,8 @@ def _quotas(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: int
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     targets = fill_targets(sources, budget, max_epochs).withColumn("whole", whole)
 
-    partial = targets.selectExpr("origin", "target - whole * source_size AS missing").where("missing > 0")
-    drawn = lookup_join(sized, partial, ["origin"]).groupBy("origin", "missing", "draw").agg(F.sum("size").alias("size"))
+    short = targets.selectExpr("origin", "target - whole * source_size AS missing").where("missing > 0")
+    drawn = lookup_join(sized, short, ["origin"]).groupBy("origin", "missing", "draw").agg(F.sum("size").alias("size"))
     block_width = 2**63 // (_BLOCKS_PER_PARTITION * shuffle_partitions(sized.sparkSession))
     so_far = running(drawn.withColumn("reached", F.col("size")), ["origin"], "draw", block_width, {"reached": F.sum})
     last = so_far.where("reached - size / 2 <= missing").groupBy("origin").agg(F.max("draw").alias("last_draw"))

@@ -111,7 +111,8 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
         def step(before: Column, place: Column) -> Column:
             enters, leaves = F.get(codes, place), F.coalesce(F.get(codes, place - window), F.lit(-1))
             counts = F.transform(
-                before["counts"], lambda count, code: count + (code == enters).cast("int") - (code == leaves).cast("int")
+                before["counts"],
+                lambda count, code: count + (code == enters).cast("int") - (code == leaves).cast("int"),
             )
             gained = F.get(gains, F.get(before["counts"], enters))
             lost = F.coalesce(F.get(gains, F.get(before["counts"], leaves) - 1), F.lit(0.0))

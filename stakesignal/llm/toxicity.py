@@ -109,7 +109,8 @@ def describe(texts: list[bytes], lexicon: Lexicon) -> dict[str, np.ndarray]:
     listed, pronoun = (np.isin(words.hashes[examples], _hashes_of(names)) for names in (INSULTS, SECOND_PERSON))
 
     features = {"log_words": np.log(lengths)}
-    for name, weights in {"listed": listed, "core": core, "learned": learned, "trusted": np.maximum(listed, core)}.items():
+    lexicons = {"listed": listed, "core": core, "learned": learned, "trusted": np.maximum(listed, core)}
+    for name, weights in lexicons.items():
         hits = np.flatnonzero((weights > 0)[kinds])
         owners, strengths = words.text_of[hits], weights[kinds[hits]]
         features[f"{name}_weight"] = np.bincount(owners, strengths, len(texts))
@@ -171,7 +172,8 @@ def _feature_rows(lexicon: Lexicon, texts: list[bytes]) -> pa.Array:
 
 
 def _features(docs: DataFrame, lexicon: Lexicon) -> Column:
-    return array_to_vector(per_text(docs.sparkSession, partial(_feature_rows, lexicon), "array<double>")).alias("features")
+    values = per_text(docs.sparkSession, partial(_feature_rows, lexicon), "array<double>")
+    return array_to_vector(values).alias("features")
 
 
 def _with_raw_score(described: DataFrame, trees: GBTClassificationModel) -> DataFrame:

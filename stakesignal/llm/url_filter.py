@@ -98,7 +98,9 @@ def mine_block_rules(
     model = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(spark)).fit(baskets)
     itemsets = materialize(
         model.freqItemsets.selectExpr(
-            f"sort_array(array_remove(items, '{BLOCK}')) AS tokens", f"array_contains(items, '{BLOCK}') AS blocked", "freq"
+            f"sort_array(array_remove(items, '{BLOCK}')) AS tokens",
+            f"array_contains(items, '{BLOCK}') AS blocked",
+            "freq",
         ).where(F.size("tokens").between(1, max_tokens))
     )
     counts = itemsets.groupBy("tokens").agg(F.expr("max(IF(blocked, freq, 0)) AS hits"), F.expr("max(freq) AS seen"))

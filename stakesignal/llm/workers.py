@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 import stakesignal
 from stakesignal.llm.corpus import text_or_empty
-from stakesignal.operators.lineage import scratch_path
-from stakesignal.sources.files import Folder
+from stakesignal.operators.lineage import shared_folder
+from stakesignal.sources.files import TemporaryFolder
 
 # Texts are worked on in chunks of about this size, which bounds a worker's arrays. No text is ever cut.
 CHUNK_BYTES = 1 << 20
@@ -32,7 +32,7 @@ def prepare_workers(spark: SparkSession) -> None:
     context = spark.sparkContext
     with _lock:
         if context.applicationId not in _prepared:
-            folder, name = Folder(spark, scratch_path(spark)), f"stakesignal-{uuid4().hex}.zip"
+            folder, name = TemporaryFolder(spark, shared_folder(spark)), f"stakesignal-{uuid4().hex}.zip"
             folder.create(name, _library_archive())
             context.addPyFile(f"{folder.path}/{name}")
             _prepared.add(context.applicationId)

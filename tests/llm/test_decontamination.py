@@ -39,7 +39,8 @@ def test_multi_index_finds_every_fingerprint_within_the_radius(radius):
 @pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(size_step=1, shard_words=300)], ids=["ladder", "sharded"])
 def test_copies_are_found_and_clean_documents_left_alone(spark, search):
     items = {1: prose(1, 14), 2: prose(2, 59), 3: prose(3, 400), 4: prose(4, 5), 5: "two words", 6: "", 7: None}
-    benchmark = with_clashes(frame(spark, [*items.items(), (1, items[1]), (8, items[3]), (None, prose(5, 20))], BENCHMARK))
+    odd_items = [(1, items[1]), (8, items[3]), (None, prose(5, 20))]
+    benchmark = with_clashes(frame(spark, [*items.items(), *odd_items], BENCHMARK))
     before, words = f"\U0001f600 {prose(50, 40)} ", items[2].split()
     cases = [
         (before + items[1], [1]),
