@@ -87,7 +87,8 @@ def build_directory(loads: DataFrame, page_bytes: int) -> DataFrame:
     overfull = materialize(prefixes.agg((F.sum("bytes") > PAGES_PER_BUCKET * page_bytes).alias("split")).where("split"))
     global_depth = overfull.agg(F.max("depth") + 1).first()[0] or 0
 
-    directory = loads.sparkSession.sql("SELECT 0L AS slot, 0 AS depth, 0L AS prefix")
+    one_slot = loads.sparkSession.range(1, numPartitions=1)
+    directory = one_slot.selectExpr("id AS slot", "int(id) AS depth", "id AS prefix")
     for _ in range(global_depth):
         halves = directory.join(F.broadcast(overfull), ["depth", "prefix"], "left")
         directory = halves.withColumn("half", F.explode(F.array(F.lit(0), F.lit(1)))).selectExpr(
