@@ -23,8 +23,6 @@ VOTES_PER_DOCUMENT = 3
 # A term needs so many positive documents, and this log-likelihood ratio against the base rate.
 MIN_DOCUMENTS = 2
 MIN_EVIDENCE = 4.0
-# The bound on the terms that are collected and put to the vote.
-MAX_CANDIDATES = 50_000
 
 # Digits that stand in for letters in disguised spellings such as "1d10t".
 LOOKALIKES = dict(zip("013457", "oieast"))
@@ -62,10 +60,11 @@ def word_terms(words: Words, chosen: np.ndarray) -> np.ndarray:
     return terms
 
 
-def learn_lexicons(examples: DataFrame, folds: int, base_rate: float) -> list[Lexicon]:
+def learn_lexicons(examples: DataFrame, folds: int, base_rate: float, max_terms: int) -> list[Lexicon]:
     """From ``text``, ``label`` and ``fold``: for each fold a lexicon learned without it, and last one from all.
 
-    ``base_rate`` is the share of the label 1, strictly between 0 and 1.
+    ``base_rate`` is the share of the label 1, strictly between 0 and 1. At most ``max_terms``, those
+    of the most positive documents, are collected and put to the vote.
     """
     prepare_workers(examples.sparkSession)
     examples = examples.select(utf8(), "label", "fold")
@@ -74,7 +73,7 @@ def learn_lexicons(examples: DataFrame, folds: int, base_rate: float) -> list[Le
     counts = examples.mapInArrow(partial(_count_terms, cells), schema).groupBy("term").sum(*cells).toDF("term", *cells)
     negative, positive = (F.expr(" + ".join(half)) for half in (cells[:folds], cells[folds:]))
     leaning = counts.where((positive >= MIN_DOCUMENTS) & (positive >= negative))
-    candidates = leaning.orderBy(F.desc(positive), "term").take(MAX_CANDIDATES)
+    candidates = leaning.orderBy(F.desc(positive), "term").take(max_terms)
     table = np.array(candidates, np.int64).reshape(-1, len(cells) + 1)
     table = table[np.argsort(table[:, 0].astype(np.uint64))]
     terms, by_fold = table[:, 0].astype(np.uint64), table[:, 1:].T.reshape(2, folds, -1)

@@ -25,7 +25,6 @@ from stakesignal.llm.workers import per_text
 from stakesignal.operators.lineage import materialize, release
 
 THRESHOLD = 0.5
-MAX_EXAMPLES = 20_000
 
 # The trees are fitted on all folds but the first, which calibrates them.
 FOLDS = 4
@@ -57,18 +56,19 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = 0
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 50_000, seed: int = 0
 ) -> ToxicityModel:
     """Fit a model to the whole texts of at most ``max_examples`` labelled ids, drawn by a seeded hash.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null ids and labels are left out. A text that
-    is labelled several times is toxic if any label says so. With no usable label every score is 0.
+    is labelled several times is toxic if any label says so. With no usable label every score is 0. The
+    learned lexicon is chosen from at most ``max_terms`` words and stems.
     """
     examples = _examples(docs, labels, max_examples, seed)
     base_rate, for_trees = examples.agg(F.avg("label"), F.count_if(F.col("fold") > 0)).first()
     if not for_trees or base_rate in (0, 1):
         return ToxicityModel(base_rate or 0.0)
-    *unseen, lexicon = learn_lexicons(examples, FOLDS, base_rate)
+    *unseen, lexicon = learn_lexicons(examples, FOLDS, base_rate, max_terms)
     by_fold = (
         examples.where(F.col("fold") == fold).select("label", "fold", _features(examples, unseen[fold]))
         for fold in range(FOLDS)
