@@ -45,6 +45,8 @@ CONTENT_WORDS = frozenset("article body content entry main post story text".spli
 UPWARD_SHARE = 0.5
 LINK_WEIGHT = 0.05
 ARTICLE_BONUS, HINT_BONUS = 3.0, 1.4
+# Text that shares its container with a main heading counts this many times more.
+TITLED_TEXT_BONUS = 1.5
 MENU_LINK_SHARE = 0.8
 
 CONTENT, HEADER, FURNITURE = range(3)
@@ -72,7 +74,7 @@ class Traits(NamedTuple):
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. Its subtree holds the page's blocks ``first:last``."""
+    """A block element. Its subtree holds the page's blocks ``first:last``; its *own* part ends at inner containers."""
 
     tag: str
     attributes: str
@@ -87,6 +89,8 @@ class Element:
     has_title: bool = False
     role: int = CONTENT
     score: float = 0.0
+    own_score: float = 0.0
+    own_title: bool = False
 
 
 class Page:
@@ -141,7 +145,7 @@ class Page:
     def _score(self) -> None:
         inner = self.elements[1:]
         for element in self.elements:
-            element.score = element.chars - (1 - LINK_WEIGHT) * element.link_chars
+            element.score = element.own_score = element.chars - (1 - LINK_WEIGHT) * element.link_chars
         for element in reversed(inner):
             parent = element.parent
             parent.chars += element.chars
@@ -151,8 +155,13 @@ class Page:
         for element in inner:
             element.role = max(element.parent.role, self._own_role(element))
         for element in reversed(inner):
-            if element.role == CONTENT:
-                element.parent.score += element.score * (UPWARD_SHARE if element.tag in CONTAINERS else 1)
+            parent = element.parent
+            if element.role == CONTENT and element.tag in CONTAINERS:
+                parent.score += element.score * UPWARD_SHARE
+            elif element.role == CONTENT:
+                parent.score += element.score
+                parent.own_score += element.own_score
+                parent.own_title |= element.own_title or element.tag == "h1"
 
     def _own_role(self, element: Element) -> int:
         is_menu = element.links > 1 and element.link_chars > MENU_LINK_SHARE * element.chars
@@ -268,7 +277,7 @@ def _traits(tag: str, attributes: str) -> Traits:
 
 
 def _merit(element: Element) -> float:
-    return element.score * element.traits.bonus * (HINT_BONUS if element.has_title else 1)
+    return (element.score + element.own_title * TITLED_TEXT_BONUS * element.own_score) * element.traits.bonus
 
 
 def _lineage(element: Element | None) -> list[Element]:

@@ -36,6 +36,9 @@ def own_text(markup: str) -> str:
         (f"<div class=part><p>{NOISE}</div><div class=other>x</div><div class=part><p>b</div>", f"{NOISE}\nb"),
         (f"<form><div class='page has-sidebar'><h1>T</h1><p>{A}</div></form>", f"T\n{A}"),
         (f"<div><p>{A}<ul><li><a href=1>x</a><li><a href=2>y</a></ul><p><a href=3>source</a></div>", f"{A}\nsource"),
+        (f"<main><div><h1>T</h1><p>{A}<p>{B}</div><div><p>{NOISE}</div></main>", f"T\n{A}\n{B}"),
+        (f"<table><tr><td><a href=1>x</a><br><a href=2>y</a><td><h2>T</h2>{A}<br>{B}<td>z", f"T\n{A}\n{B}"),
+        (f"<article class='post comments-open'><p>{A}</article><article class=comment><p>{NOISE}", A),
         ("<nav>x</nav><footer>y</footer>", ""),
         ("<div>" * 20_000 + "a&#" + "9" * 5000 + ";", "a\ufffd"),
     ],
