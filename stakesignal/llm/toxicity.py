@@ -29,6 +29,8 @@ THRESHOLD = 0.5
 # The trees are fitted on all folds but the first, which calibrates them.
 FOLDS = 4
 TREES, TREE_DEPTH, LEAF_EXAMPLES, STEP_SIZE = 15, 3, 3, 0.2
+# The gain of the best chance split falls with the number of examples. A split must beat this, over that number.
+CHANCE_GAIN = 10.0
 
 # Common insults, and the forms of "you", in English, German, French and Spanish.
 INSULTS = (
@@ -76,7 +78,12 @@ def train_toxicity_model(
     described = materialize(reduce(DataFrame.union, by_fold).hint("rebalance"))
     release(examples)
     booster = GBTClassifier(
-        maxIter=TREES, maxDepth=TREE_DEPTH, minInstancesPerNode=LEAF_EXAMPLES, stepSize=STEP_SIZE, seed=seed
+        maxIter=TREES,
+        maxDepth=TREE_DEPTH,
+        minInstancesPerNode=LEAF_EXAMPLES,
+        minInfoGain=CHANCE_GAIN / for_trees,
+        stepSize=STEP_SIZE,
+        seed=seed,
     )
     trees = booster.fit(described.where("fold > 0")).setPredictionCol("").setRawPredictionCol("")
     # One point at each end keeps the curve sensible if the calibration fold lacks a class.
