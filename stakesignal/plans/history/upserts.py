@@ -58,11 +58,12 @@ def _landed_in(rows: DataFrame, quarters: list[str]) -> DataFrame:
     return rows.where(F.col("archive_quarter").isin(quarters))
 
 
-def _merge_changed(store: Store, deliveries: dict[Versioning, DataFrame]) -> None:
+def _merge_changed(store: Store, deliveries: dict[Versioning, DataFrame], marks: dict[Versioning, dict]) -> None:
     """Merge each quarter whose input is new or has changed, with one commit per quarter."""
-    marks, pending, split = {}, {}, {}
+    pending, split = {}, {}
     for source, rows in deliveries.items():
-        marks[source] = quarter_marks([rows])
+        if not marks[source] and versions_table(source) not in store:
+            store.append(versions_table(source), source.winners(rows))
         pending[source] = changed_quarters(marks[source], _merged_input(store, source))
         several = len(pending[source]) > 1
         split[source] = materialize(_landed_in(rows, pending[source]), "archive_quarter") if several else rows
@@ -95,17 +96,20 @@ def _update_history(
 ) -> DataFrame:
     """Merge what is outstanding, then upsert what ``build`` makes of the winners that the history hasn't seen."""
     deliveries = dict(zip(sources, read_tables(store.spark, data_dir, *(source.table for source in sources))))
+    marks = {source: quarter_marks([rows]) for source, rows in deliveries.items()}
     seen = {source: f"{source.table.name}_in_{history.name}" for source in sources}
+
+    def unseen(source: Versioning) -> list[str]:
+        return changed_quarters(_merged_input(store, source), store.progress.get(seen[source], {}))
+
+    # Which keys an earlier run's merge touched can only be told while its input is still the same.
+    traceable = all(set(unseen(s)).isdisjoint(changed_quarters(_merged_input(store, s), marks[s])) for s in sources)
     with scratch_scope(store.spark):
-        _merge_changed(store, deliveries)
-        for source, rows in deliveries.items():
-            if versions_table(source) not in store:
-                store.append(versions_table(source), source.winners(rows))
-        unseen = {s: changed_quarters(_merged_input(store, s), store.progress.get(seen[s], {})) for s in sources}
-        if history not in store:
+        _merge_changed(store, deliveries, marks)
+        if history not in store or not traceable:
             winners = [store.read(versions_table(source)) for source in sources]
-        elif any(unseen.values()):
-            keys = {s: _landed_in(rows, unseen[s]).select(*s.keys).distinct() for s, rows in deliveries.items()}
+        elif any(map(unseen, sources)):
+            keys = {s: _landed_in(rows, unseen(s)).select(*s.keys).distinct() for s, rows in deliveries.items()}
             winners = _touched_winners(store, keys)
         else:
             return store.read(history)
