@@ -60,7 +60,7 @@ def repeated_lines(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame
     release(lines)
     order = sort_suffixes(suffixes)
     starts = suffixes.where("shortest IS NOT NULL").withColumn("place", F.struct("row_key", "line"))
-    starts = materialize(lookup_join(starts.drop("row_key", "line"), order.ranks(), ["position", "length"]))
+    starts = materialize(starts.drop("row_key", "line").join(order.ranks(), ["position", "length"]))
     copies = skew_join(starts.select("rank", "place"), _earliest_copies(starts, order), ["rank"])
     later = copies.where("place.row_key <> earliest.row_key OR place.line >= earliest.line + run_lines")
     covered = later.selectExpr("place.row_key", "explode(sequence(place.line, place.line + run_lines - 1)) AS line")

@@ -16,20 +16,27 @@ from pyspark.sql import functions as F
 from stakesignal.operators.joins import lookup_join, skew_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.operators.ordering import running
+from stakesignal.session import shuffle_partitions
+
+# A rank is hot if more suffixes share it than this, and than a task has on average.
+MIN_HOT_SUFFIXES = 1000
 
 _SUFFIX = ("position", "length", "digest")
 
 
 @dataclass(frozen=True)
 class SuffixArray:
-    """``levels[k]`` ranks by their first ``2 ** k`` symbols the suffixes that were still ``tied`` before."""
+    """``levels[k]`` ranks suffixes by their first ``2 ** k`` symbols, for the sequences that were not yet done.
+
+    A suffix is ``tied`` while a different one shares its rank, and ``settles`` at the level where that ends.
+    """
 
     levels: list[DataFrame]
     block_width: int
 
     def ranks(self) -> DataFrame:
         """Each ``position`` with its ``length`` and final ``rank``."""
-        return _settled(self.levels).select("position", "length", "rank")
+        return reduce(DataFrame.union, self.levels).where("settles").select("position", "length", "rank")
 
     def common_prefixes(self, pairs: DataFrame) -> DataFrame:
         """Add ``lcp`` to pairs of different suffixes, ``a`` and ``b``, each a struct of position and length.
@@ -56,29 +63,45 @@ def sort_suffixes(suffixes: DataFrame) -> SuffixArray:
     sorted so far. A rank drops out once a digest shows all its suffixes to be equal. So the passes
     shrink, copies cost no extra ones, and their number is the logarithm of the longest common prefix.
     """
+    total = suffixes.count()
     # Blocks of this width are about as many as they are large, which bounds every window.
-    block_width = isqrt(suffixes.count()) + 1
-    from_the_end = Window.partitionBy(F.col("position") + F.col("length")).orderBy("length")
+    block_width = isqrt(total) + 1
+    hot_size = max(MIN_HOT_SUFFIXES, total // shuffle_partitions(suffixes.sparkSession))
+    from_the_end = Window.partitionBy(F.expr("position + length")).orderBy("length")
+    whole = from_the_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
     suffixes = suffixes.withColumn("digest", F.bit_xor(F.xxhash64("symbol", "length")).over(from_the_end))
-    levels = [_refine(suffixes.selectExpr(*_SUFFIX, "0L AS rank", "symbol AS next"), block_width)]
-    while not levels[-1].where("tied").isEmpty():
-        known = 2 ** (len(levels) - 1)
-        current = _settled(levels).union(levels[-1].where("tied"))
-        onward = current.selectExpr(f"position - {known} AS position", f"length + {known} AS length", "rank AS next")
-        tied = levels[-1].where("tied").select(*_SUFFIX, "rank")
-        paired = lookup_join(tied, onward, ["position", "length"], "left").fillna(-1, ["next"])
-        levels.append(_refine(paired, block_width))
+    levels = [materialize(_split_hot(suffixes.selectExpr(*_SUFFIX, "0L AS rank", "symbol AS next"), block_width))]
+    while largest := levels[-1].where("tied").select("size").orderBy(F.desc("size")).first():
+        onward = F.lag("rank", 2 ** (len(levels) - 1), -1).over(from_the_end)
+        paired = levels[-1].withColumns({"next": onward, "open": F.bool_or("tied").over(whole)}).where("open")
+        is_hot = F.col("tied") & (F.col("size") > hot_size)
+        ranked = _split(paired.where(~is_hot))
+        if largest.size > hot_size:
+            ranked = ranked.union(_split_hot(paired.where(is_hot), block_width))
+        levels.append(materialize(ranked))
     return SuffixArray(levels, block_width)
 
 
-def _refine(suffixes: DataFrame, block_width: int) -> DataFrame:
-    """Split each ``rank`` by ``next``. Suffixes are counted first, so a frequent one is sorted as a single row."""
+def _split(suffixes: DataFrame) -> DataFrame:
+    """Split each tied ``rank`` by sorting its suffixes on ``next``. Settled suffixes pass through one by one."""
+    group = F.expr("IF(tied, rank, -1 - position)")
+    in_order = Window.partitionBy("group").orderBy("next")
+    equal = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    still_tied = F.min("digest").over(equal) < F.max("digest").over(equal)
+    return suffixes.withColumn("group", group).select(
+        *_SUFFIX,
+        (F.col("rank") + F.rank().over(in_order) - 1).alias("rank"),
+        F.count("*").over(equal).alias("size"),
+        still_tied.alias("tied"),
+        (F.col("tied") & ~still_tied).alias("settles"),
+    )
+
+
+def _split_hot(suffixes: DataFrame, block_width: int) -> DataFrame:
+    """``_split`` for ranks that no task could sort: equal pairs are counted, and the counts summed up in blocks."""
     tied = F.expr("min(digest) < max(digest) AS tied")
     groups = suffixes.groupBy("rank", "next").agg(F.count("*").alias("size"), tied)
     groups = running(groups.withColumn("through", F.col("size")), ["rank"], "next", block_width, {"through": F.sum})
-    placed = skew_join(suffixes, groups, ["rank", "next"])
-    return materialize(placed.selectExpr(*_SUFFIX, "rank + through - size AS rank", "tied"))
-
-
-def _settled(levels: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, levels).where("NOT tied")
+    placed = skew_join(suffixes.select(*_SUFFIX, "rank", "next"), groups, ["rank", "next"])
+    return placed.selectExpr(*_SUFFIX, "rank + through - size AS rank", "size", "tied", "NOT tied AS settles")

@@ -4,8 +4,8 @@ from os.path import commonprefix
 
 import pytest
 
+from stakesignal.llm import suffix_array
 from stakesignal.llm.line_dedup import drop_repeated_lines
-from stakesignal.llm.suffix_array import sort_suffixes
 from stakesignal.operators.lineage import materialize
 from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, frame
@@ -26,12 +26,13 @@ def without_later_runs(texts: list[str], min_chars: int, min_lines: int) -> list
     return results
 
 
-def test_ranks_and_common_prefixes_match_a_plain_sort(spark):
+def test_ranks_and_common_prefixes_match_a_plain_sort(spark, monkeypatch):
+    monkeypatch.setattr(suffix_array, "MIN_HOT_SUFFIXES", 1)
     picker = random.Random(3)
     sequences = [[5] * 11, [1, 2] * 5, [1, 2] * 5, *(picker.choices([1, 2, 900], k=size) for size in range(1, 12))]
     suffixes = dict(enumerate(row[skip:] for row in sequences for skip in range(len(row))))
     rows = [(position, suffix[0], len(suffix)) for position, suffix in suffixes.items()]
-    order = sort_suffixes(materialize(frame(spark, rows, "position bigint, symbol bigint, length int")))
+    order = suffix_array.sort_suffixes(materialize(frame(spark, rows, "position bigint, symbol bigint, length int")))
     ranks = [(place, len(own), sum(other < own for other in suffixes.values())) for place, own in suffixes.items()]
     assert_same_rows(order.ranks(), ranks)
 
