@@ -17,6 +17,7 @@ from stakesignal.plans.scoring.facts import filing_key
 from stakesignal.plans.scoring.outsized import outsized_lines, sum_outsized
 from stakesignal.rules import DEFAULT_RULES, UNKNOWN_NAME, UNKNOWN_TICKER, ScoringRules
 from stakesignal.schemas import MEASURES, RECORD_KEY, RECORD_NAMES
+from stakesignal.session import concurrently
 from stakesignal.sources.tables import Filings, read_filings
 
 UNKNOWN_ISSUER = {"company_name": UNKNOWN_NAME, "ticker": UNKNOWN_TICKER}
@@ -106,10 +107,13 @@ def with_rounded_sums(groups: DataFrame) -> DataFrame:
 def roll_up(filings: Filings, within: Sequence[str] = (), rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """The records of raw filings, with their nine measures and the ``RESTS``."""
     keys = [*within, *RECORD_NAMES]
-    # A record has one link per filing, which saves the shuffle of a distinct count.
-    records = _sum_up(link_filings(filings, within, rules=rules), keys, "count(nullif(filing, '')) AS filing_count")
     outsized = outsized_lines(filings.transactions)
-    if not outsized.isEmpty():
+    all_fit, links = concurrently(
+        outsized.sparkSession, outsized.isEmpty, lambda: link_filings(filings, within, rules=rules)
+    )
+    # A record has one link per filing, which saves the shuffle of a distinct count.
+    records = _sum_up(links, keys, "count(nullif(filing, '')) AS filing_count")
+    if not all_fit:
         owners, issuers = summarize_owners(filings.owners, within), summarize_issuers(filings.submissions, within)
         exact = {name: F.col(name).withField("excess", F.col(f"outsized.{name}")) for name in SUMS}
         sums = sum_outsized(outsized, join_parties(owners, issuers, within), within, SUMS)
