@@ -5,6 +5,7 @@ Sources stay in tables throughout, so there may be any number of them.
 """
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +14,11 @@ from stakesignal.llm.corpus import WHITE_SPACE, text_or_empty
 from stakesignal.operators.joins import lookup_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.operators.ordering import number_rows, running
-from stakesignal.session import shuffle_partitions
 
 BUDGET = 1.5
 MAX_EPOCHS = 2
 SEED = 0
 
-_BLOCKS_PER_PARTITION = 4
-
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each ``source`` with a ``weight`` taken from the cycle in turn, in code point order with null last."""
@@ -93,7 +91,8 @@ def _quotas(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: int
 
     short = targets.selectExpr("origin", "target - whole * source_size AS missing").where("missing > 0")
     drawn = lookup_join(sized, short, ["origin"]).groupBy("origin", "missing", "draw").agg(F.sum("size").alias("size"))
-    block_width = 2**63 // (_BLOCKS_PER_PARTITION * shuffle_partitions(sized.sparkSession))
+    # With as many blocks of draws as a block has documents, neither level of the running sum is large.
+    block_width = 2**63 // (isqrt(sized.count()) + 2)
     so_far = running(drawn.withColumn("reached", F.col("size")), ["origin"], "draw", block_width, {"reached": F.sum})
     last = so_far.where("reached - size / 2 <= missing").groupBy("origin").agg(F.max("draw").alias("last_draw"))
     return materialize(targets.join(last, "origin", "left"))
