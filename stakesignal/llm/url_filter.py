@@ -7,24 +7,19 @@ labelled ones which combinations of tokens mean "block".
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakesignal.llm.association_rules import match_rules, mine_rules
 from stakesignal.llm.corpus import text_or_empty
 from stakesignal.llm.urls import url_host, url_path, url_query
-from stakesignal.operators.joins import lookup_join, skew_join
-from stakesignal.operators.lineage import materialize
-from stakesignal.session import shuffle_partitions
+from stakesignal.operators.joins import skew_join
 
 ALLOW, BLOCK = "allow", "block"
 
 # Words in a host name that mark gambling, adult, drug, spam and advertising sites.
 UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
-# FP-growth lists every subset of a frequent basket, so a longer URL is dealt into several baskets.
-BASKET_TOKENS = 10
-
 
 class ListedRule(NamedTuple):
     """A verdict on a host and its subdomains, for paths that start with ``path``."""
@@ -78,43 +73,13 @@ def mine_block_rules(
 ) -> DataFrame:
     """Rules (``tokens``, ``confidence``, ``support``, ``anchor``) mined from all rows of ``url`` and ``blocked``.
 
-    A rule needs up to ``max_tokens`` tokens. It holds for at least ``min_urls`` and a share
-    ``min_support`` of the baskets, with ``min_confidence``, and contains no shorter rule. Its anchor
-    is its rarest token. Rows with a null label are left out, repeated rows count each time, and
-    without blocked rows there are no rules.
+    A rule needs up to ``max_tokens`` tokens, from anywhere in a URL of any length. It holds for at
+    least ``min_urls`` and a share ``min_support`` of the rows, with ``min_confidence``, and contains
+    no shorter rule. Its anchor is its rarest token. Rows with a null label are left out, repeated
+    rows count each time, and without blocked rows there are no rules.
     """
-    spark = labelled.sparkSession
-    starts = f"sequence(1, greatest(size(tokens), 1), {BASKET_TOKENS})"
-    baskets = materialize(
-        labelled.where("blocked IS NOT NULL")
-        .select(url_tokens().alias("tokens"), "blocked")
-        .selectExpr(f"explode(transform({starts}, start -> slice(tokens, start, {BASKET_TOKENS}))) AS items", "blocked")
-        .selectExpr(f"IF(blocked, array_append(items, '{BLOCK}'), items) AS items")
-    )
-    total = baskets.count()
-    if total < min_urls:
-        return spark.sql("SELECT array('') AS tokens, 0D AS confidence, 0D AS support, '' AS anchor LIMIT 0")
-    support = max(min_support, (min_urls - 0.5) / total)
-    model = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(spark)).fit(baskets)
-    itemsets = materialize(
-        model.freqItemsets.selectExpr(
-            f"sort_array(array_remove(items, '{BLOCK}')) AS tokens",
-            f"array_contains(items, '{BLOCK}') AS blocked",
-            "freq",
-        ).where(F.size("tokens").between(1, max_tokens))
-    )
-    counts = itemsets.groupBy("tokens").agg(F.expr("max(IF(blocked, freq, 0)) AS hits"), F.expr("max(freq) AS seen"))
-    confident = counts.selectExpr("tokens", "hits / seen AS confidence", f"hits / {total} AS support").where(
-        (F.col("confidence") >= min_confidence) & (F.col("support") > 0)
-    )
-    frequencies = itemsets.where("size(tokens) = 1 AND NOT blocked").selectExpr("tokens[0] AS token", "freq")
-    rules = materialize(
-        skew_join(confident.withColumn("token", F.explode("tokens")), frequencies, ["token"])
-        .groupBy(confident.columns)
-        .agg(F.min(F.struct("freq", "token"))["token"].alias("anchor"))
-    )
-    implied = _matches(rules.selectExpr("tokens AS held"), rules).where("size(tokens) < size(held)")
-    return materialize(rules.join(implied.selectExpr("held AS tokens"), "tokens", "left_anti"))
+    examples = labelled.select(F.sort_array(url_tokens()).alias("held"), F.col("blocked").alias("positive"))
+    return mine_rules(examples.where("positive IS NOT NULL"), min_support, min_confidence, min_urls, max_tokens)
 
 
 def filter_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule] = ()) -> DataFrame:
@@ -129,7 +94,7 @@ def filter_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
     empty table gives no rows.
     """
     urls = pages.select("page_id", text_or_empty("url").alias("url"))
-    hits = _matches(urls.select("url", url_tokens().alias("held")), mined)
+    hits = match_rules(urls.select("url", url_tokens().alias("held")), mined)
     ranking = F.expr("struct(-confidence, -support, array_join(tokens, ' & ') AS mined_rule, confidence)")
     best = hits.groupBy("url").agg(F.min(ranking).alias("best"))
     judged = skew_join(urls, best, ["url"], "left").withColumn("listed", listed_rule(listed))
@@ -142,13 +107,3 @@ def filter_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
         "best.mined_rule",
         "best.confidence",
     )
-
-
-def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row with the rules whose tokens are all among those it has in ``held``.
-
-    The rules act as an inverted index: each is posted under its anchor alone, so a common token
-    leads to few of them.
-    """
-    posted = lookup_join(rows.withColumn("anchor", F.explode("held")), rules, ["anchor"])
-    return posted.where(F.size(F.array_except("tokens", "held")) == 0)

@@ -4,6 +4,8 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
 from stakesignal.llm.queries import LISTED_RULES
 from stakesignal.llm.url_filter import filter_urls, mine_block_rules, weak_labels
 from tests.llm.samples import prose, runs_python, with_clashes
@@ -13,6 +15,22 @@ LABELLED = "url string, blocked boolean"
 PAGES = "page_id bigint, url string"
 
 
+def rules_by_brute_force(rows: list[tuple[str, bool]], min_urls: int, min_confidence: float) -> dict:
+    """The confidence and support of every minimal rule of up to three tokens."""
+    baskets = []
+    for url, blocked in rows:
+        parts = zip(("host", "path"), url.removeprefix("http://").split("/", 1))
+        baskets.append(({f"{tag}:{word}" for tag, part in parts for word in re.findall("[a-z]+", part)}, blocked))
+    rules = {}
+    for size in (1, 2, 3):
+        for tokens in combinations(sorted(set().union(*(held for held, _ in baskets))), size):
+            labels = [blocked for held, blocked in baskets if held.issuperset(tokens)]
+            is_new = not any(set(shorter) < set(tokens) for shorter in rules)
+            if is_new and sum(labels) >= min_urls and sum(labels) / len(labels) >= min_confidence:
+                rules[tokens] = sum(labels) / len(labels), sum(labels) / len(rows)
+    return rules
+
+
 def test_longest_listed_rule_wins_and_odd_urls_are_allowed(spark):
     cases = [
         ("HTTP://WWW.Example.NET/en/A?x#y", "www.example.net", "/en/A", "example.net/en/", "allow"),
@@ -40,17 +58,7 @@ def test_mined_rules_match_brute_force_and_block_unseen_urls(spark):
         page = picker.choice(["prize", "about", "offer", "rare" if picker.random() < 0.05 else "help"])
         blocked = {first, second} == {"free", "win"} or page == "rare" or (page == "prize" and picker.random() < 0.97)
         rows.append((f"http://{first}-{second}.test/{page}", blocked))
-    baskets = []
-    for url, blocked in rows:
-        *host, page = re.findall("[a-z]+", url)[1:]
-        baskets.append(({f"path:{page}", *(f"host:{word}" for word in host)}, blocked))
-    expected = {}
-    for size in (1, 2, 3):
-        for tokens in combinations(sorted(set().union(*(held for held, _ in baskets))), size):
-            labels = [blocked for held, blocked in baskets if held >= set(tokens)]
-            is_new = not any(set(shorter) < set(tokens) for shorter in expected)
-            if is_new and sum(labels) >= 18 and sum(labels) >= 0.9 * len(labels):
-                expected[tokens] = sum(labels) / len(labels), sum(labels) / len(rows)
+    expected = rules_by_brute_force(rows, min_urls=18, min_confidence=0.9)
 
     rules = mine_block_rules(frame(spark, [*rows, ("http://x/", None)], LABELLED), min_support=0.03, min_confidence=0.9)
     assert {tuple(rule.tokens): (rule.confidence, rule.support) for rule in rules.collect()} == expected
@@ -59,6 +67,19 @@ def test_mined_rules_match_brute_force_and_block_unseen_urls(spark):
     assert_same_rows(verdicts, [(0, "block", "host:free & host:win"), (1, "allow", None), (2, "block", "path:prize")])
 
 
+@pytest.mark.parametrize("lengths", [(3, 16), (12, 16)], ids=["short and long", "only long"])
+def test_tokens_combine_however_far_apart_they_stand_in_long_urls(spark, lengths):
+    picker, rows = random.Random(8), []
+    for _ in range(400):
+        words = picker.sample("abcdefghijklmnopqrst", picker.randint(*lengths))
+        blocked = set(words) >= set("at") or set(words) >= set("bks") or picker.random() < 0.1
+        rows.append(("http://site.test/" + "/".join(words), blocked))
+    expected = rules_by_brute_force(rows, min_urls=30, min_confidence=0.9)
+    assert {("path:a", "path:t"), ("path:b", "path:k", "path:s")} <= set(expected)
+    rules = mine_block_rules(frame(spark, rows, LABELLED), min_urls=30, min_confidence=0.9)
+    assert {tuple(rule.tokens): (rule.confidence, rule.support) for rule in rules.collect()} == expected
+
+
 def test_a_long_url_that_repeats_is_mined_and_a_listed_rule_overrides(spark):
     long_url = "http://casino.test/" + prose(1, 60).replace(" ", "/")
     urls = [long_url] * 10 + ["http://news.test/"] * 10 + ["http://casino.org/fr/", None]
