@@ -37,18 +37,7 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_bits
     A bucket holds at most ``bucket_bytes``, and less if that is needed to keep all tasks busy. The
     result depends on neither that nor ``key_bits``: fewer bits only make the chains longer.
     """
-    partitions = shuffle_partitions(docs.sparkSession)
-    key = F.shiftleft(F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits), KEY_BITS - key_bits)
-    rows = docs.select(row_key(), collapse_white_space(text_or_empty()).alias("text")).withColumn("key", key)
-    loads = materialize(rows.groupBy("key").agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES).alias("bytes")))
-    capacity = min(bucket_bytes, 2 * (loads.agg(F.sum("bytes")).first()[0] or 0) // partitions)
-    page_bytes = max(capacity // PAGES_PER_BUCKET, 1)
-
-    directory = build_directory(loads, page_bytes)
-    owners = max(partitions, directory.agg(F.max("bucket")).first()[0] + 1)
-    overflowing = loads.where(F.col("bytes") > page_bytes).selectExpr("key", f"ceil(bytes / {page_bytes}) AS pages")
-    index = materialize(_chained(_routed(rows, directory, materialize(overflowing), owners)))
-    release(loads)
+    index = build_index(docs, bucket_bytes, key_bits)
     return lookup_join(index, materialize(_joined_pages(index)), ["owner", "key", "link"], "left").selectExpr(
         "row_key.doc_id",
         "coalesce(overall_least, least).doc_id AS keep_id",
@@ -64,6 +53,23 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return kept_rows(docs, exact_duplicates(docs))
 
 
+def build_index(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_bits: int = KEY_BITS) -> DataFrame:
+    """The written index: each ``row_key`` with its ``owner``, its ``key`` and its ``link`` in that key's chain."""
+    partitions = shuffle_partitions(docs.sparkSession)
+    key = F.shiftleft(F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits), KEY_BITS - key_bits)
+    rows = docs.select(row_key(), collapse_white_space(text_or_empty()).alias("text")).withColumn("key", key)
+    loads = materialize(rows.groupBy("key").agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES).alias("bytes")))
+    capacity = min(bucket_bytes, 2 * (loads.agg(F.sum("bytes")).first()[0] or 0) // partitions)
+    page_bytes = max(capacity // PAGES_PER_BUCKET, 1)
+
+    directory = build_directory(loads, page_bytes)
+    owners = max(partitions, directory.agg(F.max("bucket")).first()[0] + 1)
+    overflowing = loads.where(F.col("bytes") > page_bytes).selectExpr("key", f"ceil(bytes / {page_bytes}) AS pages")
+    index = materialize(_chained(_routed(rows, directory, materialize(overflowing), owners)))
+    release(loads)
+    return index
+
+
 def collapse_white_space(text: Column) -> Column:
     """Every run of ASCII white space as one space. Most texts only need their line feeds replaced."""
     flat = F.replace(text, F.lit("\n"), F.lit(" "))
@@ -102,10 +108,14 @@ def build_directory(loads: DataFrame, page_bytes: int) -> DataFrame:
 
 
 def _routed(rows: DataFrame, directory: DataFrame, overflowing: DataFrame, owners: int) -> DataFrame:
-    """Send each row to the ``owner`` of its bucket, or for an overflow page to one of the owners after it."""
+    """Send each row to the ``owner`` of its bucket, or for an overflow page to one of the owners after it.
+
+    The input partition takes part in choosing the page, so that even one repeated row is spread out.
+    Unlike a row's position, it is the same when a lost task is run again.
+    """
     slotted = rows.withColumn("slot", F.shiftright("key", KEY_BITS - directory.first().global_depth))
     placed = slotted.join(F.broadcast(directory.select("slot", "bucket")), "slot", "left")
-    page = F.coalesce(F.pmod(F.xxhash64("row_key"), "pages"), F.lit(0))
+    page = F.coalesce(F.pmod(F.xxhash64("row_key", F.spark_partition_id()), "pages"), F.lit(0))
     owner = ((F.col("bucket") + page) % owners).cast("int").alias("owner")
     paged = lookup_join(placed, overflowing, ["key"], "left").withColumn("overflows", F.isnotnull("pages"))
     return paged.select(owner, "key", "text", "row_key", "overflows").repartitionById(owners, "owner")

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakesignal.definitions import sql_definition
-from stakesignal.llm.exact_dedup import KEY_BITS, build_directory, drop_exact_duplicates, exact_duplicates
+from stakesignal.llm.exact_dedup import KEY_BITS, build_directory, build_index, drop_exact_duplicates, exact_duplicates
 from stakesignal.llm.queries import exact_duplicate_groups
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, prose, runs_python
 from tests.support import assert_same_rows, frame, tuples
@@ -46,6 +46,16 @@ def test_doubling_splits_only_overfull_buckets(spark):
     assert directory == [(0, 0, 3), (1, 1, 3), (2, 2, 2), (3, 2, 2), *((slot, 3, 1) for slot in range(4, 8))]
 
 
+def test_one_row_repeated_throughout_the_input_is_shared_among_owners(spark):
+    docs = spark.range(9600, numPartitions=32).selectExpr(
+        "IF(id % 2 = 0, NULL, id) AS doc_id", "IF(id % 2 = 0, 'same', string(id)) AS text"
+    )
+    loads = build_index(docs).where("row_key.no_id").groupBy("owner").count()
+    assert max(count for _, count in loads.collect()) <= 4800 / 3
+    twins = exact_duplicates(docs).where("doc_id IS NULL").groupBy("group_size", "kept").count()
+    assert_same_rows(twins, [(4800, True, 1), (4800, False, 4799)])
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     rows = [(2, "x  y", "en", "a", 4), (1, "x\ny", None, None, None), (5, "z", "de", "b", 1), (5, "z", "de", "b", 1)]
     docs = documents(spark, [*rows, (None, None), (None, "z")]).withColumn("tags", F.create_map(F.lit(1), F.lit(2)))
