@@ -17,7 +17,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stakesignal.llm.arrays import run_hashes, simhash, sorted_positions
@@ -79,21 +79,37 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """The documents that ``flag_contaminated`` finds clean, with all their columns."""
-    return without_rows(docs, find_leaks(docs, benchmark, search))
+    """The documents that ``flag_contaminated`` finds clean, with all their columns.
+
+    The last shard filters the documents as they are scanned, so a benchmark of one shard needs no join.
+    """
+    *earlier, last = _shards(_weighted_items(benchmark, search.shingle_words), search)
+    if earlier:
+        docs = without_rows(docs, _occurrences(docs, earlier, search))
+    return docs.where(F.size(_matches(last, search)) == 0)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """One row per verified occurrence: ``row_key``, ``item_id``, ``start``, ``end`` and ``similarity``."""
     items = _weighted_items(benchmark, search.shingle_words)
-    shards = max(1, ceil((items.agg(F.sum(F.size("words"))).first()[0] or 0) / search.shard_words))
-    found = []
-    for shard in range(shards):
-        matcher = _Matcher(items.where(F.pmod("item", F.lit(shards)) == shard).drop("item_ids").collect(), search)
-        matches = docs.select(row_key(), per_text(docs.sparkSession, matcher.match, _MATCHES).alias("matches"))
-        found.append(materialize(matches.select("row_key", F.inline("matches"))))
     names = items.select("item", F.explode("item_ids").alias("item_id"))
-    return skew_join(reduce(DataFrame.union, found), names, ["item"]).drop("item")
+    return skew_join(_occurrences(docs, _shards(items, search), search), names, ["item"]).drop("item")
+
+
+def _shards(items: DataFrame, search: LeakSearch) -> list[DataFrame]:
+    count = max(1, ceil((items.agg(F.sum(F.size("words"))).first()[0] or 0) / search.shard_words))
+    return [items.where(F.pmod("item", F.lit(count)) == shard).drop("item_ids") for shard in range(count)]
+
+
+def _matches(shard: DataFrame, search: LeakSearch) -> Column:
+    """The verified occurrences of a shard's items in ``text``."""
+    return per_text(shard.sparkSession, _Matcher(shard.collect(), search).match, _MATCHES)
+
+
+def _occurrences(docs: DataFrame, shards: list[DataFrame], search: LeakSearch) -> DataFrame:
+    """Each match with its ``row_key``. One shard's matches are written before the next shard is collected."""
+    passes = (docs.select(row_key(), _matches(shard, search).alias("matches")) for shard in shards)
+    return reduce(DataFrame.union, (materialize(found.select("row_key", F.inline("matches"))) for found in passes))
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """The benchmark items here are made up for the tests."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -75,6 +77,35 @@ def test_a_template_that_items_share_is_no_leak(spark):
     assert_same_rows(clean.select("doc_id", "text"), [(1, f"{template} {prose(7, 8)}")])
 
 
+def test_edited_items_are_found_about_as_often_as_by_brute_force(spark):
+    def shingles(words: list[str]) -> set[tuple[str, ...]]:
+        return set(zip(*(words[skip:] for skip in range(5))))
+
+    picker, items, rows, similar = random.Random(0), [], [], set()
+    for item in range(100):
+        words = prose(item, picker.randint(15, 80)).split()
+        items.append((item, " ".join(words)))
+        at, cut = picker.randrange(len(words)), len(words) // 8
+        edits = ["changed"], [], [words[at], *"five new words stand here".split()]
+        for copy in (*(words[:at] + edit + words[at + 1 :] for edit in edits), words[cut:], words[:-cut]):
+            text = " ".join([prose(1000 + len(rows), 30), *copy, prose(2000 + len(rows), 30)])
+            if len(shingles(words) & shingles(text.split())) / len(shingles(words)) >= 0.8:
+                similar.add(len(rows))
+            rows.append((len(rows), text))
+    flagged = flag_contaminated(documents(spark, rows), frame(spark, items, BENCHMARK)).where("contaminated")
+    found = {row.doc_id for row in flagged.collect()}
+    assert found <= similar and len(found) >= 0.95 * len(similar) > 300
+
+
+@pytest.mark.parametrize("shard_words", [100, 1000])
+def test_leaks_of_every_shard_are_dropped_and_a_single_shard_needs_no_join(spark, shard_words):
+    items = [(item, prose(item, 25)) for item in range(12)]
+    docs = documents(spark, [*items, *ODD_ROWS])
+    clean = drop_contaminated(docs, frame(spark, items, BENCHMARK), LeakSearch(shard_words=shard_words))
+    assert ("Join" in clean._jdf.queryExecution().executedPlan().toString()) == (shard_words < 12 * 25)
+    assert_same_rows(clean.select("doc_id", "text"), ODD_ROWS)
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, prose(1, 20))]), frame(spark, [(1, prose(1, 20))], BENCHMARK)
     assert flag_contaminated(docs, benchmark.limit(0)).collect() == [(1, False, [])]
