@@ -1,8 +1,9 @@
 """Learning from labelled documents which words and stems mark the positive class, in any language.
 
-A *term* is a word or its first few letters. Counting finds the terms that lean to the positive
-class. Most of them only happen to occur in a positive document or its copies, so each positive
-document then votes for the few that explain it best, and only terms with a vote enter the lexicon.
+A *term* is a word or its first few letters. Counting *mentions* finds the terms that lean to the
+positive class; a telling term recurs within a document, so this needs fewer labels than counting
+documents. Most of those terms only happen to occur in a positive document or its copies, so each
+positive document then votes for the few that explain it best, and only those enter the lexicon.
 """
 
 from collections.abc import Iterator
@@ -20,8 +21,9 @@ from stakesignal.llm.workers import chunks, prepare_workers, utf8
 
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 VOTES_PER_DOCUMENT = 3
-# A term needs so many positive documents, and this log-likelihood ratio against the base rate.
-MIN_DOCUMENTS = 2
+# A document counts for at most so many mentions of a term. A term needs more, so one document never makes it.
+MENTIONS_PER_DOCUMENT = 4
+# A term also needs this log-likelihood ratio against the base rate.
 MIN_EVIDENCE = 4.0
 
 # Digits that stand in for letters in disguised spellings such as "1d10t".
@@ -64,7 +66,7 @@ def learn_lexicons(examples: DataFrame, folds: int, base_rate: float, max_terms:
     """From ``text``, ``label`` and ``fold``: for each fold a lexicon learned without it, and last one from all.
 
     ``base_rate`` is the share of the label 1, strictly between 0 and 1. At most ``max_terms``, those
-    of the most positive documents, are collected and put to the vote.
+    with the most positive mentions, are collected and put to the vote.
     """
     prepare_workers(examples.sparkSession)
     examples = examples.select(utf8(), "label", "fold")
@@ -72,7 +74,7 @@ def learn_lexicons(examples: DataFrame, folds: int, base_rate: float, max_terms:
     schema = ", ".join(f"{name} bigint" for name in ["term", *cells])
     counts = examples.mapInArrow(partial(_count_terms, cells), schema).groupBy("term").sum(*cells).toDF("term", *cells)
     negative, positive = (F.expr(" + ".join(half)) for half in (cells[:folds], cells[folds:]))
-    leaning = counts.where((positive >= MIN_DOCUMENTS) & (positive >= negative))
+    leaning = counts.where((positive > MENTIONS_PER_DOCUMENT) & (positive >= negative))
     candidates = leaning.orderBy(F.desc(positive), "term").take(max_terms)
     table = np.array(candidates, np.int64).reshape(-1, len(cells) + 1)
     table = table[np.argsort(table[:, 0].astype(np.uint64))]
@@ -95,29 +97,32 @@ def _evidence(positives: np.ndarray, negatives: np.ndarray, base_rate: float) ->
     """Each term's log-likelihood ratio against the base rate, or 0 if it is too weak to count."""
     rate = (positives / np.maximum(positives + negatives, 1)).clip(1e-9, 1 - 1e-9)
     ratio = positives * np.log(rate / base_rate) + negatives * np.log((1 - rate) / (1 - base_rate))
-    return ratio * ((positives >= MIN_DOCUMENTS) & (ratio >= MIN_EVIDENCE) & (2 * rate >= 1 + base_rate))
+    return ratio * ((positives > MENTIONS_PER_DOCUMENT) & (ratio >= MIN_EVIDENCE) & (2 * rate >= 1 + base_rate))
 
 
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of two arrays of indexes, in sorted order."""
+def _counted_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of indexes, in sorted order, and how often each occurs."""
     packed = np.sort((left.astype(np.int64) << 32 | right).ravel())
-    packed = packed[np.diff(packed, prepend=-1) != 0]
-    return packed >> 32, packed & 0xFFFFFFFF
+    firsts = np.flatnonzero(np.diff(packed, prepend=-1))
+    return packed[firsts] >> 32, packed[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(packed))
 
 
 def _count_terms(cells: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each chunk of examples, how many documents of each label and fold hold each term."""
+    """For each chunk of examples, the mentions of each term in the documents of each label and fold."""
     for batch in batches:
         cell_of = batch["label"].to_numpy() * (len(cells) // 2) + batch["fold"].to_numpy()
         for texts in chunks(batch["text"].to_pylist()):
             words = Words(texts, fold_disguised)
             examples, kinds = words.vocabulary()
-            encoded = pa.array(word_terms(words, examples).ravel().view(np.int64)).dictionary_encode()
-            text, kind = _distinct_pairs(words.text_of, kinds)
-            term, text = _distinct_pairs(encoded.indices.to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)[:, kind], text)
-            known = len(encoded.dictionary)
-            counts = np.bincount(cell_of[text] * known + term, minlength=len(cells) * known).reshape(len(cells), known)
-            yield pa.record_batch([encoded.dictionary, *counts], ["term", *cells])
+            terms = word_terms(words, examples)
+            encoded = pa.array(terms.ravel().view(np.int64)).dictionary_encode()
+            codes = encoded.indices.to_numpy().reshape(terms.shape).take(kinds, axis=1)
+            is_own = codes != codes[-1]
+            is_own[-1] = True
+            term, text, mentions = _counted_pairs(codes[is_own], np.broadcast_to(words.text_of, codes.shape)[is_own])
+            known, mentions = len(encoded.dictionary), np.minimum(mentions, MENTIONS_PER_DOCUMENT)
+            counts = np.bincount(cell_of[text] * known + term, mentions, len(cells) * known).astype(np.int64)
+            yield pa.record_batch([encoded.dictionary, *counts.reshape(len(cells), known)], ["term", *cells])
             cell_of = cell_of[len(texts) :]
 
 
@@ -135,7 +140,7 @@ def _vote(terms: np.ndarray, evidence: np.ndarray, batches: Iterator[pa.RecordBa
             standing = np.full(len(terms) + 1, len(order))
             standing[order] = np.arange(len(order))
             offers = standing[places].min(axis=0)[kinds]
-            text, rank = _distinct_pairs(words.text_of[offers < len(order)], offers[offers < len(order)])
+            text, rank, _ = _counted_pairs(words.text_of[offers < len(order)], offers[offers < len(order)])
             choice = np.arange(len(text)) - np.searchsorted(text, text)
             ballots = pa.record_batch({"view": np.full(len(rank), view), "term": order[rank], "choice": choice})
             yield ballots.filter(choice < VOTES_PER_DOCUMENT)

@@ -31,6 +31,8 @@ FOLDS = 4
 TREES, TREE_DEPTH, LEAF_EXAMPLES, STEP_SIZE = 15, 3, 3, 0.2
 # The gain of the best chance split falls with the number of examples. A split must beat this, over that number.
 CHANCE_GAIN = 10.0
+# Split points are quantiles. Lexicon features are zero in most texts, so few of those fall where they matter.
+SPLIT_POINTS = 256
 
 # Common insults, and the forms of "you", in English, German, French and Spanish.
 INSULTS = (
@@ -80,6 +82,7 @@ def train_toxicity_model(
     booster = GBTClassifier(
         maxIter=TREES,
         maxDepth=TREE_DEPTH,
+        maxBins=SPLIT_POINTS,
         minInstancesPerNode=LEAF_EXAMPLES,
         minInfoGain=CHANCE_GAIN / for_trees,
         stepSize=STEP_SIZE,

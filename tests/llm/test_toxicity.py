@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakesignal.llm.lexicon import Lexicon
-from stakesignal.llm.queries import toxicity_scores
+from stakesignal.llm.queries import toxicity_model, toxicity_scores
 from stakesignal.llm.toxicity import describe, drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, prose, with_clashes
 from tests.support import assert_same_rows, frame
@@ -67,3 +67,11 @@ def test_held_out_quality_owes_nothing_to_held_out_labels(spark, data_root, tmp_
         "sum(toxic * predicted) / sum(toxic)", "sum(toxic * predicted) / sum(predicted)", "avg(score - toxic)"
     ).first()
     assert recall >= 0.88 and precision >= 0.95 and abs(bias) <= 0.02
+
+
+def test_a_few_hundred_labels_teach_languages_that_the_listed_insults_miss(spark, data_root):
+    docs, labels = (spark.read.parquet(str(data_root / f"sf0.1/{name}.parquet")) for name in ("documents", "labels"))
+    unseen = docs.join(spark.read.parquet(str(data_root / "sf0.01/documents.parquet")), "text", "left_anti")
+    scored = score_toxicity(unseen.join(labels, "doc_id"), toxicity_model(spark, str(data_root / "sf0.01")))
+    rejected = dict(scored.where("lang <> 'en'").groupBy("toxic").agg(F.expr("avg(int(toxicity >= 0.5))")).collect())
+    assert rejected[1] >= 0.6 and rejected[0] <= 0.02
