@@ -38,9 +38,9 @@ def plan_mix(
     until it is within half a document of its target. Documents are never cut.
 
     A null source is a source like any other, and one without a positive weight or without words gets
-    nothing. Null and empty texts have size 0. Rows equal in id and text count separately and get the
-    same number of copies; a null id is an ordinary one. The result doesn't depend on row order or
-    partitioning. Other columns are ignored, and an empty table gives no rows.
+    nothing. Null and empty texts have size 0. Rows equal in id and text all count, and are drawn
+    together as if they were one document; a null id is an ordinary one. The result doesn't depend on
+    row order or partitioning. Other columns are ignored, and an empty table gives no rows.
     """
     sized = _sized(docs, seed)
     planned = lookup_join(sized, _quotas(sized, weights, budget, max_epochs), ["origin"])
