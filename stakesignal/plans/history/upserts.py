@@ -35,7 +35,7 @@ from stakesignal.sources.tables import read_table, read_tables
 
 def versions_table(versioning: Versioning) -> Table:
     """The winning raw rows so far, which later deliveries are compared with."""
-    return Table(f"{versioning.table.name}_versions", merge=versioning.merge)
+    return Table(f"{versioning.table.name}_versions", merge=versioning.merge, sort_by=versioning.keys[0])
 
 
 def rejects_table(versioning: Versioning) -> Table:

@@ -49,7 +49,8 @@ class Table:
 
     ``merge`` combines rows that several appends wrote about the same thing. It must give the same
     result however the rows are batched, because it runs both on reading and on folding layers.
-    ``keys`` identify the rows of a table that is changed with ``upsert``.
+    ``keys`` identify the rows of a table that is changed with ``upsert``. Each file is sorted by
+    ``sort_by``, the column that rows are looked up by, so that Parquet's statistics can rule it out.
     """
 
     name: str
@@ -57,6 +58,7 @@ class Table:
     merge: Callable[[DataFrame], DataFrame] | None = None
     keys: tuple[str, ...] = ()
     file_format: str = "parquet"
+    sort_by: str | None = None
 
     @property
     def options(self) -> dict[str, str]:
@@ -93,7 +95,8 @@ class Store:
 
         ``matching`` holds distinct values of some key columns. It narrows the rows as they are
         scanned, so only the part that is asked for is shuffled. If it has the table's partition
-        column, the other partitions aren't read at all.
+        column, the other partitions aren't read at all. If it has the sort column, neither are the
+        row groups outside its range: a batch of recent ids skips the older layers.
         """
         if table not in self:
             raise LookupError(f"{self.folder.path} holds no table named {table.name}")
@@ -104,6 +107,9 @@ class Store:
             if table.partition_by in matching.columns:
                 wanted = [value for (value,) in matching.select(table.partition_by).distinct().collect()]
                 rows = rows.where(F.col(table.partition_by).isin(wanted))
+            if table.sort_by in matching.columns:
+                least, greatest = matching.agg(F.min(table.sort_by), F.max(table.sort_by)).first()
+                rows = rows.where(F.col(table.sort_by).between(F.lit(least), F.lit(greatest)))
             rows = sparse_join(rows, matching, matching.columns, "left_semi").select(rows.columns)
         if len(layers) > 1:
             rows = _merged(table, rows)
@@ -211,6 +217,8 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame, steps: int = 1) -> Layer:
         path = self._new_layer_path(table)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, (table.partition_by, table.sort_by)))
         writer = rows.write.format(table.file_format).options(**table.options)
         writer.save(f"{self.folder.path}/{path}", partitionBy=table.partition_by)
         if table.partition_by:

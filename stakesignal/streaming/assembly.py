@@ -15,10 +15,10 @@ from stakesignal.streaming.runner import Pace, run_streams
 
 LINE_KEY = ("nonderiv_trans_sk", "accession_number", "received_at")
 
-HEADER_ARRIVALS = Table("header_arrivals", merge=DataFrame.distinct)
-LINE_ARRIVALS = Table("line_arrivals", merge=DataFrame.distinct)
+HEADER_ARRIVALS = Table("header_arrivals", merge=DataFrame.distinct, sort_by="accession_number")
+LINE_ARRIVALS = Table("line_arrivals", merge=DataFrame.distinct, sort_by="accession_number")
 MATCHED_LINES = Table("matched_lines", keys=LINE_KEY)
-UNMATCHED_LINES = Table("unmatched_lines", keys=LINE_KEY)
+UNMATCHED_LINES = Table("unmatched_lines", keys=LINE_KEY, sort_by="nonderiv_trans_sk")
 
 
 def pair_with_headers(lines: DataFrame, headers: DataFrame, reach: int = MICROS_PER_DAY) -> DataFrame:

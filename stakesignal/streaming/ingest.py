@@ -16,7 +16,7 @@ from stakesignal.sources.store import Store, Table
 from stakesignal.sources.tables import landed_quarters, landed_table
 from stakesignal.streaming.runner import Pace, run_stream
 
-LANDED_FETCHES = Table("landed_fetches", merge=source.first_fetches)
+LANDED_FETCHES = Table("landed_fetches", merge=source.first_fetches, sort_by="archive_path")
 ROW_COUNTS = ("submission_rows", "owner_rows", "trans_rows")
 OVERLOOKED_PER_COMMIT = 1000
 

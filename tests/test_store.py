@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from tests.support import final_plan, frame, tuples
 
 PLAIN = Table("plain")
 PARTS = Table("parts", partition_by="key")
+SORTED = Table("sorted", sort_by="value")
 KEYED = Table("keyed", keys=("key",))
 SUMS = Table("sums", merge=lambda rows: rows.groupBy("key").agg(F.sum("value").alias("value")))
 
@@ -93,3 +95,20 @@ def test_a_lookup_prunes_partitions_and_shuffles_no_unfiltered_row(
     assert re.findall(r"Exchange|\w+Join", above_scan)[-1] == "BroadcastHashJoin"
     assert re.search(r"PartitionFilters: \[[^]]*part0", scan)
     assert tuples(found) == [("part0", 150_000)]
+
+
+def test_a_lookup_in_sorted_layers_pushes_its_key_range_into_the_scan(rows, reopen, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    store = reopen()
+    store.append(SORTED, rows(("c", 3), ("a", 1), ("none", None), ("b", 2)))
+    store.append(SORTED, rows(("g", 7), ("f", 6), ("e", 5), ("d", 4)))
+    files = [pq.ParquetFile(path).read()["value"].to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert [None, 1, 2, 3] in files and [4, 5, 6, 7] in files
+
+    def look_up(*values):
+        return store.read(SORTED, matching=rows(*(("", value) for value in values)).select("value"))
+
+    found = look_up(4, 6, None)
+    assert "GreaterThanOrEqual(value,4), LessThanOrEqual(value,6)" in final_plan(found)
+    assert tuples(found) == [("d", 4), ("f", 6)]
+    assert tuples(look_up()) == tuples(look_up(None)) == []
