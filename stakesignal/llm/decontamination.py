@@ -5,6 +5,9 @@ multi-index of the items. A hit within the radius is verified by an exact simila
 the item's shingle weight that the document has at that place. A shingle weighs less the more items
 share it, so that a common template doesn't count as a leak.
 
+No radius holds every copy that is similar enough, since an edit moves a fingerprint by chance. The
+rest are found through each item's rarest shingles, around which every possible start is measured.
+
 Words are runs of letters and digits in lower case, so spacing, case and punctuation hide nothing.
 The documents are never shuffled. A large benchmark is searched for one shard at a time.
 """
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 
 from stakesignal.llm.arrays import run_hashes, simhash, sorted_positions
 from stakesignal.llm.corpus import row_key, without_rows
+from stakesignal.llm.shingle_index import ROUNDING, AnchorIndex, distinct_weights, surroundings
 from stakesignal.llm.window_index import MultiIndex, window_fingerprints
 from stakesignal.llm.words import Words, fold_letter_or_digit
 from stakesignal.llm.workers import per_text
@@ -63,9 +67,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     """One row per document: ``doc_id``, ``contaminated`` and its ``leaks``.
 
     A leak is (``start``, ``end``, ``item_id``, ``similarity``), in code points with the end excluded.
-    A copy of a whole item is always found, and an edited one whenever a window of it is within the
-    radius. An item shorter than a shingle only matches a document with exactly its words; one
-    without words matches nothing.
+    An item is found, whatever the radius, if a passage up to a quarter longer than it has
+    ``min_similarity`` of its shingle weight. An item shorter than a shingle only matches a document
+    with exactly its words; one without words matches nothing.
 
     Null and empty texts are clean, and long ones are searched in full. Only the text decides, so
     null ids and repeated rows are judged like any others. Equal items under different ids are all
@@ -146,10 +150,20 @@ class _Item:
         shingles = np.array([entry.shingle for entry in row.shingles], np.int64).view(np.uint64)
         order = np.argsort(shingles)
         self.shingles, self.weights = shingles[order], np.array([entry.weight for entry in row.shingles])[order]
+        # Inserted words may stretch a copy by so many.
+        self.slack = len(self.words) // 4
+
+    def similarity(self, shared: np.ndarray) -> float:
+        """The share of the weight that the shingles with these distinct indexes have."""
+        return round(self.weights[shared].sum() / self.weights.sum(), 9)
+
+
+# A text, an item, the first and last word of the item's copy, and their similarity.
+_Occurrence = tuple[int, _Item, int, int, float]
 
 
 class _Matcher:
-    """One shard of the benchmark, indexed by window size."""
+    """One shard of the benchmark, indexed by window size and by anchor shingles."""
 
     def __init__(self, rows: list[Row], search: LeakSearch):
         self.search = search
@@ -166,6 +180,7 @@ class _Matcher:
         for size, sized in entries.items():
             self.indexes[size] = MultiIndex(np.array([entry[0] for entry in sized]), search.radius)
             self.origins[size] = np.array([entry[1:] for entry in sized]).T
+        self.anchors = AnchorIndex(((item.shingles, item.weights) for item in self.items), search.min_similarity)
 
     @property
     def _least_words(self) -> int:
@@ -174,12 +189,13 @@ class _Matcher:
     def match(self, texts: list[bytes]) -> pa.Array:
         words = Words(texts, fold_letter_or_digit)
         matches: list[list[tuple]] = [[] for _ in texts]
-        for text, item, first, last, similarity in (*self._whole_texts(words), *self._verified(words)):
+        near = list(self._verified(words))
+        for text, item, first, last, similarity in (*self._whole_texts(words), *near, *self._remaining(words, near)):
             origin = words.text_starts[text]
             matches[text].append((item.key, words.starts[first] - origin, words.ends[last] - origin, similarity))
         return pa.array(matches, pa.list_(_MATCH))
 
-    def _whole_texts(self, words: Words) -> Iterator[tuple[int, _Item, int, int, float]]:
+    def _whole_texts(self, words: Words) -> Iterator[_Occurrence]:
         for text in np.flatnonzero(np.diff(words.offsets) < self._least_words):
             first, end = words.offsets[text : text + 2]
             if item := self.short.get(words.hashes[first:end].tobytes()):
@@ -204,13 +220,13 @@ class _Matcher:
             found.append(np.array([self.origins[size][0, entries], texts[hits], words.offsets[texts[hits]]]))
         return np.unique(np.hstack(found).T, axis=0)
 
-    def _verified(self, words: Words) -> Iterator[tuple[int, _Item, int, int, float]]:
-        """Each occurrence as its text, item, first and last word, and similarity. Those of an item don't overlap."""
+    def _verified(self, words: Words) -> Iterator[_Occurrence]:
+        """The occurrences that have a window within the radius. Those of an item don't overlap."""
         width, taken_until = self.search.shingle_words, defaultdict(int)
         for number, text, start in self._candidates(words).tolist():
             item = self.items[number]
             # A near window may be a few words off, and inserted words stretch a copy.
-            length, slack = len(item.words), len(item.words) // 4
+            length, slack = len(item.words), item.slack
             if start + slack < taken_until[number] > words.offsets[text]:
                 continue
             low = max(start - slack, words.offsets[text], taken_until[number])
@@ -219,7 +235,45 @@ class _Matcher:
             opening = np.flatnonzero(places < len(item.shingles))[:1].sum()
             shared, seen_at = np.unique(places[: opening + length - width + 1 + slack], return_index=True)
             shared, seen_at = shared[shared < len(item.shingles)], seen_at[shared < len(item.shingles)]
-            similarity = round(item.weights[shared].sum() / item.weights.sum(), 9)
+            similarity = item.similarity(shared)
             if len(shared) and similarity >= self.search.min_similarity:
                 taken_until[number] = low + seen_at.max() + width
                 yield text, item, low + seen_at.min(), taken_until[number] - 1, similarity
+
+    def _remaining(self, words: Words, known: list[_Occurrence]) -> Iterator[_Occurrence]:
+        """All further occurrences, however far their fingerprints are from the item's."""
+        shingles, taken = run_hashes(words.hashes, self.search.shingle_words), defaultdict(list)
+        for _, item, first, last, _ in known:
+            taken[item].append((first, last))
+        for number, anchors in self.anchors.search(shingles):
+            item = self.items[number]
+            yield from self._around(anchors, item, words, shingles, taken[item])
+
+    def _around(
+        self, anchors: np.ndarray, item: _Item, words: Words, shingles: np.ndarray, taken: list[tuple[int, int]]
+    ) -> Iterator[_Occurrence]:
+        """An item's occurrences at its anchors, best first. They overlap neither each other nor the taken words."""
+        width, least = self.search.shingle_words, self.search.min_similarity
+        reach = len(item.words) + item.slack - width + 1
+        hits = surroundings(anchors, reach, len(shingles))
+        kinds, texts = sorted_positions(item.shingles, shingles[hits]), words.text_of[hits]
+        held = (kinds < len(item.shingles)) & (hits + width <= words.offsets[texts + 1])
+        hits, kinds, texts = hits[held], kinds[held], texts[held]
+        ends = np.searchsorted(hits, np.minimum(hits + reach, words.offsets[texts + 1]))
+        shares = (distinct_weights(kinds, item.weights, ends) / item.weights.sum()).round(9)
+        free = np.ones(len(hits), bool)
+
+        def take(first: int, last: int) -> None:
+            free[slice(*np.searchsorted(hits, [first - width + 1, last + 1]))] = False
+
+        for span in taken:
+            take(*span)
+        openings = np.flatnonzero(free & (shares >= least - ROUNDING))
+        for opening in openings[np.argsort(-shares[openings], kind="stable")].tolist():
+            if free[opening]:
+                passage = slice(opening, ends[opening])
+                shared, seen_at = np.unique(kinds[passage][np.minimum.accumulate(free[passage])], return_index=True)
+                if (similarity := item.similarity(shared)) >= least:
+                    span = hits[opening], hits[opening + seen_at.max()] + width - 1
+                    take(*span)
+                    yield texts[opening], item, *span, similarity

@@ -97,6 +97,31 @@ def test_edited_items_are_found_about_as_often_as_by_brute_force(spark):
     assert found <= similar and len(found) >= 0.95 * len(similar) > 300
 
 
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(min_similarity=0.5, radius=0)], ids=["default", "loose"])
+def test_every_passage_that_is_similar_enough_is_a_leak(spark, search):
+    def shingles(words: list[str]) -> set[tuple[str, ...]]:
+        return set(zip(*(words[skip:] for skip in range(5))))
+
+    picker, items, rows, similar = random.Random(1), [], [], {}
+    for item in range(60):
+        words = prose(item, picker.randint(15, 80)).split()
+        items.append((item, " ".join(words)))
+        own, at, part = shingles(words), picker.randrange(len(words)), len(words) // 6
+        stretched = ([*words[:at], *prose(500 + item, size).split(), *words[at:]] for size in (part, 3 * part))
+        for copy in (*stretched, words[part:], words[:-part], words[: 3 * part] * 3):
+            for padding in (0, 30):
+                text = prose(1000 + len(rows), padding).split() + copy + prose(2000 + len(rows), padding).split()
+                passages = (text[start : start + len(words) * 5 // 4] for start in range(len(text)))
+                if max(len(own & shingles(passage)) for passage in passages) / len(own) >= search.min_similarity:
+                    similar[len(rows)] = [item]
+                rows.append((len(rows), " ".join(text)))
+    docs, benchmark = documents(spark, rows), frame(spark, items, BENCHMARK)
+    flagged = flag_contaminated(docs, benchmark, search).where("contaminated").select("doc_id", "leaks.item_id")
+    assert len(similar) > 250 and dict(flagged.collect()) == similar
+    clean = drop_contaminated(docs, benchmark, search).select("doc_id", "text")
+    assert_same_rows(clean, [row for row in rows if row[0] not in similar])
+
+
 @pytest.mark.parametrize("shard_words", [100, 1000])
 def test_leaks_of_every_shard_are_dropped_and_a_single_shard_needs_no_join(spark, shard_words):
     items = [(item, prose(item, 25)) for item in range(12)]
