@@ -5,6 +5,8 @@ No repeat can cross a line that occurs only once, so the sequences that are sort
 neighbours: an *interval* in which the longest common prefix never falls below the run's length.
 The earliest copy in each interval stays. Intervals nest, and it is enough to visit those of the
 shortest qualifying runs that start or end at each line: these overlap to form the maximal runs.
+
+A line that is too short for a run may repeat by chance, so it only counts as boilerplate if it has many copies.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,24 +20,28 @@ from stakesignal.operators.ordering import running
 
 MIN_CHARS = 50
 MIN_LINES = 1
+BOILERPLATE_COPIES = 20
 
 _PADDING = " \t\r\v\f"
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = MIN_LINES) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = MIN_LINES, min_copies: int | None = None
+) -> DataFrame:
     """One row per document: ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and ``removed_runs``.
 
     A run of lines is deleted if it has at least ``min_lines`` lines and ``min_chars`` characters,
     line ends included, and also occurs earlier: under a smaller ``doc_id``, or higher up in the same
     text without overlapping its first copy. Lines end at line feeds and are compared without the
     white space around them. ``removed_runs`` gives line numbers from 0 as (``start``, ``end``), the
-    end excluded. The first occurrence of every line stays.
+    end excluded. With ``min_copies``, a line that occurs so often and isn't blank is a run by itself,
+    however short. The first occurrence of every line stays.
 
     Null and empty texts are returned as they are, and long ones are searched in full. Null ids come
     last, and a hash of the text orders rows with the same id. Rows equal in both are one document
     and all get its result. Other columns are ignored, and an empty table gives no rows.
     """
-    removals = repeated_lines(docs, min_chars, min_lines)
+    removals = repeated_lines(docs, min_chars, min_lines, min_copies)
     rows = lookup_join(docs.select(row_key(), "text"), removals, ["row_key"], "left").select(
         "row_key.doc_id", "text", _lines().alias("lines"), F.coalesce("removed", F.array()).alias("removed")
     )
@@ -51,21 +57,24 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines:
     )
 
 
-def repeated_lines(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_chars: int, min_lines: int, min_copies: int | None = None) -> DataFrame:
     """A written table of each ``row_key`` that loses lines, with their sorted numbers in ``removed``."""
     if min_chars < 2 or min_lines < 1:
         raise ValueError("a run needs at least one line and two characters")
     lines = materialize(_hashed_lines(docs))
-    suffixes = materialize(_stretches(_repeated_only(lines), min_chars, min_lines))
+    repeated = materialize(_repeated_only(lines))
     release(lines)
+    suffixes = materialize(_stretches(repeated, min_chars, min_lines))
     order = sort_suffixes(suffixes)
     starts = suffixes.where("shortest IS NOT NULL").withColumn("place", F.struct("row_key", "line"))
     starts = materialize(starts.drop("row_key", "line").join(order.ranks(), ["position", "length"]))
     copies = skew_join(starts.select("rank", "place"), _earliest_copies(starts, order), ["rank"])
     later = copies.where("place.row_key <> earliest.row_key OR place.line >= earliest.line + run_lines")
     covered = later.selectExpr("place.row_key", "explode(sequence(place.line, place.line + run_lines - 1)) AS line")
+    if min_copies is not None:
+        covered = covered.union(_later_boilerplate(repeated, min_copies))
     removals = materialize(covered.groupBy("row_key").agg(F.sort_array(F.collect_set("line")).alias("removed")))
-    release(suffixes, starts, *order.levels)
+    release(repeated, suffixes, starts, *order.levels)
     return removals
 
 
@@ -87,10 +96,19 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_only(lines: DataFrame) -> DataFrame:
-    """The lines that occur more than once. Their id, ``symbol``, is the position of one occurrence."""
+    """The lines that have several ``copies``. Their id, ``symbol``, is the position of one occurrence."""
     digest = ["digest", "second_digest"]
     ids = lines.groupBy(digest).agg(F.min("position").alias("symbol"), F.count("*").alias("copies"))
-    return lookup_join(lines, materialize(ids.where("copies > 1").drop("copies")), digest)
+    return lookup_join(lines, materialize(ids.where("copies > 1")), digest).drop(*digest)
+
+
+def _later_boilerplate(lines: DataFrame, min_copies: int) -> DataFrame:
+    """The ``row_key`` and ``line`` of all but the first copy of each frequent line. Repeated rows count once."""
+    frequent = lines.where((F.col("copies") >= min_copies) & (F.col("chars") > 1))
+    places = frequent.select("symbol", F.struct("row_key", "line").alias("place"))
+    counted = places.distinct().groupBy("symbol").agg(F.min("place").alias("earliest"), F.count("*").alias("copies"))
+    copies = lookup_join(places, materialize(counted.where(F.col("copies") >= min_copies)), ["symbol"])
+    return copies.where("place <> earliest").select("place.row_key", "place.line")
 
 
 def _stretches(lines: DataFrame, min_chars: int, min_lines: int) -> DataFrame:

@@ -8,7 +8,7 @@ from stakesignal.llm.decontamination import flag_contaminated
 from stakesignal.llm.exact_dedup import exact_duplicates
 from stakesignal.llm.html_extraction import extract_articles
 from stakesignal.llm.language_id import identify_languages, train_language_model
-from stakesignal.llm.line_dedup import drop_repeated_lines
+from stakesignal.llm.line_dedup import BOILERPLATE_COPIES, drop_repeated_lines
 from stakesignal.llm.mixing import cyclic_weights, plan_mix
 from stakesignal.llm.near_dedup import near_duplicates
 from stakesignal.llm.secret_scan import ENTROPY, SHAPES, scan_secrets
@@ -55,8 +55,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of lines that occurred earlier in the corpus."""
-    return drop_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
+    """Each document's text without the runs of lines and the boilerplate lines that occurred earlier in the corpus."""
+    return drop_repeated_lines(read_corpus_table(spark, data_dir, "documents"), min_copies=BOILERPLATE_COPIES)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from stakesignal.llm import suffix_array
 from stakesignal.llm.line_dedup import drop_repeated_lines
+from stakesignal.llm.queries import deduplicated_lines
 from stakesignal.operators.lineage import materialize
 from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, frame
@@ -65,5 +66,13 @@ def test_maximal_runs_go_and_odd_rows_stay_whole(spark):
     assert_same_rows([row[:2] for row in result if not row.n_removed], [rows[0], *ODD_ROWS])
 
 
+def test_a_short_line_goes_if_it_has_many_copies(spark, tmp_path):
+    first, repeated = (0, "Share this.\nown 0\n Share this."), [(50, "No.\nNo.")] * 20
+    rows = [(doc, f"Yes.\nown {doc}\n\nShare this.") for doc in (None, *range(18, 0, -1))]
+    documents(spark, [*rows, first, *repeated]).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(0, "Share this.\nown 0"), *((doc, f"Yes.\nown {doc}\n") for doc, _ in rows), *repeated]
+    assert_same_rows(deduplicated_lines(spark, str(tmp_path)).select("doc_id", "text"), expected)
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).count() == 0
