@@ -23,12 +23,10 @@ from stakesignal.session import shuffle_partitions
 SHORT_BASKET = 10
 
 
-def mine_rules(
-    examples: DataFrame, min_support: float, min_confidence: float, min_hits: int, max_tokens: int
-) -> DataFrame:
+def mine_rules(examples: DataFrame, min_support: float, min_confidence: float, min_hits: int) -> DataFrame:
     """A written table of rules (``tokens``, ``confidence``, ``support``, ``anchor``) from ``held`` and ``positive``.
 
-    A rule has up to ``max_tokens`` tokens and contains no shorter rule. Its hits are at least
+    A rule has any number of tokens and contains no shorter rule. Its hits are at least
     ``min_hits``, a share ``min_support`` of all baskets, and a share ``min_confidence`` of those
     that hold it. Its anchor is its rarest token.
     """
@@ -37,7 +35,7 @@ def mine_rules(
     total, long_hits = rows.agg(F.count("*"), F.count_if(is_long & F.col("positive"))).first()
     least = max(min_hits, ceil(round(min_support * total, 6)), 1)
     least_in_long = min(long_hits, least // 2) + 1
-    proposed = _frequent_sets(rows.where(~is_long & F.col("positive")), least - least_in_long + 1, max_tokens)
+    proposed = _frequent_sets(rows.where(~is_long & F.col("positive")), least - least_in_long + 1)
     outcomes = rows.selectExpr("held", "bigint(positive) AS hits", "bigint(NOT positive) AS misses")
     baskets = materialize(_tally(outcomes, ["held"], least=0))
     release(rows)
@@ -45,19 +43,16 @@ def mine_rules(
     confidence = F.try_divide("hits", F.col("hits") + F.col("misses"))
     singles = materialize(_tally(baskets.withColumn("anchor", F.explode("held")), ["anchor"], least))
     levels = [singles.withColumn("tokens", F.array("anchor"))]
-    partners = materialize(singles.where(confidence < min_confidence))
-    growing = partners.select(F.array("anchor").alias("tokens"), "anchor")
-    for size in range(2, max_tokens + 1):
-        if growing.isEmpty():
-            break
-        candidates = proposed.where(F.size("tokens") == size)
+    growing = levels[0].where(confidence < min_confidence).withColumn("anchor_rows", F.expr("hits + misses"))
+    while not growing.isEmpty():
+        candidates = proposed.where(F.size("tokens") == len(levels) + 1)
         if long_hits >= least_in_long:
             candidates = candidates.union(_grown(baskets.where(is_long), growing, least_in_long)).distinct()
-        postings = match_rules(baskets, materialize(_anchored(candidates, partners)))
-        levels.append(materialize(_tally(postings, ["tokens", "anchor", "fewest_misses"], least)))
-        # A set that rules out no more misses than one of its tokens is part of no minimal rule.
+        postings = match_rules(baskets, materialize(_anchored(candidates, growing)))
+        levels.append(materialize(_tally(postings, ["tokens", "anchor", "anchor_rows", "fewest_misses"], least)))
+        # A set that rules out no more misses than one of its subsets is part of no minimal rule.
         promising = (confidence < min_confidence) & (F.col("misses") < F.col("fewest_misses"))
-        growing = levels[-1].where(promising).select("tokens", "anchor")
+        growing = levels[-1].where(promising)
 
     columns = "tokens", confidence.alias("confidence"), F.try_divide("hits", F.lit(total)).alias("support"), "anchor"
     counted = reduce(DataFrame.union, (level.select(*columns) for level in levels))
@@ -83,7 +78,7 @@ def _tally(rows: DataFrame, keys: list[str], least: int) -> DataFrame:
     return sums.where(F.col("hits") >= least)
 
 
-def _frequent_sets(rows: DataFrame, least: int, max_tokens: int) -> DataFrame:
+def _frequent_sets(rows: DataFrame, least: int) -> DataFrame:
     """By FP-growth, the sorted ``tokens`` of the sets of two or more that at least so many rows hold."""
     count = rows.count()
     if count < least:
@@ -91,22 +86,25 @@ def _frequent_sets(rows: DataFrame, least: int, max_tokens: int) -> DataFrame:
     partitions = shuffle_partitions(rows.sparkSession)
     model = FPGrowth(itemsCol="held", minSupport=(least - 0.5) / count, numPartitions=partitions).fit(rows)
     sets = model.freqItemsets.select(F.sort_array("items").alias("tokens"))
-    return materialize(sets.where(F.size("tokens").between(2, max_tokens)))
+    return materialize(sets.where(F.size("tokens") >= 2))
 
 
 def _grown(baskets: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     """The sets, each with one later token more, that have at least so many hits among these baskets."""
-    holders = match_rules(baskets.where("hits > 0"), sets)
+    holders = match_rules(baskets.where("hits > 0"), sets.select("tokens", "anchor"))
     longer = holders.selectExpr("tokens", "explode(held) AS token", "hits", "misses").where("token > array_max(tokens)")
     longer = longer.withColumn("tokens", F.expr("array_append(tokens, token)"))
     return _tally(longer, ["tokens"], least).select("tokens")
 
 
-def _anchored(sets: DataFrame, partners: DataFrame) -> DataFrame:
-    """The sets made of partners alone, with their rarest token and the ``fewest_misses`` of any of their tokens."""
-    members = lookup_join(sets.withColumn("anchor", F.explode("tokens")), partners, ["anchor"])
+def _anchored(sets: DataFrame, promising: DataFrame) -> DataFrame:
+    """The sets whose subsets are all promising, with their rarest token and the ``fewest_misses`` of any subset."""
+    subsets = sets.withColumn("subset", F.expr("explode(transform(tokens, token -> array_remove(tokens, token)))"))
+    known = materialize(promising.selectExpr("tokens AS subset", "anchor", "anchor_rows", "misses"))
+    members = lookup_join(subsets, known, ["subset"])
     described = members.groupBy("tokens").agg(
-        F.expr("min_by(anchor, struct(hits + misses, anchor)) AS anchor"),
+        F.expr("min_by(anchor, struct(anchor_rows, anchor)) AS anchor"),
+        F.expr("min(anchor_rows) AS anchor_rows"),
         F.expr("min(misses) AS fewest_misses"),
         F.expr("count(*) AS known"),
     )

@@ -16,18 +16,19 @@ PAGES = "page_id bigint, url string"
 
 
 def rules_by_brute_force(rows: list[tuple[str, bool]], min_urls: int, min_confidence: float) -> dict:
-    """The confidence and support of every minimal rule of up to three tokens."""
+    """The confidence and support of every minimal rule, of any number of tokens."""
     baskets = []
     for url, blocked in rows:
         parts = zip(("host", "path"), url.removeprefix("http://").split("/", 1))
         baskets.append(({f"{tag}:{word}" for tag, part in parts for word in re.findall("[a-z]+", part)}, blocked))
-    rules = {}
-    for size in (1, 2, 3):
-        for tokens in combinations(sorted(set().union(*(held for held, _ in baskets))), size):
+    rules, vocabulary, frequent = {}, sorted(set().union(*(held for held, _ in baskets))), [()]
+    for stem in frequent:
+        for tokens in ((*stem, token) for token in vocabulary if (token,) > stem[-1:]):
             labels = [blocked for held, blocked in baskets if held.issuperset(tokens)]
-            is_new = not any(set(shorter) < set(tokens) for shorter in rules)
-            if is_new and sum(labels) >= min_urls and sum(labels) / len(labels) >= min_confidence:
-                rules[tokens] = sum(labels) / len(labels), sum(labels) / len(rows)
+            if sum(labels) >= min_urls and not any(set(shorter) < set(tokens) for shorter in rules):
+                frequent.append(tokens)
+                if sum(labels) / len(labels) >= min_confidence:
+                    rules[tokens] = sum(labels) / len(labels), sum(labels) / len(rows)
     return rules
 
 
@@ -80,6 +81,17 @@ def test_tokens_combine_however_far_apart_they_stand_in_long_urls(spark, lengths
     assert {tuple(rule.tokens): (rule.confidence, rule.support) for rule in rules.collect()} == expected
 
 
+@pytest.mark.parametrize(("needed", "shared_words"), [("abcd", 0), ("abcde", 40)], ids=["short", "long"])
+def test_a_rule_has_as_many_tokens_as_it_needs(spark, needed, shared_words):
+    site = "/".join(["http://site.test", *prose(2, shared_words).split(), ""])
+    rows = [(site + "/".join(needed), True)] * 6
+    rows += [(site + "/".join(words), False) for words in combinations(needed, len(needed) - 1)]
+    rules = mine_block_rules(frame(spark, rows, LABELLED))
+    assert [rule.tokens for rule in rules.collect()] == [[f"path:{word}" for word in needed]]
+    verdicts = filter_urls(frame(spark, enumerate(url for url, _ in rows), PAGES), rules)
+    assert sorted(row.page_id for row in verdicts.where("verdict = 'block'").collect()) == list(range(6))
+
+
 def test_a_long_url_that_repeats_is_mined_and_a_listed_rule_overrides(spark):
     long_url = "http://casino.test/" + prose(1, 60).replace(" ", "/")
     urls = [long_url] * 10 + ["http://news.test/"] * 10 + ["http://casino.org/fr/", None]
