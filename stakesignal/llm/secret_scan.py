@@ -30,7 +30,10 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Strings over ``alphabet`` look random if some ``window`` of them has ``min_entropy`` bits per character."""
+    """Strings over ``alphabet`` look random if some ``window`` of them has ``min_entropy`` bits per character.
+
+    A shorter string is one window, and needs the same share of the most that its length allows, ``log2(length)``.
+    """
 
     name: str
     alphabet: str
@@ -126,11 +129,21 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
     return _let(F.transform(F.split(value, ""), lambda char: F.instr(F.lit(alphabet), char) - 1), slide)
 
 
+def _whole_entropy(value: Column) -> Column:
+    """The Shannon entropy of a string that isn't empty, in bits per character."""
+    length = F.length(value)
+    counts = F.transform(F.split(value, ""), lambda char: length - F.length(F.replace(value, char)))
+    return F.log2(length) - F.aggregate(counts, F.lit(0.0), lambda total, count: total + F.log2(count)) / length
+
+
 def _looks_random(value: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:
     verdict = F.when(reduce(lambda so_far, pattern: so_far | value.rlike(pattern), allow_list, F.lit(False)), False)
+    length = F.length(value)
     for kind in classes:
         within = F.translate(value, kind.alphabet, "") == ""
-        verdict = verdict.when(within, peak_entropy(value, kind.alphabet, kind.window) >= kind.min_entropy)
+        as_whole = _whole_entropy(value) >= kind.min_entropy * F.log2(length) / log2(kind.window)
+        by_window = peak_entropy(value, kind.alphabet, kind.window) >= kind.min_entropy
+        verdict = verdict.when(within, F.when(length < kind.window, as_whole).otherwise(by_window))
     return verdict.otherwise(False)
 
 
