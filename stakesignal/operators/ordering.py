@@ -1,5 +1,6 @@
 """List positions, top-k lists, running aggregates and sessions, without one big sort in one task."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
@@ -7,10 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakesignal.operators.lineage import materialize
+from stakesignal.session import shuffle_partitions
 
 # For running over microseconds: ten seconds hold at most ten million instants, and a year three million such blocks.
 MICROS_PER_BLOCK = 10_000_000
 
+# The winners of this many heats meet in the next one, so a task sorts at most this many lists of a group.
+HEATS_MERGED = 16
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "list_position") -> DataFrame:
     """Number all rows from 1 in the given order.
@@ -38,9 +43,14 @@ def top_k(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
-    Spark applies the limit within each task before the shuffle, so a hot group sends at most ``k``
-    rows per task.
+    Up to a setting that is 1,000 by default, Spark applies the limit within each task before the shuffle,
+    so a hot group sends at most ``k`` rows per task. Longer lists are narrowed down in heats instead.
     """
+    spark = rows.sparkSession
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        for level in range(math.ceil(math.log(shuffle_partitions(spark), HEATS_MERGED)), 0, -1):
+            heat = Window.partitionBy(*by, F.pmod(F.xxhash64("*"), F.lit(HEATS_MERGED**level))).orderBy(*order)
+            rows = rows.withColumn(name, F.row_number().over(heat)).where(f"{name} <= {k}").drop(name)
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(name, position).where(f"{name} <= {k}").withColumn(name, F.expr(f"bigint({name})"))
 
