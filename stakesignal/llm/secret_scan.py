@@ -3,7 +3,7 @@
 The scan is one projection of built-in functions: it needs no shuffle and no Python on the executors.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from math import log2
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakesignal.llm.corpus import text_or_empty
+from stakesignal.llm.spans import find_all, let
 
 
 @dataclass(frozen=True)
@@ -71,8 +72,6 @@ ALLOW_LIST = (
 
 ENTROPY = Shape("entropy", "[A-Za-z0-9+/_-]{16,}={0,2}", 16)
 
-_FOUND = "array<struct<start: int, end: int, value: string>>"
-
 
 def scan_secrets(
     docs: DataFrame,
@@ -94,7 +93,7 @@ def scan_secrets(
     candidates = F.filter(_find(text, ENTROPY), lambda found: _looks_random(found["value"], classes, allow_list))
     known = [_tagged(_find(text, shape), shape.kind, order) for order, shape in enumerate(shapes)]
     spans = F.sort_array(F.concat(*known, _tagged(candidates, ENTROPY.kind, len(shapes))))
-    return docs.withColumn("secrets", _let(spans, _without_restated))
+    return docs.withColumn("secrets", let(spans, _without_restated))
 
 
 def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
@@ -126,7 +125,7 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
         start = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(0.0))
         return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step, lambda last: last["peak"])
 
-    return _let(F.transform(F.split(value, ""), lambda char: F.instr(F.lit(alphabet), char) - 1), slide)
+    return let(F.transform(F.split(value, ""), lambda char: F.instr(F.lit(alphabet), char) - 1), slide)
 
 
 def _whole_entropy(value: Column) -> Column:
@@ -148,35 +147,8 @@ def _looks_random(value: Column, classes: Sequence[CharacterClass], allow_list:
 
 
 def _find(text: Column, shape: Shape) -> Column:
-    """The shape's values with their positions.
-
-    Spark reports no positions of matches, so they are summed up from the lengths of the matches and
-    of the gaps between them. Most texts have no match and are read only once.
-    """
-    pattern = f"{shape.lead}({shape.value})"
-
-    def located(values: Column) -> Column:
-        matches, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)
-        strides = F.zip_with(F.slice(gaps, 1, F.size(values)), matches, lambda gap, hit: F.length(gap) + F.length(hit))
-        spans = F.zip_with(
-            values,
-            _running_sums(strides, F.size(values)),
-            lambda value, end: F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")),
-        )
-        long_enough = F.filter(spans, lambda span: span["end"] - span["start"] >= shape.min_length)
-        return F.when(F.size(values) > 0, long_enough).otherwise(F.array().cast(_FOUND))
-
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 1), located)
-
-
-def _running_sums(numbers: Column, count: Column) -> Column:
-    """Prefix sums by doubling the reach, since appending to an array one by one takes quadratic time."""
-
-    def double(sums: Column, level: Column) -> Column:
-        reach = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - reach), F.lit(0)))
-
-    return F.aggregate(F.sequence(F.lit(0), F.log2(count).cast("int")), numbers, double)
+    found = find_all(text, shape.value, shape.lead)
+    return F.filter(found, lambda span: span["end"] - span["start"] >= shape.min_length)
 
 
 def _tagged(found: Column, kind: str, order: int) -> Column:
@@ -197,8 +169,3 @@ def _without_restated(spans: Column) -> Column:
         return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
 
     return F.transform(F.filter(spans, is_news), reported)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often and in whatever loop it is referred to."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
