@@ -3,15 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakesignal.llm.collocations import mine_collocations
 from stakesignal.llm.corpus import id_remainder, read_corpus_table
 from stakesignal.llm.decontamination import flag_contaminated
 from stakesignal.llm.exact_dedup import exact_duplicates
+from stakesignal.llm.hard_negatives import mine_hard_negatives
 from stakesignal.llm.html_extraction import extract_articles
+from stakesignal.llm.identifiers import RECOGNIZERS
 from stakesignal.llm.language_id import identify_languages, train_language_model
 from stakesignal.llm.line_dedup import BOILERPLATE_COPIES, drop_repeated_lines
 from stakesignal.llm.mixing import cyclic_weights, plan_mix
 from stakesignal.llm.near_dedup import near_duplicates
+from stakesignal.llm.personal_data import find_personal_data
 from stakesignal.llm.secret_scan import ENTROPY, SHAPES, scan_secrets
+from stakesignal.llm.spans import listed
 from stakesignal.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity_model
 from stakesignal.llm.url_filter import ALLOW, BLOCK, ListedRule, filter_urls, mine_block_rules, weak_labels
 
@@ -78,9 +83,6 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
-
     kinds = [shape.kind for shape in SHAPES]
     return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -121,6 +123,38 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return train_toxicity_model(docs, labels.where(~_held_out(*TOXICITY_HOLD_OUT)))
 
 
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the recognised spans, and all as ``kind:start:end``.
+
+    Spans are listed by kind and then by start. The learned ones come last, under kinds such as ``likely_phone``.
+    """
+
+    def recognised(kind: str) -> Column:
+        return F.filter("personal_data", lambda span: (span["kind"] == kind) & ~span["learned"])
+
+    def as_likely(span: Column) -> Column:
+        kind = F.concat(F.lit("likely_"), span["kind"]).alias("kind")
+        return F.struct(kind, span["start"].alias("start"), span["end"].alias("end"))
+
+    kinds = [recognizer.kind for recognizer in RECOGNIZERS]
+    base = listed(F.concat(*map(recognised, kinds)))
+    learned = F.sort_array(F.transform(F.filter("personal_data", lambda span: span["learned"]), as_likely))
+    return find_personal_data(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(recognised(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(base, 256).alias("base_sha256"),
+        F.concat_ws(",", *(F.nullif(part, F.lit("")) for part in (base, listed(learned)))).alias("spans"),
+        F.size(learned).cast("bigint").alias("n_learned"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's best phrases, with their count ``a``, their parts' ``l`` and ``r``, and its ``n`` words."""
+    return mine_collocations(read_corpus_table(spark, data_dir, "documents")).withColumnsRenamed(
+        {"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
+    )
+
+
 def _held_out(modulus: int, remainder: int) -> Column:
     """A row with a null id is not held out."""
     return id_remainder(modulus).eqNullSafe(remainder).alias("held_out")
