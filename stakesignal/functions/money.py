@@ -1,71 +1,163 @@
-"""Sums of money that don't depend on row order.
+"""Exact sums of money, whatever the order and the size of the values.
 
-Totals feed ranks, where a difference in the last bit of a double makes or breaks a tie. So values
-are rounded to six decimals and added as decimals. Raw text can also spell values such as 1e300,
-which no decimal holds; those are added separately as doubles instead of failing the job. An
-*amount* is the pair of both parts, and a null amount or part stands for zero.
+Totals feed ranks, where a difference in the last bit of a double makes or breaks a tie. So values are
+rounded to six decimals and added as decimals. Raw text can also spell values such as 1e300, which no
+decimal holds. A value is therefore an *amount* in a *band*, and stands for ``amount * 10 ** (9 * band)``.
+
+The band is a column that is grouped by along with the keys. That leaves plain sums, which combine
+within tasks, can be stored, merged and subtracted, and give a group at most 34 rows:
+
+    lines = with_amounts(lines, amount="shares * price")
+    sums = lines.groupBy("owner", band()).agg(total("amount").alias("value"), F.count("*"))
+    rounded(sums, ["owner"], "value")
+
+Every value below 1e20 is in band 0. A larger one has a row there as well, worth nothing, so band 0
+always has the true counts and maxima, and other bands only matter for their amounts.
 """
 
-from pyspark.sql import Column, WindowSpec
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 DECIMALS = 6
 
-# Leaves room in a decimal(38, 6) for a trillion values of the largest exact size.
-EXACT_BELOW = 1e20
+# Amounts have at most this many digits before the point, which leaves room in a sum for a trillion of them.
+AMOUNT_DIGITS = 20
+# Bands are this many digits apart, so an amount keeps all the digits of its double.
+BAND_DIGITS = 9
 
 # Below this, amounts that differ in their sixth decimal are still different doubles.
 DISTINCT_BELOW = 2.0**33
 
-PARTS = ("exact", "excess")
+AMOUNT_TYPE = f"DECIMAL(38, {DECIMALS})"
+
+
+def with_amounts(rows: DataFrame, **values: str) -> DataFrame:
+    """Add ``band`` and, under each name, the amount of a SQL expression of type double."""
+    bands = ", ".join(map(_band_of, values.values()))
+    own_bands = f"IF(greatest(0, {bands}) = 0, array(0), array_distinct(array(0, {bands})))"
+    amounts = {name: F.expr(f"IF(band = {_band_of(value)}, {_amount_of(value)}, NULL)") for name, value in values.items()}
+    return rows.withColumn("band", F.expr(f"explode({own_bands})")).withColumns(amounts)
+
+
+def band() -> Column:
+    """The column to group amounts by. A row that an outer join left without any is in band 0."""
+    return F.expr("coalesce(band, 0) AS band")
 
 
-def amount(value: str) -> Column:
-    """The amount of a SQL expression of type double."""
-    return F.expr(
-        f"""named_struct(
-            'exact', CAST(IF(abs({value}) < {EXACT_BELOW}, {value}, NULL) AS DECIMAL(38, {DECIMALS})),
-            'excess', IF(abs({value}) < {EXACT_BELOW}, NULL, {value}))"""
-    )
+def bands_in_use(stored: DataFrame) -> list[str]:
+    """What to group a written table's amounts by: ``band``, or nothing if its files' statistics show only band 0."""
+    return [] if stored.where("band > 0").isEmpty() else ["band"]
 
 
 def total(column: str, where: str | None = None, times: str | None = None) -> Column:
-    """Aggregate: the sum of an amount column.
+    """Aggregate: the sum of an amount column within a band. Null stands for zero.
 
     ``where`` is a SQL condition that picks the rows to add, and ``times`` a whole-number SQL
     expression that says how often each row counts.
     """
     factor = f" * ({times})" if times else ""
     condition = f" FILTER (WHERE {where})" if where else ""
-    sums = ", ".join(f"'{part}', sum(`{column}`.{part}{factor}){condition}" for part in PARTS)
-    return F.expr(f"named_struct({sums})")
+    return F.expr(f"sum(`{column}`{factor}){condition}")
+
+
+def gather(rows: DataFrame, keys: Sequence[str], *amounts: str) -> DataFrame:
+    """Make one row of a key's one row per band. Each of the amounts becomes its *terms*, an array of (band, amount)."""
+
+    def gathered(name: str) -> Column:
+        terms = f"collect_list(named_struct('band', band, 'amount', coalesce(`{name}`, 0)))"
+        return F.expr(terms if name in amounts else f"max(`{name}`) FILTER (WHERE band = 0)").alias(name)
+
+    return rows.groupBy(*keys).agg(*(gathered(name) for name in rows.columns if name not in (*keys, "band")))
+
+
+def rounded(rows: DataFrame, keys: Sequence[str], *amounts: str, rests: Mapping[str, str] | None = None) -> DataFrame:
+    """Make one row of a key's one row per band, in which each of the amounts is the nearest double.
+
+    ``rests`` names a further column for the ``rest`` of some amounts. Rows without ``band`` are all in band 0.
+    """
+    exact = {name: f"_exact_{name}" for name in rests or {}}
+    if "band" in rows.columns:
+        rows, doubles = gather(rows, keys, *amounts), as_doubles(*amounts)
+        lost = {rests[name]: rest(terms, name) for name, terms in exact.items()}
+    else:
+        doubles = {name: F.expr(f"coalesce(double(`{name}`), 0D)") for name in amounts}
+        lost = {
+            rests[name]: F.expr(f"IF({_may_tie(name)}, double({amount} - CAST(`{name}` AS {AMOUNT_TYPE})), 0D)")
+            for name, amount in exact.items()
+        }
+    kept = {copy: F.col(name) for name, copy in exact.items()}
+    return rows.withColumns(kept | doubles).withColumns(lost).drop(*kept)
+
 
+def terms_of(value: str) -> Column:
+    """The terms of a single SQL expression of type double."""
+    return F.expr(f"array({_term(value)})")
 
-def total_over(column: str, window: WindowSpec) -> Column:
-    """The sum of an amount column over a window frame."""
-    return F.struct(*(F.sum(f"{column}.{part}").over(window).alias(part) for part in PARTS))
 
+def merged(terms: str, window: WindowSpec | None = None) -> Column:
+    """Aggregate: the sum of a column of terms over a few rows, such as the quarters of a window frame."""
+    return F.flatten(F.collect_list(terms).over(window) if window else F.collect_list(terms))
 
-def as_double(column: str) -> Column:
-    """The double nearest to an amount."""
-    return F.expr(f"coalesce(double(`{column}`.exact), 0D) + coalesce(`{column}`.excess, 0D)")
+
+def as_double(terms: str) -> Column:
+    """The double nearest to the sum of a column of terms."""
+    return F.expr(_nearest(f"`{terms}`"))
 
 
 def as_doubles(*columns: str) -> dict[str, Column]:
-    """For ``withColumns``: turn each of the amount columns into a double of the same name."""
+    """For ``withColumns``: turn each column of terms into a double of the same name."""
     return {column: as_double(column) for column in columns}
 
 
-def rest(column: str) -> Column:
-    """What an amount loses by becoming a double. It orders amounts that become the same one."""
-    rounded, exact, excess = as_double(column), F.expr(f"coalesce(`{column}`.exact, 0)"), F.col(f"{column}.excess")
-    return (
-        F.when(excess != 0, excess - rounded + exact.cast("double"))
-        .when(F.abs(rounded) < DISTINCT_BELOW, 0.0)
-        .otherwise((exact - rounded.cast(f"decimal(38, {DECIMALS})")).cast("double"))
-    )
+def rest(terms: str, double: str) -> Column:
+    """What a column of terms lost by becoming the column ``double``. It orders sums that became the same one."""
+    taken_back = _term(f"-`{double}`")
+    return F.expr(f"IF({_may_tie(double)}, {_nearest(f'array_append(`{terms}`, {taken_back})')}, 0D)")
+
+
+def _may_tie(double: str) -> str:
+    return f"abs(`{double}`) >= {DISTINCT_BELOW} AND abs(`{double}`) < double('inf')"
+
+
+def _term(value: str) -> str:
+    return f"named_struct('band', {_band_of(value)}, 'amount', {_amount_of(value)})"
+
 
+def _band_of(value: str) -> str:
+    _, exponent = _spelling(value)
+    return f"IF(abs({value}) >= 1e{AMOUNT_DIGITS}, int((int({exponent}) - {AMOUNT_DIGITS}) div {BAND_DIGITS}) + 1, 0)"
 
-def descending(column: str) -> Column:
-    """A sort key under which the greatest amount comes first, compared exactly."""
-    return F.expr(f"struct(-coalesce(`{column}`.excess, 0), -coalesce(`{column}`.exact, 0))")
+
+def _amount_of(value: str) -> str:
+    """A large value is scaled down in its spelling, because a division would change its digits."""
+    mantissa, exponent = _spelling(value)
+    in_band = f"{AMOUNT_DIGITS - BAND_DIGITS} + (int({exponent}) - {AMOUNT_DIGITS}) % {BAND_DIGITS}"
+    scaled = f"CAST(concat({mantissa}, 'E', {in_band}) AS {AMOUNT_TYPE})"
+    return f"IF(abs({value}) >= 1e{AMOUNT_DIGITS}, {scaled}, CAST({value} AS {AMOUNT_TYPE}))"
+
+
+def _spelling(value: str) -> list[str]:
+    """The mantissa and exponent of a large double. A total that has overflowed counts as just beyond the largest."""
+    return [f"substring_index(replace({value}, 'Infinity', '2E308'), 'E', {side})" for side in (1, -1)]
+
+
+def _nearest(terms: str) -> str:
+    """Several terms are added by long addition, band by band, and the digits are read as a double.
+
+    A negative sum never runs out of borrows, so it is the attempt with the other sign that counts.
+    """
+    base = 10**BAND_DIGITS
+    in_band = f"""aggregate(
+        {terms},
+        CAST((so_far.carry - pmod(so_far.carry, {base})) / {base} AS DECIMAL(38, 0)),
+        (sum, term) -> IF(term.band = place, sum + sign * CAST(replace(term.amount, '.') AS DECIMAL(38, 0)), sum))"""
+    long_sum = f"""aggregate(
+        sequence(0, array_max({terms}.band) + 5),
+        named_struct('carry', CAST(0 AS DECIMAL(38, 0)), 'digits', 'e-{BAND_DIGITS + DECIMALS}'),
+        (so_far, place) -> named_struct(
+            'carry', {in_band}, 'digits', lpad(pmod(so_far.carry, {base}), {BAND_DIGITS}, '0') || so_far.digits),
+        so_far -> IF(so_far.carry = 0, sign * double(so_far.digits) + 0D, NULL))"""
+    either_sign = f"array_max(transform(array(1, -1), sign -> {long_sum}))"
+    return f"IF(size({terms}) = 1 AND {terms}[0].band = 0, double({terms}[0].amount), {either_sign})"

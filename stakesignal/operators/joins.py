@@ -80,39 +80,54 @@ def sparse_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return lookup_join(rows, table, keys, how)
 
 
-def tiled_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A left join that spreads each key by the size of its *output*, the product of its two sides.
-
-    Both sides of a large key are cut into blocks, and each pair of blocks is a tile for another
-    task. Even equal rows are spread, by their place in the input. So both sides must come straight
-    from files, where a repeated task finds them in the same order.
-    """
+def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose left join gives too many rows for one task, each with a grid of ``_rows`` by ``_columns``."""
     partitions = shuffle_partitions(left.sparkSession)
-    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false")).dropna()
-    grids = materialize(
-        sides.groupBy(key)
-        .agg(F.expr("double(count_if(is_left)) AS lefts"), F.expr("double(count_if(NOT is_left)) AS rights"))
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false")).dropna()
+    return (
+        sides.groupBy(*keys)
+        .agg(F.expr("double(count_if(is_left)) AS lefts"), F.expr("greatest(count_if(NOT is_left), 1D) AS rights"))
         .withColumn("tiles", F.expr(f"least(lefts * rights / {PAIRS_PER_TILE}, {2 * partitions})"))
         .where("tiles > 1")
         .withColumn("_rows", F.expr("int(ceil(least(sqrt(tiles * lefts / rights), tiles)))"))
-        .selectExpr(key, "_rows", "int(ceil(tiles / _rows)) AS _columns")
+        .selectExpr(*keys, "_rows", "int(ceil(tiles / _rows)) AS _columns")
     )
 
-    def dealt(rows: DataFrame, own: str, other: str, tile: str) -> DataFrame:
+
+def tiled_left_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], details: DataFrame | None = None
+) -> DataFrame:
+    """A left join that spreads each key by the size of its *output*, the product of its two sides.
+
+    Both sides of a large key are cut into blocks, and each pair of blocks is a tile for another task.
+    Every other key is a single tile, and none of its rows is copied. Even equal rows are spread, by
+    their place in the input. So both sides must come straight from files, where a repeated task finds
+    them in the same order. ``details``, with a few rows per key, is left-joined in the same partitioning.
+    """
+    keys, partitions = list(keys), shuffle_partitions(left.sparkSession)
+    grids = materialize(_grids(left, right, keys))
+    if grids.isEmpty():
+        joined = left.join(right, keys, "left")
+        return joined if details is None else joined.join(details, keys, "left")
+
+    def dealt(rows: DataFrame, copies: str, tile: str) -> DataFrame:
         return (
-            lookup_join(rows.withColumn("_own", F.hash(F.monotonically_increasing_id())), grids, [key], "left")
-            .fillna(1, [own, other])
-            .withColumn("_other", F.expr(f"explode(sequence(0, {other} - 1))"))
-            .selectExpr(*rows.columns, f"{tile} AS _tile", "_rows * _columns > 1 AS _tiled")
-            .withColumn("_task", F.expr(f"int(pmod(bigint(hash({key})) + _tile, {partitions}))"))
+            lookup_join(rows.withColumn("_own", F.hash(F.monotonically_increasing_id())), grids, keys, "left")
+            .fillna(1, ["_rows", "_columns"])
+            .withColumn("_copy", F.expr(f"explode(sequence(0, {copies} - 1))"))
+            .selectExpr(*rows.columns, f"{tile} AS _tile", "_columns > 1 AS _split")
+            .withColumn("_task", F.expr(f"int(pmod(bigint(hash({', '.join(keys)})) + _tile, {partitions}))"))
             .repartitionById(partitions, "_task")
         )
 
-    lefts = dealt(left, "_rows", "_columns", "pmod(_own, _rows) * _columns + _other")
-    rights = dealt(right, "_columns", "_rows", "_other * _columns + pmod(_own, _columns)")
-    joined = lefts.join(rights.withColumnRenamed("_tiled", "_matched"), ["_task", "_tile", key], "left")
-    # A tiled key has matches, even if a block of its right side happens to be empty.
-    return joined.where("_matched OR NOT _tiled").drop("_task", "_tile", "_tiled", "_matched")
+    tile = ["_task", "_tile", *keys]
+    lefts = dealt(left, "_columns", "pmod(_own, _rows) * _columns + _copy")
+    rights = dealt(right, "_rows", "_copy * _columns + pmod(_own, _columns)").withColumnRenamed("_split", "_matched")
+    # A key whose right side is split has matches, even if one of the blocks happens to be empty.
+    joined = lefts.join(rights, tile, "left").where("_matched OR NOT _split")
+    if details is not None:
+        joined = joined.join(dealt(details, "_rows * _columns", "_copy").drop("_split"), tile, "left")
+    return joined.drop("_task", "_tile", "_split", "_matched")
 
 
 def hot_values(rows: DataFrame, column: str) -> list:

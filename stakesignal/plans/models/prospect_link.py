@@ -97,7 +97,7 @@ def best_matches(prospects: DataFrame, owners: DataFrame, model: LogisticRegress
     filers = materialize(filers.select("rptownercik", name_key("rptownername").alias("key")))
     similar = edit_distance_join(listed, filers, [], "key", MAX_EDITS).withColumnRenamed("right_text", "key")
     near = materialize(skew_join(similar, filers, ["key"]).selectExpr("left_text AS key", "rptownercik").distinct())
-    candidates = materialize(tiled_left_join(near, listed, "key").select(PAIR))
+    candidates = materialize(tiled_left_join(near, listed, ["key"]).select(PAIR))
     rated = link_probabilities(compare_pairs(candidates, prospects, owners), model)
     return top_k(rated, ["prospect_id"], [F.desc("match_probability"), "rptownercik"], 1).select(rated.columns)
 

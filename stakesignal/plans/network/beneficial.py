@@ -41,15 +41,13 @@ _CLUES = """
 def score_beneficial_owners(trades: DataFrame, owners: DataFrame) -> DataFrame:
     """One score per person's id, on their own activity plus what their entities pass on to them."""
     signers = _signers(trades, owners)
-    own = signers.where("is_person").groupBy("rptownercik", "person_name").agg(
-        *_summed(), F.expr("count(*) AS filing_count"), F.expr("max(role_score) AS role_score")
-    )
+    counts = F.expr("count(*) AS filing_count"), F.expr("max(role_score) AS role_score")
+    own = _share_out(signers.where("is_person"), "1", ["rptownercik", "person_name"], *counts)
     credited = _credit_people(signers).selectExpr(
         "rptownercik", "value AS more_value", "market AS more_market", "largest AS other_largest"
     )
     people = (
-        own.withColumns(money.as_doubles("value", "market"))
-        .join(credited, "rptownercik", "left")
+        own.join(credited, "rptownercik", "left")
         .fillna(0.0, ["more_value", "more_market"])
         .selectExpr(
             "rptownercik",
@@ -69,13 +67,14 @@ def score_beneficial_owners(trades: DataFrame, owners: DataFrame) -> DataFrame:
 def _signers(trades: DataFrame, owners: DataFrame) -> DataFrame:
     """Each owner of each filing under their usual name, with the filing's values and signer counts."""
     activity = (
-        trades.withColumn("amount", money.amount("transaction_value"))
-        .groupBy("accession_number")
+        money.with_amounts(trades, amount="transaction_value")
+        .groupBy("accession_number", money.band())
         .agg(
             money.total("amount").alias("value"),
             money.total("amount", f"transaction_type IN {(PURCHASE, SALE)}").alias("market"),
             F.expr("max(transaction_value) AS largest"),
         )
+        .transform(money.rounded, ["accession_number"], "value", "market")
     )
     owners = owners.select("accession_number", *ID_PAIR, "person_name", "owner_type", "role_score", "zip5")
     owners, activity = concurrently(owners.sparkSession, partial(materialize, owners), partial(materialize, activity))
@@ -108,21 +107,18 @@ def _credit_people(signers: DataFrame) -> DataFrame:
         F.expr("max(strength) AS strength"), F.expr("max_by(count, strength) AS clue_count")
     )
 
-    alone = signers.where("NOT has_person").withColumns(money.as_doubles("value", "market"))
+    alone = signers.where("NOT has_person")
     held = _share_out(alone, "signer_count", ID_PAIR).join(best, list(ID_PAIR))
     per_head = _share_out(skew_join(leads, held, [*ID_PAIR, "strength"]), "clue_count * people", _CLUE)
     return _share_out(skew_join(people, per_head, _CLUE), "1", ["rptownercik"])
 
 
-def _share_out(rows: DataFrame, parts: str, receivers: Sequence[str]) -> DataFrame:
+def _share_out(rows: DataFrame, parts: str, receivers: Sequence[str], *more: Column) -> DataFrame:
     """Give each row's receiver one of ``parts`` equal parts of its values, and add up what they get."""
-    shares = {name: money.amount(f"{name} / ({parts})") for name in ("value", "market")}
-    portions = rows.withColumns({**shares, "largest": F.expr(f"largest / ({parts})")})
-    return portions.groupBy(*receivers).agg(*_summed()).withColumns(money.as_doubles("value", "market"))
-
-
-def _summed() -> list[Column]:
-    return [*(money.total(name).alias(name) for name in ("value", "market")), F.max("largest").alias("largest")]
+    portions = money.with_amounts(rows, value=f"value / ({parts})", market=f"market / ({parts})")
+    sums = (money.total(name).alias(name) for name in ("value", "market"))
+    received = portions.groupBy(*receivers, money.band()).agg(*sums, F.expr(f"max(largest / ({parts})) AS largest"), *more)
+    return money.rounded(received, receivers, "value", "market")
 
 
 def beneficial_owner_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def audit_fragments(owners: DataFrame, reviews: DataFrame, rules: ScoringRules =
 
 def rate_records(filings: Filings) -> DataFrame:
     """Each record's share of valued facts, its owner ids, whether its issuer is known, and a rating."""
-    links = link_filings(filings, owner_columns=["rptownercik"], issuer_columns=["issuercik"])
+    links = link_filings(filings, owner_columns=["rptownercik"], issuer_columns=["issuercik"]).where("band = 0")
     evidence = links.groupBy("person_name", "company_name", "ticker").agg(
         F.expr("coalesce(try_divide(sum(valued_count * copies), sum(line_count * copies)), 0D) AS valued_share"),
         F.expr("count(DISTINCT rptownercik) AS owner_id_count"),

@@ -29,7 +29,7 @@ def owners_with_issuers(
 ) -> DataFrame:
     """Each owner row with each header row of its filing, or with an unknown issuer."""
     headers = submissions.select(filing_key(), "issuercik", "issuername", "issuertradingsymbol")
-    joined = tiled_left_join(owners.select(filing_key(), "*"), headers, "filing")
+    joined = tiled_left_join(owners.select(filing_key(), "*"), headers, ["filing"])
     parties = name_issuers(classify_owners(joined, rules))
     return parties.select("filing", "accession_number", *ID_PAIR, *RECORD_KEY, "role_score")
 
@@ -40,7 +40,7 @@ def build_facts(filings: Filings, rules: ScoringRules = DEFAULT_RULES) -> DataFr
     line_columns = ["trans_code", "transaction_type", "transaction_value"]
     lines = value_transactions(filings.transactions).select(filing_key(), "nonderiv_trans_sk", *line_columns)
     no_line = {"transaction_type": OTHER_TYPE, "transaction_value": 0.0}
-    facts = tiled_left_join(parties, lines, "filing").fillna(no_line)
+    facts = tiled_left_join(parties, lines, ["filing"]).fillna(no_line)
     return with_value_buckets(facts).select(
         "accession_number", "rptownercik", "issuercik", "nonderiv_trans_sk",
         *RECORD_KEY, "role_score", *line_columns, *VALUE_BUCKETS,

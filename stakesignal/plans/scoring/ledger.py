@@ -26,7 +26,7 @@ from stakesignal.schemas import MEASURES, RECORD_KEY, RECORD_NAMES
 from stakesignal.sources.store import Store, Table
 from stakesignal.sources.tables import Filings
 
-_ACCOUNT = ("step", *RECORD_NAMES, "role_score", "provisional_largest")
+_ACCOUNT = ("step", *RECORD_NAMES, "band", "role_score", "provisional_largest")
 
 
 def _sums(*counts: str, amounts: Sequence[str] = ()) -> list[Column]:
@@ -45,13 +45,15 @@ class Books(NamedTuple):
     ledger: Table
 
 
-def _books(partition_by: str | None) -> Books:
-    summaries = tuple(Table(f"{kind}_summaries", partition_by) for kind in ("issuer", "owner", "line"))
-    return Books(summaries, Table("record_ledger", partition_by, merge=_balance))
+_SUMMARIES = ("issuer_summaries", "owner_summaries", "line_summaries")
 
-
-# A micro-batch is only ever added, whereas a quarter is replaced when more of its rows arrive.
-BATCH_BOOKS, QUARTER_BOOKS = _books(None), _books("step")
+# A micro-batch is only ever added, and reads the buckets of the filings and companies that it touches.
+BATCH_BOOKS = Books(
+    tuple(Table(name, bucket_by="filing") for name in _SUMMARIES),
+    Table("record_ledger", merge=_balance, bucket_by="company_name"),
+)
+# A quarter is replaced when more of its rows arrive.
+QUARTER_BOOKS = Books(tuple(Table(name, "step") for name in _SUMMARIES), Table("record_ledger", "step", _balance))
 RECORD_MEASURES = Table("record_measures", keys=RECORD_KEY)
 
 
@@ -67,9 +69,10 @@ def summarize(arrivals: Filings) -> Filings:
 def entries_for(store: Store, books: Books, added: Iterable[DataFrame]) -> DataFrame:
     """The ledger entries that some steps cause, given their summaries as stored."""
     touched = materialize(reduce(DataFrame.union, (rows.select("filing", "step") for rows in added)).distinct())
+    filings = materialize(touched.select("filing").distinct())
 
     def before_and_after(table: Table, *details: str) -> GroupedData:
-        known = _up_to_each_step(store.read(table), touched)
+        known = _up_to_each_step(store.read(table, matching=filings), touched)
         signed = known.withColumn("sign", F.expr("explode(IF(arrived < step, array(-1L, 1L), array(1L)))"))
         return signed.groupBy(*state, "filing", *details)
 
@@ -77,7 +80,7 @@ def entries_for(store: Store, books: Books, added: Iterable[DataFrame]) -> DataF
     issuer_table, owner_table, line_table = books.summaries
     issuers = before_and_after(issuer_table, "company_name", "ticker")
     owners = before_and_after(owner_table, "person_name")
-    lines = before_and_after(line_table)
+    lines = before_and_after(line_table, "band")
     line_sums = _sums("line_count", "coded_count", "valued_count", amounts=list(rollup.SUMS))
     summaries = Filings(
         issuers.agg(*_sums("header_rows")),
@@ -109,14 +112,14 @@ def revised_records(store: Store, books: Books, entries: DataFrame) -> DataFrame
     largest = "greatest(settled_largest, IF(links > 0, provisional_largest, NULL))"
     return (
         _balance(_up_to_each_step(ledger, touched))
-        .groupBy("step", *RECORD_NAMES)
+        .groupBy("step", *RECORD_NAMES, "band")
         .agg(
             *_sums("filing_count", "transaction_count", amounts=list(rollup.SUMS)),
             F.expr(f"round(max({largest}), {money.DECIMALS}) AS max_transaction_value"),
             F.expr("max(IF(links > 0, role_score, NULL)) AS role_score"),
             F.expr("sum(links) = 0 AS vanished"),
         )
-        .transform(rollup.with_rounded_sums)
+        .transform(money.rounded, ["step", *RECORD_NAMES], *rollup.SUMS, rests=rollup.RESTS)
         .withColumn("owner_type", classify.owner_type("person_name"))
         .select("step", *RECORD_KEY, *MEASURES, *rollup.RESTS.values(), "vanished")
     )

@@ -3,18 +3,23 @@
 A filing with m owner rows, s header rows and n transaction rows stands for m * s * n facts. Each
 table is first reduced to a summary per filing, which map-side aggregation does well even when one
 filing holds most of the rows. The summaries are joined into *links*, one per filing, owner and
-issuer, and a link counts as often as it has ``copies``.
+issuer, and a link counts as often as it has ``copies``. Sums are kept by band; see ``money``.
+
+The summaries are written before they are joined. So each input is scanned once, and it is known in
+advance which filings have so many names that their links must be spread over several tasks.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakesignal.functions import classify, money
+from stakesignal.operators.joins import tiled_left_join
+from stakesignal.operators.lineage import materialize
 from stakesignal.plans.scoring.cleaning import classify_owners, name_issuers, value_transactions
 from stakesignal.plans.scoring.facts import filing_key
-from stakesignal.plans.scoring.outsized import outsized_lines, sum_outsized
 from stakesignal.rules import DEFAULT_RULES, UNKNOWN_NAME, UNKNOWN_TICKER, ScoringRules
 from stakesignal.schemas import MEASURES, RECORD_KEY, RECORD_NAMES
 from stakesignal.session import concurrently
@@ -50,9 +55,9 @@ def summarize_owners(
 
 
 def summarize_lines(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Counts, sums and the largest value of the lines per filing and further ``by`` columns."""
-    lines = value_transactions(transactions).withColumn("amount", money.amount("transaction_value"))
-    return lines.groupBy(filing_key(), *by).agg(
+    """Counts, sums and the largest value of the lines per filing, further ``by`` columns and band."""
+    lines = money.with_amounts(value_transactions(transactions), amount="transaction_value")
+    return lines.groupBy(filing_key(), *by, "band").agg(
         F.expr("count(*) AS line_count"),
         F.expr("count(trans_code) AS coded_count"),
         F.expr("count_if(transaction_value > 0) AS valued_count"),
@@ -61,65 +66,62 @@ def summarize_lines(transactions: DataFrame, by: Sequence[str] = ()) -> DataFram
     )
 
 
-def join_parties(owners: DataFrame, issuers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Join owner and issuer summaries. Rows only meet if they agree on the ``within`` columns."""
-    parties = owners.join(issuers, ["filing", *within], "left").fillna(UNKNOWN_ISSUER)
-    return parties.withColumn("copies", F.expr("owner_rows * coalesce(header_rows, 1)"))
-
-
-def join_summaries(summaries: Filings, within: Sequence[str] = ()) -> DataFrame:
-    """Join the three summaries into links. A filing without lines counts as one line worth nothing.
-
-    Both joins use the partitioning in which the lines were summed up.
-    """
-    parties = join_parties(summaries.owners, summaries.submissions, within)
-    links = parties.join(summaries.transactions, ["filing", *within], "left")
-    return links.fillna(0, ["line_count", "coded_count", "valued_count", "largest_value"])
-
-
-def link_filings(
+def summarize_filings(
     filings: Filings,
     within: Sequence[str] = (),
     owner_columns: Sequence[str] = (),
     issuer_columns: Sequence[str] = (),
     rules: ScoringRules = DEFAULT_RULES,
+) -> Filings:
+    """The three summaries as written tables, kept apart by any further owner and issuer columns a job needs."""
+    summaries = concurrently(
+        filings.owners.sparkSession,
+        lambda: materialize(summarize_issuers(filings.submissions, [*within, *issuer_columns])),
+        lambda: materialize(summarize_owners(filings.owners, [*within, *owner_columns], rules)),
+        lambda: materialize(summarize_lines(filings.transactions, within)),
+    )
+    return Filings(*summaries)
+
+
+def join_parties(
+    owners: DataFrame, issuers: DataFrame, within: Sequence[str] = (), lines: DataFrame | None = None
 ) -> DataFrame:
+    """Join owner and issuer summaries, and any of ``lines``. Rows only meet if they agree on the ``within`` columns."""
+    owners, issuers = concurrently(owners.sparkSession, partial(materialize, owners), partial(materialize, issuers))
+    parties = tiled_left_join(owners, issuers, ["filing", *within], lines).fillna(UNKNOWN_ISSUER)
+    return parties.withColumn("copies", F.expr("owner_rows * coalesce(header_rows, 1)"))
+
+
+def join_summaries(summaries: Filings, within: Sequence[str] = ()) -> DataFrame:
+    """Join the three summaries into links. A filing without lines counts as one line worth nothing."""
+    links = join_parties(summaries.owners, summaries.submissions, within, summaries.transactions)
+    return links.fillna(0, ["band", "line_count", "coded_count", "valued_count", "largest_value"])
+
+
+def link_filings(filings: Filings, owner_columns: Sequence[str] = (), issuer_columns: Sequence[str] = ()) -> DataFrame:
     """The links of raw filings, kept apart by any further owner and issuer columns a job needs."""
-    summaries = Filings(
-        summarize_issuers(filings.submissions, [*within, *issuer_columns]),
-        summarize_owners(filings.owners, [*within, *owner_columns], rules),
-        summarize_lines(filings.transactions, within),
-    )
-    return join_summaries(summaries, within)
+    return join_summaries(summarize_filings(filings, (), owner_columns, issuer_columns))
 
 
 def measure(links: DataFrame, keys: Sequence[str], *more: str) -> DataFrame:
     """The nine measures with their ``RESTS``, and ``more`` SQL aggregates, for each group of links."""
-    return with_rounded_sums(_sum_up(links, keys, "count(DISTINCT nullif(filing, '')) AS filing_count", *more))
-
-
-def with_rounded_sums(groups: DataFrame) -> DataFrame:
-    """Turn the summed amounts into doubles, and add the ``RESTS``."""
-    rests = {column: money.rest(name) for name, column in RESTS.items()}
-    return groups.withColumns({**money.as_doubles(*SUMS), **rests})
+    banded = _sum_up(links, [*keys, "band"], "count(DISTINCT nullif(filing, '')) AS filing_count", *more)
+    return money.rounded(banded, keys, *SUMS, rests=RESTS)
 
 
 def roll_up(filings: Filings, within: Sequence[str] = (), rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """The records of raw filings, with their nine measures and the ``RESTS``."""
-    keys = [*within, *RECORD_NAMES]
-    outsized = outsized_lines(filings.transactions)
-    all_fit, links = concurrently(
-        outsized.sparkSession, outsized.isEmpty, lambda: link_filings(filings, within, rules=rules)
+    keys, summaries = [*within, *RECORD_NAMES], summarize_filings(filings, within, rules=rules)
+    links, bands = concurrently(
+        filings.owners.sparkSession,
+        partial(join_summaries, summaries, within),
+        partial(money.bands_in_use, summaries.transactions),
     )
-    # A record has one link per filing, which saves the shuffle of a distinct count.
-    records = _sum_up(links, keys, "count(nullif(filing, '')) AS filing_count")
-    if not all_fit:
-        owners, issuers = summarize_owners(filings.owners, within), summarize_issuers(filings.submissions, within)
-        exact = {name: F.col(name).withField("excess", F.col(f"outsized.{name}")) for name in SUMS}
-        sums = sum_outsized(outsized, join_parties(owners, issuers, within), within, SUMS)
-        records = records.join(sums, keys, "left").withColumns(exact)
-    typed = with_rounded_sums(records).withColumn("owner_type", classify.owner_type("person_name", rules))
-    return typed.select(*within, *RECORD_KEY, *MEASURES, *RESTS.values())
+    # A record has one link per filing and band, which saves the shuffle of a distinct count.
+    records = _sum_up(links, [*keys, *bands], "count(nullif(filing, '')) AS filing_count")
+    owner_type = classify.owner_type("person_name", rules)
+    typed = money.rounded(records, keys, *SUMS, rests=RESTS).withColumn("owner_type", owner_type)
+    return typed.selectExpr(*within, *RECORD_KEY, *MEASURES, *RESTS.values())
 
 
 def _sum_up(links: DataFrame, keys: Sequence[str], *more: str) -> DataFrame:

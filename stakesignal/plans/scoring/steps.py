@@ -44,8 +44,8 @@ def zeroed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of each filing's lines, before it is credited to the filing's owners."""
-    filings = summarize_lines(read_table(spark, data_dir, TRANSACTIONS)).withColumn("value", money.as_double(TOTAL))
-    return filings.selectExpr(_ACCESSION, "line_count", "value AS transaction_value", "largest_value")
+    filings = money.rounded(summarize_lines(read_table(spark, data_dir, TRANSACTIONS)), ["filing"], TOTAL)
+    return filings.selectExpr(_ACCESSION, "line_count", f"{TOTAL} AS transaction_value", "largest_value")
 
 
 def code_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +55,9 @@ def code_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction code as written, and the value that its lines put into each bucket."""
-    lines = _valued_lines(spark, data_dir).withColumn("amount", money.amount("transaction_value"))
+    lines = money.with_amounts(_valued_lines(spark, data_dir), amount="transaction_value")
     sums = (money.total("amount", classify.fills_bucket(name)).alias(name) for name in VALUE_BUCKETS)
-    return lines.groupBy("trans_code").agg(*sums).withColumns(money.as_doubles(*VALUE_BUCKETS))
+    return money.rounded(lines.groupBy("trans_code", money.band()).agg(*sums), ["trans_code"], *VALUE_BUCKETS)
 
 
 def name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,12 +91,15 @@ def owner_issuer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second join: the facts and the value that each filing adds to each record."""
-    links = link_filings(read_filings(spark, data_dir))
-    added = links.groupBy(F.expr(_ACCESSION), "person_name", "company_name", "ticker").agg(
-        F.expr("sum(copies * greatest(line_count, 1)) AS fact_count"),
-        money.total(TOTAL, times="copies").alias("transaction_value"),
+    link = ["accession_number", "person_name", "company_name", "ticker"]
+    added = link_filings(read_filings(spark, data_dir)).selectExpr(
+        _ACCESSION,
+        *link[1:],
+        "band",
+        "copies * greatest(line_count, 1) AS fact_count",
+        f"copies * {TOTAL} AS transaction_value",
     )
-    return added.withColumns(money.as_doubles("transaction_value"))
+    return money.rounded(added, link, "transaction_value")
 
 
 def value_totals(spark: SparkSession, data_dir: str) -> DataFrame:

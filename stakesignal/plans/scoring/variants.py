@@ -30,10 +30,13 @@ SCENARIOS = {
 def score_people(filings: Filings) -> DataFrame:
     """One score per owner name, over all the companies that it reports on."""
     links = materialize(link_filings(filings))
-    stakes = links.groupBy("person_name", "company_name").agg(money.total(TOTAL, times="copies").alias("stake"))
+    pair = ["person_name", "company_name"]
+    stakes = links.groupBy(*pair, "band").agg(money.total(TOTAL, times="copies").alias("terms"))
+    stakes = money.gather(stakes, pair, "terms").withColumn("stake", money.as_double("terms"))
+    largest_first = F.struct(-F.col("stake"), -money.rest("terms", "stake"), "company_name")
     companies = stakes.groupBy("person_name").agg(
         F.expr("count(*) AS company_count"),
-        F.min_by("company_name", F.struct(money.descending("stake"), "company_name")).alias("main_company"),
+        F.min_by("company_name", largest_first).alias("main_company"),
     )
     people = measure(links, ["person_name"]).join(companies, "person_name")
     scores = score_records(people.withColumn("owner_type", classify.owner_type("person_name")))
@@ -44,7 +47,7 @@ def score_id_pairs(filings: Filings) -> DataFrame:
     """One score per owner id and issuer id, under the names that most of their facts carry."""
     links = link_filings(filings, owner_columns=["rptownercik"], issuer_columns=["issuercik"])
     links = materialize(links.dropna(subset=ID_PAIR))
-    spellings = links.selectExpr(
+    spellings = links.where("band = 0").selectExpr(
         *ID_PAIR,
         "copies * greatest(line_count, 1) AS facts",
         "stack(2, true, person_name, false, company_name) AS (is_owner, name)",

@@ -24,8 +24,8 @@ _DIRECTION = f"CASE transaction_type WHEN '{PURCHASE}' THEN 1 WHEN '{SALE}' THEN
 def follow_companies(filings: DataFrame, trades: DataFrame) -> DataFrame:
     """Each issuer's filings and trade values for every quarter from its first filing to its last."""
     per_filing = (
-        trades.withColumn("amount", money.amount("transaction_value"))
-        .groupBy("accession_number")
+        money.with_amounts(trades, amount="transaction_value")
+        .groupBy("accession_number", money.band())
         .agg(
             *(money.total("amount", where).alias(name) for name, where in _COMPANY_VALUES.items()),
             money.total("amount", times=_DIRECTION).alias("net"),
@@ -34,14 +34,15 @@ def follow_companies(filings: DataFrame, trades: DataFrame) -> DataFrame:
     active = (
         filings.dropna(subset=["issuercik", "filed_on"])
         .join(per_filing, "accession_number", "left")
-        .groupBy("issuercik", quarter_of_date("filed_on").alias("active_in"))
+        .groupBy("issuercik", quarter_of_date("filed_on").alias("active_in"), money.band())
         .agg(F.expr("count(*) AS filings"), *(money.total(name).alias(name) for name in [*_COMPANY_VALUES, "net"]))
+        .transform(money.gather, ["issuercik", "active_in"], *_COMPANY_VALUES, "net")
     )
 
     # Each active quarter also stands in for the quiet ones that follow it.
     by_quarter = Window.partitionBy("issuercik").orderBy("active_in")
     last_covered = F.coalesce(F.lead("active_in").over(by_quarter) - 1, "active_in")
-    quarters = active.withColumns({"net": money.total_over("net", by_quarter), "until": last_covered})
+    quarters = active.withColumns({"net": money.merged("net", by_quarter), "until": last_covered})
     quarters = quarters.withColumn("quarter", F.explode(F.sequence("active_in", "until")))
     is_active = F.expr("quarter = active_in")
     values = {name: F.when(is_active, money.as_double(name)).otherwise(0.0) for name in _COMPANY_VALUES}
@@ -58,9 +59,8 @@ def follow_companies(filings: DataFrame, trades: DataFrame) -> DataFrame:
 def mix_of_types(filings: Filings) -> DataFrame:
     """The facts and their value per quarter, owner type and transaction type, without building them."""
     lines = (
-        value_transactions(filings.transactions)
-        .withColumn("amount", money.amount("transaction_value"))
-        .groupBy(filing_key(), "archive_quarter", "transaction_type")
+        money.with_amounts(value_transactions(filings.transactions), amount="transaction_value")
+        .groupBy(filing_key(), "archive_quarter", "transaction_type", money.band())
         .agg(
             F.expr("count(*) AS lines"),
             F.expr("count_if(transaction_value = 0) AS zeros"),
@@ -71,19 +71,21 @@ def mix_of_types(filings: Filings) -> DataFrame:
     owners = classify_owners(filings.owners).groupBy(filing_key(), "owner_type").agg(F.expr("count(*) AS owner_rows"))
     headers = filings.submissions.groupBy(filing_key()).agg(F.expr("count(*) AS header_rows"))
     copies = "owner_rows * coalesce(header_rows, 1)"
-    # A filing has a bounded number of rows here: one per quarter and type, and one per owner type.
+    cell = ["archive_quarter", "owner_type", "transaction_type"]
+    # A filing has a bounded number of rows here: one per quarter, type and band, and one per owner type.
     mix = (
         lines.join(owners, "filing")
         .join(headers, "filing", "left")
-        .groupBy("archive_quarter", "owner_type", "transaction_type")
+        .groupBy(*cell, money.band())
         .agg(
             F.expr(f"sum(lines * {copies}) AS fact_count"),
             F.expr(f"sum(zeros * {copies}) AS zero_value_count"),
             money.total("value", times=copies).alias("total_value"),
             money.total("unbucketed", times=copies).alias("unbucketed_value"),
         )
+        .transform(money.gather, cell, "total_value", "unbucketed_value")
     )
-    all_types = money.total_over("total_value", Window.partitionBy("archive_quarter", "owner_type"))
+    all_types = money.merged("total_value", Window.partitionBy("archive_quarter", "owner_type"))
     return (
         mix.withColumn("all_types", all_types)
         .withColumns(money.as_doubles("total_value", "unbucketed_value", "all_types"))

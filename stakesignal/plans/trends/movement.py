@@ -19,12 +19,12 @@ def follow_records(history: DataFrame) -> DataFrame:
     """Each quarterly score with its change, the best score and total so far, and the current streak."""
     in_order = Window.partitionBy(*RECORD_KEY).orderBy("quarter")
     follows_on = F.col("quarter") - F.lag("quarter").over(in_order) == 1
-    steps = history.withColumns({"quarter": quarter_of_label("archive_quarter"), "amount": money.amount(TOTAL)})
+    steps = history.withColumns({"quarter": quarter_of_label("archive_quarter"), "amount": money.terms_of(TOTAL)})
     steps = steps.withColumns(
         {
             "previous_score": F.when(follows_on, F.lag(SCORE).over(in_order)),
             "best_score_so_far": F.max(SCORE).over(in_order),
-            "amount": money.total_over("amount", in_order),
+            "amount": money.merged("amount", in_order),
         }
     )
     streak_start = F.max(F.expr("IF(previous_score IS NULL, quarter, NULL)")).over(in_order)

@@ -4,7 +4,7 @@ Spark writes every change to a new folder, ``<table>/write=<id>``, called a laye
 file then lists the layers that make up each table, along with the job's progress. Readers only
 follow the latest commit, so a job that stops half-way leaves the previous state in force and simply
 does the step again. Nothing is ever removed; ``superseded`` lists what a retention policy may
-clear. One job writes to a store at a time.
+clear. One job writes to a store at a time. ``stakesignal.current`` follows the commits without Spark.
 """
 
 import json
@@ -12,13 +12,15 @@ import logging
 from collections.abc import Callable, Collection
 from copy import copy
 from dataclasses import dataclass
+from hashlib import sha256
 from typing import Any, TypedDict
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stakesignal.current import COMMITS
 from stakesignal.operators.joins import sparse_join
 from stakesignal.operators.lineage import materialize, scratch_path
 from stakesignal.sources.files import Folder
@@ -42,6 +44,9 @@ CSV_DIALECT = {
 # log(n) layers and each of its rows was rewritten about log(n) times.
 LAYERS_PER_FOLD = 10
 
+# Part of the stored layout of tables with ``bucket_by``. Spark lists up to 32 folders without starting a job.
+BUCKETS = 32
+
 
 @dataclass(frozen=True)
 class Table:
@@ -50,7 +55,8 @@ class Table:
     ``merge`` combines rows that several appends wrote about the same thing. It must give the same
     result however the rows are batched, because it runs both on reading and on folding layers.
     ``keys`` identify the rows of a table that is changed with ``upsert``. Each file is sorted by
-    ``sort_by``, the column that rows are looked up by, so that Parquet's statistics can rule it out.
+    ``sort_by``, the column that rows are looked up by, so that Parquet's statistics can rule it out. A table
+    that is looked up by scattered keys is divided by a hash of ``bucket_by`` instead of by a column.
     """
 
     name: str
@@ -59,6 +65,11 @@ class Table:
     keys: tuple[str, ...] = ()
     file_format: str = "parquet"
     sort_by: str | None = None
+    bucket_by: str | None = None
+
+    @property
+    def bucket(self) -> Column:
+        return F.pmod(F.hash(self.bucket_by), F.lit(BUCKETS)).alias("bucket")
 
     @property
     def options(self) -> dict[str, str]:
@@ -81,7 +92,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, root or scratch_path(spark))
-        self._commits = self.folder / "_commits"
+        self._commits = self.folder / COMMITS
         self.version = self._latest_version()
         state = json.loads(self._commits.read_text(_commit_file(self.version))) if self.version else {}
         self.progress: dict[str, Any] = state.get("progress", {})
@@ -94,8 +105,8 @@ class Store:
         """The table's current rows.
 
         ``matching`` holds distinct values of some key columns. It narrows the rows as they are
-        scanned, so only the part that is asked for is shuffled. If it has the table's partition
-        column, the other partitions aren't read at all. If it has the sort column, neither are the
+        scanned, so only the part that is asked for is shuffled. If it has the table's partition or
+        bucket column, the other folders aren't read at all. If it has the sort column, neither are the
         row groups outside its range: a batch of recent ids skips the older layers.
         """
         if table not in self:
@@ -107,10 +118,14 @@ class Store:
             if table.partition_by in matching.columns:
                 wanted = [value for (value,) in matching.select(table.partition_by).distinct().collect()]
                 rows = rows.where(F.col(table.partition_by).isin(wanted))
+            if table.bucket_by in matching.columns:
+                wanted = [bucket for (bucket,) in matching.select(table.bucket).distinct().collect()]
+                rows = rows.where(F.col("bucket").isin(wanted))
             if table.sort_by in matching.columns:
                 least, greatest = matching.agg(F.min(table.sort_by), F.max(table.sort_by)).first()
                 rows = rows.where(F.col(table.sort_by).between(F.lit(least), F.lit(greatest)))
             rows = sparse_join(rows, matching, matching.columns, "left_semi").select(rows.columns)
+        rows = _without_bucket(table, rows)
         if len(layers) > 1:
             rows = _merged(table, rows)
         return rows.where("_live").drop("_version", "_live") if table.keys else rows
@@ -140,7 +155,7 @@ class Store:
         layers = self._folded_layers(table)
         added = self._write(table, rows)
         self._set(table, rows.schema, [*layers, added])
-        return self._scan(table, [added])
+        return _without_bucket(table, self._scan(table, [added]))
 
     def upsert(
         self, table: Table, rows: DataFrame, replacing: DataFrame | None = None, delete_flag: str | None = None
@@ -182,6 +197,15 @@ class Store:
         """The folders that hold the table's files now, for readers outside this library."""
         return self._paths(self._layers(table))
 
+    def files(self, table: Table) -> list[str]:
+        """The table's files now. Those of one sorted write are in the order of their rows."""
+        names = self._tables[table.name].get("files") or self._file_names(self._layers(table))
+        return [f"{self.folder.path}/{name}" for name in names]
+
+    def fingerprint(self, *tables: Table) -> str:
+        """A text that changes whenever one of the tables is written to."""
+        return sha256(json.dumps([self._layers(table) for table in tables]).encode()).hexdigest()
+
     def superseded(self) -> list[str]:
         """Layers that were replaced or never committed. Those of a step under way aren't listed."""
         next_write = f"write={self.version + 1:010d}"
@@ -211,22 +235,33 @@ class Store:
 
     def _set(self, table: Table, schema: StructType, layers: list[Layer]) -> None:
         self._tables[table.name] = {"schema": schema.jsonValue(), "layers": layers}
+        if table.file_format == "csv":
+            self._tables[table.name]["files"] = self._file_names(layers)
+
+    def _file_names(self, layers: list[Layer]) -> list[str]:
+        return [f"{path}/{name}" for layer in layers for path in layer["paths"] for name in (self.folder / path).names()]
 
     def _new_layer_path(self, table: Table) -> str:
         return f"{table.name}/write={self.version + 1:010d}-{uuid4().hex}"
 
     def _write(self, table: Table, rows: DataFrame, steps: int = 1) -> Layer:
         path = self._new_layer_path(table)
+        divided_by = table.partition_by
+        if table.bucket_by:
+            # Gathering each bucket keeps the files few, and adaptive execution splits a large one again.
+            rows, divided_by = rows.select("*", table.bucket).hint("rebalance", "bucket"), "bucket"
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*filter(None, (table.partition_by, table.sort_by)))
+            rows = rows.sortWithinPartitions(*filter(None, (divided_by, table.sort_by)))
         writer = rows.write.format(table.file_format).options(**table.options)
-        writer.save(f"{self.folder.path}/{path}", partitionBy=table.partition_by)
+        writer.save(f"{self.folder.path}/{path}", partitionBy=divided_by)
         if table.partition_by:
             return {"paths": [f"{path}/{part}" for part in (self.folder / path).names()], "steps": steps}
         return {"paths": [path], "steps": steps}
 
     def _scan(self, table: Table, layers: list[Layer]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table.name]["schema"])
+        if table.bucket_by:
+            schema.add("bucket", "integer")
         paths = self._paths(layers)
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
@@ -237,7 +272,7 @@ class Store:
         layers = self._layers(table)
         while len(layers) >= LAYERS_PER_FOLD and layers[-LAYERS_PER_FOLD]["steps"] <= layers[-1]["steps"]:
             layers, newest = layers[:-LAYERS_PER_FOLD], layers[-LAYERS_PER_FOLD:]
-            rows = _merged(table, self._scan(table, newest))
+            rows = _merged(table, _without_bucket(table, self._scan(table, newest)))
             layers.append(self._write(table, rows, sum(layer["steps"] for layer in newest)))
         return layers
 
@@ -246,6 +281,10 @@ def _commit_file(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _without_bucket(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.drop("bucket") if table.bucket_by else rows
+
+
 def _merged(table: Table, rows: DataFrame) -> DataFrame:
     """Combine what different layers say about the same key."""
     if table.keys:

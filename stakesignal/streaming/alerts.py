@@ -23,7 +23,7 @@ THRESHOLDS = (100_000, 1_000_000)
 
 
 def _add_increments(increments: DataFrame) -> DataFrame:
-    return increments.groupBy(*RECORD_KEY, "instant").agg(money.total("amount").alias("amount"))
+    return increments.groupBy(*RECORD_KEY, "instant", "band").agg(money.total("amount").alias("amount"))
 
 
 def _merge_hits(hits: DataFrame) -> DataFrame:
@@ -32,18 +32,15 @@ def _merge_hits(hits: DataFrame) -> DataFrame:
     )
 
 
-VALUE_INCREMENTS = Table("value_increments", merge=_add_increments)
-THRESHOLD_ALERTS = Table("threshold_alerts", keys=(*RECORD_KEY, "threshold"))
+VALUE_INCREMENTS = Table("value_increments", merge=_add_increments, bucket_by="company_name")
+THRESHOLD_ALERTS = Table("threshold_alerts", keys=(*RECORD_KEY, "threshold"), bucket_by="company_name")
 WATCHLIST_ALERTS = Table("watchlist_alerts", merge=_merge_hits)
 
 
 def first_crossings(increments: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
     """The first instant at which each record's running total reaches each threshold."""
-    steps = increments.select(*RECORD_KEY, "instant", "amount.*")
-    totals = running(steps, RECORD_KEY, "instant", MICROS_PER_BLOCK, dict.fromkeys(money.PARTS, F.sum))
     return (
-        totals.withColumn("so_far", F.struct(*money.PARTS))
-        .withColumns(money.as_doubles("so_far"))
+        _running_totals(increments)
         .withColumn("threshold", F.explode(F.lit(list(thresholds)).cast("array<bigint>")))
         .where("so_far >= threshold")
         .groupBy(*RECORD_KEY, "threshold")
@@ -51,19 +48,31 @@ def first_crossings(increments: DataFrame, thresholds: Sequence[int] = THRESHOLD
     )
 
 
+def _running_totals(increments: DataFrame) -> DataFrame:
+    """Each record's total ``so_far`` at each instant of a written table of increments."""
+    if not money.bands_in_use(increments):
+        totals = running(increments, RECORD_KEY, "instant", MICROS_PER_BLOCK, {"amount": F.sum})
+        return totals.withColumn("so_far", F.col("amount").cast("double"))
+    # A band's sum is needed at all of the record's instants, not just at those that change it.
+    instants = increments.where("band = 0").select(*RECORD_KEY, "instant")
+    unchanged = skew_join(instants, increments.where("band > 0").select(*RECORD_KEY, "band").distinct(), RECORD_KEY)
+    steps = _add_increments(increments.unionByName(unchanged, allowMissingColumns=True))
+    totals = running(steps, [*RECORD_KEY, "band"], "instant", MICROS_PER_BLOCK, {"amount": F.sum})
+    return money.rounded(totals, instants.columns, "amount").withColumnRenamed("amount", "so_far")
+
+
 def update_threshold_alerts(store: Store, lines: DataFrame, parties: DataFrame) -> None:
     """Add a batch of lines to their records, and work out afresh the alerts that it may change.
 
     An earlier line that arrives late can move an alert forward or, if it is negative, withdraw it.
     """
     per_instant = (
-        value_transactions(lines)
-        .withColumn("amount", money.amount("transaction_value"))
-        .groupBy(filing_key(), F.unix_micros("received_at").alias("instant"))
+        money.with_amounts(value_transactions(lines), amount="transaction_value")
+        .groupBy(filing_key(), F.unix_micros("received_at").alias("instant"), money.band())
         .agg(money.total("amount").alias("amount"))
     )
     credited = salted_join(per_instant, parties, ["filing"], "inner", hot_values(lines, "accession_number"), "instant")
-    credited = credited.groupBy(*RECORD_KEY, "instant")
+    credited = credited.groupBy(*RECORD_KEY, "instant", "band")
     increments = store.append(VALUE_INCREMENTS, credited.agg(money.total("amount", times="copies").alias("amount")))
     records = None
     if THRESHOLD_ALERTS in store:

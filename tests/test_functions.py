@@ -157,8 +157,8 @@ def test_money_and_score_text(check):
 
 
 def _sum_of(spark, values):
-    amounts = frame(spark, [(value,) for value in values], "x double").select(money.amount("x").alias("x"))
-    return amounts.agg(money.total("x", times="3").alias("x")).select(money.as_double("x")).first()[0]
+    amounts = money.with_amounts(frame(spark, [(value,) for value in values], "x double"), x="x")
+    return money.rounded(amounts.groupBy("band").agg(money.total("x", times="3").alias("x")), [], "x").first()[0]
 
 
 def test_sums_are_exact_in_any_order(spark):
