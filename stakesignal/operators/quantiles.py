@@ -78,12 +78,10 @@ def with_approximate_percentiles(rows: DataFrame, measures: Mapping[str, str], m
     sizes = [[0] * (len(own) + 1) for own in edges]
     for measure, slot, size in _cells(rows, [], columns, edges).groupBy("_measure", "_slot").count().collect():
         sizes[measure][slot] = size
-    return rows.withColumns(
-        {
-            name: F.get(_literal(_middle_percentiles(counts)), _slot(F.col(column), _literal(own), len(own)))
-            for (name, column), own, counts in zip(measures.items(), edges, sizes)
-        }
-    )
+    for (name, column), own, counts in zip(measures.items(), edges, sizes):
+        rows = _with_slots(rows, F.col(column), [own], F.lit(0), name)
+        rows = rows.withColumn(name, F.get(_literal(_middle_percentiles(counts)), name))
+    return rows
 
 
 def exact_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -95,7 +93,7 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """
     counts = materialize(rows.groupBy(*by, value).agg(F.expr("count(*) AS _size")))
     (edges,) = _slot_edges(_thinned(counts), [value], 2 * shuffle_partitions(rows.sparkSession))
-    counts = counts.withColumn("_slot", _slot(F.col(value), _literal(edges), len(edges)))
+    counts = _with_slots(counts, F.col(value), [edges], F.lit(0), "_slot")
     slot = [*by, "_slot"]
     holds_middle = "2 * _below <= _population AND _population <= 2 * (_below + _size)"
     slots = _with_offsets(counts.groupBy(slot).agg(F.expr("sum(_size) AS _size")), by)
@@ -136,24 +134,27 @@ def _literal(values: list, kind: str = "array<double>") -> Column:
     return F.from_json(F.lit(json.dumps(values)), kind)
 
 
-def _slot(value: Column, edges: Column, most_edges: int) -> Column:
-    """How many edges the value has reached, found by binary search."""
-    steps = _literal([2**power for power in reversed(range(most_edges.bit_length()))], "array<int>")
+def _with_slots(rows: DataFrame, value: Column, edges: list[list[float]], measure: Column, name: str) -> DataFrame:
+    """Add how many of its measure's edges each value has reached.
 
-    def advance(reached: Column, step: Column) -> Column:
-        further = reached + step
-        return F.when(F.try_element_at(edges, further) <= value, further).otherwise(reached)
-
-    # Unless the result is known not to be null, a later join would run the search again to check.
-    return F.coalesce(F.aggregate(steps, F.lit(0), advance), F.lit(0))
+    Each step of the binary search is a projection of its own. A loop over the steps would be
+    interpreted, and would take the whole stage out of generated code.
+    """
+    steps = max(map(len, edges)).bit_length()
+    table = _literal([edge for own in edges for edge in own + [None] * (2**steps - len(own))])
+    rows, reached = rows.withColumn(name, F.lit(0)), F.col(name)
+    for step in (2**power for power in reversed(range(steps))):
+        edge = F.get(table, measure * 2**steps + reached + (step - 1))
+        rows = rows.withColumn(name, F.when(edge <= value, reached + step).otherwise(reached))
+    # A later filter can't be pushed past a generator. It would take a copy of each step into the next.
+    return rows.withColumn(name, F.explode(F.array(reached)))
 
 
 def _cells(rows: DataFrame, keep: list[str], columns: list[str], edges: list[list[float]]) -> DataFrame:
     """One row per input row and measure, with the measure's number, value and slot."""
     values = ", ".join(f"double(`{column}`)" for column in columns)
-    own_edges = F.get(_literal(edges, "array<array<double>>"), "_measure")
     cells = rows.selectExpr(*keep, f"posexplode(array({values})) AS (_measure, _value)")
-    return cells.withColumn("_slot", _slot(F.col("_value"), own_edges, max(map(len, edges))))
+    return _with_slots(cells, F.col("_value"), edges, F.col("_measure"), "_slot")
 
 
 def _with_offsets(sizes: DataFrame, population: Sequence[str]) -> DataFrame:

@@ -1,6 +1,5 @@
 """What the archives hold, and whether they can be loaded."""
 
-from functools import reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +26,7 @@ def scan_archives(archives: DataFrame) -> DataFrame:
     """The rows of all three members of the usable archives, as one table of text."""
     columns = list(dict.fromkeys(chain.from_iterable(SCORING_COLUMNS.values())))
     unpacked = source.Unpacked(archives, dict.fromkeys(SCORING_COLUMNS, columns))
-    members = (unpacked.text_rows(member).drop("fetched_at", "archive_quarter") for member in SCORING_COLUMNS)
-    return reduce(DataFrame.union, members)
+    return unpacked.text_rows(list(SCORING_COLUMNS)).drop("fetched_at", "archive_quarter")
 
 
 def list_columns(verdicts: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
 # Spark only reads these when it starts.
 STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader for each session, generated code is compiled again for every one that runs it.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
