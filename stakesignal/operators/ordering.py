@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stakesignal.operators.joins import lookup_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.session import shuffle_partitions
 
@@ -16,6 +17,9 @@ MICROS_PER_BLOCK = 10_000_000
 # The winners of this many heats meet in the next one, so a task sorts at most this many lists of a group.
 HEATS_MERGED = 16
 
+# For working on numbered rows: a group of ten billion has a million such blocks.
+ROWS_PER_BLOCK = 10_000
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "list_position") -> DataFrame:
     """Number all rows from 1 in the given order.
@@ -32,6 +36,33 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "lis
     return placed.select(position.alias(name), *rows.columns)
 
 
+def number_within(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str = "list_position"
+) -> DataFrame:
+    """Number the rows of each group from 1. A group may span any number of tasks, and null is a group too."""
+    numbered = number_rows(rows, [*by, *order], name).withColumn("_group", F.struct(*by))
+    firsts = materialize(numbered.groupBy("_group").agg(F.min(name).alias("_first")))
+    placed = lookup_join(numbered, firsts, ["_group"])
+    return placed.select((F.col(name) - F.col("_first") + 1).alias(name), *rows.columns)
+
+
+def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]) -> DataFrame:
+    """Add a struct ``previous`` with some columns of the row just before in the group, or null for its first.
+
+    This is ``lag`` for groups too large for one task. All rows are numbered and cut into blocks, whatever
+    their group, and the last row of each block is lent to the next. Null is a value of ``by`` like any other.
+    """
+    own_block, next_block = (f"({place}) div {ROWS_PER_BLOCK}" for place in ("_place", "_place + 1"))
+    in_block, group = Window.partitionBy("_block").orderBy("_place"), F.struct(*by)
+    return (
+        number_rows(rows, [*by, *order], "_place")
+        .withColumn("_block", F.expr(f"explode(sequence({own_block}, {next_block}))"))
+        .withColumn("previous", F.when(F.lag(group).over(in_block) == group, F.lag(F.struct(*columns)).over(in_block)))
+        .where(f"_block = {own_block}")
+        .drop("_place", "_block")
+    )
+
+
 def first_rows(rows: DataFrame, order: Sequence[Column | str], k: int, name: str = "list_position") -> DataFrame:
     """The first ``k`` of all rows, numbered from 1. Each task passes on only its own first ``k``."""
     first = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)

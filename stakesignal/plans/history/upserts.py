@@ -139,4 +139,6 @@ def trade_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
         hot_filings = hot_values(read_table(spark, data_dir, LINE_VERSIONS.table), "accession_number")
         return type_trades(type_lines(lines), type_filings(headers), hot_filings)
 
-    return _update_history(Store(spark, output_dir), data_dir, TRADE_HISTORY, [LINE_VERSIONS, HEADER_VERSIONS], build)
+    trades = _update_history(Store(spark, output_dir), data_dir, TRADE_HISTORY, [LINE_VERSIONS, HEADER_VERSIONS], build)
+    # The signed change is stored for the jobs that follow positions.
+    return trades.drop("share_change")

@@ -88,7 +88,7 @@ def type_owners(owner_rows: DataFrame, filings: DataFrame) -> DataFrame:
 
 
 def type_lines(lines: DataFrame) -> DataFrame:
-    """Winning transaction lines, typed and valued."""
+    """Winning transaction lines, typed and valued. ``share_change`` is signed, and null without a direction."""
     return value_transactions(lines).select(
         "nonderiv_trans_sk",
         "accession_number",
@@ -98,6 +98,7 @@ def type_lines(lines: DataFrame) -> DataFrame:
         "transaction_type", "shares", "price", "transaction_value",
         parse_number("shrs_ownd_folwng_trans").alias("shares_after"),
         "first_received_at",
+        F.expr("CASE trans_acquired_disp_cd WHEN 'A' THEN shares WHEN 'D' THEN 0 - shares END AS share_change"),
     )
 
 
