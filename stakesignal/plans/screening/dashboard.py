@@ -1,6 +1,6 @@
 """What a screening front end shows: filter choices, the ranked list, headline figures, profiles."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stakesignal.functions import display
@@ -15,8 +15,9 @@ from stakesignal.schemas import RECORD_KEY, SCORE, TIER
 from stakesignal.sources.scores_csv import EXPORT_CSV, SCORES_CSV, in_score_order, read_scores_csv
 from stakesignal.sources.store import publish
 
+SEARCH_COLUMNS = (*RECORD_KEY, SCORE, TIER)
 DISPLAY_COLUMNS = (
-    *RECORD_KEY, SCORE, TIER, "total_reported_transaction_value", "open_market_transaction_value",
+    *SEARCH_COLUMNS, "total_reported_transaction_value", "open_market_transaction_value",
     "max_transaction_value", "filing_count", "role_score", "why_surfaced",
 )
 
@@ -80,14 +81,24 @@ def summarize_screen(screened: DataFrame) -> DataFrame:
     )
 
 
-def build_profiles(screened: DataFrame) -> DataFrame:
-    """One profile per label. A label omits the ticker, so the best record that has it is shown."""
+def best_of_each_label(screened: DataFrame) -> DataFrame:
+    """The record behind each ``record_label``. A label omits the ticker, so the best record that has it is shown."""
     labelled = screened.withColumn("record_label", display.record_label())
-    return top_k(labelled, ["record_label"], score_order(), 1).select(
+    return top_k(labelled, ["record_label"], score_order(), 1).select(labelled.columns)
+
+
+def profile_fields() -> list[Column | str]:
+    """What a profile shows of a labelled record."""
+    return [
         "record_label", SCORE, TIER, "owner_type", "company_name", "ticker", "role_score", "why_surfaced",
         *(display.money_text(measure).alias(name) for name, measure in PROFILE_AMOUNTS.items()),
         "filing_count",
-    )
+    ]
+
+
+def build_profiles(screened: DataFrame) -> DataFrame:
+    """One profile per label."""
+    return best_of_each_label(screened).select(profile_fields())
 
 
 def find_profile(screened: DataFrame, label: str) -> DataFrame:
@@ -129,7 +140,7 @@ def ranked_view(spark: SparkSession, data_dir: str, screen: Screen = Screen()) -
 
 def search_records(spark: SparkSession, data_dir: str, screen: Screen = EXAMPLE_SEARCH) -> DataFrame:
     """The records that pass all six filters, searches included, best first."""
-    return ranked_list(apply_screen(landed_scores(spark, data_dir), screen), (*RECORD_KEY, SCORE, TIER))
+    return ranked_list(apply_screen(landed_scores(spark, data_dir), screen), SEARCH_COLUMNS)
 
 
 def screen_summary(spark: SparkSession, data_dir: str, screen: Screen = Screen()) -> DataFrame:

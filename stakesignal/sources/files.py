@@ -4,6 +4,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+LONGEST_HEADER = 1 << 14
+
 
 class Folder:
     """A folder on the file system that its path names; it need not exist yet."""
@@ -21,6 +23,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._system.exists(self._new_path(self._handle, name))
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a file."""
+        return self._system.isFile(self._handle)
+
     def names(self) -> list[str]:
         """The sorted names of what the folder holds, without hidden and marker files."""
         if not self._system.isDirectory(self._handle):
@@ -28,10 +34,10 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._system.listStatus(self._handle))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
-    def read_text(self, name: str) -> str:
+    def read_text(self, name: str, most_bytes: int = 2**31 - 1) -> str:
         stream = self._system.open(self._new_path(self._handle, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(most_bytes)).decode(errors="replace")
         finally:
             stream.close()
 
@@ -65,3 +71,12 @@ class TemporaryFolder(Folder):
     def remove(self) -> None:
         self._system.delete(self._handle, True)
         self._system.cancelDeleteOnExit(self._handle)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The header of a text file, with its line end."""
+    parent, _, name = path.rpartition("/")
+    folder = Folder(spark, parent or ".")
+    if not folder.holds(name):
+        raise FileNotFoundError(f"{path} is absent")
+    return "".join(folder.read_text(name, LONGEST_HEADER).partition("\n")[:2])

@@ -1,29 +1,94 @@
 """The scored table as CSV: the hand-over from scoring to screening, and the export format."""
 
+import csv
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from stakesignal.current import SCORED_CSV
+from stakesignal.functions.numbers import parse_number
 from stakesignal.functions.score import score_order
-from stakesignal.schemas import SCORED_COLUMNS, SCORES_SCHEMA
+from stakesignal.operators.lineage import materialize
+from stakesignal.schemas import LONG, SCORED_COLUMNS, SCORES_SCHEMA, TEXT
+from stakesignal.sources.files import first_line
 from stakesignal.sources.store import CSV_DIALECT, Store, Table
+from stakesignal.sources.tables import MissingColumnError, UnusableInputError
 
-SCORES_CSV = Table("scores_csv", file_format="csv")
+SCORES_CSV = Table(SCORED_CSV, file_format="csv")
 EXPORT_CSV = Table("export_csv", file_format="csv")
 
 
+class DamagedScoresError(UnusableInputError):
+    """A row of a scored CSV can't be read."""
+
+
 def in_score_order(scores: DataFrame) -> DataFrame:
     """The 22 scored columns, best first. Written out, the part files keep that order by name."""
     return scores.select(*SCORED_COLUMNS).orderBy(*score_order())
 
 
 def read_scores_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Load a scored CSV file, a folder of parts, or the output folder of a scoring job.
+    """Scan a scored CSV file, a folder of parts, or the output folder of a scoring job.
 
-    The schema is declared, so an owner called ``None`` or ``Nan`` stays text, and a damaged row is
-    an error. Lines may end in LF or CRLF, as the header does; line ends inside quotes stay as they are.
+    The types are declared, so an owner called ``None`` or ``Nan`` stays text, and a damaged row fails the
+    query that meets it. Columns may be in any order, and further ones are ignored. The lines of a file end
+    in LF or CRLF, as its header does; line ends inside quotes stay as they are.
     """
+    return _scan(spark, path, SCORES_SCHEMA)
+
+
+def load_scores_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``read_scores_csv`` for many uses: every field is parsed and checked once, now, and kept as a written table.
+
+    An absent CSV is a ``FileNotFoundError`` and an absent column a ``MissingColumnError``. A number that is
+    empty, malformed or not finite, or a row with too few or too many fields, is a ``DamagedScoresError``.
+    Each says which file, column and record is at fault.
+    """
+    as_text = StructType([StructField(name, TEXT) for name in (*SCORED_COLUMNS, "unreadable")])
+    rows = _scan(spark, path, as_text, "_metadata.file_path", mode="PERMISSIVE", columnNameOfCorruptRecord="unreadable")
+    numbers = {
+        field.name: F.col(field.name).try_cast(LONG) if field.dataType == LONG else parse_number(field.name)
+        for field in SCORES_SCHEMA
+        if field.dataType != TEXT
+    }
+    faults = [f"IF(numbers.{name} IS NULL, '{name} is no number: \"' || nvl({name}, '') || '\"', NULL)" for name in numbers]
+    fault = f"coalesce(nvl2(unreadable, 'the number of fields is wrong', NULL), {', '.join(faults)})"
+    place = "' in the record of ' || nvl(person_name, '?') || ' at ' || nvl(company_name, '?') || ' in ' || file_path"
+    typed = (f"numbers.{name}" if name in numbers else name for name in SCORED_COLUMNS)
+    parsed = rows.withColumn("numbers", F.struct(*(number.alias(name) for name, number in numbers.items())))
+    scores = materialize(parsed.selectExpr(*typed, f"{fault} || {place} AS fault"))
+    damaged, example = scores.agg(F.count("fault"), F.min("fault")).first()
+    if damaged:
+        raise DamagedScoresError(f"{damaged} damaged row(s); {example}")
+    return scores.drop("fault")
+
+
+def _scan(spark: SparkSession, path: str, schema: StructType, *more: str, **options: str) -> DataFrame:
+    """Files that agree in their header and its line end are read together."""
+    layouts = defaultdict(list)
+    for file in _csv_files(spark, path):
+        layouts[first_line(spark, file)].append(file)
+    scans = []
+    for header, files in layouts.items():
+        names = next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]), [])
+        if absent := [name for name in SCORED_COLUMNS if name not in names]:
+            raise MissingColumnError(f"{files[0]} lacks the column(s) {', '.join(absent)}")
+        fields = [schema[name] if name in SCORED_COLUMNS else StructField(f"_{at}", TEXT) for at, name in enumerate(names)]
+        dialect = CSV_DIALECT | {"lineSep": "\r\n" if header.endswith("\r\n") else "\n", "enforceSchema": "true"}
+        rows = spark.read.load(files, "csv", StructType([*fields, *schema[len(SCORED_COLUMNS) :]]), **dialect | options)
+        scans.append(rows.select(*schema.names, *more))
+    return reduce(DataFrame.union, scans)
+
+
+def _csv_files(spark: SparkSession, path: str) -> list[str]:
     store = Store(spark, path)
     if SCORES_CSV in store:
-        return store.read(SCORES_CSV)
-    header = spark.read.text(path, lineSep="\n").first()
-    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
-    return spark.read.load(path, "csv", SCORES_SCHEMA, **CSV_DIALECT | {"lineSep": line_end})
+        return store.files(SCORES_CSV)
+    if store.folder.is_file():
+        return [path]
+    if files := [f"{store.folder.path}/{name}" for name in store.folder.names() if name.endswith(".csv")]:
+        return files
+    raise FileNotFoundError(f"there is no scored CSV at {path}")
