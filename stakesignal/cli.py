@@ -14,7 +14,9 @@ from stakesignal.catalog import all_jobs, parameters
 from stakesignal.plans.archives import scoring
 from stakesignal.plans.archives.ingest import load_new_quarters
 from stakesignal.plans.archives.inspection import QUARANTINED_ARCHIVES
+from stakesignal.plans.archives.release import ARCHIVE_REPORT, release_new_quarters
 from stakesignal.plans.screening import dashboard
+from stakesignal.plans.screening.published import serve_dashboard
 from stakesignal.plans.screening.reports import best_records
 from stakesignal.plans.screening.screen import BadPatternError, Screen, apply_screen
 from stakesignal.rules import ENTITY, INDIVIDUAL, TIERS
@@ -50,6 +52,24 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("not loaded", report.where(report.status != OK))
 
 
+def release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the new quarters in a store, publish the scores of its whole history, and list what changed."""
+    changes = release_new_quarters(spark, args.archives, args.store, args.output)
+    output = Store(spark, args.output)
+    _show("not loaded", output.read(ARCHIVE_REPORT).where(f"status <> '{OK}'").orderBy("archive_path"))
+    _show("changes", changes.groupBy("change_type").count().orderBy("change_type"))
+    _show_locations(output)
+
+
+def panels(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store and show every panel of the dashboard for one screen of a scored CSV."""
+    served = serve_dashboard(spark, args.scores, _given(Screen, args) or Screen(), output_dir=args.output)
+    for name, rows in served._asdict().items():
+        order = [column for column in ("facet", "list_position") if column in rows.columns]
+        _show(name, rows.orderBy(order) if order else rows)
+    _show_locations(Store(spark, args.output))
+
+
 def screen(spark: SparkSession, args: argparse.Namespace) -> None:
     """Filter a scored CSV, export the matches and show their headline figures."""
     matches = dashboard.export_screen(spark, args.scores, _given(Screen, args) or Screen(), args.output)
@@ -72,6 +92,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         "pace": _given(Pace, args),
         "rerun": args.rerun,
         "model_dir": args.model_dir,
+        "prospects_dir": args.prospects_dir,
+        "store_dir": args.store_dir,
     }
     options = {name: value for name, value in options.items() if value}
     if unknown := set(options) - set(parameters(job)):
@@ -152,6 +174,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(score_archives, "archives", "quarter", "output")
     command(ingest, "archives", "store")
+    command(release, "archives", "store", "output")
+    command(panels, "scores", "output", parents=[filters])
     command(screen, "scores", "output", parents=[filters])
     command(profile, "scores", "label", parents=[filters])
     command(locate, "output").add_argument("--table", default=SCORES_CSV.name)
@@ -165,6 +189,8 @@ def _parser() -> argparse.ArgumentParser:
     runner.add_argument("--format", choices=["parquet", "csv"], help="store the returned rows in this format")
     runner.add_argument("--rerun", nargs="+", metavar="QUARTER", help="quarters of the score history to replace")
     runner.add_argument("--model-dir", help="use the model in this earlier output folder instead of learning one")
+    runner.add_argument("--prospects-dir", help="the folder with the researchers' lists, if not the data folder")
+    runner.add_argument("--store-dir", help="where a release keeps its filings, if not inside the output folder")
     group = runner.add_argument_group("pace of a stream")
     group.add_argument("--interval", help="keep running, looking for files this often, such as '5 minutes'")
     group.add_argument("--files-per-batch", type=int)

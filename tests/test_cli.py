@@ -40,3 +40,10 @@ def test_an_ingested_store_is_a_data_folder(call):
     assert "O'Hara Jo" in call("run owner_types --data {0}/store --output {0}/out --format csv")
     assert "takes no screen" in call("run owner_types --data {0}/store --output {0}/out --min-score 1", status=2)
     assert call("superseded --output {0}/out") == ""
+
+
+def test_release_then_serve_the_panels(call):
+    assert "no scored CSV" in call("panels --scores {0}/out --output {0}/panels", status=2)
+    assert "added" in call("release --archives {0}/raw --store {0}/store --output {0}/out")
+    shown = call("panels --scores {0}/out --output {0}/panels --search-name hara")
+    assert "$1,050,000" in shown and "Lee Sam" not in shown and "dashboard_profiles" in shown
