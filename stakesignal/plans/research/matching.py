@@ -1,5 +1,8 @@
 """Matching names. Work is done once per distinct name, so a common name costs no more than a rare one."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +15,14 @@ from stakesignal.plans.scoring.rollup import owner_company_rollup
 from stakesignal.plans.scoring.scores import landed_scores
 from stakesignal.rules import UNKNOWN_NAME
 from stakesignal.schemas import PROSPECTS, RECORD_KEY, SCORE, TIER, TOTAL
+from stakesignal.session import concurrently
 from stakesignal.sources.tables import read_table
 
 MAX_EDITS = 2
 
+# A name is sought by its name key, within an area such as a state.
+SOUGHT = ("area", "key")
+
 
 def match_prospects(prospects: DataFrame, scores: DataFrame) -> DataFrame:
     """Each prospect with the number of records that have their name key, and the best of those."""
@@ -29,19 +36,27 @@ def match_prospects(prospects: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def nearest_in_area(prospects: DataFrame, owners: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """For each prospect row, the nearest owner id with the same ``area`` and a name key within ``max_edits``."""
-    listed = prospects.select("prospect_id", "area", name_key("full_name").alias("key"))
+def close_owners(
+    prospects: DataFrame, owners: DataFrame, max_edits: int = MAX_EDITS, carried: Sequence[str] = ("prospect_id",)
+) -> tuple[DataFrame, DataFrame]:
+    """The prospects with the name that is ``SOUGHT``, and each such name with the owner ids within ``max_edits``."""
+    listed = prospects.select(*carried, "area", name_key("full_name").alias("key"))
     filers = owners.select("rptownercik", "area", "person_name").distinct()
     filers = filers.select("rptownercik", "area", name_key("person_name").alias("key"))
-    listed, filers = materialize(listed), materialize(filers)
+    listed, filers = concurrently(listed.sparkSession, partial(materialize, listed), partial(materialize, filers))
     similar = edit_distance_join(listed, filers, ["area"], "key", max_edits)
-    candidates = skew_join(similar.withColumnRenamed("right_text", "key"), filers, ["area", "key"])
-    per_key = candidates.groupBy("area", F.col("left_text").alias("key")).agg(
+    candidates = skew_join(similar.withColumnRenamed("right_text", "key"), filers, SOUGHT)
+    return listed, candidates.selectExpr("area", "left_text AS key", "rptownercik", "edit_distance")
+
+
+def nearest_in_area(prospects: DataFrame, owners: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """For each prospect row, the nearest owner id with the same ``area`` and a name key within ``max_edits``."""
+    listed, candidates = close_owners(prospects, owners, max_edits)
+    per_key = candidates.groupBy(*SOUGHT).agg(
         F.expr("min(struct(edit_distance, rptownercik)) AS nearest"),
         F.expr("count(DISTINCT rptownercik) AS candidate_count"),
     )
-    return skew_join(listed, per_key, ["area", "key"]).select(
+    return skew_join(listed, per_key, SOUGHT).select(
         "prospect_id", "nearest.rptownercik", "nearest.edit_distance", "candidate_count"
     )
 

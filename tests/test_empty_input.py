@@ -13,8 +13,12 @@ JOBS = (
     "incremental_score_refresh",
     "lookalike_records",
     "next_quarter_sale_model",
+    "prospect_briefings",
+    "quarterly_release",
     "quarterly_scores",
+    "realized_gains",
     "record_segments",
+    "share_balance_breaks",
     "trade_history_upsert",
 )
 
