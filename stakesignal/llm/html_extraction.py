@@ -1,27 +1,26 @@
 """The main text of web pages, by consensus among the pages of each host.
 
 Scores alone go wrong where a short article stands beside a long sidebar or comment. But a host
-builds its pages from a few templates, so each page votes for the path of its best container, and
-all pages are then extracted from the paths that won on their host.
+builds its pages from templates, so each page votes for the path of its best container, and all
+pages are then extracted from the paths that won on their host.
+
+A path is rated by its votes among the pages that have text there. So a rare template is not
+outvoted by a common one that has a box in the same place, and a host may have any number of them.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakesignal.llm.html_page import Page
 from stakesignal.llm.urls import url_host
 from stakesignal.llm.workers import prepare_workers, utf8
 from stakesignal.operators.joins import lookup_join
-from stakesignal.operators.lineage import materialize
-from stakesignal.operators.ordering import top_k
+from stakesignal.operators.lineage import materialize, release
 
-# A path wins with this many votes and this share of the leading path's. Pages without any use their own best.
 MIN_VOTES = 2
-MIN_SHARE = 0.25
-TEMPLATES_PER_HOST = 4
 
 
 def extract_articles(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
@@ -31,45 +30,73 @@ def extract_articles(pages: DataFrame, winners: DataFrame | None = None) -> Data
     and white space collapsed. Menus, headers, footers, sidebars, notices, adverts, forms, scripts
     and comments are left out. ``winners`` may be a stored result of ``consensus_paths``.
 
-    Null or empty html, or a page with only such furniture, gives an empty text. Broken markup is
-    repaired, and long pages are read in full. A page without a host goes by its own scores.
-    Repeated rows and null ids are extracted like any others, other columns are ignored, and an empty
-    table gives no rows.
+    Of its host's winning paths at which a page has text, the best rated counts, and a tie goes to the
+    page's own preference. A page with none, or without a host, goes by its own scores.
+
+    Null or empty html, or a page with only furniture, gives an empty text. Broken markup is repaired,
+    and long pages are read in full. Repeated rows and null ids vote and are extracted like any others,
+    other columns are ignored, and an empty table gives no rows.
     """
-    prepare_workers(pages.sparkSession)
-    winners = consensus_paths(pages) if winners is None else winners
-    hosted = pages.select("page_id", "url", url_host().alias("host"), utf8("html"))
-    rows = lookup_join(hosted, winners, ["host"], "left")
-    extract = F.arrow_udf(_extract, "text string, path string, by_consensus boolean").asNondeterministic()
-    return rows.select("page_id", "url", extract("html", "paths").alias("found")).select("page_id", "url", "found.*")
+    ballots = _ballots(pages)
+    winners = _tally(ballots) if winners is None else winners
+    rated = lookup_join(_offers(ballots).drop("path"), winners, ["host", "digest"], "left")
+    choices = rated.groupBy("host", "page").agg(
+        F.expr("min(struct(-rating, preference, digest)) FILTER (WHERE rating IS NOT NULL) AS choice")
+    )
+    # Most pages agree with their host, and need not be told so.
+    exceptions = choices.where("NOT choice.preference <=> 0").selectExpr("host", "page", "choice.digest", "true AS listed")
+    rows = lookup_join(_hosted(pages, "page_id", "url"), materialize(exceptions), ["host", "page"], "left")
+    release(ballots)
+    extract = F.arrow_udf(_extract, "text string, path string").asNondeterministic()
+    by_consensus = F.expr("listed IS NULL OR digest IS NOT NULL AS by_consensus")
+    extracted = rows.select("page_id", "url", extract("html", "digest").alias("found"), by_consensus)
+    return extracted.select("page_id", "url", "found.*", "by_consensus")
 
 
 def consensus_paths(pages: DataFrame) -> DataFrame:
-    """A written table of each ``host`` with its winning ``paths``: most votes first, ties in order of name."""
+    """A written table of each ``host`` and winning ``path``, with the path's ``digest``, ``votes`` and ``rating``."""
+    return _tally(_ballots(pages))
+
+
+def _hosted(pages: DataFrame, *columns: str) -> DataFrame:
+    return pages.select(*columns, url_host().alias("host"), utf8("html")).withColumn("page", F.xxhash64("html"))
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    """Each page's ``digests`` of the paths at which it has text, best first, and the ``path`` that it votes for."""
     prepare_workers(pages.sparkSession)
-    hosted = pages.select(url_host().alias("host"), utf8("html")).where("host <> ''")
-    votes = hosted.mapInArrow(_vote, "host string, path string").groupBy("host", "path").count()
-    leading = top_k(votes.where(F.col("count") >= MIN_VOTES), ["host"], [F.desc("count"), "path"], TEMPLATES_PER_HOST)
-    leading = leading.withColumn("share", F.col("count") / F.max("count").over(Window.partitionBy("host")))
-    ranked = F.sort_array(F.collect_list(F.struct("list_position", "path")))["path"].alias("paths")
-    return materialize(leading.where(F.col("share") >= MIN_SHARE).groupBy("host").agg(ranked))
+    return materialize(_hosted(pages).mapInArrow(_vote, "host string, page bigint, path string, digests array<bigint>"))
+
+
+def _offers(ballots: DataFrame) -> DataFrame:
+    return ballots.selectExpr("host", "page", "path", "posexplode_outer(digests) AS (preference, digest)")
+
+
+def _tally(ballots: DataFrame) -> DataFrame:
+    # One imagined page without a vote keeps two votes of two from beating a hundred of a hundred and one.
+    paths = _offers(ballots.where("host <> ''")).groupBy("host", "digest").agg(
+        F.expr("min(path) FILTER (WHERE preference = 0) AS path"),
+        F.expr("count_if(preference = 0) AS votes"),
+        F.expr("count_if(preference = 0) / (count(*) + 1) AS rating"),
+    )
+    return materialize(paths.where(F.col("votes") >= MIN_VOTES))
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = []
+        paths, digests = [], []
         for html in batch["html"].to_pylist():
             page = Page(html.decode(errors="replace"))
-            best = page.best()
-            paths.append(page.path_of(best) if best.score else None)
-        yield pa.record_batch({"host": batch["host"], "path": pa.array(paths, pa.string())}).drop_null()
+            paths.append(page.path_of(page.best()))
+            digests.append(list(page.candidates))
+        votes = {"path": pa.array(paths, pa.string()), "digests": pa.array(digests, pa.list_(pa.int64()))}
+        yield pa.record_batch({"host": batch["host"], "page": batch["page"], **votes})
 
 
-def _extract(htmls: pa.Array, winners: pa.Array) -> pa.Array:
+def _extract(htmls: pa.Array, digests: pa.Array) -> pa.Array:
     found = []
-    for html, paths in zip(htmls.to_pylist(), winners.to_pylist()):
+    for html, digest in zip(htmls.to_pylist(), digests.to_pylist()):
         page = Page(html.decode(errors="replace"))
-        agreed = next(filter(None, map(page.best, paths or [])), None)
-        container = agreed or page.best()
-        found.append({"text": page.text_of(container), "path": page.path_of(container), "by_consensus": bool(agreed)})
-    return pa.array(found, pa.struct({"text": pa.string(), "path": pa.string(), "by_consensus": pa.bool_()}))
+        container = page.candidates.get(digest) or page.best()
+        found.append({"text": page.text_of(container), "path": page.path_of(container)})
+    return pa.array(found, pa.struct({"text": pa.string(), "path": pa.string()}))

@@ -3,10 +3,12 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from html import unescape
 from typing import NamedTuple
 
+from xxhash import xxh64_intdigest
+
 # HTML elements by the part they play in layout.
 CONTAINERS = frozenset("article aside center dialog div footer form header main nav section td".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -40,6 +42,14 @@ FURNITURE_WORDS = frozenset(
     "toolbar topbar widget".split()
 )
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+# Furniture words that also head parts of articles, and words that only say where furniture stands or what it holds.
+EVERYDAY_WORDS = frozenset("alert copyright dialog discussion foot notice related share sharing side social".split())
+FILLER_WORDS = frozenset(
+    "area articles bar block bottom box buttons col column container inner item left links list outer panel posts "
+    "right section site slot stories thread top unit wrap wrapper".split()
+)
+# Boxes with these words hold prose that is never the article.
+ASIDE_WORDS = frozenset("comment commentlist comments consent cookie cookies disqus gdpr replies reply respond".split())
 
 # A container passes this share of its score up, so a wrapper only wins with several good children.
 UPWARD_SHARE = 0.5
@@ -48,8 +58,15 @@ ARTICLE_BONUS, HINT_BONUS = 3.0, 1.4
 # Text that shares its container with a main heading counts this many times more.
 TITLED_TEXT_BONUS = 1.5
 MENU_LINK_SHARE = 0.8
+# Running text has at most this share of links, and is this long unless it ends like a sentence.
+PROSE_LINK_SHARE, PROSE_CHARS = 0.3, 80
+
+# An element is doubtful if its name may be that of furniture or of a topic. Its place and text then decide.
+CONTENT, HEADER, FURNITURE, DOUBTFUL = range(4)
 
-CONTENT, HEADER, FURNITURE = range(3)
+# Flags for what an element is or holds. Feedback is a form or a reader's comment.
+_TITLE, _ARTICLE, _HEADING, _PARAGRAPH, _FEEDBACK = (1 << bit for bit in range(5))
+_MARKS = dict.fromkeys(HEADINGS, _HEADING) | {"h1": _TITLE | _HEADING, "main": _TITLE, "article": _ARTICLE, "p": _PARAGRAPH}
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""", re.S
@@ -70,11 +87,16 @@ class Traits(NamedTuple):
     bonus: float
     hidden: bool
     is_link: bool
+    may_wrap: bool
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. Its subtree holds the page's blocks ``first:last``; its *own* part ends at inner containers."""
+    """A block element. Its subtree holds the page's blocks ``first:last``; its *own* part ends at inner containers.
+
+    ``holds`` flags what is anywhere in it, and ``shows`` what is in it outside any furniture. ``box`` and
+    ``article`` are the nearest container and article, itself included.
+    """
 
     tag: str
     attributes: str
@@ -86,11 +108,19 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     links: int = 0
-    has_title: bool = False
+    holds: int = 0
+    shows: int = 0
     role: int = CONTENT
     score: float = 0.0
     own_score: float = 0.0
     own_title: bool = False
+    box: "Element | None" = None
+    article: "Element | None" = None
+    in_story: bool = False
+
+    @property
+    def has_title(self) -> bool:
+        return bool(self.holds & _TITLE)
 
 
 class Page:
@@ -100,27 +130,31 @@ class Page:
         self.root = Element("body", "", _traits("body", ""), None, path=0, first=0)
         self.elements = [self.root]
         self.blocks: list[tuple[Element, str]] = []
-        self._paths: dict[tuple[int, str], int] = {}
         _Builder(self).feed(html)
         self._score()
 
     def add_element(self, tag: str, attributes: str, parent: Element) -> Element:
         traits, path = _traits(tag, attributes), parent.path
         if tag in CONTAINERS:
-            path = self._paths.setdefault((path, traits.step), len(self._paths) + 1)
+            path = xxh64_intdigest(traits.step.encode(errors="replace"), path) >> 1
         self.elements.append(Element(tag, attributes, traits, parent, path, len(self.blocks)))
         return self.elements[-1]
 
-    def best(self, path: str | None = None) -> Element | None:
-        """The container that looks most like the article, of all or of those at a path. The first wins a tie."""
-        candidates = [e for e in self.elements if e.role == CONTENT and (e.tag in CONTAINERS or e is self.root)]
-        if path is not None:
-            wanted = 0
-            for step in path.split(" ")[1:]:
-                wanted = self._paths.get((wanted, step))
-            candidates = [element for element in candidates if element.path == wanted]
-        chosen = max(candidates, key=_merit, default=None)
-        return next((outer for outer in _lineage(chosen) if outer.tag == "article"), chosen)
+    @cached_property
+    def candidates(self) -> dict[int, Element]:
+        """By the digest of its path, the best container with text at each path, best first. The first wins a tie.
+
+        An article is taken whole, so it stands in for the containers inside it.
+        """
+        filled = (element for element in self.elements if element.box is element and element.role == CONTENT)
+        found = {}
+        for element in sorted((element for element in filled if element.score > 0), key=_merit, reverse=True):
+            found.setdefault((element.article or element).path, element.article or element)
+        return found
+
+    def best(self) -> Element:
+        """The container that looks most like the article."""
+        return next(iter(self.candidates.values()), self.root)
 
     def path_of(self, container: Element) -> str:
         """The generalised path, as in ``body div.page article.post``."""
@@ -128,16 +162,18 @@ class Page:
         return " ".join(["body", *reversed(steps)])
 
     def text_of(self, container: Element) -> str:
-        """The content of a container and of the siblings that continue it, led by its title if that stands outside."""
+        """The content of a container and of the siblings that continue it, with any title and prose around them."""
         parts = [container]
         if container.tag == "section" or (container.tag == "div" and container.attributes):
-            alike = container.parent, container.tag, container.attributes
-            parts = [element for element in self.elements if (element.parent, element.tag, element.attributes) == alike]
-        blocks = [block for part in parts for block in self.blocks[part.first : part.last]]
+            siblings = (element for element in self.elements if element.parent is container.parent)
+            parts = [element for element in siblings if _kind(element) == _kind(container)]
+        inside = {place for part in parts for place in range(part.first, part.last)}
+        around = set() if container.tag in ("article", "main") else set(_lineage(container.parent))
+        inside.update(place for place, (e, text) in enumerate(self.blocks) if e.box in around and _continues(e, text))
         if not parts[0].has_title and container.parent not in (None, self.root):
-            above = self.blocks[container.parent.first : parts[0].first]
-            titles = [(element, text) for element, text in above if element.tag == "h1" and element.role == CONTENT]
-            blocks = titles[-1:] + blocks
+            above = range(container.parent.first, parts[0].first)
+            inside.update([at for at in above if (self.blocks[at][0].tag, self.blocks[at][0].role) == ("h1", CONTENT)][-1:])
+        blocks = map(self.blocks.__getitem__, sorted(inside))
         # An article's own header holds its title, whereas that of the page holds the site's name.
         title_role = HEADER if container.traits.bonus > 1 else CONTENT
         return "\n".join(text for e, text in blocks if e.role <= (title_role if e.tag in HEADINGS else CONTENT))
@@ -151,9 +187,18 @@ class Page:
             parent.chars += element.chars
             parent.link_chars += element.link_chars
             parent.links += element.links
-            parent.has_title |= element.has_title or element.tag in ("h1", "main")
+            is_content = element.traits.role == CONTENT and not element.traits.hidden
+            mark = _MARKS.get(element.tag, 0) if is_content and element.chars else 0
+            is_feedback = element.tag == "form" or (element.tag not in FURNITURE_TAGS and not element.traits.may_wrap)
+            parent.holds |= element.holds | mark | _FEEDBACK * is_feedback
+            parent.shows |= element.shows | mark if is_content else 0
+        self.root.box = self.root
         for element in inner:
-            element.role = max(element.parent.role, self._own_role(element))
+            parent = element.parent
+            element.role = max(parent.role, self._own_role(element))
+            element.box = element if element.tag in CONTAINERS else parent.box
+            element.article = element if element.tag == "article" else parent.article
+            element.in_story = parent.in_story or element.traits.bonus > 1
         for element in reversed(inner):
             parent = element.parent
             if element.role == CONTENT and element.tag in CONTAINERS:
@@ -167,9 +212,26 @@ class Page:
         is_menu = element.links > 1 and element.link_chars > MENU_LINK_SHARE * element.chars
         if element.traits.hidden or (is_menu and not element.has_title and element.tag in ("div", "ol", "ul")):
             return FURNITURE
-        # Some sites wrap everything in a form, or in a box that is named after one of its parts.
-        wraps_page = element.has_title and 2 * element.chars > self.root.chars and element.traits.role == FURNITURE
-        return CONTENT if wraps_page else element.traits.role
+        if element.traits.role == DOUBTFUL and _is_section(element):
+            return CONTENT
+        if element.traits.role in (FURNITURE, DOUBTFUL):
+            return CONTENT if self._wraps_article(element) else FURNITURE
+        return element.traits.role
+
+    def _wraps_article(self, element: Element) -> bool:
+        """Some sites wrap everything in a form, or in a box that is named after one of its parts.
+
+        Such a box holds a better sign of an article than the page shows anywhere else.
+        """
+        is_most = 2 * (element.chars - element.link_chars) > self.root.chars - self.root.link_chars
+        if is_most and element.has_title:
+            return True
+        if not element.traits.may_wrap or self.root.shows & (_TITLE | _ARTICLE):
+            return False
+        if element.tag == "article" or element.holds & _ARTICLE:
+            return is_most or not self.root.shows & _HEADING
+        needed = _HEADING | _PARAGRAPH if element.tag == "form" else _HEADING
+        return is_most and bool(element.holds & needed) and not self.root.shows & _PARAGRAPH
 
 
 class _Builder:
@@ -260,11 +322,16 @@ def _traits(tag: str, attributes: str) -> Traits:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = values.get("class", "").split()
     names = [*classes, values.get("id", ""), values.get("role", ""), values.get("itemprop", "")]
-    words = {word.lower() for name in names if not _QUALIFYING_NAME.match(name) for word in _NAME_WORD.findall(name)}
+    words = set().union(*map(_words_of, names))
     # Names say little about a heading, or about an article that is marked as in "post comments-open".
     is_vouched_for = tag in HEADINGS or (tag in ("article", "main") and not CONTENT_WORDS.isdisjoint(names))
-    if tag in FURNITURE_TAGS or (words & FURNITURE_WORDS and not is_vouched_for):
+    if tag in FURNITURE_TAGS:
         role = FURNITURE
+    elif words & FURNITURE_WORDS and not is_vouched_for:
+        # Ids are often made from headings, and so are the classes of sections.
+        topics = [values.get("id", ""), *(name for name in classes if tag == "section" and len(_words_of(name)) > 1)]
+        telling = (name for name in names if _words_of(name) & FURNITURE_WORDS)
+        role = DOUBTFUL if all(name in topics and _may_be_topic(name) for name in telling) else FURNITURE
     else:
         role = HEADER if tag == "header" or ("header" in words and tag in CONTAINERS) else CONTENT
     return Traits(
@@ -273,9 +340,42 @@ def _traits(tag: str, attributes: str) -> Traits:
         bonus=ARTICLE_BONUS if tag == "article" else HINT_BONUS if tag == "main" or words & CONTENT_WORDS else 1,
         hidden="hidden" in values or bool(_INVISIBLE.search(values.get("style", ""))),
         is_link=tag == "a" and "href" in values,
+        may_wrap=(tag == "form" or tag not in FURNITURE_TAGS) and not (words & ASIDE_WORDS and role == FURNITURE),
     )
 
 
+def _words_of(name: str) -> set[str]:
+    return set() if _QUALIFYING_NAME.match(name) else {word.lower() for word in _NAME_WORD.findall(name)}
+
+
+def _may_be_topic(name: str) -> bool:
+    """Whether a name with a furniture word could head a section, as ``discussion`` and ``cookie-recipes`` could."""
+    words = _words_of(name)
+    return words <= EVERYDAY_WORDS or bool(words - FURNITURE_WORDS - FILLER_WORDS - CONTENT_WORDS)
+
+
+def _is_section(element: Element) -> bool:
+    """Whether a doubtful element stands in an article and reads like a part of it."""
+    stands_in_article = element.parent.in_story or element.tag == "section"
+    is_passage = element.tag in ("section", "p") or element.holds & (_HEADING | _PARAGRAPH)
+    has_few_links = element.link_chars <= PROSE_LINK_SHARE * element.chars
+    return bool(stands_in_article and is_passage and has_few_links and not element.holds & _FEEDBACK)
+
+
+def _kind(element: Element) -> tuple[str, str]:
+    """What the parts of one text have in common. Sections may each have an id of their own."""
+    return element.tag, element.traits.step if element.tag == "section" else element.attributes
+
+
+def _continues(element: Element, text: str) -> bool:
+    """Whether a block beside the article's container belongs to the text. The body's own need to be long."""
+    if element is not element.box and element.link_chars > PROSE_LINK_SHARE * element.chars:
+        return False
+    if element.box.in_story and element is not element.box:
+        return True
+    return len(text) >= PROSE_CHARS or (element.box.parent is not None and text.endswith((".", "!", "?", ":")))
+
+
 def _merit(element: Element) -> float:
     return (element.score + element.own_title * TITLED_TEXT_BONUS * element.own_score) * element.traits.bonus
 

@@ -1,7 +1,9 @@
 """The pages here are made up for the tests."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -40,6 +42,20 @@ def own_text(markup: str) -> str:
         (f"<table><tr><td><a href=1>x</a><br><a href=2>y</a><td><h2>T</h2>{A}<br>{B}<td>z", f"T\n{A}\n{B}"),
         (f"<article class='post comments-open'><p>{A}</article><article class=comment><p>{NOISE}", A),
         ("<nav>x</nav><footer>y</footer>", ""),
+        (f"<div class=layout-sidebar><article><h2>T</h2><p>{A}</article><aside>{NOISE}</aside></div>", f"T\n{A}"),
+        (f"<form><nav>x</nav><div><h2>T</h2><p>{A}</div><footer>y</footer></form>", f"T\n{A}"),
+        (f"<form><div class=page-sidebar-left><div><h2>T</h2><p>{A}</div><div class=sidebar>y</div>", f"T\n{A}"),
+        (f"<div><p>Short.</div><div class=sidebar><h3>About</h3><p>{NOISE}</div>", "Short."),
+        (f"<div>Short.</div><div id=comments><h2>C</h2><article><p>{NOISE}</article></div>", "Short."),
+        *(
+            (f"<article><h1>T</h1><p>{A}<section id={name}><h2>S</h2><p>b</section></article>", f"T\n{A}\nS\nb")
+            for name in ("side-effects", "related-work", "discussion", "social-impact", "ad-hoc-networks")
+        ),
+        (f"<article><h2><span id=Side_effects>T</span></h2><p>{A}<div id=share>Share this</div>", f"T\n{A}"),
+        (f"<article><p>{A}<section id=related><h2>More</h2><a href=1>Another story</a></section>", A),
+        (f"<article><p>{A}<section id=discussion><h2>Talk</h2><div class=comment>{B}</div></section>", A),
+        (f"<main><p>Lead<div class=content><p>{NOISE}</div><p>Closing</main><p>© Site", f"Lead\n{NOISE}\nClosing"),
+        (f"<div><p>Lead.<div><div class=content><p>{NOISE}</div></div><p><a href=1>Next page.</a>", f"Lead.\n{NOISE}"),
         ("<div>" * 20_000 + "a&#" + "9" * 5000 + ";", "a\ufffd"),
     ],
     ids=lambda value: value[:30],
@@ -70,6 +86,35 @@ def test_a_hosts_vote_corrects_the_pages_that_scores_get_wrong(spark):
     assert_same_rows(result, [*regular, (6, "Short.", True), (7, A, False), (8, NOISE, False)])
 
 
+@pytest.mark.parametrize("intro", ["", "<p>Welcome."], ids=["empty", "filled"])
+def test_the_leading_path_of_another_template_does_not_take_the_articles_place(spark, intro):
+    rows = [(number, "http://h/", f"<div class=intro><p>{prose(number, 40)}</div>") for number in range(10)]
+    rows += [(number, "http://h/", f"<div class=intro>{intro}</div><article>{prose(number, 40)}") for number in range(10, 15)]
+    texts = extract_articles(frame(spark, rows, PAGES)).select("page_id", "text")
+    assert_same_rows(texts, [(number, prose(number, 40)) for number in range(15)])
+
+
+def test_votes_match_a_plain_count_on_hosts_with_many_templates_and_ties(spark):
+    picker, pages = random.Random(1), []
+    for number in range(400):
+        boxes = picker.sample(range(14), 3)
+        pages.append((f"h{picker.randrange(9)}", {f"b{box}": prose(number, 20 * size) for size, box in enumerate(boxes)}))
+    votes = Counter((host, max(boxes, key=lambda box: len(boxes[box]))) for host, boxes in pages)
+    filled = Counter((host, box) for host, boxes in pages for box, text in boxes.items() if text)
+    rows, expected, ties = [], [], 0
+    for number, (host, boxes) in enumerate(pages):
+        rows.append((number, f"http://{host}/", "".join(f"<div class={box}>{text}</div>" for box, text in boxes.items())))
+        rated = [
+            (votes[host, box] / (filled[host, box] + 1) * (votes[host, box] > 1), len(text), text)
+            for box, text in boxes.items()
+            if text
+        ]
+        expected.append((number, max(rated)[2], max(rated)[0] > 0))
+        ties += rated[0][0] == rated[1][0] > 0
+    assert ties > 5
+    assert_same_rows(extract_articles(frame(spark, rows, PAGES)).select("page_id", "text", "by_consensus"), expected)
+
+
 def test_odd_rows_each_get_a_text(spark):
     rows = [(1, None, "<p>a"), (2, "http://h/", None), (None, "", ""), *[(3, "http://h/", f"<p>{LONG_TEXT}")] * 2]
     pages = with_clashes(frame(spark, rows, PAGES))
