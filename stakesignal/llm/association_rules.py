@@ -3,61 +3,67 @@
 A *basket* is the sorted array ``held`` of a row's distinct tokens. A set of tokens has a *hit* for
 each positive basket that holds it, and a *miss* for each other one.
 
-FP-growth proposes the sets with enough hits. It lists every subset of a repeated basket, so it only
-gets the short baskets, and in the long ones sets are grown a token at a time. The required hits are
-divided between the two kinds, so that a frequent set can't escape both. Every proposal is then
-counted over all baskets, which makes the rules the same wherever the line is drawn.
+Every candidate comes from FP-growth. Spark's can't be pruned while it runs, and would list all subsets
+of a long basket that repeats. So the tokens are ranked, the most telling first, and cut into small groups,
+and FP-growth is run in rounds. A round mines, for each *stem*, the conditional baskets of each later
+group. Only the sets that then prove to be real improvements are the stems of the next round.
 """
 
 from functools import reduce
 from math import ceil
+from statistics import NormalDist
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakesignal.operators.joins import lookup_join
 from stakesignal.operators.lineage import materialize, release
+from stakesignal.operators.ordering import number_rows
 from stakesignal.session import shuffle_partitions
 
-SHORT_BASKET = 10
+# Larger groups need fewer rounds and propose more sets in vain. The rules are the same for any size.
+GROUP_TOKENS = 6
 
+_CONFIDENCE = "try_divide(hits, hits + misses)"
 
-def mine_rules(examples: DataFrame, min_support: float, min_confidence: float, min_hits: int) -> DataFrame:
+
+def mine_rules(
+    examples: DataFrame, min_support: float, min_confidence: float, min_hits: int, significance: float
+) -> DataFrame:
     """A written table of rules (``tokens``, ``confidence``, ``support``, ``anchor``) from ``held`` and ``positive``.
 
-    A rule has any number of tokens and contains no shorter rule. Its hits are at least
-    ``min_hits``, a share ``min_support`` of all baskets, and a share ``min_confidence`` of those
-    that hold it. Its anchor is its rarest token.
+    A rule has any number of tokens and contains no shorter rule. Its hits are at least ``min_hits``, a
+    share ``min_support`` of all baskets, and a share ``min_confidence`` of those that hold it. Its anchor
+    is its rarest token.
+
+    Tokens are added in order of their own confidence, ties by name. A set only gets a further token if its
+    last one was an improvement: it ruled out a miss and no hit, or raised the confidence by more than
+    chance would, in a one-sided test at ``significance`` divided by the number of frequent tokens.
     """
-    rows = materialize(examples.select("held", "positive"))
-    is_long = F.size("held") > SHORT_BASKET
-    total, long_hits = rows.agg(F.count("*"), F.count_if(is_long & F.col("positive"))).first()
+    rows = materialize(examples.selectExpr("held", "bigint(positive) AS hits", "bigint(NOT positive) AS misses"))
+    total = rows.count()
     least = max(min_hits, ceil(round(min_support * total, 6)), 1)
-    least_in_long = min(long_hits, least // 2) + 1
-    proposed = _frequent_sets(rows.where(~is_long & F.col("positive")), least - least_in_long + 1)
-    outcomes = rows.selectExpr("held", "bigint(positive) AS hits", "bigint(NOT positive) AS misses")
-    baskets = materialize(_tally(outcomes, ["held"], least=0))
-    release(rows)
-
-    confidence = F.try_divide("hits", F.col("hits") + F.col("misses"))
-    singles = materialize(_tally(baskets.withColumn("anchor", F.explode("held")), ["anchor"], least))
-    levels = [singles.withColumn("tokens", F.array("anchor"))]
-    growing = levels[0].where(confidence < min_confidence).withColumn("anchor_rows", F.expr("hits + misses"))
-    while not growing.isEmpty():
-        candidates = proposed.where(F.size("tokens") == len(levels) + 1)
-        if long_hits >= least_in_long:
-            candidates = candidates.union(_grown(baskets.where(is_long), growing, least_in_long)).distinct()
-        postings = match_rules(baskets, materialize(_anchored(candidates, growing)))
-        levels.append(materialize(_tally(postings, ["tokens", "anchor", "anchor_rows", "fewest_misses"], least)))
-        # A set that rules out no more misses than one of its subsets is part of no minimal rule.
-        promising = (confidence < min_confidence) & (F.col("misses") < F.col("fewest_misses"))
-        growing = levels[-1].where(promising)
-
-    columns = "tokens", confidence.alias("confidence"), F.try_divide("hits", F.lit(total)).alias("support"), "anchor"
-    counted = reduce(DataFrame.union, (level.select(*columns) for level in levels))
-    rules = materialize(counted.where(F.col("confidence") >= min_confidence))
+    frequent = materialize(_tally(rows.withColumn("name", F.explode("held")), ["name"], least))
+    vocabulary = materialize(number_rows(frequent, [F.expr(_CONFIDENCE).desc(), "name"], "token"))
+    critical = -NormalDist().inv_cdf(significance / max(vocabulary.count(), 1))
+    baskets = materialize(_ranked_baskets(rows, vocabulary))
+
+    # All baskets are given the token 0, so that the empty stem can be looked up like any other.
+    stems = materialize(_tally(rows.withColumn("tokens", F.expr("array(0L)")), ["tokens"], least))
+    release(rows, frequent)
+    is_rule, found = F.expr(_CONFIDENCE) >= min_confidence, [stems.limit(0)]
+    while (proposed := _frequent_extensions(baskets, stems, least)) is not None:
+        counted = materialize(_tally(match_rules(baskets, proposed), ["tokens", "stem_size"], least))
+        steps = counted.withColumn("parent", F.expr("slice(tokens, 1, size(tokens) - 1)"))
+        parents = stems.union(counted.drop("stem_size")).toDF("parent", "parent_hits", "parent_misses")
+        growing = materialize(steps.join(parents, "parent").where(~is_rule & _improves(critical)).select("tokens"))
+        reached = materialize(_reached(counted, growing))
+        found.append(reached.where(is_rule))
+        stems = materialize(reached.join(growing, "tokens", "left_semi"))
     release(baskets)
+
+    rules = materialize(_named(reduce(DataFrame.union, found), vocabulary, total))
     implied = match_rules(rules.selectExpr("tokens AS held"), rules).where("size(tokens) < size(held)")
     return materialize(rules.join(implied.selectExpr("held AS tokens"), "tokens", "left_anti"))
 
@@ -72,40 +78,71 @@ def match_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return posted.where(F.size(F.array_except("tokens", "held")) == 0)
 
 
-def _tally(rows: DataFrame, keys: list[str], least: int) -> DataFrame:
+def _tally(rows: DataFrame, keys: list[str], least: int = 0) -> DataFrame:
     """The ``hits`` and ``misses`` of each key that has at least so many hits."""
     sums = rows.groupBy(keys).agg(F.sum("hits").alias("hits"), F.sum("misses").alias("misses"))
     return sums.where(F.col("hits") >= least)
 
 
-def _frequent_sets(rows: DataFrame, least: int) -> DataFrame:
-    """By FP-growth, the sorted ``tokens`` of the sets of two or more that at least so many rows hold."""
-    count = rows.count()
+def _ranked_baskets(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The distinct baskets as the ranks of their frequent tokens. Without the rare ones, many become equal."""
+    distinct = _tally(rows, ["held"]).selectExpr("unhex(md5(to_json(held))) AS basket", "hits", "misses", "held")
+    tokens = distinct.selectExpr("struct(basket, hits, misses) AS own", "explode(held) AS name")
+    ranked = lookup_join(tokens, vocabulary, ["name"]).groupBy("own")
+    ranked = ranked.agg(F.expr("sort_array(array_append(collect_list(token), 0L)) AS held"))
+    return _tally(ranked.select("held", "own.*"), ["held"])
+
+
+def _frequent_extensions(baskets: DataFrame, stems: DataFrame, least: int) -> DataFrame | None:
+    """By FP-growth, each stem with each frequent set of one later group. None if there is nothing left to mine."""
+
+    def group(token: str) -> str:
+        return f"({token} + {GROUP_TOKENS - 1}) div {GROUP_TOKENS}"
+
+    anchor = F.expr("coalesce(get(tokens, 1), 0L)")
+    holders = match_rules(baskets.where("hits > 0"), materialize(stems.select("tokens", anchor.alias("anchor"))))
+    # An item names its stem as well as its token, so one forest of trees serves all stems.
+    items = f"transform(filter(held, t -> {group('t')} = part), t -> array_join(array_append(tokens, t), ' ')) AS items"
+    conditional = materialize(
+        holders.withColumn("part", F.expr(f"explode(array_distinct(transform(held, t -> {group('t')})))"))
+        .where(f"part > {group('array_max(tokens)')}")
+        .groupBy(F.expr(items))
+        .agg(F.expr(f"least(sum(hits), {least}) AS copies"))
+    )
+    # FP-growth takes no weights. Copies beyond the required number can't make any further set frequent.
+    count = conditional.agg(F.sum("copies")).first()[0] or 0
     if count < least:
-        return rows.selectExpr("held AS tokens").limit(0)
-    partitions = shuffle_partitions(rows.sparkSession)
-    model = FPGrowth(itemsCol="held", minSupport=(least - 0.5) / count, numPartitions=partitions).fit(rows)
-    sets = model.freqItemsets.select(F.sort_array("items").alias("tokens"))
-    return materialize(sets.where(F.size("tokens") >= 2))
-
-
-def _grown(baskets: DataFrame, sets: DataFrame, least: int) -> DataFrame:
-    """The sets, each with one later token more, that have at least so many hits among these baskets."""
-    holders = match_rules(baskets.where("hits > 0"), sets.select("tokens", "anchor"))
-    longer = holders.selectExpr("tokens", "explode(held) AS token", "hits", "misses").where("token > array_max(tokens)")
-    longer = longer.withColumn("tokens", F.expr("array_append(tokens, token)"))
-    return _tally(longer, ["tokens"], least).select("tokens")
-
-
-def _anchored(sets: DataFrame, promising: DataFrame) -> DataFrame:
-    """The sets whose subsets are all promising, with their rarest token and the ``fewest_misses`` of any subset."""
-    subsets = sets.withColumn("subset", F.expr("explode(transform(tokens, token -> array_remove(tokens, token)))"))
-    known = materialize(promising.selectExpr("tokens AS subset", "anchor", "anchor_rows", "misses"))
-    members = lookup_join(subsets, known, ["subset"])
-    described = members.groupBy("tokens").agg(
-        F.expr("min_by(anchor, struct(anchor_rows, anchor)) AS anchor"),
-        F.expr("min(anchor_rows) AS anchor_rows"),
-        F.expr("min(misses) AS fewest_misses"),
-        F.expr("count(*) AS known"),
+        return None
+    miner = FPGrowth(minSupport=(least - 0.5) / count, numPartitions=shuffle_partitions(baskets.sparkSession))
+    sets = miner.fit(conditional.selectExpr("items", "explode(sequence(1, copies))")).freqItemsets
+    tokens = "sort_array(array_distinct(CAST(split(array_join(items, ' '), ' ') AS array<bigint>)))"
+    sets = sets.withColumn("tokens", F.expr(tokens)).selectExpr("tokens", "size(tokens) - size(items) AS stem_size")
+    return materialize(sets.withColumn("anchor", anchor).hint("rebalance"))
+
+
+def _improves(critical: float) -> Column:
+    """Whether a set does better than its parent, by the z-score of the two by two table of the parent's baskets."""
+    hits, misses, all_hits, all_misses = (
+        F.col(name).cast("double") for name in ("hits", "misses", "parent_hits", "parent_misses")
+    )
+    inside, everything = hits + misses, all_hits + all_misses
+    variance = inside * (everything - inside) * all_hits * all_misses / everything
+    score = F.try_divide(hits * all_misses - misses * all_hits, F.sqrt(variance))
+    return ((hits == all_hits) & (misses < all_misses)) | (score >= critical)
+
+
+def _reached(counted: DataFrame, growing: DataFrame) -> DataFrame:
+    """The sets for which every step on the way from their stem was one that may grow."""
+    on_the_way = counted.selectExpr("tokens AS goal", "explode(sequence(stem_size + 1, size(tokens))) AS length")
+    on_the_way = on_the_way.where("length < size(goal)").withColumn("tokens", F.expr("slice(goal, 1, length)"))
+    barred = on_the_way.join(growing, "tokens", "left_anti").selectExpr("goal AS tokens")
+    return counted.join(barred, "tokens", "left_anti").drop("stem_size")
+
+
+def _named(sets: DataFrame, vocabulary: DataFrame, total: int) -> DataFrame:
+    figures = f"{_CONFIDENCE} AS confidence", f"try_divide(hits, {total}) AS support"
+    members = lookup_join(sets.selectExpr("tokens AS ranks", *figures, "explode(tokens) AS token"), vocabulary, ["token"])
+    rules = members.groupBy("ranks", "confidence", "support").agg(
+        F.sort_array(F.collect_list("name")).alias("tokens"), F.expr("min(struct(hits + misses, name)).name AS anchor")
     )
-    return described.where("known = size(tokens)").drop("known")
+    return rules.select("tokens", "confidence", "support", "anchor")

@@ -69,16 +69,20 @@ def mine_block_rules(
     min_support: float = 0.001,
     min_confidence: float = 0.95,
     min_urls: int = 5,
+    significance: float = 0.05,
 ) -> DataFrame:
     """Rules (``tokens``, ``confidence``, ``support``, ``anchor``) mined from all rows of ``url`` and ``blocked``.
 
     A rule needs any number of tokens, from anywhere in a URL of any length. It holds for at
     least ``min_urls`` and a share ``min_support`` of the rows, with ``min_confidence``, and contains
-    no shorter rule. Its anchor is its rarest token. Rows with a null label are left out, repeated
-    rows count each time, and without blocked rows there are no rules.
+    no shorter rule. Its anchor is its rarest token. A set that is no real improvement on the one it grew
+    from, at this ``significance``, grows no further; ``mine_rules`` has the exact test.
+
+    Rows with a null label are left out, repeated rows count each time, and without blocked rows there
+    are no rules.
     """
     examples = labelled.select(F.sort_array(url_tokens()).alias("held"), F.col("blocked").alias("positive"))
-    return mine_rules(examples.where("positive IS NOT NULL"), min_support, min_confidence, min_urls)
+    return mine_rules(examples.where("positive IS NOT NULL"), min_support, min_confidence, min_urls, significance)
 
 
 def filter_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule] = ()) -> DataFrame:

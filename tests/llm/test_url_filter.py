@@ -2,11 +2,14 @@
 
 import random
 import re
-from itertools import combinations
+import time
+from itertools import combinations, product
+from math import sqrt
+from statistics import NormalDist
 
 import pytest
 
-from stakesignal.llm.queries import LISTED_RULES
+from stakesignal.llm.queries import LISTED_RULES, url_verdicts
 from stakesignal.llm.url_filter import filter_urls, mine_block_rules, weak_labels
 from tests.llm.samples import prose, runs_python, with_clashes
 from tests.support import assert_same_rows, frame
@@ -16,20 +19,30 @@ PAGES = "page_id bigint, url string"
 
 
 def rules_by_brute_force(rows: list[tuple[str, bool]], min_urls: int, min_confidence: float) -> dict:
-    """The confidence and support of every minimal rule, of any number of tokens."""
+    """The confidence and support of every minimal rule, of any number of tokens, that real improvements lead to."""
     baskets = []
     for url, blocked in rows:
         parts = zip(("host", "path"), url.removeprefix("http://").split("/", 1))
         baskets.append(({f"{tag}:{word}" for tag, part in parts for word in re.findall("[a-z]+", part)}, blocked))
-    rules, vocabulary, frequent = {}, sorted(set().union(*(held for held, _ in baskets))), [()]
-    for stem in frequent:
-        for tokens in ((*stem, token) for token in vocabulary if (token,) > stem[-1:]):
-            labels = [blocked for held, blocked in baskets if held.issuperset(tokens)]
-            if sum(labels) >= min_urls and not any(set(shorter) < set(tokens) for shorter in rules):
-                frequent.append(tokens)
-                if sum(labels) / len(labels) >= min_confidence:
-                    rules[tokens] = sum(labels) / len(labels), sum(labels) / len(rows)
-    return rules
+
+    def table(*tokens: str) -> tuple[int, int]:
+        labels = [blocked for held, blocked in baskets if held.issuperset(tokens)]
+        return sum(labels), len(labels) - sum(labels)
+
+    vocabulary = [token for token in sorted(set().union(*(held for held, _ in baskets))) if table(token)[0] >= min_urls]
+    vocabulary.sort(key=lambda token: -table(token)[0] / sum(table(token)))
+    rules, stems = {}, [()]
+    for stem in stems:
+        for token in vocabulary[vocabulary.index(stem[-1]) + 1 if stem else 0 :]:
+            (hits, misses), (all_hits, all_misses) = table(*stem, token), table(*stem)
+            inside, outside, rate = hits + misses, all_hits + all_misses - hits - misses, all_hits / (all_hits + all_misses)
+            if hits >= min_urls and hits / inside >= min_confidence:
+                rules[tuple(sorted((*stem, token)))] = hits / inside, hits / len(rows)
+            elif hits >= min_urls and outside:
+                spread = NormalDist(0, sqrt(rate * (1 - rate) * (1 / inside + 1 / outside)))
+                by_chance = 1 - spread.cdf(hits / inside - (all_hits - hits) / outside)
+                stems += [(*stem, token)] if hits == all_hits or by_chance <= 0.05 / len(vocabulary) else []
+    return {tokens: own for tokens, own in rules.items() if not any(set(shorter) < set(tokens) for shorter in rules)}
 
 
 def test_longest_listed_rule_wins_and_odd_urls_are_allowed(spark):
@@ -101,6 +114,24 @@ def test_a_long_url_that_repeats_is_mined_and_a_listed_rule_overrides(spark):
     assert verdicts.where("page_id = 20").first().mined_rule == "host:casino"
 
 
+def test_the_report_blocks_by_a_pair_of_tokens_neither_of_which_would_do_alone(spark, tmp_path):
+    urls = ["http://example.com/de/"] * 60 + ["http://example.com/en/", "http://example.org/de/"] * 30
+    frame(spark, enumerate([*urls, "http://shop.com/x/de"]), PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    mined = url_verdicts(spark, str(tmp_path)).where("rule IS NULL AND verdict = 'block'")
+    assert_same_rows(mined.select("host", "mined_rule"), [("shop.com", "host:com & path:de")])
+
+
+def test_many_tokens_that_say_nothing_are_not_combined(spark, tmp_path):
+    picker, keys = random.Random(3), list(map("".join, product("abcdef", "uvwxy")))
+    urls = [
+        f"http://example.com/{picker.choice(['de/en', 'en/de'])}/?" + "&".join(picker.sample(keys, 21)) for _ in range(500)
+    ]
+    frame(spark, enumerate(urls + ["http://news.test/"] * 500), PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    started = time.monotonic()
+    assert url_verdicts(spark, str(tmp_path)).where("mined_rule IS NOT NULL").count() == 0
+    assert time.monotonic() - started < 120
+
+
 def test_no_pages_give_no_rows(spark):
     pages = frame(spark, [], PAGES)
     assert filter_urls(pages, mine_block_rules(weak_labels(pages, LISTED_RULES))).count() == 0
