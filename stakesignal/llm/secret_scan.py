@@ -61,10 +61,19 @@ CHARACTER_CLASSES = (
     CharacterClass("base64", digits + ascii_letters + "+/_-=", 20, 3.75),
 )
 
+_WORDS = r"(?:[A-Z]?[a-z]{2,}+|[A-Z]++(?![a-z0-9])|[0-9]{1,4}+(?![A-Za-z0-9])|[+/_=-])++"
+
+# Sixteen letters in one case are no word if they hold seven consonants in a row, or a rare letter in a cluster.
+_CONSONANT = "[b-df-hj-np-tv-xz]"
+_UNSPEAKABLE = (
+    r"(?:(?<![a-z])(?=[a-z]{16})|(?<![A-Z])(?=[A-Z]{16}))"
+    rf"(?i:[a-z]{{0,64}}?(?:{_CONSONANT}{{7}}|q[a-tv-z]|[jv](?![lr]){_CONSONANT}|{_CONSONANT}x|x[bdgjkmnrvwxz]))"
+)
+
 # Candidates that can look random but are no secrets.
 ALLOW_LIST = (
     r"^[0-9+/_-]+$",  # numbers, dates and telephone numbers
-    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]++(?![a-z0-9])|[0-9]{1,4}+(?![A-Za-z0-9])|[+/_=-])++$",  # words, names and paths
+    rf"^(?!.*{_UNSPEAKABLE}){_WORDS}$",  # words, names and paths
     r"^(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUIDs
     r"^sha(?:256|384|512)-",  # integrity digests
     r"(?i)example|placeholder|changeme|abcdefgh|01234567|12345678",  # stand-ins and alphabets
