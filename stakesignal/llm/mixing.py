@@ -19,6 +19,9 @@ BUDGET = 1.5
 MAX_EPOCHS = 2
 SEED = 0
 
+# The number of ways to close a source's last gap that are followed at a time.
+BEAM = 32
+
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each ``source`` with a ``weight`` taken from the cycle in turn, in code point order with null last."""
@@ -35,7 +38,8 @@ def plan_mix(
     The sources share ``budget`` times the words of the corpus by ``weights`` (``source``, ``weight``).
     None gets more than ``max_epochs`` times its size; what it can't take goes to the others by
     weight. A source at 1.4 epochs gives every document once, and then documents in a seeded order
-    until it is within half a document of its target. Documents are never cut.
+    for as long as they fit. A few are then added or given back to close the gap, so a source always ends
+    within half a document of its target, and mostly within a word. Texts count in full however long, and are never cut.
 
     A null source is a source like any other, and one without a positive weight or without words gets
     nothing. Null and empty texts have size 0. Rows equal in id and text all count, and are drawn
@@ -82,7 +86,7 @@ def _sized(docs: DataFrame, seed: int) -> DataFrame:
 
 
 def _quotas(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:
-    """Each source's ``target``, its ``whole`` epochs, and the ``last_draw`` that is taken once more."""
+    """Each source's ``target``, its ``whole`` epochs, and which draws are taken once more."""
     sizes = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy(_origin()).agg(F.max("weight").cast("double").alias("weight"))
     sources = materialize(sizes.join(weights, "origin", "left").withColumn("weight", F.greatest("weight", F.lit(0.0))))
@@ -94,12 +98,36 @@ def _quotas(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: int
     # With as many blocks of draws as a block has documents, neither level of the running sum is large.
     block_width = 2**63 // (isqrt(sized.count()) + 2)
     so_far = running(drawn.withColumn("reached", F.col("size")), ["origin"], "draw", block_width, {"reached": F.sum})
-    last = so_far.where("reached - size / 2 <= missing").groupBy("origin").agg(F.max("draw").alias("last_draw"))
-    return materialize(targets.join(last, "origin", "left"))
+    # Of each size, the documents next to the cut stand by. Sizes are few: n of them take n * n / 2 words.
+    spares = so_far.groupBy("origin", "size", F.expr("reached > missing AS is_left")).agg(
+        F.expr("min(IF(reached > missing, draw, -draw)) AS turn"), F.expr("max(missing - (reached - size)) AS gap")
+    )
+    cuts = spares.groupBy("origin").agg(
+        F.expr("min(turn) FILTER (WHERE is_left) AS first_left"),
+        F.expr("max(gap) FILTER (WHERE is_left) AS gap"),
+        F.expr("sort_array(collect_list(struct(NOT is_left, turn, IF(is_left, size, -size) AS words))) AS spares"),
+    )
+    return materialize(targets.join(cuts.select("origin", "first_left", _swapped_draws()), "origin", "left"))
+
+
+def _swapped_draws() -> Column:
+    """The spares to take or give back so as to close the ``gap``, by a beam search that ends at an exact fit."""
+
+    def choice(gap: str, draws: str) -> str:
+        return f"named_struct('miss', abs({gap}), 'swaps', size({draws}), 'gap', {gap}, 'draws', {draws})"
+
+    swapped = f"transform(choices, own -> {choice('own.gap - spare.words', 'array_append(own.draws, abs(spare.turn))')})"
+    return F.expr(
+        f"""aggregate(
+            spares,
+            array({choice("gap", "CAST(array() AS array<bigint>)")}),
+            (choices, spare) -> IF(choices[0].miss <= 0.5, choices, slice(sort_array(choices || {swapped}), 1, {BEAM})),
+            choices -> choices[0].draws) AS swapped"""
+    )
 
 
 def _copies() -> Column:
-    return F.expr("whole + IF(draw <= last_draw, 1, 0)")
+    return F.expr("whole + IF((draw < first_left) <> array_contains(swapped, draw), 1, 0)")
 
 
 def _source() -> Column:

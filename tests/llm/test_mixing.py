@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakesignal.llm.mixing import cyclic_weights, fill_targets, mix_sources, plan_mix
+from stakesignal.llm.queries import source_mix
 from tests.llm.samples import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, read_rows
 
 
 @pytest.mark.parametrize(
@@ -58,3 +59,25 @@ def test_mix_meets_its_targets_whatever_the_row_order(spark):
 def test_no_documents_give_no_rows(spark):
     docs = documents(spark, [])
     assert plan_mix(docs, cyclic_weights(docs, (1,))).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_the_sample_mix_has_the_targets_of_a_plain_loop_and_comes_near_them(spark, data_root, folder):
+    sizes = {}
+    for doc in read_rows(str(data_root / folder), "documents"):
+        sizes.setdefault(doc["source"], []).append(len(doc["text"].encode().split()))
+    weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(sorted(sizes))}
+    targets, left = {}, 1.5 * sum(map(sum, sizes.values()))
+    while full := [name for name, weight in weights.items() if left * weight / sum(weights.values()) > 2 * sum(sizes[name])]:
+        targets[full[0]] = 2 * sum(sizes[full[0]])
+        left -= targets[full[0]]
+        del weights[full[0]]
+    targets |= {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+
+    plan = source_mix(spark, str(data_root / folder)).groupBy("source", "target").sum("taken").collect()
+    assert {source: target for source, target, _ in plan} == pytest.approx(targets)
+    for source, target, taken in plan:
+        reachable = {target // sum(sizes[source]) * sum(sizes[source])}
+        for size in sizes[source]:
+            reachable |= {total + size for total in reachable}
+        assert abs(taken - target) <= 0.05 * target or min(abs(total - target) for total in reachable) > 0.05 * target
