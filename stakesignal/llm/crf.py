@@ -11,6 +11,9 @@ import numpy as np
 # Potentials are kept this close to the best, so that no product underflows in single precision.
 _LOG_RANGE = 20.0
 
+# Beliefs that differ by this share are the same but for rounding.
+_SETTLED = 1e-5
+
 
 class Lattice:
     """The forward and backward messages of all steps."""
@@ -44,35 +47,30 @@ def _potentials(logs: np.ndarray) -> np.ndarray:
 def _messages(emissions: np.ndarray, moves: np.ndarray, opens: np.ndarray) -> np.ndarray:
     """What all earlier steps of its sequence say about each step's label, up to a factor.
 
-    The recurrence is linear, so the steps are cut into strips that advance side by side: first to
-    find each strip's transfer matrix, and again once those have given the belief that enters it.
-    The result is exact, and the loops grow only with the square root of the steps.
+    The steps are cut into strips that advance side by side, each from a guess at the belief that enters
+    it. A strip is run again until that belief is the one with which the strip before it ends. Each pass
+    settles one more strip of a sequence at the least, and as a chain soon forgets where it began, two
+    usually settle all. A step costs one product of a vector and the transition matrix.
     """
     count, labels = emissions.shape
     length = isqrt(count) // 2 + 1
     padding = -count % length
     strips = np.pad(emissions, [(0, padding), (0, 0)], constant_values=1).reshape(-1, length, labels)
     strips = np.ascontiguousarray(strips.transpose(1, 2, 0))
-    restarts = [np.flatnonzero(step) for step in np.pad(opens, (0, padding)).reshape(-1, length).T]
-
-    def advance(beliefs: np.ndarray, step: int) -> np.ndarray:
-        message = moves.T @ beliefs
-        message[..., restarts[step]] = beliefs[..., restarts[step]].sum(axis=-2, keepdims=True)
-        return message
-
-    transfers = np.repeat(np.eye(labels, dtype=np.float32)[:, :, None], strips.shape[2], axis=2)
-    for step in range(length):
-        transfers = advance(transfers, step) * strips[step]
-        transfers /= transfers.sum(axis=(0, 1))
-
-    beliefs = np.ones(strips.shape[1:], np.float32)
-    for strip in range(1, strips.shape[2]):
-        entering = beliefs[:, strip - 1] @ transfers[:, :, strip - 1]
-        beliefs[:, strip] = entering / entering.sum()
-
-    messages = np.empty_like(strips)
-    for step in range(length):
-        messages[step] = advance(beliefs, step)
-        beliefs = messages[step] * strips[step]
-        beliefs /= beliefs.sum(axis=0)
+    restarts = np.pad(opens, (0, padding)).reshape(-1, length).T
+
+    messages, entering = np.empty_like(strips), np.ones(strips.shape[1:], np.float32)
+    leaving, unsettled = entering.copy(), np.ones(strips.shape[2], bool)
+    while unsettled.any():
+        chosen = slice(None) if unsettled.mean() > 0.5 else np.flatnonzero(unsettled)
+        beliefs = entering[:, chosen]
+        for step in range(length):
+            message = moves.T @ beliefs
+            message[:, restarts[step, chosen]] = 1
+            messages[step][:, chosen] = message
+            beliefs = message * strips[step][:, chosen]
+            beliefs /= beliefs.sum(axis=0)
+        leaving[:, chosen] = beliefs
+        unsettled = np.append(False, (abs(entering[:, 1:] - leaving[:, :-1]) > _SETTLED * leaving[:, :-1]).any(axis=0))
+        entering[:, 1:] = leaving[:, :-1]
     return messages.transpose(2, 0, 1).reshape(-1, labels)[:count]

@@ -40,6 +40,9 @@ MIN_STEPS = 30
 LEARNING_RATE = 0.1
 TRANSITION_LEARNING_RATE = 0.5
 
+# In a script without spaces, a run of this many characters stands in for a word when spans are drawn.
+_TRAINING_WORD = r"\S{1,40}"
+
 _RESULT = "struct<lang: string, score: double, spans: array<struct<start: bigint, end: bigint, lang: string>>>"
 
 
@@ -55,16 +58,17 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, max_passages: int = 2000, passage_chars: int = 1000, seed: int = 0
+    docs: DataFrame, max_documents: int = 2000, spans_per_document: int = 8, seed: int = 0
 ) -> LanguageModel:
-    """Fit the model to a sample of ``text`` and ``lang``: at most ``max_passages`` of ``passage_chars`` each.
+    """Fit the model to a sample of at most ``max_documents`` rows of ``text`` and ``lang``.
 
-    The languages share the sample equally, and passages are drawn from anywhere in their texts.
+    The languages share the sample equally. A text is divided into ``spans_per_document`` equal stretches,
+    and a span is drawn from each, so all of a long text is represented and it weighs no more than others.
     Labels exist only for whole documents, so code-switched sequences are made by splicing spans of
-    different passages. Rows with a null ``lang`` or without a letter teach nothing. With no other
-    rows, the model knows no language.
+    different ones. Rows with a null ``lang`` or without a letter teach nothing. With no other rows, the
+    model knows no language.
     """
-    passages = _sample_passages(docs, max_passages, passage_chars, seed)
+    passages = _sample_passages(docs, max_documents, spans_per_document, seed)
     languages = sorted({lang for lang, _ in passages})
     shuffler = random.Random(seed)
     spans = [(languages.index(lang), span) for lang, text in passages for span in _cut(text, shuffler)]
@@ -164,16 +168,19 @@ def _gradients(model: LanguageModel, labels: tuple[int], spans: tuple[bytes]) ->
     return features.gradient(truth - lattice.marginals()), observed - lattice.expected_transitions()
 
 
-def _sample_passages(docs: DataFrame, max_passages: int, passage_chars: int, seed: int) -> list[tuple[str, bytes]]:
+def _sample_passages(docs: DataFrame, max_documents: int, spans: int, seed: int) -> list[tuple[str, bytes]]:
     labelled = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     sizes = materialize(labelled.groupBy("lang").count())
     # A uniform draw times the language's size is about a text's turn among those of its language.
     turn = F.expr(f"shiftrightunsigned(xxhash64({seed}, text), 11) / {2**53} * count")
     drawn = lookup_join(labelled, sizes, ["lang"]).withColumn("turn", turn)
-    drawn = drawn.where(F.col("turn") <= max_passages / max(sizes.count(), 1))
-    start = f"int(pmod(xxhash64(text, {seed}), greatest(length(text) - {passage_chars}, 0) + 1)) + 1"
-    passages = drawn.selectExpr("turn", "lang", f"binary(substring(text, {start}, {passage_chars})) AS passage")
-    return [(row.lang, bytes(row.passage)) for row in passages.distinct().orderBy("turn", "lang").take(max_passages)]
+    drawn = drawn.where(F.col("turn") <= max_documents / max(sizes.count(), 1))
+    drawn = drawn.select("turn", "lang", F.regexp_extract_all("text", F.lit(_TRAINING_WORD), 0).alias("words"))
+    stretch, length = f"int(ceil(size(words) / {spans}))", MAX_SPAN_WORDS // 2
+    start = f"part * {stretch} + int(pmod(xxhash64(turn, part), greatest({stretch} - {length}, 0) + 1)) + 1"
+    chosen = f"flatten(transform(sequence(0, {spans - 1}), part -> slice(words, {start}, least({stretch}, {length}))))"
+    passages = drawn.selectExpr("turn", "lang", f"binary(array_join({chosen}, ' ')) AS passage")
+    return [(row.lang, bytes(row.passage)) for row in passages.distinct().orderBy("turn", "lang").take(max_documents)]
 
 
 def _cut(text: bytes, shuffler: random.Random) -> Iterator[bytes]:

@@ -1,5 +1,7 @@
 """The languages here are made up for the tests."""
 
+import time
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
@@ -41,6 +43,33 @@ def test_forward_backward_matches_summing_over_all_label_sequences():
     assert lattice.expected_transitions() == pytest.approx(moves, abs=1e-4)
 
 
+def test_a_chain_that_never_forgets_carries_its_first_word_through_all_strips():
+    emissions = np.zeros((5000, 2))
+    emissions[0, 0] = np.log(3)
+    marginals = Lattice(emissions, 20 * np.eye(2), np.arange(5000) == 0).marginals()
+    assert marginals[:, 0] == pytest.approx(0.75, abs=1e-3)
+
+
+def test_the_cost_grows_no_faster_than_the_square_of_the_languages():
+    def seconds(labels: int) -> float:
+        emissions, started = np.random.default_rng(0).normal(size=(50_000, labels)) * 3, time.thread_time()
+        Lattice(emissions, 4 * np.eye(labels), np.arange(50_000) % 20_000 == 0).marginals()
+        return time.thread_time() - started
+
+    assert seconds(100) < 4**2 * seconds(25)
+
+
+def test_training_draws_on_all_of_a_long_text(spark):
+    words = [letter * 2 for letter in "abcdefgh" for _ in range(5000)]
+    assert len(train_language_model(documents(spark, [(1, " ".join(words), "aa")])).lexicon) == 8
+
+
+def test_equal_shares_go_to_the_first_language_by_name(spark, model):
+    blind = replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    language = identify_languages(documents(spark, [(1, said("cc", 1, 9))]), blind).first().language
+    assert (language.lang, language.score) == ("aa", pytest.approx(1 / 3))
+
+
 def test_words_of_code_switched_text_get_their_own_language(spark, model):
     # "ne" is a word of both languages, so only its neighbours can tell.
     parts = [f"{said('aa', 101, 20)} ne {said('aa', 102, 20)} kilo", "Schür ne üreiung schung", said("cc", 103, 9)]
