@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from stakesignal.llm.arrays import sorted_positions
 from stakesignal.llm.words import Words, fold_letter
 from stakesignal.llm.workers import chunks, prepare_workers, utf8
+from stakesignal.operators.joins import sparse_join
+from stakesignal.operators.lineage import materialize, release
+from stakesignal.operators.ordering import top_k
 
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 VOTES_PER_DOCUMENT = 3
@@ -62,42 +65,51 @@ def word_terms(words: Words, chosen: np.ndarray) -> np.ndarray:
     return terms
 
 
-def learn_lexicons(examples: DataFrame, folds: int, base_rate: float, max_terms: int) -> list[Lexicon]:
-    """From ``text``, ``label`` and ``fold``: for each fold a lexicon learned without it, and last one from all.
+def learn_lexicons(examples: DataFrame, folds: int, base_rate: float) -> list[Lexicon]:
+    """From distinct ``text``, ``label`` and ``fold``: for each fold a lexicon learned without it, and last one from all.
 
-    ``base_rate`` is the share of the label 1, strictly between 0 and 1. At most ``max_terms``, those
-    with the most positive mentions, are collected and put to the vote.
+    ``base_rate`` is the share of the label 1, strictly between 0 and 1. Every term takes part in the vote.
+    Only the winners are collected, at most ``VOTES_PER_DOCUMENT`` for each positive example and lexicon.
     """
     prepare_workers(examples.sparkSession)
     examples = examples.select(utf8(), "label", "fold")
     cells = [f"label{label}_fold{fold}" for label in (0, 1) for fold in range(folds)]
     schema = ", ".join(f"{name} bigint" for name in ["term", *cells])
     counts = examples.mapInArrow(partial(_count_terms, cells), schema).groupBy("term").sum(*cells).toDF("term", *cells)
-    negative, positive = (F.expr(" + ".join(half)) for half in (cells[:folds], cells[folds:]))
-    leaning = counts.where((positive > MENTIONS_PER_DOCUMENT) & (positive >= negative))
-    candidates = leaning.orderBy(F.desc(positive), "term").take(max_terms)
-    table = np.array(candidates, np.int64).reshape(-1, len(cells) + 1)
-    table = table[np.argsort(table[:, 0].astype(np.uint64))]
-    terms, by_fold = table[:, 0].astype(np.uint64), table[:, 1:].T.reshape(2, folds, -1)
-
-    totals = by_fold.sum(axis=1, keepdims=True)
-    negatives, positives = np.concatenate([totals - by_fold, totals], axis=1)
-    evidence = _evidence(positives, negatives, base_rate)
-    voters = examples.where("label = 1")
-    ballots = voters.mapInArrow(partial(_vote, terms, evidence), "view long, term long, choice long")
-    choices = np.full(evidence.shape, VOTES_PER_DOCUMENT)
-    for view, term, choice in ballots.groupBy("view", "term").min("choice").collect():
-        choices[view, term] = choice
-    precision = positives / (positives + negatives + 2)
-    views = zip(choices < VOTES_PER_DOCUMENT, precision, choices)
-    return [Lexicon(terms[voted], weights[voted], ranks[voted] == 0) for voted, weights, ranks in views]
-
-
-def _evidence(positives: np.ndarray, negatives: np.ndarray, base_rate: float) -> np.ndarray:
-    """Each term's log-likelihood ratio against the base rate, or 0 if it is too weak to count."""
-    rate = (positives / np.maximum(positives + negatives, 1)).clip(1e-9, 1 - 1e-9)
-    ratio = positives * np.log(rate / base_rate) + negatives * np.log((1 - rate) / (1 - base_rate))
-    return ratio * ((positives > MENTIONS_PER_DOCUMENT) & (ratio >= MIN_EVIDENCE) & (2 * rate >= 1 + base_rate))
+    candidates = materialize(_candidates(counts, cells[:folds], cells[folds:], base_rate))
+    voters = examples.where("label = 1").select(F.xxhash64("text").alias("voter"), "text")
+    offers = sparse_join(voters.mapInArrow(_offer_terms, "voter long, word long, term long"), candidates, ["term"])
+    # A word offers only its best term, and of equally good ones the longest.
+    standing = F.expr(f"min(struct(-evidence, -(term & {_WHOLE_WORD}), term, precision)) AS best")
+    offers = offers.groupBy("view", "voter", "word").agg(standing).drop("word").distinct()
+    ballots = top_k(offers, ["view", "voter"], ["best"], VOTES_PER_DOCUMENT, "choice")
+    winners = ballots.groupBy("view", "best.term", "best.precision").agg(F.expr("min(choice) = 1 AS core")).toArrow()
+    release(candidates)
+    views, terms, precision, core = (column.to_numpy() for column in winners.columns)
+    order = np.argsort(terms.view(np.uint64))
+    members = (order[views[order] == view] for view in range(folds + 1))
+    return [Lexicon(terms[own].view(np.uint64), precision[own], core[own]) for own in members]
+
+
+def _candidates(counts: DataFrame, negative_cells: list[str], positive_cells: list[str], base_rate: float) -> DataFrame:
+    """The terms that lean to the positive class in each *view*, which leaves out one fold or, the last, none.
+
+    Their ``evidence`` is the log-likelihood ratio against the base rate.
+    """
+    negative, positive = " + ".join(negative_cells), " + ".join(positive_cells)
+    views = (
+        f"{view}, {negative} - {negative_cell}, {positive} - {positive_cell}"
+        for view, (negative_cell, positive_cell) in enumerate([*zip(negative_cells, positive_cells), (0, 0)])
+    )
+    stacked = f"stack({len(negative_cells) + 1}, {', '.join(views)}) AS (view, negatives, positives)"
+    negatives, positives = F.col("negatives"), F.col("positives")
+    rate = F.least(F.try_divide(positives, positives + negatives), F.lit(1 - 1e-9))
+    evidence = positives * F.log(rate / base_rate) + negatives * F.log((1 - rate) / (1 - base_rate))
+    return (
+        counts.selectExpr("term", stacked)
+        .where((positives > MENTIONS_PER_DOCUMENT) & (2 * rate >= 1 + base_rate) & (evidence >= MIN_EVIDENCE))
+        .select("term", "view", evidence.alias("evidence"), (positives / (positives + negatives + 2)).alias("precision"))
+    )
 
 
 def _counted_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,21 +138,16 @@ def _count_terms(cells: list[str], batches: Iterator[pa.RecordBatch]) -> Iterato
             cell_of = cell_of[len(texts) :]
 
 
-def _vote(terms: np.ndarray, evidence: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's first choices in each *view*, a row of evidence.
-
-    A word offers only its best term, and of equally good ones the longest.
-    """
-    orders = [np.lexsort((~terms & _WHOLE_WORD, -row))[: np.count_nonzero(row)] for row in evidence]
-    for texts in chunks(text for batch in batches for text in batch["text"].to_pylist()):
-        words = Words(texts, fold_disguised)
-        examples, kinds = words.vocabulary()
-        places = sorted_positions(terms, word_terms(words, examples))
-        for view, order in enumerate(orders):
-            standing = np.full(len(terms) + 1, len(order))
-            standing[order] = np.arange(len(order))
-            offers = standing[places].min(axis=0)[kinds]
-            text, rank, _ = _counted_pairs(words.text_of[offers < len(order)], offers[offers < len(order)])
-            choice = np.arange(len(text)) - np.searchsorted(text, text)
-            ballots = pa.record_batch({"view": np.full(len(rank), view), "term": order[rank], "choice": choice})
-            yield ballots.filter(choice < VOTES_PER_DOCUMENT)
+def _offer_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The terms of each voter's distinct words."""
+    for batch in batches:
+        voters = batch["voter"].to_numpy()
+        for texts in chunks(batch["text"].to_pylist()):
+            words = Words(texts, fold_disguised)
+            examples, kinds = words.vocabulary()
+            text, word, _ = _counted_pairs(words.text_of, kinds)
+            terms = word_terms(words, examples).view(np.int64)[:, word]
+            for row, stems in enumerate(terms):
+                offered = pa.record_batch({"voter": voters[text], "word": word, "term": stems})
+                yield offered.filter((stems != terms[-1]) | (row == len(STEM_LENGTHS)))
+            voters = voters[len(texts) :]

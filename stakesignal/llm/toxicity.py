@@ -60,19 +60,18 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 50_000, seed: int = 0
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, seed: int = 0
 ) -> ToxicityModel:
     """Fit a model to the whole texts of at most ``max_examples`` labelled ids, drawn by a seeded hash.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null ids and labels are left out. A text that
-    is labelled several times is toxic if any label says so. With no usable label every score is 0. The
-    learned lexicon is chosen from at most ``max_terms`` words and stems.
+    is labelled several times is toxic if any label says so. With no usable label every score is 0.
     """
     examples = _examples(docs, labels, max_examples, seed)
     base_rate, for_trees = examples.agg(F.avg("label"), F.count_if(F.col("fold") > 0)).first()
     if not for_trees or base_rate in (0, 1):
         return ToxicityModel(base_rate or 0.0)
-    *unseen, lexicon = learn_lexicons(examples, FOLDS, base_rate, max_terms)
+    *unseen, lexicon = learn_lexicons(examples, FOLDS, base_rate)
     by_fold = (
         examples.where(F.col("fold") == fold).select("label", "fold", _features(examples, unseen[fold]))
         for fold in range(FOLDS)
@@ -99,7 +98,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents with a new or replaced column ``toxicity``, the probability from 0 to 1 that ``text`` is toxic.
 
     A null text scores as an empty one, and long texts are read in full. Only the text is read, so
-    ids, repeated rows and other columns play no part. An empty table gives no rows.
+    ids, repeated rows and other columns play no part. Calibration gives many texts the same score, and
+    one that equals a threshold counts as toxic. An empty table gives no rows.
     """
     scored = _scored(docs, model)
     return scored.select(F.col("doc").withField("toxicity", F.col("prediction")).alias("doc")).select("doc.*")

@@ -1,14 +1,18 @@
 """The insults and their disguises here are made up for the tests."""
 
 import random
+from collections import Counter
+from functools import cache
+from math import log
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stakesignal.llm.lexicon import Lexicon
+from stakesignal.llm.lexicon import Lexicon, fold_disguised, learn_lexicons, word_terms
 from stakesignal.llm.queries import toxicity_model, toxicity_scores
-from stakesignal.llm.toxicity import describe, drop_toxic, score_toxicity, train_toxicity_model
+from stakesignal.llm.toxicity import ToxicityModel, describe, drop_toxic, score_toxicity, train_toxicity_model
+from stakesignal.llm.words import Words
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, prose, with_clashes
 from tests.support import assert_same_rows, frame
 
@@ -50,6 +54,45 @@ def test_a_learned_stem_is_caught_anywhere_and_odd_rows_are_clean(spark):
     assert score_toxicity(docs.limit(0), model).count() == 0
 
 
+@cache
+def terms_of(word: str) -> set[int]:
+    return set(word_terms(Words([word.encode()], fold_disguised), np.array([0])).view(np.int64).ravel().tolist())
+
+
+def plain_lexicon(examples: list[tuple], left_out: int, base_rate: float) -> dict[int, tuple[float, bool]]:
+    mentions = [Counter(), Counter()]
+    for text, label, fold in examples:
+        own = Counter(term for word in text.split() for term in terms_of(word))
+        mentions[label].update({term: min(count, 4) for term, count in own.items() if fold != left_out})
+    standing, lexicon = {}, {}
+    for term, positives in mentions[1].items():
+        rate = min(positives / (positives + mentions[0][term]), 1 - 1e-9)
+        evidence = positives * log(rate / base_rate) + mentions[0][term] * log((1 - rate) / (1 - base_rate))
+        if positives > 4 and evidence >= 4 and 2 * rate >= 1 + base_rate:
+            standing[term] = -evidence, -(term & 15), term
+    for text in (text for text, label, _ in examples if label):
+        offers = (min(map(standing.get, terms_of(word) & standing.keys()), default=None) for word in text.split())
+        for choice, (*_, term) in enumerate(sorted(set(offers) - {None})[:3]):
+            precision = mentions[1][term] / (mentions[0][term] + mentions[1][term] + 2)
+            lexicon[term] = max(lexicon.get(term, ()), (precision, choice == 0))
+    return lexicon
+
+
+def test_lexicons_match_a_plain_vote(spark):
+    picker, rude = random.Random(2), prose(0, 25, ("zor", "gax", "pfu", "dri", "wum", "yek", "tho")).split()
+    texts = [" ".join([prose(number, 30), *picker.sample(rude, 6 * (number % 4 == 0))]) for number in range(160)]
+    examples = [(text, int(number % 4 == 0 and number > 20), number % 3) for number, text in enumerate(texts)]
+    lexicons = learn_lexicons(frame(spark, examples, "text string, label int, fold bigint"), 3, 0.2)
+    for view, lexicon in enumerate(lexicons):
+        found = dict(zip(lexicon.terms.view(np.int64).tolist(), zip(lexicon.precision, lexicon.core)))
+        assert len(found) > 3 and found == plain_lexicon(examples, view, 0.2)
+
+
+def test_a_score_at_the_threshold_counts_as_toxic(spark):
+    docs = documents(spark, [(1, "a")])
+    assert [drop_toxic(docs, ToxicityModel(base_rate)).count() for base_rate in (0.49, 0.5)] == [1, 0]
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(1, 0), (2, 0)], 0), ([(1, 1)], 1)])
 def test_without_both_classes_every_text_gets_the_base_rate(spark, labels, score):
     docs = documents(spark, [(1, "a"), (2, "b")])
