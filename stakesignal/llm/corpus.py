@@ -41,12 +41,6 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.struct("*").alias("doc"))
 
 
-def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``row_key`` is not among the unwanted ones."""
-    keys = materialize(unwanted.select("row_key").distinct())
-    return lookup_join(keyed(docs), keys, ["row_key"], "left_anti").select("doc.*")
-
-
 def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents that stay, given one decision (``row_key``, ``kept``) for each.
 

@@ -1,34 +1,35 @@
 """Finding benchmark items inside documents, with SimHash fingerprints of item-sized windows.
 
-Every window of every document is fingerprinted at each size that an item needs, and looked up in a
-multi-index of the items. A hit within the radius is verified by an exact similarity: the share of
+Every window of every document is fingerprinted at each size that an item needs, and the items are
+looked up in a multi-index of those windows, a megabyte of text at a time. A hit within the radius is verified by an exact similarity: the share of
 the item's shingle weight that the document has at that place. A shingle weighs less the more items
 share it, so that a common template doesn't count as a leak.
 
 No radius holds every copy that is similar enough, since an edit moves a fingerprint by chance. The
-rest are found through each item's rarest shingles, around which every possible start is measured.
+few beyond it are found through each item's rarest shingles, around which every possible start is measured.
 
 Words are runs of letters and digits in lower case, so spacing, case and punctuation hide nothing.
-The documents are never shuffled. A large benchmark is searched for one shard at a time.
+The documents are read once and never shuffled. The benchmark reaches the executors as files in the
+shared folder, without passing through the driver, and takes about 50 bytes a word in each worker.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import lru_cache, partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakesignal.llm.arrays import run_hashes, simhash, sorted_positions
-from stakesignal.llm.corpus import row_key, without_rows
+from stakesignal.llm.corpus import row_key
 from stakesignal.llm.shingle_index import ROUNDING, AnchorIndex, distinct_weights, surroundings
 from stakesignal.llm.window_index import MultiIndex, window_fingerprints
 from stakesignal.llm.words import Words, fold_letter_or_digit
-from stakesignal.llm.workers import per_text
+from stakesignal.llm.workers import per_text, read_shared, share_table
 from stakesignal.operators.joins import lookup_join, skew_join
 from stakesignal.operators.lineage import materialize
 
@@ -46,15 +47,17 @@ class LeakSearch:
     """How to search.
 
     Item lengths are rounded down to a ladder of window sizes that rise by the factor ``size_step``,
-    so the work grows with the logarithm of their range; 1 gives every length its own size. A shard
-    of the benchmark, which is all that is collected or broadcast at once, has about ``shard_words``.
+    so the work grows with the logarithm of their range; 1 gives every length its own size. The
+    benchmark is stored in shards of about ``shard_words``. Unless the search is ``exhaustive``, copies
+    beyond the radius are missed.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 11
+    radius: int = 14
     size_step: float = 1.2
     shard_words: int = 200_000
+    exhaustive: bool = True
 
     def window_size(self, features: int) -> int:
         size = 1
@@ -68,8 +71,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
     A leak is (``start``, ``end``, ``item_id``, ``similarity``), in code points with the end excluded.
     An item is found, whatever the radius, if a passage up to a quarter longer than it has
-    ``min_similarity`` of its shingle weight. An item shorter than a shingle only matches a document
-    with exactly its words; one without words matches nothing.
+    ``min_similarity`` of its shingle weight. An item shorter than a shingle is a window of its own
+    size and must occur word for word; one without words matches nothing. An item's leaks don't overlap:
+    of equally similar passages the first is reported.
 
     Null and empty texts are clean, and long ones are searched in full. Only the text decides, so
     null ids and repeated rows are judged like any others. Equal items under different ids are all
@@ -83,37 +87,33 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """The documents that ``flag_contaminated`` finds clean, with all their columns.
-
-    The last shard filters the documents as they are scanned, so a benchmark of one shard needs no join.
-    """
-    *earlier, last = _shards(_weighted_items(benchmark, search.shingle_words), search)
-    if earlier:
-        docs = without_rows(docs, _occurrences(docs, earlier, search))
-    return docs.where(F.size(_matches(last, search)) == 0)
+    """The documents that ``flag_contaminated`` finds clean, with all their columns. They are filtered as they are scanned."""
+    return docs.where(F.size(_matches(_weighted_items(benchmark, search.shingle_words), search)) == 0)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """One row per verified occurrence: ``row_key``, ``item_id``, ``start``, ``end`` and ``similarity``."""
     items = _weighted_items(benchmark, search.shingle_words)
     names = items.select("item", F.explode("item_ids").alias("item_id"))
-    return skew_join(_occurrences(docs, _shards(items, search), search), names, ["item"]).drop("item")
+    found = docs.select(row_key(), _matches(items, search).alias("matches")).select("row_key", F.inline("matches"))
+    return skew_join(materialize(found), names, ["item"]).drop("item")
 
 
-def _shards(items: DataFrame, search: LeakSearch) -> list[DataFrame]:
+def _matches(items: DataFrame, search: LeakSearch) -> Column:
+    """The verified occurrences of the items in ``text``."""
     count = max(1, ceil((items.agg(F.sum(F.size("words"))).first()[0] or 0) / search.shard_words))
-    return [items.where(F.pmod("item", F.lit(count)) == shard).drop("item_ids") for shard in range(count)]
+    shards = share_table(items.select("item", "words", "shingles.shingle", "shingles.weight").repartition(count, "item"))
+    return per_text(items.sparkSession, partial(_match, shards, search), _MATCHES)
 
 
-def _matches(shard: DataFrame, search: LeakSearch) -> Column:
-    """The verified occurrences of a shard's items in ``text``."""
-    return per_text(shard.sparkSession, _Matcher(shard.collect(), search).match, _MATCHES)
+def _match(shards: tuple[str, ...], search: LeakSearch, texts: list[bytes]) -> pa.Array:
+    return _matcher(shards, search).match(texts)
 
 
-def _occurrences(docs: DataFrame, shards: list[DataFrame], search: LeakSearch) -> DataFrame:
-    """Each match with its ``row_key``. One shard's matches are written before the next shard is collected."""
-    passes = (docs.select(row_key(), _matches(shard, search).alias("matches")) for shard in shards)
-    return reduce(DataFrame.union, (materialize(found.select("row_key", F.inline("matches"))) for found in passes))
+@lru_cache(maxsize=1)
+def _matcher(shards: tuple[str, ...], search: LeakSearch) -> "_Matcher":
+    """A worker indexes the benchmark once for all its tasks."""
+    return _Matcher(read_shared(shards).sort_by("item"), search)
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
@@ -145,11 +145,12 @@ def _hash_items(shingle_words: int, texts: list[bytes]) -> pa.Array:
 class _Item:
     """An item's word hashes, and its sorted shingle hashes with their weights."""
 
-    def __init__(self, row: Row):
-        self.key, self.words = row.item, np.array(row.words, np.int64).view(np.uint64)
-        shingles = np.array([entry.shingle for entry in row.shingles], np.int64).view(np.uint64)
-        order = np.argsort(shingles)
-        self.shingles, self.weights = shingles[order], np.array([entry.weight for entry in row.shingles])[order]
+    __slots__ = "key", "words", "shingles", "weights", "slack"
+
+    def __init__(self, key: int, words: np.ndarray, shingles: np.ndarray, weights: np.ndarray):
+        self.key, self.words = key, words.view(np.uint64)
+        order = np.argsort(shingles.view(np.uint64))
+        self.shingles, self.weights = shingles.view(np.uint64)[order], weights[order]
         # Inserted words may stretch a copy by so many.
         self.slack = len(self.words) // 4
 
@@ -163,12 +164,15 @@ _Occurrence = tuple[int, _Item, int, int, float]
 
 
 class _Matcher:
-    """One shard of the benchmark, indexed by window size and by anchor shingles."""
+    """The benchmark, indexed by window size and by anchor shingles."""
 
-    def __init__(self, rows: list[Row], search: LeakSearch):
+    def __init__(self, table: pa.Table, search: LeakSearch):
         self.search = search
-        items = sorted(map(_Item, rows), key=lambda item: item.key)
-        self.short = {item.words.tobytes(): item for item in items if len(item.words) < self._least_words}
+        items = [_Item(key.as_py(), *(own.values.to_numpy() for own in lists)) for key, *lists in zip(*table.columns)]
+        self.short = {}
+        for size in range(1, self._least_words):
+            if own := {run_hashes(item.words, size)[0]: item for item in items if len(item.words) == size}:
+                self.short[size] = np.array(sorted(own), np.uint64), own
         self.items = [item for item in items if len(item.words) >= self._least_words]
         entries = defaultdict(list)
         for number, item in enumerate(self.items):
@@ -176,9 +180,9 @@ class _Matcher:
             size = search.window_size(len(features))
             for offset in np.unique(np.linspace(0, len(features) - size, WINDOWS_PER_ITEM, dtype=int)):
                 entries[size].append((simhash(features[offset : offset + size]), number, offset))
-        self.indexes, self.origins = {}, {}
+        self.fingerprints, self.origins = {}, {}
         for size, sized in entries.items():
-            self.indexes[size] = MultiIndex(np.array([entry[0] for entry in sized]), search.radius)
+            self.fingerprints[size] = np.array([entry[0] for entry in sized])
             self.origins[size] = np.array([entry[1:] for entry in sized]).T
         self.anchors = AnchorIndex(((item.shingles, item.weights) for item in self.items), search.min_similarity)
 
@@ -190,34 +194,39 @@ class _Matcher:
         words = Words(texts, fold_letter_or_digit)
         matches: list[list[tuple]] = [[] for _ in texts]
         near = list(self._verified(words))
-        for text, item, first, last, similarity in (*self._whole_texts(words), *near, *self._remaining(words, near)):
+        beyond = self._remaining(words, near) if self.search.exhaustive else ()
+        for text, item, first, last, similarity in (*self._short_items(words), *near, *beyond):
             origin = words.text_starts[text]
             matches[text].append((item.key, words.starts[first] - origin, words.ends[last] - origin, similarity))
         return pa.array(matches, pa.list_(_MATCH))
 
-    def _whole_texts(self, words: Words) -> Iterator[_Occurrence]:
-        for text in np.flatnonzero(np.diff(words.offsets) < self._least_words):
-            first, end = words.offsets[text : text + 2]
-            if item := self.short.get(words.hashes[first:end].tobytes()):
-                yield text, item, first, end - 1, 1.0
+    def _short_items(self, words: Words) -> Iterator[_Occurrence]:
+        for size, (hashes, items) in self.short.items():
+            runs, taken_until = run_hashes(words.hashes, size), defaultdict(int)
+            for first in np.flatnonzero(sorted_positions(hashes, runs) < len(hashes)).tolist():
+                item, text = items[runs[first]], words.text_of[first]
+                if taken_until[item] <= first and first + size <= words.offsets[text + 1]:
+                    taken_until[item] = first + size
+                    yield text, item, first, first + size - 1, 1.0
 
     def _candidates(self, words: Words) -> np.ndarray:
         """Sorted rows of an item, a text, and the word at which a window within the radius puts the item's start."""
         found, features = [np.empty((3, 0), np.int64)], run_hashes(words.hashes, FEATURE_WORDS)
-        for size, first, fingerprints in window_fingerprints(features, self.indexes):
-            windows, entries = self.indexes[size].search(fingerprints)
-            if len(windows):
-                starts, (items, offsets) = first + windows, self.origins[size][:, entries]
-                texts = np.searchsorted(words.offsets, starts, "right") - 1
-                within_text = starts + size + FEATURE_WORDS - 1 <= words.offsets[texts + 1]
-                found.append(np.array([items, texts, starts - offsets])[:, within_text])
-        # A text that is a little shorter than a window can still be most of an item, and is its own window.
+        windows = defaultdict(list)
+        for size, _, fingerprints in window_fingerprints(features, self.fingerprints):
+            windows[size].append(fingerprints)
         lengths = np.diff(words.offsets) - FEATURE_WORDS + 1
-        for size, index in self.indexes.items():
-            texts = np.flatnonzero((self.search.min_similarity * size <= lengths) & (lengths < size))
-            wholes = [simhash(features[words.offsets[text] :][: lengths[text]]) for text in texts]
-            hits, entries = index.search(np.array(wholes, np.uint64))
-            found.append(np.array([self.origins[size][0, entries], texts[hits], words.offsets[texts[hits]]]))
+        for size, wanted in self.fingerprints.items():
+            # A text that is a little shorter than a window can still be most of an item, and is its own window.
+            short = np.flatnonzero((self.search.min_similarity * size <= lengths) & (lengths < size))
+            wholes = np.array([simhash(features[words.offsets[text] :][: lengths[text]]) for text in short], np.uint64)
+            entries, hits = MultiIndex(np.concatenate([wholes, *windows.pop(size, [])]), self.search.radius).search(wanted)
+            (items, offsets), starts = self.origins[size][:, entries], hits - len(short)
+            own = short[hits[starts < 0]]
+            found.append(np.array([items[starts < 0], own, words.offsets[own]]))
+            texts = np.searchsorted(words.offsets, starts, "right") - 1
+            within_text = (starts >= 0) & (starts + size + FEATURE_WORDS - 1 <= words.offsets[texts + 1])
+            found.append(np.array([items, texts, starts - offsets])[:, within_text])
         return np.unique(np.hstack(found).T, axis=0)
 
     def _verified(self, words: Words) -> Iterator[_Occurrence]:

@@ -8,8 +8,8 @@ from stakesignal.llm.arrays import bit_matrix, expand_ranges, flip_masks, offset
 
 BLOCKS, BLOCK_BITS = 4, 16
 
-# So many windows' counters fit the processor's cache.
-_WINDOWS_AT_ONCE = 8192
+# So many windows' counters, or the candidates of so many probes, fit the processor's cache.
+_WINDOWS_AT_ONCE = _PROBES_AT_ONCE = 8192
 
 
 def window_fingerprints(features: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -36,32 +36,34 @@ class MultiIndex:
     """Fingerprints indexed by each of their four blocks of bits (Norouzi et al., CVPR 2012).
 
     The blocks' own radii sum to ``radius - 3``, so a fingerprint within the radius is within one
-    block's. Each entry is posted under all block values that near, and a search is one lookup per block.
+    block's, and a search probes all block values that near. The index is no larger than four copies of
+    its fingerprints, and is built by four radix sorts.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
-        self.fingerprints, self.radius = fingerprints, radius
+        self.radius = radius
         self._tables = []
-        for block, values in enumerate(_blocks(fingerprints)):
-            masks = flip_masks(BLOCK_BITS, (radius - block) // BLOCKS)
-            keys = (values[:, None] ^ masks).ravel()
-            counts = np.bincount(keys, minlength=1 << BLOCK_BITS)
-            postings = np.argsort(keys, kind="stable") // max(len(masks), 1)
-            self._tables.append((counts > 0, offsets_of(counts).astype(np.int32), postings.astype(np.int32)))
+        for values in _blocks(fingerprints):
+            order, counts = np.argsort(values, kind="stable"), np.bincount(values, minlength=1 << BLOCK_BITS)
+            self._tables.append((order, fingerprints.take(order), counts, counts.cumsum()))
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The indexes of the query and the entry of every pair within the radius. A pair may come once per block."""
-        pairs = []
-        for values, (occupied, offsets, postings) in zip(_blocks(queries), self._tables):
-            hits = np.flatnonzero(occupied.take(values))
-            keys = values.take(hits)
-            starts = offsets.take(keys)
-            owners, places = expand_ranges(starts, offsets.take(keys + 1) - starts)
-            asked, found = hits.take(owners), postings.take(places)
-            close = np.bitwise_count(queries.take(asked) ^ self.fingerprints.take(found)) <= self.radius
-            pairs.append([asked[close], found[close]])
+        pairs = [np.empty((2, 0), np.int64)]
+        for block, (values, (order, posted, counts, ends)) in enumerate(zip(_blocks(queries), self._tables)):
+            masks = flip_masks(BLOCK_BITS, (self.radius - block) // BLOCKS)
+            step = _PROBES_AT_ONCE // (len(masks) + 1) + 1
+            for first in range(0, len(queries) if len(masks) else 0, step):
+                keys = (values[first : first + step, None] ^ masks).ravel()
+                lengths = counts.take(keys)
+                reached = lengths.cumsum()
+                places = np.repeat(ends.take(keys) - reached, lengths) + np.arange(reached[-1])
+                query_ends = reached[len(masks) - 1 :: len(masks)]
+                asked = np.repeat(queries[first : first + step], np.diff(query_ends, prepend=0))
+                close = np.flatnonzero(np.bitwise_count(asked ^ posted.take(places)) <= self.radius)
+                pairs.append([first + np.searchsorted(query_ends, close, "right"), order.take(places.take(close))])
         return tuple(np.hstack(pairs))
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    return fingerprints.view(np.uint16).reshape(-1, BLOCKS).T.astype(np.int64, order="C")
+    return np.ascontiguousarray(fingerprints.view(np.uint16).reshape(-1, BLOCKS).T)

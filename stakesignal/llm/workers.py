@@ -8,7 +8,9 @@ from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import stakesignal
@@ -38,6 +40,25 @@ def prepare_workers(spark: SparkSession) -> None:
             _prepared.add(context.applicationId)
 
 
+def share_table(rows: DataFrame) -> tuple[str, ...]:
+    """Write rows to the shared folder and have every executor fetch the files, whose names are returned.
+
+    They stay until the application ends, since an executor that replaces a lost one fetches them too.
+    """
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, shared_folder(spark)) / "table"
+    rows.write.parquet(folder.path)
+    names = tuple(folder.names())
+    for name in names:
+        spark.sparkContext.addFile(f"{folder.path}/{name}")
+    return names
+
+
+def read_shared(names: Iterable[str]) -> pa.Table:
+    """On an executor, the rows that ``share_table`` was given."""
+    return pa.concat_tables(pq.ParquetFile(SparkFiles.get(name)).read(use_threads=False) for name in names)
+
+
 def utf8(name: str = "text") -> Column:
     """A text column as bytes, so that a malformed character can't fail a task. Null becomes empty."""
     return text_or_empty(name).cast("binary").alias(name)

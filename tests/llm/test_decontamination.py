@@ -1,6 +1,8 @@
 """The benchmark items here are made up for the tests."""
 
 import random
+from collections import Counter
+from math import log1p
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ from stakesignal.llm.decontamination import LeakSearch, drop_contaminated, flag_
 from stakesignal.llm.queries import benchmark_leaks
 from stakesignal.llm.window_index import MultiIndex, window_fingerprints
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, prose, with_clashes
-from tests.support import assert_same_rows, frame, read_rows
+from tests.support import assert_same_rows, final_plan, frame, read_rows
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -54,7 +56,9 @@ def test_copies_are_found_and_clean_documents_left_alone(spark, search):
         (f"{LONG_TEXT} {items[3]}", [3, 8]),
         ("Two words!", [5]),
         (prose(5, 20), [None]),
-        (f"{before} two words {before}", []),
+        (f"{before} two words {before}", [5]),
+        (f"words {before} two", []),
+        ("words, two", []),
         (" ".join([before, *words[:30]]), []),
         (" ".join([*words[30:], before]), []),
         (" ".join(sorted(words)), []),
@@ -123,14 +127,47 @@ def test_every_passage_that_is_similar_enough_is_a_leak(spark, search):
 
 
 @pytest.mark.parametrize("shard_words", [100, 1000])
-def test_leaks_of_every_shard_are_dropped_and_a_single_shard_needs_no_join(spark, shard_words):
+def test_leaks_of_every_shard_are_dropped_in_one_scan_without_a_join(spark, shard_words, tmp_path):
     items = [(item, prose(item, 25)) for item in range(12)]
-    docs = documents(spark, [*items, *ODD_ROWS])
+    documents(spark, [*items, *ODD_ROWS]).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
     clean = drop_contaminated(docs, frame(spark, items, BENCHMARK), LeakSearch(shard_words=shard_words))
-    assert ("Join" in clean._jdf.queryExecution().executedPlan().toString()) == (shard_words < 12 * 25)
+    plan = final_plan(clean)
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1 and "Join" not in plan
     assert_same_rows(clean.select("doc_id", "text"), ODD_ROWS)
 
 
+@pytest.mark.parametrize(("length", "inserted", "cut"), [(30, 5, 0), (50, 10, 0), (51, 0, 9)])
+def test_fingerprints_alone_find_nine_in_ten_edited_copies(spark, length, inserted, cut):
+    items, rows = [(item, prose(1000 * length + item, length)) for item in range(400)], []
+    for item, text in items:
+        words, middle = text.split(), length // 2
+        copy = [*words[:middle], prose(item, inserted), *words[middle : length - cut]]
+        rows.append((item, " ".join([prose(500 + item, 30), *copy, prose(900 + item, 30)])))
+    missed = drop_contaminated(documents(spark, rows), frame(spark, items, BENCHMARK), LeakSearch(exhaustive=False))
+    assert missed.count() <= 0.1 * len(items)
+
+
+def test_similarities_weigh_shared_shingles_as_a_plain_count_does(spark):
+    items = [f"{prose(item % 3, 12)} {prose(10 + item % 2, 9)} {prose(20 + item, 40)}".split() for item in range(8)]
+    shingles = [set(zip(*(words[skip:] for skip in range(5)))) for words in items]
+    weights = {run: log1p(len(items) / count) for run, count in Counter(run for own in shingles for run in own).items()}
+    texts = [" ".join(words[item + 3 :]) for item, words in enumerate(items)]
+    expected = [
+        sum(weights[run] for run in own if f" {' '.join(run)} " in f" {text} ") / sum(map(weights.get, own))
+        for own, text in zip(shingles, texts)
+    ]
+    benchmark = frame(spark, enumerate(map(" ".join, items)), BENCHMARK)
+    flagged = flag_contaminated(documents(spark, enumerate(texts)), benchmark).orderBy("doc_id").collect()
+    assert [leak.similarity for row in flagged for leak in row.leaks] == pytest.approx(expected)
+
+
+def test_an_item_of_four_words_is_found_inside_a_text(spark):
+    docs = documents(spark, [(1, "quiz: Who wrote War, Peace? answer below"), (2, "who wrote war and peace")])
+    flagged = flag_contaminated(docs, frame(spark, [(7, "who wrote war peace")], BENCHMARK))
+    assert sorted(flagged.collect()) == [(1, True, [(6, 26, 7, 1.0)]), (2, False, [])]
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, prose(1, 20))]), frame(spark, [(1, prose(1, 20))], BENCHMARK)
     assert flag_contaminated(docs, benchmark.limit(0)).collect() == [(1, False, [])]
