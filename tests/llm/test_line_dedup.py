@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import pairwise
 from os.path import commonprefix
 
@@ -12,11 +13,15 @@ from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, frame
 
 
-def without_later_runs(texts: list[str], min_chars: int, min_lines: int) -> list[str]:
+def without_later_runs(texts: list[str], min_chars: int, min_lines: int, min_copies: int | None) -> list[str]:
     """Walk through the corpus in order and remember where each qualifying run, of any length, came first."""
     first_seen, results = {}, []
+    copies = Counter(line.strip() for text in texts for line in text.split("\n") if line.strip())
     for doc, text in enumerate(texts):
         lines, removed = text.split("\n"), set()
+        for number, line in enumerate(map(str.strip, lines)):
+            if min_copies and copies[line] >= min_copies and first_seen.setdefault(line, (doc, number)) != (doc, number):
+                removed.add(number)
         for start in range(len(lines)):
             runs = (tuple(map(str.strip, lines[start:end])) for end in range(start + min_lines, len(lines) + 1))
             for run in (run for run in runs if sum(len(line) + 1 for line in run) >= min_chars):
@@ -44,14 +49,14 @@ def test_ranks_and_common_prefixes_match_a_plain_sort(spark, monkeypatch):
     assert_same_rows(order.common_prefixes(neighbours).select("a.position", "b.position", "lcp").collect(), expected)
 
 
-@pytest.mark.parametrize(("min_chars", "min_lines"), [(12, 1), (2, 3)])
-def test_deletions_match_brute_force(spark, min_chars, min_lines):
+@pytest.mark.parametrize(("min_chars", "min_lines", "min_copies"), [(12, 1, None), (2, 3, None), (30, 1, 70)])
+def test_deletions_match_brute_force(spark, min_chars, min_lines, min_copies):
     picker = random.Random(min_chars)
     pool = ["", "a", " a\r", "bb", "cccc", "a long line of text"]
     texts = ["\n".join(picker.choices([*pool, prose(doc, 3)], k=doc % 9 + 1)) for doc in range(90)]
     texts += [texts[8], "\n".join(["bb"] * 14)]
-    result = drop_repeated_lines(documents(spark, list(enumerate(texts))[::-1]), min_chars, min_lines)
-    expected = without_later_runs(texts, min_chars, min_lines)
+    result = drop_repeated_lines(documents(spark, list(enumerate(texts))[::-1]), min_chars, min_lines, min_copies)
+    expected = without_later_runs(texts, min_chars, min_lines, min_copies)
     assert expected != texts
     assert_same_rows(result.select("doc_id", "text"), enumerate(expected))
 

@@ -8,9 +8,10 @@ from xxhash import xxh64_intdigest
 
 from stakesignal.llm.hamming import hamming_links, plan_search
 from stakesignal.llm.near_dedup import drop_near_duplicates, near_duplicates
+from stakesignal.llm.queries import near_duplicate_components
 from stakesignal.operators.lineage import materialize
 from tests.llm.samples import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, read_rows
 
 
 def signed(value: int) -> int:
@@ -98,3 +99,11 @@ def test_components_match_brute_force_on_odd_rows(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_the_sample_report_matches_plain_fingerprints_and_all_pairs(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    prints = {doc["doc_id"]: plain_simhash(doc["text"]) % 2**64 for doc in read_rows(folder, "documents")}
+    groups = components(prints, [(a, b) for a, b in product(prints, prints) if (prints[a] ^ prints[b]).bit_count() <= 4])
+    report = near_duplicate_components(spark, folder).select("doc_id", "fingerprint", "component_id")
+    assert_same_rows(report, [(doc_id, f"{own:016x}", groups[doc_id]) for doc_id, own in prints.items()])
