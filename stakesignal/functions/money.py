@@ -37,7 +37,9 @@ def with_amounts(rows: DataFrame, **values: str) -> DataFrame:
     """Add ``band`` and, under each name, the amount of a SQL expression of type double."""
     bands = ", ".join(map(_band_of, values.values()))
     own_bands = f"IF(greatest(0, {bands}) = 0, array(0), array_distinct(array(0, {bands})))"
-    amounts = {name: F.expr(f"IF(band = {_band_of(value)}, {_amount_of(value)}, NULL)") for name, value in values.items()}
+    amounts = {
+        name: F.expr(f"IF(band = {_band_of(value)}, {_amount_of(value)}, NULL)") for name, value in values.items()
+    }
     return rows.withColumn("band", F.expr(f"explode({own_bands})")).withColumns(amounts)
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ BROADCAST_BYTES = 32 << 20
 FILTER_WORDS = 1 << 20
 # A key that gives more pairs of rows than this is spread over several tasks.
 PAIRS_PER_TILE = 10_000
+# Only so many of the largest are. Any other key then gives less than a tenth of an average task's rows.
+TILED_KEYS_PER_TASK = 10
 
 _measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
@@ -80,20 +83,6 @@ def sparse_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return lookup_join(rows, table, keys, how)
 
 
-def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose left join gives too many rows for one task, each with a grid of ``_rows`` by ``_columns``."""
-    partitions = shuffle_partitions(left.sparkSession)
-    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false")).dropna()
-    return (
-        sides.groupBy(*keys)
-        .agg(F.expr("double(count_if(is_left)) AS lefts"), F.expr("greatest(count_if(NOT is_left), 1D) AS rights"))
-        .withColumn("tiles", F.expr(f"least(lefts * rights / {PAIRS_PER_TILE}, {2 * partitions})"))
-        .where("tiles > 1")
-        .withColumn("_rows", F.expr("int(ceil(least(sqrt(tiles * lefts / rights), tiles)))"))
-        .selectExpr(*keys, "_rows", "int(ceil(tiles / _rows)) AS _columns")
-    )
-
-
 def tiled_left_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], details: DataFrame | None = None
 ) -> DataFrame:
@@ -105,14 +94,16 @@ def tiled_left_join(
     them in the same order. ``details``, with a few rows per key, is left-joined in the same partitioning.
     """
     keys, partitions = list(keys), shuffle_partitions(left.sparkSession)
-    grids = materialize(_grids(left, right, keys))
-    if grids.isEmpty():
+    largest = _largest_grids(left, right, keys, partitions)
+    if not len(largest):
         joined = left.join(right, keys, "left")
         return joined if details is None else joined.join(details, keys, "left")
+    grids = F.broadcast(left.sparkSession.createDataFrame(largest))
 
     def dealt(rows: DataFrame, copies: str, tile: str) -> DataFrame:
         return (
-            lookup_join(rows.withColumn("_own", F.hash(F.monotonically_increasing_id())), grids, keys, "left")
+            rows.withColumn("_own", F.hash(F.monotonically_increasing_id()))
+            .join(grids, keys, "left")
             .fillna(1, ["_rows", "_columns"])
             .withColumn("_copy", F.expr(f"explode(sequence(0, {copies} - 1))"))
             .selectExpr(*rows.columns, f"{tile} AS _tile", "_columns > 1 AS _split")
@@ -130,6 +121,22 @@ def tiled_left_join(
     return joined.drop("_task", "_tile", "_split", "_matched")
 
 
+def _largest_grids(left: DataFrame, right: DataFrame, keys: list[str], partitions: int) -> pa.Table:
+    """The keys whose output is too large for one task, each with a grid of ``_rows`` by ``_columns`` tiles."""
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false")).dropna()
+    sizes = sides.groupBy(*keys).agg(
+        F.expr("greatest(count_if(is_left), 1D) AS lefts"), F.expr("greatest(count_if(NOT is_left), 1D) AS rights")
+    )
+    large = sizes.where(f"lefts * rights > {PAIRS_PER_TILE}")
+    grids = large.orderBy(F.expr("-lefts * rights")).limit(TILED_KEYS_PER_TASK * partitions).selectExpr(
+        *keys,
+        f"least(lefts * rights / {PAIRS_PER_TILE}, {2 * partitions}) AS tiles",
+        "int(ceil(least(sqrt(tiles * lefts / rights), tiles))) AS _rows",
+        "int(ceil(tiles / _rows)) AS _columns",
+    )
+    return grids.drop("tiles").toArrow()
+
+
 def hot_values(rows: DataFrame, column: str) -> list:
     """The column's most frequent values, judged by a sample: those with some 10,000 rows or more."""
     counts = rows.select(column).sample(HOT_SAMPLE_SHARE, seed=0).dropna().groupBy(column).count()

@@ -46,7 +46,9 @@ def number_within(
     return placed.select((F.col(name) - F.col("_first") + 1).alias(name), *rows.columns)
 
 
-def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]) -> DataFrame:
+def with_previous(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
+) -> DataFrame:
     """Add a struct ``previous`` with some columns of the row just before in the group, or null for its first.
 
     This is ``lag`` for groups too large for one task. All rows are numbered and cut into blocks, whatever

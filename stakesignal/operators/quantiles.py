@@ -33,11 +33,14 @@ def with_percentiles(
     rests, columns = rests or {}, list(measures.values())
     rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
     edges = _slot_edges(_thinned(rows), columns, 2 * shuffle_partitions(rows.sparkSession))
-    cells = (
-        _cells(rows, ["_row", *by, *rests.values()], columns, edges)
-        .withColumn("_rest", F.expr(f"array({', '.join(rests.get(column, '0D') for column in columns)})[_measure]"))
+    cells = _cells(rows, ["_row", *by, *rests.values()], columns, edges).selectExpr(
+        "_row",
+        *by,
+        "_measure",
+        "_value",
+        f"array({', '.join(rests.get(column, '0D') for column in columns)})[_measure] AS _rest",
         # A value that only rounds to a cut point belongs to the stretch on either side of it.
-        .withColumn("_slot", F.expr("_slot + _slot % 2 * int(coalesce(sign(_rest), 0))"))
+        "_slot + _slot % 2 * int(coalesce(sign(_rest), 0)) AS _slot",
     )
     population = [*by, "_measure"]
     slot = [*population, "_slot"]
@@ -79,7 +82,7 @@ def with_approximate_percentiles(rows: DataFrame, measures: Mapping[str, str], m
     for measure, slot, size in _cells(rows, [], columns, edges).groupBy("_measure", "_slot").count().collect():
         sizes[measure][slot] = size
     for (name, column), own, counts in zip(measures.items(), edges, sizes):
-        rows = _with_slots(rows, F.col(column), [own], F.lit(0), name)
+        rows = _with_slots(rows, column, [own], name)
         rows = rows.withColumn(name, F.get(_literal(_middle_percentiles(counts)), name))
     return rows
 
@@ -93,7 +96,7 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """
     counts = materialize(rows.groupBy(*by, value).agg(F.expr("count(*) AS _size")))
     (edges,) = _slot_edges(_thinned(counts), [value], 2 * shuffle_partitions(rows.sparkSession))
-    counts = _with_slots(counts, F.col(value), [edges], F.lit(0), "_slot")
+    counts = _with_slots(counts, value, [edges], "_slot")
     slot = [*by, "_slot"]
     holds_middle = "2 * _below <= _population AND _population <= 2 * (_below + _size)"
     slots = _with_offsets(counts.groupBy(slot).agg(F.expr("sum(_size) AS _size")), by)
@@ -134,27 +137,29 @@ def _literal(values: list, kind: str = "array<double>") -> Column:
     return F.from_json(F.lit(json.dumps(values)), kind)
 
 
-def _with_slots(rows: DataFrame, value: Column, edges: list[list[float]], measure: Column, name: str) -> DataFrame:
+def _with_slots(rows: DataFrame, value: str, edges: list[list[float]], name: str, measure: str = "0") -> DataFrame:
     """Add how many of its measure's edges each value has reached.
 
     Each step of the binary search is a projection of its own. A loop over the steps would be
     interpreted, and would take the whole stage out of generated code.
     """
     steps = max(map(len, edges)).bit_length()
-    table = _literal([edge for own in edges for edge in own + [None] * (2**steps - len(own))])
-    rows, reached = rows.withColumn(name, F.lit(0)), F.col(name)
-    for step in (2**power for power in reversed(range(steps))):
-        edge = F.get(table, measure * 2**steps + reached + (step - 1))
-        rows = rows.withColumn(name, F.when(edge <= value, reached + step).otherwise(reached))
+    table = _literal([edge for own in edges for edge in own + [None] * (2**steps - len(own))]).alias("_edges")
+    search = (
+        f"IF(get(_edges, {measure} * {2**steps} + _step{power + 1} + {2**power - 1}) <= `{value}`, {2**power}, 0)"
+        f" + _step{power + 1} AS _step{power}"
+        for power in reversed(range(steps))
+    )
+    searched = rows.select("*", table).selectExpr("*", f"0 AS _step{steps}", *search)
     # A later filter can't be pushed past a generator. It would take a copy of each step into the next.
-    return rows.withColumn(name, F.explode(F.array(reached)))
+    return searched.selectExpr(*rows.columns, f"explode(array(_step0)) AS {name}")
 
 
 def _cells(rows: DataFrame, keep: list[str], columns: list[str], edges: list[list[float]]) -> DataFrame:
     """One row per input row and measure, with the measure's number, value and slot."""
     values = ", ".join(f"double(`{column}`)" for column in columns)
     cells = rows.selectExpr(*keep, f"posexplode(array({values})) AS (_measure, _value)")
-    return _with_slots(cells, F.col("_value"), edges, F.col("_measure"), "_slot")
+    return _with_slots(cells, "_value", edges, "_slot", "_measure")
 
 
 def _with_offsets(sizes: DataFrame, population: Sequence[str]) -> DataFrame:

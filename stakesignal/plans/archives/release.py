@@ -7,6 +7,7 @@ stops, the next one therefore finds the same previous release and the same work
 """
 
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,7 +99,7 @@ def _score_store(store: Store, output: Store, rules: ScoringRules) -> dict:
 
 
 def _mark(store: Store, rules: ScoringRules) -> dict[str, str]:
-    return {"rows": store.fingerprint(*_LANDED), "rules": repr(rules)}
+    return {"rows": store.fingerprint(*_LANDED), "rules": sha256(repr(rules).encode()).hexdigest()}
 
 
 def quarterly_release(

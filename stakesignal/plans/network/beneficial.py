@@ -117,7 +117,8 @@ def _share_out(rows: DataFrame, parts: str, receivers: Sequence[str], *more: Col
     """Give each row's receiver one of ``parts`` equal parts of its values, and add up what they get."""
     portions = money.with_amounts(rows, value=f"value / ({parts})", market=f"market / ({parts})")
     sums = (money.total(name).alias(name) for name in ("value", "market"))
-    received = portions.groupBy(*receivers, money.band()).agg(*sums, F.expr(f"max(largest / ({parts})) AS largest"), *more)
+    largest = F.expr(f"max(largest / ({parts})) AS largest")
+    received = portions.groupBy(*receivers, money.band()).agg(*sums, largest, *more)
     return money.rounded(received, receivers, "value", "market")
 
 

@@ -75,7 +75,8 @@ def rank_lists(entries: DataFrame, rivals: DataFrame, figures: DataFrame) -> Dat
     described = skew_join(verdicts, figures, ["identity_id"], "left")
     briefings = skew_join(entries, described, SOUGHT, "left").fillna({"match_status": UNMATCHED}).drop(*SOUGHT)
     ranked = number_within(materialize(briefings), ["list_name"], [F.desc_nulls_last("best_score"), "prospect_id"])
-    return ranked.select(*_ENTRY, "list_position", "match_status", "identity_id", "canonical_name", *figures.columns[1:])
+    identity = "match_status", "identity_id", "canonical_name"
+    return ranked.select(*_ENTRY, "list_position", *identity, *figures.drop("identity_id").columns)
 
 
 def list_folder() -> Column:
@@ -109,7 +110,9 @@ def prospect_briefings(
     found = materialize(rivals.select("identity_id").distinct())
     ids = materialize(lookup_join(identities, found, ["identity_id"]).select("identity_id", "rptownercik"))
     signers = materialize(sparse_join(owners, ids, ["rptownercik"], "left_semi"))
-    holdings, sales = concurrently(spark, *(partial(job, trades, signers) for job in (value_holdings, find_selling_spells)))
+    holdings, sales = concurrently(
+        spark, partial(value_holdings, trades, signers), partial(find_selling_spells, trades, signers)
+    )
     briefings = materialize(rank_lists(entries, rivals, gather_figures(ids, scores, holdings, sales)))
 
     doubtful = entries.join(briefings.where(F.col("match_status") == AMBIGUOUS), "prospect_id", "left_semi")

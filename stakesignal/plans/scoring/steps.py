@@ -12,10 +12,26 @@ from stakesignal.functions.numbers import is_finite, parse_number
 from stakesignal.functions.text import display_name, display_ticker
 from stakesignal.plans.scoring.cleaning import ROLE_FIELDS, classify_owners, value_transactions
 from stakesignal.plans.scoring.facts import owners_with_issuers
-from stakesignal.plans.scoring.rollup import SUMS, link_filings, owner_company_rollup, summarize_lines
+from stakesignal.plans.scoring.rollup import (
+    SUMS,
+    join_summaries,
+    owner_company_rollup,
+    summarize_filings,
+    summarize_lines,
+)
 from stakesignal.plans.scoring.scores import landed_scores
 from stakesignal.rules import DEFAULT_RULES, VALUE_BUCKETS
-from stakesignal.schemas import OWNERS, PERCENTILES, RECORD_KEY, SCORE, SUBMISSIONS, TIER, TOTAL, TRANSACTIONS
+from stakesignal.schemas import (
+    OWNERS,
+    PERCENTILES,
+    RECORD_KEY,
+    RECORD_NAMES,
+    SCORE,
+    SUBMISSIONS,
+    TIER,
+    TOTAL,
+    TRANSACTIONS,
+)
 from stakesignal.sources.tables import read_filings, read_table, read_tables
 
 _ACCESSION = "nullif(filing, '') AS accession_number"
@@ -91,15 +107,15 @@ def owner_issuer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second join: the facts and the value that each filing adds to each record."""
-    link = ["accession_number", "person_name", "company_name", "ticker"]
-    added = link_filings(read_filings(spark, data_dir)).selectExpr(
+    summaries = summarize_filings(read_filings(spark, data_dir))
+    added = join_summaries(summaries).selectExpr(
         _ACCESSION,
-        *link[1:],
-        "band",
+        *RECORD_NAMES,
+        *money.bands_in_use(summaries.transactions),
         "copies * greatest(line_count, 1) AS fact_count",
         f"copies * {TOTAL} AS transaction_value",
     )
-    return money.rounded(added, link, "transaction_value")
+    return money.rounded(added, ["accession_number", *RECORD_NAMES], "transaction_value")
 
 
 def value_totals(spark: SparkSession, data_dir: str) -> DataFrame:

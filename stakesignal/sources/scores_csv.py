@@ -54,7 +54,7 @@ def load_scores_csv(spark: SparkSession, path: str) -> DataFrame:
         for field in SCORES_SCHEMA
         if field.dataType != TEXT
     }
-    faults = [f"IF(numbers.{name} IS NULL, '{name} is no number: \"' || nvl({name}, '') || '\"', NULL)" for name in numbers]
+    faults = [f"nvl2(numbers.{name}, NULL, '{name} is no number: \"' || nvl({name}, '') || '\"')" for name in numbers]
     fault = f"coalesce(nvl2(unreadable, 'the number of fields is wrong', NULL), {', '.join(faults)})"
     place = "' in the record of ' || nvl(person_name, '?') || ' at ' || nvl(company_name, '?') || ' in ' || file_path"
     typed = (f"numbers.{name}" if name in numbers else name for name in SCORED_COLUMNS)
@@ -76,7 +76,9 @@ def _scan(spark: SparkSession, path: str, schema: StructType, *more: str, **opti
         names = next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]), [])
         if absent := [name for name in SCORED_COLUMNS if name not in names]:
             raise MissingColumnError(f"{files[0]} lacks the column(s) {', '.join(absent)}")
-        fields = [schema[name] if name in SCORED_COLUMNS else StructField(f"_{at}", TEXT) for at, name in enumerate(names)]
+        fields = [
+            schema[name] if name in SCORED_COLUMNS else StructField(f"_{at}", TEXT) for at, name in enumerate(names)
+        ]
         dialect = CSV_DIALECT | {"lineSep": "\r\n" if header.endswith("\r\n") else "\n", "enforceSchema": "true"}
         rows = spark.read.load(files, "csv", StructType([*fields, *schema[len(SCORED_COLUMNS) :]]), **dialect | options)
         scans.append(rows.select(*schema.names, *more))

@@ -239,7 +239,8 @@ class Store:
             self._tables[table.name]["files"] = self._file_names(layers)
 
     def _file_names(self, layers: list[Layer]) -> list[str]:
-        return [f"{path}/{name}" for layer in layers for path in layer["paths"] for name in (self.folder / path).names()]
+        paths = (path for layer in layers for path in layer["paths"])
+        return [f"{path}/{name}" for path in paths for name in (self.folder / path).names()]
 
     def _new_layer_path(self, table: Table) -> str:
         return f"{table.name}/write={self.version + 1:010d}-{uuid4().hex}"

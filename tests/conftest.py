@@ -60,6 +60,25 @@ def no_broadcasts(configure: Callable[[dict], None]) -> None:
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def plans(spark: SparkSession, configure: Callable[[dict], None], monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of all that a job writes or asks for from now on, for jobs that take several steps."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    frames, seen = type(spark.range(0)), []
+
+    def recorded(action: Callable) -> Callable:
+        def run(rows, *args):
+            seen.append(rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+            return action(rows, *args)
+
+        return run
+
+    for name in ("collect", "count", "isEmpty", "toArrow"):
+        monkeypatch.setattr(frames, name, recorded(getattr(frames, name)))
+    monkeypatch.setattr(frames, "write", property(recorded(frames.write.fget)))
+    return seen
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     """Make the job stop just before, or just after, its n-th commit from now."""

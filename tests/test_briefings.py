@@ -10,7 +10,8 @@ from tests.support import assert_same_rows, write_tables
 
 
 def sale(number: str, signer: tuple, zip_code: str, shares: int, left: int, on: int = 0, issuer: int = 1) -> dict:
-    rows = filing(number, [signer], trade(10, on, shares=shares, shrs_ownd_folwng_trans=str(left)), issuer=issuer, on=on)
+    sold = trade(10, on, shares=shares, shrs_ownd_folwng_trans=str(left))
+    rows = filing(number, [signer], sold, issuer=issuer, on=on)
     rows["reporting_owners"][0] |= {"rptowner_state": "NY", "rptowner_zipcode": zip_code}
     return rows
 

@@ -77,7 +77,8 @@ def test_totals_are_the_doubles_nearest_to_exact_fractions(spark):
     for key, spelling, copies in lines.selectExpr("key", "string(x)", "copies").collect():
         exact[key] += Fraction(spelling) * copies
 
-    sums = money.with_amounts(lines, amount="x").groupBy("key", "band").agg(money.total("amount", times="copies").alias("t"))
+    banded = money.with_amounts(lines, amount="x").groupBy("key", "band")
+    sums = banded.agg(money.total("amount", times="copies").alias("t"))
     totals = money.gather(sums, ["key"], "t").withColumn("total", money.as_double("t"))
     found = totals.select("key", "total", totals.total.cast("string"), money.rest("t", "total")).collect()
     assert len(found) == 300
@@ -107,5 +108,6 @@ def test_a_late_header_takes_a_huge_value_out_of_a_record_without_a_trace(spark,
 def test_a_huge_debt_holds_alerts_back_until_it_is_cancelled(spark, tmp_path):
     prices = ["-1e300", "200000", "1e300"]
     lines = [line("A", hour, "S", "1", price, received_at=at(hours=hour)) for hour, price in enumerate(prices)]
-    alerts = stream_threshold_alerts(spark, write_tables(tmp_path, reporting_owners=[owner("A", "JO")], nonderiv_trans=lines))
+    data_dir = write_tables(tmp_path, reporting_owners=[owner("A", "JO")], nonderiv_trans=lines)
+    alerts = stream_threshold_alerts(spark, data_dir)
     assert tuples(alerts.select("threshold", "reached_at", "running_total")) == [(100_000, at(hours=2), 200_000.0)]

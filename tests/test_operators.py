@@ -9,10 +9,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from stakesignal.operators import graph, lineage
+from stakesignal.operators import graph, lineage, ordering
 from stakesignal.operators.joins import fan_out_join, hot_values, salted_join, skew_join
 from stakesignal.operators.neighbours import nearest_neighbours
-from stakesignal.operators.ordering import number_rows, running, top_k
+from stakesignal.operators.ordering import number_rows, number_within, running, top_k, with_previous
 from stakesignal.operators.quantiles import FILES_FOR_CUT_POINTS, exact_median, with_percentiles
 from stakesignal.operators.similarity import edit_distance_join
 from stakesignal.sources.files import Folder
@@ -206,3 +206,26 @@ def test_only_tables_that_were_materialised_can_be_released(spark, tmp_path):
     folder = Folder(spark, copied.inputFiles()[0].rpartition("/")[0])
     lineage.release(given, copied)
     assert folder.names() == [] and given.count() == 3
+
+
+def test_positions_and_predecessors_within_groups_that_span_blocks(spark, chance, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 13)
+    rows = [(chance.choice([None, None, "a", f"g{key % 40}"]), key) for key in range(500)]
+    seen, positions, predecessors = defaultdict(lambda: [None]), [], []
+    for group, key in rows:
+        positions.append((len(seen[group]), group, key))
+        predecessors.append((key, seen[group][-1]))
+        seen[group].append(key)
+    table = frame(spark, chance.sample(rows, len(rows)), "part string, key long")
+    assert_same_rows(number_within(table, ["part"], ["key"]), positions)
+    paired = with_previous(table, ["part"], ["key"], ["key"])
+    assert_same_rows(paired.selectExpr("key", "previous.key AS before"), predecessors)
+
+
+def test_long_top_lists_are_narrowed_down_in_heats(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "20"})
+    rows = spark.range(400_000).selectExpr("id", "id % 1000 = 0 AS is_rare")
+    first = top_k(rows, ["is_rare"], ["id"], 1001)
+    assert final_plan(first).count("Window ") == 3
+    expected = [(key, False) for key in range(1, 1003) if key != 1000] + [(key * 1000, True) for key in range(400)]
+    assert_same_rows(first.drop("list_position"), expected)

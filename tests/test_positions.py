@@ -31,7 +31,7 @@ BALANCES = tables(
     amendment("AMENDS", [JO], move(7, 5, -100, 750), of=5, on=6),
     # A joint filing continues each owner's own position. This one is Sam's first.
     filing("JOINT", [JO, SAM], move(8, 6, 50, 900), on=7),
-    filing("CLASS", [JO], *(move(key, 2, 1, key * 10, security_title=name) for key, name in ((10, "b"), (11, "B"))), on=8),
+    filing("CLASS", [JO], move(10, 2, 1, 100, security_title="b"), move(11, 2, 1, 110, security_title="B"), on=8),
     filing("INDIRECT", [JO], move(12, 3, 1, 42, direct_indirect_ownership="I"), on=9),
     filing("UNDATED", [JO], move(13, 3, 1, 42, trans_date="31-FEB-2025"), on=10),
     filing("NO ISSUER", [KIM], move(14, 0, 1, 1), move(15, 1, 1, 9), issuer=None),
@@ -100,8 +100,10 @@ def test_hand_worked_gains_with_totals_and_faulty_trades(spark, tmp_path):
         ]
     )
     store = Store(spark, output)
-    assert tuples(store.read(gains.OWNER_GAINS)) == [(1, 1, 4, Decimal("18.3"), 10, 21, 35), (2, 1, 1, 0, Decimal("0.3"), 0, 0)]
-    assert tuples(store.read(gains.FAULTY_TRADES).select("nonderiv_trans_sk", "accession_number")) == [(7, "A"), (8, "A")]
+    totals = [(1, 1, 4, Decimal("18.3"), 10, 21, 35), (2, 1, 1, 0, Decimal("0.3"), 0, 0)]
+    assert tuples(store.read(gains.OWNER_GAINS)) == totals
+    faulty = store.read(gains.FAULTY_TRADES).select("nonderiv_trans_sk", "accession_number")
+    assert tuples(faulty) == [(7, "A"), (8, "A")]
 
 
 def by_queue(trades):

@@ -51,14 +51,15 @@ def test_all_panels_come_from_one_csv(spark, tmp_path, line_end):
     expected = {
         "owner_type": [("Entity", None, None), ("Individual", "selected", None)],
         "capacity_tier": [(tier, "selected", None) for tier in (TIER_1, TIER_2, TIER_4)],
-        "summary": [("Records", "3", None), ("Unique Owners", "2", None), ("Companies", "1", None), ("Top Score", "90.0", None)],
+        "summary": zip(["Records", "Unique Owners", "Companies", "Top Score"], ["3", "2", "1", "90.0"], [None] * 4),
         "ranked": [(plain, "B", 90.0), (plain, "A", 70.0), (awkward, "ACME", 70.0)],
         "search": [("Big Fund — Acme Corp", "ACME", 10.0)],
         "profile": [(plain, "$2", 90.0), (awkward, "$1,050,000", 70.0)],
     }
     lines = [(panel, place, *line) for panel, own in expected.items() for place, line in enumerate(own, 1)]
     assert tuples(panel_lines(panels)) == tuples(lines)
-    assert panels.ranked.columns == ["list_position", *DISPLAY_COLUMNS] and set(PROFILE_AMOUNTS) < set(panels.profiles.columns)
+    assert panels.ranked.columns == ["list_position", *DISPLAY_COLUMNS]
+    assert set(PROFILE_AMOUNTS) < set(panels.profiles.columns)
     assert Store(spark, output).table_names() == sorted(table.name for table in PANEL_TABLES)
 
 
@@ -86,7 +87,9 @@ def test_an_absent_csv_or_column_is_named(spark, tmp_path):
         serve_dashboard(spark, write_csv(tmp_path / "scores.csv", RECORDS, SCORED_COLUMNS[:-1]))
 
 
-@pytest.mark.parametrize(("column", "text"), [("role_pct", "9x"), (SCORE, "NaN"), ("gift_value", ""), ("filing_count", "1.5")])
+@pytest.mark.parametrize(
+    ("column", "text"), [("role_pct", "9x"), (SCORE, "NaN"), ("gift_value", ""), ("filing_count", "1.5")]
+)
 def test_a_damaged_number_is_named_even_where_no_panel_shows_it(spark, tmp_path, column, text):
     # The number is damaged on purpose, in a record that the default screen leaves out.
     path = write_csv(tmp_path / "scores.csv", [*RECORDS[:3], RECORDS[3] | {column: text}])

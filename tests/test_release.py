@@ -86,7 +86,8 @@ def test_each_release_is_compared_with_the_last_one_published(spark, tmp_path, s
     assert release() == [("Big Fund", "added"), ("Jo", "rescored")]
     report = Store(spark, folders[2]).read(ARCHIVE_REPORT).select("archive_quarter", "status")
     assert tuples(report) == [("2026q1", "skipped"), ("2026q2", "ok")]
-    assert release(rules=replace(DEFAULT_RULES, entity_adjustment=-90)) == [("Big Fund", "rescored"), ("Jo", "unchanged")]
+    harsher = replace(DEFAULT_RULES, entity_adjustment=-90)
+    assert release(rules=harsher) == [("Big Fund", "rescored"), ("Jo", "unchanged")]
     assert published_names(folders[2]) == ["Jo", "Big Fund"]
 
 

@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stakesignal.operators import joins
 from stakesignal.plans.scoring.facts import filing_facts
-from stakesignal.plans.scoring.rollup import owner_company_rollup
+from stakesignal.plans.scoring.rollup import link_filings, owner_company_rollup
 from stakesignal.plans.scoring.scores import (
     SCORES,
     approx_capacity_scores,
@@ -18,16 +19,18 @@ from stakesignal.plans.scoring.scores import (
     landed_scores,
     percentile_ranks,
 )
+from stakesignal.plans.scoring.steps import filing_contributions
 from stakesignal.rules import DEFAULT_RULES, Weights
 from stakesignal.schemas import OWNERS, PERCENTILES, RECORD_KEY, SCORE, SCORES_SCHEMA, TOTAL
 from stakesignal.sources.store import Store
-from stakesignal.sources.tables import MissingColumnError, read_table
+from stakesignal.sources.tables import MissingColumnError, read_filings, read_table
 from tests import worked_example
 from tests.support import (
     assert_matches_definition,
     by_definition,
     final_plan,
     header,
+    largest_task_share,
     line,
     owner,
     tuples,
@@ -65,11 +68,13 @@ def test_absent_required_column_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), OWNERS)
 
 
-def test_scoring_reads_only_its_columns_and_never_funnels_rows_through_one_task(spark, example_dir):
-    rollup, ranking = (final_plan(job(spark, example_dir)) for job in (owner_company_rollup, landed_scores))
-    scanned = [len(columns.split(",")) for columns in re.findall(r"FileScan parquet \[(.*?)\]", rollup)]
-    assert sorted(scanned) == [3, 4, 5]
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", rollup + ranking)
+def test_scoring_reads_its_columns_once_and_never_funnels_rows_through_one_task(spark, example_dir, plans):
+    landed_scores(spark, example_dir).collect()
+    inputs = re.findall(rf"FileScan parquet \[(.*?)\].*{re.escape(example_dir)}", "".join(plans))
+    assert sorted(len(columns.split(",")) for columns in inputs) == [3, 4, 5]
+    # Only the sketches of the cut points are merged in one task.
+    others = "".join(plan for plan in plans if "percentile_approx" not in plan)
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|lambdafunction", others)
 
 
 def test_filings_with_very_many_copies_of_a_row_keep_every_fact(spark, tmp_path):
@@ -126,4 +131,26 @@ def test_a_filing_that_is_only_large_as_a_product_is_spread_over_tasks(spark, tm
 
 
 def test_the_rollup_keeps_one_partitioning_for_both_joins(spark, example_dir, no_broadcasts):
-    assert final_plan(owner_company_rollup(spark, example_dir)).count("Exchange hashpartitioning") == 6
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)", final_plan(owner_company_rollup(spark, example_dir)))
+    assert shuffled_by == ["person_name", "filing", "filing", "filing"]
+
+
+@pytest.mark.parametrize(("owners", "issuers"), [(1000, 1000), (100_000, 0), (1, 100_000)])
+def test_a_filing_with_very_many_names_is_linked_in_many_tasks(spark, tmp_path, no_broadcasts, owners, issuers):
+    data_dir = write_tables(
+        tmp_path,
+        submissions=[header("A"), *(header(None, f"CO {number}") for number in range(issuers))],
+        reporting_owners=[owner("A", "JO"), owner("B", "JO"), *(owner(None, f"{number}") for number in range(owners))],
+        nonderiv_trans=[line(None, 1, "S", "1", "3"), line(None, 2, "S", "1", "4")],
+    )
+    links, pairs = link_filings(read_filings(spark, data_dir)), owners * max(issuers, 1)
+    assert largest_task_share(links) <= 0.25
+    counts = "count(*)", "count(DISTINCT filing, person_name, company_name)", f"sum({TOTAL})"
+    assert links.selectExpr(*counts).first() == (pairs + 2, pairs + 2, 7 * pairs)
+
+
+def test_tiled_filings_score_like_any_others(spark, data_root, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_TILE", 1)
+    data_dir = str(data_root / "sf0.001")
+    for job in (capacity_scores, filing_contributions):
+        assert_matches_definition(job(spark, data_dir), job.__name__, data_dir)
