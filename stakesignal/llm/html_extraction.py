@@ -44,7 +44,8 @@ def extract_articles(pages: DataFrame, winners: DataFrame | None = None) -> Data
         F.expr("min(struct(-rating, preference, digest)) FILTER (WHERE rating IS NOT NULL) AS choice")
     )
     # Most pages agree with their host, and need not be told so.
-    exceptions = choices.where("NOT choice.preference <=> 0").selectExpr("host", "page", "choice.digest", "true AS listed")
+    dissenting = choices.where("NOT choice.preference <=> 0")
+    exceptions = dissenting.selectExpr("host", "page", "choice.digest", "true AS listed")
     rows = lookup_join(_hosted(pages, "page_id", "url"), materialize(exceptions), ["host", "page"], "left")
     release(ballots)
     extract = F.arrow_udf(_extract, "text string, path string").asNondeterministic()

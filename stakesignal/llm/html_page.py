@@ -43,7 +43,7 @@ FURNITURE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # Furniture words that also head parts of articles, and words that only say where furniture stands or what it holds.
-EVERYDAY_WORDS = frozenset("alert copyright dialog discussion foot notice related share sharing side social".split())
+EVERYDAY_WORDS = frozenset("discussion recommended related share sharing side social".split())
 FILLER_WORDS = frozenset(
     "area articles bar block bottom box buttons col column container inner item left links list outer panel posts "
     "right section site slot stories thread top unit wrap wrapper".split()
@@ -66,7 +66,9 @@ CONTENT, HEADER, FURNITURE, DOUBTFUL = range(4)
 
 # Flags for what an element is or holds. Feedback is a form or a reader's comment.
 _TITLE, _ARTICLE, _HEADING, _PARAGRAPH, _FEEDBACK = (1 << bit for bit in range(5))
-_MARKS = dict.fromkeys(HEADINGS, _HEADING) | {"h1": _TITLE | _HEADING, "main": _TITLE, "article": _ARTICLE, "p": _PARAGRAPH}
+_MARKS = {
+    **dict.fromkeys(HEADINGS, _HEADING), "h1": _TITLE | _HEADING, "main": _TITLE, "article": _ARTICLE, "p": _PARAGRAPH,
+}
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""", re.S
@@ -88,6 +90,7 @@ class Traits(NamedTuple):
     hidden: bool
     is_link: bool
     may_wrap: bool
+    words: frozenset[str]
 
 
 @dataclass(slots=True, eq=False)
@@ -172,7 +175,8 @@ class Page:
         inside.update(place for place, (e, text) in enumerate(self.blocks) if e.box in around and _continues(e, text))
         if not parts[0].has_title and container.parent not in (None, self.root):
             above = range(container.parent.first, parts[0].first)
-            inside.update([at for at in above if (self.blocks[at][0].tag, self.blocks[at][0].role) == ("h1", CONTENT)][-1:])
+            titles = [at for at in above if self.blocks[at][0].tag == "h1" and self.blocks[at][0].role == CONTENT]
+            inside.update(titles[-1:])
         blocks = map(self.blocks.__getitem__, sorted(inside))
         # An article's own header holds its title, whereas that of the page holds the site's name.
         title_role = HEADER if container.traits.bonus > 1 else CONTENT
@@ -212,12 +216,25 @@ class Page:
         is_menu = element.links > 1 and element.link_chars > MENU_LINK_SHARE * element.chars
         if element.traits.hidden or (is_menu and not element.has_title and element.tag in ("div", "ol", "ul")):
             return FURNITURE
-        if element.traits.role == DOUBTFUL and _is_section(element):
+        if element.traits.role == DOUBTFUL and self._is_section(element):
             return CONTENT
         if element.traits.role in (FURNITURE, DOUBTFUL):
             return CONTENT if self._wraps_article(element) else FURNITURE
         return element.traits.role
 
+    def _is_section(self, element: Element) -> bool:
+        """Whether a doubtful element stands in an article and reads like a part of it.
+
+        A word such as ``ad`` is only taken for part of a topic if the element's own heading has it too.
+        """
+        parent, has_heading = element.parent, element.holds & _HEADING
+        in_article = parent.in_story or (parent.has_title and (element.tag == "section" or parent is not self.root))
+        is_passage = has_heading or element.tag == "section" or element.chars >= PROSE_CHARS
+        is_prose = element.link_chars <= PROSE_LINK_SHARE * element.chars and not element.holds & _FEEDBACK
+        heading = _words_of(self.blocks[element.first][1][:PROSE_CHARS]) if has_heading else set()
+        is_topic = element.traits.words & FURNITURE_WORDS <= EVERYDAY_WORDS | heading
+        return bool(in_article and is_passage and is_prose and is_topic)
+
     def _wraps_article(self, element: Element) -> bool:
         """Some sites wrap everything in a form, or in a box that is named after one of its parts.
 
@@ -322,7 +339,7 @@ def _traits(tag: str, attributes: str) -> Traits:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = values.get("class", "").split()
     names = [*classes, values.get("id", ""), values.get("role", ""), values.get("itemprop", "")]
-    words = set().union(*map(_words_of, names))
+    words = frozenset().union(*map(_words_of, names))
     # Names say little about a heading, or about an article that is marked as in "post comments-open".
     is_vouched_for = tag in HEADINGS or (tag in ("article", "main") and not CONTENT_WORDS.isdisjoint(names))
     if tag in FURNITURE_TAGS:
@@ -341,6 +358,7 @@ def _traits(tag: str, attributes: str) -> Traits:
         hidden="hidden" in values or bool(_INVISIBLE.search(values.get("style", ""))),
         is_link=tag == "a" and "href" in values,
         may_wrap=(tag == "form" or tag not in FURNITURE_TAGS) and not (words & ASIDE_WORDS and role == FURNITURE),
+        words=words,
     )
 
 
@@ -349,17 +367,10 @@ def _words_of(name: str) -> set[str]:
 
 
 def _may_be_topic(name: str) -> bool:
-    """Whether a name with a furniture word could head a section, as ``discussion`` and ``cookie-recipes`` could."""
+    """Whether a name with a furniture word could head a section, as ``discussion`` and ``ad-hoc-networks`` could."""
     words = _words_of(name)
-    return words <= EVERYDAY_WORDS or bool(words - FURNITURE_WORDS - FILLER_WORDS - CONTENT_WORDS)
-
-
-def _is_section(element: Element) -> bool:
-    """Whether a doubtful element stands in an article and reads like a part of it."""
-    stands_in_article = element.parent.in_story or element.tag == "section"
-    is_passage = element.tag in ("section", "p") or element.holds & (_HEADING | _PARAGRAPH)
-    has_few_links = element.link_chars <= PROSE_LINK_SHARE * element.chars
-    return bool(stands_in_article and is_passage and has_few_links and not element.holds & _FEEDBACK)
+    others = words - FURNITURE_WORDS - FILLER_WORDS - CONTENT_WORDS
+    return words <= EVERYDAY_WORDS or len(others) >= (3 if words & ASIDE_WORDS else 1)
 
 
 def _kind(element: Element) -> tuple[str, str]:

@@ -49,8 +49,10 @@ def own_text(markup: str) -> str:
         (f"<div>Short.</div><div id=comments><h2>C</h2><article><p>{NOISE}</article></div>", "Short."),
         *(
             (f"<article><h1>T</h1><p>{A}<section id={name}><h2>S</h2><p>b</section></article>", f"T\n{A}\nS\nb")
-            for name in ("side-effects", "related-work", "discussion", "social-impact", "ad-hoc-networks")
+            for name in ("side-effects", "related-work", "discussion", "social-impact")
         ),
+        (f"<article><p>{A}<div id=ad-hoc><h2>Ad hoc</h2>b</div><div id=inline-ad><h2>Buy</h2>{B}", f"{A}\nAd hoc\nb"),
+        (f"<main><p>{A}<section id=reader-comments><h2>Reader comments</h2><p>{B}</section></main>", A),
         (f"<article><h2><span id=Side_effects>T</span></h2><p>{A}<div id=share>Share this</div>", f"T\n{A}"),
         (f"<article><p>{A}<section id=related><h2>More</h2><a href=1>Another story</a></section>", A),
         (f"<article><p>{A}<section id=discussion><h2>Talk</h2><div class=comment>{B}</div></section>", A),
@@ -89,7 +91,7 @@ def test_a_hosts_vote_corrects_the_pages_that_scores_get_wrong(spark):
 @pytest.mark.parametrize("intro", ["", "<p>Welcome."], ids=["empty", "filled"])
 def test_the_leading_path_of_another_template_does_not_take_the_articles_place(spark, intro):
     rows = [(number, "http://h/", f"<div class=intro><p>{prose(number, 40)}</div>") for number in range(10)]
-    rows += [(number, "http://h/", f"<div class=intro>{intro}</div><article>{prose(number, 40)}") for number in range(10, 15)]
+    rows += [(key, "http://h/", f"<div class=intro>{intro}</div><article>{prose(key, 40)}") for key in range(10, 15)]
     texts = extract_articles(frame(spark, rows, PAGES)).select("page_id", "text")
     assert_same_rows(texts, [(number, prose(number, 40)) for number in range(15)])
 
@@ -98,12 +100,14 @@ def test_votes_match_a_plain_count_on_hosts_with_many_templates_and_ties(spark):
     picker, pages = random.Random(1), []
     for number in range(400):
         boxes = picker.sample(range(14), 3)
-        pages.append((f"h{picker.randrange(9)}", {f"b{box}": prose(number, 20 * size) for size, box in enumerate(boxes)}))
+        texts = {f"b{box}": prose(number, 20 * size) for size, box in enumerate(boxes)}
+        pages.append((f"h{picker.randrange(9)}", texts))
     votes = Counter((host, max(boxes, key=lambda box: len(boxes[box]))) for host, boxes in pages)
     filled = Counter((host, box) for host, boxes in pages for box, text in boxes.items() if text)
     rows, expected, ties = [], [], 0
     for number, (host, boxes) in enumerate(pages):
-        rows.append((number, f"http://{host}/", "".join(f"<div class={box}>{text}</div>" for box, text in boxes.items())))
+        markup = "".join(f"<div class={box}>{text}</div>" for box, text in boxes.items())
+        rows.append((number, f"http://{host}/", markup))
         rated = [
             (votes[host, box] / (filled[host, box] + 1) * (votes[host, box] > 1), len(text), text)
             for box, text in boxes.items()
