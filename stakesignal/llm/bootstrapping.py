@@ -22,14 +22,15 @@ class Bootstrapping:
 
     A pattern's *support* is the summed confidence of its instances of its leading kind. Its confidence
     is ``support / (support + doubt)``. The doubt starts at ``prior_doubt`` and grows by ``rival_weight``
-    for an instance of another kind and by ``unknown_weight`` for one without a label.
+    for an instance of another kind and by ``unknown_weight`` for one without a label. That is small
+    because seeds are: most instances of a kind have none, which is the reason to look for them.
     """
 
     min_support: float = 3.0
     min_confidence: float = 0.7
     prior_doubt: float = 0.5
     rival_weight: float = 2.0
-    unknown_weight: float = 0.1
+    unknown_weight: float = 0.02
     # What a learned instance counts at most, against 1 for a seed.
     damping: float = 0.9
 

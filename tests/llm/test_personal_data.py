@@ -50,15 +50,19 @@ def recognised_part(report):
 
 def learned_values(found):
     return {
-        row.text[span.start : span.end]: span.kind for row in found.collect() for span in row.personal_data if span.learned
+        row.text[span.start : span.end]: span.kind
+        for row in found.collect()
+        for span in row.personal_data
+        if span.learned
     }
 
 
 def test_recognised_spans_match_plain_regular_expressions(spark, tmp_path):
     picker = random.Random(3)
     pieces = [
-        "jo", "x_y", "%", "@", "@", ".", ".", "-", " ", " ", "+", "(", ")", "\n", "é", "\U0001f600", "a@b.test", "0", "7",
-        "255", "256", "000012", "10.0.", "1.2.3.4", "4111111111111111", "4111 1111 1111 1111", "+1 555", "0100 99",
+        "jo", "x_y", "%", "@", "@", ".", ".", "-", " ", " ", "+", "(", ")", "\n", "é", "\U0001f600", "a@b.test",
+        "0", "7", "255", "256", "000012", "10.0.", "1.2.3.4",
+        "4111111111111111", "4111 1111 1111 1111", "+1 555", "0100 99",
     ]
     rows = [(number, "".join(picker.choices(pieces, k=40))) for number in range(600)]
     rows += [(600, "a@b.c_d@e.f%g@h.i"), (601, f"{LONG_TEXT} jo@mail.test"), (602, "9" * 30 + ".1.1.1"), *ODD_ROWS]
@@ -81,7 +85,8 @@ def test_the_sample_corpus_keeps_its_recognised_spans_and_gains_only_card_number
 
 
 def test_long_runs_and_dense_texts_take_linear_time(spark):
-    texts = ["a" * 400_000 + " @", "1" * 400_000, "1 " * 200_000, "1." * 200_000, "x@" + "a." * 200_000, "j@k.l " * 20_000]
+    texts = ["a" * 400_000 + " @", "1" * 400_000, "1 " * 200_000, "1." * 200_000]
+    texts += ["x@" + "a." * 200_000, "j@k.l " * 20_000]
     started = time.monotonic()
     found = find_personal_data(documents(spark, enumerate(texts))).select("doc_id", F.size("personal_data"))
     assert_same_rows(found, enumerate([0, 0, 0, 50_000, 1, 20_000]))
@@ -116,7 +121,8 @@ def test_patterns_discover_unseen_identifiers_over_several_rounds(letters):
 def test_given_seeds_teach_a_new_kind_and_copies_add_no_support(spark):
     texts = [f"Patient record QX{number}" for number in range(41_000, 41_006)]
     texts += ["Dial +44 20 7946 0100"] * 50 + ["Dial 555-010-2000"]
-    seeds = [("patient", f"qx-{number}") for number in range(41_000, 41_004)] + [(None, "5550102000"), ("patient", None)]
+    seeds = [("patient", f"qx-{number}") for number in range(41_000, 41_004)]
+    seeds += [(None, "5550102000"), ("patient", None)]
     found = find_personal_data(documents(spark, enumerate(texts)), frame(spark, seeds, "kind string, value string"))
     assert learned_values(found) == {f"QX{number}": "patient" for number in range(41_000, 41_006)}
 
