@@ -141,7 +141,8 @@ def _reached(counted: DataFrame, growing: DataFrame) -> DataFrame:
 
 def _named(sets: DataFrame, vocabulary: DataFrame, total: int) -> DataFrame:
     figures = f"{_CONFIDENCE} AS confidence", f"try_divide(hits, {total}) AS support"
-    members = lookup_join(sets.selectExpr("tokens AS ranks", *figures, "explode(tokens) AS token"), vocabulary, ["token"])
+    members = sets.selectExpr("tokens AS ranks", *figures, "explode(tokens) AS token")
+    members = lookup_join(members, vocabulary, ["token"])
     rules = members.groupBy("ranks", "confidence", "support").agg(
         F.sort_array(F.collect_list("name")).alias("tokens"), F.expr("min(struct(hits + misses, name)).name AS anchor")
     )

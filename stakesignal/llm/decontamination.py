@@ -1,9 +1,9 @@
 """Finding benchmark items inside documents, with SimHash fingerprints of item-sized windows.
 
 Every window of every document is fingerprinted at each size that an item needs, and the items are
-looked up in a multi-index of those windows, a megabyte of text at a time. A hit within the radius is verified by an exact similarity: the share of
-the item's shingle weight that the document has at that place. A shingle weighs less the more items
-share it, so that a common template doesn't count as a leak.
+looked up in a multi-index of those windows, a megabyte of text at a time. A hit within the radius is
+verified by an exact similarity: the share of the item's shingle weight that the document has at that
+place. A shingle weighs less the more items share it, so that a common template doesn't count as a leak.
 
 No radius holds every copy that is similar enough, since an edit moves a fingerprint by chance. The
 few beyond it are found through each item's rarest shingles, around which every possible start is measured.
@@ -87,7 +87,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """The documents that ``flag_contaminated`` finds clean, with all their columns. They are filtered as they are scanned."""
+    """The documents that ``flag_contaminated`` finds clean, with all their columns. It takes a filter and no join."""
     return docs.where(F.size(_matches(_weighted_items(benchmark, search.shingle_words), search)) == 0)
 
 
@@ -102,7 +102,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Dat
 def _matches(items: DataFrame, search: LeakSearch) -> Column:
     """The verified occurrences of the items in ``text``."""
     count = max(1, ceil((items.agg(F.sum(F.size("words"))).first()[0] or 0) / search.shard_words))
-    shards = share_table(items.select("item", "words", "shingles.shingle", "shingles.weight").repartition(count, "item"))
+    flat = items.select("item", "words", "shingles.shingle", "shingles.weight")
+    shards = share_table(flat.repartition(count, "item"))
     return per_text(items.sparkSession, partial(_match, shards, search), _MATCHES)
 
 
@@ -220,7 +221,8 @@ class _Matcher:
             # A text that is a little shorter than a window can still be most of an item, and is its own window.
             short = np.flatnonzero((self.search.min_similarity * size <= lengths) & (lengths < size))
             wholes = np.array([simhash(features[words.offsets[text] :][: lengths[text]]) for text in short], np.uint64)
-            entries, hits = MultiIndex(np.concatenate([wholes, *windows.pop(size, [])]), self.search.radius).search(wanted)
+            index = MultiIndex(np.concatenate([wholes, *windows.pop(size, [])]), self.search.radius)
+            entries, hits = index.search(wanted)
             (items, offsets), starts = self.origins[size][:, entries], hits - len(short)
             own = short[hits[starts < 0]]
             found.append(np.array([items[starts < 0], own, words.offsets[own]]))

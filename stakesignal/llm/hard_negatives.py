@@ -78,4 +78,5 @@ def _quantized(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFram
         .withColumn("energy", F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)"))
         .where(F.col("energy") <= MAX_ENERGY)
     )
-    return usable.groupBy("id").agg(F.expr("min(struct(label, vector, energy, is_anchor)) AS row")).select("id", "row.*")
+    by_id = usable.groupBy("id").agg(F.expr("min(struct(label, vector, energy, is_anchor)) AS row"))
+    return by_id.select("id", "row.*")

@@ -66,7 +66,7 @@ def word_terms(words: Words, chosen: np.ndarray) -> np.ndarray:
 
 
 def learn_lexicons(examples: DataFrame, folds: int, base_rate: float) -> list[Lexicon]:
-    """From distinct ``text``, ``label`` and ``fold``: for each fold a lexicon learned without it, and last one from all.
+    """From distinct ``text``, ``label`` and ``fold``: a lexicon learned without each fold, and last one from all.
 
     ``base_rate`` is the share of the label 1, strictly between 0 and 1. Every term takes part in the vote.
     Only the winners are collected, at most ``VOTES_PER_DOCUMENT`` for each positive example and lexicon.
@@ -105,10 +105,11 @@ def _candidates(counts: DataFrame, negative_cells: list[str], positive_cells: li
     negatives, positives = F.col("negatives"), F.col("positives")
     rate = F.least(F.try_divide(positives, positives + negatives), F.lit(1 - 1e-9))
     evidence = positives * F.log(rate / base_rate) + negatives * F.log((1 - rate) / (1 - base_rate))
+    precision = positives / (positives + negatives + 2)
     return (
         counts.selectExpr("term", stacked)
         .where((positives > MENTIONS_PER_DOCUMENT) & (2 * rate >= 1 + base_rate) & (evidence >= MIN_EVIDENCE))
-        .select("term", "view", evidence.alias("evidence"), (positives / (positives + negatives + 2)).alias("precision"))
+        .select("term", "view", evidence.alias("evidence"), precision.alias("precision"))
     )
 
 

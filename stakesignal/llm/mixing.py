@@ -116,7 +116,8 @@ def _swapped_draws() -> Column:
     def choice(gap: str, draws: str) -> str:
         return f"named_struct('miss', abs({gap}), 'swaps', size({draws}), 'gap', {gap}, 'draws', {draws})"
 
-    swapped = f"transform(choices, own -> {choice('own.gap - spare.words', 'array_append(own.draws, abs(spare.turn))')})"
+    with_spare = choice("own.gap - spare.words", "array_append(own.draws, abs(spare.turn))")
+    swapped = f"transform(choices, own -> {with_spare})"
     return F.expr(
         f"""aggregate(
             spares,

@@ -27,7 +27,7 @@ def plain_counts(rows, max_words):
 def plain_collocations(rows, min_count, per_language):
     for lang, counts in plain_counts(rows, 4).items():
         total = sum(count for words, count in counts.items() if len(words) == 1)
-        candidates = {" ".join(words): count for words, count in counts.items() if len(words) > 1 and count >= min_count}
+        candidates = {" ".join(run): count for run, count in counts.items() if len(run) > 1 and count >= min_count}
         standing = []
         for phrase, count in candidates.items():
             longer = (own for other, own in candidates.items() if other != phrase and f" {phrase} " in f" {other} ")
@@ -76,15 +76,20 @@ def test_the_sample_corpus_matches_the_definition(spark, data_root):
 def test_a_phrase_gives_way_to_a_longer_one_with_exactly_four_fifths_of_its_count(spark):
     rows = [(1, "new york city. " * 8 + "new york. " * 2 + "san luis obispo. " * 8 + "san luis. " * 3, "en")]
     found = mine_collocations(documents(spark, rows), min_count=8).select("rank", "phrase", "score")
-    assert_same_rows(found, [(1, "san luis", 1_000_000), (2, "new york city", 888_888), (3, "san luis obispo", 842_105)])
+    expected = [(1, "san luis", 1_000_000), (2, "new york city", 888_888), (3, "san luis obispo", 842_105)]
+    assert_same_rows(found, expected)
 
 
 def test_scores_stay_exact_beyond_64_bits(spark, monkeypatch):
     count, left, right = 2**62 - 1, 2**62 + 1, 2**63 - 1
     phrases = frame(
         spark,
-        [("en", ["a", "b", "c"], count, [left, left + 1], [right, right], right), ("en", ["a", "b"], left + 1, [left], [right], right)],
-        "lang string, words array<string>, count long, prefix_counts array<long>, suffix_counts array<long>, lang_words long",
+        [
+            ("en", ["a", "b", "c"], count, [left, left + 1], [right, right], right),
+            ("en", ["a", "b"], left + 1, [left], [right], right),
+        ],
+        "lang string, words array<string>, count long, prefix_counts array<long>, suffix_counts array<long>,"
+        "lang_words long",
     )
     monkeypatch.setattr(collocations, "frequent_phrases", lambda *_: phrases)
     expected = ("en", 1, "a b c", count, left, right, right, 2_000_000 * count // (left + right))

@@ -27,7 +27,7 @@ def plain_triplets(rows):
                 usable[vec_id] = min(usable.get(vec_id, row), row)
     for anchor, (own_label, own) in usable.items():
         if anchor % 10 == 0:
-            others = [(inner(own, vector), vec_id, label) for vec_id, (label, vector) in usable.items() if vec_id != anchor]
+            others = [(inner(own, vector), key, label) for key, (label, vector) in usable.items() if key != anchor]
             others.sort(key=lambda row: (-row[0], row[1]))
             for high, positive, _ in [row for row in others if row[2] == own_label][:5]:
                 window = [row for row in others if row[2] != own_label and 80 * high <= 100 * row[0] <= 100 * high]

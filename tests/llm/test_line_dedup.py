@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from math import inf
 from os.path import commonprefix
 
 import pytest
@@ -20,7 +21,7 @@ def without_later_runs(texts: list[str], min_chars: int, min_lines: int, min_cop
     for doc, text in enumerate(texts):
         lines, removed = text.split("\n"), set()
         for number, line in enumerate(map(str.strip, lines)):
-            if min_copies and copies[line] >= min_copies and first_seen.setdefault(line, (doc, number)) != (doc, number):
+            if first_seen.setdefault(line, (doc, number)) != (doc, number) and copies[line] >= (min_copies or inf):
                 removed.add(number)
         for start in range(len(lines)):
             runs = (tuple(map(str.strip, lines[start:end])) for end in range(start + min_lines, len(lines) + 1))

@@ -68,7 +68,7 @@ def test_the_sample_mix_has_the_targets_of_a_plain_loop_and_comes_near_them(spar
         sizes.setdefault(doc["source"], []).append(len(doc["text"].encode().split()))
     weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(sorted(sizes))}
     targets, left = {}, 1.5 * sum(map(sum, sizes.values()))
-    while full := [name for name, weight in weights.items() if left * weight / sum(weights.values()) > 2 * sum(sizes[name])]:
+    while full := [name for name in weights if left * weights[name] / sum(weights.values()) > 2 * sum(sizes[name])]:
         targets[full[0]] = 2 * sum(sizes[full[0]])
         left -= targets[full[0]]
         del weights[full[0]]

@@ -104,6 +104,7 @@ def test_no_documents_give_no_rows(spark):
 def test_the_sample_report_matches_plain_fingerprints_and_all_pairs(spark, data_root):
     folder = str(data_root / "sf0.001")
     prints = {doc["doc_id"]: plain_simhash(doc["text"]) % 2**64 for doc in read_rows(folder, "documents")}
-    groups = components(prints, [(a, b) for a, b in product(prints, prints) if (prints[a] ^ prints[b]).bit_count() <= 4])
+    links = [(a, b) for a, b in product(prints, prints) if (prints[a] ^ prints[b]).bit_count() <= 4]
+    groups = components(prints, links)
     report = near_duplicate_components(spark, folder).select("doc_id", "fingerprint", "component_id")
     assert_same_rows(report, [(doc_id, f"{own:016x}", groups[doc_id]) for doc_id, own in prints.items()])

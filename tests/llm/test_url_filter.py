@@ -35,7 +35,8 @@ def rules_by_brute_force(rows: list[tuple[str, bool]], min_urls: int, min_confid
     for stem in stems:
         for token in vocabulary[vocabulary.index(stem[-1]) + 1 if stem else 0 :]:
             (hits, misses), (all_hits, all_misses) = table(*stem, token), table(*stem)
-            inside, outside, rate = hits + misses, all_hits + all_misses - hits - misses, all_hits / (all_hits + all_misses)
+            inside, outside = hits + misses, all_hits + all_misses - hits - misses
+            rate = all_hits / (inside + outside)
             if hits >= min_urls and hits / inside >= min_confidence:
                 rules[tuple(sorted((*stem, token)))] = hits / inside, hits / len(rows)
             elif hits >= min_urls and outside:
@@ -124,7 +125,8 @@ def test_the_report_blocks_by_a_pair_of_tokens_neither_of_which_would_do_alone(s
 def test_many_tokens_that_say_nothing_are_not_combined(spark, tmp_path):
     picker, keys = random.Random(3), list(map("".join, product("abcdef", "uvwxy")))
     urls = [
-        f"http://example.com/{picker.choice(['de/en', 'en/de'])}/?" + "&".join(picker.sample(keys, 21)) for _ in range(500)
+        f"http://example.com/{picker.choice(['de/en', 'en/de'])}/?" + "&".join(picker.sample(keys, 21))
+        for _ in range(500)
     ]
     frame(spark, enumerate(urls + ["http://news.test/"] * 500), PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     started = time.monotonic()
