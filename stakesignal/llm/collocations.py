@@ -31,6 +31,9 @@ SCORE_SCALE = 1_000_000
 # Counts are multiplied in this type, since the products may pass 64 bits.
 _WIDE = "DECIMAL(20, 0)"
 
+# Every step ends in a written table, so its shuffle files can go at once instead of at some garbage collection.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _BLOCK = "relation binary, groups binary"
 
 Reader = Callable[[bytes, bytes], Occurrences]
@@ -76,20 +79,33 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int) -> DataFra
     counts of the parts before and after each cut (``prefix_counts``, ``suffix_counts``), and the number of
     all words in the language (``lang_words``).
     """
+    settings = docs.sparkSession.conf
+    cleanup = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return reduce(DataFrame.unionByName, _levels(docs, min_count, max_words)).drop("phrase_id")
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, cleanup)
+
+
+def _levels(docs: DataFrame, min_count: int, max_words: int) -> list[DataFrame]:
+    """A written table of the frequent phrases of each length."""
     prepare_workers(docs.sparkSession)
     blocks, read = _word_relation(docs), Occurrences.unpack
     groups = _block_groups(blocks, read, "head string, tail binary")
-    frequent = _frequent(groups, min_count)
-    levels = [_described_words(frequent, groups)]
+    vocabulary = materialize(_counted(groups))
+    frequent = _frequent(vocabulary, min_count)
+    levels = [_described_words(frequent, vocabulary)]
+    release(vocabulary)
     while len(levels) < max_words and not frequent.isEmpty():
         longer = _semi_joined(blocks, read, groups, frequent)
         release(blocks, frequent)
         blocks, read = longer, _read_extended
         groups = _block_groups(blocks, read, "head bigint, tail bigint")
-        frequent = _frequent(groups, min_count)
+        frequent = _frequent(_counted(groups), min_count)
         levels.append(_described_phrases(frequent, levels[-1]))
     release(blocks, frequent)
-    return reduce(DataFrame.unionByName, levels).drop("phrase_id")
+    return levels
 
 
 def _word_relation(docs: DataFrame) -> DataFrame:
@@ -119,10 +135,14 @@ def _block_groups(blocks: DataFrame, read: Reader, key_types: str) -> DataFrame:
     return blocks.mapInArrow(counted, f"{key_types}, block bigint, group bigint, count bigint")
 
 
-def _frequent(groups: DataFrame, min_count: int) -> DataFrame:
+def _counted(groups: DataFrame) -> DataFrame:
+    return groups.groupBy("head", "tail").agg(F.sum("count").alias("count"))
+
+
+def _frequent(counts: DataFrame, min_count: int) -> DataFrame:
     """The groups that are frequent in the whole corpus. Their ids are fixed by writing them."""
-    totals = groups.groupBy("head", "tail").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
-    return materialize(totals.hint("rebalance").withColumn("phrase_id", F.monotonically_increasing_id()))
+    frequent = counts.where(F.col("count") >= min_count).hint("rebalance")
+    return materialize(frequent.withColumn("phrase_id", F.monotonically_increasing_id()))
 
 
 def _semi_joined(blocks: DataFrame, read: Reader, groups: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -130,15 +150,18 @@ def _semi_joined(blocks: DataFrame, read: Reader, groups: DataFrame, frequent: D
 
     def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for relation, own_groups, kept in zip(*batch.columns):
-                numbers, ids = (field.to_numpy() for field in kept.values.flatten())
+            for relation, own_groups, *kept in zip(*batch.columns):
+                numbers, ids = (own.values.to_numpy() for own in kept)
                 yield _as_row(read(relation.as_py(), own_groups.as_py()).semi_joined(numbers, ids))
 
     held = sparse_join(groups.drop("count"), frequent, ["head", "tail"])
-    per_block = held.groupBy("block").agg(F.collect_list(F.struct("group", "phrase_id")).alias("kept"))
+    # One aggregation fills both lists from the same rows, so they stay aligned, at a third of the size of structs.
+    per_block = held.groupBy("block").agg(
+        F.expr("collect_list(int(group)) AS numbers"), F.expr("collect_list(phrase_id) AS ids")
+    )
     # Few rows hold many bytes here, which must not be taken for a side that is small enough to broadcast.
     joined = blocks.hint("merge").join(per_block, "block")
-    return _stored(joined.select("relation", "groups", "kept").mapInArrow(thinned, _BLOCK))
+    return _stored(joined.select("relation", "groups", "numbers", "ids").mapInArrow(thinned, _BLOCK))
 
 
 def _as_row(block: Occurrences) -> pa.RecordBatch:
@@ -149,8 +172,8 @@ def _stored(blocks: DataFrame) -> DataFrame:
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def _described_words(frequent: DataFrame, groups: DataFrame) -> DataFrame:
-    sizes = materialize(groups.groupBy("head").agg(F.sum("count").alias("lang_words")))
+def _described_words(frequent: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    sizes = materialize(vocabulary.groupBy("head").agg(F.sum("count").alias("lang_words")))
     words = lookup_join(frequent, sizes, ["head"]).selectExpr(
         "phrase_id",
         "head AS lang",
