@@ -10,10 +10,12 @@ cut points decide how evenly the work is spread, never what the result is.
 import json
 import math
 from collections.abc import Mapping, Sequence
+from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stakesignal.functions.text import sql_text
 from stakesignal.operators.joins import skew_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.session import shuffle_partitions
@@ -28,44 +30,42 @@ def with_percentiles(
 
     ``measures`` maps each new column to the non-null numeric column that it ranks. ``rests`` maps a
     rounded column to one that holds what it lost, mostly zero; those break ties and are then dropped.
-    Only narrow (row, measure, value) cells are sorted; the full rows are joined once at the end.
+
+    Only the sizes of the slots are collected, about four per measure and shuffle partition. So there may
+    be thousands of populations, such as periods, but not millions. Only narrow (row, measure, value)
+    cells are sorted, and only those that aren't tied; the full rows are joined once at the end.
     """
     rests, columns = rests or {}, list(measures.values())
-    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    edges = _slot_edges(_thinned(rows), columns, 2 * shuffle_partitions(rows.sparkSession))
-    cells = _cells(rows, ["_row", *by, *rests.values()], columns, edges).selectExpr(
+    rows = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
+    label = f"to_json(struct({', '.join(by)}))" if by else "''"
+    populations = _slot_edges(rows, columns, 2 * shuffle_partitions(rows.sparkSession), label, _sample_share(rows))
+    slots = _Slots([edges for own in populations.values() for edges in own])
+    first_series = f"int(array_position({_literal(list(populations), 'string')}, {label}) - 1) * {len(columns)}"
+    rows = rows.selectExpr("*", f"{first_series} AS _first")
+
+    cells = slots.cells(rows, ["_row", *rests.values()], columns, "_first").selectExpr(
         "_row",
-        *by,
         "_measure",
         "_value",
         f"array({', '.join(rests.get(column, '0D') for column in columns)})[_measure] AS _rest",
         # A value that only rounds to a cut point belongs to the stretch on either side of it.
         "_slot + _slot % 2 * int(coalesce(sign(_rest), 0)) AS _slot",
     )
-    population = [*by, "_measure"]
-    slot = [*population, "_slot"]
-    slots = _with_offsets(cells.groupBy(slot).agg(F.expr("count(*) AS _size")), population)
-    if not by:
-        # One population has fewer than 4 * partitions slots per measure, however many rows it has.
-        slots = F.broadcast(slots)
-
-    # The cells of a tied slot all get its middle rank, so only the others are shuffled and sorted.
-    in_slot = Window.partitionBy(*slot).orderBy("_value", "_rest")
-    places = F.rank().over(in_slot) + F.count("_value").over(in_slot)
-    ranked = (
-        cells.where("_slot % 2 = 0")
-        .withColumn("_first_plus_last", places)
-        .unionByName(cells.where("_slot % 2 = 1"), allowMissingColumns=True)
-        .transform(skew_join, slots, slot)
-        .withColumn("_rank", F.expr("_below + coalesce(_first_plus_last, 1 + _size) / 2"))
+    slots.count(cells)
+    in_slot = "OVER (PARTITION BY _slot ORDER BY _value, _rest)"
+    rank = f"{_literal(slots.below)}[_slot] + (rank() {in_slot} + count(*) {in_slot}) / 2"
+    untied = cells.where("_slot % 2 = 0").selectExpr(
+        "_row", "_measure", f"({rank}) / {_literal(slots.population)}[_slot] * 100 AS _percentile"
     )
-    percentiles = ranked.groupBy("_row").agg(
-        *(
-            F.expr(f"max(IF(_measure = {number}, _rank / _population * 100, NULL)) AS {name}")
-            for number, name in enumerate(measures)
-        )
+    sorted_out = untied.groupBy("_row").agg(
+        *(F.expr(f"max(IF(_measure = {at}, _percentile, NULL)) AS _untied{at}") for at in range(len(columns)))
     )
-    return rows.join(percentiles, "_row", "left").drop("_row", *rests.values())
+    percentiles = (
+        f"coalesce(_untied{at}, {slots.tied_percentile(column, f'_first + {at}')}) AS {name}"
+        for at, (name, column) in enumerate(measures.items())
+    )
+    kept = (f"`{name}`" for name in rows.columns if name not in ("_row", "_first", *rests.values()))
+    return rows.join(sorted_out, "_row", "left").selectExpr(*kept, *percentiles)
 
 
 def with_approximate_percentiles(rows: DataFrame, measures: Mapping[str, str], max_error: float) -> DataFrame:
@@ -75,15 +75,13 @@ def with_approximate_percentiles(rows: DataFrame, measures: Mapping[str, str], m
     small for it to be off by more than allowed. Only the slot sizes are collected, and their number
     depends on ``max_error`` alone.
     """
-    rows = materialize(rows)
-    columns = list(measures.values())
-    edges = _slot_edges(rows, columns, math.ceil(100 / max_error))
-    sizes = [[0] * (len(own) + 1) for own in edges]
-    for measure, slot, size in _cells(rows, [], columns, edges).groupBy("_measure", "_slot").count().collect():
-        sizes[measure][slot] = size
-    for (name, column), own, counts in zip(measures.items(), edges, sizes):
-        rows = _with_slots(rows, column, [own], name)
-        rows = rows.withColumn(name, F.get(_literal(_middle_percentiles(counts)), name))
+    rows, columns = materialize(rows), list(measures.values())
+    (edges,) = _slot_edges(rows, columns, math.ceil(100 / max_error)).values()
+    slots = _Slots(edges)
+    slots.count(slots.cells(rows, [], columns))
+    for series, (name, column) in enumerate(measures.items()):
+        rows = slots.search(rows, column, str(series), name)
+        rows = rows.withColumn(name, F.expr(f"{_literal(slots.middles)}[{name}]"))
     return rows
 
 
@@ -95,8 +93,9 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     values nor the ``by`` columns may be null.
     """
     counts = materialize(rows.groupBy(*by, value).agg(F.expr("count(*) AS _size")))
-    (edges,) = _slot_edges(_thinned(counts), [value], 2 * shuffle_partitions(rows.sparkSession))
-    counts = _with_slots(counts, value, [edges], "_slot")
+    stretches = 2 * shuffle_partitions(rows.sparkSession)
+    (edges,) = _slot_edges(counts, [value], stretches, share=_sample_share(counts)).values()
+    counts = _Slots(edges).search(counts, value)
     slot = [*by, "_slot"]
     holds_middle = "2 * _below <= _population AND _population <= 2 * (_below + _size)"
     slots = _with_offsets(counts.groupBy(slot).agg(F.expr("sum(_size) AS _size")), by)
@@ -115,51 +114,87 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def _thinned(stored: DataFrame) -> DataFrame:
-    """A few files' worth of rows from all over a stored table: enough to place cut points evenly."""
-    files = len(stored.inputFiles())
-    return stored.sample(FILES_FOR_CUT_POINTS / files, seed=0) if files > FILES_FOR_CUT_POINTS else stored
-
-
-def _slot_edges(rows: DataFrame, columns: list[str], stretches: int) -> list[list[float]]:
-    """For each column, the ascending values at which a new slot begins.
-
-    No stretch between two cut points holds more than ``1.5 / stretches`` of the rows.
+class _Slots:
+    """The slots of several *series*, each one measure of one population, numbered all the way through."""
+
+    def __init__(self, series: list[list[float]]):
+        # Padding ends each series with a stretch, and starts the next at an even number.
+        padded = [own + [None] * (2 + len(own) % 2) for own in series]
+        self._edges = [edge for own in padded for edge in own]
+        self._starts = list(accumulate(map(len, padded), initial=0))
+        self._steps = max(map(len, series)).bit_length()
+        self.sizes, self.below, self.population, self.middles = [], [], [], []
+
+    def search(self, rows: DataFrame, value: str, series: str = "0", name: str = "_slot") -> DataFrame:
+        """Add the slot of a column's value in the series that a SQL expression gives.
+
+        Each step of the binary search is a projection of its own. A loop over the steps would be
+        interpreted, and would take the whole stage out of generated code.
+        """
+        starts = _literal(self._starts, "int")
+        bounds = f"{starts}[{series}] AS _at{self._steps}", f"{starts}[{series} + 1] AS _end"
+        steps = []
+        for power in reversed(range(self._steps)):
+            at, edge = f"_at{power + 1}", f"_at{power + 1} + {2**power - 1}"
+            steps.append(f"IF({edge} < _end AND _edges[{edge}] <= `{value}`, {at} + {2**power}, {at}) AS _at{power}")
+        searched = rows.selectExpr("*", f"{_literal(self._edges)} AS _edges", *bounds, *steps)
+        # A later filter can't be pushed past a generator. It would take a copy of each step into the next.
+        return searched.selectExpr(*rows.columns, f"explode(array(_at0)) AS {name}")
+
+    def cells(self, rows: DataFrame, keep: list[str], columns: list[str], first_series: str = "0") -> DataFrame:
+        """One row per input row and measure, with the measure's number, value and slot."""
+        values = ", ".join(f"double(`{column}`)" for column in columns)
+        exploded = f"posexplode(array({values})) AS (_measure, _value)"
+        return self.search(rows.selectExpr(*keep, f"{first_series} AS _first", exploded), "_value", "_first + _measure")
+
+    def count(self, cells: DataFrame) -> None:
+        """Find each slot's size, the rows ``below`` it, its ``population``, and the percentile of its middle."""
+        found = dict(cells.groupBy("_slot").count().collect())
+        for start, end in pairwise(self._starts):
+            sizes = [found.get(slot, 0) for slot in range(start, end)]
+            self.sizes += sizes
+            self.below += accumulate(sizes[:-1], initial=0)
+            self.population += [max(sum(sizes), 1)] * len(sizes)
+        figures = zip(self.below, self.sizes, self.population)
+        self.middles = [(below + (size + 1) / 2) / population * 100 for below, size, population in figures]
+
+    def tied_percentile(self, value: str, series: str) -> str:
+        """SQL for the percentile of a value that is a cut point. The most common ones are tried first."""
+        tied = [range(start + 1, end, 2) for start, end in pairwise(self._starts)]
+        tied = [sorted(own, key=self.sizes.__getitem__, reverse=True) for own in tied]
+        cuts = _literal([[self._edges[slot - 1] for slot in own] for own in tied], "array<double>")
+        middles = _literal([[self.middles[slot] for slot in own] for own in tied], "array<double>")
+        return f"get({middles}[{series}], int(array_position({cuts}[{series}], double(`{value}`))) - 1)"
+
+
+def _sample_share(stored: DataFrame) -> float:
+    """A few files' worth of a stored table's rows are enough to place cut points evenly."""
+    return FILES_FOR_CUT_POINTS / max(len(stored.inputFiles()), FILES_FOR_CUT_POINTS)
+
+
+def _slot_edges(
+    rows: DataFrame, columns: list[str], stretches: int, label: str = "''", share: float = 1
+) -> dict[str, list[list[float]]]:
+    """For each population's ``label`` and each column, the ascending values at which a new slot begins.
+
+    Populations get cut points by their size, so that no stretch holds more than ``1.5 / stretches`` of all rows.
     """
     fractions = _literal([step / stretches for step in range(1, stretches)])
-    (quantiles,) = rows.agg(*(F.percentile_approx(name, fractions, 4 * stretches) for name in columns)).collect()
-    cuts = [sorted(set(map(float, found or []))) for found in quantiles]
-    return [[edge for cut in own for edge in (cut, math.nextafter(cut, math.inf)) if edge < math.inf] for own in cuts]
+    sketches = (f"approx_percentile(`{name}`, {fractions}, {4 * stretches}) FILTER (WHERE _drawn)" for name in columns)
+    labelled = rows.selectExpr(*columns, f"{label} AS _label", f"rand(0) < {share} AS _drawn").groupBy("_label")
+    found = labelled.agg(*map(F.expr, ["count(*)", *sketches])).collect() or [("", 1, *[None] * len(columns))]
+    everyone = sum(size for _, size, *_ in found)
 
+    def edges(quantiles: list | None, stride: int) -> list[float]:
+        cuts = sorted(set(map(float, (quantiles or [])[stride - 1 :: stride])))
+        return [edge for cut in cuts for edge in (cut, math.nextafter(cut, math.inf)) if edge < math.inf]
 
-def _literal(values: list, kind: str = "array<double>") -> Column:
-    """A long list as a single constant, instead of one expression per element."""
-    return F.from_json(F.lit(json.dumps(values)), kind)
+    return {name: [edges(own, everyone // size) for own in quantiles] for name, size, *quantiles in found}
 
 
-def _with_slots(rows: DataFrame, value: str, edges: list[list[float]], name: str, measure: str = "0") -> DataFrame:
-    """Add how many of its measure's edges each value has reached.
-
-    Each step of the binary search is a projection of its own. A loop over the steps would be
-    interpreted, and would take the whole stage out of generated code.
-    """
-    steps = max(map(len, edges)).bit_length()
-    table = _literal([edge for own in edges for edge in own + [None] * (2**steps - len(own))]).alias("_edges")
-    search = (
-        f"IF(get(_edges, {measure} * {2**steps} + _step{power + 1} + {2**power - 1}) <= `{value}`, {2**power}, 0)"
-        f" + _step{power + 1} AS _step{power}"
-        for power in reversed(range(steps))
-    )
-    searched = rows.select("*", table).selectExpr("*", f"0 AS _step{steps}", *search)
-    # A later filter can't be pushed past a generator. It would take a copy of each step into the next.
-    return searched.selectExpr(*rows.columns, f"explode(array(_step0)) AS {name}")
-
-
-def _cells(rows: DataFrame, keep: list[str], columns: list[str], edges: list[list[float]]) -> DataFrame:
-    """One row per input row and measure, with the measure's number, value and slot."""
-    values = ", ".join(f"double(`{column}`)" for column in columns)
-    cells = rows.selectExpr(*keep, f"posexplode(array({values})) AS (_measure, _value)")
-    return _with_slots(cells, "_value", edges, "_slot", "_measure")
+def _literal(values: list, element_type: str = "double") -> str:
+    """SQL for a long list as a single constant, instead of one expression per element."""
+    return f"from_json({sql_text(json.dumps(values))}, 'array<{element_type}>')"
 
 
 def _with_offsets(sizes: DataFrame, population: Sequence[str]) -> DataFrame:
@@ -171,11 +206,3 @@ def _with_offsets(sizes: DataFrame, population: Sequence[str]) -> DataFrame:
             "_population": F.sum("_size").over(everything),
         }
     )
-
-
-def _middle_percentiles(sizes: list[int]) -> list[float]:
-    population, below, percentiles = max(sum(sizes), 1), 0, []
-    for size in sizes:
-        percentiles.append((below + (size + 1) / 2) / population * 100)
-        below += size
-    return percentiles

@@ -229,3 +229,10 @@ def test_long_top_lists_are_narrowed_down_in_heats(spark, configure):
     assert final_plan(first).count("Window ") == 3
     expected = [(key, False) for key in range(1, 1003) if key != 1000] + [(key * 1000, True) for key in range(400)]
     assert_same_rows(first.drop("list_position"), expected)
+
+
+def test_percentiles_of_tiny_and_null_populations_among_thousands_of_slots(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1000"})
+    rows = spark.range(20_000).selectExpr("id AS x", "IF(id < 3, id, NULL) AS part")
+    ranked = with_percentiles(rows, {"px": "x"}, ["part"])
+    assert ranked.where("px = IF(x < 3, 100, (x - 2) / 19997 * 100)").count() == 20_000

@@ -72,9 +72,7 @@ def test_scoring_reads_its_columns_once_and_never_funnels_rows_through_one_task(
     landed_scores(spark, example_dir).collect()
     inputs = re.findall(rf"FileScan parquet \[(.*?)\].*{re.escape(example_dir)}", "".join(plans))
     assert sorted(len(columns.split(",")) for columns in inputs) == [3, 4, 5]
-    # Only the sketches of the cut points are merged in one task.
-    others = "".join(plan for plan in plans if "percentile_approx" not in plan)
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|lambdafunction", others)
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|lambdafunction", "".join(plans))
 
 
 def test_filings_with_very_many_copies_of_a_row_keep_every_fact(spark, tmp_path):
