@@ -4,7 +4,7 @@ import csv
 from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -12,7 +12,7 @@ from stakesignal.current import SCORED_CSV
 from stakesignal.functions.numbers import parse_number
 from stakesignal.functions.score import score_order
 from stakesignal.operators.lineage import materialize
-from stakesignal.schemas import LONG, SCORED_COLUMNS, SCORES_SCHEMA, TEXT
+from stakesignal.schemas import LONG, MEASURES, SCORED_COLUMNS, SCORES_SCHEMA, TEXT
 from stakesignal.sources.files import first_line
 from stakesignal.sources.store import CSV_DIALECT, Store, Table
 from stakesignal.sources.tables import MissingColumnError, UnusableInputError
@@ -44,16 +44,12 @@ def load_scores_csv(spark: SparkSession, path: str) -> DataFrame:
     """``read_scores_csv`` for many uses: every field is parsed and checked once, now, and kept as a written table.
 
     An absent CSV is a ``FileNotFoundError`` and an absent column a ``MissingColumnError``. A number that is
-    empty, malformed or not finite, or a row with too few or too many fields, is a ``DamagedScoresError``.
+    empty or malformed, or a row with too few or too many fields, is a ``DamagedScoresError``.
     Each says which file, column and record is at fault.
     """
     as_text = StructType([StructField(name, TEXT) for name in (*SCORED_COLUMNS, "unreadable")])
     rows = _scan(spark, path, as_text, "_metadata.file_path", mode="PERMISSIVE", columnNameOfCorruptRecord="unreadable")
-    numbers = {
-        field.name: F.col(field.name).try_cast(LONG) if field.dataType == LONG else parse_number(field.name)
-        for field in SCORES_SCHEMA
-        if field.dataType != TEXT
-    }
+    numbers = {field.name: _number(field) for field in SCORES_SCHEMA if field.dataType != TEXT}
     faults = [f"nvl2(numbers.{name}, NULL, '{name} is no number: \"' || nvl({name}, '') || '\"')" for name in numbers]
     fault = f"coalesce(nvl2(unreadable, 'the number of fields is wrong', NULL), {', '.join(faults)})"
     place = "' in the record of ' || nvl(person_name, '?') || ' at ' || nvl(company_name, '?') || ' in ' || file_path"
@@ -66,6 +62,15 @@ def load_scores_csv(spark: SparkSession, path: str) -> DataFrame:
     return scores.drop("fault")
 
 
+def _number(field: StructField) -> Column:
+    """A numeric column's value, or null if it is damaged. A total that overflowed is read as it was written."""
+    text = F.col(field.name)
+    if field.dataType == LONG:
+        return text.try_cast(LONG)
+    overflowed = text.isin("Infinity", "-Infinity") & F.lit(field.name in MEASURES)
+    return F.when(overflowed, text.cast("double")).otherwise(parse_number(field.name))
+
+
 def _scan(spark: SparkSession, path: str, schema: StructType, *more: str, **options: str) -> DataFrame:
     """Files that agree in their header and its line end are read together."""
     layouts = defaultdict(list)
