@@ -115,11 +115,16 @@ def mentions(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS) -> C
 
 
 def instance_of(value: Column) -> Column:
-    """What the spellings of one identifier share: an address without disguise, or else its letters and digits."""
+    """What the spellings of one identifier share: an address without disguise, or else its letters and digits.
+
+    IP addresses and short numbers keep their punctuation, since their bare digits recur by chance in a large corpus.
+    """
     plain = F.lower(value)
     for word, sign in (("at", "@"), ("dot", ".")):
         plain = F.regexp_replace(plain, rf"\x20?[\[(]{word}[\])]\x20?", sign)
-    return F.when(plain.contains("@"), plain).otherwise(F.regexp_replace(plain, "[^a-z0-9]", ""))
+    bare = F.regexp_replace(plain, "[^a-z0-9]", "")
+    needs_signs = plain.rlike(r"@|^[0-9]++(?:\.[0-9]++){3}$") | bare.rlike("^[0-9]{0,8}$")
+    return F.when(needs_signs, plain).otherwise(bare)
 
 
 def patterns_of(match: Column) -> Column:

@@ -103,6 +103,7 @@ def letters(spark):
     texts += [f"Please write to user{number}@mail.test" for number in range(6)]
     texts += ["Please write to kim [at] mail [dot] test", "cc user3(at)mail(dot)test"]
     texts += [f"invoice {number}" for number in range(70_000_000, 70_000_020)]
+    texts += ["host 10.20.30.40", "item 10203040"]
     return documents(spark, [(number, f"{prose(number, 9)} {text}") for number, text in enumerate(texts)])
 
 
