@@ -7,8 +7,7 @@ from stakesignal.llm.threshold_join import fill_windows
 from stakesignal.operators.lineage import materialize, release
 from stakesignal.operators.ordering import top_k
 
-# No inner product of vectors whose squared norms are within this overflows 64 bits.
-MAX_ENERGY = 9 * 10**18
+MAX_SCORE = 2**63 - 1
 
 
 def mine_hard_negatives(
@@ -27,10 +26,10 @@ def mine_hard_negatives(
     negatives are the first rows of other labels that score from ``min_percent`` of the positive up to all of
     it, ranked from 1. So a positive that scores below zero has none.
 
-    A row takes no part if its id, label or vector is null, if a component is null or not finite, or if its
-    score with itself is beyond ``MAX_ENERGY``. Vectors may be empty or of any lengths; absent components
-    are zero. Of rows that share an id, repeated ones too, that with the least label and vector counts.
-    Other columns only matter to ``is_anchor``. An empty table gives no rows.
+    A row takes no part if its id, label or vector is null, or if a component is null, not finite or beyond
+    64 bits once scaled. Nor does a pair whose score is beyond 64 bits. Vectors may be empty or of any lengths;
+    absent components are zero. Of rows that share an id, repeated ones too, that with the least label and
+    vector counts. Other columns only matter to ``is_anchor``. An empty table gives no rows.
     """
     if not 0 <= min_percent < 100:
         raise ValueError("min_percent must be from 0 to 99")
@@ -42,7 +41,7 @@ def mine_hard_negatives(
     release(vectors)
 
     above_zero = anchors.selectExpr(
-        "id AS anchor_id", "0L AS window_id", "0L AS floor", f"{2**63 - 1}L AS ceiling", "bigint(energy) AS aim"
+        "id AS anchor_id", "0L AS window_id", "0L AS floor", f"{MAX_SCORE}L AS ceiling", "least(energy, 9e18) AS aim"
     )
     pairs = fill_windows(rows, anchors, above_zero, positives, same_label=True)
     pairs = pairs.selectExpr("anchor_id", "row_id AS window_id", "score AS positive_score")
@@ -72,11 +71,8 @@ def _quantized(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFram
         F.col("vec_id").cast("bigint").alias("id"), "label", scaled.alias("scaled"), is_anchor.alias("is_anchor")
     )
     # NaN is greater than any number in Spark, and a null component makes the condition null.
-    finite = rows.dropna(subset=["id", "label"]).where(f"forall(scaled, x -> abs(x) <= sqrt({MAX_ENERGY}))")
-    usable = (
-        finite.withColumn("vector", F.expr("transform(scaled, x -> floor(x))"))
-        .withColumn("energy", F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)"))
-        .where(F.col("energy") <= MAX_ENERGY)
-    )
+    finite = rows.dropna(subset=["id", "label"]).where(f"forall(scaled, x -> abs(x) < {MAX_SCORE})")
+    usable = finite.withColumn("vector", F.expr("transform(scaled, x -> floor(x))"))
+    usable = usable.withColumn("energy", F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)"))
     by_id = usable.groupBy("id").agg(F.expr("min(struct(label, vector, energy, is_anchor)) AS row"))
     return by_id.select("id", "row.*")

@@ -65,6 +65,10 @@ class NormIndex:
             part = slice(start, start + step)
             score[part] = np.einsum("ij,ij->i", self.anchors[anchor[part]], rows[row[part]])
         within = (score >= self.thresholds[anchor]) & (score <= ceilings[anchor])
+        # Integers wrap around, which leaves a score right if it fits. Only very long vectors give one that may not.
+        may_overflow = self.norms[anchor] * np.linalg.norm(rows, axis=1)[row] > 2.0**62
+        for at in np.flatnonzero(within & may_overflow):
+            within[at] = self.anchors[anchor[at]].astype(object) @ rows[row[at]].astype(object) == int(score[at])
         return Matches(anchor[within], row[within], score[within])
 
     def _suffix_norms(self, vectors: np.ndarray) -> np.ndarray:

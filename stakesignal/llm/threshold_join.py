@@ -55,8 +55,8 @@ def fill_windows(
     """
     spark = rows.sparkSession
     prepare_workers(spark)
-    # Rows that need the anchor's label only meet the anchors that have it.
-    pool = F.xxhash64("label") if same_label else F.lit(0).cast("bigint")
+    # Rows that need the anchor's label only meet the anchors that have it. Otherwise all are in one pool.
+    pool = F.pmod(F.xxhash64("label"), F.lit(2**62 if same_label else 1))
     rows, anchors = rows.withColumn("pool", pool), anchors.withColumn("pool", pool)
     row_blocks = materialize(_block_counts(rows, "row_blocks", shuffle_partitions(spark)))
     found = spark.createDataFrame([], f"{_FOUND}, rank bigint").limit(0)

@@ -1,12 +1,13 @@
 import math
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stakesignal.llm import threshold_join
-from stakesignal.llm.hard_negatives import MAX_ENERGY, mine_hard_negatives
+from stakesignal.llm.hard_negatives import MAX_SCORE, mine_hard_negatives
 from stakesignal.llm.norm_index import STRIPES, NormIndex
 from tests.llm.samples import with_clashes
 from tests.support import assert_same_rows, frame
@@ -21,14 +22,13 @@ def inner(first, second):
 def plain_triplets(rows):
     usable = {}
     for vec_id, embedding, label in rows:
-        if None not in (vec_id, embedding, label) and all(x is not None and abs(x) < 1e100 for x in embedding):
+        if None not in (vec_id, embedding, label) and all(x is not None and abs(x) < 2**55 for x in embedding):
             row = label, [math.floor(256 * x) for x in embedding]
-            if inner(row[1], row[1]) <= MAX_ENERGY:
-                usable[vec_id] = min(usable.get(vec_id, row), row)
+            usable[vec_id] = min(usable.get(vec_id, row), row)
     for anchor, (own_label, own) in usable.items():
         if anchor % 10 == 0:
             others = [(inner(own, vector), key, label) for key, (label, vector) in usable.items() if key != anchor]
-            others.sort(key=lambda row: (-row[0], row[1]))
+            others = sorted((row for row in others if row[0] <= MAX_SCORE), key=lambda row: (-row[0], row[1]))
             for high, positive, _ in [row for row in others if row[2] == own_label][:5]:
                 window = [row for row in others if row[2] != own_label and 80 * high <= 100 * row[0] <= 100 * high]
                 for rank, (score, negative, _) in enumerate(window[:5], 1):
@@ -42,7 +42,7 @@ def mined(spark, rows):
     return mine_hard_negatives(table, F.col("vec_id") % 10 == 0)
 
 
-def test_triplets_match_brute_force_over_many_tiles(spark, no_broadcasts, monkeypatch):
+def test_triplets_match_brute_force_over_many_tiles(spark, no_broadcasts, monkeypatch, plans):
     monkeypatch.setattr(threshold_join, "BLOCK_VALUES", 800)
     picker = random.Random(1)
 
@@ -56,6 +56,7 @@ def test_triplets_match_brute_force_over_many_tiles(spark, no_broadcasts, monkey
     expected = list(plain_triplets(rows))
     assert len(expected) > 1500
     assert_same_rows(mined(spark, rows), expected)
+    assert not re.search("Cartesian|NestedLoop", "".join(plans))
 
 
 def test_ties_zero_and_negative_scores_and_odd_rows(spark):
@@ -65,7 +66,8 @@ def test_ties_zero_and_negative_scores_and_odd_rows(spark):
         for number in range(-20, 130)
     ]
     rows += [*rows[:30], (10, [9.0], 30), (None, [1.0], 0), (200, None, 0), (210, [1.0], None), (220, [1.0, None], 0)]
-    rows += [(230, [math.nan], 0), (240, [-math.inf], 0), (250, [1e300], 0), (260, [1e7, 1e7], 0)]
+    rows += [(230, [math.nan], 0), (240, [-math.inf], 0), (250, [1e300], 0)]
+    rows += [(260, [1e9, 1e9], 0), (261, [3e9, 1e9], 0), (262, [2.9e9, 1e9], 1), (263, [1e9, -1e9], 0)]
     rows += [(270, [0.01] * 50_000, 1), (271, [0.01] * 40_000, 1), (272, [0.01] * 39_999, 2)]
     expected = list(plain_triplets(rows))
     assert {0, 160_000} <= {row[4] for row in expected}
