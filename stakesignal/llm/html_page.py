@@ -42,6 +42,8 @@ FURNITURE_WORDS = frozenset(
     "toolbar topbar widget".split()
 )
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+# Parts of a story that often have a box of their own beside its body.
+PART_WORDS = frozenset("abstract closing conclusion intro introduction lead lede outro standfirst summary".split())
 # Furniture words that also head parts of articles, and words that only say where furniture stands or what it holds.
 EVERYDAY_WORDS = frozenset("discussion recommended related share sharing side social".split())
 FILLER_WORDS = frozenset(
@@ -113,6 +115,7 @@ class Element:
     links: int = 0
     holds: int = 0
     shows: int = 0
+    shown_chars: int = 0
     role: int = CONTENT
     score: float = 0.0
     own_score: float = 0.0
@@ -172,6 +175,7 @@ class Page:
             parts = [element for element in siblings if _kind(element) == _kind(container)]
         inside = {place for part in parts for place in range(part.first, part.last)}
         around = set() if container.tag in ("article", "main") else set(_lineage(container.parent))
+        around.update([e for e in self.elements if e.in_story and e.parent in around and e.traits.words & PART_WORDS])
         inside.update(place for place, (e, text) in enumerate(self.blocks) if e.box in around and _continues(e, text))
         if not parts[0].has_title and container.parent not in (None, self.root):
             above = range(container.parent.first, parts[0].first)
@@ -186,6 +190,7 @@ class Page:
         inner = self.elements[1:]
         for element in self.elements:
             element.score = element.own_score = element.chars - (1 - LINK_WEIGHT) * element.link_chars
+            element.shown_chars = element.chars - element.link_chars
         for element in reversed(inner):
             parent = element.parent
             parent.chars += element.chars
@@ -195,7 +200,9 @@ class Page:
             mark = _MARKS.get(element.tag, 0) if is_content and element.chars else 0
             is_feedback = element.tag == "form" or (element.tag not in FURNITURE_TAGS and not element.traits.may_wrap)
             parent.holds |= element.holds | mark | _FEEDBACK * is_feedback
-            parent.shows |= element.shows | mark if is_content else 0
+            if is_content:
+                parent.shows |= element.shows | mark
+                parent.shown_chars += element.shown_chars
         self.root.box = self.root
         for element in inner:
             parent = element.parent
@@ -243,12 +250,14 @@ class Page:
         is_most = 2 * (element.chars - element.link_chars) > self.root.chars - self.root.link_chars
         if is_most and element.has_title:
             return True
-        if not element.traits.may_wrap or self.root.shows & (_TITLE | _ARTICLE):
+        is_form, holds = element.tag == "form", element.holds | _MARKS.get(element.tag, 0)
+        if not element.traits.may_wrap or not holds & (_ARTICLE | _HEADING | _PARAGRAPH * is_form):
             return False
-        if element.tag == "article" or element.holds & _ARTICLE:
-            return is_most or not self.root.shows & _HEADING
-        needed = _HEADING | _PARAGRAPH if element.tag == "form" else _HEADING
-        return is_most and bool(element.holds & needed) and not self.root.shows & _PARAGRAPH
+        if not is_form and element.traits.words <= FURNITURE_WORDS | FILLER_WORDS:
+            return is_most and not self.root.shown_chars
+        is_only_article = is_most and holds & _ARTICLE and not self.root.shows & _TITLE
+        is_only_prose = self.root.shown_chars < min(PROSE_CHARS, element.chars - element.link_chars)
+        return bool(is_only_article or is_only_prose) and not self.root.shows & _ARTICLE
 
 
 class _Builder:

@@ -45,6 +45,9 @@ def own_text(markup: str) -> str:
         (f"<div class=layout-sidebar><article><h2>T</h2><p>{A}</article><aside>{NOISE}</aside></div>", f"T\n{A}"),
         (f"<form><nav>x</nav><div><h2>T</h2><p>{A}</div><footer>y</footer></form>", f"T\n{A}"),
         (f"<form><div class=page-sidebar-left><div><h2>T</h2><p>{A}</div><div class=sidebar>y</div>", f"T\n{A}"),
+        (f"<h1>Site</h1><form><article><h2>T</h2><p>{A}</article></form><p>Copyright", f"T\n{A}"),
+        (f"<div class=sidebar><article><p>{NOISE}</article></div><div><h2>T</h2><p>Short.</div>", "T\nShort."),
+        (f"<main><div class=lead><p>Lead</div><div class=text>{NOISE}</div><div><p>x</div></main>", f"Lead\n{NOISE}"),
         (f"<div><p>Short.</div><div class=sidebar><h3>About</h3><p>{NOISE}</div>", "Short."),
         (f"<div>Short.</div><div id=comments><h2>C</h2><article><p>{NOISE}</article></div>", "Short."),
         *(
