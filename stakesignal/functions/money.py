@@ -99,8 +99,16 @@ def terms_of(value: str) -> Column:
 
 
 def merged(terms: str, window: WindowSpec | None = None) -> Column:
-    """Aggregate: the sum of a column of terms over a few rows, such as the quarters of a window frame."""
-    return F.flatten(F.collect_list(terms).over(window) if window else F.collect_list(terms))
+    """Aggregate: the sum of a column of terms over a few rows, such as the quarters of a window frame.
+
+    Band 0 is added up, and only the rare terms of other bands are listed.
+    """
+    ordinary = F.expr(f"sum(get(filter(`{terms}`, term -> term.band = 0), 0).amount)")
+    others = F.expr(f"collect_list(IF(array_max(`{terms}`.band) > 0, filter(`{terms}`, term -> term.band > 0), NULL))")
+    if window:
+        ordinary, others = ordinary.over(window), others.over(window)
+    first = F.struct(F.lit(0).alias("band"), F.coalesce(ordinary, F.lit(0)).alias("amount"))
+    return F.concat(F.array(first), F.flatten(others))
 
 
 def as_double(terms: str) -> Column:

@@ -71,6 +71,10 @@ class Table:
     def bucket(self) -> Column:
         return F.pmod(F.hash(self.bucket_by), F.lit(BUCKETS)).alias("bucket")
 
+    @property
+    def layout(self) -> str | None:
+        return self.bucket_by and f"{BUCKETS} by {self.bucket_by}"
+
     @property
     def options(self) -> dict[str, str]:
         return CSV_DIALECT if self.file_format == "csv" else {}
@@ -111,6 +115,7 @@ class Store:
         """
         if table not in self:
             raise LookupError(f"{self.folder.path} holds no table named {table.name}")
+        self._check_layout(table)
         layers = self._layers(table)
         rows = self._scan(table, layers)
         if matching is not None:
@@ -152,6 +157,7 @@ class Store:
 
         If the table has a ``merge``, the rows must already be merged among themselves.
         """
+        self._check_layout(table)
         layers = self._folded_layers(table)
         added = self._write(table, rows)
         self._set(table, rows.schema, [*layers, added])
@@ -230,11 +236,16 @@ class Store:
     def _layers(self, table: Table) -> list[Layer]:
         return self._tables.get(table.name, {}).get("layers", [])
 
+    def _check_layout(self, table: Table) -> None:
+        """Rows in other buckets than expected would be overlooked without any error."""
+        if table.bucket_by and table in self and self._tables[table.name].get("buckets") != table.layout:
+            raise ValueError(f"{table.name} in {self.folder.path} is divided in another way; start a new output folder")
+
     def _paths(self, layers: list[Layer]) -> list[str]:
         return [f"{self.folder.path}/{path}" for layer in layers for path in layer["paths"]]
 
     def _set(self, table: Table, schema: StructType, layers: list[Layer]) -> None:
-        self._tables[table.name] = {"schema": schema.jsonValue(), "layers": layers}
+        self._tables[table.name] = {"schema": schema.jsonValue(), "layers": layers, "buckets": table.layout}
         if table.file_format == "csv":
             self._tables[table.name]["files"] = self._file_names(layers)
 

@@ -19,6 +19,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Pacific/Auckland",
         # The tests run thousands of tiny plans, for which the optimising compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }

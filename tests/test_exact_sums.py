@@ -10,6 +10,7 @@ import pytest
 
 from stakesignal.catalog import all_jobs
 from stakesignal.functions import money
+from stakesignal.plans.trends.activity import company_trends
 from stakesignal.schemas import SCORE, TOTAL
 from stakesignal.streaming.alerts import stream_threshold_alerts
 from stakesignal.streaming.scores import stream_score_refresh
@@ -95,6 +96,12 @@ def test_a_group_has_a_bounded_number_of_rows_and_may_overflow_to_infinity(spark
     assert again.select(money.as_double("terms")).first()[0] == math.inf
 
 
+def test_running_totals_over_quarters_are_exact_too(spark, tmp_path):
+    quarters = (filing(f"Q{on}", [JO], trade(price), on=on) for on, price in ((0, 5), (100, 1e300), (200, -1e300)))
+    trend = company_trends(spark, write_tables(tmp_path, **tables(*quarters))).orderBy("filed_quarter")
+    assert [row.net_purchases_so_far for row in trend.collect()] == [-5, -1e300, -5]
+
+
 def test_a_late_header_takes_a_huge_value_out_of_a_record_without_a_trace(spark, tmp_path):
     data, output = tmp_path / "data", str(tmp_path / "out")
     lines = [line("MOVES", 1, "S", "1", "1e300"), line("STAYS", 2, "S", "1", "1e25")]

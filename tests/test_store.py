@@ -1,6 +1,7 @@
 """A store changes only on commit, and folding its layers never changes what is read."""
 
 import re
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -112,3 +113,16 @@ def test_a_lookup_in_sorted_layers_pushes_its_key_range_into_the_scan(rows, reop
     assert "GreaterThanOrEqual(value,4), LessThanOrEqual(value,6)" in final_plan(found)
     assert tuples(found) == [("d", 4), ("f", 6)]
     assert tuples(look_up()) == tuples(look_up(None)) == []
+
+
+def test_bucketed_state_survives_folding_and_refuses_another_layout(rows, reopen, monkeypatch):
+    monkeypatch.setattr(store_module, "LAYERS_PER_FOLD", 2)
+    store, bucketed = reopen(), replace(SUMS, bucket_by="key")
+    for step in ([("a", 1), ("b", 2)], [], [("a", 3), (None, 4)]):
+        assert tuples(store.append(bucketed, rows(*step))) == tuples(step)
+    found = store.read(bucketed, matching=rows(("a", 0)).select("key"))
+    assert re.search(r"PartitionFilters: \[[^]]*bucket", final_plan(found)) and tuples(found) == [("a", 4)]
+    assert tuples(store.read(bucketed)) == [("a", 4), ("b", 2), (None, 4)]
+    monkeypatch.setattr(store_module, "BUCKETS", 8)
+    with pytest.raises(ValueError, match="divided in another way"):
+        store.read(bucketed)
