@@ -40,10 +40,9 @@ def with_percentiles(
     label = f"to_json(struct({', '.join(by)}))" if by else "''"
     populations = _slot_edges(rows, columns, 2 * shuffle_partitions(rows.sparkSession), label, _sample_share(rows))
     slots = _Slots([edges for own in populations.values() for edges in own])
-    first_series = f"int(array_position({_literal(list(populations), 'string')}, {label}) - 1) * {len(columns)}"
-    rows = rows.selectExpr("*", f"{first_series} AS _first")
+    rows = rows.selectExpr("*", f"int(array_position({_literal(list(populations), 'string')}, {label}) - 1) AS _number")
 
-    cells = slots.cells(rows, ["_row", *rests.values()], columns, "_first").selectExpr(
+    cells = slots.cells(rows, ["_row", *rests.values()], columns, "_number").selectExpr(
         "_row",
         "_measure",
         "_value",
@@ -61,10 +60,10 @@ def with_percentiles(
         *(F.expr(f"max(IF(_measure = {at}, _percentile, NULL)) AS _untied{at}") for at in range(len(columns)))
     )
     percentiles = (
-        f"coalesce(_untied{at}, {slots.tied_percentile(column, f'_first + {at}')}) AS {name}"
+        f"coalesce(_untied{at}, {slots.tied_percentile(column, at, len(columns))}) AS {name}"
         for at, (name, column) in enumerate(measures.items())
     )
-    kept = (f"`{name}`" for name in rows.columns if name not in ("_row", "_first", *rests.values()))
+    kept = (f"`{name}`" for name in rows.columns if name not in ("_row", "_number", *rests.values()))
     return rows.join(sorted_out, "_row", "left").selectExpr(*kept, *percentiles)
 
 
@@ -141,11 +140,12 @@ class _Slots:
         # A later filter can't be pushed past a generator. It would take a copy of each step into the next.
         return searched.selectExpr(*rows.columns, f"explode(array(_at0)) AS {name}")
 
-    def cells(self, rows: DataFrame, keep: list[str], columns: list[str], first_series: str = "0") -> DataFrame:
-        """One row per input row and measure, with the measure's number, value and slot."""
+    def cells(self, rows: DataFrame, keep: list[str], columns: list[str], population: str = "0") -> DataFrame:
+        """One row per input row and measure, with the measure's number, value and slot. ``population`` is a number."""
         values = ", ".join(f"double(`{column}`)" for column in columns)
         exploded = f"posexplode(array({values})) AS (_measure, _value)"
-        return self.search(rows.selectExpr(*keep, f"{first_series} AS _first", exploded), "_value", "_first + _measure")
+        cells = rows.selectExpr(*keep, f"{population} * {len(columns)} AS _first", exploded)
+        return self.search(cells, "_value", "_first + _measure")
 
     def count(self, cells: DataFrame) -> None:
         """Find each slot's size, the rows ``below`` it, its ``population``, and the percentile of its middle."""
@@ -158,13 +158,13 @@ class _Slots:
         figures = zip(self.below, self.sizes, self.population)
         self.middles = [(below + (size + 1) / 2) / population * 100 for below, size, population in figures]
 
-    def tied_percentile(self, value: str, series: str) -> str:
-        """SQL for the percentile of a value that is a cut point. The most common ones are tried first."""
-        tied = [range(start + 1, end, 2) for start, end in pairwise(self._starts)]
+    def tied_percentile(self, value: str, measure: int, measures: int) -> str:
+        """SQL for the percentile of a cut point of the population ``_number``. The most common are tried first."""
+        tied = [range(start + 1, end, 2) for start, end in pairwise(self._starts)][measure::measures]
         tied = [sorted(own, key=self.sizes.__getitem__, reverse=True) for own in tied]
         cuts = _literal([[self._edges[slot - 1] for slot in own] for own in tied], "array<double>")
         middles = _literal([[self.middles[slot] for slot in own] for own in tied], "array<double>")
-        return f"get({middles}[{series}], int(array_position({cuts}[{series}], double(`{value}`))) - 1)"
+        return f"get({middles}[_number], int(array_position({cuts}[_number], double(`{value}`))) - 1)"
 
 
 def _sample_share(stored: DataFrame) -> float:

@@ -96,7 +96,7 @@ def _update_history(
 ) -> DataFrame:
     """Merge what is outstanding, then upsert what ``build`` makes of the winners that the history hasn't seen."""
     deliveries = dict(zip(sources, read_tables(store.spark, data_dir, *(source.table for source in sources))))
-    marks = {source: quarter_marks([rows]) for source, rows in deliveries.items()}
+    marks = {source: quarter_marks(store, source.table.name, [rows]) for source, rows in deliveries.items()}
     seen = {source: f"{source.table.name}_in_{history.name}" for source in sources}
 
     def unseen(source: Versioning) -> list[str]:

@@ -24,7 +24,7 @@ def score_each_quarter(filings: Filings) -> DataFrame:
 
 def backfill_scores(store: Store, filings: Filings, rerun: Collection[str] = (), quarters_per_commit: int = 8) -> None:
     """Score the quarters whose input is new or has changed, and those named in ``rerun``. Others stay untouched."""
-    marks, scored = quarter_marks(filings), store.progress.get("scored_input", {})
+    marks, scored = quarter_marks(store, "filings", filings), store.progress.get("scored_input", {})
     pending = sorted({*changed_quarters(marks, scored), *rerun})
     while pending or SCORE_HISTORY not in store:
         quarters, pending = pending[:quarters_per_commit], pending[quarters_per_commit:]

@@ -23,7 +23,7 @@ def post_changed_quarters(store: Store, filings: Filings) -> None:
 
     Later quarters are posted again from their stored summaries, and earlier ones stay untouched.
     """
-    marks, posted = quarter_marks(filings), store.progress.get("posted_input", {})
+    marks, posted = quarter_marks(store, "filings", filings), store.progress.get("posted_input", {})
     changed = changed_quarters(marks, posted)
     if not changed and QUARTER_BOOKS.ledger in store:
         return

@@ -53,7 +53,7 @@ def sketch_owners(owners: DataFrame) -> DataFrame:
 
 def update_sketches(store: Store, owners: DataFrame) -> DataFrame:
     """Sketch the quarters whose input is new or has changed, and return all sketches."""
-    marks, sketched = quarter_marks([owners]), store.progress.get("sketched_input", {})
+    marks, sketched = quarter_marks(store, "owners", [owners]), store.progress.get("sketched_input", {})
     quarters = changed_quarters(marks, sketched)
     if quarters or OWNER_SKETCHES not in store:
         store.replace(OWNER_SKETCHES, sketch_owners(owners.where(F.col("archive_quarter").isin(quarters))), quarters)

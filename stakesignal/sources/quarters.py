@@ -6,31 +6,77 @@ the places in them, that the quarter's rows came from. Adding, rewriting or remo
 the marks of just the quarters that it has rows of.
 """
 
-from collections.abc import Iterable, Mapping
+import json
+import re
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from hashlib import sha256
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakesignal.sources.store import Store
 from stakesignal.sources.tables import MissingColumnError
 
 _ORIGIN = ("file_path", "file_size", "file_modification_time", "row_index")
+_NOTHING_KNOWN = {"files": None, "until": -(2**62), "marks": {}}
+# How Hadoop spells the status of a file.
+_FILE_STATUS = re.compile(r"path=(.*?); isDirectory=false; length=(\d+);.*? modification_time=(-?\d+)")
 
 
-def quarter_marks(tables: Iterable[DataFrame]) -> dict[str, int]:
-    """The mark of each quarter in tables that are read straight from Parquet. Only the labels are scanned."""
+class _File(NamedTuple):
+    written_at: int
+    path: str
+    size: int
 
-    def origins(rows: DataFrame) -> DataFrame:
-        identity = [f"_metadata.{name}" for name in _ORIGIN] if rows.inputFiles() else rows.columns
-        return rows.select("archive_quarter", F.xxhash64(*identity).alias("origin"))
 
-    by_quarter = reduce(DataFrame.union, map(origins, tables)).groupBy("archive_quarter")
-    marks = dict(by_quarter.agg(F.xxhash64(F.bit_xor("origin"), F.count("*"))).collect())
+def quarter_marks(store: Store, name: str, tables: Sequence[DataFrame]) -> dict[str, int]:
+    """The mark of each quarter in tables that are read straight from Parquet. Only the labels are scanned.
+
+    The findings go into the store's progress under ``name``. If the files that they cover are still the
+    same next time, only those that were written since are read.
+    """
+    listings, survey = list(map(_listing, tables)), f"{name}_survey"
+    files = sorted(chain(*listings)) if all(listings) else []
+    known = store.progress.get(survey, _NOTHING_KNOWN)
+    if known["files"] != _digest([file for file in files if file.written_at <= known["until"]]):
+        known = _NOTHING_KNOWN
+    marks = dict(known["marks"])
+    if known["files"] != _digest(files):
+        origins = reduce(DataFrame.union, (_origins(rows, known["until"]) for rows in tables))
+        for quarter, mark in origins.groupBy("archive_quarter").agg(F.bit_xor("origin")).collect():
+            marks[quarter] = marks.get(quarter, 0) ^ mark
     if None in marks:
         raise MissingColumnError("this job needs archive_quarter on every row")
+    if files:
+        store.progress[survey] = {"files": _digest(files), "until": files[-1].written_at, "marks": dict(marks)}
     return marks
 
 
+def _origins(rows: DataFrame, written_after: int) -> DataFrame:
+    """Each row's quarter, and a hash of where it lies. Spark leaves older files out when it plans the scan."""
+    if not rows.inputFiles():
+        return rows.groupBy(*rows.columns).count().select("archive_quarter", F.xxhash64("*").alias("origin"))
+    origin = F.xxhash64(*(f"_metadata.{name}" for name in _ORIGIN)).alias("origin")
+    dated = rows.select("archive_quarter", origin, F.unix_millis("_metadata.file_modification_time").alias("at"))
+    return dated.where(F.col("at") > written_after).drop("at")
+
+
+def _listing(rows: DataFrame) -> list[_File]:
+    """The files of a scan as Spark has listed them, which are the ones that it will read."""
+    if not rows.inputFiles():
+        return []
+    index = rows._jdf.queryExecution().analyzed().collectLeaves().head().relation().location()
+    found = _FILE_STATUS.findall(index.allFiles().toString())
+    return [_File(int(written_at), path, int(size)) for path, size, written_at in found]
+
+
+def _digest(files: list[_File]) -> str:
+    return sha256(json.dumps(files).encode()).hexdigest()
+
+
 def changed_quarters(marks: Mapping[str, int], consumed: Mapping[str, int]) -> list[str]:
     """The quarters that are new or different since the ``consumed`` marks were taken, oldest first.
 

@@ -1,5 +1,6 @@
 """Jobs that keep state between runs: replays, stops and quarters that arrive out of order."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -12,6 +13,7 @@ from stakesignal.plans.scoring.ledger import QUARTER_BOOKS, RECORD_MEASURES
 from stakesignal.plans.scoring.rollup import RESTS
 from stakesignal.plans.trends import periods, refresh, sketches
 from stakesignal.schemas import SUBMISSIONS, TRANSACTIONS
+from stakesignal.sources.quarters import quarter_marks
 from stakesignal.sources.store import Store
 from stakesignal.sources.tables import read_filings, read_table
 from tests.support import add_file, assert_matches_definition, at, header, line, owner, tuples, write_tables
@@ -134,6 +136,28 @@ def test_resumed_jobs_equal_fresh_runs_whichever_quarter_grows(spark, data_dir,
     deliver(("B", 12, at(days=-100)))
 
 
+def test_only_new_files_are_read_to_tell_which_quarters_changed(spark, data_dir, output, tmp_path, plans):
+    def marks(store: Store) -> dict[str, int]:
+        return quarter_marks(store, "lines", [read_table(spark, data_dir, TRANSACTIONS)])
+
+    store, parts = Store(spark, output), tmp_path / "data" / "nonderiv_trans.parquet"
+    add_file(tmp_path / "data", "nonderiv_trans", [line("B", 5, "S", "1", "1")])
+    first = marks(store)
+    plans.clear()
+    assert marks(store) == first and not plans
+
+    add_file(tmp_path / "data", "nonderiv_trans", [line("B", 6, "S", "1", "1", received_at=SPRING)])
+    fresh, old = marks(Store(spark)), parts / "part-0001.parquet"
+    # An old file is made unreadable on purpose, behind its size and date, to show that it isn't opened.
+    content, status = old.read_bytes(), old.stat()
+    old.write_bytes(bytes(len(content)))
+    os.utime(old, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert marks(store) == fresh and fresh["2025q1"] == first["2025q1"] and fresh["2025q2"] != first["2025q2"]
+
+    old.write_bytes(content)
+    assert marks(store) == marks(Store(spark)) != fresh
+
+
 def test_quarantined_and_accepted_lines_make_up_the_input(spark, data_dir, output):
     deliveries.transaction_quarantine(spark, data_dir, output)
     store = Store(spark, output)
