@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakesignal.operators.lineage import materialize
 from stakesignal.session import shuffle_partitions
 
 # A key is hot if a sample of this share of the rows holds it this often. Only the hottest are salted.

@@ -38,9 +38,9 @@ def quarter_marks(store: Store, name: str, tables: Sequence[DataFrame]) -> dict[
     The findings go into the store's progress under ``name``. If the files that they cover are still the
     same next time, only those that were written since are read.
     """
-    listings, survey = list(map(_listing, tables)), f"{name}_survey"
+    listings, entry = list(map(_listing, tables)), f"{name}_scanned"
     files = sorted(chain(*listings)) if all(listings) else []
-    known = store.progress.get(survey, _NOTHING_KNOWN)
+    known = store.progress.get(entry, _NOTHING_KNOWN)
     if known["files"] != _digest([file for file in files if file.written_at <= known["until"]]):
         known = _NOTHING_KNOWN
     marks = dict(known["marks"])
@@ -51,7 +51,7 @@ def quarter_marks(store: Store, name: str, tables: Sequence[DataFrame]) -> dict[
     if None in marks:
         raise MissingColumnError("this job needs archive_quarter on every row")
     if files:
-        store.progress[survey] = {"files": _digest(files), "until": files[-1].written_at, "marks": dict(marks)}
+        store.progress[entry] = {"files": _digest(files), "until": files[-1].written_at, "marks": dict(marks)}
     return marks
 
 
