@@ -7,7 +7,6 @@ from stakesignal.llm.collocations import mine_collocations
 from stakesignal.llm.corpus import id_remainder, read_corpus_table
 from stakesignal.llm.decontamination import flag_contaminated
 from stakesignal.llm.exact_dedup import exact_duplicates
-from stakesignal.llm.hard_negatives import mine_hard_negatives
 from stakesignal.llm.html_extraction import extract_articles
 from stakesignal.llm.identifiers import RECOGNIZERS
 from stakesignal.llm.language_id import identify_languages, train_language_model
