@@ -20,8 +20,9 @@ BLOCK_BYTES = 4 << 20
 
 PIECE_BREAKS, WORD_BREAKS = b".,;:!?\n\v\f\r", b" \t"
 
-_ENDS_PIECE = np.isin(np.arange(256), list(PIECE_BREAKS))
-_IN_WORD = ~np.isin(np.arange(256), list(PIECE_BREAKS + WORD_BREAKS))
+# Tables that translate each byte to 1 or 0.
+_ENDS_PIECE = bytes(code in PIECE_BREAKS for code in range(256))
+_IN_WORD = bytes(code not in PIECE_BREAKS + WORD_BREAKS for code in range(256))
 
 
 class Occurrences(NamedTuple):
@@ -76,26 +77,30 @@ def word_blocks(langs: pa.Array, texts: pa.Array) -> Iterator[Occurrences]:
 
 
 def _words(langs: pa.Array, texts: list[bytes]) -> Occurrences:
-    chars = np.frombuffer(b"\n".join([b"", *texts, b""]).lower(), np.uint8)
-    inside = _IN_WORD[chars]
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    chars = b"\n".join([b"", *texts, b""]).lower()
+    inside = np.frombuffer(chars.translate(_IN_WORD), bool)
+    edges = np.flatnonzero(inside[1:] != inside[:-1]).astype(np.int32) + 1
     starts, ends = edges[0::2], edges[1::2]
-    buffers = [None, pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(chars[inside])]
+    buffers = [None, pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(np.frombuffer(chars, np.uint8)[inside])]
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
 
-    first_words = np.unique(np.searchsorted(starts, np.flatnonzero(_ENDS_PIECE[chars])))
-    piece = np.repeat(np.arange(len(first_words) - 1), np.diff(first_words))
+    breaks = np.flatnonzero(np.frombuffer(chars.translate(_ENDS_PIECE), bool))
+    first_words = np.searchsorted(starts, breaks.astype(np.int32)).astype(np.int32)
+    first_words = first_words[np.diff(first_words, prepend=-1) > 0]
+    piece = np.repeat(np.arange(len(first_words) - 1, dtype=np.int32), np.diff(first_words))
     words_per_text = np.diff(np.searchsorted(starts, offsets_of(np.array([len(text) + 1 for text in texts]))))
     langs = langs.dictionary_encode()
     lang = np.repeat(langs.indices.to_numpy(), words_per_text)
     groups = _pairs(lang, langs.dictionary, words.indices.to_numpy(), words.dictionary.cast(pa.binary()))
-    return Occurrences(piece, np.arange(len(piece)) - first_words[piece], *groups)
+    return Occurrences(piece, np.arange(len(piece), dtype=np.int32) - first_words[piece], *groups)
 
 
 def _pairs(head: np.ndarray, heads: pa.Array, tail: np.ndarray, tails: pa.Array) -> tuple[np.ndarray, pa.Table]:
     """Number the distinct pairs of two columns, each given as indexes into its values."""
     width = max(len(tails), 1)
     pairs = pa.array(head.astype(np.int64) * width + tail).dictionary_encode()
+    # The hash table was a worker's largest allocation, and Arrow would hold on to it.
+    pa.default_memory_pool().release_unused()
     head, tail = np.divmod(pairs.dictionary.to_numpy(), width)
     return pairs.indices.to_numpy(), pa.table({"head": heads.take(head), "tail": tails.take(tail)})
 
