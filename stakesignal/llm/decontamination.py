@@ -10,7 +10,7 @@ few beyond it are found through each item's rarest shingles, around which every
 
 Words are runs of letters and digits in lower case, so spacing, case and punctuation hide nothing.
 The documents are read once and never shuffled. The benchmark reaches the executors as files in the
-shared folder, without passing through the driver, and takes about 50 bytes a word in each worker.
+shared folder, without ever being collected, and takes about 50 bytes a word in each worker.
 """
 
 from collections import defaultdict
@@ -38,6 +38,9 @@ FEATURE_WORDS = 2
 # An item that is longer than its window size is indexed at up to so many evenly spaced offsets.
 WINDOWS_PER_ITEM = 3
 
+# A table of this size tells at a glance which of a text's shingles no item has.
+_SIEVE_SLOTS = 1 << 22
+
 _MATCH = pa.struct({"item": pa.int64(), "start": pa.int64(), "end": pa.int64(), "similarity": pa.float64()})
 _MATCHES = "array<struct<item: bigint, start: bigint, end: bigint, similarity: double>>"
 
@@ -186,6 +189,10 @@ class _Matcher:
             self.fingerprints[size] = np.array([entry[0] for entry in sized])
             self.origins[size] = np.array([entry[1:] for entry in sized]).T
         self.anchors = AnchorIndex(((item.shingles, item.weights) for item in self.items), search.min_similarity)
+        self.lengths = np.array([len(item.words) for item in self.items], np.int64)
+        self.sieve = np.zeros(_SIEVE_SLOTS, bool)
+        for item in self.items:
+            self.sieve[item.shingles % _SIEVE_SLOTS] = True
 
     @property
     def _least_words(self) -> int:
@@ -194,8 +201,10 @@ class _Matcher:
     def match(self, texts: list[bytes]) -> pa.Array:
         words = Words(texts, fold_letter_or_digit)
         matches: list[list[tuple]] = [[] for _ in texts]
-        near = list(self._verified(words))
-        beyond = self._remaining(words, near) if self.search.exhaustive else ()
+        shingles = run_hashes(words.hashes, self.search.shingle_words)
+        possible = np.flatnonzero(self.sieve.take(shingles.view(np.int64) & (_SIEVE_SLOTS - 1)))
+        near = list(self._verified(words, shingles, possible))
+        beyond = self._remaining(words, shingles, possible, near) if self.search.exhaustive else ()
         for text, item, first, last, similarity in (*self._short_items(words), *near, *beyond):
             origin = words.text_starts[text]
             matches[text].append((item.key, words.starts[first] - origin, words.ends[last] - origin, similarity))
@@ -231,10 +240,14 @@ class _Matcher:
             found.append(np.array([items, texts, starts - offsets])[:, within_text])
         return np.unique(np.hstack(found).T, axis=0)
 
-    def _verified(self, words: Words) -> Iterator[_Occurrence]:
+    def _verified(self, words: Words, shingles: np.ndarray, possible: np.ndarray) -> Iterator[_Occurrence]:
         """The occurrences that have a window within the radius. Those of an item don't overlap."""
         width, taken_until = self.search.shingle_words, defaultdict(int)
-        for number, text, start in self._candidates(words).tolist():
+        candidates = self._candidates(words)
+        # Most windows are near by chance, and stand where no shingle of any item is possible.
+        starts, reach = candidates[:, 2], 2 * self.lengths[candidates[:, 0]]
+        has_shingles = np.searchsorted(possible, starts - reach) < np.searchsorted(possible, starts + reach)
+        for number, text, start in candidates[has_shingles].tolist():
             item = self.items[number]
             # A near window may be a few words off, and inserted words stretch a copy.
             length, slack = len(item.words), item.slack
@@ -242,7 +255,7 @@ class _Matcher:
                 continue
             low = max(start - slack, words.offsets[text], taken_until[number])
             high = min(start + 2 * length, words.offsets[text + 1])
-            places = sorted_positions(item.shingles, run_hashes(words.hashes[low:high], width))
+            places = sorted_positions(item.shingles, shingles[low : max(high - width + 1, low)])
             opening = np.flatnonzero(places < len(item.shingles))[:1].sum()
             shared, seen_at = np.unique(places[: opening + length - width + 1 + slack], return_index=True)
             shared, seen_at = shared[shared < len(item.shingles)], seen_at[shared < len(item.shingles)]
@@ -251,14 +264,16 @@ class _Matcher:
                 taken_until[number] = low + seen_at.max() + width
                 yield text, item, low + seen_at.min(), taken_until[number] - 1, similarity
 
-    def _remaining(self, words: Words, known: list[_Occurrence]) -> Iterator[_Occurrence]:
+    def _remaining(
+        self, words: Words, shingles: np.ndarray, possible: np.ndarray, known: list[_Occurrence]
+    ) -> Iterator[_Occurrence]:
         """All further occurrences, however far their fingerprints are from the item's."""
-        shingles, taken = run_hashes(words.hashes, self.search.shingle_words), defaultdict(list)
+        taken = defaultdict(list)
         for _, item, first, last, _ in known:
             taken[item].append((first, last))
-        for number, anchors in self.anchors.search(shingles):
+        for number, anchors in self.anchors.search(shingles[possible]):
             item = self.items[number]
-            yield from self._around(anchors, item, words, shingles, taken[item])
+            yield from self._around(possible[anchors], item, words, shingles, taken[item])
 
     def _around(
         self, anchors: np.ndarray, item: _Item, words: Words, shingles: np.ndarray, taken: list[tuple[int, int]]

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from stakesignal.llm.arrays import bit_matrix, expand_ranges, flip_masks, offsets_of, pack_bits
+from stakesignal.llm.arrays import bit_matrix, flip_masks, pack_bits
 
 BLOCKS, BLOCK_BITS = 4, 16
 
@@ -45,7 +45,7 @@ class MultiIndex:
         self._tables = []
         for values in _blocks(fingerprints):
             order, counts = np.argsort(values, kind="stable"), np.bincount(values, minlength=1 << BLOCK_BITS)
-            self._tables.append((order, fingerprints.take(order), counts, counts.cumsum()))
+            self._tables.append((order, fingerprints.take(order, mode="wrap"), counts, counts.cumsum()))
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The indexes of the query and the entry of every pair within the radius. A pair may come once per block."""
@@ -60,7 +60,7 @@ class MultiIndex:
                 places = np.repeat(ends.take(keys) - reached, lengths) + np.arange(reached[-1])
                 query_ends = reached[len(masks) - 1 :: len(masks)]
                 asked = np.repeat(queries[first : first + step], np.diff(query_ends, prepend=0))
-                close = np.flatnonzero(np.bitwise_count(asked ^ posted.take(places)) <= self.radius)
+                close = np.flatnonzero(np.bitwise_count(asked ^ posted.take(places, mode="wrap")) <= self.radius)
                 pairs.append([first + np.searchsorted(query_ends, close, "right"), order.take(places.take(close))])
         return tuple(np.hstack(pairs))
 
