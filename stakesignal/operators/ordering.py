@@ -17,8 +17,8 @@ MICROS_PER_BLOCK = 10_000_000
 # The winners of this many heats meet in the next one, so a task sorts at most this many lists of a group.
 HEATS_MERGED = 16
 
-# For working on numbered rows: a group of ten billion has a million such blocks.
-ROWS_PER_BLOCK = 10_000
+# Rows meet their predecessors in blocks of this size, at the cost of one copied row each.
+ROWS_PER_BLOCK = 1000
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "list_position") -> DataFrame:
@@ -118,6 +118,11 @@ def running(
     )
 
 
+def even_block_width(numbered: DataFrame) -> int:
+    """For ``running`` over ``number_rows``: as many rows in a block as there are blocks, so neither level is large."""
+    return math.isqrt(numbered.count()) + 1
+
+
 def with_sessions(days: DataFrame, by: Sequence[str], first: str, last: str, max_gap: int) -> DataFrame:
     """Add ``session_start`` and ``session_end`` to rows that each sum up one day of a group.
 

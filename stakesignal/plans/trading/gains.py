@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stakesignal.functions.money import AMOUNT_TYPE
 from stakesignal.operators.lineage import materialize, release, scratch_scope
-from stakesignal.operators.ordering import ROWS_PER_BLOCK, number_rows, running
+from stakesignal.operators.ordering import even_block_width, number_rows, running
 from stakesignal.plans.history.versions import History
 from stakesignal.plans.trading.balances import POSITION, TRADE_ORDER, position_trades
 from stakesignal.rules import SALE
@@ -72,13 +72,14 @@ def _stretches(trades: DataFrame) -> DataFrame:
     were so far is the ``shortfall``: the lowest that the position's running balance has been.
     """
     numbered = number_rows(trades, [*POSITION, *TRADE_ORDER], "place")
+    width = even_block_width(numbered)
     moves = numbered.withColumn("change", F.col("share_change").cast(AMOUNT_TYPE))
     moves = moves.withColumns({"acquired": F.expr("greatest(change, 0)"), "balance": F.col("change")})
-    sums = materialize(running(moves, POSITION, "place", ROWS_PER_BLOCK, {"acquired": F.sum, "balance": F.sum}))
+    sums = materialize(running(moves, POSITION, "place", width, {"acquired": F.sum, "balance": F.sum}))
     before = sums.withColumn("shortfall", F.expr("balance - change"))
     first_unused = "acquired - (balance - change) + shortfall"
     stretches = materialize(
-        running(before, POSITION, "place", ROWS_PER_BLOCK, {"shortfall": F.min})
+        running(before, POSITION, "place", width, {"shortfall": F.min})
         .withColumn("start", F.expr(f"IF(share_change > 0, acquired - change, {first_unused})"))
         .selectExpr(*trades.columns, "start", "least(start + abs(change), acquired) AS end")
     )
@@ -97,7 +98,7 @@ def _overlaps(lots: DataFrame, sales: DataFrame) -> DataFrame:
     )
     swept = number_rows(starts.where("start < end").drop("end"), [*POSITION, "start"], "place")
     return (
-        running(swept, POSITION, "place", ROWS_PER_BLOCK, {"lot": F.max, "sale": F.max})
+        running(swept, POSITION, "place", even_block_width(swept), {"lot": F.max, "sale": F.max})
         .where("start < lot.end AND start < sale.end")
         .selectExpr("rptownercik", "sale.*", "lot.price AS lot_price", "least(lot.end, sale.end) - start AS drawn")
     )

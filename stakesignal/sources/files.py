@@ -35,8 +35,14 @@ class Folder:
         return sorted(name for name in found if not name.startswith((".", "_")))
 
     def read_text(self, name: str, most_bytes: int = 2**31 - 1) -> str:
-        stream = self._system.open(self._new_path(self._handle, name))
+        """The start of a file, unpacked if its name ends in that of a codec, such as ``.gz``."""
+        path = self._new_path(self._handle, name)
+        stream = self._system.open(path)
         try:
+            if not name.endswith((".json", ".csv")):
+                codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+                codec = codecs(self._system.getConf()).getCodec(path)
+                stream = stream if codec is None else codec.createInputStream(stream)
             return bytes(stream.readNBytes(most_bytes)).decode(errors="replace")
         finally:
             stream.close()

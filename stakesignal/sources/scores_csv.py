@@ -96,6 +96,6 @@ def _csv_files(spark: SparkSession, path: str) -> list[str]:
         return store.files(SCORES_CSV)
     if store.folder.is_file():
         return [path]
-    if files := [f"{store.folder.path}/{name}" for name in store.folder.names() if name.endswith(".csv")]:
+    if files := [f"{store.folder.path}/{name}" for name in store.folder.names() if ".csv" in name]:
         return files
     raise FileNotFoundError(f"there is no scored CSV at {path}")

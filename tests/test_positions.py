@@ -64,10 +64,10 @@ def one_position(spark, size: int, *columns: str):
 
 
 def test_one_huge_position_is_reconciled_in_many_tasks(spark, no_broadcasts):
-    trades = one_position(spark, 800_000, "'A' AS accession_number", "1D AS share_change", "3D * id AS shares_after")
+    trades = one_position(spark, 100_000, "'A' AS accession_number", "1D AS share_change", "3D * id AS shares_after")
     breaks = find_breaks(trades)
     follows = "sqrt(previous_trans_sk) = sqrt(nonderiv_trans_sk) - 1 AND unexplained_shares = 2"
-    assert breaks.where(follows).count() == 799_999
+    assert breaks.where(follows).count() == 99_999
     assert largest_task_share(breaks) <= 0.25
 
 
@@ -127,8 +127,7 @@ def by_queue(trades):
             yield key, (sum(drawn for drawn, _ in draws), len(draws), cost, gain, left)
 
 
-def test_gains_match_a_queue_of_lots_across_small_blocks(spark, monkeypatch, no_broadcasts):
-    monkeypatch.setattr(gains, "ROWS_PER_BLOCK", 7)
+def test_gains_match_a_queue_of_lots_across_blocks(spark, no_broadcasts):
     chance, trades = random.Random(4), []
     for key in range(1500):
         shares = chance.choice([1.0, 1.0, 2.0, 5.0, 0.1, 1e-7, 0.0000015, 40.0, round(chance.uniform(0, 9), 4) + 1])

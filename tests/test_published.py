@@ -1,6 +1,7 @@
 """The dashboard is served from a scored CSV alone, and other tools find that CSV without Spark."""
 
 import csv
+import gzip
 import io
 import subprocess
 import sys
@@ -72,8 +73,9 @@ def test_loaded_scores_answer_many_screens_without_their_csv(spark, tmp_path):
     assert [row.detail for row in empty.orderBy("list_position").collect()] == ["0", "0", "0", "N/A"]
 
 
-def test_parts_may_differ_in_line_ends_column_order_and_further_columns(spark, tmp_path):
-    write_csv(tmp_path / "a.csv", RECORDS[:1], ["note", *reversed(SCORED_COLUMNS)])
+def test_parts_may_differ_in_line_ends_columns_and_compression(spark, tmp_path):
+    write_csv(tmp_path / "a.txt", RECORDS[:1], ["note", *reversed(SCORED_COLUMNS)])
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress((tmp_path / "a.txt").read_bytes()))
     write_csv(tmp_path / "b.csv", RECORDS[1:], line_end="\r\n", encoding="utf-8-sig")
     loaded = load_scores_csv(spark, str(tmp_path))
     assert loaded.schema == SCORES_SCHEMA and tuples(loaded) == tuples(row.values() for row in RECORDS)
