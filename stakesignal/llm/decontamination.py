@@ -1,9 +1,9 @@
 """Finding benchmark items inside documents, with SimHash fingerprints of item-sized windows.
 
-Every window of every document is fingerprinted at each size that an item needs, and the items are
-looked up in a multi-index of those windows, a megabyte of text at a time. A hit within the radius is
-verified by an exact similarity: the share of the item's shingle weight that the document has at that
-place. A shingle weighs less the more items share it, so that a common template doesn't count as a leak.
+Every window of every document is fingerprinted at each size that an item needs, and looked up in a
+multi-index of the items. A hit within the radius is verified by an exact similarity: the share of
+the item's shingle weight that the document has at that place. A shingle weighs less the more items
+share it, so that a common template doesn't count as a leak.
 
 No radius holds every copy that is similar enough, since an edit moves a fingerprint by chance. The
 few beyond it are found through each item's rarest shingles, around which every possible start is measured.
@@ -184,9 +184,9 @@ class _Matcher:
             size = search.window_size(len(features))
             for offset in np.unique(np.linspace(0, len(features) - size, WINDOWS_PER_ITEM, dtype=int)):
                 entries[size].append((simhash(features[offset : offset + size]), number, offset))
-        self.fingerprints, self.origins = {}, {}
+        self.indexes, self.origins = {}, {}
         for size, sized in entries.items():
-            self.fingerprints[size] = np.array([entry[0] for entry in sized])
+            self.indexes[size] = MultiIndex(np.array([entry[0] for entry in sized]), search.radius)
             self.origins[size] = np.array([entry[1:] for entry in sized]).T
         self.anchors = AnchorIndex(((item.shingles, item.weights) for item in self.items), search.min_similarity)
         self.lengths = np.array([len(item.words) for item in self.items], np.int64)
@@ -223,15 +223,14 @@ class _Matcher:
         """Sorted rows of an item, a text, and the word at which a window within the radius puts the item's start."""
         found, features = [np.empty((3, 0), np.int64)], run_hashes(words.hashes, FEATURE_WORDS)
         windows = defaultdict(list)
-        for size, _, fingerprints in window_fingerprints(features, self.fingerprints):
+        for size, _, fingerprints in window_fingerprints(features, self.indexes):
             windows[size].append(fingerprints)
         lengths = np.diff(words.offsets) - FEATURE_WORDS + 1
-        for size, wanted in self.fingerprints.items():
+        for size, index in self.indexes.items():
             # A text that is a little shorter than a window can still be most of an item, and is its own window.
             short = np.flatnonzero((self.search.min_similarity * size <= lengths) & (lengths < size))
             wholes = np.array([simhash(features[words.offsets[text] :][: lengths[text]]) for text in short], np.uint64)
-            index = MultiIndex(np.concatenate([wholes, *windows.pop(size, [])]), self.search.radius)
-            entries, hits = index.search(wanted)
+            hits, entries = index.search(np.concatenate([wholes, *windows.pop(size, [])]))
             (items, offsets), starts = self.origins[size][:, entries], hits - len(short)
             own = short[hits[starts < 0]]
             found.append(np.array([items[starts < 0], own, words.offsets[own]]))

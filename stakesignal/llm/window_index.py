@@ -4,12 +4,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from stakesignal.llm.arrays import bit_matrix, flip_masks, pack_bits
+from stakesignal.llm.arrays import bit_matrix, expand_ranges, flip_masks, offsets_of, pack_bits
 
 BLOCKS, BLOCK_BITS = 4, 16
 
+# An index keeps at most so many postings, of 13 bytes each. The pairs found are the same for any number.
+MAX_POSTINGS = 1 << 19
+
 # So many windows' counters, or the candidates of so many probes, fit the processor's cache.
-_WINDOWS_AT_ONCE = _PROBES_AT_ONCE = 8192
+_WINDOWS_AT_ONCE, _PROBES_AT_ONCE = 8192, 32768
 
 
 def window_fingerprints(features: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -36,34 +39,67 @@ class MultiIndex:
     """Fingerprints indexed by each of their four blocks of bits (Norouzi et al., CVPR 2012).
 
     The blocks' own radii sum to ``radius - 3``, so a fingerprint within the radius is within one
-    block's, and a search probes all block values that near. The index is no larger than four copies of
-    its fingerprints, and is built by four radix sorts.
+    block's. A few entries are posted under all block values that near, and a search is then one lookup per
+    block. For many, that would take too much memory, so each search posts its queries and the entries probe.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
-        self.radius = radius
-        self._tables = []
-        for values in _blocks(fingerprints):
-            order, counts = np.argsort(values, kind="stable"), np.bincount(values, minlength=1 << BLOCK_BITS)
-            self._tables.append((order, fingerprints.take(order, mode="wrap"), counts, counts.cumsum()))
+        self.fingerprints, self.radius, self._values = fingerprints, radius, _blocks(fingerprints)
+        self._masks = [flip_masks(BLOCK_BITS, (radius - block) // BLOCKS) for block in range(min(BLOCKS, radius + 1))]
+        self._tables = None
+        if len(fingerprints) * sum(map(len, self._masks)) <= MAX_POSTINGS:
+            self._tables = [_Postings(*self._near(block, slice(None))) for block in range(len(self._masks))]
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The indexes of the query and the entry of every pair within the radius. A pair may come once per block."""
+        if self._tables is None:
+            return self._search_posted(queries)
         pairs = [np.empty((2, 0), np.int64)]
-        for block, (values, (order, posted, counts, ends)) in enumerate(zip(_blocks(queries), self._tables)):
-            masks = flip_masks(BLOCK_BITS, (self.radius - block) // BLOCKS)
-            step = _PROBES_AT_ONCE // (len(masks) + 1) + 1
-            for first in range(0, len(queries) if len(masks) else 0, step):
-                keys = (values[first : first + step, None] ^ masks).ravel()
-                lengths = counts.take(keys)
-                reached = lengths.cumsum()
-                places = np.repeat(ends.take(keys) - reached, lengths) + np.arange(reached[-1])
-                query_ends = reached[len(masks) - 1 :: len(masks)]
-                asked = np.repeat(queries[first : first + step], np.diff(query_ends, prepend=0))
-                close = np.flatnonzero(np.bitwise_count(asked ^ posted.take(places, mode="wrap")) <= self.radius)
-                pairs.append([first + np.searchsorted(query_ends, close, "right"), order.take(places.take(close))])
+        for table, masks, values in zip(self._tables, self._masks, _blocks(queries)):
+            pairs += [(asked, found // len(masks)) for asked, found in table.probe(values, queries, self.radius)]
         return tuple(np.hstack(pairs))
 
+    def _search_posted(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Equal queries are posted once, so that a text that repeats itself makes no long list."""
+        order, pairs = np.argsort(queries), [np.empty((2, 0), np.int64)]
+        distinct, firsts, copies = np.unique(queries[order], return_index=True, return_counts=True)
+        for block, (masks, values) in enumerate(zip(self._masks, _blocks(distinct))):
+            table, step = _Postings(values, distinct), _PROBES_AT_ONCE // len(masks) + 1
+            for first in range(0, len(self.fingerprints), step):
+                near = table.probe(*self._near(block, slice(first, first + step)), self.radius)
+                pairs += [(found, first + asked // len(masks)) for asked, found in near]
+        found, entries = np.hstack(pairs)
+        owners, places = expand_ranges(firsts[found], copies[found])
+        return order[places], entries[owners]
+
+    def _near(self, block: int, entries: slice) -> tuple[np.ndarray, np.ndarray]:
+        """All values within a block's radius of some entries, each with its entry's fingerprint."""
+        masks = self._masks[block].astype(np.uint16)
+        return (self._values[block][entries, None] ^ masks).ravel(), np.repeat(self.fingerprints[entries], len(masks))
+
+
+class _Postings:
+    """Fingerprints in one list per block value."""
+
+    def __init__(self, values: np.ndarray, fingerprints: np.ndarray):
+        self._order = np.argsort(values, kind="stable").astype(np.int32)
+        self._fingerprints = fingerprints.take(self._order)
+        counts = np.bincount(values, minlength=1 << BLOCK_BITS)
+        self._occupied, self._starts = counts > 0, offsets_of(counts).astype(np.int32)
+        self._has_next = np.ones(len(values), bool)
+        self._has_next[self._starts[1:][self._occupied] - 1] = False
+
+    def probe(self, values: np.ndarray, fingerprints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """The indexes of the probe and the posting of each near pair. All probes walk down their lists in step."""
+        probes = np.flatnonzero(self._occupied.take(values))
+        places = self._starts.take(values.take(probes)).astype(np.int64)
+        while len(probes):
+            distances = np.bitwise_count(fingerprints.take(probes) ^ self._fingerprints.take(places))
+            if len(close := np.flatnonzero(distances <= radius)):
+                yield probes[close], self._order[places[close]]
+            going_on = np.flatnonzero(self._has_next.take(places))
+            probes, places = probes.take(going_on), places.take(going_on) + 1
+
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(fingerprints.view(np.uint16).reshape(-1, BLOCKS).T)

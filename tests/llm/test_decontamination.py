@@ -7,6 +7,7 @@ from math import log1p
 import numpy as np
 import pytest
 
+from stakesignal.llm import window_index
 from stakesignal.llm.decontamination import LeakSearch, drop_contaminated, flag_contaminated
 from stakesignal.llm.queries import benchmark_leaks
 from stakesignal.llm.window_index import MultiIndex, window_fingerprints
@@ -30,11 +31,13 @@ def test_sliding_fingerprints_match_counting_each_window(sizes):
         assert found[size] == ((2 * counts > size).astype(np.uint64) << places).sum(axis=1).tolist()
 
 
-@pytest.mark.parametrize("radius", [0, 2, 7, 9, 11])
-def test_multi_index_finds_every_fingerprint_within_the_radius(radius):
+@pytest.mark.parametrize("max_postings", [0, window_index.MAX_POSTINGS])
+@pytest.mark.parametrize("radius", [0, 2, 7, 9, 11, 14])
+def test_multi_index_finds_every_fingerprint_within_the_radius(radius, max_postings, monkeypatch):
+    monkeypatch.setattr(window_index, "MAX_POSTINGS", max_postings)
     picker = np.random.default_rng(radius)
     stored = picker.integers(0, 2**64, 60, dtype=np.uint64)
-    flips = [sum(1 << int(bit) for bit in picker.permutation(64)[: number % 14]) for number in range(3000)]
+    flips = [sum(1 << int(bit) for bit in picker.permutation(64)[: number % 17]) for number in range(3000)]
     queries = np.resize(stored, 3000) ^ np.array(flips, np.uint64)
     expected = np.argwhere(np.bitwise_count(queries[:, None] ^ stored) <= radius)
     assert set(zip(*MultiIndex(stored, radius).search(queries))) == set(map(tuple, expected))
