@@ -103,9 +103,9 @@ def link_filings(filings: Filings, owner_columns: Sequence[str] = (), issuer_col
     return join_summaries(summarize_filings(filings, (), owner_columns, issuer_columns))
 
 
-def measure(links: DataFrame, keys: Sequence[str], *more: str) -> DataFrame:
+def measure(links: DataFrame, keys: Sequence[str], *more: str, bands: Sequence[str] = ("band",)) -> DataFrame:
     """The nine measures with their ``RESTS``, and ``more`` SQL aggregates, for each group of links."""
-    banded = _sum_up(links, [*keys, "band"], "count(DISTINCT nullif(filing, '')) AS filing_count", *more)
+    banded = _sum_up(links, [*keys, *bands], "count(DISTINCT nullif(filing, '')) AS filing_count", *more)
     return money.rounded(banded, keys, *SUMS, rests=RESTS)
 
 

@@ -30,15 +30,14 @@ SCENARIOS = {
 def score_people(filings: Filings) -> DataFrame:
     """One score per owner name, over all the companies that it reports on."""
     links = materialize(link_filings(filings))
-    pair = ["person_name", "company_name"]
-    stakes = links.groupBy(*pair, "band").agg(money.total(TOTAL, times="copies").alias("terms"))
-    stakes = money.gather(stakes, pair, "terms").withColumn("stake", money.as_double("terms"))
-    largest_first = F.struct(-F.col("stake"), -money.rest("terms", "stake"), "company_name")
+    pair, bands = ["person_name", "company_name"], money.bands_in_use(links)
+    stakes = links.groupBy(*pair, *bands).agg(money.total(TOTAL, times="copies").alias("stake"))
+    stakes = money.rounded(stakes, pair, "stake", rests={"stake": "rest"})
     companies = stakes.groupBy("person_name").agg(
         F.expr("count(*) AS company_count"),
-        F.min_by("company_name", largest_first).alias("main_company"),
+        F.expr("min_by(company_name, struct(-stake, -rest, company_name)) AS main_company"),
     )
-    people = measure(links, ["person_name"]).join(companies, "person_name")
+    people = measure(links, ["person_name"], bands=bands).join(companies, "person_name")
     scores = score_records(people.withColumn("owner_type", classify.owner_type("person_name")))
     return scores.select("person_name", "owner_type", *MEASURES, "company_count", "main_company", SCORE, TIER)
 
@@ -62,7 +61,7 @@ def score_id_pairs(filings: Filings) -> DataFrame:
             F.expr("count_if(is_owner) AS name_count"),
         )
     )
-    pairs = measure(links, ID_PAIR).join(names, list(ID_PAIR))
+    pairs = measure(links, ID_PAIR, bands=money.bands_in_use(links)).join(names, list(ID_PAIR))
     scores = score_records(pairs.withColumn("owner_type", classify.owner_type("person_name")))
     return scores.select(*ID_PAIR, "person_name", "owner_type", "company_name", "name_count", *MEASURES, SCORE, TIER)
 

@@ -18,7 +18,7 @@ def spark() -> Iterator[SparkSession]:
         # No result may depend on the session's time zone, so the tests run in one that is far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         # The tests run thousands of tiny plans, for which the optimising compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
