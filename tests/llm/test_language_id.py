@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stakesignal.llm.arrays import GOLDEN, scramble
 from stakesignal.llm.crf import Lattice
-from stakesignal.llm.language_id import identify_languages, train_language_model
+from stakesignal.llm.language_id import FEATURE_SLOTS, identify_languages, train_language_model
 from stakesignal.llm.queries import document_languages
 from tests.llm.samples import ODD_ROWS, documents, prose
 
@@ -43,6 +44,35 @@ def test_forward_backward_matches_summing_over_all_label_sequences():
     assert lattice.expected_transitions() == pytest.approx(moves, abs=1e-4)
 
 
+def plain_shares(model, text: str) -> np.ndarray:
+    """Each language's expected share of the words, from features spelled out one by one."""
+
+    def hashed(piece: str) -> int:
+        polynomial = sum(ord(char) * int(GOLDEN) ** place for place, char in enumerate(piece)) % 2**64
+        return int(scramble(np.array([polynomial], np.uint64))[0])
+
+    def odds(word: str) -> np.ndarray:
+        affixes = [hashed(affix) for size in (1, 2, 3, 4) for affix in (word[:size], word[-size:])]
+        features = list(enumerate([hashed(word), codes.get(hashed(word), 0), *affixes]))
+        features += [(9 + size, hashed(word[at : at + size])) for size in (1, 2, 3) for at in range(len(word))]
+        return np.exp(sum(model.weights[(value + kind) % FEATURE_SLOTS].astype(float) for kind, value in features))
+
+    codes, moves = dict(zip(model.lexicon.tolist(), model.lexicon_codes.tolist())), np.exp(model.transitions)
+    steps, forward, backward = list(map(odds, text.lower().split())), [np.ones(3)], [np.ones(3)]
+    for early, late in zip(steps[:-1], steps[:0:-1]):
+        forward.append(forward[-1] * early @ moves / (forward[-1] @ early))
+        backward.append(moves @ (backward[-1] * late) / (backward[-1] @ late))
+    joint = np.array(forward) * steps * backward[::-1]
+    return (joint / joint.sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+def test_predictions_match_plain_features_and_a_plain_recurrence(spark, model):
+    texts = [f"{said('aa', seed, seed)} Ne ne {said('bb', seed, 9)} {said('cc', seed, seed % 5)}" for seed in range(20)]
+    for row in identify_languages(documents(spark, enumerate(texts)).coalesce(1), model).collect():
+        shares = plain_shares(model, row.text)
+        assert row.language[:2] == (model.languages[shares.argmax()], pytest.approx(shares.max(), abs=1e-4))
+
+
 def test_a_chain_that_never_forgets_carries_its_first_word_through_all_strips():
     emissions = np.zeros((5000, 2))
     emissions[0, 0] = np.log(3)
