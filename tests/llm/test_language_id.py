@@ -1,6 +1,5 @@
 """The languages here are made up for the tests."""
 
-import time
 from dataclasses import replace
 from itertools import pairwise, product
 
@@ -8,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stakesignal.llm import crf
 from stakesignal.llm.arrays import GOLDEN, scramble
 from stakesignal.llm.crf import Lattice
 from stakesignal.llm.language_id import FEATURE_SLOTS, identify_languages, train_language_model
@@ -81,12 +81,16 @@ def test_a_chain_that_never_forgets_carries_its_first_word_through_all_strips():
 
 
 def test_the_cost_grows_no_faster_than_the_square_of_the_languages():
-    def seconds(labels: int) -> float:
-        emissions, started = np.random.default_rng(0).normal(size=(50_000, labels)) * 3, time.thread_time()
-        Lattice(emissions, 4 * np.eye(labels), np.arange(50_000) % 20_000 == 0).marginals()
-        return time.thread_time() - started
-
-    assert seconds(100) < 4**2 * seconds(25)
+    class CountedMoves(np.ndarray):
+        def __matmul__(self, beliefs):
+            multiplications.append(len(self) * beliefs.size)
+            return np.asarray(self) @ beliefs
+
+    words, labels, multiplications = 20_000, 100, []
+    emissions = np.exp(np.random.default_rng(0).normal(size=(words, labels)) * 3, dtype=np.float32)
+    moves = np.exp(4 * np.eye(labels), dtype=np.float32).view(CountedMoves)
+    crf._messages(emissions, moves, np.arange(words) % 8000 == 0)
+    assert 0 < sum(multiplications) <= 3 * words * labels**2
 
 
 def test_training_draws_on_all_of_a_long_text(spark):
