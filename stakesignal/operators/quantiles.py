@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakesignal.functions.text import sql_text
-from stakesignal.operators.joins import skew_join
+from stakesignal.operators.joins import join_in_place, skew_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.session import shuffle_partitions
 
 FILES_FOR_CUT_POINTS = 16
+# Neighbouring rows, such as one record's periods, are much alike. In runs of this many they compress well.
+ROWS_PER_RUN = 32
 
 
 def with_percentiles(
@@ -53,18 +55,18 @@ def with_percentiles(
     slots.count(cells)
     in_slot = "OVER (PARTITION BY _slot ORDER BY _value, _rest)"
     rank = f"{_literal(slots.below)}[_slot] + (rank() {in_slot} + count(*) {in_slot}) / 2"
-    untied = cells.where("_slot % 2 = 0").selectExpr(
-        "_row", "_measure", f"({rank}) / {_literal(slots.population)}[_slot] * 100 AS _percentile"
-    )
-    sorted_out = untied.groupBy("_row").agg(
-        *(F.expr(f"max(IF(_measure = {at}, _percentile, NULL)) AS _untied{at}") for at in range(len(columns)))
+    run = F.expr(f"_row div {ROWS_PER_RUN}")
+    untied = cells.where("_slot % 2 = 0").selectExpr("_row", "_measure", f"{rank} AS _rank")
+    sorted_out = untied.withColumn("_run", run).repartition("_run").groupBy("_run", "_row").agg(
+        *(F.expr(f"max(IF(_measure = {at}, _rank, NULL)) AS _untied{at}") for at in range(len(columns)))
     )
+    population = f"{_literal(slots.series_sizes[:: len(columns)])}[_number]"
     percentiles = (
-        f"coalesce(_untied{at}, {slots.tied_percentile(column, at, len(columns))}) AS {name}"
+        f"coalesce(_untied{at} / {population} * 100, {slots.tied_percentile(column, at, len(columns))}) AS {name}"
         for at, (name, column) in enumerate(measures.items())
     )
     kept = (f"`{name}`" for name in rows.columns if name not in ("_row", "_number", *rests.values()))
-    return rows.join(sorted_out, "_row", "left").selectExpr(*kept, *percentiles)
+    return join_in_place(rows.withColumn("_run", run), sorted_out, "_run", ["_row"]).selectExpr(*kept, *percentiles)
 
 
 def with_approximate_percentiles(rows: DataFrame, measures: Mapping[str, str], max_error: float) -> DataFrame:
@@ -158,6 +160,10 @@ class _Slots:
         figures = zip(self.below, self.sizes, self.population)
         self.middles = [(below + (size + 1) / 2) / population * 100 for below, size, population in figures]
 
+    @property
+    def series_sizes(self) -> list[int]:
+        return [self.population[start] for start in self._starts[:-1]]
+
     def tied_percentile(self, value: str, measure: int, measures: int) -> str:
         """SQL for the percentile of a cut point of the population ``_number``. The most common are tried first."""
         tied = [range(start + 1, end, 2) for start, end in pairwise(self._starts)][measure::measures]

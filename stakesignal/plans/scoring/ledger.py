@@ -15,11 +15,10 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from stakesignal.functions import classify, money
-from stakesignal.operators.joins import sparse_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.plans.scoring import rollup
 from stakesignal.schemas import MEASURES, RECORD_KEY, RECORD_NAMES
@@ -27,6 +26,7 @@ from stakesignal.sources.store import Store, Table
 from stakesignal.sources.tables import Filings
 
 _ACCOUNT = ("step", *RECORD_NAMES, "band", "role_score", "provisional_largest")
+_STATE = ("step", "sign")
 
 
 def _sums(*counts: str, amounts: Sequence[str] = ()) -> list[Column]:
@@ -66,30 +66,21 @@ def summarize(arrivals: Filings) -> Filings:
     )
 
 
-def entries_for(store: Store, books: Books, added: Iterable[DataFrame]) -> DataFrame:
-    """The ledger entries that some steps cause, given their summaries as stored."""
-    touched = materialize(reduce(DataFrame.union, (rows.select("filing", "step") for rows in added)).distinct())
-    filings = materialize(touched.select("filing").distinct())
+def entries_for(before: Store, books: Books, added: Iterable[DataFrame], since: str) -> DataFrame:
+    """The ledger entries that the steps from ``since`` on cause, given their summaries as stored.
 
-    def before_and_after(table: Table, *details: str) -> GroupedData:
-        known = _up_to_each_step(store.read(table, matching=filings), touched)
-        signed = known.withColumn("sign", F.expr("explode(IF(arrived < step, array(-1L, 1L), array(1L)))"))
-        return signed.groupBy(*state, "filing", *details)
-
-    state = ["step", "sign"]
-    issuer_table, owner_table, line_table = books.summaries
-    issuers = before_and_after(issuer_table, "company_name", "ticker")
-    owners = before_and_after(owner_table, "person_name")
-    lines = before_and_after(line_table, "band")
-    line_sums = _sums("line_count", "coded_count", "valued_count", amounts=list(rollup.SUMS))
-    summaries = Filings(
-        issuers.agg(*_sums("header_rows")),
-        owners.agg(*_sums("owner_rows"), F.expr("max(role_score) AS role_score")),
-        lines.agg(*line_sums, F.expr("max(largest_value) AS largest_value")),
-    )
+    Only the summaries of earlier steps are looked up, in the store as it was ``before``.
+    """
+    known = list(added)
+    arrivals = reduce(DataFrame.union, (rows.select("filing", "step") for rows in known))
+    touched = arrivals.repartition("filing").groupBy("filing").agg(F.collect_set("step").alias("steps"))
+    if books.ledger in before:
+        filings = materialize(arrivals.select("filing").distinct())
+        earlier = (before.read(table, matching=filings).where(F.col("step") < since) for table in books.summaries)
+        known = [rows.unionByName(more) for rows, more in zip(known, rollup.written(Filings(*earlier)))]
     is_settled = "header_rows > 0 AND line_count > 0"
     return (
-        rollup.join_summaries(summaries, state)
+        rollup.link_tables(Filings(*known), _STATE, _before_and_after, touched)
         .withColumn("provisional_largest", F.expr(f"IF({is_settled}, NULL, largest_value)"))
         .groupBy(*_ACCOUNT)
         .agg(
@@ -102,16 +93,39 @@ def entries_for(store: Store, books: Books, added: Iterable[DataFrame]) -> DataF
     )
 
 
-def revised_records(store: Store, books: Books, entries: DataFrame) -> DataFrame:
-    """The measures, after each ``step``, of the records that these entries of the stored ledger touch.
+def _before_and_after(known: Filings) -> Filings:
+    """The summaries as they stand after each of a filing's ``steps``, and with the ``sign`` -1 as they stood before."""
+
+    def grouped(rows: DataFrame, *details: str) -> GroupedData:
+        sign = F.expr("explode(IF(arrived < step, array(-1L, 1L), array(1L)))")
+        return _up_to_each_step(rows).withColumn("sign", sign).groupBy(*_STATE, "filing", *details)
+
+    issuers, owners, lines = known
+    line_sums = _sums("line_count", "coded_count", "valued_count", amounts=list(rollup.SUMS))
+    return Filings(
+        grouped(issuers, "company_name", "ticker").agg(*_sums("header_rows")),
+        grouped(owners, "person_name").agg(*_sums("owner_rows"), F.expr("max(role_score) AS role_score")),
+        grouped(lines, "band").agg(*line_sums, F.expr("max(largest_value) AS largest_value")),
+    )
+
+
+def entries_of_same_records(store: Store, books: Books, entries: DataFrame) -> DataFrame:
+    """What the stored ledger holds on the records that some entries touch."""
+    return store.read(books.ledger, matching=entries.select(*RECORD_NAMES).distinct())
+
+
+def revised_records(entries: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The measures, after each ``step``, of the records that the entries touch, given any ``earlier`` entries of those.
 
-    ``vanished`` marks a record that has no link left.
+    ``vanished`` marks a record that has no link left. The entries are shuffled once, by record.
     """
-    touched = materialize(entries.select(*RECORD_NAMES, "step").distinct())
-    ledger = store.read(books.ledger, matching=touched.drop("step").distinct())
+    ledger = entries.selectExpr("*", "step AS due")
+    if earlier is not None:
+        ledger = ledger.unionByName(earlier, allowMissingColumns=True)
+    ledger = ledger.withColumn("steps", F.collect_set("due").over(Window.partitionBy(*RECORD_NAMES)))
     largest = "greatest(settled_largest, IF(links > 0, provisional_largest, NULL))"
     return (
-        _balance(_up_to_each_step(ledger, touched))
+        _balance(_up_to_each_step(ledger))
         .groupBy("step", *RECORD_NAMES, "band")
         .agg(
             *_sums("filing_count", "transaction_count", amounts=list(rollup.SUMS)),
@@ -130,7 +144,6 @@ def apply_revisions(store: Store, revised: DataFrame) -> None:
     store.upsert(RECORD_MEASURES, revised.drop("step"), delete_flag="vanished")
 
 
-def _up_to_each_step(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    """For each touched key and ``step``, the key's rows that ``arrived`` in that step or before."""
-    keys = [name for name in touched.columns if name != "step"]
-    return sparse_join(rows.withColumnRenamed("step", "arrived"), touched, keys).where("arrived <= step")
+def _up_to_each_step(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every ``step`` among its ``steps`` by which it had ``arrived``."""
+    return rows.withColumnRenamed("step", "arrived").withColumn("step", F.explode("steps")).where("arrived <= step")

@@ -1,22 +1,22 @@
 """The nine measures of each record, computed without building the fact table.
 
 A filing with m owner rows, s header rows and n transaction rows stands for m * s * n facts. Each
-table is first reduced to a summary per filing, which map-side aggregation does well even when one
-filing holds most of the rows. The summaries are joined into *links*, one per filing, owner and
-issuer, and a link counts as often as it has ``copies``. Sums are kept by band; see ``money``.
+table is first reduced to a summary per filing. The summaries are joined into *links*, one per filing,
+owner and issuer, and a link counts as often as it has ``copies``. Sums are kept by band; see ``money``.
 
-The summaries are written before they are joined. So each input is scanned once, and it is known in
-advance which filings have so many names that their links must be spread over several tasks.
+The cleaned rows are written first. So each input is scanned once, and it is known in advance which
+filings are heavy. Those are summed up on the map side, and their links are spread over several tasks.
+The rows of any other filing are shuffled once, and are summed up and linked where they meet.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakesignal.functions import classify, money
-from stakesignal.operators.joins import tiled_left_join
+from stakesignal.operators.joins import heavy_keys, join_in_place, tiled_left_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.plans.scoring.cleaning import classify_owners, name_issuers, value_transactions
 from stakesignal.plans.scoring.facts import filing_key
@@ -40,47 +40,78 @@ SUMS = {
 RESTS = {"total_reported_transaction_value": "total_rest", "open_market_transaction_value": "open_market_rest"}
 
 
+def _clean_issuers(submissions: DataFrame, by: Sequence[str]) -> DataFrame:
+    return name_issuers(submissions).select(filing_key(), "company_name", "ticker", *by)
+
+
+def _clean_owners(owners: DataFrame, by: Sequence[str], rules: ScoringRules) -> DataFrame:
+    return classify_owners(owners, rules).select(filing_key(), "person_name", *by, "role_score")
+
+
+def _clean_lines(transactions: DataFrame, by: Sequence[str]) -> DataFrame:
+    return value_transactions(transactions).select(filing_key(), *by, "trans_code", "transaction_value")
+
+
+def _sum_issuers(cleaned: DataFrame) -> DataFrame:
+    return cleaned.groupBy(*cleaned.columns).agg(F.expr("count(*) AS header_rows"))
+
+
+def _sum_owners(cleaned: DataFrame) -> DataFrame:
+    people = cleaned.groupBy(*cleaned.drop("role_score").columns)
+    return people.agg(F.expr("count(*) AS owner_rows"), F.expr("max(role_score) AS role_score"))
+
+
+def _sum_lines(cleaned: DataFrame) -> DataFrame:
+    lines = money.with_amounts(cleaned, amount="transaction_value")
+    return lines.groupBy(*cleaned.drop("trans_code", "transaction_value").columns, "band").agg(
+        F.expr("count(*) AS line_count"),
+        F.expr("count(trans_code) AS coded_count"),
+        F.expr("count_if(transaction_value > 0) AS valued_count"),
+        F.expr("max(transaction_value) AS largest_value"),
+        *(money.total("amount", where).alias(name) for name, where in SUMS.items()),
+    )
+
+
 def summarize_issuers(submissions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of header rows per filing, company name, ticker and further ``by`` columns."""
-    issuers = name_issuers(submissions).groupBy(filing_key(), "company_name", "ticker", *by)
-    return issuers.agg(F.expr("count(*) AS header_rows"))
+    return _sum_issuers(_clean_issuers(submissions, by))
 
 
 def summarize_owners(
     owners: DataFrame, by: Sequence[str] = (), rules: ScoringRules = DEFAULT_RULES
 ) -> DataFrame:
     """The number of owner rows and the strongest role per filing, name and further ``by`` columns."""
-    people = classify_owners(owners, rules).groupBy(filing_key(), "person_name", *by)
-    return people.agg(F.expr("count(*) AS owner_rows"), F.expr("max(role_score) AS role_score"))
+    return _sum_owners(_clean_owners(owners, by, rules))
 
 
 def summarize_lines(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Counts, sums and the largest value of the lines per filing, further ``by`` columns and band."""
-    lines = money.with_amounts(value_transactions(transactions), amount="transaction_value")
-    return lines.groupBy(filing_key(), *by, "band").agg(
-        F.expr("count(*) AS line_count"),
-        F.expr("count(trans_code) AS coded_count"),
-        F.expr("count_if(transaction_value > 0) AS valued_count"),
-        F.expr("max(transaction_value) AS largest_value"),
-        *(money.total("amount", where).alias(name) for name, where in SUMS.items()),
-    )
+    return _sum_lines(_clean_lines(transactions, by))
 
 
-def summarize_filings(
+def clean_filings(
     filings: Filings,
     within: Sequence[str] = (),
     owner_columns: Sequence[str] = (),
     issuer_columns: Sequence[str] = (),
     rules: ScoringRules = DEFAULT_RULES,
 ) -> Filings:
-    """The three summaries as written tables, kept apart by any further owner and issuer columns a job needs."""
-    summaries = concurrently(
-        filings.owners.sparkSession,
-        lambda: materialize(summarize_issuers(filings.submissions, [*within, *issuer_columns])),
-        lambda: materialize(summarize_owners(filings.owners, [*within, *owner_columns], rules)),
-        lambda: materialize(summarize_lines(filings.transactions, within)),
+    """What the measures need of each row, with any further owner and issuer columns a job needs."""
+    return Filings(
+        _clean_issuers(filings.submissions, [*within, *issuer_columns]),
+        _clean_owners(filings.owners, [*within, *owner_columns], rules),
+        _clean_lines(filings.transactions, within),
     )
-    return Filings(*summaries)
+
+
+def written(tables: Filings) -> Filings:
+    """The three tables, materialized side by side."""
+    return Filings(*concurrently(tables.owners.sparkSession, *(partial(materialize, rows) for rows in tables)))
+
+
+def summarize_filings(cleaned: Filings) -> Filings:
+    """The three summaries of cleaned rows, kept apart by whatever further columns those have."""
+    return Filings(_sum_issuers(cleaned.submissions), _sum_owners(cleaned.owners), _sum_lines(cleaned.transactions))
 
 
 def join_parties(
@@ -88,8 +119,41 @@ def join_parties(
 ) -> DataFrame:
     """Join owner and issuer summaries, and any of ``lines``. Rows only meet if they agree on the ``within`` columns."""
     owners, issuers = concurrently(owners.sparkSession, partial(materialize, owners), partial(materialize, issuers))
-    parties = tiled_left_join(owners, issuers, ["filing", *within], lines).fillna(UNKNOWN_ISSUER)
-    return parties.withColumn("copies", F.expr("owner_rows * coalesce(header_rows, 1)"))
+    return _with_copies(tiled_left_join(owners, issuers, ["filing", *within], lines))
+
+
+def link_tables(
+    tables: Filings,
+    within: Sequence[str] = (),
+    summarize: Callable[[Filings], Filings] = summarize_filings,
+    notes: DataFrame | None = None,
+) -> DataFrame:
+    """Sum up three written tables and join them into links. A filing without lines counts as one line worth nothing.
+
+    ``summarize`` must group by ``filing``, among other columns, and summaries only meet if they agree on the
+    ``within`` columns. ``notes`` has one row per filing, whose columns are first added to each of its rows.
+    """
+    heavy = heavy_keys("filing", [tables.owners, tables.submissions], [tables.transactions])
+    is_heavy = F.col("filing").isin(heavy)
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        rows = rows.where(~is_heavy).repartition("filing")
+        return rows if notes is None else rows.join(notes.hint("merge"), "filing")
+
+    def scattered(rows: DataFrame) -> DataFrame:
+        rows = rows.where(is_heavy)
+        return rows if notes is None else rows.join(F.broadcast(notes.where(is_heavy)), "filing")
+
+    issuers, owners, lines = summarize(tables.map(gathered))
+    links = _with_copies(join_in_place(join_in_place(owners, issuers, "filing", within), lines, "filing", within))
+    if heavy:
+        issuers, owners, lines = summarize(tables.map(scattered))
+        links = links.unionByName(join_parties(owners, issuers, within, lines))
+    return links.fillna(0, ["band", "line_count", "coded_count", "valued_count", "largest_value"])
+
+
+def _with_copies(parties: DataFrame) -> DataFrame:
+    return parties.fillna(UNKNOWN_ISSUER).withColumn("copies", F.expr("owner_rows * coalesce(header_rows, 1)"))
 
 
 def join_summaries(summaries: Filings, within: Sequence[str] = ()) -> DataFrame:
@@ -100,31 +164,34 @@ def join_summaries(summaries: Filings, within: Sequence[str] = ()) -> DataFrame:
 
 def link_filings(filings: Filings, owner_columns: Sequence[str] = (), issuer_columns: Sequence[str] = ()) -> DataFrame:
     """The links of raw filings, kept apart by any further owner and issuer columns a job needs."""
-    return join_summaries(summarize_filings(filings, (), owner_columns, issuer_columns))
+    return link_tables(written(clean_filings(filings, (), owner_columns, issuer_columns)))
+
+
+def bands_of(cleaned: Filings) -> list[str]:
+    """What to group the links of cleaned rows by; see ``money.bands_in_use``."""
+    return money.bands_in_use(money.with_amounts(cleaned.transactions, amount="transaction_value"))
 
 
 def measure(links: DataFrame, keys: Sequence[str], *more: str, bands: Sequence[str] = ("band",)) -> DataFrame:
     """The nine measures with their ``RESTS``, and ``more`` SQL aggregates, for each group of links."""
-    banded = _sum_up(links, [*keys, *bands], "count(DISTINCT nullif(filing, '')) AS filing_count", *more)
+    banded = sum_up(links, [*keys, *bands], "count(DISTINCT nullif(filing, '')) AS filing_count", *more)
     return money.rounded(banded, keys, *SUMS, rests=RESTS)
 
 
 def roll_up(filings: Filings, within: Sequence[str] = (), rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """The records of raw filings, with their nine measures and the ``RESTS``."""
-    keys, summaries = [*within, *RECORD_NAMES], summarize_filings(filings, within, rules=rules)
+    keys, cleaned = [*within, *RECORD_NAMES], written(clean_filings(filings, within, rules=rules))
     links, bands = concurrently(
-        filings.owners.sparkSession,
-        partial(join_summaries, summaries, within),
-        partial(money.bands_in_use, summaries.transactions),
+        filings.owners.sparkSession, partial(link_tables, cleaned, within), partial(bands_of, cleaned)
     )
     # A record has one link per filing and band, which saves the shuffle of a distinct count.
-    records = _sum_up(links, [*keys, *bands], "count(nullif(filing, '')) AS filing_count")
+    records = sum_up(links, [*keys, *bands], "count(nullif(filing, '')) AS filing_count")
     owner_type = classify.owner_type("person_name", rules)
     typed = money.rounded(records, keys, *SUMS, rests=RESTS).withColumn("owner_type", owner_type)
     return typed.selectExpr(*within, *RECORD_KEY, *MEASURES, *RESTS.values())
 
 
-def _sum_up(links: DataFrame, keys: Sequence[str], *more: str) -> DataFrame:
+def sum_up(links: DataFrame, keys: Sequence[str], *more: str) -> DataFrame:
     return links.groupBy(*keys).agg(
         *(money.total(name, times="copies").alias(name) for name in SUMS),
         F.expr(f"round(max(largest_value), {money.DECIMALS}) AS max_transaction_value"),

@@ -14,10 +14,12 @@ from stakesignal.plans.scoring.cleaning import ROLE_FIELDS, classify_owners, val
 from stakesignal.plans.scoring.facts import owners_with_issuers
 from stakesignal.plans.scoring.rollup import (
     SUMS,
-    join_summaries,
+    bands_of,
+    clean_filings,
+    link_tables,
     owner_company_rollup,
-    summarize_filings,
     summarize_lines,
+    written,
 )
 from stakesignal.plans.scoring.scores import landed_scores
 from stakesignal.rules import DEFAULT_RULES, VALUE_BUCKETS
@@ -107,11 +109,11 @@ def owner_issuer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second join: the facts and the value that each filing adds to each record."""
-    summaries = summarize_filings(read_filings(spark, data_dir))
-    added = join_summaries(summaries).selectExpr(
+    cleaned = written(clean_filings(read_filings(spark, data_dir)))
+    added = link_tables(cleaned).selectExpr(
         _ACCESSION,
         *RECORD_NAMES,
-        *money.bands_in_use(summaries.transactions),
+        *bands_of(cleaned),
         "copies * greatest(line_count, 1) AS fact_count",
         f"copies * {TOTAL} AS transaction_value",
     )

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stakesignal.operators.joins import lookup_join
 from stakesignal.operators.lineage import materialize, scratch_scope
 from stakesignal.plans.scoring import ledger
 from stakesignal.plans.scoring.ledger import QUARTER_BOOKS
@@ -28,13 +29,13 @@ def post_changed_quarters(store: Store, filings: Filings) -> None:
     if not changed and QUARTER_BOOKS.ledger in store:
         return
     arrivals = filings.landed_in(changed).map(lambda rows: rows.selectExpr("*", "archive_quarter AS step"))
-    writes = zip(QUARTER_BOOKS.summaries, ledger.summarize(arrivals))
+    before, writes = store.snapshot(), zip(QUARTER_BOOKS.summaries, ledger.summarize(arrivals))
     summaries = concurrently(store.spark, *(partial(store.replace, *write, changed) for write in writes))
 
     posted, since = posted | marks, min(changed, default="")
     affected = [quarter for quarter in posted if quarter >= since]
-    entries = ledger.entries_for(store, QUARTER_BOOKS, (rows.where(F.col("step") >= since) for rows in summaries))
-    store.replace(QUARTER_BOOKS.ledger, entries, affected)
+    added = (rows.where(F.col("step") >= since) for rows in summaries)
+    store.replace(QUARTER_BOOKS.ledger, ledger.entries_for(before, QUARTER_BOOKS, added, since), affected)
     if changed and since <= store.progress.get("as_of_quarter", ""):
         _rewind(store, max(posted.keys() - affected, default=""))
     store.commit(posted_input=posted)
@@ -43,7 +44,7 @@ def post_changed_quarters(store: Store, filings: Filings) -> None:
 def _rewind(store: Store, quarter: str) -> None:
     """Put the stored measures back to where they stood after a quarter, so that the later ones are done again."""
     earlier = store.read(QUARTER_BOOKS.ledger).where(F.col("step") <= quarter).withColumn("step", F.lit(quarter))
-    then = ledger.revised_records(store, QUARTER_BOOKS, earlier).drop("step")
+    then = ledger.revised_records(earlier).drop("step")
     now = store.read(ledger.RECORD_MEASURES).select(*RECORD_KEY)
     store.upsert(ledger.RECORD_MEASURES, then, replacing=now, delete_flag="vanished")
     store.progress["as_of_quarter"] = quarter
@@ -59,28 +60,35 @@ def snapshot_posted_quarters(store: Store) -> None:
     quarters = sorted(quarter for quarter in store.progress["posted_input"] if quarter > finished)
     if not quarters and SCORE_SNAPSHOTS in store:
         return
-    entries = store.read(QUARTER_BOOKS.ledger).where(F.col("step") > finished)
-    revised = materialize(ledger.revised_records(store, QUARTER_BOOKS, entries).sortWithinPartitions("step"))
+    revised = _revisions_after(store, finished)
     scores = score_records(_populations(store, revised, quarters), ["as_of_quarter"])
     scores = materialize(scores.sortWithinPartitions("as_of_quarter"))
     for quarter in quarters or [finished]:
         concurrently(
             store.spark,
-            partial(ledger.apply_revisions, store, revised.where(F.col("step") == quarter)),
+            partial(ledger.apply_revisions, store, revised.where(F.col("step") == quarter).drop("until")),
             partial(store.replace, SCORE_SNAPSHOTS, scores.where(F.col("as_of_quarter") == quarter), [quarter]),
         )
         store.commit(as_of_quarter=quarter)
 
 
+def _revisions_after(store: Store, finished: str) -> DataFrame:
+    """A written table of the records that each later ``step`` revises, and ``until`` which step each version holds."""
+    entries, earlier = store.read(QUARTER_BOOKS.ledger).where(F.col("step") > finished), None
+    if finished:
+        earlier = ledger.entries_of_same_records(store, QUARTER_BOOKS, entries).where(F.col("step") <= finished)
+    until = F.lead("step").over(Window.partitionBy(*RECORD_KEY).orderBy("step"))
+    return materialize(ledger.revised_records(entries, earlier).withColumn("until", until).sortWithinPartitions("step"))
+
+
 def _populations(store: Store, revised: DataFrame, quarters: list[str]) -> DataFrame:
     """All records as of each quarter: a stored or revised version holds until the next revision."""
     if ledger.RECORD_MEASURES in store:
-        revised = revised.unionByName(
-            store.read(ledger.RECORD_MEASURES).selectExpr("*", "'' AS step", "false AS vanished")
-        )
+        first_revisions = materialize(revised.groupBy(*RECORD_KEY).agg(F.min("step").alias("until")))
+        stored = lookup_join(store.read(ledger.RECORD_MEASURES), first_revisions, RECORD_KEY, "left")
+        revised = revised.unionByName(stored.selectExpr("*", "'' AS step", "false AS vanished"))
     return (
-        revised.withColumn("until", F.lead("step").over(Window.partitionBy(*RECORD_KEY).orderBy("step")))
-        .withColumn("as_of_quarter", F.explode(F.lit(quarters).cast("array<string>")))
+        revised.withColumn("as_of_quarter", F.explode(F.lit(quarters).cast("array<string>")))
         .where("NOT vanished AND step <= as_of_quarter AND (until IS NULL OR as_of_quarter < until)")
         .drop("step", "until", "vanished")
     )

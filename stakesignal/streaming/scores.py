@@ -19,12 +19,14 @@ from stakesignal.streaming.runner import Pace, run_streams
 
 def republish_scores(store: Store, *arrivals: DataFrame) -> None:
     """Revise the measures that a batch touches, then replace the scores of the whole population."""
-    step = F.lit(f"{store.version:010d}")
-    summaries = ledger.summarize(Filings(*arrivals).map(lambda rows: rows.withColumn("step", step)))
+    before, step = store.snapshot(), f"{store.version:010d}"
+    summaries = ledger.summarize(Filings(*arrivals).map(lambda rows: rows.withColumn("step", F.lit(step))))
     added = concurrently(store.spark, *(partial(store.append, *pair) for pair in zip(BATCH_BOOKS.summaries, summaries)))
     # No earlier state is ever asked for, so all batches share one step and their entries add up.
-    entries = ledger.entries_for(store, BATCH_BOOKS, added).withColumn("step", F.lit(""))
-    ledger.apply_revisions(store, ledger.revised_records(store, BATCH_BOOKS, store.append(BATCH_BOOKS.ledger, entries)))
+    entries = ledger.entries_for(before, BATCH_BOOKS, added, step).withColumn("step", F.lit(""))
+    entries = store.append(BATCH_BOOKS.ledger, entries)
+    earlier = ledger.entries_of_same_records(before, BATCH_BOOKS, entries) if BATCH_BOOKS.ledger in before else None
+    ledger.apply_revisions(store, ledger.revised_records(entries, earlier))
     store.replace(SCORES, in_score_order(score_records(store.read(ledger.RECORD_MEASURES))))
 
 
