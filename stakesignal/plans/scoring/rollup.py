@@ -156,12 +156,6 @@ def _with_copies(parties: DataFrame) -> DataFrame:
     return parties.fillna(UNKNOWN_ISSUER).withColumn("copies", F.expr("owner_rows * coalesce(header_rows, 1)"))
 
 
-def join_summaries(summaries: Filings, within: Sequence[str] = ()) -> DataFrame:
-    """Join the three summaries into links. A filing without lines counts as one line worth nothing."""
-    links = join_parties(summaries.owners, summaries.submissions, within, summaries.transactions)
-    return links.fillna(0, ["band", "line_count", "coded_count", "valued_count", "largest_value"])
-
-
 def link_filings(filings: Filings, owner_columns: Sequence[str] = (), issuer_columns: Sequence[str] = ()) -> DataFrame:
     """The links of raw filings, kept apart by any further owner and issuer columns a job needs."""
     return link_tables(written(clean_filings(filings, (), owner_columns, issuer_columns)))

@@ -1,11 +1,12 @@
 """Scoring periods as populations of their own. All periods are scored together in one pass."""
 
 from collections.abc import Collection
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakesignal.functions import classify
+from stakesignal.functions import classify, money
 from stakesignal.functions.dates import quarter_label, quarter_of_label
 from stakesignal.plans.scoring import rollup
 from stakesignal.plans.scoring.scores import score_filings, score_records
@@ -16,6 +17,8 @@ from stakesignal.sources.tables import Filings, landed_quarters, read_filings
 
 SCORE_HISTORY = Table("score_history", partition_by="archive_quarter")
 
+_STRETCH = ("first_end", "last_end")
+
 
 def score_each_quarter(filings: Filings) -> DataFrame:
     """The scored table of each ``archive_quarter``. Rows of different quarters never meet."""
@@ -33,24 +36,56 @@ def backfill_scores(store: Store, filings: Filings, rerun: Collection[str] = (),
         store.commit(scored_input=scored)
 
 
-def score_trailing_windows(filings: Filings, length: int = 4) -> DataFrame:
-    """Scores over each ``end_quarter`` that has owner rows and the quarters just before it."""
-    is_wanted = F.col("end_quarter").isin(landed_quarters([filings.owners]))
+def _summarize_stretches(length: int, cleaned: Filings) -> Filings:
+    """The summaries of each filing per *stretch* of windows that see the same rows of it.
+
+    A filing that lies in one quarter has a single stretch; any other has one per window. An owner's
+    ``ages`` has a bit for each quarter with rows, counted back from the end of the stretch's first window.
+    """
+
+    def in_stretches(rows: DataFrame) -> DataFrame:
+        aged = rows.withColumn("age", F.expr(f"explode(sequence(0, IF(in_one_quarter, 0, {length - 1})))"))
+        ends = "quarter + age AS first_end", f"quarter + IF(in_one_quarter, {length - 1}, age) AS last_end"
+        return aged.selectExpr("* EXCEPT (quarter, in_one_quarter)", *ends)
+
+    issuers, owners, lines = cleaned.map(in_stretches)
+    issuers, owners, lines = rollup.summarize_filings(Filings(issuers.drop("age"), owners, lines.drop("age")))
+    owners = owners.groupBy("filing", "person_name", *_STRETCH).agg(
+        F.expr("sum(owner_rows) AS owner_rows"),
+        F.expr("max(role_score) AS role_score"),
+        F.expr("bit_or(shiftleft(1L, age)) AS ages"),
+    )
+    return Filings(issuers, owners, lines)
 
-    def in_every_window(summaries: DataFrame) -> DataFrame:
-        aged = summaries.withColumn("age", F.expr(f"explode(sequence(0, {length - 1}))"))
-        ends = aged.withColumn("end_quarter", quarter_of_label("archive_quarter") + F.col("age"))
-        return ends.withColumn("end_quarter", quarter_label("end_quarter")).where(is_wanted).drop("archive_quarter")
 
-    # Rows are cleaned and summed up once. Only the summaries are repeated for each window.
-    summaries = Filings(
-        in_every_window(rollup.summarize_issuers(filings.submissions, ["archive_quarter"])).drop("age"),
-        in_every_window(rollup.summarize_owners(filings.owners, ["archive_quarter"])),
-        in_every_window(rollup.summarize_lines(filings.transactions, ["archive_quarter"])).drop("age"),
+def score_trailing_windows(filings: Filings, length: int = 4) -> DataFrame:
+    """Scores over each ``end_quarter`` that has owner rows and the quarters just before it.
+
+    Links are summed up per record and stretch. Only those sums are repeated for each window, after the last shuffle.
+    """
+    is_wanted = F.col("end_quarter").isin(landed_quarters([filings.owners]))
+    dated = filings.map(lambda rows: rows.withColumn("quarter", quarter_of_label("archive_quarter")))
+    cleaned = rollup.written(rollup.clean_filings(dated, ["quarter"]))
+    quarters = reduce(DataFrame.union, (rows.select("filing", "quarter") for rows in cleaned))
+    spread = quarters.groupBy("filing").agg(F.expr("min(quarter) = max(quarter) AS in_one_quarter"))
+    links = rollup.link_tables(cleaned, _STRETCH, partial(_summarize_stretches, length), spread)
+    keys, bands = ["end_quarter", *RECORD_NAMES], rollup.bands_of(cleaned)
+    counts = "count(nullif(filing, '')) AS filing_count", "bit_or(ages) AS ages"
+    records = (
+        rollup.sum_up(links, [*_STRETCH, *RECORD_NAMES, *bands], *counts)
+        .repartition(*RECORD_NAMES)
+        .withColumn("window_end", F.explode(F.sequence(*_STRETCH)))
+        .withColumn("end_quarter", quarter_label("window_end"))
+        .where(is_wanted)
+        .groupBy(*keys, *bands)
+        .agg(
+            *(money.total(name).alias(name) for name in rollup.SUMS),
+            *(F.sum(name).alias(name) for name in ("transaction_count", "filing_count")),
+            *(F.max(name).alias(name) for name in ("max_transaction_value", "role_score")),
+            F.expr("bigint(bit_count(bit_or(shiftleft(ages, window_end - first_end)))) AS active_quarters"),
+        )
+        .transform(money.rounded, keys, *rollup.SUMS, rests=rollup.RESTS)
     )
-    links = rollup.join_summaries(summaries, ["end_quarter"])
-    active = "bigint(bit_count(bit_or(shiftleft(1L, age)))) AS active_quarters"
-    records = rollup.measure(links, ["end_quarter", *RECORD_NAMES], active)
     scores = score_records(records.withColumn("owner_type", classify.owner_type("person_name")), ["end_quarter"])
     return scores.select("end_quarter", *RECORD_KEY, TOTAL, "filing_count", "active_quarters", SCORE, TIER)
 
