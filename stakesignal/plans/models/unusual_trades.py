@@ -65,6 +65,14 @@ MIN_VARIANCE = 0.05**2
 # No sound trade has a negative value, so the sign alone counts as this many standard deviations.
 NEGATIVE_DEPARTURE = -6.0
 
+# These are worked out again wherever they are needed, which costs less than carrying them through shuffles.
+_FEATURES = {
+    "log_value": "ln(abs(transaction_value))",
+    "log_price": "ln(abs(price))",
+    "pricing": f"IF(transaction_type IN {(PURCHASE, SALE)}, 'Market', transaction_type)",
+    "season": "trunc(trade_date, 'quarter')",
+}
+
 _MOMENTS = ("n", "total", "squares")
 _TRADE_COLUMNS = (
     "nonderiv_trans_sk", "accession_number", "issuercik", "trade_date",
@@ -83,34 +91,31 @@ def rank_unusual_trades(trades: DataFrame, owners: DataFrame, store: Store) -> D
         partial(materialize, trades.where("transaction_value <> 0").select(*_TRADE_COLUMNS)),
         partial(materialize, owners.select("accession_number", *ID_PAIR)),
     )
-    trades = trades.selectExpr(
-        "*",
-        f"IF(transaction_value < 0, {NEGATIVE_DEPARTURE}D, 0D) AS sign_departure",
-        "ln(abs(transaction_value)) AS log_value",
-        "ln(abs(price)) AS log_price",
-        f"IF(transaction_type IN {(PURCHASE, SALE)}, 'Market', transaction_type) AS pricing",
-        "trunc(trade_date, 'quarter') AS season",
-    )
     judges = concurrently(store.spark, *(partial(_learn, way, trades, signers, store) for way in COMPARISONS))
     store.commit()
     for add_departure in judges:
         trades = add_departure(trades)
 
-    departures = {way.departure: way.reason for way in COMPARISONS} | {"sign_departure": "negative value"}
+    sign = f"IF(transaction_value < 0, {NEGATIVE_DEPARTURE}D, 0D)"
+    departures = {way.departure: way.reason for way in COMPARISONS} | {sign: "negative value"}
     squares = " + ".join(f"coalesce(pow({departure}, 2), 0)" for departure in departures)
     reasons = ", ".join(f"(abs({departure}), '{reason}')" for departure, reason in departures.items())
-    scored = trades.selectExpr(
-        *_TRADE_COLUMNS,
-        *departures,
+    compared = trades.select(*_TRADE_COLUMNS, *(way.departure for way in COMPARISONS))
+    return number_rows(compared, [F.expr(f"sqrt({squares})").desc(), "nonderiv_trans_sk"]).selectExpr(
+        "*",
+        f"{sign} AS sign_departure",
         f"sqrt({squares}) AS unusual_score",
         f"greatest((0D, 'no peers to compare with'), {reasons}).col2 AS reason",
     )
-    return number_rows(scored, [F.desc("unusual_score"), "nonderiv_trans_sk"])
+
+
+def _with_features(trades: DataFrame) -> DataFrame:
+    return trades.withColumns({name: F.expr(feature) for name, feature in _FEATURES.items()})
 
 
 def _learn(way: Comparison, trades: DataFrame, signers: DataFrame, store: Store) -> Callable[[DataFrame], DataFrame]:
     """Store the baselines of one comparison, and return the step that adds its departure to trades."""
-    moments = _moments(trades, way.keys, way.value)
+    moments = _moments(_with_features(trades), way.keys, way.value)
     if way is OWNER_SIZE:
         baselines = store.replace(way.baselines, _combined(credit_owners(moments, signers), ID_PAIR, F.sum))
         # Joint filers are judged together, so lines are never repeated for each of their owners.
@@ -121,8 +126,8 @@ def _learn(way: Comparison, trades: DataFrame, signers: DataFrame, store: Store)
     hot = hot_values(trades, way.keys[0])
 
     def add_departure(rows: DataFrame) -> DataFrame:
-        compared = salted_join(rows, lookup, way.keys, "left", hot, "nonderiv_trans_sk")
-        return compared.withColumn(way.departure, departure).drop(*_MOMENTS)
+        compared = salted_join(_with_features(rows), lookup, way.keys, "left", hot, "nonderiv_trans_sk")
+        return _with_features(compared).withColumn(way.departure, departure).drop(*_MOMENTS, *_FEATURES)
 
     return add_departure
 
