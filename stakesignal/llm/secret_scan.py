@@ -18,9 +18,9 @@ from stakesignal.llm.spans import find_all, let
 
 @dataclass(frozen=True)
 class Shape:
-    """A kind of secret: ``value`` matched after ``lead``, and at least ``min_length`` long.
+    """A kind of secret: a ``value`` of at least ``min_length`` characters, matched after ``lead``.
 
-    Both are regular expressions without capturing groups. Only the value is reported.
+    Both are regular expressions without capturing groups. The whole match is reported, lead included.
     """
 
     kind: str
@@ -157,7 +157,7 @@ def _looks_random(value: Column, classes: Sequence[CharacterClass], allow_list:
 
 def _find(text: Column, shape: Shape) -> Column:
     found = find_all(text, shape.value, shape.lead)
-    return F.filter(found, lambda span: span["end"] - span["start"] >= shape.min_length)
+    return F.filter(found, lambda span: F.length(span["value"]) >= shape.min_length)
 
 
 def _tagged(found: Column, kind: str, order: int) -> Column:

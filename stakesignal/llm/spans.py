@@ -13,29 +13,30 @@ def find_all(text: Column, value: str, lead: str = "", context: int = 0) -> Colu
     """The leftmost non-overlapping matches of ``value`` after ``lead``, as ``MATCHES``.
 
     Both are regular expressions without capturing groups. Positions count code points from 0, the end
-    excluded. ``before`` and ``after`` hold up to ``context`` characters, as far as the next match.
+    excluded, and cover the lead as well. ``before`` and ``after`` hold up to ``context`` characters, as
+    far as the next match.
 
     Spark reports no positions of matches, so they are summed up from the lengths of the matches and
     of the gaps between them. Most texts have no match and are read only once.
     """
     pattern = f"{lead}({value})"
 
-    def located(values: Column, gaps: Column) -> Column:
+    def located(values: Column, matches: Column, gaps: Column) -> Column:
         def match(end: Column, place: Column) -> Column:
             return F.struct(
-                (end - F.length(F.get(values, place))).alias("start"),
+                (end - F.length(F.get(matches, place))).alias("start"),
                 end.alias("end"),
                 F.get(values, place).alias("value"),
                 F.right(F.get(gaps, place), F.lit(context)).alias("before"),
                 F.left(F.get(gaps, place + 1), F.lit(context)).alias("after"),
             )
 
-        matches = F.regexp_extract_all(text, F.lit(pattern), 0) if lead else values
         strides = F.zip_with(F.slice(gaps, 1, F.size(values)), matches, lambda gap, hit: F.length(gap) + F.length(hit))
         return F.transform(accumulated(strides, F.size(values), add), match)
 
     def if_any(values: Column) -> Column:
-        found = let(F.split(text, pattern), lambda gaps: located(values, gaps))
+        whole = F.regexp_extract_all(text, F.lit(pattern), 0) if lead else values
+        found = let(whole, lambda matches: let(F.split(text, pattern), lambda gaps: located(values, matches, gaps)))
         return F.when(F.size(values) > 0, found).otherwise(F.array().cast(MATCHES))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 1), if_any)
