@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakesignal.llm.arrays import bit_matrix, expand_ranges, flip_masks
-from stakesignal.llm.workers import prepare_workers
+from stakesignal.llm.workers import hand_back_memory, handing_back_memory, prepare_workers
 from stakesignal.operators.joins import lookup_join
 from stakesignal.operators.lineage import materialize
 
@@ -115,13 +115,20 @@ def hamming_links(fingerprints: DataFrame, radius: int, tile_rows: int = TILE_RO
     plan = plan_search(fingerprints, radius)
     routed = fingerprints.mapInArrow(partial(_route, plan), "cell bigint, fingerprint bigint, flips tinyint")
     tiles = _tiled(routed, tile_rows).groupBy("cell", "index_block", "probe_block")
-    return tiles.applyInArrow(lambda tile: _link_tile(plan, tile), "a bigint, b bigint")
+
+    def link(tile: pa.Table) -> pa.Table:
+        edges = _link_tile(plan, tile)
+        hand_back_memory()
+        return edges
+
+    return tiles.applyInArrow(link, "a bigint, b bigint")
 
 
 def _summed(fingerprints: DataFrame, tally: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum of a vector of counts over all batches of fingerprints."""
     zeros = tally(np.empty(0, np.int64))
 
+    @handing_back_memory
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = sum((tally(batch["fingerprint"].to_numpy()) for batch in batches), zeros)
         yield pa.record_batch({"slot": np.flatnonzero(counts), "tally": counts[counts != 0]})
@@ -177,6 +184,7 @@ def _by_distance(histogram: np.ndarray, width: int, radius: int) -> np.ndarray:
     return table
 
 
+@handing_back_memory
 def _route(plan: SearchPlan, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index each fingerprint in its own cell of every partition, and probe the cells within its thresholds.
 

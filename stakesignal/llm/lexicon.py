@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stakesignal.llm.arrays import sorted_positions
 from stakesignal.llm.words import Words, fold_letter
-from stakesignal.llm.workers import chunks, prepare_workers, utf8
+from stakesignal.llm.workers import chunks, handing_back_memory, prepare_workers, utf8
 from stakesignal.operators.joins import sparse_join
 from stakesignal.operators.lineage import materialize, release
 from stakesignal.operators.ordering import top_k
@@ -120,34 +120,42 @@ def _counted_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return packed[firsts] >> 32, packed[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(packed))
 
 
+def _word_uses(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """The ``word_terms`` of the distinct words, then each pair of a text and a word in it, and how often it occurs."""
+    words = Words(texts, fold_disguised)
+    examples, kinds = words.vocabulary()
+    return word_terms(words, examples).view(np.int64), *_counted_pairs(words.text_of, kinds)
+
+
+@handing_back_memory
 def _count_terms(cells: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each chunk of examples, the mentions of each term in the documents of each label and fold."""
+    """For each chunk of examples, the mentions of each term in the documents of each label and fold.
+
+    Terms of different lengths never coincide, so one length is counted at a time, which keeps the arrays small.
+    """
     for batch in batches:
         cell_of = batch["label"].to_numpy() * (len(cells) // 2) + batch["fold"].to_numpy()
         for texts in chunks(batch["text"].to_pylist()):
-            words = Words(texts, fold_disguised)
-            examples, kinds = words.vocabulary()
-            terms = word_terms(words, examples)
-            encoded = pa.array(terms.ravel().view(np.int64)).dictionary_encode()
-            codes = encoded.indices.to_numpy().reshape(terms.shape).take(kinds, axis=1)
-            is_own = codes != codes[-1]
-            is_own[-1] = True
-            term, text, mentions = _counted_pairs(codes[is_own], np.broadcast_to(words.text_of, codes.shape)[is_own])
-            known, mentions = len(encoded.dictionary), np.minimum(mentions, MENTIONS_PER_DOCUMENT)
-            counts = np.bincount(cell_of[text] * known + term, mentions, len(cells) * known).astype(np.int64)
-            yield pa.record_batch([encoded.dictionary, *counts.reshape(len(cells), known)], ["term", *cells])
+            terms, text, word, uses = _word_uses(texts)
+            for row, stems in enumerate(terms):
+                is_own = ((stems != terms[-1]) | (row == len(STEM_LENGTHS)))[word]
+                known, codes = np.unique(stems[word[is_own]], return_inverse=True)
+                pairs, pair_of = np.unique(codes * len(texts) + text[is_own], return_inverse=True)
+                mentions = np.minimum(np.bincount(pair_of, uses[is_own]), MENTIONS_PER_DOCUMENT)
+                places = cell_of[pairs % len(texts)] * len(known) + pairs // len(texts)
+                counts = np.bincount(places, mentions, len(cells) * len(known)).astype(np.int64)
+                yield pa.record_batch([known, *counts.reshape(len(cells), len(known))], ["term", *cells])
             cell_of = cell_of[len(texts) :]
 
 
+@handing_back_memory
 def _offer_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The terms of each voter's distinct words."""
     for batch in batches:
         voters = batch["voter"].to_numpy()
         for texts in chunks(batch["text"].to_pylist()):
-            words = Words(texts, fold_disguised)
-            examples, kinds = words.vocabulary()
-            text, word, _ = _counted_pairs(words.text_of, kinds)
-            terms = word_terms(words, examples).view(np.int64)[:, word]
+            terms, text, word, _ = _word_uses(texts)
+            terms = terms[:, word]
             for row, stems in enumerate(terms):
                 offered = pa.record_batch({"voter": voters[text], "word": word, "term": stems})
                 yield offered.filter((stems != terms[-1]) | (row == len(STEM_LENGTHS)))
