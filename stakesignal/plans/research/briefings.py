@@ -18,7 +18,7 @@ from stakesignal.plans.network.groups import resolve_identities
 from stakesignal.plans.research.matching import SOUGHT, close_owners
 from stakesignal.plans.scoring.variants import score_id_pairs
 from stakesignal.plans.trading.positions import find_selling_spells, value_holdings
-from stakesignal.schemas import PROSPECTS, SCORE, TIER
+from stakesignal.schemas import ID_PAIR, PROSPECTS, SCORE, TIER
 from stakesignal.session import concurrently
 from stakesignal.sources.store import Store, Table
 from stakesignal.sources.tables import read_filings, read_table
@@ -97,7 +97,7 @@ def prospect_briefings(
     """
     history = History(spark, data_dir)
     prospects = read_table(spark, prospects_dir or data_dir, PROSPECTS).withColumn("area", upper_code("home_state"))
-    owners, trades = concurrently(spark, partial(materialize, history.owners), partial(materialize, history.trades))
+    owners = materialize(history.owners.select("accession_number", *ID_PAIR, "person_name", "owner_state", "zip5"))
     (entries, candidates), identities, scores = concurrently(
         spark,
         partial(close_owners, prospects, owners.withColumnRenamed("owner_state", "area"), carried=_ENTRY),
@@ -111,7 +111,9 @@ def prospect_briefings(
     ids = materialize(lookup_join(identities, found, ["identity_id"]).select("identity_id", "rptownercik"))
     signers = materialize(sparse_join(owners, ids, ["rptownercik"], "left_semi"))
     holdings, sales = concurrently(
-        spark, partial(value_holdings, trades, signers), partial(find_selling_spells, trades, signers)
+        spark,
+        partial(value_holdings, history.trades, signers, history.lines),
+        partial(find_selling_spells, history.lines, signers),
     )
     briefings = materialize(rank_lists(entries, rivals, gather_figures(ids, scores, holdings, sales)))
 
