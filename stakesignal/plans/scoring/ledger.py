@@ -58,10 +58,14 @@ RECORD_MEASURES = Table("record_measures", keys=RECORD_KEY)
 
 
 def summarize(arrivals: Filings) -> Filings:
-    """The per-filing summaries of raw rows that have a ``step``."""
+    """The per-filing summaries of raw rows that have a ``step``.
+
+    Headers and owners seldom repeat within a step, so each row is a summary of its own, which spares a shuffle.
+    """
+    issuers, owners, _ = rollup.clean_filings(arrivals, ["step"])
     return Filings(
-        rollup.summarize_issuers(arrivals.submissions, ["step"]),
-        rollup.summarize_owners(arrivals.owners, ["step"]),
+        issuers.selectExpr("*", "1L AS header_rows"),
+        owners.selectExpr("* EXCEPT (role_score)", "1L AS owner_rows", "role_score"),
         rollup.summarize_lines(arrivals.transactions, ["step"]),
     )
 
