@@ -14,42 +14,51 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakesignal.operators.joins import skew_join
+from stakesignal.operators.joins import skew_join, sparse_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.session import shuffle_partitions
 
 
 def edit_distance_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], text: str, max_edits: int, crowd: int = 64
+    left: DataFrame, right: DataFrame | None, on: Sequence[str], text: str, max_edits: int, crowd: int = 64
 ) -> DataFrame:
     """Distinct pairs of texts within ``max_edits`` edits whose rows agree on the ``on`` columns.
 
     Returns those columns, ``left_text``, ``right_text`` and ``edit_distance``. Nulls match nothing.
-    A bucket with more than ``crowd`` texts on both sides is divided further.
+    Without a ``right`` table, the left texts are paired with each other, and each pair of different
+    texts is given once. A bucket with more than ``crowd`` texts on both sides is divided further.
     """
-    def entries(rows: DataFrame, is_left: bool, surpluses: str) -> DataFrame:
-        texts = rows.selectExpr(*on, f"`{text}` AS text").dropna().distinct()
-        return texts.selectExpr("*", f"{is_left} AS is_left", f"{surpluses} AS surplus")
+    is_self_join, partitions = right is None, shuffle_partitions(left.sparkSession)
+
+    def distinct_texts(rows: DataFrame) -> DataFrame:
+        texts = rows.selectExpr(*on, f"`{text}` AS text").dropna()
+        return materialize(texts.distinct().repartition(partitions))
 
     # A left text is entered once per length that a partner can have: its own, less the surplus.
-    pending = entries(left, True, f"explode(sequence({-max_edits}, least({max_edits}, length(text))))")
-    pending = pending.union(entries(right, False, "0")).selectExpr(
+    # Within one table, it is enough that the longer text of a pair finds the shorter.
+    surpluses = f"explode(sequence({0 if is_self_join else -max_edits}, least({max_edits}, length(text))))"
+    lefts = distinct_texts(left)
+    rights = lefts if is_self_join else distinct_texts(right)
+    pending = lefts.selectExpr("*", "true AS is_left", f"{surpluses} AS surplus")
+    pending = pending.union(rights.selectExpr("*", "false", "0")).selectExpr(
         "*", "text AS rest", f"xxhash64({', '.join([*on, 'length(text) - surplus'])}) AS bucket"
     )
-    pending = materialize(pending.repartition(shuffle_partitions(left.sparkSession), *on, "text"))
 
     settled = []
     while not (settled and pending.isEmpty()):
         cut = _cut(pending, max_edits)
         # Once the right texts are too short to lose another segment, a bucket is final.
         buckets = cut.groupBy("bucket").agg(
-            F.expr("least(count_if(is_left), count_if(NOT is_left)) AS smaller_side"),
+            F.expr("count_if(is_left) AS lefts"),
+            F.expr("count_if(NOT is_left) AS rights"),
             F.expr(f"bool_and(length(rest) - surplus > {max_edits}) AS divisible"),
         )
-        buckets = buckets.where("smaller_side > 0").selectExpr(
-            "bucket", f"smaller_side > {crowd} AND divisible AS crowded"
+        # In most buckets a text meets nobody, or only itself. Their texts are never shuffled.
+        buckets = buckets.where(f"rights > 0 AND lefts > {int(is_self_join)}").selectExpr(
+            "bucket", f"least(lefts, rights) > {crowd} AND divisible AS crowded"
         )
-        placed = materialize(skew_join(cut, buckets, ["bucket"]))
+        placed = sparse_join(cut, materialize(buckets), ["bucket"])
+        placed = materialize(placed.withColumn("rest", F.expr("IF(crowded, rest, NULL)")))
         settled.append(placed.where("NOT crowded"))
         pending = placed.where("crowded").drop("crowded")
 
@@ -59,6 +68,8 @@ def edit_distance_join(
         members.where("NOT is_left").selectExpr("bucket", *on, "text AS right_text"),
         ["bucket", *on],
     )
+    if is_self_join:
+        pairs = pairs.where("length(left_text) > length(right_text) OR left_text > right_text")
     distance = f"bigint(levenshtein(left_text, right_text, {max_edits})) AS edit_distance"
     return pairs.selectExpr(*on, "left_text", "right_text", distance).where("edit_distance >= 0").distinct()
 

@@ -66,11 +66,17 @@ def pair_variants(records: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     company = ["company_name", "ticker"]
     named = records.where(f"'{UNKNOWN_NAME}' NOT IN (person_name, company_name)")
     named = materialize(named.select(*company, F.lower("person_name").alias("text"), "person_name", TOTAL))
-    pairs = edit_distance_join(named, named, company, "text", max_edits)
+    in_several_cases = named.groupBy(*company, "text").count().where("count > 1")
+    pairs = edit_distance_join(named, None, company, "text", max_edits)
+    pairs = pairs.union(in_several_cases.selectExpr(*company, "text AS left_text", "text AS right_text", "0L"))
     for text, name, value in (("left_text", "name_a", "value_a"), ("right_text", "name_b", "value_b")):
         pairs = skew_join(pairs, named.toDF(*company, text, name, value), [*company, text])
-    return pairs.where("name_a < name_b").selectExpr(
-        *company, "name_a", "name_b", "edit_distance", "value_a + value_b AS combined_value"
+    return pairs.where("left_text <> right_text OR name_a < name_b").selectExpr(
+        *company,
+        "least(name_a, name_b) AS name_a",
+        "greatest(name_a, name_b) AS name_b",
+        "edit_distance",
+        "value_a + value_b AS combined_value",
     )
 
 
