@@ -2,17 +2,19 @@
 
 No queue of lots is ever kept. A position's acquired shares are laid end to end in order of time, so each
 lot covers a stretch of that line, and each disposal covers the next stretch that is unused. Both follow
-from running sums. What a sale draws from a lot is then the overlap of their stretches. All steps work in
-blocks, so a position may have any number of trades, and a sale may draw on any number of lots.
+from running sums. What a sale draws from a lot is then the overlap of their stretches. Long positions are worked
+on in blocks, so a position may have any number of trades, and a sale may draw on any number of lots.
 """
 
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stakesignal.functions.money import AMOUNT_TYPE
-from stakesignal.operators.lineage import materialize, release, scratch_scope
+from stakesignal.operators.joins import heavy_keys
+from stakesignal.operators.lineage import materialize, scratch_scope
 from stakesignal.operators.ordering import even_block_width, number_rows, running
 from stakesignal.plans.history.versions import History
 from stakesignal.plans.trading.balances import POSITION, TRADE_ORDER, position_trades
@@ -30,6 +32,10 @@ FAULTY_TRADES = Table("faulty_trades")
 
 _SALE = ("rptownercik", "nonderiv_trans_sk")
 
+_Aggregates = Mapping[str, Callable[[str], Column]]
+# Puts the rows of each position in an order. Returns them, and a step that replaces columns by running aggregates.
+_Walk = Callable[[DataFrame, Sequence[str]], tuple[DataFrame, Callable[[DataFrame, _Aggregates], DataFrame]]]
+
 
 def split_faulty(trades: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Of the trades that move shares in a known direction, the sound ones and the faulty ones."""
@@ -45,10 +51,17 @@ def match_sales(trades: DataFrame) -> DataFrame:
     disposal of any type uses shares up. Shares that were held before the first trade or acquired later
     cover nothing, and are left as ``unmatched_shares``.
     """
-    stretches = _stretches(trades)
+    position = F.xxhash64(*POSITION)
+    long = heavy_keys("position", [trades.select(position.alias("position"))])
+    matched = _match(trades.where(~position.isin(long)), _in_one_task)
+    return matched.unionByName(_match(trades.where(position.isin(long)), _in_blocks)) if long else matched
+
+
+def _match(trades: DataFrame, walk: _Walk) -> DataFrame:
+    stretches = _stretches(trades, walk)
     sales = stretches.where(f"share_change < 0 AND price > 0 AND transaction_type = '{SALE}'")
     lots = stretches.where("share_change > 0").withColumn("price", F.greatest("price", F.lit(0.0)))
-    matches = _overlaps(lots, sales).groupBy(*_SALE).agg(
+    matches = _overlaps(lots, sales, walk).groupBy(*_SALE).agg(
         F.expr("sum(drawn) AS matched_shares"),
         F.expr("count(*) AS lot_count"),
         F.expr(f"sum(CAST(double(drawn) * lot_price AS {AMOUNT_TYPE})) AS cost_basis"),
@@ -65,29 +78,42 @@ def total_gains(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*ID_PAIR).agg(F.expr("count(*) AS sale_count"), *sums)
 
 
-def _stretches(trades: DataFrame) -> DataFrame:
+def _in_one_task(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Callable]:
+    """The walk for ordinary positions: one shuffle serves any number of running aggregates."""
+    so_far = Window.partitionBy(*POSITION).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def accumulate(steps: DataFrame, aggregates: _Aggregates) -> DataFrame:
+        return steps.withColumns({name: combine(name).over(so_far) for name, combine in aggregates.items()})
+
+    return rows, accumulate
+
+
+def _in_blocks(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Callable]:
+    """The walk for positions that are too long for one task."""
+    numbered = number_rows(rows, [*POSITION, *order], "place")
+    width = even_block_width(numbered)
+    return numbered, lambda steps, aggregates: materialize(running(steps, POSITION, "place", width, aggregates))
+
+
+def _stretches(trades: DataFrame, walk: _Walk) -> DataFrame:
     """A written table of the trades, each with the ``start`` and ``end`` of its stretch.
 
     Disposals would simply follow each other, were it not for shares that no lot covered. How many those
     were so far is the ``shortfall``: the lowest that the position's running balance has been.
     """
-    numbered = number_rows(trades, [*POSITION, *TRADE_ORDER], "place")
-    width = even_block_width(numbered)
-    moves = numbered.withColumn("change", F.col("share_change").cast(AMOUNT_TYPE))
+    ordered, accumulate = walk(trades, TRADE_ORDER)
+    moves = ordered.withColumn("change", F.col("share_change").cast(AMOUNT_TYPE))
     moves = moves.withColumns({"acquired": F.expr("greatest(change, 0)"), "balance": F.col("change")})
-    sums = materialize(running(moves, POSITION, "place", width, {"acquired": F.sum, "balance": F.sum}))
-    before = sums.withColumn("shortfall", F.expr("balance - change"))
+    sums = accumulate(moves, {"acquired": F.sum, "balance": F.sum})
     first_unused = "acquired - (balance - change) + shortfall"
-    stretches = materialize(
-        running(before, POSITION, "place", width, {"shortfall": F.min})
+    return materialize(
+        accumulate(sums.withColumn("shortfall", F.expr("balance - change")), {"shortfall": F.min})
         .withColumn("start", F.expr(f"IF(share_change > 0, acquired - change, {first_unused})"))
         .selectExpr(*trades.columns, "start", "least(start + abs(change), acquired) AS end")
     )
-    release(sums)
-    return stretches
 
 
-def _overlaps(lots: DataFrame, sales: DataFrame) -> DataFrame:
+def _overlaps(lots: DataFrame, sales: DataFrame, walk: _Walk) -> DataFrame:
     """The shares that each sale has ``drawn`` from each lot, by one sweep along the starts of both.
 
     An overlap begins where the later of its two stretches does, and there both are the latest of their kind.
@@ -96,9 +122,9 @@ def _overlaps(lots: DataFrame, sales: DataFrame) -> DataFrame:
         sales.selectExpr(*POSITION, "start", "end", "struct(end, price, nonderiv_trans_sk) AS sale"),
         allowMissingColumns=True,
     )
-    swept = number_rows(starts.where("start < end").drop("end"), [*POSITION, "start"], "place")
+    swept, accumulate = walk(starts.where("start < end").drop("end"), ["start"])
     return (
-        running(swept, POSITION, "place", even_block_width(swept), {"lot": F.max, "sale": F.max})
+        accumulate(swept, {"lot": F.max, "sale": F.max})
         .where("start < lot.end AND start < sale.end")
         .selectExpr("rptownercik", "sale.*", "lot.price AS lot_price", "least(lot.end, sale.end) - start AS drawn")
     )
