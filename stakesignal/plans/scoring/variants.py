@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stakesignal.functions import classify, money, score
-from stakesignal.operators.joins import skew_join
+from stakesignal.operators.joins import sparse_anti_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.plans.history.amendments import link_amendments
 from stakesignal.plans.history.versions import HEADER_VERSIONS, LINE_VERSIONS, OWNER_VERSIONS, type_filings
@@ -69,11 +69,11 @@ def score_id_pairs(filings: Filings) -> DataFrame:
 def drop_superseded(filings: Filings) -> Filings:
     """The winning version of every raw row, without the filings that an amendment restates."""
     versionings = (HEADER_VERSIONS, OWNER_VERSIONS, LINE_VERSIONS)
-    headers, owners, lines = (versioning.winners(rows) for versioning, rows in zip(versionings, filings))
-    headers, owners = concurrently(lines.sparkSession, partial(materialize, headers), partial(materialize, owners))
-    links = link_amendments(type_filings(headers), owners)
+    steps = (partial(versioning.winners_of_table, rows) for versioning, rows in zip(versionings, filings))
+    winners = Filings(*concurrently(filings.owners.sparkSession, *steps))
+    links = link_amendments(type_filings(winners.submissions), winners.owners)
     restated = materialize(links.selectExpr("amended_accession AS accession_number").dropna().distinct())
-    return Filings(headers, owners, lines).map(lambda rows: skew_join(rows, restated, restated.columns, "left_anti"))
+    return winners.map(lambda rows: sparse_anti_join(rows, restated, restated.columns))
 
 
 def score_without_repeats(filings: Filings) -> DataFrame:
