@@ -135,6 +135,8 @@ def bipartite_page_rank(ties: DataFrame, iterations: int, damping: float) -> Dat
     Returns ``side`` (``MEMBER`` or ``GROUP``), ``id``, ``degree`` and ``rank``. Most members are in
     a single group, and those of one group always have the same rank. They take part as one weighted
     node, which leaves far fewer arcs to join in each iteration, above all at the largest groups.
+
+    The joins are merge joins at any size. A broadcast would take all ranks through the driver in every iteration.
     """
     ties = materialize(ties.toDF("member", "group"))
     ends = ties.selectExpr(f"stack(2, {MEMBER}, member, group, {GROUP}, group, member) AS (side, id, neighbour)")
@@ -145,7 +147,7 @@ def bipartite_page_rank(ties: DataFrame, iterations: int, damping: float) -> Dat
         .selectExpr("*", f"IF({is_leaf}, {_LEAVES}, side) AS kind", f"IF({is_leaf}, neighbour, id) AS node")
     )
     stand_ins = nodes.where(f"side = {MEMBER}").selectExpr("id AS member", "kind", "node")
-    bundles = skew_join(ties, stand_ins, ["member"]).groupBy("kind", "node", "group").count()
+    bundles = skew_join(ties, stand_ins.hint("merge"), ["member"]).groupBy("kind", "node", "group").count()
     both_ways = f"stack(2, kind, node, {GROUP}, group, count, {GROUP}, group, kind, node, 1L)"
     arcs = materialize(bundles).selectExpr(f"{both_ways} AS (kind, node, to_kind, to_node, weight)")
 
@@ -154,10 +156,11 @@ def bipartite_page_rank(ties: DataFrame, iterations: int, damping: float) -> Dat
     ranks = nodes.select("kind", "node", "degree").distinct().withColumn("rank", F.lit(share))
     previous = ranks
     for done in range(1, iterations + 1):
-        sent = skew_join(arcs, ranks, ["kind", "node"]).groupBy("to_kind", "to_node")
+        sent = skew_join(arcs, ranks.hint("merge"), ["kind", "node"]).groupBy("to_kind", "to_node")
         ranks = sent.agg(F.sum("weight"), F.expr(received)).toDF(*ranks.columns)
         if done % ITERATIONS_PER_CHECKPOINT == 0:
             ranks = materialize(ranks)
             release(previous)
             previous = ranks
-    return skew_join(nodes, ranks.drop("degree"), ["kind", "node"]).select("side", "id", "degree", "rank")
+    ranked = skew_join(nodes, ranks.drop("degree").hint("merge"), ["kind", "node"])
+    return ranked.select("side", "id", "degree", "rank")
