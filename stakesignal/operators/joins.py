prospect_briefings: choose current headers and lines once

Symptom: holdings, prices and large sales each chose and parsed the current transaction lines again, and the headers were chosen twice.
Evidence: on 0.08 GB of filings the raw tables were scanned 20 times, the lines alone 9 times, and a median price was taken for every trading day although only an issuer's last is used.
Fix: headers and lines are written once and read back, with the lines of the listed people's filings in a partition of their own; medians are taken of the last day only, in latest_holdings too (not measured there).
Effect: at 1 GB of input CPU 2700 -> 2480 s, shuffle 7.63 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 4.76 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1074 -> 1074 MB; at 6 GB of input CPU 11920 -> 9262 s, shuffle 51.68 -> 44.59 GB, spill 0.00 -> 0.00 GB, read 35.20 -> 29.94 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 3031 -> 2678 s, shuffle 8.45 -> 7.73 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 5.17 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 1074 -> 1074 MB.

@@ -102,6 +102,11 @@ def bloom_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return rows.join(F.broadcast(words), may_match, how)
 
 
+def with_bloom_flag(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add a column that is true for the rows that the semi ``bloom_join`` keeps, and false for the others."""
+    return bloom_join(rows, table, keys, "left").withColumn(name, F.isnotnull("_word")).drop("_word", "_bits")
+
+
 def tiled_left_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], details: DataFrame | None = None
 ) -> DataFrame:

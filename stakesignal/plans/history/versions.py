@@ -6,6 +6,7 @@ quarter in a store, or batch by batch in a stream.
 """
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass
 from functools import cache, cached_property, partial
 
@@ -158,6 +159,16 @@ class History:
             return self.trades.drop("issuercik")
         return type_lines(self._winners(LINE_VERSIONS))
 
+    def reusing(self, **written: DataFrame) -> "History":
+        """A view in which written ``filings`` or ``lines`` take the place of those tables.
+
+        Owners and trades that are first asked for in the view are built on them, instead of choosing
+        their versions from the raw rows once more.
+        """
+        view = copy(self)
+        vars(view).update(written)
+        return view
+
     def _lies_ready(self, history: Table) -> bool:
         """Raw tables in the same store may be newer than the history, so they take precedence."""
         return history in self._store and landed_table(SUBMISSIONS) not in self._store

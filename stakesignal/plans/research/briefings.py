@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakesignal.functions.text import upper_code
-from stakesignal.operators.joins import fan_out_join, lookup_join, skew_join, sparse_join
+from stakesignal.operators.joins import fan_out_join, lookup_join, skew_join, sparse_join, with_bloom_flag
 from stakesignal.operators.lineage import materialize
 from stakesignal.operators.ordering import number_within
 from stakesignal.plans.history.versions import History
@@ -18,6 +18,7 @@ from stakesignal.plans.network.groups import resolve_identities
 from stakesignal.plans.research.matching import SOUGHT, close_owners
 from stakesignal.plans.scoring.variants import score_id_pairs
 from stakesignal.plans.trading.positions import find_selling_spells, value_holdings
+from stakesignal.rules import PURCHASE, SALE
 from stakesignal.schemas import ID_PAIR, PROSPECTS, SCORE, TIER
 from stakesignal.session import concurrently
 from stakesignal.sources.store import Store, Table
@@ -39,6 +40,16 @@ def nearest_identities(candidates: DataFrame, identities: DataFrame) -> DataFram
     return nearest.select(*SOUGHT, "edit_distance", "identity_id", "canonical_name").distinct()
 
 
+def lines_in_use(lines: DataFrame, signers: DataFrame) -> DataFrame:
+    """A written table of the lines that the signers may have filed, and of all others that may set a price.
+
+    The former have ``is_signed`` and can be read on their own. Any strays among them meet no owner later.
+    """
+    flagged = with_bloom_flag(lines, signers, ["accession_number"], "is_signed")
+    needed = flagged.where(F.col("is_signed") | F.col("transaction_type").isin(PURCHASE, SALE))
+    return materialize(needed.drop("shares", "share_change", "first_received_at"), "is_signed")
+
+
 def gather_figures(ids: DataFrame, scores: DataFrame, holdings: DataFrame, sales: DataFrame) -> DataFrame:
     """The best score, the holdings and the latest large sale of each identity in a written table of owner ``ids``.
 
@@ -97,6 +108,7 @@ def prospect_briefings(
     """
     history = History(spark, data_dir)
     prospects = read_table(spark, prospects_dir or data_dir, PROSPECTS).withColumn("area", upper_code("home_state"))
+    history = history.reusing(filings=materialize(history.filings.select("accession_number", "issuercik", "filed_on")))
     owners = materialize(history.owners.select("accession_number", *ID_PAIR, "person_name", "owner_state", "zip5"))
     (entries, candidates), identities, scores = concurrently(
         spark,
@@ -110,10 +122,12 @@ def prospect_briefings(
     found = materialize(rivals.select("identity_id").distinct())
     ids = materialize(lookup_join(identities, found, ["identity_id"]).select("identity_id", "rptownercik"))
     signers = materialize(sparse_join(owners, ids, ["rptownercik"], "left_semi"))
+    history = history.reusing(lines=lines_in_use(history.lines, signers))
+    signed = history.lines.where("is_signed")
     holdings, sales = concurrently(
         spark,
-        partial(value_holdings, history.trades, signers, history.lines),
-        partial(find_selling_spells, history.lines, signers),
+        partial(value_holdings, history.trades, signers, signed),
+        partial(find_selling_spells, signed, signers),
     )
     briefings = materialize(rank_lists(entries, rivals, gather_figures(ids, scores, holdings, sales)))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stakesignal.operators.joins import skew_join
+from stakesignal.operators.joins import skew_join, sparse_join
 from stakesignal.operators.lineage import materialize
 from stakesignal.operators.quantiles import exact_median
 from stakesignal.plans.history.versions import History
@@ -23,6 +23,13 @@ def day_prices(trades: DataFrame) -> DataFrame:
     return medians.selectExpr(*ISSUER_DAY, "median AS market_price")
 
 
+def last_prices(trades: DataFrame) -> DataFrame:
+    """Each issuer's ``market_price`` on the last day that has one. No median is taken of earlier days."""
+    market = materialize(trades.where(IS_MARKET_TRADE).select(*ISSUER_DAY, "transaction_type", "price"))
+    last_days = materialize(market.groupBy("issuercik").agg(F.expr("max(trade_date) AS trade_date")))
+    return day_prices(sparse_join(market, last_days, ISSUER_DAY, "left_semi")).drop("trade_date")
+
+
 def find_price_outliers(trades: DataFrame, factor: float = 10.0, min_peers: int = 5) -> DataFrame:
     """Market trades priced more than ``factor`` times off their issuer's median of the month."""
     own = ["nonderiv_trans_sk", *ISSUER_DAY, "price", "transaction_value"]

@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta, timezone
@@ -134,6 +135,11 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scans_of(plans: Iterable[str], name: str) -> int:
+    """How many file scans in the plans have a column or a table of that name."""
+    return len(re.findall(rf"FileScan .*\b{name}\b", "\n".join(plans)))
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The greatest share of the rows that a single task produces."""
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]

@@ -3,10 +3,14 @@
 import csv
 from collections import defaultdict
 
+import pytest
+
 from stakesignal.current import current_files
+from stakesignal.operators import joins
 from stakesignal.plans.research.briefings import AMBIGUOUS_ENTRIES, BRIEFING_LISTS, prospect_briefings
-from tests.hand_worked import day, filing, tables, trade
-from tests.support import assert_same_rows, write_tables
+from stakesignal.plans.trading import prices
+from tests.hand_worked import FUND, SALE, day, filing, tables, trade
+from tests.support import assert_matches_definition, assert_same_rows, at, frame, scans_of, write_tables
 
 
 def sale(number: str, signer: tuple, zip_code: str, shares: int, left: int, on: int = 0, issuer: int = 1) -> dict:
@@ -66,3 +70,41 @@ def test_lists_are_resolved_ranked_and_exported_and_a_rerun_leaves_none_stale(sp
     prospect_briefings(spark, data_dir, output, write_tables(tmp_path / "lists", prospects=ENTRIES[5:6]))
     assert list(exported(output, BRIEFING_LISTS.name)) == ["list=unnamed"]
     assert not any(exported(output, AMBIGUOUS_ENTRIES.name).values())
+
+
+def test_the_current_headers_and_lines_are_chosen_once(spark, tmp_path, plans):
+    prospect_briefings(spark, write_tables(tmp_path, **FILINGS, prospects=ENTRIES))
+    # Three scans choose the versions and one feeds the scores. The lines are also sampled for hot filings.
+    assert (scans_of(plans, "submissions.parquet"), scans_of(plans, "nonderiv_trans.parquet")) == (4, 5)
+
+
+@pytest.mark.parametrize("filter_words", [1, joins.FILTER_WORDS])
+def test_lines_of_unlisted_filers_set_the_price_and_nothing_else(spark, tmp_path, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    corrected = trade(900, 100, shares=5000, shrs_ownd_folwng_trans="8")
+    correction = corrected | {"accession_number": "TWICE", "trans_pricepershare": "10", "received_at": at(days=9)}
+    rows = tables(
+        FILINGS,
+        *[filing("TWICE", [FUND], corrected)] * 2,
+        filing("NO OWNER", [], trade(30, 100, "P"), trade(None, 101), trade(77, 102, "G")),
+        filing("UNDATED", [FUND], trade(66) | {"trans_date": None}),
+        filing("NO ISSUER", [(3, "DOE JOANNE")], trade(55, 103, shrs_ownd_folwng_trans="9"), issuer=None),
+        filing(None, [(None, None)], trade(44, 104)),
+        *(filing(f"G{key}", [FUND], trade(1, 105, "G", shrs_ownd_folwng_trans="7")) for key in range(100)),
+        nonderiv_trans=[correction],
+    )
+    data_dir = write_tables(tmp_path, **rows, prospects=ENTRIES)
+    briefings = prospect_briefings(spark, data_dir)
+    assert_same_rows(briefings.select("prospect_id", "holding_value").dropna(), [(2, 20), (3, 1040), (4, 1040)])
+    assert_matches_definition(briefings, "prospect_briefings", data_dir)
+
+
+def test_only_the_last_day_of_an_issuer_gets_a_median(spark, monkeypatch):
+    median, compared = prices.exact_median, []
+    monkeypatch.setattr(prices, "exact_median", lambda rows, *by: compared.append(rows.count()) or median(rows, *by))
+    quotes = [(1, day(0), 9.0), (1, day(1), 2.0), (1, day(1), 4.0), (1, day(2), 0.0), (2, day(0), 5.0)]
+    quotes += [(2, None, 7.0), (None, day(3), 8.0)]
+    trades = frame(spark, quotes, "issuercik long, trade_date date, price double")
+    last = prices.last_prices(trades.selectExpr("*", f"'{SALE}' AS transaction_type"))
+    assert_same_rows(last, [(1, 3), (2, 5)])
+    assert compared == [3]
