share_balance_breaks: stop rereading headers and unsorted trades

Symptom: the current headers were chosen twice, written twice and searched whole for every step of tracing amendments, and all trades were written once unsorted only to be read twice and written again in order.
Evidence: on 0.08 GB of filings the query read 33.6 million rows from tables that hold 3.4 million; submissions was scanned 5 times, and 4.5 million rows were reads of the unsorted trades.
Fix: the headers are written once and shared, amendments and their signatures are worked out once, only linked filings are traced, and the sort samples and reads the join's shuffle instead of a written copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1462 -> 1487 s, shuffle 3.85 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.46 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6762 -> 5202 s, shuffle 27.37 -> 25.44 GB, spill 0.00 -> 0.00 GB, read 19.73 -> 14.73 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1663 -> 1443 s, shuffle 4.57 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.58 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -15,8 +15,9 @@ from stakesignal.plans.history.versions import History
 
 FILINGS_PER_BLOCK = 100_000
 
+FILING_COLUMNS = ("accession_number", "issuercik", "document_type", "filed_on", "original_on")
+
 _IS_AMENDMENT = "endswith(document_type, '/A')"
-_FILING_COLUMNS = ("accession_number", "issuercik", "document_type", "filed_on", "original_on")
 
 
 def link_amendments(filings: DataFrame, owners: DataFrame) -> DataFrame:
@@ -25,9 +26,12 @@ def link_amendments(filings: DataFrame, owners: DataFrame) -> DataFrame:
     An owner who files and amends thousands of times in a day would make the pairs of amendment and
     candidate quadratic. So filings that agree in issuer, form, day and set of owners form a
     *series*; an amendment is matched with series and counts each one's members before itself.
+
+    A written table of just the ``FILING_COLUMNS`` is read as it is; other ``filings`` are written first.
     """
-    filings = materialize(filings.select(*_FILING_COLUMNS))
-    signatures = _signatures(filings, owners)
+    filings = materialize(filings if tuple(filings.columns) == FILING_COLUMNS else filings.select(*FILING_COLUMNS))
+    amendments = materialize(filings.where(_IS_AMENDMENT))
+    signatures = materialize(_signatures(filings, amendments, owners))
     shared = ["issuercik", "form", "day", "rptownercik"]
     offered = signatures.selectExpr("*", "filed_on AS day").select(*shared, "series").distinct()
     sought = signatures.where(_IS_AMENDMENT).selectExpr("* EXCEPT (series)", "original_on AS day")
@@ -40,19 +44,21 @@ def link_amendments(filings: DataFrame, owners: DataFrame) -> DataFrame:
     links = counted.groupBy("accession_number").agg(
         F.max("last").alias("amended_accession"), F.sum("earlier").alias("candidate_count")
     )
-    amendments = filings.where(_IS_AMENDMENT).select("accession_number")
-    return amendments.join(links, "accession_number", "left").fillna({"candidate_count": 0})
+    return amendments.select("accession_number").join(links, "accession_number", "left").fillna({"candidate_count": 0})
 
 
-def _signatures(filings: DataFrame, owners: DataFrame) -> DataFrame:
-    """One row per owner of each amendment and possible original, with its ``place`` and ``series``."""
+def _dated(filings: DataFrame) -> DataFrame:
     dated = filings.dropna(subset=["issuercik", "document_type", "filed_on"])
-    dated = dated.withColumn("form", F.regexp_replace("document_type", r"/A\z", ""))
+    return dated.withColumn("form", F.regexp_replace("document_type", r"/A\z", ""))
+
+
+def _signatures(filings: DataFrame, amendments: DataFrame, owners: DataFrame) -> DataFrame:
+    """One row per owner of each amendment and possible original, with its ``place`` and ``series``."""
     day = ["issuercik", "form", "filed_on"]
-    days_of_interest = dated.where(_IS_AMENDMENT).selectExpr(
+    days_of_interest = _dated(amendments).selectExpr(
         "issuercik", "form", "explode(array(original_on, filed_on)) AS filed_on"
     )
-    relevant = skew_join(dated, days_of_interest.distinct(), day, "left_semi")
+    relevant = skew_join(_dated(filings), days_of_interest.distinct(), day, "left_semi")
     placed = number_rows(relevant, ["filed_on", "accession_number"], "place")
     signed = materialize(skew_join(owners.select("accession_number", "rptownercik"), placed, ["accession_number"]))
     # Two independent 64-bit digests identify a set of owners without gathering it.
@@ -93,5 +99,5 @@ def amendment_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def amendment_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amendments of amendments followed back to the first filing, marking the version in force."""
     history = History(spark, data_dir)
-    filings = materialize(history.filings.select(*_FILING_COLUMNS))
+    filings = materialize(history.filings.select(*FILING_COLUMNS))
     return trace_families(filings, link_amendments(filings, history.owners))

@@ -9,10 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakesignal.operators.joins import lookup_join, tiled_left_join
+from stakesignal.operators.joins import bloom_join, lookup_join, tiled_left_join
 from stakesignal.operators.lineage import materialize, release
 from stakesignal.operators.ordering import with_previous
-from stakesignal.plans.history.amendments import link_amendments, trace_families
+from stakesignal.plans.history.amendments import FILING_COLUMNS, link_amendments, trace_families
 from stakesignal.plans.history.versions import History
 from stakesignal.schemas import ID_PAIR
 from stakesignal.session import concurrently
@@ -22,23 +22,31 @@ POSITION = (*ID_PAIR, "security_title", "ownership_form")
 TRADE_ORDER = ("trade_date", "nonderiv_trans_sk")
 
 
+def replaced_filings(filings: DataFrame, owners: DataFrame) -> DataFrame:
+    """A written table of the filings that are no longer in force. One that no link touches always is."""
+    links = materialize(link_amendments(filings, owners).dropna())
+    ends = links.selectExpr("explode(array(accession_number, amended_accession)) AS accession_number")
+    linked = materialize(bloom_join(filings, ends, ["accession_number"]))
+    return materialize(trace_families(linked, links).where("NOT is_current").select("accession_number"))
+
+
 def position_trades(history: History, *columns: str) -> DataFrame:
-    """A written table of the trades that make up positions, with ``POSITION``, ``TRADE_ORDER`` and further columns.
+    """The trades that make up positions, with ``POSITION``, ``TRADE_ORDER`` and further columns.
 
     These are the dated trades of filings with a known issuer that no amendment has replaced. Each
-    counts in full for every owner of its filing.
+    counts in full for every owner of its filing. The result is a join, so a job that reads it more
+    than once should write it first.
     """
     lines = history.lines.where("trade_date IS NOT NULL")
     lines = lines.select(*dict.fromkeys(["accession_number", *POSITION[len(ID_PAIR) :], *TRADE_ORDER, *columns]))
-    tables = history.filings, history.owners.select("accession_number", *ID_PAIR), lines
-    filings, owners, lines = concurrently(lines.sparkSession, *(partial(materialize, rows) for rows in tables))
-    families = trace_families(filings, link_amendments(filings, owners))
-    replaced = materialize(families.where("NOT is_current").select("accession_number"))
+    tables = history.filings.select(*FILING_COLUMNS), lines
+    filings, lines = concurrently(lines.sparkSession, *(partial(materialize, rows) for rows in tables))
+    owners = materialize(history.reusing(filings=filings).owners.select("accession_number", *ID_PAIR))
+    replaced = replaced_filings(filings, owners)
     holders = materialize(lookup_join(owners.dropna(), replaced, ["accession_number"], "left_anti"))
+    release(filings, owners, replaced)
     credited = tiled_left_join(lines, holders, ["accession_number"]).where("rptownercik IS NOT NULL")
-    trades = materialize(credited.select(*POSITION, *TRADE_ORDER, *columns))
-    release(filings, owners, lines, replaced, holders)
-    return trades
+    return credited.select(*POSITION, *TRADE_ORDER, *columns)
 
 
 def find_breaks(trades: DataFrame, tolerance: float = 1) -> DataFrame:

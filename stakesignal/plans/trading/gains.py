@@ -138,7 +138,7 @@ def realized_gains(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = Store(spark, output_dir)
     with scratch_scope(spark):
         details = "accession_number", "transaction_type", "shares", "price", "share_change"
-        sound, faulty = split_faulty(position_trades(History(spark, data_dir), *details))
+        sound, faulty = split_faulty(materialize(position_trades(History(spark, data_dir), *details)))
         sales = store.replace(SALE_GAINS, match_sales(sound.drop("accession_number")))
         reports = {OWNER_GAINS: total_gains(sales), FAULTY_TRADES: faulty}
         concurrently(spark, *(partial(store.replace, *report) for report in reports.items()))

@@ -1,17 +1,29 @@
 """Following positions trade by trade: balances that don't add up, and gains by oldest shares first."""
 
 import random
+import re
 from collections import deque
 from decimal import ROUND_HALF_UP, Decimal
 
-from stakesignal.operators import ordering
+import pytest
+
+from stakesignal.operators import joins, ordering
 from stakesignal.plans.history import upserts
 from stakesignal.plans.trading import gains
 from stakesignal.plans.trading.balances import POSITION, find_breaks, share_balance_breaks
 from stakesignal.rules import SALE
 from stakesignal.sources.store import Store
-from tests.hand_worked import JO, KIM, SAM, amendment, day, filing, tables, trade
-from tests.support import assert_same_rows, at, frame, largest_task_share, tuples, write_tables
+from tests.hand_worked import JO, KIM, LEE, SAM, amendment, day, filing, tables, trade
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    at,
+    frame,
+    largest_task_share,
+    scans_of,
+    tuples,
+    write_tables,
+)
 
 
 def move(key: int, on: int, change: float, after: float | None = None, price: float | None = 1, **fields) -> dict:
@@ -56,6 +68,37 @@ def test_hand_worked_breaks_from_raw_tables_and_from_stored_histories(spark, tmp
     assert_same_rows(share_balance_breaks(spark, history), BREAKS)
 
 
+def test_headers_are_chosen_once_and_trades_are_only_written_in_order(spark, tmp_path, plans):
+    assert_same_rows(share_balance_breaks(spark, write_tables(tmp_path, **BALANCES)), BREAKS)
+    assert scans_of(plans, "submissions.parquet") == 3
+    (read_back,) = [plan for plan in plans if re.search(r"FileScan .*rptownercik.*shares_after", plan)]
+    assert scans_of([read_back], "_place") == 1
+
+
+@pytest.mark.parametrize("filter_words", [1, joins.FILTER_WORDS])
+def test_only_the_last_of_a_family_counts_among_odd_and_repeated_filings(spark, tmp_path, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    monkeypatch.setattr(joins, "PAIRS_PER_TILE", 1)
+    family = [
+        filing("FIRST", [LEE], move(20, 0, 1, 10)),
+        amendment("SECOND", [LEE, SAM], move(21, 1, 1, 20), of=0, on=1),
+        amendment("BRANCH", [LEE], move(22, 2, 1, 30), of=0, on=2),
+        amendment("LAST", [LEE, SAM], move(23, 3, 1, 40), move(24, 4, 1, 50), of=1, on=3),
+    ]
+    rows = tables(
+        *family * 2,
+        amendment("NO ORIGINAL", [LEE, (None, None)], move(25, 5, 1, 60), of=-9, on=4),
+        amendment("UNDATED", [LEE], move(26, 6, 1, 70), of=3, filing_date=None),
+        filing(None, [LEE], move(27, 7, 1, 80)),
+        *(filing(f"OTHER {key}", [KIM], move(key, key, 1, key), document_type=None) for key in range(100, 200)),
+    )
+    data_dir = write_tables(tmp_path, **rows)
+    breaks = share_balance_breaks(spark, data_dir)
+    found = breaks.select("rptownercik", "nonderiv_trans_sk", "previous_trans_sk")
+    assert_same_rows(found, [(2, 24, 23), (4, 24, 23), (4, 25, 24), (4, 26, 25)])
+    assert_matches_definition(breaks, "share_balance_breaks", data_dir)
+
+
 def one_position(spark, size: int, *columns: str):
     """So many trades of one position on one day, with ids that are bunched at one end."""
     keys = "1L AS rptownercik", "1L AS issuercik", *(f"string(NULL) AS {name}" for name in POSITION[2:])
