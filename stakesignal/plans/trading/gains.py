@@ -30,7 +30,7 @@ SALE_GAINS = Table("sale_gains")
 OWNER_GAINS = Table("owner_gains")
 FAULTY_TRADES = Table("faulty_trades")
 
-_SALE = ("rptownercik", "nonderiv_trans_sk")
+_SALE = ("rptownercik", "nonderiv_trans_sk", "issuercik", "trade_date", "shares", "price")
 
 _Aggregates = Mapping[str, Callable[[str], Column]]
 # Puts the rows of each position in an order. Returns them, and a step that replaces columns by running aggregates.
@@ -40,7 +40,8 @@ _Walk = Callable[[DataFrame, Sequence[str]], tuple[DataFrame, Callable[[DataFram
 def split_faulty(trades: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Of the trades that move shares in a known direction, the sound ones and the faulty ones."""
     moving = trades.where("shares > 0 AND share_change IS NOT NULL")
-    is_faulty = F.greatest("shares", "price") >= FAULTY_FROM
+    # With plain comparisons, Parquet's statistics rule out the files that hold no faulty trade.
+    is_faulty = (F.col("shares") >= FAULTY_FROM) | (F.col("price").isNotNull() & (F.col("price") >= FAULTY_FROM))
     return moving.where(~is_faulty), moving.where(is_faulty)
 
 
@@ -54,21 +55,26 @@ def match_sales(trades: DataFrame) -> DataFrame:
     position = F.xxhash64(*POSITION)
     long = heavy_keys("position", [trades.select(position.alias("position"))])
     matched = _match(trades.where(~position.isin(long)), _in_one_task)
-    return matched.unionByName(_match(trades.where(position.isin(long)), _in_blocks)) if long else matched
+    if not long:
+        return matched
+    # The range sort reads its input twice, so the long positions are taken out first.
+    return matched.unionByName(_match(materialize(trades.where(position.isin(long))), _in_blocks))
 
 
 def _match(trades: DataFrame, walk: _Walk) -> DataFrame:
     stretches = _stretches(trades, walk)
-    sales = stretches.where(f"share_change < 0 AND price > 0 AND transaction_type = '{SALE}'")
-    lots = stretches.where("share_change > 0").withColumn("price", F.greatest("price", F.lit(0.0)))
-    matches = _overlaps(lots, sales, walk).groupBy(*_SALE).agg(
+    # Grouping by the whole position as well keeps the partitioning of the sweep.
+    sale = dict.fromkeys([*POSITION, *_SALE])
+    covered = _overlaps(stretches.where("start < end"), walk).groupBy(*sale).agg(
         F.expr("sum(drawn) AS matched_shares"),
         F.expr("count(*) AS lot_count"),
         F.expr(f"sum(CAST(double(drawn) * lot_price AS {AMOUNT_TYPE})) AS cost_basis"),
         F.expr(f"sum(CAST(double(drawn) * (price - lot_price) AS {AMOUNT_TYPE})) AS realized_gain"),
     )
-    shown = sales.select(*_SALE, "issuercik", "trade_date", "shares", "price")
-    matched = shown.join(matches, list(_SALE), "left").fillna(0, matches.columns[len(_SALE) :])
+    # Lots leave no gaps, so the only sales that overlap none are those with an empty stretch.
+    uncovered = stretches.where("NOT is_lot AND start >= end").select(*_SALE)
+    figures = covered.columns[len(sale) :]
+    matched = covered.select(*_SALE, *figures).unionByName(uncovered, allowMissingColumns=True).fillna(0, figures)
     return matched.withColumn("unmatched_shares", F.col("shares").cast(AMOUNT_TYPE) - F.col("matched_shares"))
 
 
@@ -96,7 +102,7 @@ def _in_blocks(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Callab
 
 
 def _stretches(trades: DataFrame, walk: _Walk) -> DataFrame:
-    """A written table of the trades, each with the ``start`` and ``end`` of its stretch.
+    """A written table of the lots and priced open-market sales, each with the ``start`` and ``end`` of its stretch.
 
     Disposals would simply follow each other, were it not for shares that no lot covered. How many those
     were so far is the ``shortfall``: the lowest that the position's running balance has been.
@@ -109,24 +115,28 @@ def _stretches(trades: DataFrame, walk: _Walk) -> DataFrame:
     return materialize(
         accumulate(sums.withColumn("shortfall", F.expr("balance - change")), {"shortfall": F.min})
         .withColumn("start", F.expr(f"IF(share_change > 0, acquired - change, {first_unused})"))
-        .selectExpr(*trades.columns, "start", "least(start + abs(change), acquired) AS end")
+        .where(f"share_change > 0 OR (share_change < 0 AND price > 0 AND transaction_type = '{SALE}')")
+        .withColumns({"is_lot": F.expr("share_change > 0"), "end": F.expr("least(start + abs(change), acquired)")})
+        .select(*POSITION, *TRADE_ORDER, "shares", "price", "is_lot", "start", "end")
     )
 
 
-def _overlaps(lots: DataFrame, sales: DataFrame, walk: _Walk) -> DataFrame:
+def _overlaps(stretches: DataFrame, walk: _Walk) -> DataFrame:
     """The shares that each sale has ``drawn`` from each lot, by one sweep along the starts of both.
 
     An overlap begins where the later of its two stretches does, and there both are the latest of their kind.
     """
-    starts = lots.selectExpr(*POSITION, "start", "end", "struct(end, price) AS lot").unionByName(
-        sales.selectExpr(*POSITION, "start", "end", "struct(end, price, nonderiv_trans_sk) AS sale"),
-        allowMissingColumns=True,
+    starts = stretches.selectExpr(
+        *POSITION,
+        "start",
+        "IF(is_lot, struct(end, greatest(price, 0D) AS price), NULL) AS lot",
+        "IF(is_lot, NULL, struct(end, nonderiv_trans_sk, trade_date, shares, price)) AS sale",
     )
-    swept, accumulate = walk(starts.where("start < end").drop("end"), ["start"])
+    swept, accumulate = walk(starts, ["start"])
     return (
         accumulate(swept, {"lot": F.max, "sale": F.max})
         .where("start < lot.end AND start < sale.end")
-        .selectExpr("rptownercik", "sale.*", "lot.price AS lot_price", "least(lot.end, sale.end) - start AS drawn")
+        .selectExpr(*POSITION, "sale.*", "lot.price AS lot_price", "least(lot.end, sale.end) - start AS drawn")
     )
 
 

@@ -149,6 +149,37 @@ def test_hand_worked_gains_with_totals_and_faulty_trades(spark, tmp_path):
     assert tuples(faulty) == [(7, "A"), (8, "A")]
 
 
+def test_sales_are_matched_without_a_join_and_faulty_trades_found_by_statistics(spark, tmp_path, plans):
+    gains.realized_gains(spark, write_tables(tmp_path, **BALANCES))
+    (matching,) = [plan for plan in plans if scans_of([plan], "start")]
+    assert scans_of([matching], "start") == 2 and "Join" not in matching
+    assert re.search(r"PushedFilters: .*Or\(GreaterThanOrEqual\(shares,", "".join(plans))
+
+
+@pytest.mark.parametrize("long_from", [1, joins.PAIRS_PER_TILE])
+def test_covered_and_uncovered_sales_are_listed_once_among_odd_rows(spark, tmp_path, monkeypatch, long_from):
+    monkeypatch.setattr(joins, "HEAVY_SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(joins, "PAIRS_PER_TILE", long_from)
+    own = [
+        move(1, 0, -2, price=3),
+        move(2, 1, 1e-7, price=4),
+        move(3, 1, 3, price=None),
+        move(4, 2, -1e-7, price=5),
+        move(5, 2, -2, price=5),
+        move(6, 2, -2, price=5),
+        move(7, 2, -2, price=5),
+        move(8, 3, 1e12, price=None),
+        move(9, 4, -2, price=None),
+    ]
+    rows = tables(*[filing("A", [JO, (None, None)], *own)] * 2, filing(None, [JO], move(10, 0, 9)))
+    data_dir, output = write_tables(tmp_path / "data", **rows), str(tmp_path / "out")
+    sales = gains.realized_gains(spark, data_dir, output)
+    figures = sales.select("nonderiv_trans_sk", "matched_shares", "lot_count", "realized_gain")
+    assert_same_rows(figures, [(1, 0, 0, 0), (4, 0, 0, 0), (5, 2, 1, 10), (6, 1, 1, 5), (7, 0, 0, 0)])
+    assert_matches_definition(sales, "realized_gains", data_dir)
+    assert tuples(Store(spark, output).read(gains.FAULTY_TRADES).select("nonderiv_trans_sk")) == [(8,)]
+
+
 def by_queue(trades):
     def six_decimals(number: float) -> Decimal:
         return Decimal(str(number)).quantize(Decimal("0.000001"), ROUND_HALF_UP)
